@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # Tasks receive the few helpers they call with their closure, so executors need not install this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
