@@ -6,6 +6,8 @@ also when a lost task runs again.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +17,15 @@ def draw_digest(key: Column, seed: int | Column) -> Column:
     return F.md5(F.concat(F.lit(seed).cast("string"), F.lit(":"), key.cast("string")))
 
 
-def draw(key: Column, seed: int | Column) -> Column:
-    """A number in [0, 1): the first eight hex digits of the digest over 2^32."""
-    return F.conv(F.substring(draw_digest(key, seed), 1, 8), 16, 10).cast("long") / float(1 << 32)
+def digest_bound(fraction: float) -> str:
+    """The text below which a digest sorts if its first eight digits are below ``fraction * 2^32``."""
+    bound = math.ceil(fraction * (1 << 32))
+    return f"{bound:08x}" if bound < 1 << 32 else "g"
+
+
+def is_drawn(key: Column, fraction: float, seed: int | Column) -> Column:
+    """Whether a row is in the sample. With the same seed, a smaller fraction draws a subset."""
+    return draw_digest(key, seed) < digest_bound(fraction)
 
 
 def quick_draw(seed: int, *columns: str | Column) -> Column:

@@ -1,40 +1,47 @@
-"""The point line format: ``x,y``, perhaps padded and perhaps followed by more fields."""
+"""The point line format: two finite decimal numbers ``x,y``, perhaps padded and followed by more fields."""
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import is_finite
 
-# A field may be padded with any character up to the space. The possessive quantifiers keep matching
-# linear in the length of the field.
-PADDING = "".join(map(chr, range(0x21)))
-PADDING_PATTERN = r"[\x00-\x20]*+"
-NUMBER_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# A field may be padded with any character up to the space, which is also what Spark's cast skips.
+PADDING_PATTERN = r"[\x00-\x20]"
+# The letters of the number forms that the cast takes and the format does not: 0x1p3, 5f and 5d.
+FOREIGN_LETTERS = "xXfFdD"
+
+
+def leading_text(line: Column) -> Column:
+    """The line up to its second comma."""
+    return F.substring_index(line, ",", 2)
 
 
-def leading_fields(line: Column) -> tuple[Column, Column]:
-    """The first two comma-separated fields, untrimmed; the second is null if the line has no comma."""
-    second = F.substring_index(F.substring_index(line, ",", 2), ",", -1)
-    return F.substring_index(line, ",", 1), F.when(line.contains(","), second)
+def split_fields(head: Column) -> tuple[Column, Column]:
+    """The two fields of a ``leading_text``; the second is null if there is no comma."""
+    return F.substring_index(head, ",", 1), F.when(head.contains(","), F.substring_index(head, ",", -1))
 
 
 def parse_number(field: Column) -> Column:
-    """A plain decimal number as a double, else null. A bare cast would also take ``NaN``, ``0x1p3`` and ``5f``."""
-    return F.when(field.rlike(rf"\A{PADDING_PATTERN}{NUMBER_PATTERN}{PADDING_PATTERN}\z"), field.cast("double"))
+    """A field as a double, which need not be finite, or null if it is no decimal number."""
+    foreign = reduce(operator.or_, (field.contains(letter) for letter in FOREIGN_LETTERS))
+    return F.when(~foreign, field.try_cast("double"))
 
 
 def point_text(line: Column) -> Column:
-    """The line cut down to its two trimmed coordinate fields."""
-    return F.concat_ws(",", *(F.btrim(field, F.lit(PADDING)) for field in leading_fields(line)))
+    """A valid line cut down to its two coordinate fields without their padding."""
+    return F.regexp_replace(leading_text(line), f"{PADDING_PATTERN}+", "")
 
 
 def line_fault(line: Column, x: Column, y: Column) -> Column:
     """Why a line with these parsed fields is not a point, or null if it is one."""
     return (
         F.when(is_finite(x) & is_finite(y), F.lit(None))
-        .when(line.rlike(rf"\A{PADDING_PATTERN}\z"), "blank")
+        .when(line.rlike(rf"\A{PADDING_PATTERN}*+\z"), "blank")
         .when(~line.contains(","), "too_few_fields")
         .when(is_finite(x), "bad_y")
         .otherwise("bad_x")

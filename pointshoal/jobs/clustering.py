@@ -22,14 +22,15 @@ from pointshoal.sources.text import parse_points, read_lines, read_points
 
 
 def sample_lines(lines: DataFrame, fraction: float, seed: int, *, strict: bool = False) -> DataFrame:
-    """A sample of the points, drawn by their text, so that file names and line order don't matter.
+    """A sample of the valid lines, drawn by their text, so that file names and line order don't matter.
 
     Unless strict mode must see every line, only the drawn ones are parsed.
     """
-    keyed = lines.withColumn("text", point_text(F.col("line_text")))
+    text = point_text(F.col("line_text"))
     if strict:
-        return sample_points(parse_points(keyed), fraction, seed, "text").select(*XY, "draw")
-    return parse_points(sample_points(keyed, fraction, seed, "text"), strict=False).select(*XY, "draw")
+        # A key that depends on the parsed line keeps the optimizer from sampling before the check.
+        return sample_points(parse_points(lines), fraction, seed, F.when(F.col("x").isNotNull(), text))
+    return parse_points(sample_points(lines, fraction, seed, text), strict=False)
 
 
 def run_representative_clustering(
@@ -77,7 +78,7 @@ def run_cost_curve(
 
     The k at which the cost stops falling steeply is a good number of clusters. Returns the centers.
     """
-    sample = materialize(sample_lines(read_lines(spark, folder), fraction, seed=42, strict=strict))
+    sample = materialize(sample_lines(read_lines(spark, folder), fraction, seed=42, strict=strict).select(*XY))
     scored = score_models(sample, kmeans(sample, ks)).select("k", "cluster_id", *XY, "n", "cost", "n_points")
     centers = scored.withColumnsRenamed(prefixed("center", XY) | {"n_points": "sample_size"})
     centers = save_table(centers, f"{output}/centers")

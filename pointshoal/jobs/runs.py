@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointshoal.functions.draws import digest_bound, draw_digest
 from pointshoal.functions.geometry import XY, prefixed
+from pointshoal.functions.parsing import point_text
 from pointshoal.jobs.clustering import sample_lines
 from pointshoal.operators.ensembles import with_labels
 from pointshoal.operators.metrics import cluster_centroids
@@ -83,12 +85,13 @@ def _run_batch(batch: list, lines: DataFrame) -> DataFrame:
 
 def _evaluate(settings: list[tuple], lines: DataFrame) -> DataFrame:
     defaults = RepresentativeSettings()
-    numbered = [(model, *arguments) for model, arguments in enumerate(settings)]
-    table = inline_rows(lines.sparkSession, numbered, "model int, n_reps int, k int, fraction double")
+    numbered = [(model, n_reps, k, digest_bound(fraction)) for model, (n_reps, k, fraction) in enumerate(settings)]
+    table = inline_rows(lines.sparkSession, numbered, "model int, n_reps int, k int, bound string")
     widest = sample_lines(lines, max(fraction for _, _, fraction in settings), defaults.seed)
-    locations = materialize(widest.groupBy(*XY).agg(F.min("draw").alias("draw")))
+    digest = draw_digest(point_text(F.col("line_text")), defaults.seed)
+    locations = materialize(widest.groupBy(*XY).agg(F.min(digest).alias("digest")))
     offered = locations.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
-    samples = lookup(offered, table, ["model"]).where("draw < fraction")
+    samples = lookup(offered, table, ["model"]).where("digest < bound")
 
     sizes = samples.groupBy("model").agg(F.count(F.lit(1)).alias("sample_size"))
     status = F.when(F.col("sample_size") < F.col("k"), "sample_too_small").otherwise("done")

@@ -16,11 +16,13 @@ INDEX_MIN_TARGETS = 1024
 TREE_MAX_DIMS = 3
 BLOCK_TARGETS = 384
 BLOCK_QUERIES = 1 << 14
+BOX_TEST_AXES = 6
 # Entries of the score matrix that a scan fills at a time, chosen to stay in the processor's cache.
 SCAN_CELLS = 1 << 16
 SMALL_SCAN = 1 << 13
 FEW_TARGETS = 64
 SMALLEST, EPSILON, LARGEST = sys.float_info.min, sys.float_info.epsilon, sys.float_info.max
+SINGLE_SMALLEST, SINGLE_EPSILON = 2.0**-126, 2.0**-23
 
 Labels = tuple[np.ndarray, np.ndarray]
 
@@ -88,7 +90,7 @@ class NeighborIndex:
     """
 
     def __init__(self, targets: np.ndarray, slack: float = 1.0):
-        self.targets = targets
+        self.targets = np.ascontiguousarray(targets)
         self.slack = slack
 
     def nearest(self, queries: np.ndarray, labels: Labels | None = None, label_limits: np.ndarray | None = None):
@@ -98,6 +100,7 @@ class NeighborIndex:
         that label's squared distance. Other queries may then get -1 and a distance that their
         nearest target exceeds.
         """
+        queries = np.ascontiguousarray(queries)
         with np.errstate(over="ignore", invalid="ignore"):
             if self.targets.shape[1] < INDEX_MIN_TARGETS:
                 return scan_nearest(queries, self.targets, labels)
@@ -110,10 +113,13 @@ class NeighborIndex:
 
     @cached_property
     def _leaves(self) -> tuple[np.ndarray, np.ndarray]:
-        few_dims = len(self.targets) <= TREE_MAX_DIMS
-        positions = compact_leaves(self.targets) if few_dims else compact_leaves(self.targets, BLOCK_TARGETS)
+        positions = compact_leaves(self.targets)
         return positions, self.targets.take(positions, axis=1)
 
+    @cached_property
+    def _blocks(self) -> list[_Block]:
+        return [_Block(self.targets, positions) for positions in compact_leaves(self.targets, BLOCK_TARGETS).T]
+
     def _search_tree(self, queries: np.ndarray, labels: Labels | None, best: _BestSoFar) -> None:
         """Take a first radius from one nearby leaf, then look into every leaf within that radius."""
         positions, members = self._leaves
@@ -135,28 +141,60 @@ class NeighborIndex:
             look_into(query, leaf)
 
     def _search_blocks(self, queries: np.ndarray, labels: Labels | None, best: _BestSoFar) -> None:
-        """Scan the block with the nearest mean, then every block whose box lies within the radius."""
-        positions, members = self._leaves
-        low, high, means = members.min(axis=1), members.max(axis=1), members.mean(axis=1)
-        blocks = [np.unique(block) for block in positions.T]
+        """Scan the block with the nearest mean, then every block that reaches into the radius."""
+        blocks = self._blocks
+        means = np.stack([block.mean for block in blocks], axis=1)
 
-        def look_into(query, block):
+        def look_into(block, query):
             if len(query):
-                own = None if labels is None else (labels[0][query], labels[1][block])
-                found, sq_dist = scan_nearest(queries.take(query, axis=1), self.targets.take(block, axis=1), own)
-                best.offer(query, np.where(found < 0, best.missing, block[found]), sq_dist)
+                own = None if labels is None else (labels[0][query], labels[1][block.positions])
+                found, sq_dist = scan_nearest(queries.take(query, axis=1), block.points, own)
+                best.offer(query, np.where(found < 0, best.missing, block.positions[found]), sq_dist)
 
-        in_reach = np.flatnonzero(squared_gaps(queries, queries, low.min(axis=1), high.max(axis=1)) <= best.radius)
+        gaps = squared_gaps(queries, queries, self.targets.min(axis=1), self.targets.max(axis=1))
+        in_reach = np.flatnonzero(gaps <= best.radius)
         for start in range(0, len(in_reach), BLOCK_QUERIES):
             query = in_reach[start : start + BLOCK_QUERIES]
             points = queries.take(query, axis=1)
-            home, _ = scan_nearest(points, means)
-            for number, block in enumerate(blocks):
-                look_into(query[home == number], block)
-            best.share()
-            for number, block in enumerate(blocks):
-                gaps = squared_gaps(points, points, low[:, number], high[:, number]) * self.slack**2
-                look_into(query[(home != number) & (gaps <= best.radius[query])], block)
+            rows, (home, _) = np.ascontiguousarray(points.T), scan_nearest(points, means)
+            spread = ((points - means.mean(axis=1)[:, None]) ** 2).mean(axis=1) + means.var(axis=1)
+            axes = spread.argsort()[-BOX_TEST_AXES:]
+            along_axes = points[axes]
+            for at_home in (True, False):
+                for number, block in enumerate(blocks):
+                    sq_radius = best.radius[query] / self.slack**2
+                    wanted = (home == number) == at_home
+                    if not at_home:
+                        wanted &= squared_gaps(along_axes, along_axes, block.low[axes], block.high[axes]) <= sq_radius
+                    if labels is not None and np.ptp(inside := labels[1][block.positions]) == 0:
+                        wanted &= labels[0][query] != inside[0]
+                    near = np.flatnonzero(wanted)
+                    look_into(block, query[near[block.may_reach(rows[near], sq_radius[near])]])
+                best.share()
+
+
+class _Block:
+    """A few hundred targets that lie together, with a quick test that rules out most queries."""
+
+    def __init__(self, targets: np.ndarray, positions: np.ndarray):
+        self.positions = np.unique(positions)
+        self.points = targets.take(self.positions, axis=1)
+        self.mean, self.low, self.high = self.points.mean(axis=1), self.points.min(axis=1), self.points.max(axis=1)
+        shifted = self.points - self.mean[:, None]
+        self.weights = np.vstack([-2 * shifted, (shifted**2).sum(axis=0)]).T.astype(np.float32)
+
+    def may_reach(self, rows: np.ndarray, sq_radius: np.ndarray) -> np.ndarray:
+        """In single precision, for queries given as rows: False where surely no target is within the radius."""
+        if not np.isfinite(sq_radius).any():
+            return np.ones(len(rows), dtype=bool)
+        shifted = rows - self.mean
+        norms = np.einsum("ij,ij->i", shifted, shifted)
+        lifted, lowest = np.ones((len(rows), len(self.mean) + 1), dtype=np.float32), np.empty(len(rows))
+        lifted[:, :-1] = shifted
+        for start in range(0, len(rows), 512):
+            lowest[start : start + 512] = (self.weights @ lifted[start : start + 512].T).min(axis=0)
+        error = 8 * (len(self.mean) + 3) * SINGLE_EPSILON * (norms + self.weights[:, -1].max()) + SINGLE_SMALLEST
+        return ~(lowest + norms - error > sq_radius) | ~np.isfinite(lowest)
 
 
 class _BestSoFar:

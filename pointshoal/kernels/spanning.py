@@ -26,6 +26,9 @@ SHIELDING_MIN_POINTS = 512
 SHIELDING_MIN_GAIN = 0.25
 # A leaf with more leaves around it than this is left to the general search.
 CROWDED_LEAVES = 40
+# The squared radius in which neighbors are sought, in units of the area per point.
+SQUARED_SPACINGS = 10
+LEAF_PAIR_CHUNK = 512
 
 
 class Edges(NamedTuple):
@@ -132,41 +135,37 @@ def _shielding_neighbors(points: np.ndarray):
     positions = compact_leaves(points)
     members = points.take(positions, axis=1)
     low, high = members.min(axis=1), members.max(axis=1)
-    sq_radius = (high - low).prod(axis=0) * 12 / len(positions)
-    leaf, other = _uncrowded_pairs(BoxTree(low, high).within(low, high, sq_radius), len(sq_radius))
-    found = []
-    for start in range(0, len(leaf) + 1, 2048):
-        here, there = leaf[start : start + 2048], other[start : start + 2048]
+    tree, sq_radius = BoxTree(low, high), (high - low).prod(axis=0) / len(positions) * SQUARED_SPACINGS
+    clearance = np.minimum(points - low.min(axis=1)[:, None], high.max(axis=1)[:, None] - points).min(axis=0) ** 2
+    occupied = np.zeros((2, points.shape[1] * SECTORS), dtype=bool)
+    nearest_in_octant = np.full(8 * points.shape[1], np.inf)
+    pairs = [np.empty((2, 0), dtype=np.int64)]
+    for here, there in _neighboring_leaves(tree, low, high, sq_radius):
         sq_dist = squared_distances(members.take(here, axis=2)[:, :, None], members.take(there, axis=2)[:, None])
         near = np.flatnonzero((sq_dist > 0) & (sq_dist <= sq_radius[here]))
-        a, b = np.broadcast_arrays(positions.take(here, axis=1)[:, None], positions.take(there, axis=1))
-        found.append((a.ravel()[near], b.ravel()[near], sq_dist.ravel()[near]))
-    a, b, sq_dist = map(np.concatenate, zip(*found))
-    dx, dy = points.take(b, axis=1) - points.take(a, axis=1)
-    sector = (np.arctan2(dy, dx) * (SECTORS / (2 * np.pi)) + SECTORS).astype(np.int64) & (SECTORS - 1)
-    slot = a * SECTORS + sector
-    octant = slot // (SECTORS // 8)
-    nearest_in_octant = sq_dist == lowest_per_key(octant, sq_dist, 8 * points.shape[1], np.inf)[octant]
-    clearance = np.minimum(points - low.min(axis=1)[:, None], high.max(axis=1)[:, None] - points).min(axis=0)
-    shields = _shield_masks(slot, points.shape[1])
-    shields_inside = _shield_masks(slot[sq_dist < (clearance**2)[a]], points.shape[1])
-    return a[nearest_in_octant], b[nearest_in_octant], shields, shields_inside
-
-
-def _uncrowded_pairs(chunks, leaves: int) -> tuple[np.ndarray, np.ndarray]:
-    """Gather (leaf, neighboring leaf) pairs, leaving out all pairs of the leaves that have too many."""
-    seen, kept = np.zeros(leaves, dtype=np.int64), [np.empty((2, 0), dtype=np.int64)]
-    for leaf, other in chunks:
-        seen += np.bincount(leaf, minlength=leaves)
-        kept.append(np.stack([leaf, other])[:, seen[leaf] <= CROWDED_LEAVES])
-    leaf, other = np.concatenate(kept, axis=1)
-    return leaf[seen[leaf] <= CROWDED_LEAVES], other[seen[leaf] <= CROWDED_LEAVES]
-
-
-def _shield_masks(slots: np.ndarray, size: int) -> np.ndarray:
-    occupied = np.zeros(size * SECTORS, dtype=bool)
-    occupied[slots] = True
-    masks = np.packbits(occupied, bitorder="little").view("<u4")
+        ends = np.broadcast_arrays(positions.take(here, axis=1)[:, None], positions.take(there, axis=1), sq_dist)
+        a, b, sq_dist = (matrix.ravel()[near] for matrix in ends)
+        dx, dy = (axis[b] - axis[a] for axis in points)
+        slot = a * SECTORS + ((np.arctan2(dy, dx) * (SECTORS / (2 * np.pi)) + SECTORS).astype(np.int64) & (SECTORS - 1))
+        occupied[0, slot] = occupied[1, slot[sq_dist < clearance[a]]] = True
+        octant = slot // (SECTORS // 8)
+        np.minimum.at(nearest_in_octant, octant, sq_dist)
+        unshielded = np.flatnonzero(sq_dist == nearest_in_octant[octant])
+        pairs.append((a[unshielded], b[unshielded]))
+    masks = np.packbits(occupied, axis=1, bitorder="little").view("<u4")
     for _ in range(SHIELDED_SECTORS):
         masks = masks | masks << 1 | masks >> 1 | masks << (SECTORS - 1) | masks >> (SECTORS - 1)
-    return masks
+    return *np.concatenate(pairs, axis=1), *masks
+
+
+def _neighboring_leaves(tree: BoxTree, low: np.ndarray, high: np.ndarray, sq_radius: np.ndarray):
+    """Yield, in chunks that fit the cache, each leaf with those in its radius; crowded leaves are left out."""
+    seen, kept = np.zeros(len(sq_radius), dtype=np.int64), [np.empty((2, 0), dtype=np.int64)]
+    for leaf, other in tree.within(low, high, sq_radius):
+        seen += np.bincount(leaf, minlength=len(seen))
+        kept.append(np.stack([leaf, other]).compress(seen[leaf] <= CROWDED_LEAVES, axis=1))
+    leaf, other = np.concatenate(kept, axis=1)
+    order = leaf.argsort()
+    order = order[seen[leaf[order]] <= CROWDED_LEAVES]
+    for start in range(0, len(order), LEAF_PAIR_CHUNK):
+        yield leaf[order[start : start + LEAF_PAIR_CHUNK]], other[order[start : start + LEAF_PAIR_CHUNK]]

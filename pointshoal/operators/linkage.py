@@ -19,7 +19,7 @@ from pointshoal.plans.numbering import top_rows
 from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import collect_model, pin, task_count
 from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_group, values
-from pointshoal.plans.tiling import TILE, default_tile_rows
+from pointshoal.plans.tiling import TASK, TILE, deal_out, default_tile_rows
 
 
 def single_linkage(
@@ -117,8 +117,8 @@ def _members(tree: LinkedTree, mark_cuts: Callable[[DataFrame], DataFrame]) -> D
 
     anchored = tree.within
     if TILE in anchored.columns:
-        tiles = remaining(anchored, TILE).repartition(2 * task_count(anchored.sparkSession, tree.points), *by, TILE)
-        anchored = per_group(tiles, [*by, TILE], follow_links, LINK_SCHEMA)
+        tiles = deal_out(remaining(anchored, TILE), [*by, TILE], task_count(anchored.sparkSession, tree.points))
+        anchored = per_group(tiles, [TASK, *by, TILE], follow_links, LINK_SCHEMA)
     roots = materialize(link_to_roots(remaining(tree.across), by))
     rooted = replace_by_parent(anchored, "parent_id", roots, by)
     return materialize(rooted.select(*by, "point_id", F.col("parent_id").alias("root_id")))

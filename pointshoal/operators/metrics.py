@@ -71,7 +71,7 @@ def center_costs(
 ) -> DataFrame:
     """Add to each center the count ``n`` and squared error ``sse`` of the points nearest to it; 0 without points."""
     centers = pin(centers)
-    nearest = nearest_join(points.select(*by, *coords), centers, ids, coords=coords, by=by)
+    nearest = _nearest_center(points, centers, ids, coords, by)
     costs = nearest.groupBy(*by, *ids).agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("sse"))
     return centers.join(costs, [*by, *ids], "left").fillna(0, ["n", "sse"])
 
@@ -80,7 +80,7 @@ def nearest_center_cost(
     points: DataFrame, centers: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each group's ``n_points``, ``n_centers`` and k-means ``cost``, which is null without centers."""
-    nearest = nearest_join(points.select(*by, *coords), centers, [], coords=coords, by=by, how="left")
+    nearest = _nearest_center(points, centers, [], coords, by)
     both = nearest.select(*by, F.lit(True), "sq_dist").union(centers.select(*by, F.lit(False), F.lit(None)))
     totals = (
         F.count_if(F.col("is_point")).alias("n_points"),
@@ -108,6 +108,13 @@ def distance_quantiles(assigned: DataFrame, percents: Sequence[int] = (50, 90, 9
     )
 
 
+def _nearest_center(
+    points: DataFrame, centers: DataFrame, ids: Sequence[str], coords: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    key = ["point_id"] if "point_id" in points.columns else []
+    return nearest_join(points.select(*by, *key, *coords), centers, ids, coords=coords, by=by, key=key, how="left")
+
+
 def _mean(name: str) -> Column:
     """The mean, and for a constant column exactly that constant."""
     return F.expr("if(min({0}) = max({0}), min({0}), avg({0}))".format(quoted(name)))

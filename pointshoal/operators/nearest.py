@@ -16,17 +16,16 @@ from pointshoal.functions.geometry import XY, double_sql, quoted, squared_distan
 from pointshoal.kernels.arrays import first_at_location
 from pointshoal.kernels.boxes import BoxTree
 from pointshoal.kernels.neighbors import NeighborIndex
-from pointshoal.plans.groups import SIZE, Groups, first_per_group
+from pointshoal.plans.groups import Groups, first_per_group
 from pointshoal.plans.joins import lookup, salt_hot_keys
 from pointshoal.plans.scratch import materialize
-from pointshoal.plans.sizing import collect_small, pin, task_count, task_rows
+from pointshoal.plans.sizing import collect_small, group_rows, pin, task_count
 from pointshoal.plans.tasks import coordinates, to_arrow, values
-from pointshoal.plans.tiling import TILE, WHOLE, Tiling
+from pointshoal.plans.tiling import TASK, TILE, WHOLE, Tiling, deal_out
 
-# Beyond this many coordinates in all, the generated method is too large for the JVM to compile.
+# With more target coordinates than these, the generated method is too large for the JVM to compile.
 MAX_LITERAL_COORDINATES = 64
-# Up to this size, a group's targets are joined to its points as one array.
-MAX_ARRAY_TARGETS = 256
+MAX_JOINED_COORDINATES = 24
 
 
 def nearest_join(
@@ -57,15 +56,16 @@ def nearest_join(
         raise ValueError(f"A nearest join is 'inner' or 'left', not {how!r}.")
     search = _Search(tuple(carry), tuple(coords), excluding, slack)
     points, targets = points.drop(*carry, "sq_dist"), targets.select(*by, *carry, *coords)
+    groups = Groups(targets, by)
     if not by and (model := collect_small(targets)) is not None:
         matched = _join_small(points, search.in_tie_order(model), search)
-    elif by and excluding is None and _fit_in_arrays(targets, by):
-        matched = _join_arrays(points, targets, by, search)
+    elif by and excluding is None and groups.largest * len(coords) <= MAX_JOINED_COORDINATES:
+        matched = _join_wide(points, targets, by, max(1, groups.largest), search)
     elif key:
-        matched = _join_tiles(points, targets, by, key, search)
+        matched = _join_tiles(points, groups, key, search)
     else:
         numbered = materialize(points.withColumn("_row", F.monotonically_increasing_id()))
-        matched = _join_tiles(numbered, targets, by, ["_row"], search).drop("_row")
+        matched = _join_tiles(numbered, groups, ["_row"], search).drop("_row")
     matched = matched.withColumns({name: F.col(name).cast(targets.schema[name].dataType) for name in carry})
     return matched if how == "left" else matched.where("sq_dist IS NOT NULL")
 
@@ -127,58 +127,63 @@ def _join_small(points: DataFrame, model: pa.Table, search: _Search) -> DataFram
 
 
 def _join_literals(points: DataFrame, model: pa.Table, search: _Search) -> DataFrame:
-    """Write the model into the plan. Coalescing the coordinates spares the generated code its null checks."""
-    point = [f"coalesce({quoted(name)}, 0D)" for name in search.coords]
-    distances = [squared_distance_sql(point, map(double_sql, row)) for row in coordinates(model, search.coords).T]
-    carried = [
-        f"array({', '.join(f'{value}L' for value in values(model, name))})[_position - 1] AS {quoted(name)}"
-        for name in search.carry
+    places = [list(map(double_sql, row)) for row in coordinates(model, search.coords).T]
+    carried = {name: [f"{value}L" for value in values(model, name)] for name in search.carry}
+    return _pick_nearest(points, points.columns, places, carried, search.coords)
+
+
+def _join_wide(points: DataFrame, targets: DataFrame, by: Sequence[str], width: int, search: _Search) -> DataFrame:
+    """Join each group's few targets to its points as one row, padded with repeats of the last."""
+    fields = [*search.carry, *search.coords]
+    lists = targets.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_targets"))
+    slots = [{name: f"_target_{slot}_{place}" for place, name in enumerate(fields)} for slot in range(width)]
+    columns = [
+        F.expr(f"_targets[least({slot}, size(_targets) - 1)].{quoted(name)} AS {column}")
+        for slot, names in enumerate(slots)
+        for name, column in names.items()
     ]
-    measured = points.withColumn("_all", F.expr(f"array({', '.join(distances)})"))
-    best = F.expr("struct(int(array_position(_all, array_min(_all))) AS _position, array_min(_all) AS sq_dist)")
-    return _with_match(measured, best).selectExpr(*map(quoted, points.columns), *carried, "sq_dist")
-
+    joined = lookup(points, pin(lists.select(*by, *columns)), by, "left")
+    places = [[names[name] for name in search.coords] for names in slots]
+    carried = {name: [names[name] for names in slots] for name in search.carry}
+    return _pick_nearest(joined, points.columns, places, carried, search.coords)
 
-def _fit_in_arrays(targets: DataFrame, by: Sequence[str]) -> bool:
-    limit = min(MAX_ARRAY_TARGETS, task_rows(targets.sparkSession))
-    return targets.groupBy(*by).agg(F.count(F.lit(1)).alias(SIZE)).where(F.col(SIZE) > limit).isEmpty()
 
-
-def _join_arrays(points: DataFrame, targets: DataFrame, by: Sequence[str], search: _Search) -> DataFrame:
-    packed = pin(targets.groupBy(*by).agg(F.collect_list(F.struct(*search.carry, *search.coords)).alias("_targets")))
-    names = [quoted(name) for name in search.coords]
-    fields = [
-        f"{squared_distance_sql(names, (f'_target.{name}' for name in names))} AS sq_dist",
-        *(f"bigint(_target.{quoted(name)}) AS {quoted(name)}" for name in search.carry),
-    ]
-    best = F.expr(f"array_min(transform(_targets, _target -> struct({', '.join(fields)})))")
-    return _with_match(lookup(points, packed, by, "left"), best).select(*points.columns, *search.carry, "sq_dist")
+def _pick_nearest(
+    rows: DataFrame, keep: list[str], places: list[list[str]], carried: dict[str, list[str]], coords: Sequence[str]
+) -> DataFrame:
+    """Compare, in generated code, with targets given as SQL text. Coalescing spares that code its null checks."""
+    point = [f"coalesce({quoted(name)}, 0D)" for name in coords]
+    measured = rows.withColumn("_all", F.expr(f"array({', '.join(squared_distance_sql(point, p) for p in places)})"))
+    best = F.expr("struct(int(array_position(_all, array_min(_all))) AS _position, array_min(_all) AS sq_dist)")
+    picked = [f"array({', '.join(options)})[_position - 1] AS {quoted(name)}" for name, options in carried.items()]
+    return _with_match(measured, best).selectExpr(*map(quoted, keep), *picked, "sq_dist")
 
 
-def _join_tiles(
-    points: DataFrame, targets: DataFrame, by: Sequence[str], key: Sequence[str], search: _Search
-) -> DataFrame:
+def _join_tiles(points: DataFrame, targets: Groups, key: Sequence[str], search: _Search) -> DataFrame:
     """Search each point's own tile, then only the tiles whose box is as near as the best match so far."""
-    spark, result = points.sparkSession, [*points.columns, *search.carry, "sq_dist"]
+    spark, by, result = points.sparkSession, targets.by, [*points.columns, *search.carry, "sq_dist"]
+    tasks = max(task_count(spark, targets.rows), spark.sparkContext.defaultParallelism)
+    if by and targets.all_within(group_rows(spark, len(search.coords))):
+        return _search_tiles(points, targets.df, by, search, tasks).select(*result)
+
+    distinct = targets.df
     if search.excluding is None:
-        places = [*by, *search.coords]
-        targets = first_per_group(targets, places, search.carry) if search.carry else targets.distinct()
-    groups = Groups.materialized(targets.withColumn("_tie", F.xxhash64(*search.carry, *search.coords)), by)
+        distinct = first_per_group(distinct, [*by, *search.coords], search.carry) if search.carry else distinct.distinct()
+    groups = Groups.materialized(distinct.withColumn("_tie", F.xxhash64(*search.carry, *search.coords)), by)
     tiling = Tiling(groups, search.coords, tie="_tie")
-    tasks = 2 * max(task_count(spark, groups.rows), spark.sparkContext.defaultParallelism)
     if not tiling.count and not by:
         return _join_small(points, search.in_tie_order(groups.df.toArrow()), search)
     if not tiling.count:
         return _search_tiles(points, groups.df, by, search, tasks).select(*result)
 
     on = [*by, TILE]
-    targets = tiling.place(groups.df).drop("_tie")
+    placed = materialize(tiling.place(groups.df).drop("_tie"))
     points = tiling.place(points.withColumn("_tie", F.xxhash64(*key))).drop("_tie")
-    boxes = spark.sparkContext.broadcast(_tile_boxes(targets, by, search.coords))
-    at_home = materialize(_search_tiles(points, targets, on, search, tasks, boxes))
+    boxes = spark.sparkContext.broadcast(_tile_boxes(placed, by, search.coords))
+    at_home = materialize(_search_tiles(points, placed, on, search, tasks, boxes))
     unsure = at_home.where(F.size("_nearby") > 0)
     visits = unsure.withColumn(TILE, F.explode("_nearby")).select(*points.columns)
-    offers = _search_tiles(visits, targets, on, search, tasks).select(*result).unionByName(unsure.select(*result))
+    offers = _search_tiles(visits, placed, on, search, tasks).select(*result).unionByName(unsure.select(*result))
     offers = offers.withColumn("_unmatched", F.isnull("sq_dist"))
     best = first_per_group(offers, [*by, *key], ["_unmatched", "sq_dist", *search.carry])
     return at_home.where(F.size("_nearby") == 0).select(*result).unionByName(best.select(*result))
@@ -227,5 +232,5 @@ def _search_tiles(points: DataFrame, targets: DataFrame, on: Sequence[str], sear
         return to_arrow(dict(zip(rows.column_names, rows.columns)) | match, arrow_schema)
 
     points, targets, keys = salt_hot_keys(points, targets, on)
-    left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (points, targets))
+    left, right = (deal_out(side, keys, tasks).groupBy(TASK, *keys) for side in (points, targets))
     return left.cogroup(right).applyInArrow(search_tile, schema)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.draws import draw
+from pointshoal.functions.draws import is_drawn
 from pointshoal.functions.geometry import XY, all_finite, is_finite, quoted
 from pointshoal.plans.groups import Groups
 from pointshoal.plans.joins import lookup
@@ -68,11 +68,11 @@ def spread_vectors(df: DataFrame, column: str, dims: int, *, strict: bool = Fals
     return valid_vectors(df, column, dims, strict=strict).selectExpr("*", *coords).drop(column)
 
 
-def sample_points(points: DataFrame, fraction: float, seed: int = 42, key: str = "point_id") -> DataFrame:
-    """A repeatable sample without replacement, with each row's ``draw``. Smaller fractions give subsets."""
+def sample_points(points: DataFrame, fraction: float, seed: int = 42, key: Column | None = None) -> DataFrame:
+    """A repeatable sample without replacement, drawn by ``point_id`` or another key."""
     if not 0 < fraction <= 1:
         raise ValueError(f"The sample fraction must be above 0 and at most 1, not {fraction}.")
-    return points.withColumn("draw", draw(F.col(key), seed)).where(F.col("draw") < fraction)
+    return points.where(is_drawn(F.col("point_id") if key is None else key, fraction, seed))
 
 
 def distinct_locations(points: DataFrame, coords: Sequence[str], by: Sequence[str] = ()) -> tuple[Groups, DataFrame]:

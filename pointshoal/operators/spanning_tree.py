@@ -33,6 +33,12 @@ from pointshoal.plans.sizing import task_count, task_rows
 from pointshoal.plans.tasks import Columns, coordinates, doubles, per_group, values
 from pointshoal.plans.tiling import TILE, WHOLE, Tiling, default_tile_rows
 
+# A tile's few longest edges count as gaps if they are this many times as long as all the others.
+MAX_PIECES = 5
+WIDE_GAP = 2
+# Pairs of pieces differ widely in cost, so they are spread over more tasks than there are cores.
+PAIR_TASKS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class LinkedTree:
@@ -138,40 +144,51 @@ def _link_to_rim(rows: pa.Table, coords: Sequence[str]) -> Columns:
 
 
 def _edges_by_tile_pairs(points: DataFrame, coords: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Candidate edges that include the whole tree: those within tiles, between close tiles, and to copies."""
+    """Candidate edges that include the whole tree: those within pieces, between close pieces, and to copies."""
     spots, copies = distinct_locations(points, coords, by)
     tiling = Tiling(spots, coords)
-    schema = f"{EDGE_SCHEMA}, {doubles(coords)}, low array<double>, high array<double>, longest double"
-    tiles = materialize(tiling.per_tile(lambda rows: _tile_tree(rows, coords), schema))
-    own_trees = tiles.where("sq_dist IS NOT NULL").withColumns({"point_id": tiles.right_id, "parent_id": tiles.left_id})
-    edges = [own_trees.select(*by, *EDGE_COLUMNS), copy_edges(copies, by)]
+    schema = f"{EDGE_SCHEMA}, _piece int, {doubles(coords)}, low array<double>, high array<double>, longest double"
+    pieces = materialize(tiling.per_tile(lambda rows: _tile_pieces(rows, coords), schema))
+    ends = {"point_id": F.col("right_id"), "parent_id": F.col("left_id")}
+    edges = [pieces.where("sq_dist IS NOT NULL").withColumns(ends).select(*by, *EDGE_COLUMNS), copy_edges(copies, by)]
     if tiling.count:
-        hubs = tiles.where("sq_dist IS NULL")
-        pairs = per_group(hubs, by, lambda rows: _close_tiles(rows, coords), f"{TILE} int, _pair int")
+        hubs = pieces.where("sq_dist IS NULL")
+        pairs = per_group(hubs, by, lambda rows: _close_pieces(rows, coords), "_piece int, _pair int")
         pairs, measured = materialize_measured(pairs)
-        members = lookup(tiles.select(*by, TILE, "point_id", "left_id", "right_id", *coords), pairs, [*by, TILE])
-        tasks = task_count(points.sparkSession, measured["rows"] * spots.rows // tiling.count)
-        members = members.repartitionById(tasks, "_pair")
+        members = lookup(pieces.select(*by, "_piece", "point_id", "left_id", "right_id", *coords), pairs, [*by, "_piece"])
+        tasks = PAIR_TASKS_PER_CORE * task_count(points.sparkSession, measured["rows"] * spots.rows // tiling.count)
+        members = members.repartitionById(max(1, min(tasks, measured["rows"] // 2)), "_pair")
         edges.append(per_group(members, [*by, "_pair"], lambda rows: _bridge(rows, coords), EDGE_SCHEMA).drop("_pair"))
     return union_all(edges)
 
 
-def _tile_tree(rows: pa.Table, coords: Sequence[str]) -> Columns:
-    """A tile's points, each with one tree edge. The root, its hub, describes the tile instead."""
+def _tile_pieces(rows: pa.Table, coords: Sequence[str]) -> Columns:
+    """A tile's points, each with one tree edge. The root of each piece, its hub, has the piece's outline instead.
+
+    A tile that spans a wide gap would seem close to all others, so it falls into pieces there.
+    """
     rows = rows.sort_by("point_id")
-    points = coordinates(rows, coords)
+    points, tile = coordinates(rows, coords), rows[TILE][0].as_py()
     edges, _ = spanning_edges(points)
+    if tile != WHOLE and len(rows) > MAX_PIECES:
+        edges = edges.take(edges.sq_dist <= WIDE_GAP**2 * edges.sq_dist[-MAX_PIECES])
     parent, taken = link_forest(len(rows), edges.left, edges.right)
-    outline = {"low": points.min(axis=1), "high": points.max(axis=1), "longest": edges.sq_dist.max(initial=0.0)}
-    on_hub = pa.array(np.zeros_like(taken), mask=taken >= 0)
-    described = {name: pa.array([value]).take(on_hub) for name, value in outline.items()}
-    return _link_table(values(rows, "point_id"), edges, parent, taken) | dict(zip(coords, points)) | described
-
-
-def _close_tiles(hubs: pa.Table, coords: Sequence[str]) -> Columns:
-    """Number the pairs of tiles that a tree edge could join, with one row for each tile of a pair.
-
-    Any two points are connected through their tiles' own trees and the tree of the hubs. No edge
+    piece = np.unique(find_roots(parent), return_inverse=True)[1]
+    members = [piece == number for number in range(piece.max() + 1)]
+    outlines = {
+        "low": [points[:, own].min(axis=1) for own in members],
+        "high": [points[:, own].max(axis=1) for own in members],
+        "longest": [edges.sq_dist[own[edges.left]].max(initial=0.0) for own in members],
+    }
+    on_hubs = {name: pa.array(outline).take(pa.array(piece, mask=taken >= 0)) for name, outline in outlines.items()}
+    placed = dict(zip(coords, points)) | {"_piece": tile * MAX_PIECES + piece}
+    return _link_table(values(rows, "point_id"), edges, parent, taken) | placed | on_hubs
+
+
+def _close_pieces(hubs: pa.Table, coords: Sequence[str]) -> Columns:
+    """Number the pairs of pieces that a tree edge could join, with one row for each piece of a pair.
+
+    Any two points are connected through their pieces' own trees and the tree of the hubs. No edge
     that is longer than every step of that detour can be in the tree.
     """
     low, high = (np.stack(values(hubs, side), axis=1) for side in ("low", "high"))
@@ -181,16 +198,16 @@ def _close_tiles(hubs: pa.Table, coords: Sequence[str]) -> Columns:
     for left, right, step in zip(*spanning_edges(coordinates(hubs, coords))[0]):
         few, many = sorted((np.flatnonzero(component == component[end]) for end in (left, right)), key=len)
         boxes, detours = (low[:, many], high[:, many]), np.maximum(longest[many], step)
-        for tile in few:
-            close = squared_gaps(low[:, tile], high[:, tile], *boxes) <= np.maximum(detours, longest[tile])
-            pairs += [(tile, other) for other in many[close]]
+        for piece in few:
+            close = squared_gaps(low[:, piece], high[:, piece], *boxes) <= np.maximum(detours, longest[piece])
+            pairs += [(piece, other) for other in many[close]]
         component[few] = component[many[0]]
     members = np.array(pairs, dtype=np.int64).ravel()
-    return {TILE: values(hubs, TILE)[members], "_pair": np.arange(len(members)) // 2}
+    return {"_piece": values(hubs, "_piece")[members], "_pair": np.arange(len(members)) // 2}
 
 
 def _bridge(rows: pa.Table, coords: Sequence[str]) -> Columns:
     rows = rows.sort_by("point_id")
-    ids, tile = values(rows, "point_id"), values(rows, TILE)
+    ids, piece = values(rows, "point_id"), values(rows, "_piece")
     own_trees = tuple(np.searchsorted(ids, rows[end].drop_null().to_numpy()) for end in ("left_id", "right_id"))
-    return _edge_table(ids, bridging_edges(coordinates(rows, coords), tile != tile[0], own_trees))
+    return _edge_table(ids, bridging_edges(coordinates(rows, coords), piece != piece[0], own_trees))

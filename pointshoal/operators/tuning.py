@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.draws import draw
+from pointshoal.functions.draws import is_drawn
 from pointshoal.functions.geometry import XY
 from pointshoal.operators.agreement import rand_indices
 from pointshoal.operators.ensembles import score_models, with_labels
@@ -54,7 +54,7 @@ def sweep_representative_settings(
     """
     grid = [(number, *pair) for number, pair in enumerate(itertools.product(rep_counts, shrink_percents))]
     settings = inline_rows(labeled.sparkSession, grid, "model int, n_reps int, shrink_percent int")
-    is_test = draw(F.col("point_id"), seed) < held_out
+    is_test = is_drawn(F.col("point_id"), held_out, seed)
     reps = select_representatives(labeled.where(~is_test), max(rep_counts), coords)
     reps = reps.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(grid) - 1))))
     reps = reps.join(F.broadcast(settings), "model").where("rep_rank < n_reps")
@@ -78,7 +78,7 @@ def sample_stability(
     One pass draws all samples, and a second labels the points with all models.
     """
     seeded = points.withColumn("model", F.explode(F.lit(list(seeds))))
-    samples = materialize(seeded.where(draw(F.col("point_id"), F.col("model")) < settings.fraction))
+    samples = materialize(seeded.where(is_drawn(F.col("point_id"), settings.fraction, F.col("model"))))
     models = fit_representatives(with_settings(samples, settings), settings.shrink, coords, ["model"])
     baseline = F.map_from_entries("labels")[seeds[0]].alias("baseline")
     labeled = with_labels(points.select(*coords), models, coords).select(*coords, baseline, "labels")

@@ -21,6 +21,7 @@ from pointshoal.plans.sizing import group_rows, task_count
 from pointshoal.plans.tasks import Columns, Step, coordinates, per_group, values
 
 TILE = "_tile"
+TASK = "_task"
 # The tile number of a group that is small enough to stay whole.
 WHOLE = -1
 # Tiles grow beyond the size asked for rather than pass this count, which bounds what is broadcast.
@@ -40,6 +41,13 @@ def default_tile_rows(groups: Groups, dims: int) -> int:
     return min(limit, max(MIN_TILE_ROWS, math.ceil(groups.rows / spark.sparkContext.defaultParallelism)))
 
 
+def deal_out(df: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Partition by the keys and the added ``TASK``. Tiles go to the tasks in turn, where hashes would collide."""
+    others = F.hash(F.lit(0), *(key for key in keys if key != TILE))
+    task = F.shiftright(others, 1) + F.col(TILE) if TILE in keys else others
+    return df.withColumn(TASK, task).repartitionById(tasks, TASK)
+
+
 class Cuts(NamedTuple):
     """One pass of halving. Old tile ``t`` has a binary heap of cuts, and new tiles, from ``first[t]`` on."""
 
@@ -112,11 +120,10 @@ class Tiling:
         return df.withColumn(TILE, find_tile(TILE, self.tie, *self.coords)) if passes else df
 
     def per_tile(self, step: Step, schema: str) -> DataFrame:
-        """Apply a step to the rows of every tile and every whole group; tiles are dealt out to tasks in turn."""
-        task = F.when(F.col(TILE) == WHOLE, F.hash(*self.by, TILE)).otherwise(F.col(TILE))
-        placed = self.place(self.groups.df.select(*self.by, self.tie, *self.coords)).withColumn("_task", task)
-        dealt = placed.repartitionById(task_count(placed.sparkSession, self.groups.rows), "_task")
-        return per_group(dealt, ["_task", *self.by, TILE], step, schema).drop("_task")
+        """Apply a step to the rows of every tile and every whole group."""
+        placed, keys = self.place(self.groups.df.select(*self.by, self.tie, *self.coords)), [*self.by, TILE]
+        dealt = deal_out(placed, keys, task_count(placed.sparkSession, self.groups.rows))
+        return per_group(dealt, [TASK, *keys], step, schema).drop(TASK)
 
     def _halve(self, df: DataFrame, sizes: np.ndarray, target: int, seed: int) -> np.ndarray:
         """Add a pass that brings every tile down to ``target`` rows, and return the new tiles' expected sizes."""

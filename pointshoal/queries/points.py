@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointshoal.functions.draws import is_drawn
 from pointshoal.functions.geometry import XY
 from pointshoal.jobs.scoring import create_labeled_table, merge_positions, read_labeled_table
 from pointshoal.operators import points as preparation
@@ -25,8 +26,8 @@ ASSEMBLE_FEATURES_SQL = f"SELECT point_id, source_id, [x, y] AS features FROM {f
 
 def sample_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 1% sample, in which the nested 0.2% sample is marked."""
-    sample = preparation.sample_points(read_finite(spark, data_dir, "points"), 0.01)
-    return sample.select("point_id", *XY, (F.col("draw") < 0.002).alias("in_small_sample"))
+    sample = preparation.sample_points(read_finite(spark, data_dir, "points"), 0.01, seed=42)
+    return sample.select("point_id", *XY, is_drawn(F.col("point_id"), 0.002, seed=42).alias("in_small_sample"))
 
 
 SAMPLE_POINTS_SQL = f"""

@@ -12,10 +12,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    files, location = _locate(spark, path)
-    return files.exists(location)
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path, which may hold wildcards."""
+    files, location = _locate(spark, pattern)
+    return bool(files.globStatus(location))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

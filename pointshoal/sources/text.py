@@ -1,49 +1,50 @@
 """Folders of headerless ``x,y`` text files.
 
-A file is either a plain file or, so that many tasks can write a large one, a folder
-``file_name=<name>`` of numbered parts. Files are split by size when read, never loaded whole.
+A folder holds either plain files or, so that many tasks can write a large one, a subfolder
+``file_name=<name>`` of numbered parts for each. Files are split by size when read, never loaded whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from pointshoal.functions.parsing import leading_fields, line_fault, parse_number
+from pointshoal.functions.geometry import XY
+from pointshoal.functions.parsing import leading_text, line_fault, parse_number, split_fields
 from pointshoal.operators.points import require
 from pointshoal.plans.numbering import with_number_in_group, with_row_number
 from pointshoal.plans.scratch import materialize
+from pointshoal.sources.filesystem import any_match
 
-# Only a line feed ends a line; a carriage return is padding.
-READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-PART_LINES = 4_000_000
-PARTS_PREFIX = "file_name="
-BYTE_ORDER_MARK = "﻿"
+BLOCK_LINES = 1 << 12
+PART_BLOCKS = 1 << 10
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, folder: str, *, numbered: bool = False) -> DataFrame:
     """Every line as ``file_name`` and ``line_text``. Asking for its ``line_no``, from 1, costs a sort."""
-    text = spark.read.options(**READ_OPTIONS).text(folder)
     if not numbered:
-        return _name_lines(text)
+        return _scan(spark, spark.read, folder)
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = materialize(_name_lines(text, place.alias("_place")))
+    lines = materialize(_scan(spark, spark.read, folder, place.alias("_place")))
     lines = with_row_number(lines, ["file_name", "_place"], "_overall")
     lines = with_number_in_group(lines, ["file_name"], "_overall", "_index")
     return lines.select("file_name", (F.col("_index") + 1).alias("line_no"), "line_text")
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that appear in a folder, as a stream."""
-    return _name_lines(spark.readStream.options(**READ_OPTIONS).text(folder))
+    """The lines of the files that appear in a folder, as a stream. An empty folder is watched for plain files."""
+    return _scan(spark, spark.readStream, folder)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``x``, ``y`` and the ``reason`` why a line is not a point, which is null for a valid one."""
     line = F.col("line_text")
-    x, y = map(parse_number, leading_fields(line))
+    fields = lines.withColumn("_head", leading_text(line)).withColumns(dict(zip(XY, split_fields(F.col("_head")))))
+    point = F.struct(*(parse_number(F.col(name)).alias(name) for name in XY))
     # Filters stay above a generator, so they don't parse the line a second time.
-    parsed = lines.select("*", F.inline(F.array(F.struct(x.alias("x"), y.alias("y")))))
+    parsed = fields.select(*lines.columns, F.inline(F.array(point)))
     return parsed.withColumn("reason", line_fault(line, F.col("x"), F.col("y")))
 
 
@@ -59,17 +60,21 @@ def read_points(spark: SparkSession, folder: str, *, strict: bool = True) -> Dat
 
 
 def write_lines(lines: DataFrame, folder: str, *, append: bool = False) -> None:
-    """Write a table of ``file_name``, ``line_no`` and ``line_text`` as text files that read back the same."""
-    parts = lines.select(
-        F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")).alias("file_name"),
-        F.lpad(F.expr(f"string(line_no div {PART_LINES})"), 13, "0").alias("part"),
-        "line_no",
-        "line_text",
+    """Write a table of ``file_name``, ``line_no`` and ``line_text`` as text files that read back the same.
+
+    Lines are first joined into blocks, so that what is sorted and sent to a part's writer is a few rows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    blocks = lines.groupBy("file_name", F.expr(f"line_no div {BLOCK_LINES} AS block")).agg(
+        F.array_join(in_order["line_text"], "\n").alias("text")
+    )
+    blocks = blocks.withColumns(
+        {"file_name": F.url_encode("file_name"), "part": F.format_string("%09d", F.expr(f"block div {PART_BLOCKS}"))}
     )
     # A reader drops a byte order mark at the start of a file, so one that is part of the text needs a second.
-    opens_file = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("line_no")) == 1
-    mark = F.when(opens_file & F.col("line_text").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    text = parts.select("file_name", "part", F.concat_ws("", mark, "line_text"))
+    opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("block")) == 1
+    mark = F.when(opens_part & F.col("text").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    text = blocks.select("file_name", "part", F.concat_ws("", mark, "text"))
     text.write.mode("append" if append else "errorifexists").partitionBy("file_name", "part").text(folder)
 
 
@@ -79,16 +84,11 @@ def write_labeled_lines(labeled: DataFrame, folder: str) -> None:
     lines.hint("rebalance", "cluster_id").write.partitionBy("cluster_id").text(folder)
 
 
-def _name_lines(text: DataFrame, *more: Column) -> DataFrame:
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
-    # A folder's name was escaped by ``write_lines``, as a partition value and as part of a URI.
-    from_folder = _unescape(F.substr(folder, F.lit(len(PARTS_PREFIX) + 1)), times=3)
-    name = F.when(folder.startswith(PARTS_PREFIX), from_folder).otherwise(_unescape(F.col("_metadata.file_name"), 1))
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"), *more)
-
-
-def _unescape(name: Column, times: int) -> Column:
-    plain = F.replace(name, F.lit("+"), F.lit("%2B"))
-    for _ in range(times):
-        plain = F.url_decode(plain)
-    return F.when(name.contains("%"), plain).otherwise(name)
+def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, *more: Column) -> DataFrame:
+    """Only a line feed ends a line; a carriage return is padding."""
+    if any_match(spark, f"{folder}/file_name=*"):
+        reader, escaped = reader.schema("value string, file_name string, part string"), F.col("file_name")
+    else:
+        escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    name = F.when(escaped.contains("%") | escaped.contains("+"), F.url_decode(escaped)).otherwise(escaped)
+    return reader.text(folder, lineSep="\n").select(name.alias("file_name"), F.col("value").alias("line_text"), *more)

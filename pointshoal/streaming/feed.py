@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pointshoal.operators.points import finite_points
 from pointshoal.plans.tasks import inline_rows
-from pointshoal.sources.filesystem import exists
+from pointshoal.sources.filesystem import any_match
 from pointshoal.sources.tables import SCHEMAS
 
 
@@ -36,7 +36,7 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows that a query has committed to a Parquet sink, which may be none yet."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else inline_rows(spark, [], schema)
+    return spark.read.schema(schema).parquet(path) if any_match(spark, path) else inline_rows(spark, [], schema)
 
 
 def replay(messages: DataFrame, inbox: str, job: Callable[[DataFrame], StreamingQuery], deliveries: int = 2) -> None:
