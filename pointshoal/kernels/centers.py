@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -80,32 +81,31 @@ class Merge(NamedTuple):
 def midpoint_merges(centers: np.ndarray) -> Iterator[Merge]:
     """Replace the two closest centers by their midpoint, under the lower position, until one is left.
 
-    Every center remembers its nearest, so a merge costs one pass over the centers and no matrix is kept.
+    A heap holds every center with its nearest. An entry whose partner has since moved or gone is
+    renewed only when it comes to the top, so a merge costs about two passes and no matrix is kept.
     """
-    centers = centers.copy()
-    position = np.arange(centers.shape[1])
-    if len(position) < 2:
+    centers, alive = centers.copy(), np.arange(centers.shape[1])
+    if len(alive) < 2:
         return
-    partner, gap = NeighborIndex(centers).nearest(centers, (position, position))
-    gap = np.minimum(gap, LARGEST)
-    gone = np.zeros(len(position), dtype=bool)
-
-    def find_partner(center: int) -> np.ndarray:
-        sq_dist = np.minimum(squared_distances(centers, centers[:, center]), LARGEST)
-        sq_dist[gone] = sq_dist[center] = np.inf
-        partner[center] = sq_dist.argmin()
-        gap[center] = sq_dist[partner[center]]
-        return sq_dist
-
-    for _ in position[1:]:
-        kept = gap.argmin()
-        absorbed = partner[kept]
-        midpoint = (centers[:, kept] + centers[:, absorbed]) / 2
-        yield Merge(kept, absorbed, gap[kept], midpoint)
-        centers[:, kept], gone[absorbed], gap[absorbed] = midpoint, True, np.inf
-        to_midpoint = find_partner(kept)
-        closer = (to_midpoint < gap) | ((to_midpoint == gap) & (kept <= partner))
-        orphans = np.flatnonzero(((partner == kept) | (partner == absorbed)) & ~closer & ~gone)
-        partner[closer], gap[closer] = kept, to_midpoint[closer]
-        for center in orphans:
-            find_partner(center)
+    partner, gap = NeighborIndex(centers).nearest(centers, (alive, alive))
+    heap = sorted((gap[own], *sorted((own, other)), own, 0) for own, other in enumerate(partner.tolist()))
+    changed_at = np.zeros(len(alive))
+    step = 0
+    while len(alive) > 1:
+        sq_dist, kept, absorbed, own, noted_at = heapq.heappop(heap)
+        if changed_at[own] > noted_at:
+            continue
+        if changed_at[kept + absorbed - own] <= noted_at:
+            step, own = step + 1, kept
+            first, second = alive.searchsorted((kept, absorbed))
+            midpoint = (centers[:, first] + centers[:, second]) / 2
+            yield Merge(kept, absorbed, sq_dist, midpoint)
+            changed_at[kept], changed_at[absorbed] = step if sq_dist > 0 else changed_at[kept], np.inf
+            centers[:, first] = midpoint
+            centers[:, second:-1], alive[second:-1] = centers[:, second + 1 :], alive[second + 1 :]
+            centers, alive = centers[:, :-1], alive[:-1]
+        place = alive.searchsorted(own)
+        others = np.minimum(squared_distances(centers, centers[:, place]), LARGEST)
+        others[place] = np.inf
+        nearest = others.argmin()
+        heapq.heappush(heap, (others[nearest], *sorted((own, int(alive[nearest]))), own, step))

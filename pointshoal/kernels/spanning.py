@@ -50,7 +50,7 @@ def sorted_edges(points: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]])
 
 
 def spanning_edges(points: np.ndarray) -> tuple[Edges, np.ndarray]:
-    """Return the tree's edges in order, and the rim: the points that one outside their box could link to."""
+    """Return the tree's edges in order, and the rim: the first points of the locations that could link outward."""
     first = first_at_location(points)
     position = np.arange(len(first))
     pairs = [(first[first != position], position[first != position])]
@@ -71,7 +71,7 @@ def spanning_edges(points: np.ndarray) -> tuple[Edges, np.ndarray]:
     edges = sorted_edges(points, [*pairs, (exposed[tree.left], exposed[tree.right])])
     if len(edges.left) >= len(first):
         edges = edges.take(np.sort(link_forest(len(first), edges.left, edges.right)[1])[1:])
-    return edges, covered_inside[first] != ALL_SECTORS
+    return edges, (covered_inside != ALL_SECTORS) & (first == position)
 
 
 def bridging_edges(points: np.ndarray, in_second: np.ndarray, own_trees: tuple[np.ndarray, np.ndarray]) -> Edges:

@@ -232,5 +232,6 @@ def _search_tiles(points: DataFrame, targets: DataFrame, on: Sequence[str], sear
         return to_arrow(dict(zip(rows.column_names, rows.columns)) | match, arrow_schema)
 
     points, targets, keys = salt_hot_keys(points, targets, on)
-    left, right = (deal_out(side, keys, tasks).groupBy(TASK, *keys) for side in (points, targets))
+    # Renaming gives each side columns of its own; a cogroup confuses them when both come from one table.
+    left, right = (deal_out(side.toDF(*side.columns), keys, tasks).groupBy(TASK, *keys) for side in (points, targets))
     return left.cogroup(right).applyInArrow(search_tile, schema)

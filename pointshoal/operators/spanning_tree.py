@@ -90,10 +90,17 @@ def linked_tree(groups: Groups, coords: Sequence[str]) -> LinkedTree:
     rim = Groups(tiles.where("on_rim").select(*by, "point_id", *coords), by, measured["rim"])
     left_over = tiles.where("on_rim AND sq_dist IS NOT NULL").select(*by, *EDGE_COLUMNS)
     across = minimum_forest(candidate_edges(rim, coords).unionByName(left_over), by)
+    across, measured = materialize_measured(across, split_locations=F.count_if(F.col("sq_dist") == 0))
     within = tiles.withColumns(
         {"parent_id": F.expr("if(on_rim, point_id, parent_id)"), "sq_dist": F.expr("if(on_rim, NULL, sq_dist)")}
     )
-    return LinkedTree(within.select(*by, TILE, *EDGE_COLUMNS), materialize(across), by, groups.rows)
+    if measured["split_locations"]:
+        # A tile paired its copies with its own first point on the location; another tile holds an earlier one.
+        firsts = across.where("sq_dist = 0").select(*by, "sq_dist", "right_id", "left_id")
+        keys = [*by, "sq_dist", "left_id"]
+        within = lookup(within, firsts.toDF(*keys, "_first"), keys, "left")
+        within = within.withColumn("left_id", F.coalesce("_first", "left_id"))
+    return LinkedTree(within.select(*by, TILE, *EDGE_COLUMNS), across, by, groups.rows)
 
 
 def candidate_edges(groups: Groups, coords: Sequence[str]) -> DataFrame:

@@ -43,8 +43,10 @@ def with_number_in_group(df: DataFrame, by: Sequence[str], overall: str, name: s
 
 def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], count: int, name: str) -> DataFrame:
     """Each group's first ``count`` rows, with their positions from 0 in the column ``name``."""
-    if count >= PARTIAL_TOP_ROWS:
+    if count > PARTIAL_TOP_ROWS:
         numbered = with_number_in_group(with_row_number(df, [*by, *order], "_overall"), by, "_overall", name)
         return numbered.where(F.col(name) < count).drop("_overall")
+    if not by:
+        return df.orderBy(*order).limit(count).withColumn(name, F.monotonically_increasing_id())
     ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return ranked.where(F.col(name) <= count).withColumn(name, F.col(name).cast("long") - 1)

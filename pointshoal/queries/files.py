@@ -11,11 +11,15 @@ from pointshoal.queries.sql_fragments import LINE_POINTS, PARSED_LINES, assigned
 from pointshoal.sources import text
 from pointshoal.sources.tables import read_finite, read_table
 
+PARTS_PER_CORE = 16
+MIN_PART_LINES = 1 << 14
+
 
 def export_point_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore the stored lines as a folder of text files, and return its path."""
-    folder = scratch_path(spark, "point_files")
-    text.write_lines(read_table(spark, data_dir, "point_lines"), folder)
+    """Restore the stored lines as a folder of text files, in parts that keep all cores busy, and return its path."""
+    lines, folder = read_table(spark, data_dir, "point_lines"), scratch_path(spark, "point_files")
+    even_share = lines.count() // (PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+    text.write_lines(lines, folder, part_lines=min(max(even_share, MIN_PART_LINES), text.PART_LINES))
     return folder
 
 

@@ -18,7 +18,7 @@ from pointshoal.plans.scratch import materialize
 from pointshoal.sources.filesystem import any_match
 
 BLOCK_LINES = 1 << 12
-PART_BLOCKS = 1 << 10
+PART_LINES = 1 << 22
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -59,7 +59,7 @@ def read_points(spark: SparkSession, folder: str, *, strict: bool = True) -> Dat
     return parse_points(read_lines(spark, folder), strict=strict).drop("line_text")
 
 
-def write_lines(lines: DataFrame, folder: str, *, append: bool = False) -> None:
+def write_lines(lines: DataFrame, folder: str, *, part_lines: int = PART_LINES, append: bool = False) -> None:
     """Write a table of ``file_name``, ``line_no`` and ``line_text`` as text files that read back the same.
 
     Lines are first joined into blocks, so that what is sorted and sent to a part's writer is a few rows.
@@ -68,9 +68,8 @@ def write_lines(lines: DataFrame, folder: str, *, append: bool = False) -> None:
     blocks = lines.groupBy("file_name", F.expr(f"line_no div {BLOCK_LINES} AS block")).agg(
         F.array_join(in_order["line_text"], "\n").alias("text")
     )
-    blocks = blocks.withColumns(
-        {"file_name": F.url_encode("file_name"), "part": F.format_string("%09d", F.expr(f"block div {PART_BLOCKS}"))}
-    )
+    part = F.format_string("%09d", F.expr(f"block div {max(1, part_lines // BLOCK_LINES)}"))
+    blocks = blocks.withColumns({"file_name": F.url_encode("file_name"), "part": part})
     # A reader drops a byte order mark at the start of a file, so one that is part of the text needs a second.
     opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("block")) == 1
     mark = F.when(opens_part & F.col("text").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)

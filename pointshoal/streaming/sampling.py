@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointshoal.functions.draws import draw_digest
 from pointshoal.functions.geometry import XY
 from pointshoal.operators.points import finite_points
+from pointshoal.plans.numbering import top_rows
 from pointshoal.sources.versions import Versions
 from pointshoal.streaming.feed import start
 
-ORDER = ("digest", "message_id")
-
 
 def start_sample(
     feed: DataFrame, output: str, size: int = 1000, seed: int = 42, every: str | None = None
@@ -29,8 +28,8 @@ def start_sample(
         kept = samples.latest(before=batch_id)
         if kept is not None:
             count, last = kept.agg(F.count("digest"), F.max("digest")).first()
-            batch = (batch.where(F.col("digest") <= last) if count >= size else batch).unionByName(kept)
-        samples.save(batch_id, batch.distinct().orderBy(*ORDER).limit(size))
+            batch = (batch.where(F.col("digest") <= last) if count >= size else batch).unionByName(kept.drop("place"))
+        samples.save(batch_id, top_rows(batch.distinct(), [], ["digest", "message_id"], size, "place"))
 
     drawn = finite_points(feed).select("message_id", *XY, draw_digest(F.col("message_id"), seed).alias("digest"))
     return start(drawn.writeStream.foreachBatch(update), f"{output}/checkpoint", every)
@@ -39,5 +38,5 @@ def start_sample(
 def read_sample(spark: SparkSession, output: str) -> DataFrame | None:
     """The current sample, with ``sample_rank`` from 1; None before the first batch."""
     sample = Versions(spark, f"{output}/sample").latest()
-    rank = F.row_number().over(Window.orderBy(*ORDER)).alias("sample_rank")
+    rank = (F.col("place") + 1).cast("int").alias("sample_rank")
     return None if sample is None else sample.select("message_id", rank, *XY)

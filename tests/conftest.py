@@ -17,6 +17,7 @@ def pytest_addoption(parser):
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that dates don't depend on the session.

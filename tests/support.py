@@ -1,11 +1,15 @@
 """Loading tables without Spark, and comparing rows."""
 
+import importlib
+import inspect
 import math
+import pkgutil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow.parquet as pq
 
+from pointshoal import queries
 from pointshoal.plans.tasks import inline_rows
 from tests import brute_force
 
@@ -27,6 +31,18 @@ class Points(NamedTuple):
         return [(key, Points(self.ids[own], self.at[own], [self.rows[p] for p in own])) for key, own in members.items()]
 
 
+def all_queries():
+    """The ready-made queries by name."""
+    names = (f"{queries.__name__}.{info.name}" for info in pkgutil.iter_modules(queries.__path__))
+    return {
+        name: function
+        for module in map(importlib.import_module, names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and function.__annotations__ == {"spark": "SparkSession", "data_dir": "str", "return": "DataFrame"}
+    }
+
+
 def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

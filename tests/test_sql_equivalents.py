@@ -1,30 +1,21 @@
 """Every query that has an equivalent in SQL returns what DuckDB does."""
 
-import importlib
-import pkgutil
+import inspect
 
 import duckdb
 import pytest
 
-from pointshoal import queries
 from pointshoal.sources.tables import SCHEMAS
-from tests.support import assert_rows
+from tests.support import all_queries, assert_rows
 
-MODULES = [importlib.import_module(f"{queries.__name__}.{info.name}") for info in pkgutil.iter_modules(queries.__path__)]
-CASES = [
-    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.lower())
-    for module in MODULES
-    for name, sql in vars(module).items()
-    if name.endswith("_SQL")
-]
+SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in all_queries().items()}
 
 
-@pytest.mark.parametrize("query, sql", CASES)
-def test_query_matches_sql(spark, data_dir, query, sql):
+@pytest.mark.parametrize("name", [name for name in SQL if SQL[name]])
+def test_query_matches_sql(spark, data_dir, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE TABLE {table} AS FROM '{data_dir}/{table}.parquet'")
-        expected = database.sql(sql)
-        result = query(spark, data_dir)
+        result, expected = all_queries()[name](spark, data_dir), database.sql(SQL[name])
         assert result.columns == expected.columns
         assert_rows(result, expected.fetchall())
