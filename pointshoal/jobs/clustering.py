@@ -57,7 +57,9 @@ def run_representative_clustering(
     return report
 
 
-def run_overcluster_merge(spark: SparkSession, folder: str, output: str, k: int = 5, *, strict: bool = True) -> DataFrame:
+def run_overcluster_merge(
+    spark: SparkSession, folder: str, output: str, k: int = 5, *, strict: bool = True
+) -> DataFrame:
     """Fit five times ``k`` centers, merge them down to ``k``, and write the ``model`` and the ``report``."""
     points = materialize(read_points(spark, folder, strict=strict).select(*XY))
     result = overcluster_and_merge(points, k)

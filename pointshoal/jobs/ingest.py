@@ -44,8 +44,8 @@ def load_points(lines: DataFrame, table: str, load_id: int = 0) -> DataFrame:
     The table keeps one complete version for each ``load_id``; a load that was finished is not repeated.
     """
     versions = Versions(lines.sparkSession, table)
-    if load_id not in versions.numbers():
+    if load_id not in versions:
         points = parse_points(lines, strict=False).select("file_name", "line_no", *XY)
         numbered = with_row_number(points, ["file_name", "line_no"], "point_id")
         versions.save(load_id, numbered.select("point_id", *points.columns))
-    return versions.read([load_id])
+    return versions.latest(up_to=load_id)

@@ -33,7 +33,7 @@ def refine_centers(
     spark, names = points.sparkSession, list(prefixed("center", coords).values())
     schema = f"round_no int, cluster_id long, n long, sse double, {doubles(names)}"
     history = Versions(spark, folder)
-    done = max(history.numbers(), default=0)
+    done = history.last_number() or 0
     if done:
         centers = history.latest().where(F.col("round_no") == done).withColumnsRenamed(dict(zip(names, coords)))
     if done < iterations:
@@ -48,4 +48,4 @@ def refine_centers(
                     for center in zip(ids, step.counts, step.errors, *step.centers)
                 ]
                 history.save(done + finished[-1].number, inline_rows(spark, rows, schema).coalesce(1))
-    return history.read() if history.numbers() else inline_rows(spark, [], schema)
+    return history.all() or inline_rows(spark, [], schema)

@@ -57,8 +57,7 @@ def run_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    records = Versions(spark, folder).read()
-    return inline_rows(spark, [], RECORD_SCHEMA) if records is None else records
+    return Versions(spark, folder).all() or inline_rows(spark, [], RECORD_SCHEMA)
 
 
 def _is_acceptable(n_reps: int | None, k: int | None, fraction: float | None) -> bool:

@@ -23,7 +23,7 @@ def score_files(spark: SparkSession, folder: str, model: DataFrame, output: str,
     labeled = materialize(nearest_join(read_points(spark, folder, strict=strict), model))
     write_labeled_lines(labeled, output)
     totals = F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost")
-    mix = pin(labeled.groupBy("file_name", "cluster_id").agg(*totals))
+    mix = materialize(labeled.groupBy("file_name", "cluster_id").agg(*totals))
     sized = lookup(mix, pin(mix.groupBy("file_name").agg(F.sum("n").alias("in_file"))), ["file_name"])
     return sized.select("file_name", "cluster_id", "n", (F.col("n") / F.col("in_file")).alias("share"), "cost")
 
@@ -42,11 +42,11 @@ def merge_positions(messages: DataFrame, model: DataFrame, table: str, load_id:
     copies and repeated loads change nothing, whatever their order.
     """
     versions = Versions(messages.sparkSession, table)
-    loaded = versions.numbers()
-    if load_id in loaded:
+    if load_id in versions:
         return
-    if not loaded or load_id < loaded[-1]:
-        raise ValueError(f"Load {load_id} needs a table whose loads have lower ids; {table} has {loaded}.")
+    last = versions.last_number()
+    if last is None or load_id < last:
+        raise ValueError(f"Load {load_id} must follow the last version of {table}, which is {last}.")
     usable = finite_points(messages).dropna(subset=["point_id"])
     version = F.struct("observed_at", "message_id").cast(VERSION_TYPE).alias("version")
     latest = usable.groupBy("point_id").agg(F.max(F.struct(version, *XY)).alias("last")).select("point_id", "last.*")
@@ -54,7 +54,8 @@ def merge_positions(messages: DataFrame, model: DataFrame, table: str, load_id:
     incoming = nearest_join(latest, model, key=["point_id"]).select("point_id", position.alias("new"))
     stored = versions.latest().select("point_id", position.alias("old"), "old_cluster_id")
     keep = F.isnull("new") | (F.col("old.version") >= F.col("new.version"))
-    merged = stored.join(incoming, "point_id", "full").withColumn("now", F.when(keep, F.col("old")).otherwise(F.col("new")))
+    winner = F.when(keep, F.col("old")).otherwise(F.col("new"))
+    merged = stored.join(incoming, "point_id", "full").withColumn("now", winner)
     versions.save(load_id, merged.select("point_id", "now.*", "old_cluster_id"))
 
 

@@ -29,6 +29,9 @@ CROWDED_LEAVES = 40
 # The squared radius in which neighbors are sought, in units of the area per point.
 SQUARED_SPACINGS = 10
 LEAF_PAIR_CHUNK = 512
+ROUNDING_ALLOWANCE = 1e-9
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 class Edges(NamedTuple):
@@ -40,7 +43,7 @@ class Edges(NamedTuple):
         return Edges(self.left[which], self.right[which], self.sq_dist[which])
 
 
-def sorted_edges(points: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> Edges:
+def sorted_edges(points: np.ndarray, pairs: list[Pairs]) -> Edges:
     """Measure the pairs of positions and return each once, in edge order."""
     size = points.shape[1]
     codes = np.sort(np.concatenate([np.minimum(a, b) * size + np.maximum(a, b) for a, b in pairs]))
@@ -67,14 +70,18 @@ def spanning_edges(points: np.ndarray) -> tuple[Edges, np.ndarray]:
             break
     rest = points.take(exposed, axis=1)
     index = NeighborIndex(rest)
-    tree = _grow_tree(rest, lambda asking, root, limits: index.nearest(rest[:, asking], (root[asking], root), limits))
+
+    def search(asking, root, limits):
+        return index.nearest(rest.take(asking, axis=1), (root[asking], root), limits)
+
+    tree = _grow_tree(rest, search, [], np.zeros(len(exposed)))
     edges = sorted_edges(points, [*pairs, (exposed[tree.left], exposed[tree.right])])
     if len(edges.left) >= len(first):
         edges = edges.take(np.sort(link_forest(len(first), edges.left, edges.right)[1])[1:])
     return edges, (covered_inside != ALL_SECTORS) & (first == position)
 
 
-def bridging_edges(points: np.ndarray, in_second: np.ndarray, own_trees: tuple[np.ndarray, np.ndarray]) -> Edges:
+def bridging_edges(points: np.ndarray, in_second: np.ndarray, own_trees: Pairs) -> Edges:
     """The edges between two sets in the tree of their union, given the edges of the two sets' own trees."""
     sides = [np.flatnonzero(~in_second), np.flatnonzero(in_second)]
     indexes = [NeighborIndex(points.take(side, axis=1)) for side in sides]
@@ -82,12 +89,13 @@ def bridging_edges(points: np.ndarray, in_second: np.ndarray, own_trees: tuple[n
     def search_other_side(asking, root, limits):
         found, sq_dist = np.empty_like(asking), np.empty(len(asking))
         for side, index, across in zip(sides, indexes, (in_second[asking], ~in_second[asking])):
-            rows = asking[across]
-            target, sq_dist[across] = index.nearest(points[:, rows], (root[rows], root[side]), limits)
-            found[across] = np.where(target < 0, -1, side[target])
+            if len(rows := asking[across]):
+                target, sq_dist[across] = index.nearest(points.take(rows, axis=1), (root[rows], root[side]), limits)
+                found[across] = np.where(target < 0, -1, side[target])
         return found, sq_dist
 
-    tree = _grow_tree(points, search_other_side, own_trees)
+    facing, floor = _facing_points(points, in_second)
+    tree = _grow_tree(points, search_other_side, [own_trees, facing], floor)
     return tree.take(in_second[tree.left] != in_second[tree.right])
 
 
@@ -101,16 +109,26 @@ def linkage_labels(points: np.ndarray, k: int) -> np.ndarray:
     return lowest_per_key(root, np.arange(size), size, size)[root]
 
 
-def _grow_tree(points: np.ndarray, search: Callable, known: tuple[np.ndarray, np.ndarray] | None = None) -> Edges:
+def _facing_points(points: np.ndarray, in_second: np.ndarray) -> tuple[Pairs, np.ndarray]:
+    """Along the line between two sets' means: their foremost points, and a floor under each distance across."""
+    shifted = points - points[:, :1]
+    direction = shifted @ np.where(in_second, 1 / in_second.sum(), -1 / (~in_second).sum())
+    behind = (direction / (np.linalg.norm(direction) or 1.0)) @ shifted * np.where(in_second, 1, -1)
+    foremost = np.array([np.where(in_second == side, behind, np.inf).argmin() for side in (False, True)])
+    gap = behind + behind[foremost][1 - in_second] - ROUNDING_ALLOWANCE * np.abs(shifted).max()
+    return (foremost[:1], foremost[1:]), np.fmax(gap, 0.0) ** 2
+
+
+def _grow_tree(points: np.ndarray, search: Callable, known: list[Pairs], floor: np.ndarray) -> Edges:
     """Boruvka's algorithm over known edges and those that ``search`` finds to other components.
 
-    A point searches only if its last find has joined its component and a new one could still beat
-    the component's lightest known edge. The largest component waits for the others to come to it.
+    A point searches only if its last find has joined its component and a new one, no shorter than
+    its ``floor``, could beat the component's lightest known edge. The largest component just waits.
     """
     size = points.shape[1]
-    root, partner, floor = np.arange(size), np.arange(size), np.zeros(size)
+    root, partner = np.arange(size), np.arange(size)
     nothing = (root[:0], root[:0])
-    chosen, edges = [nothing], sorted_edges(points, [known or nothing])
+    chosen, edges = [nothing], sorted_edges(points, [nothing, *known])
     while (root != root[0]).any():
         largest = np.bincount(root).argmax()
         ends = root[np.r_[edges.left, edges.right]]

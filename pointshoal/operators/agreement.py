@@ -32,7 +32,8 @@ def rand_indices(cells: DataFrame, first: str, second: str, by: Sequence[str] =
         wanted = (F.col("_by_first") == by_first) & (F.col("_by_second") == by_second)
         return F.sum(F.when(wanted, F.col("n") * (F.col("n") - 1)))
 
-    in_both, in_first, in_second, everything = pairs(True, True), pairs(True, False), pairs(False, True), pairs(False, False)
+    in_both, everything = pairs(True, True), pairs(False, False)
+    in_first, in_second = pairs(True, False), pairs(False, True)
     counts = totals.groupBy(*by).agg(
         in_both.cast("double").alias("both"),
         (in_first - in_both).cast("double").alias("first_only"),

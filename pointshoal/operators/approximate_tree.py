@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from pointshoal.functions.draws import quick_draw
 from pointshoal.kernels.neighbors import NeighborIndex
-from pointshoal.operators.forests import EDGE_COLUMNS, EDGE_SCHEMA, minimum_forest
+from pointshoal.operators.candidate_edges import as_edges, pairs_in_task
+from pointshoal.operators.forests import PAIR_SCHEMA, minimum_forest
 from pointshoal.operators.points import distinct_locations
-from pointshoal.operators.spanning_tree import copy_edges, edges_in_task, tree_edges
+from pointshoal.operators.spanning_tree import tree_edges
 from pointshoal.plans.groups import Groups, union_all
 from pointshoal.plans.scratch import materialize_measured
 from pointshoal.plans.sizing import group_rows, pin
@@ -47,14 +48,14 @@ def approximate_spanning_tree(points: DataFrame, coords: Sequence[str], toleranc
         edges += [_tile_trees(spots, coords, tile_rows, next(seeds)) for _ in range(2)]
         forest, measured = materialize_measured(minimum_forest(union_all(edges)))
         if measured["rows"] >= spots.rows - 1 and _excess_at_probes(forest, probes) <= tolerance:
-            return tree_edges(forest.unionByName(copy_edges(copies)))
+            return tree_edges(forest.unionByName(as_edges(copies)))
         edges = [forest]
 
 
 def _tile_trees(spots: Groups, coords: Sequence[str], tile_rows: int, seed: int) -> DataFrame:
     axes = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(coords), len(coords))))[0]
     tiling = Tiling(spots, coords, tile_rows=tile_rows, seed=seed, axes=axes)
-    return tiling.per_tile(lambda rows: edges_in_task(rows, coords), EDGE_SCHEMA).select(*EDGE_COLUMNS)
+    return as_edges(tiling.per_tile(lambda rows: pairs_in_task(rows, coords), PAIR_SCHEMA))
 
 
 def _exact_nearest_of_probes(spots: DataFrame, coords: Sequence[str]) -> DataFrame:

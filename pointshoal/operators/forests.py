@@ -25,7 +25,8 @@ from pointshoal.plans.tasks import Columns, per_group, values
 EDGE_ORDER = ("sq_dist", "left_id", "right_id")
 EDGE_COLUMNS = ("point_id", "parent_id", *EDGE_ORDER)
 LINK_SCHEMA = "point_id long, parent_id long"
-EDGE_SCHEMA = f"{LINK_SCHEMA}, sq_dist double, left_id long, right_id long"
+PAIR_SCHEMA = "sq_dist double, left_id long, right_id long"
+EDGE_SCHEMA = f"{LINK_SCHEMA}, {PAIR_SCHEMA}"
 # An edge costs a task far less than a point does.
 EDGES_PER_TASK_ROW = 8
 
@@ -34,7 +35,7 @@ def minimum_forest(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The minimum spanning forest of each group.
 
     While a group has too many edges for one task, every node follows its lightest edge and the
-    resulting trees are contracted, which at least halves the nodes.
+    resulting trees become single nodes, which at least halves the nodes.
     """
     limit = EDGES_PER_TASK_ROW * task_rows(edges.sparkSession)
     forests = []
@@ -45,7 +46,7 @@ def minimum_forest(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         if heavy is None:
             return union_all(forests)
         forests.append(materialize(_lightest_links(heavy.df, by)))
-        edges = _contract(heavy.df, materialize(link_to_roots(forests[-1], by)), by)
+        edges = _edges_between_roots(heavy.df, materialize(link_to_roots(forests[-1], by)), by)
 
 
 def link_to_roots(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,7 +89,7 @@ def _lightest_links(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return first_per_group(lightest, [*by, "left_id", "right_id"], ["parent_id"])
 
 
-def _contract(edges: DataFrame, roots: DataFrame, by: Sequence[str]) -> DataFrame:
+def _edges_between_roots(edges: DataFrame, roots: DataFrame, by: Sequence[str]) -> DataFrame:
     """Move both ends of every edge to their roots, and keep the lightest edge between two roots."""
     moved = materialize(replace_by_parent(edges, "point_id", roots, by))
     moved = replace_by_parent(moved, "parent_id", roots, by).where("point_id != parent_id")

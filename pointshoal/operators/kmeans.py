@@ -99,7 +99,7 @@ def kmeans_by_group(
     return Groups(ordered, by).by_size(
         task_rows(points.sparkSession),
         light=lambda rows: per_group(rows, by, in_one_task, schema),
-        heavy=lambda groups: _fit_across_tasks(groups.df, ks, by, coords, iterations),
+        heavy=lambda groups: _fit_across_tasks(groups.in_long_runs("_digest"), ks, by, coords, iterations),
     )
 
 
@@ -129,13 +129,17 @@ def _fit_across_tasks(
         sums = np.hstack([sums_at(places, positions[:, k == size]) for size in ks])
         return dict(zip(models.column_names, models.columns)) | dict(zip(["n", "sse", *totals.values()], sums))
 
+    center_list = F.sort_array(F.collect_list(F.struct("k", "cluster_id", *coords))).alias("centers")
+    sums = [F.sum(name).alias(name) for name in ("n", "sse", *totals.values())]
+    moved = {
+        name: F.when(F.col("sse") > 0, F.col(total) / F.col("n")).otherwise(F.col(name))
+        for name, total in totals.items()
+    }
     with cached_blocks(points, coords, by) as blocks:
+        # The last pass only scores the final centers.
         for _ in range(iterations + 1):
-            center_list = F.array_sort(F.collect_list(F.struct("k", "cluster_id", *coords))).alias("centers")
-            partial = per_chunk(lookup(blocks.df, pin(centers.groupBy(*by).agg(center_list)), by), by, sum_block, schema, 1)
-            sums = [F.sum(name).alias(name) for name in ("n", "sse", *totals.values())]
+            joined = lookup(blocks.df, pin(centers.groupBy(*by).agg(center_list)), by)
+            partial = per_chunk(joined, by, sum_block, schema, rows=1)
             scored = partial.groupBy(*by, "k", "cluster_id", *coords).agg(*sums)
-            centers = scored.withColumns(
-                {c: F.when(F.col("sse") > 0, F.col(total) / F.col("n")).otherwise(F.col(c)) for c, total in totals.items()}
-            )
+            centers = scored.withColumns(moved)
         return pin(scored.select(*by, "k", "cluster_id", *coords, F.col("n").cast("long"), "sse"))

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
@@ -116,14 +116,14 @@ def _members(tree: LinkedTree, mark_cuts: Callable[[DataFrame], DataFrame]) -> D
         return mark_cuts(links).select(*by, *extra, "point_id", parent.alias("parent_id"))
 
     anchored = tree.within
-    if TILE in anchored.columns:
-        tiles = deal_out(remaining(anchored, TILE), [*by, TILE], task_count(anchored.sparkSession, tree.points))
+    if tree.tiled_points:
+        tiles = deal_out(remaining(anchored, TILE), [*by, TILE], task_count(anchored.sparkSession, tree.tiled_points))
         anchored = per_group(tiles, [TASK, *by, TILE], follow_links, LINK_SCHEMA)
     roots = materialize(link_to_roots(remaining(tree.across), by))
     rooted = replace_by_parent(anchored, "parent_id", roots, by)
     return materialize(rooted.select(*by, "point_id", F.col("parent_id").alias("root_id")))
 
 
-def _clusters(members: DataFrame, by: Sequence[str], *more: F.Column) -> DataFrame:
+def _clusters(members: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     size = F.count(F.lit(1)).alias("n")
     return members.groupBy(*by, "root_id").agg(F.min("point_id").alias("first_point_id"), size, *more)

@@ -49,14 +49,16 @@ def lloyd_iterations(
     centers = {model: start for model, start in enumerate(starts) if start.size}
     paces = {model: np.ones(start.shape[1]) for model, start in centers.items()}
     nothing = {model: np.zeros((len(start) + 2, start.shape[1])) for model, start in centers.items()}
-    zones = [_Zone(blocks.df, blocks.points, dict(centers), dict(paces), np.inf, nothing)]
+    zones = [_Zone(_Border(blocks.df, np.inf), blocks.points, dict(centers), dict(paces), nothing)]
     try:
         for number in range(1, max_iter + 1):
             if not centers:
                 return
-            while len(zones) > 1 and not all(zone.holds_for(centers) for zone in zones[1:]):
-                zones.pop().release()
-            sums, inner = zones[-1].measure(centers, paces)
+            while not all(zone.holds_for(centers) for zone in zones[1:]):
+                zones.pop().border.release()
+            while (measured := zones[-1].measure(centers, paces)) is None:
+                zones.pop().border.release()
+            sums, inner = measured
             zones += [inner] if inner else []
             for model, total in sums.items():
                 moved = moved_centers(centers[model], total)
@@ -67,46 +69,59 @@ def lloyd_iterations(
                     del centers[model], paces[model]
     finally:
         for zone in reversed(zones[1:]):
-            zone.release()
+            zone.border.release()
+
+
+class _Border(NamedTuple):
+    """The points whose margin is below the horizon: a cached table of blocks or, if there are few, an array.
+
+    A cache that Spark rebuilds after losing an executor may hold other points, because they were
+    picked chunk by chunk. The checksum reveals that.
+    """
+
+    points: DataFrame | np.ndarray
+    horizon: float
+    checksum: int | None = None
+
+    def release(self) -> None:
+        if isinstance(self.points, DataFrame):
+            self.points.unpersist()
 
 
 @dataclass
 class _Zone:
-    """Points near a border, and the sums of all others at the centers for which the zone was sifted.
+    """A border, and the sums of all other points at the centers for which it was sifted.
 
-    The others keep their center while every center stays within ``horizon`` times its pace. A zone
-    is a cached table of blocks, or an array once it is below the broadcast limit.
+    Those points keep their center while every center stays within the horizon times its pace.
     """
 
-    points: DataFrame | np.ndarray
+    border: _Border
     size: int
     centers: ByModel
     paces: ByModel
-    horizon: float
     settled: ByModel
 
     def holds_for(self, centers: ByModel) -> bool:
         drift = max((np.sqrt(squared_distances(c, self.centers[m])) / self.paces[m]).max() for m, c in centers.items())
-        return drift == 0 or drift < self.horizon
+        return drift == 0 or drift < self.border.horizon
 
-    def measure(self, centers: ByModel, paces: ByModel) -> tuple[ByModel, _Zone | None]:
-        """The sums of all points at these centers, and the smaller zone that remains uncertain."""
-        centers, paces = dict(centers), dict(paces)
+    def measure(self, centers: ByModel, paces: ByModel) -> tuple[ByModel, _Zone | None] | None:
+        """The sums of all points at these centers and the next smaller zone; None if the border has changed."""
+        centers, paces, points = dict(centers), dict(paces), self.border.points
         outside = {model: _shift_errors(self.settled[model], self.centers[model], centers[model]) for model in centers}
-        if isinstance(self.points, DataFrame):
-            sums, horizon, border = _sift_blocks(self.points, self.size, centers, paces)
+        if isinstance(points, DataFrame):
+            sums, border, checksum = _sift_blocks(points, self.size, centers, paces)
+            if self.border.checksum not in (None, checksum):
+                border.release()
+                return None
         elif self.size >= MIN_SIFTED_POINTS:
-            sums, horizon, border = _sift(self.points, centers, paces)
+            sums, border = _sift(points, centers, paces)
         else:
-            return {model: outside[model] + sums_at(self.points, centers[model]) for model in centers}, None
+            return {model: outside[model] + sums_at(points, centers[model]) for model in centers}, None
         ends = np.cumsum([model.shape[1] for model in centers.values()])
         both = {model: outside[model] + part for model, part in zip(centers, np.split(sums, ends[:-1], axis=2))}
         total, settled = ({model: pair[which] for model, pair in both.items()} for which in (0, 1))
-        return total, _Zone(border, self.size // ZONE_RATIO, centers, paces, horizon, settled)
-
-    def release(self) -> None:
-        if isinstance(self.points, DataFrame):
-            self.points.unpersist()
+        return total, _Zone(border, self.size // ZONE_RATIO, centers, paces, settled)
 
 
 def _shift_errors(sums: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -116,10 +131,11 @@ def _shift_errors(sums: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndar
     return np.vstack([count, np.maximum(error, 0), total])
 
 
-def _sift(points: np.ndarray, centers: ByModel, paces: ByModel) -> tuple[np.ndarray, float, np.ndarray]:
-    """Return the sums of all points and of the safe ones, the margin of the safe ones, and the others."""
+def _sift(points: np.ndarray, centers: ByModel, paces: ByModel) -> tuple[np.ndarray, _Border]:
+    """Return the sums of all points stacked on those of the safe ones, and the border."""
     nearest = {model: NeighborIndex(centers[model]).nearest(points) for model in centers}
-    margin = np.min([border_margins(points, *nearest[model], centers[model], paces[model]) for model in centers], axis=0)
+    margins = [border_margins(points, *nearest[model], centers[model], paces[model]) for model in centers]
+    margin = np.min(margins, axis=0)
     horizon = np.partition(margin, len(margin) // ZONE_RATIO)[len(margin) // ZONE_RATIO] if len(margin) else np.inf
     unsafe = margin < horizon
     halves = []
@@ -127,24 +143,34 @@ def _sift(points: np.ndarray, centers: ByModel, paces: ByModel) -> tuple[np.ndar
         size = centers[model].shape[1]
         halves.append(np.split(center_sums(points, label + size * unsafe, sq_dist, 2 * size), 2, axis=1))
     safe_sums, unsafe_sums = np.concatenate(halves, axis=2)
-    return np.stack([safe_sums + unsafe_sums, safe_sums]), horizon, points.compress(unsafe, axis=1)
+    return np.stack([safe_sums + unsafe_sums, safe_sums]), _Border(points.compress(unsafe, axis=1), horizon)
 
 
-def _sift_blocks(blocks: DataFrame, size: int, centers: ByModel, paces: ByModel):
-    """``_sift`` as one Spark pass. Only a border within the broadcast limit is collected."""
+def _sift_blocks(blocks: DataFrame, size: int, centers: ByModel, paces: ByModel) -> tuple[np.ndarray, _Border, int]:
+    """``_sift`` as one Spark pass, with the checksum of what it read. Only a small border is collected."""
     spark, dims = blocks.sparkSession, len(next(iter(centers.values())))
     shape = (2, dims + 2, sum(model.shape[1] for model in centers.values()))
 
     def sift_chunk(rows: pa.Table) -> Columns:
-        sums, horizon, border = _sift(unpack_points(rows, dims), centers, paces)
-        return {"sums": [sums.ravel()], "horizon": [horizon], "points": [border.tobytes()]}
+        points = unpack_points(rows, dims)
+        sums, border = _sift(points, centers, paces)
+        checksums = {"read": [_checksum(points)], "kept": [_checksum(border.points)]}
+        return {"sums": [sums.ravel()], "horizon": [border.horizon], "points": [border.points.tobytes()]} | checksums
 
-    merged = blocks.select("points").coalesce(task_count(spark, size))
-    sifted = per_chunk(merged, [], sift_chunk, "sums array<double>, horizon double, points binary", rows=ZONE_RATIO)
+    schema = "sums array<double>, horizon double, points binary, read long, kept long"
+    sifted = per_chunk(blocks.select("points").coalesce(task_count(spark, size)), [], sift_chunk, schema, ZONE_RATIO)
     if size // ZONE_RATIO <= broadcast_rows(spark):
         rows = sifted.toArrow()
-        sums = sum(values(rows, "sums"), np.zeros(np.prod(shape)))
-        return sums.reshape(shape), values(rows, "horizon").min(initial=np.inf), unpack_points(rows, dims)
-    entries = sifted.persist().select(F.posexplode("sums"), "horizon").groupBy("pos")
-    rows = entries.agg(F.sum("col").alias("sums"), F.min("horizon").alias("horizon")).toArrow().sort_by("pos")
-    return values(rows, "sums").reshape(shape), values(rows, "horizon")[0], sifted
+        sums, points = sum(values(rows, "sums"), np.zeros(np.prod(shape))), unpack_points(rows, dims)
+    else:
+        entries = sifted.persist().select(F.posexplode("sums").alias("position", "sums"), "horizon", "read", "kept")
+        totals = (F.sum(name).alias(name) for name in ("sums", "read", "kept"))
+        rows = entries.groupBy("position").agg(*totals, F.min("horizon").alias("horizon")).toArrow().sort_by("position")
+        sums, points, rows = values(rows, "sums"), sifted, rows[:1]
+    read, kept = (values(rows, name).sum(dtype=np.uint32) for name in ("read", "kept"))
+    return sums.reshape(shape), _Border(points, values(rows, "horizon").min(initial=np.inf), kept), read
+
+
+def _checksum(points: np.ndarray) -> int:
+    """A 32-bit sum of the coordinates' bits, which adds up over chunks in any order."""
+    return int(points.ravel().view(np.uint32).sum(dtype=np.uint32))

@@ -190,9 +190,8 @@ def _merge_closest_batch(
     steps = Window.partitionBy(*by).orderBy("step")
     clearance = F.min("sq_dist").over(steps.rowsBetween(Window.unboundedPreceding, -1))
     checked = checked.withColumn("_doubts", F.count_if(F.col("_sq_dist") >= clearance).over(steps))
-    made = materialize(
-        checked.where("_doubts = 0").select(*keys, "step", "kept_id", "distance", F.expr("kept_id AS survivor_id"), *coords)
-    )
+    trusted = checked.where("_doubts = 0").withColumn("survivor_id", F.col("kept_id"))
+    made = materialize(trusted.select(*keys, "step", "kept_id", "distance", "survivor_id", *coords))
 
     midpoints = made.groupBy(*by, "kept_id").agg(F.max_by(F.struct(*coords), "step")).toDF(*keys, "_midpoint")
     remaining = centers.join(made, keys, "left_anti").join(midpoints, keys, "left").drop("_done")

@@ -56,7 +56,7 @@ def vector_cluster_report(vectors: DataFrame, label: str, column: str) -> DataFr
 
 
 def squared_errors(labeled: DataFrame, centers: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
-    """Add ``sq_dist`` to the center of each point's label, and the center's other columns. Unmatched points drop out."""
+    """Join each point to the center of its label, if there is one, and add their ``sq_dist``."""
     names = prefixed("_center", coords)
     joined = lookup(labeled, centers.withColumnsRenamed(names), CLUSTER)
     return joined.withColumn("sq_dist", squared_distance(coords, names.values())).drop(*names.values())

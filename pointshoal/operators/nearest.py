@@ -19,7 +19,7 @@ from pointshoal.kernels.neighbors import NeighborIndex
 from pointshoal.plans.groups import Groups, first_per_group
 from pointshoal.plans.joins import lookup, salt_hot_keys
 from pointshoal.plans.scratch import materialize
-from pointshoal.plans.sizing import collect_small, group_rows, pin, task_count
+from pointshoal.plans.sizing import collect_model, collect_small, group_rows, pin, task_count
 from pointshoal.plans.tasks import coordinates, to_arrow, values
 from pointshoal.plans.tiling import TASK, TILE, WHOLE, Tiling, deal_out
 
@@ -43,7 +43,8 @@ def nearest_join(
     """Give each point the integer ``carry`` columns of its nearest target, and ``sq_dist``.
 
     Ties go to the lowest carried values. A small model becomes a column expression or a broadcast,
-    and the points are not shuffled; with a large one, both sides meet in tiles.
+    and the points are not shuffled; with a large one, both sides meet in tiles. A stream of points
+    needs a small model.
 
     Args:
         by: only targets of the point's own group count.
@@ -57,7 +58,8 @@ def nearest_join(
     search = _Search(tuple(carry), tuple(coords), excluding, slack)
     points, targets = points.drop(*carry, "sq_dist"), targets.select(*by, *carry, *coords)
     groups = Groups(targets, by)
-    if not by and (model := collect_small(targets)) is not None:
+    collect = collect_model if points.isStreaming else collect_small
+    if not by and (model := collect(targets)) is not None:
         matched = _join_small(points, search.in_tie_order(model), search)
     elif by and excluding is None and groups.largest * len(coords) <= MAX_JOINED_COORDINATES:
         matched = _join_wide(points, targets, by, max(1, groups.largest), search)
@@ -168,7 +170,8 @@ def _join_tiles(points: DataFrame, targets: Groups, key: Sequence[str], search:
 
     distinct = targets.df
     if search.excluding is None:
-        distinct = first_per_group(distinct, [*by, *search.coords], search.carry) if search.carry else distinct.distinct()
+        location = [*by, *search.coords]
+        distinct = first_per_group(distinct, location, search.carry) if search.carry else distinct.distinct()
     groups = Groups.materialized(distinct.withColumn("_tie", F.xxhash64(*search.carry, *search.coords)), by)
     tiling = Tiling(groups, search.coords, tie="_tie")
     if not tiling.count and not by:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import XY, quoted, squared_distance_sql
 from pointshoal.kernels.boxes import squared_gaps
 from pointshoal.kernels.neighbors import scan_nearest
+from pointshoal.operators.candidate_edges import candidate_edges
+from pointshoal.operators.forests import EDGE_ORDER
 from pointshoal.operators.nearest import nearest_join
-from pointshoal.operators.points import distinct_locations
-from pointshoal.plans.groups import first_per_group
+from pointshoal.operators.spanning_tree import linked_tree, tree_edges
+from pointshoal.plans.groups import Groups, first_per_group
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.pairs import cluster_pairs
 from pointshoal.plans.scratch import materialize
@@ -26,30 +28,28 @@ OUTLINE_CELLS = 20
 
 
 def nearest_neighbors(points: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] = ()) -> DataFrame:
-    """Each point's nearest other point: ``point_id``, ``neighbor_id`` and ``sq_dist``; null for a lone point."""
-    spots, copies = distinct_locations(points, coords, by)
-    seconds = pin(copies.groupBy(*by, "first_id").agg(F.min("point_id")).toDF(*by, "point_id", "_second"))
-    firsts = lookup(_nearest_other_spot(spots.df, coords, by), seconds, [*by, "point_id"], "left").select(
-        *by,
-        "point_id",
-        F.coalesce("_second", "neighbor_id").alias("neighbor_id"),
-        F.when(F.col("_second").isNull(), F.col("sq_dist")).otherwise(0.0).alias("sq_dist"),
+    """Each point's nearest other point: ``point_id``, ``neighbor_id`` and ``sq_dist``; null for a lone point.
+
+    That is the other end of its shortest edge in the minimum spanning tree.
+    """
+    both_ways = F.expr(
+        "inline(array(struct(left_id AS point_id, right_id AS neighbor_id),"
+        " struct(right_id AS point_id, left_id AS neighbor_id)))"
     )
-    return firsts.unionByName(copies.withColumnRenamed("first_id", "neighbor_id").withColumn("sq_dist", F.lit(0.0)))
+    ends = linked_tree(Groups(points, by), coords).links().select(*by, both_ways, "sq_dist")
+    nearest = first_per_group(ends, [*by, "point_id"], ["sq_dist", "neighbor_id"]).select(*ends.columns)
+    sizes = points.groupBy(*by).agg(F.min("point_id").alias("point_id"), F.count(F.lit(1)).alias("n"))
+    return nearest.unionByName(sizes.where("n = 1").drop("n"), allowMissingColumns=True)
 
 
 def closest_pairs(centers: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] = ()) -> DataFrame:
     """Each group's two closest centers, once among all pairs and once, as ``skip_zero``, among those apart.
 
-    The closest pair is some center and its nearest neighbor, so no other pair is ever formed.
+    Both are edges of the minimum spanning tree, so only a few pairs per center are ever formed.
     """
-    spots, copies = distinct_locations(centers.withColumn("point_id", F.col("cluster_id")), coords, by)
-    apart = _nearest_other_spot(spots.df, coords, by).where("point_id < neighbor_id")
-    apart = apart.select(*by, F.explode(F.lit([False, True])), "point_id", "neighbor_id", "sq_dist")
-    together = copies.select(*by, F.lit(False), "first_id", "point_id", F.lit(0.0))
-    pairs = apart.union(together).toDF(*by, "skip_zero", "left_id", "right_id", "sq_dist")
-    closest = first_per_group(pairs, [*by, "skip_zero"], ["sq_dist", "left_id", "right_id"])
-    return closest.select(*by, "skip_zero", "left_id", "right_id", F.sqrt("sq_dist").alias("distance"))
+    edges = candidate_edges(Groups(centers.withColumn("point_id", F.col("cluster_id")), by), coords)
+    rivals = edges.withColumn("skip_zero", F.explode(F.lit([False, True]))).where("sq_dist > 0 OR NOT skip_zero")
+    return tree_edges(first_per_group(rivals, [*by, "skip_zero"], EDGE_ORDER), [*by, "skip_zero"])
 
 
 def pairwise_distances(centers: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] = ()) -> DataFrame:
@@ -93,13 +93,6 @@ def cluster_gaps(labeled: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
     return closest.select("left_id", "right_id", "left_point_id", "right_point_id", F.sqrt("sq_dist").alias("distance"))
 
 
-def _nearest_other_spot(spots: DataFrame, coords: Sequence[str], by: Sequence[str]) -> DataFrame:
-    others = spots.withColumnRenamed("point_id", "neighbor_id")
-    return nearest_join(
-        spots, others, ["neighbor_id"], coords=coords, by=by, excluding="point_id", key=["point_id"], how="left"
-    )
-
-
 def _with_outline_cell(spots: DataFrame, coords: Sequence[str]) -> DataFrame:
     """Lay a grid over two standard deviations around each cluster's mean; the outer cells take the rest."""
     axes = coords[:2]

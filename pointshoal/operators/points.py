@@ -78,12 +78,13 @@ def sample_points(points: DataFrame, fraction: float, seed: int = 42, key: Colum
 def distinct_locations(points: DataFrame, coords: Sequence[str], by: Sequence[str] = ()) -> tuple[Groups, DataFrame]:
     """Set repeated locations aside, so that a crowded spot costs a neighbor search nothing.
 
-    Returns one point for each location, that with the lowest id, and the other points' ``point_id``
-    with the ``first_id`` of their location.
+    Returns one point for each location, that with the lowest id, and the pairs of that ``left_id``
+    with each other ``right_id`` there, at ``sq_dist`` 0.
     """
     spots, measured = materialize_measured(
         points.groupBy(*by, *coords).agg(F.min("point_id").alias("point_id"), F.count(F.lit(1)).alias("_points"))
     )
-    shared = spots.where("_points > 1").select(*by, *coords, F.col("point_id").alias("first_id"))
-    copies = lookup(points.select(*by, *coords, "point_id"), shared, [*by, *coords]).where("point_id != first_id")
-    return Groups(spots.drop("_points"), by, measured["rows"]), copies.select(*by, "point_id", "first_id")
+    shared = spots.where("_points > 1").select(*by, *coords, F.col("point_id").alias("left_id"))
+    copies = lookup(points.select(*by, *coords, F.col("point_id").alias("right_id")), shared, [*by, *coords])
+    pairs = copies.where("left_id != right_id").select(*by, F.lit(0.0).alias("sq_dist"), "left_id", "right_id")
+    return Groups(spots.drop("_points"), by, measured["rows"]), pairs

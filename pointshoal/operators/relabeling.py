@@ -31,7 +31,8 @@ def resolve_merge_log(log: DataFrame) -> DataFrame:
         return inline_table(log.sparkSession, _resolve(entries), MAPPING_SCHEMA)
     numbered = with_row_number(log, ["merge_id"], "position")
     sliced = numbered.withColumn("slice", F.expr(f"position div {task_rows(log.sparkSession)}"))
-    mappings, measured = materialize_measured(per_group(sliced, ["slice"], _resolve, MAPPING_SCHEMA), last=F.max("slice"))
+    resolved = per_group(sliced, ["slice"], _resolve, MAPPING_SCHEMA)
+    mappings, measured = materialize_measured(resolved, last=F.max("slice"))
     for _ in range(measured["last"].bit_length()):
         mappings = materialize(_compose_neighbors(mappings))
     return mappings.drop("slice")
@@ -47,7 +48,7 @@ def _resolve(entries: pa.Table) -> Columns:
 
 def _compose_neighbors(mappings: DataFrame) -> DataFrame:
     paired = mappings.withColumns({"later": F.getbit("slice", F.lit(0)) == 1, "slice": F.shiftright("slice", 1)})
-    earlier, later = (paired.where(F.col("later") == side).select("slice", "from_id", "to_id") for side in (False, True))
+    earlier, later = paired.where("NOT later").drop("later"), paired.where("later").drop("later")
     onward = lookup(earlier, later.toDF("slice", "to_id", "end_id"), ["slice", "to_id"], "left")
     through_both = onward.select("slice", "from_id", F.coalesce("end_id", "to_id").alias("to_id"))
     return through_both.unionByName(later.join(earlier, ["slice", "from_id"], "left_anti"))

@@ -18,7 +18,7 @@ from pointshoal.plans.groups import Groups, first_per_group
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.numbering import top_rows
 from pointshoal.plans.sizing import pin, task_rows
-from pointshoal.plans.tasks import Columns, coordinates, doubles, per_chunk, per_group, values
+from pointshoal.plans.tasks import Columns, coordinates, doubles, per_chunk, per_group
 
 # How many of the farthest points are kept for each pick. The runners-up let a correction of one pick
 # also correct those that depend on it.
@@ -39,7 +39,7 @@ def scattered_points(points: DataFrame, count: int, coords: Sequence[str] = XY,
     return Groups(points, by).by_size(
         task_rows(points.sparkSession),
         light=lambda rows: per_group(rows, by, lambda group: _traverse(group, count, coords), _pick_schema(coords)),
-        heavy=lambda groups: _scatter_across_tasks(groups.df, count, coords, by),
+        heavy=lambda groups: _scatter_across_tasks(groups.in_long_runs("point_id"), count, coords, by),
     )
 
 
@@ -73,8 +73,8 @@ def distance_to_representatives(labeled: DataFrame, reps: DataFrame, coords: Seq
 
 def farthest_points(labeled: DataFrame, reps: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
     """In each cluster the member that its representatives cover worst: the next one to add."""
-    measured = distance_to_representatives(labeled, reps, coords)
-    farthest = first_per_group(measured.withColumn("_order", -F.col("distance")), ["cluster_id"], ["_order", "point_id"])
+    measured = distance_to_representatives(labeled, reps, coords).withColumn("_order", -F.col("distance"))
+    farthest = first_per_group(measured, ["cluster_id"], ["_order", "point_id"])
     return farthest.select("cluster_id", "point_id", *coords, "distance")
 
 
@@ -96,24 +96,24 @@ def _scatter_across_tasks(points: DataFrame, count: int, coords: Sequence[str],
     just these gives the next guess, which is right for at least one more rank. A guess that comes
     back unchanged is the exact answer, usually after a few passes.
     """
-    schema = _pick_schema(coords)
+    pick_schema = _pick_schema(coords)
 
     def next_guess(rivals: pa.Table) -> Columns:
-        guess = _traverse(rivals, count, coords)
-        before = rivals.filter(rivals["sq_dist"].is_null()).sort_by("rank")["point_id"]
-        return guess | {"_settled": np.full(len(guess["rank"]), before.equals(guess["point_id"]))}
+        picks = pa.table(_traverse(rivals, count, coords))
+        before = rivals.filter(rivals["_place"].is_null()).sort_by("rank")
+        return {"guess": [picks.to_pylist()], "settled": [before["point_id"].equals(picks["point_id"])]}
 
     with cached_blocks(points, coords, by, with_ids=True) as blocks:
-        guess, challenged = None, blocks.df
+        picks, challenged = None, blocks.df
         while True:
             offered = per_chunk(challenged, by, lambda block: _rivals(block, count, coords), _rival_schema(coords), 1)
             rivals = top_rows(offered, [*by, "rank"], [F.desc("sq_dist"), "point_id"], RIVALS_PER_PICK, "_place")
-            pool = rivals if guess is None else rivals.unionByName(guess, allowMissingColumns=True)
-            guess = pin(per_group(pool, by, next_guess, f"{schema}, _settled boolean"))
-            if guess.where("NOT _settled").isEmpty():
-                return guess.drop("_settled")
-            picks = F.array_sort(F.collect_list(F.struct("rank", *coords))).alias("guess")
-            challenged = lookup(blocks.df, pin(guess.groupBy(*by).agg(picks)), by)
+            pool = rivals if picks is None else rivals.unionByName(picks, allowMissingColumns=True)
+            guesses = pin(per_group(pool, by, next_guess, f"guess array<struct<{pick_schema}>>, settled boolean"))
+            picks = guesses.select(*by, F.inline("guess"))
+            if guesses.where("NOT settled").isEmpty():
+                return picks
+            challenged = lookup(blocks.df, guesses, by).where("NOT settled")
 
 
 def _rival_schema(coords: Sequence[str]) -> str:

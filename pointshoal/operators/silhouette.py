@@ -75,7 +75,8 @@ def approximate_silhouette(labeled: DataFrame, coords: Sequence[str] = XY, detai
     these errors largely cancel. Smaller clusters are exact.
     """
     summary = weighted_summary(labeled, detail, coords, ["cluster_id"], power=1)
-    clusters = materialize(summary.groupBy("cluster_id").agg(F.collect_list(F.struct(*coords, "weight")).alias("cells")))
+    cell_list = F.collect_list(F.struct(*coords, "weight")).alias("cells")
+    clusters = materialize(summary.groupBy("cluster_id").agg(cell_list))
     itself = F.struct(*clusters.columns)
     pairs = cluster_pairs(clusters, block_rows=8).union(clusters.select(itself, itself))
     schema = "cluster_id long, cell int, weight long, own boolean, mean_distance double"

@@ -1,13 +1,8 @@
-"""Euclidean minimum spanning trees of point tables of any size.
+"""Exact Euclidean minimum spanning trees of point tables of any size.
 
-Everything rests on one fact: an edge of the whole tree is also an edge of the tree of any subset
-that holds both its ends. So tasks can discard edges by looking at bounded subsets.
-
-1. In the plane, every tile builds its own tree. Only points on its rim, a percent or so, can link to
-   other tiles. The links that tie all other points to the rim are final.
-2. The rim points, or in more dimensions all points, are tiled again. Pairs of tiles that lie close
-   enough for it to matter look for the edges between them.
-3. The minimum spanning forest of these few candidate edges completes the tree.
+In the plane, every tile builds its own tree. Only the points on its rim, a percent or so, can link
+to other tiles, and the links that tie all other points to the rim are final. The minimum spanning
+forest of the rim's candidate edges then completes the tree. In more dimensions, all points are rim.
 """
 
 from __future__ import annotations
@@ -15,29 +10,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
-from pointshoal.kernels.boxes import squared_gaps
 from pointshoal.kernels.forests import find_roots, link_forest
-from pointshoal.kernels.spanning import Edges, bridging_edges, spanning_edges
+from pointshoal.kernels.spanning import spanning_edges
+from pointshoal.operators.candidate_edges import candidate_edges, pair_columns
 from pointshoal.operators.forests import EDGE_COLUMNS, EDGE_SCHEMA, minimum_forest
-from pointshoal.operators.points import distinct_locations
-from pointshoal.plans.groups import Groups, union_all
+from pointshoal.plans.groups import Groups
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize, materialize_measured
-from pointshoal.plans.sizing import task_count, task_rows
-from pointshoal.plans.tasks import Columns, coordinates, doubles, per_group, values
-from pointshoal.plans.tiling import TILE, WHOLE, Tiling, default_tile_rows
-
-# A tile's few longest edges count as gaps if they are this many times as long as all the others.
-MAX_PIECES = 5
-WIDE_GAP = 2
-# Pairs of pieces differ widely in cost, so they are spread over more tasks than there are cores.
-PAIR_TASKS_PER_CORE = 4
+from pointshoal.plans.tasks import Columns, coordinates, doubles, values
+from pointshoal.plans.tiling import TILE, WHOLE, Tiling
 
 
 @dataclass(frozen=True)
@@ -45,13 +31,13 @@ class LinkedTree:
     """A spanning tree for each group, as a forest of links in two layers.
 
     ``within`` has a row for every point. Its links stay inside a tile and end at points that link to
-    themselves. ``across`` links those points.
+    themselves. ``across`` links those points. ``tiled_points`` is 0 if the tree has no tiles.
     """
 
     within: DataFrame
     across: DataFrame
     by: Sequence[str]
-    points: int = 0
+    tiled_points: int = 0
 
     @classmethod
     def of(cls, points: DataFrame, forest: DataFrame, by: Sequence[str] = ()) -> LinkedTree:
@@ -61,12 +47,13 @@ class LinkedTree:
 
     def links(self) -> DataFrame:
         """All links that stand for an edge."""
-        both = self.within.unionByName(self.across, allowMissingColumns=True)
-        return both.where("sq_dist IS NOT NULL").select(*self.by, *EDGE_COLUMNS)
+        if not self.tiled_points:
+            return self.across
+        return self.across.union(self.within.where("sq_dist IS NOT NULL").select(*self.across.columns))
 
 
 def spanning_tree(points: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] = ()) -> DataFrame:
-    """The exact minimum spanning tree of each group: ``left_id``, ``right_id`` and ``distance``.
+    """The minimum spanning tree of each group: ``left_id``, ``right_id`` and ``distance``.
 
     Pairs count in the order of squared distance, lower id and higher id, which makes the tree unique.
     """
@@ -79,7 +66,7 @@ def tree_edges(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def linked_tree(groups: Groups, coords: Sequence[str]) -> LinkedTree:
-    """The exact minimum spanning tree of each group, in the form that can be cut into clusters."""
+    """The minimum spanning tree of each group, in the form that can be cut into clusters."""
     by = groups.by
     if len(coords) != 2:
         return LinkedTree.of(groups.df, minimum_forest(candidate_edges(groups, coords), by), by)
@@ -95,126 +82,28 @@ def linked_tree(groups: Groups, coords: Sequence[str]) -> LinkedTree:
         {"parent_id": F.expr("if(on_rim, point_id, parent_id)"), "sq_dist": F.expr("if(on_rim, NULL, sq_dist)")}
     )
     if measured["split_locations"]:
-        # A tile paired its copies with its own first point on the location; another tile holds an earlier one.
-        firsts = across.where("sq_dist = 0").select(*by, "sq_dist", "right_id", "left_id")
-        keys = [*by, "sq_dist", "left_id"]
-        within = lookup(within, firsts.toDF(*keys, "_first"), keys, "left")
-        within = within.withColumn("left_id", F.coalesce("_first", "left_id"))
+        within = _pair_copies_with_first(within, across, by)
     return LinkedTree(within.select(*by, TILE, *EDGE_COLUMNS), across, by, groups.rows)
 
 
-def candidate_edges(groups: Groups, coords: Sequence[str]) -> DataFrame:
-    """An edge table with a few edges per point, among them those of each group's tree."""
-    return groups.by_size(
-        default_tile_rows(groups, len(coords)) if len(coords) > 2 else task_rows(groups.df.sparkSession),
-        light=lambda rows: per_group(rows, groups.by, lambda group: edges_in_task(group, coords), EDGE_SCHEMA),
-        heavy=lambda heavy: _edges_by_tile_pairs(heavy.df, coords, groups.by),
-    )
-
-
-def edges_in_task(rows: pa.Table, coords: Sequence[str]) -> Columns:
-    """The tree of the points that one task holds, as an edge table."""
-    rows = rows.sort_by("point_id")
-    return _edge_table(values(rows, "point_id"), spanning_edges(coordinates(rows, coords))[0])
-
-
-def copy_edges(copies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The edges of length 0 from each repeated point to the first point on its location."""
-    ends = ["point_id", "first_id AS parent_id", "0D AS sq_dist", "first_id AS left_id", "point_id AS right_id"]
-    return copies.select(*by, *map(F.expr, ends))
-
-
-def _edge_table(ids: np.ndarray, edges: Edges) -> Columns:
-    left, right = ids[edges.left], ids[edges.right]
-    return {"point_id": right, "parent_id": left, "sq_dist": edges.sq_dist, "left_id": left, "right_id": right}
-
-
-def _link_table(ids: np.ndarray, edges: Edges, parent: np.ndarray, taken: np.ndarray) -> dict:
-    """One row per point with its link; the root has null in place of a pair."""
-    pairs = {"sq_dist": edges.sq_dist, "left_id": ids[edges.left], "right_id": ids[edges.right]}
-    edge = pa.array(taken, mask=taken < 0)
-    return {"point_id": ids, "parent_id": ids[parent]} | {name: pa.array(v).take(edge) for name, v in pairs.items()}
-
-
 def _link_to_rim(rows: pa.Table, coords: Sequence[str]) -> Columns:
     """Link a tile's inner points toward its rim, and its rim points to each other with the edges left over."""
     rows = rows.sort_by("point_id")
-    points = coordinates(rows, coords)
+    ids, points = values(rows, "point_id"), coordinates(rows, coords)
     edges, on_rim = spanning_edges(points)
     on_rim &= rows[TILE][0].as_py() != WHOLE
     parent, taken = link_forest(len(rows), edges.left, edges.right, anchored=on_rim)
     anchor = find_roots(parent)
     rim_parent, rim_taken = link_forest(len(rows), anchor[edges.left], anchor[edges.right])
     parent[on_rim], taken[on_rim] = rim_parent[on_rim], rim_taken[on_rim]
+    edge = pa.array(taken, mask=taken < 0)
+    pairs = {name: pa.array(column).take(edge) for name, column in pair_columns(ids, edges).items()}
     rim_points = {name: pa.array(column, mask=~on_rim) for name, column in zip(coords, points)}
-    return _link_table(values(rows, "point_id"), edges, parent, taken) | {"on_rim": on_rim} | rim_points
-
-
-def _edges_by_tile_pairs(points: DataFrame, coords: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Candidate edges that include the whole tree: those within pieces, between close pieces, and to copies."""
-    spots, copies = distinct_locations(points, coords, by)
-    tiling = Tiling(spots, coords)
-    schema = f"{EDGE_SCHEMA}, _piece int, {doubles(coords)}, low array<double>, high array<double>, longest double"
-    pieces = materialize(tiling.per_tile(lambda rows: _tile_pieces(rows, coords), schema))
-    ends = {"point_id": F.col("right_id"), "parent_id": F.col("left_id")}
-    edges = [pieces.where("sq_dist IS NOT NULL").withColumns(ends).select(*by, *EDGE_COLUMNS), copy_edges(copies, by)]
-    if tiling.count:
-        hubs = pieces.where("sq_dist IS NULL")
-        pairs = per_group(hubs, by, lambda rows: _close_pieces(rows, coords), "_piece int, _pair int")
-        pairs, measured = materialize_measured(pairs)
-        members = lookup(pieces.select(*by, "_piece", "point_id", "left_id", "right_id", *coords), pairs, [*by, "_piece"])
-        tasks = PAIR_TASKS_PER_CORE * task_count(points.sparkSession, measured["rows"] * spots.rows // tiling.count)
-        members = members.repartitionById(max(1, min(tasks, measured["rows"] // 2)), "_pair")
-        edges.append(per_group(members, [*by, "_pair"], lambda rows: _bridge(rows, coords), EDGE_SCHEMA).drop("_pair"))
-    return union_all(edges)
-
-
-def _tile_pieces(rows: pa.Table, coords: Sequence[str]) -> Columns:
-    """A tile's points, each with one tree edge. The root of each piece, its hub, has the piece's outline instead.
-
-    A tile that spans a wide gap would seem close to all others, so it falls into pieces there.
-    """
-    rows = rows.sort_by("point_id")
-    points, tile = coordinates(rows, coords), rows[TILE][0].as_py()
-    edges, _ = spanning_edges(points)
-    if tile != WHOLE and len(rows) > MAX_PIECES:
-        edges = edges.take(edges.sq_dist <= WIDE_GAP**2 * edges.sq_dist[-MAX_PIECES])
-    parent, taken = link_forest(len(rows), edges.left, edges.right)
-    piece = np.unique(find_roots(parent), return_inverse=True)[1]
-    members = [piece == number for number in range(piece.max() + 1)]
-    outlines = {
-        "low": [points[:, own].min(axis=1) for own in members],
-        "high": [points[:, own].max(axis=1) for own in members],
-        "longest": [edges.sq_dist[own[edges.left]].max(initial=0.0) for own in members],
-    }
-    on_hubs = {name: pa.array(outline).take(pa.array(piece, mask=taken >= 0)) for name, outline in outlines.items()}
-    placed = dict(zip(coords, points)) | {"_piece": tile * MAX_PIECES + piece}
-    return _link_table(values(rows, "point_id"), edges, parent, taken) | placed | on_hubs
-
-
-def _close_pieces(hubs: pa.Table, coords: Sequence[str]) -> Columns:
-    """Number the pairs of pieces that a tree edge could join, with one row for each piece of a pair.
-
-    Any two points are connected through their pieces' own trees and the tree of the hubs. No edge
-    that is longer than every step of that detour can be in the tree.
-    """
-    low, high = (np.stack(values(hubs, side), axis=1) for side in ("low", "high"))
-    longest = values(hubs, "longest")
-    component = np.arange(len(hubs))
-    pairs = []
-    for left, right, step in zip(*spanning_edges(coordinates(hubs, coords))[0]):
-        few, many = sorted((np.flatnonzero(component == component[end]) for end in (left, right)), key=len)
-        boxes, detours = (low[:, many], high[:, many]), np.maximum(longest[many], step)
-        for piece in few:
-            close = squared_gaps(low[:, piece], high[:, piece], *boxes) <= np.maximum(detours, longest[piece])
-            pairs += [(piece, other) for other in many[close]]
-        component[few] = component[many[0]]
-    members = np.array(pairs, dtype=np.int64).ravel()
-    return {"_piece": values(hubs, "_piece")[members], "_pair": np.arange(len(members)) // 2}
-
-
-def _bridge(rows: pa.Table, coords: Sequence[str]) -> Columns:
-    rows = rows.sort_by("point_id")
-    ids, piece = values(rows, "point_id"), values(rows, "_piece")
-    own_trees = tuple(np.searchsorted(ids, rows[end].drop_null().to_numpy()) for end in ("left_id", "right_id"))
-    return _edge_table(ids, bridging_edges(coordinates(rows, coords), piece != piece[0], own_trees))
+    return {"point_id": ids, "parent_id": ids[parent], "on_rim": on_rim} | pairs | rim_points
+
+
+def _pair_copies_with_first(within: DataFrame, across: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Where tiles share a location, each paired its copies with its own first point; make that the very first."""
+    keys = [*by, "sq_dist", "left_id"]
+    firsts = across.where("sq_dist = 0").select(*by, "sq_dist", "right_id", "left_id").toDF(*keys, "first_id")
+    return lookup(within, firsts, keys, "left").withColumn("left_id", F.coalesce("first_id", "left_id"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from pointshoal.functions.draws import draw_digest
 from pointshoal.kernels.arrays import distinct_points, location_draws, squared_distances, sums_per_key
+from pointshoal.kernels.centers import sums_at
 from pointshoal.kernels.neighbors import NeighborIndex, scan_nearest
 from pointshoal.plans.blocks import Blocks, unpack_points
-from pointshoal.plans.tasks import Columns, coordinates, doubles, per_chunk, values
+from pointshoal.plans.tasks import Columns, coordinates, doubles, per_chunk, sum_over_chunks
 
 DRAWING_PASSES = 4
 CANDIDATES_PER_CENTER = 4
@@ -56,12 +57,10 @@ def spread_starts(blocks: Blocks, ks: Sequence[int], seed: int) -> list[np.ndarr
     for step in range(1, DRAWING_PASSES):
         candidates = np.hstack([candidates, _draw_locations(blocks, count, [seed, step], away_from=candidates)])
 
-    def attracted(rows: pa.Table) -> Columns:
-        label, _ = NeighborIndex(candidates).nearest(unpack_points(rows, len(candidates)))
-        return dict(zip(("candidate", "n"), np.unique(label, return_counts=True)))
+    def attracted(rows: pa.Table) -> np.ndarray:
+        return sums_at(unpack_points(rows, len(candidates)), candidates)[0]
 
-    counts = per_chunk(blocks.df, [], attracted, "candidate long, n long", rows=1).groupBy("candidate")
-    weights = values(counts.agg(F.sum("n").alias("n")).toArrow().sort_by("candidate"), "n").astype(np.float64)
+    weights = sum_over_chunks(blocks.df, attracted, candidates.shape[1:], rows=1)
     starts = []
     for k in ks:
         trials = [_reduce(candidates, weights, k, np.random.default_rng([seed, k, n])) for n in range(REDUCTION_TRIALS)]

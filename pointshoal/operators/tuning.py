@@ -73,8 +73,9 @@ def sweep_representative_settings(
 def sample_stability(
     points: DataFrame, seeds: Sequence[int], settings: RepresentativeSettings, coords: Sequence[str] = XY
 ) -> DataFrame:
-    """Cluster with each seed and compare with the first: ``sample_size``, ``n_clusters``, ``total_sse``, ``rand_index``.
+    """Cluster with each seed and compare with the first.
 
+    Returns each ``seed`` with its ``sample_size``, ``n_clusters``, ``total_sse`` and ``rand_index``.
     One pass draws all samples, and a second labels the points with all models.
     """
     seeded = points.withColumn("model", F.explode(F.lit(list(seeds))))

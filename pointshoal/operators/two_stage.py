@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
+from pointshoal.operators.candidate_edges import candidate_edges
 from pointshoal.operators.forests import minimum_forest, replace_by_parent
 from pointshoal.operators.linkage import cut_tree, single_linkage
 from pointshoal.operators.representatives import scattered_points
-from pointshoal.operators.spanning_tree import LinkedTree, candidate_edges
+from pointshoal.operators.spanning_tree import LinkedTree
 from pointshoal.plans.groups import Groups
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize

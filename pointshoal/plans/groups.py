@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +15,19 @@ from pointshoal.plans.scratch import materialize_measured
 from pointshoal.plans.sizing import pin, task_count
 
 SIZE = "_size"
+FEW_GROUPS = 256
+
+
+class _Census(NamedTuple):
+    sizes: DataFrame
+    groups: int
+    rows: int
+    largest: int
+
+    @classmethod
+    def of(cls, sizes: DataFrame) -> _Census:
+        sizes, measured = materialize_measured(sizes, total=F.sum(SIZE), largest=F.max(SIZE))
+        return cls(sizes, measured["rows"], measured["total"] or 0, measured["largest"] or 0)
 
 
 class Groups:
@@ -36,16 +50,16 @@ class Groups:
 
     @cached_property
     def rows(self) -> int:
-        return (self._measured[1]["total"] or 0) if self.by else self.df.count()
+        return self._census.rows if self.by else self.df.count()
 
     @property
     def largest(self) -> int:
-        return (self._measured[1]["largest"] or 0) if self.by else self.rows
+        return self._census.largest if self.by else self.rows
 
     @property
     def sizes(self) -> DataFrame:
         """The keys and the size of every group."""
-        return self._measured[0]
+        return self._census.sizes
 
     def with_sizes(self) -> DataFrame:
         """The rows, each with the size of its group."""
@@ -74,16 +88,21 @@ class Groups:
             return self._partitioned(self.df), None
         if self.largest == self.rows:
             return None, self
-        heavy = pin(self.sizes.where(F.col(SIZE) > limit).select(*self.by))
-        return (
-            self._partitioned(lookup(self.df, heavy, self.by, "left_anti")),
-            Groups(lookup(self.df, heavy, self.by, "left_semi"), self.by),
-        )
+        census = _Census.of(self.sizes.where(F.col(SIZE) > limit))
+        keys = pin(census.sizes.select(*self.by))
+        heavy = Groups(lookup(self.df, keys, self.by, "left_semi"), self.by)
+        heavy._census = census
+        return self._partitioned(lookup(self.df, keys, self.by, "left_anti")), heavy
+
+    def in_long_runs(self, tie: str) -> DataFrame:
+        """The rows such that a partition has many of each group it has any of; few groups need no shuffle for that."""
+        if not self.by or self._census.groups <= FEW_GROUPS:
+            return self.df
+        return self.df.repartitionByRange(task_count(self.df.sparkSession, self.rows), *self.by, tie)
 
     @cached_property
-    def _measured(self) -> tuple[DataFrame, dict]:
-        counts = self.df.groupBy(*self.by).agg(F.count(F.lit(1)).alias(SIZE))
-        return materialize_measured(counts, total=F.sum(SIZE), largest=F.max(SIZE))
+    def _census(self) -> _Census:
+        return _Census.of(self.df.groupBy(*self.by).agg(F.count(F.lit(1)).alias(SIZE)))
 
     def _partitioned(self, df: DataFrame) -> DataFrame:
         return df.repartition(task_count(df.sparkSession, self.rows), *self.by) if self.by else df

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize
-from pointshoal.plans.sizing import pin
 from pointshoal.plans.tasks import inline_table, values
 
 # Spark trims a group to its top rows before the shuffle only for limits up to this.
@@ -37,7 +35,7 @@ def with_number_in_group(df: DataFrame, by: Sequence[str], overall: str, name: s
     """Restart at 0 in every group, given an ``overall`` numbering in which each group's rows are adjacent."""
     if not by:
         return df.withColumn(name, F.col(overall))
-    starts = pin(df.groupBy(*by).agg(F.min(overall).alias("_start")))
+    starts = materialize(df.groupBy(*by).agg(F.min(overall).alias("_start")))
     return lookup(df, starts, by).select(*df.columns, (F.col(overall) - F.col("_start")).alias(name))
 
 

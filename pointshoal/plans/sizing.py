@@ -49,7 +49,8 @@ def collect_model(df: DataFrame) -> pa.Table:
     """The rows of a model that every task needs in full."""
     rows = collect_small(df)
     if rows is None:
-        raise ValueError(f"The model has more than {broadcast_rows(df.sparkSession)} rows; see {BROADCAST_ROWS_SETTING}.")
+        limit = broadcast_rows(df.sparkSession)
+        raise ValueError(f"The model has more than {limit} rows, the limit set by {BROADCAST_ROWS_SETTING}.")
     return rows
 
 

@@ -7,10 +7,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pointshoal.functions.geometry import quoted
+from pointshoal.plans.sizing import broadcast_rows
 
 Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 Step = Callable[[pa.Table], Columns]
@@ -74,6 +76,25 @@ def per_chunk(df: DataFrame, keys: Sequence[str], step: Step, schema: str, rows:
     return (df.sortWithinPartitions(*keys) if keys and rows > 1 else df).mapInArrow(apply_to_partition, struct)
 
 
+def sum_over_chunks(
+    df: DataFrame, step: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...], rows: int = CHUNK_ROWS
+) -> np.ndarray:
+    """Add up the small arrays that ``step`` makes of each chunk of a scanned or cached table.
+
+    Each task adds its own; those of many tasks are reduced by a shuffle before they are collected.
+    """
+
+    def add_partition(batches):
+        total = sum(map(step, _chunks(batches, rows)), np.zeros(shape)).ravel()
+        yield pa.record_batch({"position": np.arange(total.size), "total": total})
+
+    totals = df.mapInArrow(add_partition, "position long, total double")
+    if df.rdd.getNumPartitions() * np.prod(shape) > broadcast_rows(df.sparkSession):
+        totals = totals.groupBy("position").agg(F.sum("total").alias("total"))
+    totals = totals.toArrow()
+    return np.bincount(values(totals, "position"), values(totals, "total"), np.prod(shape)).reshape(shape) * 1.0
+
+
 def _with_keys(df: DataFrame, keys: Sequence[str], step: Step, schema: str):
     struct = StructType([*(df.schema[key] for key in keys), *StructType.fromDDL(schema)]).toNullable()
     arrow_schema = to_arrow_schema(struct)

@@ -83,13 +83,15 @@ def compare_labelings(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPARE_LABELINGS_SQL = f"""
 WITH cells AS (
     SELECT c.cluster_id AS center_cluster, r.cluster_id AS rep_cluster, count(*) AS n
-    FROM {assigned(finite("points"), "centers")} c JOIN {assigned(finite("points"), "representatives")} r USING (point_id)
+    FROM {assigned(finite("points"), "centers")} c
+    JOIN {assigned(finite("points"), "representatives")} r USING (point_id)
     GROUP BY ALL
 ), pairs AS (
     SELECT sum(n * (n - 1)) / 2 AS s, sum(n * (in_center - 1)) / 2 AS a, sum(n * (in_rep - 1)) / 2 AS b,
            a * b / nullif(sum(n) * (sum(n) - 1) / 2, 0) AS e
     FROM (
-        SELECT n, sum(n) OVER (PARTITION BY center_cluster) AS in_center, sum(n) OVER (PARTITION BY rep_cluster) AS in_rep
+        SELECT n, sum(n) OVER (PARTITION BY center_cluster) AS in_center,
+               sum(n) OVER (PARTITION BY rep_cluster) AS in_rep
         FROM cells
     )
 )
@@ -122,7 +124,8 @@ SILHOUETTE_BY_CLUSTER_SQL = f"""
 WITH clusters AS (SELECT cluster_id, n, center_x AS x, center_y AS y, sse FROM {centroids(LABELED)}),
 distances AS (
     SELECT cluster_id,
-           (SELECT (m.n * ({SQ_DIST}) + m.sse) / nullif(m.n - 1, 0) FROM clusters m WHERE m.cluster_id = p.cluster_id) AS a,
+           (SELECT (m.n * ({SQ_DIST}) + m.sse) / nullif(m.n - 1, 0)
+            FROM clusters m WHERE m.cluster_id = p.cluster_id) AS a,
            (SELECT min({SQ_DIST} + m.sse / m.n) FROM clusters m WHERE m.cluster_id != p.cluster_id) AS b
     FROM {LABELED} p
 ), scores AS (

@@ -78,7 +78,8 @@ def shrink_representatives_and_score(spark: SparkSession, data_dir: str) -> Data
     """Save the shrunk representatives as a model, load it, and count the points that each attracts."""
     path = scratch_path(spark, "representative_model")
     save_model(shrink_representatives(spark, data_dir), path)
-    scored = center_costs(read_finite(spark, data_dir, "points"), load_model(spark, path), ids=["cluster_id", "rep_rank"])
+    points = read_finite(spark, data_dir, "points")
+    scored = center_costs(points, load_model(spark, path), ids=["cluster_id", "rep_rank"])
     return scored.drop("sse").withColumnsRenamed(prefixed("rep", XY) | {"n": "n_attracted"})
 
 

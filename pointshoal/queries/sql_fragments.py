@@ -28,7 +28,8 @@ def finite(table: str, *required: str) -> str:
 def assigned(points: str, model: str) -> str:
     """The points with the ``cluster_id`` of the model's nearest row and their ``sq_dist`` to it."""
     best = f"(SELECT min({{'sq_dist': {SQ_DIST}, 'cluster_id': m.cluster_id}}) FROM {finite(model)} m)"
-    return f"(SELECT * EXCLUDE (best), unnest(best) FROM (SELECT *, {best} AS best FROM {points} p) WHERE best IS NOT NULL)"
+    matched = f"(SELECT *, {best} AS best FROM {points} p)"
+    return f"(SELECT * EXCLUDE (best), unnest(best) FROM {matched} WHERE best IS NOT NULL)"
 
 
 def centroids(labeled: str) -> str:

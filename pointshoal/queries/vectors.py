@@ -73,7 +73,8 @@ def vector_single_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_representative_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Representative clustering from a 2% sample, with a label for every vector."""
-    labeled, _ = representative_clustering(_read_vectors(spark, data_dir), RepresentativeSettings(fraction=0.02), COORDS)
+    settings = RepresentativeSettings(fraction=0.02)
+    labeled, _ = representative_clustering(_read_vectors(spark, data_dir), settings, COORDS)
     return _per_vector(labeled, "cluster_id", "sq_dist")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +19,10 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(files.globStatus(location))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
-    files, location = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in files.listStatus(location)) if files.exists(location) else []
+def names_from_last(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a pattern in descending order, fetched only as far as they are consumed."""
+    files, location = _locate(spark, pattern)
+    return (entry.getPath().getName() for entry in reversed(files.globStatus(location) or []))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointshoal.sources.filesystem import create_marker, list_names
+from pointshoal.sources.filesystem import any_match, create_marker, names_from_last
 
 
 class Versions:
@@ -22,37 +24,42 @@ class Versions:
         self.spark = spark
         self.folder = folder
 
-    def numbers(self) -> list[int]:
-        """The published numbers in rising order."""
-        return sorted(self._published())
+    def __contains__(self, number: int) -> bool:
+        return any_match(self.spark, f"{self.folder}/_published/{number:019d}-*")
+
+    def last_number(self) -> int | None:
+        """The highest published number; None if there is none."""
+        return next((number for number, _ in self._from_last()), None)
 
     def save(self, number: int, result: DataFrame) -> None:
         """Write and publish a result, unless that number is published already."""
-        if number not in self._published():
-            name = f"{number:08d}-{uuid.uuid4().hex}"
+        if number < 0:
+            raise ValueError(f"A version number cannot be negative: {number}.")
+        if number not in self:
+            name = f"{number:019d}-{uuid.uuid4().hex}"
             result.write.parquet(f"{self.folder}/{name}")
             create_marker(self.spark, f"{self.folder}/_published/{name}")
 
     def save_batch(self, batch_id: int, batch: DataFrame) -> None:
         """Save a micro-batch. A repeated one is still computed, because only that updates the query's state."""
-        if batch_id in self._published():
+        if batch_id in self:
             batch.write.format("noop").mode("append").save()
         self.save(batch_id, batch)
 
     def append(self, result: DataFrame) -> None:
         """Save a result under the next number."""
-        self.save(max(self._published(), default=-1) + 1, result)
-
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        """The result with the highest number, or the highest below ``before``; None if there is none."""
-        return self.read([number for number in self.numbers() if before is None or number < before][-1:])
+        last = self.last_number()
+        self.save(0 if last is None else last + 1, result)
 
-    def read(self, numbers: Iterable[int] | None = None) -> DataFrame | None:
-        """The rows of the given results, by default of all; None if there are no such results."""
-        published = self._published()
-        paths = [published[number] for number in (published if numbers is None else numbers)]
+    def latest(self, up_to: float = math.inf, count: int | None = 1) -> DataFrame | None:
+        """The rows of the last ``count`` results whose number is at most ``up_to``; None if there are none."""
+        paths = list(itertools.islice((path for number, path in self._from_last() if number <= up_to), count))
         return self.spark.read.parquet(*paths) if paths else None
 
-    def _published(self) -> dict[int, str]:
-        names = list_names(self.spark, f"{self.folder}/_published")
-        return {int(name.split("-")[0]): f"{self.folder}/{name}" for name in names}
+    def all(self) -> DataFrame | None:
+        """The rows of all results; None if there are none."""
+        return self.latest(count=None)
+
+    def _from_last(self) -> Iterator[tuple[int, str]]:
+        names = names_from_last(self.spark, f"{self.folder}/_published/[0-9]*")
+        return ((int(name.split("-")[0]), f"{self.folder}/{name}") for name in names)

@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pointshoal.operators.points import finite_points
-from pointshoal.plans.tasks import inline_rows
+from pointshoal.plans.tasks import Columns, inline_rows, per_chunk, values
 from pointshoal.sources.filesystem import any_match
 from pointshoal.sources.tables import SCHEMAS
 
+# The ids of all messages seen are state that keeps growing, so it belongs on disk and not on the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
     """The messages in the Parquet files that appear in a folder."""
@@ -22,16 +32,30 @@ def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
 def unique_messages(feed: DataFrame) -> DataFrame:
     """The messages with a finite position, each once.
 
-    The queue may deliver a copy at any later time, so no watermark can expire the ids. Their state
-    is spread by id; for a long feed, keep it on disk with the RocksDB state store.
+    The queue may deliver a copy at any later time, so no watermark can expire the ids. Copies that
+    lie close together are dropped before the shuffle, which keeps a flood of them from one task.
     """
-    return finite_points(feed).dropDuplicates(["message_id"])
 
+    def first_copies(rows: pa.Table) -> Columns:
+        firsts = rows.take(np.unique(values(rows, "message_id"), return_index=True)[1])
+        return dict(zip(firsts.column_names, firsts.columns))
+
+    usable = finite_points(feed)
+    return per_chunk(usable, [], first_copies, usable.schema.simpleString()).dropDuplicates(["message_id"])
+
+
+def append_to_table(rows: DataFrame, output: str, name: str, every: str | None) -> StreamingQuery:
+    """Start appending a stream, exactly once, to the Parquet table of that name under ``output``."""
+    writer = rows.writeStream.format("parquet").option("path", f"{output}/{name}")
+    return _start(rows.sparkSession, writer, f"{output}/checkpoint/{name}", every)
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs at an interval or, without one, until it has caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None, mode: str = "append"
+) -> StreamingQuery:
+    """Start handing each micro-batch and its id to a function, which may see one again after a failure."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+    return _start(rows.sparkSession, writer, f"{output}/checkpoint", every)
 
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -57,3 +81,19 @@ def split_by_arrival(messages: DataFrame, parts: int) -> list[DataFrame]:
     cuts = sorted(set(messages.agg(F.percentile_approx(second, shares, 1000)).first()[0] or []))[:-1]
     after = [F.lit(True), *(second > cut for cut in cuts), F.lit(False)]
     return [messages.where(begun & ~ended) for begun, ended in zip(after, after[1:])]
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    """A query copies the session's settings when it starts, so the defaults are set only for that moment."""
+    defaults = dict(STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    try:
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

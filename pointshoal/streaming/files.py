@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pointshoal.functions.draws import quick_draw
 from pointshoal.functions.geometry import XY
 from pointshoal.sources.text import parse_lines, stream_lines, write_lines
-from pointshoal.streaming.feed import read_sink, start
+from pointshoal.streaming.feed import append_to_table, read_sink
 
 POINTS_SCHEMA = "file_name string, x double, y double"
 QUARANTINE_SCHEMA = "file_name string, line_text string, reason string"
@@ -22,10 +22,7 @@ def start_file_ingest(spark: SparkSession, folder: str, output: str, every: str
         "points": lines.where("reason IS NULL").select("file_name", *XY),
         "quarantine": lines.where("reason IS NOT NULL").select("file_name", "line_text", "reason"),
     }
-    return [
-        start(rows.writeStream.format("parquet").option("path", f"{output}/{name}"), f"{output}/checkpoint/{name}", every)
-        for name, rows in tables.items()
-    ]
+    return [append_to_table(rows, output, name, every) for name, rows in tables.items()]
 
 
 def replay_files(lines: DataFrame, folder: str, output: str, deliveries: int = 2) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,65 +11,73 @@ from pyspark.sql.streaming import StreamingQuery
 from pointshoal.functions.geometry import XY
 from pointshoal.kernels.centers import sums_at
 from pointshoal.plans.sizing import collect_model
-from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_chunk, values
+from pointshoal.plans.tasks import coordinates, doubles, inline_rows, sum_over_chunks, values
 from pointshoal.sources.versions import Versions
-from pointshoal.streaming.feed import start, unique_messages
+from pointshoal.streaming.feed import for_each_batch, unique_messages
 
-MODEL_SCHEMA = "day date, cluster_id long, x double, y double, weight long"
+# What a center took on one day: the count and the coordinate sums of its messages.
+TAKEN = ("taken", "taken_x", "taken_y")
+HISTORY_SCHEMA = f"day date, cluster_id long, {doubles(XY)}, weight long, {doubles(TAKEN)}"
 
 
 def start_kmeans(feed: DataFrame, centers: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Move each center to the running mean of its starting position and all messages it has taken.
 
-    A day's messages take the centers as they stood before that day. The job logs the messages and
-    saves the model of every day. A batch redoes the days from its earliest on, normally just the
-    current one, so neither batching nor a message that turns up days later changes the outcome.
+    A day's messages take the centers as they stood before that day, and the job saves the model of
+    every day. It also logs the messages, in order to redo the later days should one turn up for an
+    earlier day. So neither batching nor order changes the outcome.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         log, models = (Versions(batch.sparkSession, f"{output}/{name}") for name in ("messages", "models"))
-        log.save_batch(batch_id, batch.hint("rebalance", "day").sortWithinPartitions("day"))
-        first_day = log.read([batch_id]).agg(F.min("day")).first()[0]
-        if first_day is not None and batch_id not in models.numbers():
-            model = collect_model(read_model(batch.sparkSession, centers, output, before=first_day))
-            models.save(batch_id, _daily_models(log.read().where(F.col("day") >= first_day), model))
-
-    messages = unique_messages(feed).select(F.col("arrived_at").cast("date").alias("day"), *XY)
-    return start(messages.writeStream.foreachBatch(update), f"{output}/checkpoint", every)
-
-
-def read_model(spark: SparkSession, centers: DataFrame, output: str, before: datetime.date | None = None) -> DataFrame:
-    """The centers and their ``weight`` after the last day, or the last one ``before`` a date."""
-    models = Versions(spark, f"{output}/models")
-    for number in reversed(models.numbers()):
-        saved = models.read([number])
-        last_day = (saved.where(F.col("day") < before) if before else saved).agg(F.max("day")).first()[0]
-        if last_day is not None:
-            return saved.where(F.col("day") == last_day).drop("day")
-    return centers.select("cluster_id", *XY, F.lit(1).cast("long").alias("weight"))
-
-
-def _daily_models(messages: DataFrame, model: pa.Table) -> DataFrame:
-    model = model.sort_by("cluster_id")
-    ids, centers, weights = values(model, "cluster_id"), coordinates(model, XY), values(model, "weight")
-    days = sorted(row.day for row in messages.select("day").distinct().collect()) if len(model) else []
-    rows = []
-    for day in days:
-        count, *totals = _sums(messages.where(F.col("day") == day).select(*XY), centers)
-        centers = np.where(count > 0, (weights * centers + totals) / (weights + count), centers)
-        weights = weights + count.astype(np.int64)
-        rows += [(day, *center) for center in zip(ids, *centers, weights)]
-    return inline_rows(messages.sparkSession, rows, MODEL_SCHEMA).coalesce(1)
+        log.save_batch(batch_id, batch.sortWithinPartitions("day"))
+        if batch_id not in models:
+            models.save(batch_id, _updated_history(_history(models), centers, log, batch_id).coalesce(1))
+
+    days = feed.select("message_id", F.col("arrived_at").cast("date").alias("day"), *XY)
+    return for_each_batch(unique_messages(days), update, output, every)
+
 
+def read_model(spark: SparkSession, centers: DataFrame, output: str) -> DataFrame:
+    """The centers and their ``weight`` after the last day so far."""
+    return _last_model(_history(Versions(spark, f"{output}/models")), centers)
 
-def _sums(points: DataFrame, centers: np.ndarray) -> np.ndarray:
-    """For each center, the count and the coordinate sums of the points nearest to it."""
-    names = ["n", *XY]
 
-    def sum_chunk(rows: pa.Table) -> Columns:
-        count, _, *totals = sums_at(coordinates(rows, XY), centers)
-        return {"center": np.arange(len(count))} | dict(zip(names, [count, *totals]))
+def _history(models: Versions) -> DataFrame:
+    return models.latest() or inline_rows(models.spark, [], HISTORY_SCHEMA)
 
-    partial = per_chunk(points, [], sum_chunk, f"center long, {doubles(names)}")
-    totals = partial.groupBy("center").agg(*(F.sum(name).alias(name) for name in names))
-    return coordinates(totals.toArrow().sort_by("center"), names)
+
+def _last_model(history: DataFrame, centers: DataFrame) -> DataFrame:
+    last_day = history.agg(F.max("day")).first()[0]
+    model = history.where(F.col("day") == last_day) if last_day else centers.withColumn("weight", F.lit(1).cast("long"))
+    return model.select("cluster_id", *XY, "weight")
+
+
+def _updated_history(history: DataFrame, centers: DataFrame, log: Versions, batch_id: int) -> DataFrame:
+    """Add the batch to its first day, and work out every later day anew."""
+    batch = log.latest(up_to=batch_id)
+    new_days, known_days = ({row.day for row in table.select("day").distinct().collect()} for table in (batch, history))
+    if not new_days or centers.isEmpty():
+        return history
+    first_day = min(new_days)
+    earlier = history.where(F.col("day") < first_day)
+    model = collect_model(_last_model(earlier, centers)).sort_by("cluster_id")
+    ids, positions, weights = values(model, "cluster_id"), coordinates(model, XY), values(model, "weight")
+    rows = []
+    for day in sorted(day for day in new_days | known_days if day >= first_day):
+        on_day = F.col("day") == day
+        taken = _taken((log.all() if day in known_days - {first_day} else batch).where(on_day), positions)
+        if day == first_day and day in known_days:
+            taken += coordinates(collect_model(history.where(on_day)).sort_by("cluster_id"), TAKEN)
+        positions = np.where(taken[0] > 0, (weights * positions + taken[1:]) / (weights + taken[0]), positions)
+        weights = weights + taken[0].astype(np.int64)
+        rows += [(day, *center) for center in zip(ids, *positions, weights, *taken)]
+    return earlier.unionByName(inline_rows(batch.sparkSession, rows, HISTORY_SCHEMA))
+
+
+def _taken(messages: DataFrame, positions: np.ndarray) -> np.ndarray:
+    def in_chunk(rows: pa.Table) -> np.ndarray:
+        count, _, *totals = sums_at(coordinates(rows, XY), positions)
+        return np.array([count, *totals])
+
+    return sum_over_chunks(messages.select(*XY), in_chunk, (len(TAKEN), positions.shape[1]))

@@ -18,7 +18,7 @@ from pointshoal.operators.representatives import (
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.sizing import pin
 from pointshoal.sources.versions import Versions
-from pointshoal.streaming.feed import start, unique_messages
+from pointshoal.streaming.feed import for_each_batch, unique_messages
 
 CLUSTER = ["cluster_id"]
 MODEL_COLUMNS = ("cluster_id", "rep_rank", *XY)
@@ -58,22 +58,21 @@ def start_refitting(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         labels, models = (Versions(batch.sparkSession, f"{output}/{name}") for name in ("labels", "models"))
-        saved = models.latest(before=batch_id)
-        current = pin(first if saved is None else saved)
+        current = pin(models.latest(up_to=batch_id - 1) or first)
         labeled = nearest_join(batch, current, [*CLUSTER, "model_version"], key=["message_id"], how="left")
         labels.save_batch(batch_id, labeled.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        if batch_id not in models.numbers():
-            recent = labels.read([number for number in labels.numbers() if number > batch_id - policy.recent_batches])
-            recent = lookup(recent, pin(current.select("model_version").limit(1)), ["model_version"], "left_semi")
+        if batch_id not in models:
+            recent = labels.latest(up_to=batch_id, count=policy.recent_batches)
+            recent = recent.where(F.col("model_version").isin([row.model_version for row in current.head(1)]))
             models.save(batch_id, _adapt(current, recent, policy).hint("rebalance"))
 
-    messages = unique_messages(feed).select("message_id", "point_id", *XY)
-    return start(messages.writeStream.foreachBatch(update), f"{output}/checkpoint", every)
+    messages = unique_messages(feed.select("message_id", "point_id", *XY))
+    return for_each_batch(messages, update, output, every)
 
 
 def read_refit_labels(spark: SparkSession, output: str) -> DataFrame | None:
     """Every message with its cluster and the ``model_version`` that gave it; None before the first batch."""
-    return Versions(spark, f"{output}/labels").read()
+    return Versions(spark, f"{output}/labels").all()
 
 
 def read_refit_model(spark: SparkSession, output: str) -> DataFrame | None:
@@ -82,8 +81,8 @@ def read_refit_model(spark: SparkSession, output: str) -> DataFrame | None:
 
 
 def _adapt(model: DataFrame, recent: DataFrame, policy: DriftPolicy) -> DataFrame:
-    errors = recent.groupBy(*CLUSTER).agg(F.count("sq_dist").alias("n"), F.percentile_approx("sq_dist", 0.5).alias("error"))
-    errors = errors.where(F.col("n") >= policy.min_points)
+    error = F.percentile_approx("sq_dist", 0.5).alias("error")
+    errors = recent.groupBy(*CLUSTER).agg(error, F.count("sq_dist").alias("n")).where(F.col("n") >= policy.min_points)
     judged = pin(model.join(errors, CLUSTER, "left").withColumn("baseline", F.coalesce("baseline", "error")))
     drifted = judged.where(F.col("error") > policy.rise * F.col("baseline")).select(*CLUSTER, "error")
     judged = judged.select(*model.columns)

@@ -11,7 +11,7 @@ from pointshoal.functions.geometry import XY
 from pointshoal.operators.points import finite_points
 from pointshoal.plans.numbering import top_rows
 from pointshoal.sources.versions import Versions
-from pointshoal.streaming.feed import start
+from pointshoal.streaming.feed import for_each_batch
 
 
 def start_sample(
@@ -25,14 +25,14 @@ def start_sample(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         samples = Versions(batch.sparkSession, f"{output}/sample")
-        kept = samples.latest(before=batch_id)
+        kept = samples.latest(up_to=batch_id - 1)
         if kept is not None:
             count, last = kept.agg(F.count("digest"), F.max("digest")).first()
             batch = (batch.where(F.col("digest") <= last) if count >= size else batch).unionByName(kept.drop("place"))
         samples.save(batch_id, top_rows(batch.distinct(), [], ["digest", "message_id"], size, "place"))
 
     drawn = finite_points(feed).select("message_id", *XY, draw_digest(F.col("message_id"), seed).alias("digest"))
-    return start(drawn.writeStream.foreachBatch(update), f"{output}/checkpoint", every)
+    return for_each_batch(drawn, update, output, every)
 
 
 def read_sample(spark: SparkSession, output: str) -> DataFrame | None:

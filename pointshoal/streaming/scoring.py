@@ -11,15 +11,15 @@ from pointshoal.operators.metrics import cluster_centroids
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.plans.joins import lookup
 from pointshoal.sources.versions import Versions
-from pointshoal.streaming.feed import read_sink, start, unique_messages
+from pointshoal.streaming.feed import append_to_table, for_each_batch, read_sink, unique_messages
 
 LABELS_SCHEMA = "message_id long, point_id long, cluster_id long, sq_dist double"
 
 
 def start_labeling(feed: DataFrame, model: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append every message once, with the cluster of the model's nearest row, to the table ``labels``."""
-    labeled = nearest_join(unique_messages(feed), model).select("message_id", "point_id", "cluster_id", "sq_dist")
-    return start(labeled.writeStream.format("parquet").option("path", f"{output}/labels"), f"{output}/checkpoint", every)
+    labeled = nearest_join(unique_messages(feed.select("message_id", "point_id", *XY)), model)
+    return append_to_table(labeled.drop(*XY), output, "labels", every)
 
 
 def read_labels(spark: SparkSession, output: str) -> DataFrame:
@@ -29,7 +29,7 @@ def read_labels(spark: SparkSession, output: str) -> DataFrame:
 
 def start_cluster_report(feed: DataFrame, model: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each cluster's size, centroid and squared error up to date."""
-    clusters = cluster_centroids(nearest_join(unique_messages(feed), model))
+    clusters = cluster_centroids(nearest_join(unique_messages(feed.select("message_id", *XY)), model))
     return _publish_report(clusters.withColumnsRenamed(prefixed("center", XY)), output, every)
 
 
@@ -58,4 +58,4 @@ def _publish_report(report: DataFrame, output: str, every: str | None) -> Stream
     def publish(batch: DataFrame, batch_id: int) -> None:
         Versions(batch.sparkSession, f"{output}/report").save_batch(batch_id, batch.repartition(1))
 
-    return start(report.writeStream.outputMode("complete").foreachBatch(publish), f"{output}/checkpoint", every)
+    return for_each_batch(report, publish, output, every, mode="complete")

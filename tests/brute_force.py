@@ -130,7 +130,8 @@ def merge(ids, centers, k):
     """The surviving centers by id, each id's survivor, and the merges as kept, absorbed, distance and midpoint."""
     alive, survivor, history = dict(zip(ids, centers)), dict(zip(ids, ids)), []
     while len(alive) > k:
-        sq_dist, a, b = min((sum((alive[a] - alive[b]) ** 2), a, b) for a, b in itertools.combinations(sorted(alive), 2))
+        pairs = itertools.combinations(sorted(alive), 2)
+        sq_dist, a, b = min((sum((alive[a] - alive[b]) ** 2), a, b) for a, b in pairs)
         alive[a] = (alive[a] + alive.pop(b)) / 2
         survivor = {key: a if end == b else end for key, end in survivor.items()}
         history.append((a, b, math.sqrt(sq_dist), *alive[a]))

@@ -10,7 +10,7 @@ pytest.register_assert_rewrite("tests.support")
 
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.001", help="the folder under TEST_DATA_DIR on which the queries are tested")
+    parser.addoption("--scale", default="sf0.001", help="the folder under TEST_DATA_DIR to test the queries on")
 
 
 @pytest.fixture(scope="session")

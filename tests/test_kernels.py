@@ -15,7 +15,7 @@ SHAPES = {
     "heavy tails": lambda rng, size: rng.standard_cauchy(size) ** 3,
     "far from the origin": lambda rng, size: 1e9 + rng.random(size),
     "line": lambda rng, size: np.outer(rng.integers(0, size[0], size[0]), rng.integers(0, 3, size[1])) * 1.0,
-    "clumps": lambda rng, size: rng.normal(size=size) * 1e-3 + rng.normal(size=(7, size[1]))[rng.integers(7, size=size[0])],
+    "clumps": lambda rng, size: rng.normal(size=size) * 1e-3 + rng.choice(rng.normal(size=(7, size[1])), size[0]),
 }
 examples = settings(max_examples=60, deadline=None, derandomize=True, database=None)
 

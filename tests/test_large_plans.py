@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from pointshoal.operators.representatives import scattered_points
 from pointshoal.operators.silhouette import silhouette_by_cluster
 from pointshoal.operators.spanning_tree import spanning_tree
 from pointshoal.operators.summaries import weighted_summary
-from pointshoal.plans.blocks import cached_blocks
+from pointshoal.plans.blocks import Blocks, cached_blocks
 from tests import brute_force
 from tests.odd_tables import odd_places
 from tests.support import assert_rows, frame, points_frame
@@ -111,6 +112,22 @@ def test_sifting_changes_no_iteration(spark, limits, broadcast_rows):
             assert np.allclose(step.centers.T, expected[step.model], rtol=1e-9)
 
 
+def test_iterations_survive_a_cache_that_is_rebuilt_in_another_order(spark, limits):
+    limits(task_rows=250_000, broadcast_rows=100)
+    at = np.random.default_rng(3).normal(size=(20_000, 2))
+
+    def blocks_in_any_order(_):
+        shuffled = np.split(np.random.default_rng().permutation(at), 40)
+        yield pa.record_batch({"points": [block.T.tobytes() for block in shuffled]})
+
+    blocks = Blocks(spark.range(1, numPartitions=1).mapInArrow(blocks_in_any_order, "points binary"), "xy", len(at))
+    expected = brute_force.lloyd(at, at[:5], 10)
+    for step in lloyd_iterations(blocks, [expected.T], 6, tolerance=None):
+        spark.catalog.clearCache()
+        expected = brute_force.lloyd_step(at, expected)
+        assert np.allclose(step.centers.T, expected, rtol=1e-9, atol=1e-12)
+
+
 @pytest.mark.parametrize("k", [1, 30])
 def test_merging_more_centers_than_fit_a_task(spark, limits, k):
     limits(task_rows=8 * 24)
@@ -137,7 +154,8 @@ def test_merge_log_too_long_to_collect(spark, limits):
 def test_models_too_large_to_broadcast_together(spark, limits):
     limits(task_rows=1000, broadcast_rows=10)
     at, centers = GROUPS[2], {1: GROUPS[1][:8], 2: GROUPS[1][8:16]}
-    points, models = points_frame(spark, at), grouped_frame(spark, centers, "cluster_id").withColumnRenamed("g", "model")
+    points = points_frame(spark, at)
+    models = grouped_frame(spark, centers, "cluster_id").withColumnRenamed("g", "model")
     labels = [(n, g, label) for g in centers for n, label in enumerate(brute_force.nearest(at, centers[g])[0])]
     assert_rows(with_labels(points, models).select("point_id", F.inline("labels")), labels)
     scores = [(g, *row) for g in centers for row in zip(range(8), *brute_force.costs(at, centers[g]))]

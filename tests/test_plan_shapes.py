@@ -86,7 +86,8 @@ def test_pairs_of_many_clusters_come_once_from_an_equi_join(spark):
 
 
 def test_lineage_is_cut_in_the_checkpoint_folder(spark):
-    assert all(checkpoint_root(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+    root = checkpoint_root(spark).removeprefix("file:")
+    assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -2,7 +2,6 @@
 
 import datetime
 import random
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -66,7 +65,9 @@ def test_centers_follow_the_feed(spark, stored_dir):
 
 def test_following_centers_after_a_crash(spark, odd_dir, tmp_path, monkeypatch):
     centers, output = read_finite(spark, odd_dir, "centers"), str(tmp_path)
-    run_with_crash_and_disorder(spark, odd_dir, tmp_path, monkeypatch, lambda f: kmeans.start_kmeans(f, centers, output))
+    run_with_crash_and_disorder(
+        spark, odd_dir, tmp_path, monkeypatch, lambda feed: kmeans.start_kmeans(feed, centers, output)
+    )
     assert_rows(kmeans.read_model(spark, centers, output), followed_centers(odd_dir))
 
 
@@ -131,9 +132,9 @@ def test_late_and_repeated_loads_change_nothing(spark, tmp_path):
 
 def test_restarted_queue_keeps_finished_runs(spark, tmp_path):
     requests = frame(spark, [(1, 5, 2, 1.0), (2, 5, 0, 1.0), (3, 5, 2, 1.0)], SCHEMAS["run_requests"])
-    before, after = ([("f", n, f"{n * n},0") for n in range(count)] for count in (3, 4))
-    runs.process_runs(requests, frame(spark, before, SCHEMAS["point_lines"]), str(tmp_path), batch_size=2, max_batches=1)
-    runs.process_runs(requests, frame(spark, after, SCHEMAS["point_lines"]), str(tmp_path))
+    before, after = (frame(spark, [("f", n, f"{n},0") for n in range(size)], SCHEMAS["point_lines"]) for size in (3, 4))
+    runs.process_runs(requests, before, str(tmp_path), batch_size=2, max_batches=1)
+    runs.process_runs(requests, after, str(tmp_path))
     outcomes = runs.run_outcomes(spark, str(tmp_path)).select("run_id", "status", "sample_size")
     assert_rows(outcomes, [(1, "done", 3), (2, "rejected", None), (3, "done", 4)])
     assert_rows(runs.run_reports(spark, str(tmp_path)).groupBy("run_id").agg(F.sum("n")), [(1, 3), (3, 4)])
@@ -146,11 +147,11 @@ def test_resumed_refinement_starts_from_what_was_saved(spark, tmp_path):
     assert_rows(history, [(1, 1, 2, 106.0, 2.0, 0.0), (2, 1, 2, 8.0, 2.0, 0.0)])
 
 
-def test_a_failed_write_is_never_published(spark, tmp_path: Path):
+def test_a_failed_write_is_never_published(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     with pytest.raises(Exception, match="midway"):
         versions.save(0, spark.range(9).selectExpr("if(id < 8, id, raise_error('midway')) AS id"))
     assert versions.latest() is None
     versions.save(0, spark.range(2))
     versions.save(0, spark.range(5))
-    assert_rows(versions.read(), [(0,), (1,)])
+    assert_rows(versions.all(), [(0,), (1,)])

@@ -14,6 +14,7 @@ from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.overclustering import overcluster_and_merge
 from pointshoal.operators.points import assemble_features, sample_points, spread_vectors
 from pointshoal.operators.representative_clustering import RepresentativeSettings, representative_clustering
+from pointshoal.sources.tables import SCHEMAS
 from tests.odd_tables import odd_places
 from tests.support import assert_rows, frame, points_frame
 
@@ -43,7 +44,7 @@ def test_representatives_tell_apart_rings_that_no_two_centers_could(spark):
 
 def test_small_clusters_get_fewer_representatives_and_vertical_ones_shrink(spark):
     rows = [(0, 1, 0.0, 0.0), (1, 1, 0.0, 2.0), (2, 1, 0.0, 2.0), (3, 2, 3.0, 4.0)]
-    reps = representatives.select_representatives(frame(spark, rows, "point_id long, cluster_id long, x double, y double"))
+    reps = representatives.select_representatives(frame(spark, rows, SCHEMAS["labeled_points"]))
     shrunk = representatives.shrink_representatives(reps).select("point_id", "x", "y")
     assert_rows(shrunk, [(0, 0.0, 0.2), (1, 0.0, 1.8), (3, 3.0, 4.0)])
 
