@@ -30,8 +30,8 @@ def score_files(spark: SparkSession, folder: str, model: DataFrame, output: str,
 
 def create_labeled_table(points: DataFrame, model: DataFrame, table: str) -> None:
     """Store the points with their ``cluster_id`` as version 0 of a table, unless that exists."""
-    labeled = nearest_join(points.select("point_id", *XY), model, key=["point_id"]).drop("sq_dist")
-    first = labeled.withColumns({"old_cluster_id": F.col("cluster_id"), "version": F.lit(None).cast(VERSION_TYPE)})
+    labeled = nearest_join(points.select("point_id", *XY), model, key=["point_id"], how="left").drop("sq_dist")
+    first = labeled.withColumns({"version": F.lit(None).cast(VERSION_TYPE), "at_first": F.struct("cluster_id")})
     Versions(points.sparkSession, table).save(0, first)
 
 
@@ -51,16 +51,16 @@ def merge_positions(messages: DataFrame, model: DataFrame, table: str, load_id:
     version = F.struct("observed_at", "message_id").cast(VERSION_TYPE).alias("version")
     latest = usable.groupBy("point_id").agg(F.max(F.struct(version, *XY)).alias("last")).select("point_id", "last.*")
     position = F.struct(*XY, "cluster_id", "version")
-    incoming = nearest_join(latest, model, key=["point_id"]).select("point_id", position.alias("new"))
-    stored = versions.latest().select("point_id", position.alias("old"), "old_cluster_id")
+    incoming = nearest_join(latest, model, key=["point_id"], how="left").select("point_id", position.alias("new"))
+    stored = versions.latest().select("point_id", position.alias("old"), "at_first")
     keep = F.isnull("new") | (F.col("old.version") >= F.col("new.version"))
     winner = F.when(keep, F.col("old")).otherwise(F.col("new"))
     merged = stored.join(incoming, "point_id", "full").withColumn("now", winner)
-    versions.save(load_id, merged.select("point_id", "now.*", "old_cluster_id"))
+    versions.save(load_id, merged.select("point_id", "now.*", "at_first"))
 
 
 def read_labeled_table(spark: SparkSession, table: str) -> DataFrame:
     """The current rows, with their ``outcome`` since version 0: ``kept``, ``updated`` or ``inserted``."""
-    outcome = F.when(F.isnull("version"), "kept").when(F.isnull("old_cluster_id"), "inserted").otherwise("updated")
-    current = Versions(spark, table).latest()
+    outcome = F.when(F.isnull("version"), "kept").when(F.isnull("at_first"), "inserted").otherwise("updated")
+    current = Versions(spark, table).latest().withColumn("old_cluster_id", F.col("at_first.cluster_id"))
     return current.select("point_id", *XY, "cluster_id", "old_cluster_id", outcome.alias("outcome"))

@@ -23,8 +23,8 @@ def sums_at(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def moved_centers(centers: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """The means of the centers' points. A center stays if it has no points or they all lie on it."""
-    return np.divide(sums[2:], sums[0], out=centers.copy(), where=sums[1] > 0)
+    """The means of the centers' points. A center stays if it has none, they all lie on it, or their sum overflows."""
+    return np.divide(sums[2:], sums[0], out=centers.copy(), where=(sums[1] > 0) & np.isfinite(sums[2:]))
 
 
 def border_margins(
@@ -98,7 +98,7 @@ def midpoint_merges(centers: np.ndarray) -> Iterator[Merge]:
         if changed_at[kept + absorbed - own] <= noted_at:
             step, own = step + 1, kept
             first, second = alive.searchsorted((kept, absorbed))
-            midpoint = (centers[:, first] + centers[:, second]) / 2
+            midpoint = centers[:, first] / 2 + centers[:, second] / 2
             yield Merge(kept, absorbed, sq_dist, midpoint)
             changed_at[kept], changed_at[absorbed] = step if sq_dist > 0 else changed_at[kept], np.inf
             centers[:, first] = midpoint

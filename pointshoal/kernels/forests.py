@@ -21,7 +21,7 @@ def join_lightest(root: np.ndarray, a: np.ndarray, b: np.ndarray, waiting: np.nd
     and, for the roots that gave way, their positions, the roots they joined and the edges they took.
     """
     rank = np.arange(len(a))
-    lightest = lowest_per_key(np.r_[a, b], np.r_[rank, rank], len(root), len(a))
+    lightest = lowest_per_key(np.append(a, b), np.append(rank, rank), len(root), len(a))
     lightest[waiting] = len(a)
     node = np.flatnonzero(lightest < len(a))
     edge = lightest[node]

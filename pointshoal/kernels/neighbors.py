@@ -15,7 +15,7 @@ from pointshoal.kernels.boxes import BoxTree, compact_leaves, squared_gaps
 INDEX_MIN_TARGETS = 1024
 TREE_MAX_DIMS = 3
 BLOCK_TARGETS = 384
-BLOCK_QUERIES = 1 << 14
+QUERY_CHUNK = 1 << 14
 BOX_TEST_AXES = 6
 # Entries of the score matrix that a scan fills at a time, chosen to stay in the processor's cache.
 SCAN_CELLS = 1 << 16
@@ -135,7 +135,10 @@ class NeighborIndex:
             first = np.where(distances == least, positions.take(leaf, axis=1), best.missing).min(axis=0)
             best.offer(query, first, least)
 
-        look_into(np.arange(queries.shape[1]), tree.nearby(queries, query_labels))
+        for start in range(0, queries.shape[1], QUERY_CHUNK):
+            rows = slice(start, start + QUERY_CHUNK)
+            leaf = tree.nearby(queries[:, rows], None if labels is None else query_labels[rows])
+            look_into(start + np.arange(len(leaf)), leaf)
         best.share()
         for query, leaf in tree.within(queries, queries, best.radius, query_labels):
             look_into(query, leaf)
@@ -153,8 +156,8 @@ class NeighborIndex:
 
         gaps = squared_gaps(queries, queries, self.targets.min(axis=1), self.targets.max(axis=1))
         in_reach = np.flatnonzero(gaps <= best.radius)
-        for start in range(0, len(in_reach), BLOCK_QUERIES):
-            query = in_reach[start : start + BLOCK_QUERIES]
+        for start in range(0, len(in_reach), QUERY_CHUNK):
+            query = in_reach[start : start + QUERY_CHUNK]
             points = queries.take(query, axis=1)
             rows, (home, _) = np.ascontiguousarray(points.T), scan_nearest(points, means)
             spread = ((points - means.mean(axis=1)[:, None]) ** 2).mean(axis=1) + means.var(axis=1)

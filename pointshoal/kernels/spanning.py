@@ -13,7 +13,7 @@ import numpy as np
 from pointshoal.kernels.arrays import first_at_location, lowest_per_key, squared_distances
 from pointshoal.kernels.boxes import BoxTree, compact_leaves
 from pointshoal.kernels.forests import find_roots, join_lightest, link_forest
-from pointshoal.kernels.neighbors import NeighborIndex
+from pointshoal.kernels.neighbors import LARGEST, NeighborIndex
 
 # A neighbor shields a point from everything farther away within 60 degrees of its direction, since
 # the detour through the neighbor has two shorter edges. Directions are kept as 32 sectors in a bit
@@ -30,6 +30,7 @@ CROWDED_LEAVES = 40
 SQUARED_SPACINGS = 10
 LEAF_PAIR_CHUNK = 512
 ROUNDING_ALLOWANCE = 1e-9
+MATRIX_COORDINATES = 900
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -53,7 +54,9 @@ def sorted_edges(points: np.ndarray, pairs: list[Pairs]) -> Edges:
 
 
 def spanning_edges(points: np.ndarray) -> tuple[Edges, np.ndarray]:
-    """Return the tree's edges in order, and the rim: the first points of the locations that could link outward."""
+    """Return the tree's edges in order, and the rim: a point outside the box could link only to these points."""
+    if points.size <= MATRIX_COORDINATES:
+        return _tree_from_matrix(points), np.ones(points.shape[1], dtype=bool)
     first = first_at_location(points)
     position = np.arange(len(first))
     pairs = [(first[first != position], position[first != position])]
@@ -109,6 +112,20 @@ def linkage_labels(points: np.ndarray, k: int) -> np.ndarray:
     return lowest_per_key(root, np.arange(size), size, size)[root]
 
 
+def _tree_from_matrix(points: np.ndarray) -> Edges:
+    """Boruvka's algorithm on all distances, which for a few hundred points is faster than any search."""
+    table = np.minimum(squared_distances(points[:, :, None], points[:, None, :]), LARGEST)
+    position = root = np.arange(points.shape[1])
+    chosen = [(position[:0], position[:0])]
+    while (root != root[0]).any():
+        np.putmask(table, root[:, None] == root, np.inf)
+        partner = table.argmin(axis=1)
+        order = np.lexsort((np.maximum(position, partner), np.minimum(position, partner), table[position, partner]))
+        root, _, _, taken = join_lightest(root, root[order], root[partner[order]], waiting=position[:0])
+        chosen.append((order[taken], partner[order[taken]]))
+    return sorted_edges(points, chosen)
+
+
 def _facing_points(points: np.ndarray, in_second: np.ndarray) -> tuple[Pairs, np.ndarray]:
     """Along the line between two sets' means: their foremost points, and a floor under each distance across."""
     shifted = points - points[:, :1]
@@ -131,8 +148,8 @@ def _grow_tree(points: np.ndarray, search: Callable, known: list[Pairs], floor:
     chosen, edges = [nothing], sorted_edges(points, [nothing, *known])
     while (root != root[0]).any():
         largest = np.bincount(root).argmax()
-        ends = root[np.r_[edges.left, edges.right]]
-        limits = lowest_per_key(ends, np.r_[edges.sq_dist, edges.sq_dist], size, np.inf)
+        ends = root[np.append(edges.left, edges.right)]
+        limits = lowest_per_key(ends, np.append(edges.sq_dist, edges.sq_dist), size, np.inf)
         asking = np.flatnonzero((root[partner] == root) & (floor <= limits[root]) & (root != largest))
         found, floor[asking] = search(asking, root.astype(np.int32), limits)
         asking, found = asking[found >= 0], found[found >= 0]

@@ -26,6 +26,8 @@ from pointshoal.plans.sizing import task_count, task_rows
 from pointshoal.plans.tasks import Columns, coordinates, per_group, values
 from pointshoal.plans.tiling import TILE, WHOLE, Tiling, default_tile_rows
 
+# Points along the rims of tiles cost a task this many times as much as points that fill an area.
+RIM_POINT_COST = 3
 # A tile's few longest edges count as gaps if they are this many times as long as all the others.
 MAX_PIECES = 5
 WIDE_GAP = 2
@@ -41,8 +43,9 @@ PAIR_TASKS_PER_CORE = 4
 
 def candidate_edges(groups: Groups, coords: Sequence[str]) -> DataFrame:
     """An edge table that includes the tree of each group."""
+    planar_limit = task_rows(groups.df.sparkSession) // RIM_POINT_COST
     pairs = groups.by_size(
-        default_tile_rows(groups, len(coords)) if len(coords) > 2 else task_rows(groups.df.sparkSession),
+        default_tile_rows(groups, len(coords)) if len(coords) > 2 else planar_limit,
         light=lambda rows: per_group(rows, groups.by, lambda group: pairs_in_task(group, coords), PAIR_SCHEMA),
         heavy=lambda heavy: _pairs_across_tasks(heavy.df, coords, groups.by),
     )

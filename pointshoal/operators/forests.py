@@ -67,10 +67,11 @@ def follow_links(links: pa.Table) -> Columns:
     return {"point_id": ids, "parent_id": parents[last]}
 
 
-def replace_by_parent(df: DataFrame, column: str, links: DataFrame, by: Sequence[str]) -> DataFrame:
+def replace_by_parent(df: DataFrame, column: str, links: DataFrame, by: Sequence[str], salt: bool = True) -> DataFrame:
     """Replace the ids in a column by their parents, where they have any."""
     parents = links.select(*by, F.col("point_id").alias(column), F.col("parent_id").alias("_parent"))
-    return lookup(df, parents, [*by, column], "left").withColumn(column, F.coalesce("_parent", column)).drop("_parent")
+    joined = lookup(df, parents, [*by, column], "left", salt=salt)
+    return joined.withColumn(column, F.coalesce("_parent", column)).drop("_parent")
 
 
 def _forest_in_task(edges: pa.Table) -> Columns:

@@ -120,7 +120,8 @@ def _members(tree: LinkedTree, mark_cuts: Callable[[DataFrame], DataFrame]) -> D
         tiles = deal_out(remaining(anchored, TILE), [*by, TILE], task_count(anchored.sparkSession, tree.tiled_points))
         anchored = per_group(tiles, [TASK, *by, TILE], follow_links, LINK_SCHEMA)
     roots = materialize(link_to_roots(remaining(tree.across), by))
-    rooted = replace_by_parent(anchored, "parent_id", roots, by)
+    # The points with one parent all lie in one tile, so no parent is a hot key.
+    rooted = replace_by_parent(anchored, "parent_id", roots, by, salt=False)
     return materialize(rooted.select(*by, "point_id", F.col("parent_id").alias("root_id")))
 
 

@@ -128,7 +128,7 @@ def _shift_errors(sums: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndar
     """The same sums, with the squared errors measured from the centers' new positions."""
     count, error, total = sums[0], sums[1], sums[2:]
     error = error + count * squared_distances(old, new) + 2 * ((old - new) * (total - count * old)).sum(axis=0)
-    return np.vstack([count, np.maximum(error, 0), total])
+    return np.vstack([count, np.where(np.isnan(error), np.inf, np.maximum(error, 0)), total])
 
 
 def _sift(points: np.ndarray, centers: ByModel, paces: ByModel) -> tuple[np.ndarray, _Border]:

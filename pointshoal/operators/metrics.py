@@ -116,8 +116,8 @@ def _nearest_center(
 
 
 def _mean(name: str) -> Column:
-    """The mean, and for a constant column exactly that constant."""
-    return F.expr("if(min({0}) = max({0}), min({0}), avg({0}))".format(quoted(name)))
+    """The mean, kept within the range of the values, so that of a constant is exactly that constant."""
+    return F.expr("least(greatest(avg({0}), min({0})), max({0}))".format(quoted(name)))
 
 
 def _squared_error(coords: Sequence[str]) -> Column:

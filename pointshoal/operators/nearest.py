@@ -209,7 +209,12 @@ def _nearby_tiles(boxes: dict[str, np.ndarray], tile: int, points: np.ndarray, s
     if tile != WHOLE:
         group = np.searchsorted(boxes["tiles"][boxes["starts"][:-1]], tile, side="right") - 1
         own = slice(*boxes["starts"][group : group + 2])
-        tree = BoxTree(boxes["low"][:, own], boxes["high"][:, own])
+        low, high = boxes["low"][:, own], boxes["high"][:, own]
+        tree = BoxTree(low, high)
+        # Every box holds a target, so the far corner of a nearby one caps the radius where the own tile
+        # did poorly. The gap to a box whose corners are swapped is the distance to its far corner.
+        near = tree.nearby(points)
+        sq_radius = np.minimum(sq_radius, squared_gaps(points, points, high[:, near], low[:, near]))
         row, box = np.concatenate([(row, other), *tree.within(points, points, sq_radius)], axis=1)
         other = boxes["tiles"][own][box]
         row, other = row[other != tile], other[other != tile]

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from pointshoal.plans.tasks import Columns, coordinates, per_chunk, values
 
+BLOCK_COORDINATES = 1 << 16
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -38,7 +40,8 @@ def cached_blocks(
         return {"size": [len(rows)], "points": [coordinates(rows, coords).tobytes()], "ids": [ids]}
 
     needed = points.select(*by, *coords, *(["point_id"] if with_ids else []))
-    cached = [per_chunk(needed, by, pack, "size long, points binary, ids binary").persist()]
+    block_rows = max(1, BLOCK_COORDINATES // len(coords))
+    cached = [per_chunk(needed, by, pack, "size long, points binary, ids binary", block_rows).persist()]
     try:
         layout = cached[0].groupBy(F.spark_partition_id()).agg(F.count("size"), F.sum("size")).collect()
         usable_cores = min(points.sparkSession.sparkContext.defaultParallelism, sum(row[1] for row in layout))

@@ -12,13 +12,16 @@ from pointshoal.plans.sizing import broadcast_rows, task_rows
 SALT = "_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, salt: bool = True) -> DataFrame:
     """Join many rows to a table with few rows per key: by broadcast if it is small, else salted.
 
-    The table is read more than once, so it should be stored, pinned or materialized.
+    The table is read more than once, so it should be stored, pinned or materialized. Finding the hot
+    keys reads the rows once more; where no key can be hot, ``salt=False`` saves that.
     """
     if table.isLocal() or table.select().offset(broadcast_rows(rows.sparkSession)).isEmpty():
         return rows.join(F.broadcast(table), list(on), how)
+    if not salt:
+        return rows.join(table, list(on), how)
     rows, table, keys = salt_hot_keys(rows, table, on)
     return rows.join(table, keys, how).drop(SALT)
 

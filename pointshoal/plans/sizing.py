@@ -30,7 +30,7 @@ def broadcast_rows(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, rows: int) -> int:
     """Partitions for a step with costly rows, which Spark would merge into too few by their bytes."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
-    return min(max(1, busy_cores, rows // (4 * task_rows(spark))), MAX_TASKS)
+    return min(max(1, busy_cores, rows // task_rows(spark)), MAX_TASKS)
 
 
 def group_rows(spark: SparkSession, dims: int) -> int:

@@ -79,10 +79,14 @@ WHERE best IS NOT NULL
 
 
 def upsert_point_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the labeled points, merge the feed's new and moved points into them in two loads, and read them back."""
+    """Store the labeled points, merge the feed's new and moved points into them in two loads, and read them back.
+
+    The last load is submitted twice, which changes nothing.
+    """
     model, table = read_finite(spark, data_dir, "representatives"), scratch_path(spark, "labeled_table")
     create_labeled_table(read_finite(spark, data_dir, "points"), model, table)
-    for load_id, messages in enumerate(split_by_arrival(read_table(spark, data_dir, "point_feed"), 2), start=1):
+    loads = list(enumerate(split_by_arrival(read_table(spark, data_dir, "point_feed"), 2), start=1))
+    for load_id, messages in [*loads, loads[-1]]:
         merge_positions(messages, model, table, load_id)
     return read_labeled_table(spark, table)
 

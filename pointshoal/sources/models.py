@@ -12,7 +12,7 @@ from pointshoal.operators.points import finite_points
 
 def save_model(model: DataFrame, path: str) -> None:
     """Write a model to a path that must be new."""
-    model.hint("rebalance").write.parquet(path)
+    (model.coalesce(1) if model.isLocal() else model.hint("rebalance")).write.parquet(path)
 
 
 def load_model(spark: SparkSession, path: str, coords: Sequence[str] = XY) -> DataFrame:

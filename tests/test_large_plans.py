@@ -13,7 +13,12 @@ from pointshoal.operators import kmeans, linkage, merging, neighbors, relabeling
 from pointshoal.operators.ensembles import score_models, with_labels
 from pointshoal.operators.lloyd import lloyd_iterations
 from pointshoal.operators.nearest import nearest_join
-from pointshoal.operators.representative_clustering import RepresentativeSettings, representative_clustering_by_group
+from pointshoal.operators.representative_clustering import (
+    RepresentativeSettings,
+    fit_representatives,
+    representative_clustering_by_group,
+    with_settings,
+)
 from pointshoal.operators.representatives import scattered_points
 from pointshoal.operators.silhouette import silhouette_by_cluster
 from pointshoal.operators.spanning_tree import spanning_tree
@@ -90,8 +95,17 @@ def test_representative_clustering_of_large_groups(spark, limits):
     assert_rows(representative_clustering_by_group(grouped_frame(spark), RepresentativeSettings(), ["g"]), expected)
 
 
-def test_kmeans_in_large_groups(spark, limits):
+def test_sample_of_locations_too_large_for_a_task(spark, limits):
+    limits(task_rows=200)
+    at = np.unique(GROUPS[1] + 0.0, axis=0)
+    model = fit_representatives(with_settings(points_frame(spark, at).drop("point_id"), RepresentativeSettings()))
+    labels, _, reps = brute_force.representatives(at, brute_force.single_linkage(at, 5))
+    assert_rows(model.drop("rep_rank"), zip(labels, *reps.T))
+
+
+def test_kmeans_in_many_large_groups(spark, limits, monkeypatch):
     limits(task_rows=100)
+    monkeypatch.setattr("pointshoal.plans.groups.FEW_GROUPS", 1)
     expected = []
     for (g, at), k in itertools.product(GROUPS.items(), [2, 6]):
         centers = brute_force.lloyd(at, brute_force.digest_start(range(len(at)), at, k), 3)
