@@ -14,6 +14,8 @@ BROADCAST_ROWS_SETTING = "spark.pointshoal.broadcastRows"
 # Larger tables slow down planning when they are part of the plan itself.
 INLINE_ROWS = 5_000
 MIN_TASK_ROWS = 256
+TASK_WAVES = 4
+WAVE_TASK_ROWS = 25_000
 MAX_TASKS = 100_000
 
 
@@ -28,9 +30,14 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
-    """Partitions for a step with costly rows, which Spark would merge into too few by their bytes."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
-    return min(max(1, busy_cores, rows // task_rows(spark)), MAX_TASKS)
+    """Partitions for a step with costly rows, which Spark would merge into too few by their bytes.
+
+    Few rows get one task per core, and more get several, so that uneven groups even out.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    one_wave = min(cores, math.ceil(rows / MIN_TASK_ROWS))
+    more_waves = min(TASK_WAVES * cores, rows // WAVE_TASK_ROWS)
+    return min(max(1, one_wave, more_waves, rows // task_rows(spark)), MAX_TASKS)
 
 
 def group_rows(spark: SparkSession, dims: int) -> int:

@@ -60,6 +60,12 @@ def test_midpoint_merges(at):
     assert merges == brute_force.merge(range(len(at)), at, 1)[2]
 
 
+def test_merging_ends_even_where_distances_overflow():
+    centers = np.array([[1.7e308, 1.6e308, -1.7e308, 0.0], [1.7e308, 1.7e308, 0.0, 1e200]])
+    with np.errstate(over="ignore"):
+        assert np.isfinite([merge.midpoint for merge in midpoint_merges(centers)]).all()
+
+
 @examples
 @given(point_sets(counts=(1, 2, 9, 40)))
 def test_farthest_first(at):
