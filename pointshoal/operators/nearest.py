@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from pointshoal.functions.geometry import XY, double_sql, quoted, squared_distance_sql
 from pointshoal.kernels.arrays import first_at_location
-from pointshoal.kernels.boxes import BoxTree
+from pointshoal.kernels.boxes import BoxTree, squared_gaps
 from pointshoal.kernels.neighbors import NeighborIndex
 from pointshoal.plans.groups import Groups, first_per_group
 from pointshoal.plans.joins import lookup, salt_hot_keys
