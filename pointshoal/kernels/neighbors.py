@@ -15,16 +15,20 @@ from pointshoal.kernels.boxes import BoxTree, compact_leaves, squared_gaps
 INDEX_MIN_TARGETS = 1024
 TREE_MAX_DIMS = 3
 BLOCK_TARGETS = 384
-QUERY_CHUNK = 1 << 14
+# A block's box is tested along only the axes in which the points spread most.
 BOX_TEST_AXES = 6
-# Entries of the score matrix that a scan fills at a time, chosen to stay in the processor's cache.
+# Queries, and entries of a score matrix, handled at a time, chosen to stay in the processor's cache.
+QUERY_CHUNK = 1 << 14
 SCAN_CELLS = 1 << 16
+# Up to this many coordinate differences, a matrix product doesn't pay.
 SMALL_SCAN = 1 << 13
+# Up to this many targets, a score matrix is laid out along the queries.
 FEW_TARGETS = 64
 SMALLEST, EPSILON, LARGEST = sys.float_info.min, sys.float_info.epsilon, sys.float_info.max
 SINGLE_SMALLEST, SINGLE_EPSILON = 2.0**-126, 2.0**-23
 
 Labels = tuple[np.ndarray, np.ndarray]
+Matches = tuple[np.ndarray, np.ndarray]
 
 
 def rough_squared_distances(queries: np.ndarray, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -41,7 +45,7 @@ def rough_squared_distances(queries: np.ndarray, targets: np.ndarray) -> Iterato
         yield rows, scores, 8 * (dims + 3) * EPSILON * (lifted[dims] + weights[:, -1].max()) + SMALLEST
 
 
-def scan_nearest(queries: np.ndarray, targets: np.ndarray, labels: Labels | None = None):
+def scan_nearest(queries: np.ndarray, targets: np.ndarray, labels: Labels | None = None) -> Matches:
     """Each query's nearest target, the lowest position on ties, and the squared distance to it.
 
     A matrix product ranks the targets; the queries that its rounding could have decided are redone
@@ -93,7 +97,9 @@ class NeighborIndex:
         self.targets = np.ascontiguousarray(targets)
         self.slack = slack
 
-    def nearest(self, queries: np.ndarray, labels: Labels | None = None, label_limits: np.ndarray | None = None):
+    def nearest(
+        self, queries: np.ndarray, labels: Labels | None = None, label_limits: np.ndarray | None = None
+    ) -> Matches:
         """Return each query's nearest target and the squared distance to it.
 
         ``label_limits`` says that only the closest pair of each query label matters, and only up to

@@ -20,7 +20,7 @@ from pointshoal.plans.blocks import cached_blocks, unpack_points
 from pointshoal.plans.groups import Groups
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.numbering import top_rows
-from pointshoal.plans.sizing import pin, task_rows
+from pointshoal.plans.sizing import BROADCAST_ROWS_SETTING, broadcast_rows, pin, task_rows
 from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_chunk, per_group, values
 
 STARTS = ("spread", "random", "digest")
@@ -45,6 +45,8 @@ def kmeans(
     """
     if start not in STARTS or max_iter < 1 or min(ks, default=0) < 1:
         raise ValueError(f"k-means needs a start out of {STARTS}, and max_iter and every k of at least 1.")
+    if sum(ks) > broadcast_rows(points.sparkSession):
+        raise ValueError(f"Every task needs all {sum(ks)} centers, which is more than {BROADCAST_ROWS_SETTING} allows.")
     with cached_blocks(points, coords) as blocks:
         if start == "digest":
             first = digest_start(points, max(ks), coords, seed)

@@ -17,10 +17,7 @@ def pytest_addoption(parser):
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        # These three suit thousands of tiny jobs.
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that dates don't depend on the session.

@@ -118,6 +118,7 @@ def test_strict_validation_fails_on_a_bad_value(spark, bad):
         lambda points: sample_points(points, 0),
         lambda points: single_linkage(points, 0),
         lambda points: kmeans(points, [0]),
+        lambda points: kmeans(points, [10**6]),
         lambda points: kmeans(points, [2], start="best"),
         lambda points: merging.merge_centers(points, 0),
         lambda points: representatives.scattered_points(points, 0),
