@@ -14,7 +14,8 @@ from pointshoal.jobs.refinement import refine_centers
 from pointshoal.operators import linkage
 from pointshoal.operators.points import finite_points
 from pointshoal.session import get_session
-from pointshoal.sources.models import load_model, save_table
+from pointshoal.sources.models import load_model
+from pointshoal.sources.tables import save_table
 from pointshoal.sources.text import read_lines
 from pointshoal.streaming.files import ingest_summary, start_file_ingest
 
@@ -31,12 +32,14 @@ def representatives(
     strict: bool = True,
 ) -> DataFrame:
     """Cluster a folder of point files by representatives, and report centroids and squared error."""
-    return clustering.run_representative_clustering(spark, folder, output, n_reps, k, fraction, strict=strict)
+    report = clustering.run_representative_clustering(spark, folder, output, n_reps, k, fraction, strict=strict)
+    return report.orderBy("cluster_id")
 
 
 def overcluster(spark: SparkSession, folder: str, output: str, k: int = 5, strict: bool = True) -> DataFrame:
     """Fit five times k centers to a folder of point files, and merge them down to k."""
-    return clustering.run_overcluster_merge(spark, folder, output, k, strict=strict).where("stage = 'merged'")
+    report = clustering.run_overcluster_merge(spark, folder, output, k, strict=strict)
+    return report.where("stage = 'merged'").orderBy("cluster_id")
 
 
 def cost_curve(

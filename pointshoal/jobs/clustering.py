@@ -17,7 +17,8 @@ from pointshoal.operators.overclustering import overcluster_and_merge
 from pointshoal.operators.points import sample_points
 from pointshoal.operators.representative_clustering import RepresentativeSettings, fit_representatives, with_settings
 from pointshoal.plans.scratch import materialize
-from pointshoal.sources.models import save_model, save_table
+from pointshoal.sources.models import save_model
+from pointshoal.sources.tables import save_table
 from pointshoal.sources.text import parse_points, read_lines, read_points
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
 from pointshoal.plans.numbering import with_row_number
-from pointshoal.sources.models import save_table
+from pointshoal.sources.tables import save_table
 from pointshoal.sources.text import parse_lines, parse_points, write_lines
 from pointshoal.sources.versions import Versions
 

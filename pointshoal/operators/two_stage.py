@@ -26,8 +26,8 @@ def two_stage_linkage(
     Null counts as one more source. Returns ``point_id``, ``partial_id``, the lowest id in its part,
     and ``cluster_id``, which numbers the ``k`` final clusters by their lowest id.
     """
-    sourced = points.withColumn("_source", F.to_json(F.array(source)))
-    parts = single_linkage(sourced, partial_k, coords, ["_source"], keep_coords=True)
+    never_null = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("none"))
+    parts = single_linkage(points.withColumn("_source", never_null), partial_k, coords, ["_source"], keep_coords=True)
     parts = materialize(parts.select("point_id", F.col("first_point_id").alias("partial_id"), *coords))
 
     reps = Groups.materialized(scattered_points(parts, n_reps, coords, ["partial_id"]))

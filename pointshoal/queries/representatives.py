@@ -13,8 +13,8 @@ from pointshoal.operators.metrics import center_costs
 from pointshoal.plans.scratch import scratch_path
 from pointshoal.queries.files import export_point_files
 from pointshoal.queries.sql_fragments import SQ_DIST, finite
-from pointshoal.sources.models import load_model, save_model, save_table
-from pointshoal.sources.tables import read_finite, read_table
+from pointshoal.sources.models import load_model, save_model
+from pointshoal.sources.tables import read_finite, read_table, save_table
 
 SETTINGS = clustering.RepresentativeSettings()
 

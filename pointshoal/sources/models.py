@@ -21,9 +21,3 @@ def load_model(spark: SparkSession, path: str, coords: Sequence[str] = XY) -> Da
     if missing := [name for name in ("cluster_id", *coords) if name not in model.columns]:
         raise ValueError(f"The table at {path} is not a model: it lacks {missing}.")
     return finite_points(model, coords).dropna(subset=["cluster_id"])
-
-
-def save_table(result: DataFrame, path: str) -> DataFrame:
-    """Write a result to a path that must be new, and return it as read from there."""
-    result.write.parquet(path)
-    return result.sparkSession.read.schema(result.schema).parquet(path)

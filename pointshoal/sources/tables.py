@@ -1,4 +1,4 @@
-"""The Parquet tables of a data folder, one ``<name>.parquet`` each."""
+"""Parquet tables: those of a data folder, one ``<name>.parquet`` each, and written results."""
 
 from __future__ import annotations
 
@@ -33,3 +33,9 @@ def read_finite(spark: SparkSession, data_dir: str, name: str, *required: str) -
     """A table's rows that have a finite ``x`` and ``y`` and no null in the ``required`` columns."""
     rows = finite_points(read_table(spark, data_dir, name))
     return rows.dropna(subset=required) if required else rows
+
+
+def save_table(result: DataFrame, path: str) -> DataFrame:
+    """Write a result to a path that must be new, and return it as read from there."""
+    result.write.parquet(path)
+    return result.sparkSession.read.schema(result.schema).parquet(path)
