@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, with the scheme and the working folder that Spark would assume."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path, which may hold wildcards."""
     files, location = _locate(spark, pattern)
