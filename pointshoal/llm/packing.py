@@ -10,20 +10,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pointshoal.llm.bin_completion import complete_bins
 from pointshoal.llm.columns import or_empty, private_name
-from pointshoal.llm.tasks import share
+from pointshoal.llm.tasks import map_rows, share
 from pointshoal.llm.tokens import ID_TYPE, Encoder, default_tokenizer_path
 from pointshoal.plans.scratch import materialize_measured
 from pointshoal.plans.sizing import MAX_TASKS
-from pointshoal.plans.tasks import to_arrow
 
 CAPACITY = 2048
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-DOCUMENTS_PER_BATCH = 256
 BASE_STEPS = 20_000
 
 
@@ -36,23 +33,16 @@ def cut_into_pieces(
     A null or empty text is one piece that holds the end id. Repeated rows and null ids are cut like any others.
     """
     encoder = share(docs.sparkSession, Encoder(tokenizer_path or default_tokenizer_path()))
-    schema = to_arrow_schema(StructType.fromDDL(PIECE_SCHEMA))
 
-    def pieces_of(doc_id: int | None, text: str) -> Iterator[tuple]:
-        ids = np.append(encoder.value.encode(text), np.uint32(end_id)).astype(ID_TYPE, copy=False)
-        for piece, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
-            start = max(0, stop - capacity)
-            yield doc_id, piece, start, stop - start, ids[start:stop].tobytes()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), DOCUMENTS_PER_BATCH):
-                rows = batch.slice(first, DOCUMENTS_PER_BATCH).to_pylist()
-                columns = zip(*(piece for row in rows for piece in pieces_of(**row)))
-                yield from to_arrow(dict(zip(schema.names, columns)), schema).to_batches()
+    def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, text in rows:
+            ids = np.append(encoder.value.encode(text), np.uint32(end_id)).astype(ID_TYPE, copy=False)
+            for piece, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
+                start = max(0, stop - capacity)
+                yield doc_id, piece, start, stop - start, ids[start:stop].tobytes()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text"))).toDF("doc_id", "text")
-    return texts.mapInArrow(cut, PIECE_SCHEMA)
+    return map_rows(texts, cut, PIECE_SCHEMA)
 
 
 def pack_pieces(

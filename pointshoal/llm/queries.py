@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from pointshoal.llm.columns import utf8
 from pointshoal.llm.decontamination import contamination
+from pointshoal.llm.html_text import extract_main_text
 from pointshoal.llm.language import fit_language_model, identify_languages
+from pointshoal.llm.licenses import labels_of, scan_licenses
 from pointshoal.llm.line_dedup import dedup_lines
 from pointshoal.llm.packing import cut_into_pieces, pack_pieces
 from pointshoal.llm.postings import PositionalIndex
 from pointshoal.llm.sharding import assign_shards
 from pointshoal.llm.simhash import near_duplicate_groups
+from pointshoal.llm.warc import read_records, write_archives
+from pointshoal.plans.scratch import scratch_path
 
 N_SHARDS = 8
+BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +44,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its menus, adverts, comments and markup."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hex, and the smallest id that it reaches in steps of at most two bits."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
@@ -91,3 +102,26 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sharded = assign_shards(digests, "text_hash", N_SHARDS)
     return sharded.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names. Three base phrases are also counted, and reported even if suppressed."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    base = F.filter("detections", lambda detection: detection["pattern"].isin(*BASE_PHRASES))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("licenses", base["label"])), ",").alias("labels"),
+        "score",
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, storing each payload once, and report the records as they are read back through the index."""
+    folder = scratch_path(spark, "warc")
+    records = read_records(write_archives(read_corpus_table(spark, data_dir, "pages"), folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
+
+from pointshoal.plans.tasks import to_arrow
+
+ROWS_AT_ONCE = 256
 
 
 def per_value(function: Callable, value: Column, returns: str) -> Column:
@@ -24,6 +29,23 @@ def per_value(function: Callable, value: Column, returns: str) -> Column:
     return F.arrow_udf(apply, data_type)(value)
 
 
+def map_rows(df: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through a generator of rows. Only a few are Python objects at any time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                yield from zip(*(column.to_pylist() for column in batch.slice(first, ROWS_AT_ONCE).columns))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = step(rows_of(batches))
+        while rows := list(itertools.islice(results, ROWS_AT_ONCE)):
+            yield from to_arrow(dict(zip(arrow_schema.names, zip(*rows))), arrow_schema).to_batches()
+
+    return df.mapInArrow(apply, schema)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of fixed size together with its code. Each Python worker unpacks it once."""
     return spark.sparkContext.broadcast(_WithCode(model))
