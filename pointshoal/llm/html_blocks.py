@@ -37,6 +37,7 @@ STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Python refuses to read a number of thousands of digits, and eight are already more than any character has.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 MIN_CONTENT_SHARE = 0.25
 
 
@@ -138,8 +139,13 @@ class _BlockParser(HTMLParser):
             if self.open[-1].link:
                 self.linked_chars += len("".join(data.split()))
 
+    def parse_marked_section(self, start, report=True):
+        """Browsers take ``<![...>`` for a comment, where the base class raises an error."""
+        return self.parse_bogus_comment(start, report)
+
     def close(self):
-        HTMLParser.close(self)
+        if not UNFINISHED_MARKUP.match(self.rawdata):
+            HTMLParser.close(self)
         self._end_block()
 
     def _end_block(self) -> None:

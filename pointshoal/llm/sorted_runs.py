@@ -43,6 +43,12 @@ class SortedRuns:
         manifest = self._manifests.latest() if batch_id is None else self._manifests.latest(batch_id)
         return [] if manifest is None else [Run(*row[1:]) for row in sorted(manifest.collect())]
 
+    def unseen(self, rows: DataFrame, runs: list[Run] | None = None) -> DataFrame:
+        """The rows whose ``hash`` is in none of the runs, by default the current ones."""
+        for run in self.runs() if runs is None else runs:
+            rows = rows.join(self._read(run).hint("merge"), "hash", "left_anti")
+        return rows
+
     def add(self, batch_id: int, entries: DataFrame) -> DataFrame:
         """Store and return those of a batch's entries, distinct by ``hash``, that no earlier batch had.
 
@@ -53,9 +59,7 @@ class SortedRuns:
         if batch_id < (self._manifests.last_number() or 0):
             raise ValueError(f"Batch {batch_id} comes after a batch with a higher id.")
         runs = self._compacted(self.runs())
-        for run in runs:
-            entries = entries.join(self._read(run).hint("merge"), "hash", "left_anti")
-        runs.append(self._write(entries, 0, runs[0].buckets if runs else self.buckets))
+        runs.append(self._write(self.unseen(entries, runs), 0, runs[0].buckets if runs else self.buckets))
         listed = [(age, *run) for age, run in enumerate(runs)]
         manifest = inline_rows(self.spark, listed, "age int, name string, level int, buckets int")
         self._manifests.save(batch_id, manifest.coalesce(1))
