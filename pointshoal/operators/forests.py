@@ -9,6 +9,7 @@ clusters are found by following links to their roots.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pointshoal.kernels.forests import find_roots, link_forest
 from pointshoal.plans.groups import Groups, first_per_group, union_all
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.scratch import materialize, materialize_measured
+from pointshoal.plans.scratch import materialize, materialize_measured, materialize_step, release
 from pointshoal.plans.sizing import task_rows
 from pointshoal.plans.tasks import Columns, per_group, values
 
@@ -38,15 +39,17 @@ def minimum_forest(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     resulting trees become single nodes, which at least halves the nodes.
     """
     limit = EDGES_PER_TASK_ROW * task_rows(edges.sparkSession)
+    edges, measured = materialize_measured(edges.select(*by, *EDGE_COLUMNS))
     forests = []
     while True:
-        light, heavy = Groups.materialized(edges.select(*by, *EDGE_COLUMNS), by).split(limit)
-        if light is not None:
-            forests.append(per_group(light, by, _forest_in_task, EDGE_SCHEMA))
+        light, heavy = Groups(edges, by, measured["rows"]).split(limit)
+        finished = [] if light is None else [per_group(light, by, _forest_in_task, EDGE_SCHEMA)]
         if heavy is None:
-            return union_all(forests)
-        forests.append(materialize(_lightest_links(heavy.df, by)))
-        edges = _edges_between_roots(heavy.df, materialize(link_to_roots(forests[-1], by)), by)
+            return union_all(forests + finished)
+        forests += map(materialize, [*finished, _lightest_links(heavy.df, by)])
+        previous = edges
+        edges, measured = materialize_step(edges.sparkSession, partial(_edges_between_roots, heavy.df, forests[-1], by))
+        release(previous)
 
 
 def link_to_roots(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -90,8 +93,9 @@ def _lightest_links(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return first_per_group(lightest, [*by, "left_id", "right_id"], ["parent_id"])
 
 
-def _edges_between_roots(edges: DataFrame, roots: DataFrame, by: Sequence[str]) -> DataFrame:
+def _edges_between_roots(edges: DataFrame, links: DataFrame, by: Sequence[str]) -> DataFrame:
     """Move both ends of every edge to their roots, and keep the lightest edge between two roots."""
+    roots = materialize(link_to_roots(links, by))
     moved = materialize(replace_by_parent(edges, "point_id", roots, by))
     moved = replace_by_parent(moved, "parent_id", roots, by).where("point_id != parent_id")
     ends = {"point_id": F.least("point_id", "parent_id"), "parent_id": F.greatest("point_id", "parent_id")}
@@ -100,9 +104,14 @@ def _edges_between_roots(edges: DataFrame, roots: DataFrame, by: Sequence[str])
 
 def _jump_to_roots(links: DataFrame, by: Sequence[str]) -> DataFrame:
     """Replace parents by grandparents until nothing changes, which halves the depth each time."""
+
+    def jump() -> DataFrame:
+        return replace_by_parent(links.withColumn("_before", F.col("parent_id")), "parent_id", links, by)
+
+    stored = []
     while True:
-        jumped = replace_by_parent(links.withColumn("_before", F.col("parent_id")), "parent_id", links, by)
-        jumped, measured = materialize_measured(jumped, moved=F.count_if(F.col("parent_id") != F.col("_before")))
-        links = jumped.drop("_before")
+        jumped, measured = materialize_step(links.sparkSession, jump, moved=F.expr("count_if(parent_id != _before)"))
+        release(*stored)
+        links, stored = jumped.drop("_before"), [jumped]
         if not measured["moved"]:
             return links

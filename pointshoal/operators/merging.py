@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pointshoal.operators.neighbors import nearest_neighbors
 from pointshoal.plans.groups import SIZE, Groups, union_all
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.numbering import top_rows, with_number_in_group, with_row_number
-from pointshoal.plans.scratch import materialize
+from pointshoal.plans.scratch import materialize, materialize_step, release
 from pointshoal.plans.sizing import collect_model, pin, task_rows
 from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_chunk, per_group, values
 
@@ -61,19 +62,27 @@ def merge_centers(
         steps = min(max(len(rows) - k, 0), most - rows["_done"][0].as_py())
         return _merge_table(rows, coords, itertools.islice(midpoint_merges(coordinates(rows, coords)), steps))
 
-    groups = Groups(centers.select(*by, "cluster_id", *coords, F.lit(0).alias("_done")), by)
-    parts = []
+    def advance(heavy: Groups, parts: list[DataFrame]) -> DataFrame:
+        """The rows that are settled after one more batch, and with ``_done`` the centers that are not."""
+        rows = heavy.with_sizes().withColumn("_allowed", F.least(F.col(SIZE) - k, most - F.col("_done")))
+        made, remaining = _merge_closest_batch(materialize(rows.where("_allowed > 0")), coords, by, limit)
+        left_over = rows.where("_allowed <= 0").select(*by, "cluster_id", F.expr("cluster_id AS survivor_id"), *coords)
+        settled = union_all([*parts, made.unionByName(left_over, allowMissingColumns=True)])
+        return settled.unionByName(remaining, allowMissingColumns=True)
+
+    state = centers.select(*by, "cluster_id", *coords, F.lit(0).alias("_done"))
+    groups, parts = Groups(state, by), []
     while True:
         light, heavy = groups.split(limit)
         if light is not None:
             parts.append(per_group(light, by, finish_in_task, schema))
         if heavy is None:
             break
-        rows = heavy.with_sizes().withColumn("_allowed", F.least(F.col(SIZE) - k, most - F.col("_done")))
-        made, remaining = _merge_closest_batch(materialize(rows.where("_allowed > 0")), coords, by, limit)
-        left_over = rows.where("_allowed <= 0").select(*by, "cluster_id", F.expr("cluster_id AS survivor_id"), *coords)
-        parts = [materialize(union_all([*parts, made.unionByName(left_over, allowMissingColumns=True)]))]
-        groups = Groups.materialized(remaining, by)
+        previous = state
+        state, measured = materialize_step(centers.sparkSession, partial(advance, heavy, parts), open=F.count("_done"))
+        release(previous)
+        parts = [state.where("_done IS NULL").drop("_done")]
+        groups = Groups(state.where("_done IS NOT NULL").select(*groups.df.columns), by, measured["open"])
     if len(parts) == 1:
         return parts[0]
     merged = materialize(union_all(parts))

@@ -42,8 +42,10 @@ def salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple
         return side.join(F.broadcast(spark.createDataFrame(hottest)), list(on), "left").select(*side.columns, salt)
 
     count = F.coalesce("_salts", F.lit(1))
+    # The partition parts equal rows and, unlike a row's position in it, is the same when a task runs again.
+    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
     return (
-        salted(rows, F.pmod(F.xxhash64(*rows.columns), count).cast("int").alias(SALT)),
+        salted(rows, F.pmod(draw, count).cast("int").alias(SALT)),
         salted(table, F.explode(F.sequence(F.lit(0), count - 1)).alias(SALT)),
         [*on, SALT],
     )

@@ -7,21 +7,42 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pointshoal.sources.filesystem import create_temporary_folder
+from pointshoal.sources.filesystem import create_temporary_folder, remove_own_folder
 
 _folder_by_application: dict[str, str] = {}
+_path_by_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_paths_in_scope: ContextVar[list[str]] = ContextVar("paths_in_scope")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path in shared storage, which lasts until the application ends."""
+    """A new path in shared storage, which lasts until the application or the enclosing ``scratch_scope`` ends."""
     application = spark.sparkContext.applicationId
     if application not in _folder_by_application:
         _folder_by_application[application] = create_temporary_folder(spark, checkpoint_root(spark), "pointshoal")
-    return f"{_folder_by_application[application]}/{name}-{uuid.uuid4().hex}"
+    path = f"{_folder_by_application[application]}/{name}-{uuid.uuid4().hex}"
+    _paths_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a ``with`` statement, the scratch paths that this thread made within it."""
+    paths: list[str] = []
+    token = _paths_in_scope.set(paths)
+    try:
+        yield
+    finally:
+        _paths_in_scope.reset(token)
+        for path in paths:
+            remove_own_folder(spark, path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,14 +59,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and return it as read from shared storage."""
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_path(df.sparkSession, "table"))
 
 
 def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Materialize, and take the row count (``rows``) and any other aggregates on the way."""
-    observation = Observation()
-    aggregates = {"rows": F.count(F.lit(1)), **aggregates}
-    table = materialize(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return table, observation.get
+    return materialize_step(df.sparkSession, lambda: df, **aggregates)
+
+
+def materialize_step(
+    spark: SparkSession, step: Callable[[], DataFrame], **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Like ``materialize_measured`` for the result of ``step``, whose own scratch tables are removed afterwards."""
+    path, observation = scratch_path(spark, "table"), Observation()
+    measures = (value.alias(name) for name, value in {"rows": F.count(F.lit(1)), **aggregates}.items())
+    with scratch_scope(spark):
+        return _store(step().observe(observation, *measures), path), observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove materialized tables that no plan will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _path_by_table:
+            remove_own_folder(table.sparkSession, _path_by_table.pop(table))
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _path_by_table[table] = path
+    return table

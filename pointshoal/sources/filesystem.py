@@ -44,3 +44,9 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     files.mkdirs(location)
     files.deleteOnExit(location)
     return folder
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application made inside one of its temporary folders."""
+    files, location = _locate(spark, folder)
+    files.delete(location, True)

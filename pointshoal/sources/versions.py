@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointshoal.sources.filesystem import any_match, create_marker, names_from_last
 
+# Markers are filed under their number without these last digits, so that no listing grows with the history.
+SHELF_DIGITS = 3
+
 
 class Versions:
     """A folder of results numbered by iteration, load or micro-batch.
@@ -25,7 +28,7 @@ class Versions:
         self.folder = folder
 
     def __contains__(self, number: int) -> bool:
-        return any_match(self.spark, f"{self.folder}/_published/{number:019d}-*")
+        return any_match(self.spark, f"{self._shelf(number)}/{number:019d}-*")
 
     def last_number(self) -> int | None:
         """The highest published number; None if there is none."""
@@ -38,7 +41,7 @@ class Versions:
         if number not in self:
             name = f"{number:019d}-{uuid.uuid4().hex}"
             result.write.parquet(f"{self.folder}/{name}")
-            create_marker(self.spark, f"{self.folder}/_published/{name}")
+            create_marker(self.spark, f"{self._shelf(number)}/{name}")
 
     def save_batch(self, batch_id: int, batch: DataFrame) -> None:
         """Save a micro-batch. A repeated one is still computed, because only that updates the query's state."""
@@ -56,10 +59,22 @@ class Versions:
         paths = list(itertools.islice((path for number, path in self._from_last() if number <= up_to), count))
         return self.spark.read.parquet(*paths) if paths else None
 
-    def all(self) -> DataFrame | None:
-        """The rows of all results; None if there are none."""
-        return self.latest(count=None)
+    def all(self, after: int = -1) -> DataFrame | None:
+        """The rows of all results, or of those with a number above ``after``; None if there are none."""
+        paths = [path for _, path in self._after(after)]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def count(self, after: int = -1) -> int:
+        """How many results have a number above ``after``."""
+        return sum(1 for _ in self._after(after))
+
+    def _after(self, number: int) -> Iterator[tuple[int, str]]:
+        return itertools.takewhile(lambda version: version[0] > number, self._from_last())
 
     def _from_last(self) -> Iterator[tuple[int, str]]:
-        names = names_from_last(self.spark, f"{self.folder}/_published/[0-9]*")
-        return ((int(name.split("-")[0]), f"{self.folder}/{name}") for name in names)
+        for shelf in names_from_last(self.spark, f"{self.folder}/_published/[0-9]*"):
+            for name in names_from_last(self.spark, f"{self.folder}/_published/{shelf}/[0-9]*"):
+                yield int(name.split("-")[0]), f"{self.folder}/{name}"
+
+    def _shelf(self, number: int) -> str:
+        return f"{self.folder}/_published/{number:019d}"[:-SHELF_DIGITS]
