@@ -1,11 +1,14 @@
 """Folders of headerless ``x,y`` text files.
 
 A folder holds either plain files or, so that many tasks can write a large one, a subfolder
-``file_name=<name>`` of numbered parts for each. Files are split by size when read, never loaded whole.
+``file_name=<name>`` of numbered parts for each. A name that is not short and plain is spelled in
+base 64 there, and runs on in the names of its parts. Files are split by size when read, never loaded whole.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,11 +18,18 @@ from pointshoal.functions.parsing import leading_text, line_fault, parse_number,
 from pointshoal.operators.points import require
 from pointshoal.plans.numbering import with_number_in_group, with_row_number
 from pointshoal.plans.scratch import materialize
-from pointshoal.sources.filesystem import any_match
+from pointshoal.sources.filesystem import any_match, names_from_last
 
 BLOCK_LINES = 1 << 12
 PART_LINES = 1 << 22
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+PLAIN_NAME = r"^[A-Za-z0-9][A-Za-z0-9 ._()-]{0,199}\z"
+ENCODED = "~"
+# Two folder names of at most 255 bytes each carry this much of a file's name, 359 bytes in all.
+NAME_CHARS = 240
+PART_DIGITS = 9
+# What writers leave beside their data: job markers, checksums and unfinished files.
+MARKER = re.compile(r"_(SUCCESS|temporary|spark_metadata|(started|committed)_\w+)|.*\.(crc|tmp)|\.DS_Store")
 
 
 def read_lines(spark: SparkSession, folder: str, *, numbered: bool = False) -> DataFrame:
@@ -33,9 +43,9 @@ def read_lines(spark: SparkSession, folder: str, *, numbered: bool = False) -> D
     return lines.select("file_name", (F.col("_index") + 1).alias("line_no"), "line_text")
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int) -> DataFrame:
     """The lines of the files that appear in a folder, as a stream. An empty folder is watched for plain files."""
-    return _scan(spark, spark.readStream, folder)
+    return _scan(spark, spark.readStream.option("maxBytesPerTrigger", bytes_per_batch), folder)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -55,7 +65,7 @@ def parse_points(lines: DataFrame, *, strict: bool = True) -> DataFrame:
 
 
 def read_points(spark: SparkSession, folder: str, *, strict: bool = True) -> DataFrame:
-    """The points of a folder: ``file_name``, ``x`` and ``y``."""
+    """The points of a folder: ``file_name``, ``x`` and ``y``. A byte order mark may open a plain file."""
     return parse_points(read_lines(spark, folder), strict=strict).drop("line_text")
 
 
@@ -68,8 +78,9 @@ def write_lines(lines: DataFrame, folder: str, *, part_lines: int = PART_LINES,
     blocks = lines.groupBy("file_name", F.expr(f"line_no div {BLOCK_LINES} AS block")).agg(
         F.array_join(in_order["line_text"], "\n").alias("text")
     )
-    part = F.format_string("%09d", F.expr(f"block div {max(1, part_lines // BLOCK_LINES)}"))
-    blocks = blocks.withColumns({"file_name": F.url_encode("file_name"), "part": part})
+    name, number = _folder_name(F.col("file_name")), F.expr(f"block div {max(1, part_lines // BLOCK_LINES)}")
+    part = F.format_string(f"%0{PART_DIGITS}d%s", number, F.substring(name, NAME_CHARS + 1, NAME_CHARS))
+    blocks = blocks.withColumns({"file_name": F.substring(name, 1, NAME_CHARS), "part": part})
     # A reader drops a byte order mark at the start of a file, so one that is part of the text needs a second.
     opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("block")) == 1
     mark = F.when(opens_part & F.col("text").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
@@ -83,11 +94,23 @@ def write_labeled_lines(labeled: DataFrame, folder: str) -> None:
     lines.hint("rebalance", "cluster_id").write.partitionBy("cluster_id").text(folder)
 
 
+def _folder_name(name: Column) -> Column:
+    encoded = F.concat(F.lit(ENCODED), F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_"))
+    too_long = F.raise_error(F.format_string("No file can have so long a name: %s", name))
+    return F.when(name.rlike(PLAIN_NAME), name).when(F.length(encoded) <= 2 * NAME_CHARS, encoded).otherwise(too_long)
+
+
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, *more: Column) -> DataFrame:
     """Only a line feed ends a line; a carriage return is padding."""
+    hidden = next((name for name in names_from_last(spark, f"{folder}/[_.]*") if not MARKER.fullmatch(name)), None)
+    if hidden:
+        raise ValueError(f"Spark would skip {hidden} in {folder} because of its first character. Rename or move it.")
     if any_match(spark, f"{folder}/file_name=*"):
-        reader, escaped = reader.schema("value string, file_name string, part string"), F.col("file_name")
+        reader, stored = reader.schema("value string, file_name string, part string"), F.col("file_name")
+        encoded = F.concat(F.substring(stored, 2, NAME_CHARS), F.substring("part", PART_DIGITS + 1, NAME_CHARS))
+        name = F.when(stored.startswith(ENCODED), F.unbase64(F.translate(encoded, "-_", "+/")).cast("string"))
     else:
-        escaped = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    name = F.when(escaped.contains("%") | escaped.contains("+"), F.url_decode(escaped)).otherwise(escaped)
-    return reader.text(folder, lineSep="\n").select(name.alias("file_name"), F.col("value").alias("line_text"), *more)
+        stored = F.col("_metadata.file_name")
+        name = F.when(stored.contains("%"), F.url_decode(F.replace(stored, F.lit("+"), F.lit("%2B"))))
+    columns = name.otherwise(stored).alias("file_name"), F.col("value").alias("line_text")
+    return reader.text(folder, lineSep="\n").select(*columns, *more)

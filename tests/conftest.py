@@ -30,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def stored_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
 
 

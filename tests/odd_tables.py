@@ -40,6 +40,7 @@ BAD_LINES = [
 ]
 UNUSUAL_LINES = ["5.,.5e3", " +1E+1 ,\t-2\r", "7,8,a note, with commas", "\x001,2\x1f", "1e-999,-0", "007,8.50"]
 FILE_NAMES = ["big.txt", "Z (resent).csv", "_hidden", ".dot", "a+b %41=c:d*?.gz", "ünï😀.txt", "～", "007"]
+FILE_NAMES += ["μετρήσεις σημείων Θεσσαλονίκης.txt", "点" * 85]
 
 
 def write(folder, rows_by_table):

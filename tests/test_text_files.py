@@ -1,10 +1,11 @@
 import itertools
+import random
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from pointshoal.jobs import ingest
-from pointshoal.jobs.clustering import sample_lines
+from pointshoal.jobs.clustering import run_representative_clustering, sample_lines
 from pointshoal.sources import text
 from tests import brute_force
 from tests.odd_tables import BAD_LINES, FILE_NAMES, UNUSUAL_LINES
@@ -67,3 +68,39 @@ def test_loading_again_gives_the_same_ids(spark, tmp_path):
     first = ingest.load_points(frame(spark, ODD_LINES, LINES), str(tmp_path)).collect()
     for load_id in (0, 1):
         assert_rows(ingest.load_points(frame(spark, ODD_LINES[::-1], LINES, 5), str(tmp_path), load_id), first)
+
+
+def test_any_name_that_a_file_can_have_comes_back(spark, tmp_path):
+    names = ["", "~YQ", "__HIVE_DEFAULT_PARTITION__", "ends with ", "a\n", "a" * 255, "%" * 255, "λ" * 127]
+    lines = [(name, n, "1,2") for name in names for n in (1, 2)]
+    text.write_lines(frame(spark, lines, LINES), f"{tmp_path}/files")
+    assert_rows(text.read_lines(spark, f"{tmp_path}/files", numbered=True), lines)
+
+
+@pytest.mark.parametrize("name", ["_b.txt", ".b"])
+def test_a_file_that_spark_would_skip_is_refused_by_name(spark, tmp_path, name):
+    for harmless in ("a.txt", "_SUCCESS", ".other.crc"):
+        (tmp_path / harmless).write_text("1,2\n")
+    assert text.read_points(spark, str(tmp_path)).count() == 1
+    (tmp_path / name).write_text("3,4\n")
+    with pytest.raises(ValueError, match=f"skip {name} in"):
+        text.read_points(spark, str(tmp_path), strict=False)
+
+
+def test_only_the_byte_order_mark_that_opens_a_plain_file_is_ignored(spark, tmp_path):
+    (tmp_path / "a.txt").write_text(f"{text.BYTE_ORDER_MARK}5,6\n{text.BYTE_ORDER_MARK}7,8\n", encoding="utf-8")
+    assert_rows(text.read_points(spark, str(tmp_path), strict=False), [("a.txt", 5.0, 6.0)])
+
+
+def test_plain_and_laid_out_folders_give_the_same_report(spark, tmp_path):
+    rng, plain = random.Random(0), tmp_path / "plain"
+    plain.mkdir()
+    for name in ("a.txt", "b+c %41.txt"):
+        (plain / name).write_text("".join(f"{rng.gauss(n % 3 * 20, 1)},{rng.random()}\n" for n in range(300)))
+    text.write_lines(text.read_lines(spark, str(plain), numbered=True), f"{tmp_path}/laid_out")
+    reports = [
+        run_representative_clustering(spark, f"{tmp_path}/{name}", f"{tmp_path}/out_{name}", k=3, fraction=0.2)
+        for name in ("plain", "laid_out")
+    ]
+    assert [row.n for row in reports[0].collect()] == [200] * 3
+    assert_rows(*reports)
