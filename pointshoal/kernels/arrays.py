@@ -41,11 +41,11 @@ def distinct_points(points: np.ndarray) -> np.ndarray:
     return points.take(np.unique(first_at_location(points)), axis=1)
 
 
-def location_draws(points: np.ndarray, seed: list[int]) -> np.ndarray:
-    """A number in (0, 1] for each point that depends only on the seed and the point's location."""
-    mixed = np.zeros(points.shape[1], dtype=np.uint64)
-    keys = np.random.default_rng(seed).integers(1 << 64, size=(len(points), 3), dtype=np.uint64) | np.uint64(1)
-    for bits, (offset, *factors) in zip((points + 0.0).view(np.uint64), keys):
+def keyed_draws(keys: np.ndarray, seed: list[int]) -> np.ndarray:
+    """A number in (0, 1] for each column of 64-bit ``keys`` that depends only on the seed and that column."""
+    mixed = np.zeros(keys.shape[1], dtype=np.uint64)
+    mixers = np.random.default_rng(seed).integers(1 << 64, size=(len(keys), 3), dtype=np.uint64) | np.uint64(1)
+    for bits, (offset, *factors) in zip(keys.view(np.uint64), mixers):
         mixed = (mixed ^ bits) + offset
         for factor in factors:
             mixed = (mixed ^ mixed >> 32) * factor

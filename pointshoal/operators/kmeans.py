@@ -15,7 +15,7 @@ from pointshoal.kernels.arrays import distinct_points
 from pointshoal.kernels.centers import moved_centers, sums_at
 from pointshoal.operators.lloyd import lloyd_iterations
 from pointshoal.operators.nearest import nearest_join
-from pointshoal.operators.starts import digest_start, random_starts, spread_starts
+from pointshoal.operators.starts import digest_start, random_rows, spread_starts
 from pointshoal.plans.blocks import cached_blocks, unpack_points
 from pointshoal.plans.groups import Groups
 from pointshoal.plans.joins import lookup
@@ -31,28 +31,33 @@ def kmeans(
     ks: Sequence[int],
     coords: Sequence[str] = XY,
     *,
-    start: str = "spread",
+    start: str | Sequence[pa.Table] = "spread",
     seed: int = 1,
     max_iter: int = 20,
     tolerance: float = 1e-4,
 ) -> DataFrame:
     """Fit one model for each entry of ``ks``; a repeated entry is a restart.
 
-    ``start`` is ``spread`` (scalable k-means++), ``random`` or ``digest`` (the first distinct
-    locations by the digest of ``point_id``). A model has fewer than k centers only if there are fewer
-    locations. Returns ``model``, the position in ``ks``, ``k``, ``iterations``, ``cluster_id`` and the
-    coordinates. Ids follow the coordinates, but after a ``digest`` start its order.
+    ``start`` is ``spread`` (scalable k-means++), ``random`` (k rows), ``digest`` (the first distinct
+    locations by the digest of ``point_id``), or the rows to start each model from. A model has fewer than
+    k centers only if there are fewer locations, or starting rows coincide. Returns ``model``, the position
+    in ``ks``, ``k``, ``iterations``, ``cluster_id`` and the coordinates. Ids follow the coordinates, but
+    after a ``digest`` start its order.
     """
-    if start not in STARTS or max_iter < 1 or min(ks, default=0) < 1:
+    if isinstance(start, str) and start not in STARTS or max_iter < 1 or min(ks, default=0) < 1:
         raise ValueError(f"k-means needs a start out of {STARTS}, and max_iter and every k of at least 1.")
     if sum(ks) > broadcast_rows(points.sparkSession):
         raise ValueError(f"Every task needs all {sum(ks)} centers, which is more than {BROADCAST_ROWS_SETTING} allows.")
-    with cached_blocks(points, coords) as blocks:
-        if start == "digest":
+    ids = "point_id" if start == "spread" and "point_id" in points.columns else None
+    with cached_blocks(points, coords, ids=ids) as blocks:
+        if start == "spread":
+            starts = spread_starts(points, blocks, ks, seed)
+        elif start == "digest":
             first = digest_start(points, max(ks), coords, seed)
             starts = [first[:, :k] for k in ks]
         else:
-            starts = (spread_starts if start == "spread" else random_starts)(blocks, ks, seed)
+            drawn = random_rows(points, ks, coords, seed) if start == "random" else start
+            starts = [distinct_points(coordinates(rows, coords)) for rows in drawn]
         fits = {step.model: step for step in lloyd_iterations(blocks, starts, max_iter, tolerance)}
     rows = [
         (model, ks[model], fit.number, cluster_id, *center)

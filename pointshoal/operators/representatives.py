@@ -103,7 +103,7 @@ def _scatter_across_tasks(points: DataFrame, count: int, coords: Sequence[str],
         before = rivals.filter(rivals["_place"].is_null()).sort_by("rank")
         return {"guess": [picks.to_pylist()], "settled": [before["point_id"].equals(picks["point_id"])]}
 
-    with cached_blocks(points, coords, by, with_ids=True) as blocks:
+    with cached_blocks(points, coords, by, ids="point_id") as blocks:
         picks, challenged = None, blocks.df
         while True:
             offered = per_chunk(challenged, by, lambda block: _rivals(block, count, coords), _rival_schema(coords), 1)

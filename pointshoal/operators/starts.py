@@ -1,20 +1,26 @@
-"""Starting centers for k-means. Each way gives the same centers however the table is split."""
+"""Starting centers for k-means. Each way gives the same centers however the table is split.
+
+Every row has its own chance, so a location counts as often as it is repeated. Rows draw by their ``point_id``.
+Those without one are first counted by location, which takes a shuffle.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.draws import draw_digest
-from pointshoal.kernels.arrays import distinct_points, location_draws, squared_distances, sums_per_key
+from pointshoal.functions.draws import draw_digest, quick_draw
+from pointshoal.kernels.arrays import distinct_points, first_at_location, keyed_draws, squared_distances, sums_per_key
 from pointshoal.kernels.centers import sums_at
 from pointshoal.kernels.neighbors import NeighborIndex, scan_nearest
-from pointshoal.plans.blocks import Blocks, unpack_points
-from pointshoal.plans.tasks import Columns, coordinates, doubles, per_chunk, sum_over_chunks
+from pointshoal.plans.blocks import Blocks, cached_blocks, unpack_ids, unpack_points
+from pointshoal.plans.groups import union_all
+from pointshoal.plans.tasks import Columns, coordinates, doubles, per_chunk, sum_over_chunks, values
 
 DRAWING_PASSES = 4
 CANDIDATES_PER_CENTER = 4
@@ -38,24 +44,47 @@ def digest_start(points: DataFrame, k: int, coords: Sequence[str], seed: int) ->
         remaining = remaining.join(F.broadcast(points.sparkSession.createDataFrame(first)), list(coords), "left_anti")
 
 
-def random_starts(blocks: Blocks, ks: Sequence[int], seed: int) -> list[np.ndarray]:
-    """For each k its own draw of k random locations, or all if there are fewer."""
-    pool = _draw_locations(blocks, sum(ks), [seed])
-    return [np.roll(pool, -offset, axis=1)[:, :k] for k, offset in zip(ks, np.cumsum([0, *ks]))]
-
-
-def spread_starts(blocks: Blocks, ks: Sequence[int], seed: int) -> list[np.ndarray]:
+def random_rows(points: DataFrame, ks: Sequence[int], coords: Sequence[str], seed: int) -> list[pa.Table]:
+    """For each k an independent draw of k different rows, or of all if there are fewer, in the order drawn."""
+    if "point_id" in points.columns:
+        urn, key = points.select("point_id", *coords, F.lit(1).alias("count")), ["point_id"]
+    else:
+        urn, key = points.groupBy(*coords).count(), coords
+    clock = (-F.log(quick_draw(seed, "_draw", *key)) / F.col("count")).alias("_clock")
+    draws = (
+        urn.withColumn("_draw", F.lit(draw)).select("*", clock).orderBy("_clock", *key).limit(k)
+        for draw, k in enumerate(ks)
+    )
+    drawn = union_all(draws).toArrow().sort_by("_clock")
+    return [
+        _earliest_copies(drawn.filter(values(drawn, "_draw") == draw), k, np.random.default_rng([seed, draw]))
+        for draw, k in enumerate(ks)
+    ]
+
+
+def _earliest_copies(locations: pa.Table, k: int, random: np.random.Generator) -> pa.Table:
+    """A location's clock is the earliest among its rows. Let its other rows ring too, and take the first k of all."""
+    rings = []
+    for place, (clock, count) in enumerate(zip(values(locations, "_clock"), values(locations, "count"))):
+        waits = random.exponential(1 / (count - np.arange(1, min(count, k - place))))
+        rings += [(later, place) for later in clock + np.cumsum([0, *waits])]
+    return locations.take(pa.array([place for _, place in sorted(rings)[:k]], pa.int64()))
+
+
+def spread_starts(points: DataFrame, blocks: Blocks, ks: Sequence[int], seed: int) -> list[np.ndarray]:
     """Well-spread centers for each k, by scalable k-means++ (Bahmani et al., 2012) with shared passes.
 
     A few passes draw candidates by their squared distance from the earlier ones, so that small
     remote groups are found. The candidates, weighted by the points they attract, are then reduced to k.
     """
     count = max(MIN_CANDIDATES, CANDIDATES_PER_CENTER * max(ks))
-    candidates = _draw_locations(blocks, count, [seed, 0])
-    if not candidates.size:
+    coords, counted = blocks.coords, "point_id" not in points.columns
+    candidates = np.empty((len(coords), 0))
+    if not blocks.points:
         return [candidates] * len(ks)
-    for step in range(1, DRAWING_PASSES):
-        candidates = np.hstack([candidates, _draw_locations(blocks, count, [seed, step], away_from=candidates)])
+    with cached_blocks(points.groupBy(*coords).count(), coords, ids="count") if counted else nullcontext(blocks) as urn:
+        for step in range(DRAWING_PASSES):
+            candidates = np.hstack([candidates, _draw_locations(urn, counted, count, [seed, step], candidates)])
 
     def attracted(rows: pa.Table) -> np.ndarray:
         return sums_at(unpack_points(rows, len(candidates)), candidates)[0]
@@ -68,18 +97,26 @@ def spread_starts(blocks: Blocks, ks: Sequence[int], seed: int) -> list[np.ndarr
     return starts
 
 
-def _draw_locations(blocks: Blocks, count: int, seed: list[int], away_from: np.ndarray | None = None) -> np.ndarray:
-    """Draw distinct locations, evenly or by squared distance: the first to ring of exponential clocks."""
-    coords = blocks.coords
+def _draw_locations(urn: Blocks, counted: bool, count: int, seed: list[int], away_from: np.ndarray) -> np.ndarray:
+    """The distinct locations whose rows ring first, on exponential clocks that run by squared distance.
 
-    def earliest(rows: pa.Table) -> Columns:
-        points = unpack_points(rows, len(coords))
-        rate = np.ones(points.shape[1]) if away_from is None else NeighborIndex(away_from).nearest(points)[1]
-        points, rate = points.compress(rate > 0, axis=1), rate[rate > 0]
-        clock, first = np.unique(-np.log(location_draws(points, seed)) / rate, return_index=True)
-        return {"_clock": clock[:count]} | dict(zip(coords, points[:, first[:count]]))
+    The blocks hold rows with their ids or, if ``counted``, distinct locations with their numbers of rows.
+    """
+    coords = urn.coords
 
-    drawn = per_chunk(blocks.df, [], earliest, f"_clock double, {doubles(coords)}", rows=1).distinct()
+    def earliest(rows: pa.Table) -> Columns:
+        points, numbers = unpack_points(rows, len(coords)), unpack_ids(rows)
+        keys, rate = (points, numbers) if counted else (numbers[None], np.ones(len(numbers)))
+        if away_from.size:
+            rate = rate * NeighborIndex(away_from).nearest(points)[1]
+        points, clock = points[:, rate > 0], -np.log(keyed_draws(keys, seed)[rate > 0]) / rate[rate > 0]
+        order = clock.argsort()
+        first = order[np.unique(first_at_location(points[:, order]))[:count]]
+        return {"_clock": clock[first]} | dict(zip(coords, points[:, first]))
+
+    drawn = per_chunk(urn.df, [], earliest, f"_clock double, {doubles(coords)}", rows=1)
+    if not counted:
+        drawn = drawn.groupBy(*coords).agg(F.min("_clock").alias("_clock"))
     return coordinates(drawn.orderBy("_clock", *coords).limit(count).toArrow(), coords)
 
 

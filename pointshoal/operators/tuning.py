@@ -17,6 +17,7 @@ from pointshoal.operators.metrics import cluster_centroids, pool_centroids
 from pointshoal.operators.representative_clustering import RepresentativeSettings, fit_representatives, with_settings
 from pointshoal.operators.representatives import select_representatives, shrink_representatives
 from pointshoal.operators.silhouette import model_silhouettes
+from pointshoal.operators.starts import random_rows
 from pointshoal.plans.joins import with_overall
 from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import pin
@@ -26,10 +27,13 @@ from pointshoal.plans.tasks import inline_rows
 def best_of_restarts(
     points: DataFrame, k: int, attempts: int, coords: Sequence[str] = XY, *, seed: int = 42, max_iter: int = 1000
 ) -> DataFrame:
-    """Score k-means models from several random starts, and mark the cheapest in ``is_best``."""
-    models = kmeans(points, [k] * attempts, coords, start="random", seed=seed, max_iter=max_iter)
+    """Score k-means models from independent draws of rows, their ``start_ids``, and mark the cheapest ``is_best``."""
+    draws = random_rows(points, [k] * attempts, coords, seed)
+    start_ids = F.array(*(F.lit(rows["point_id"].to_pylist()).cast("array<long>") for rows in draws))
+    models = kmeans(points, [k] * attempts, coords, start=draws, max_iter=max_iter)
     scored = with_overall(pin(score_models(points, models, coords)), _best=F.min_by("model", F.struct("cost", "model")))
-    return scored.withColumn("is_best", F.col("model") == F.col("_best")).drop("_best")
+    marks = {"is_best": F.col("model") == F.col("_best"), "start_ids": start_ids[F.col("model")]}
+    return scored.withColumns(marks).drop("_best")
 
 
 def choose_k(points: DataFrame, ks: Sequence[int], coords: Sequence[str] = XY, *, seed: int = 1) -> DataFrame:

@@ -31,15 +31,15 @@ class Blocks:
 
 @contextmanager
 def cached_blocks(
-    points: DataFrame, coords: Sequence[str], by: Sequence[str] = (), with_ids: bool = False
+    points: DataFrame, coords: Sequence[str], by: Sequence[str] = (), ids: str | None = None
 ) -> Iterator[Blocks]:
-    """Pack and cache the points for the length of a ``with`` statement."""
+    """Pack and cache the points for the length of a ``with`` statement. ``ids`` names an integer column."""
 
     def pack(rows: pa.Table) -> Columns:
-        ids = values(rows, "point_id").astype(np.int64).tobytes() if with_ids else None
-        return {"size": [len(rows)], "points": [coordinates(rows, coords).tobytes()], "ids": [ids]}
+        packed_ids = values(rows, ids).astype(np.int64).tobytes() if ids else None
+        return {"size": [len(rows)], "points": [coordinates(rows, coords).tobytes()], "ids": [packed_ids]}
 
-    needed = points.select(*by, *coords, *(["point_id"] if with_ids else []))
+    needed = points.select(*by, *coords, *filter(None, [ids]))
     block_rows = max(1, BLOCK_COORDINATES // len(coords))
     cached = [per_chunk(needed, by, pack, "size long, points binary, ids binary", block_rows).persist()]
     try:
