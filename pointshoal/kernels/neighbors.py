@@ -88,14 +88,10 @@ def _lowest_scores(scores: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, n
 
 
 class NeighborIndex:
-    """Answers ``scan_nearest`` for a fixed set of targets without looking at all of them.
+    """Answers ``scan_nearest`` for a fixed set of targets without looking at all of them."""
 
-    With a ``slack`` above 1 it may return a target up to that many times as far as the nearest.
-    """
-
-    def __init__(self, targets: np.ndarray, slack: float = 1.0):
+    def __init__(self, targets: np.ndarray):
         self.targets = np.ascontiguousarray(targets)
-        self.slack = slack
 
     def nearest(
         self, queries: np.ndarray, labels: Labels | None = None, label_limits: np.ndarray | None = None
@@ -171,7 +167,7 @@ class NeighborIndex:
             along_axes = points[axes]
             for at_home in (True, False):
                 for number, block in enumerate(blocks):
-                    sq_radius = best.radius[query] / self.slack**2
+                    sq_radius = best.radius[query]
                     wanted = (home == number) == at_home
                     if not at_home:
                         wanted &= squared_gaps(along_axes, along_axes, block.low[axes], block.high[axes]) <= sq_radius

@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.draws import quick_draw
-from pointshoal.kernels.neighbors import NeighborIndex
+from pointshoal.operators.approximate_nearest import exact_nearest_of_probes
 from pointshoal.operators.candidate_edges import as_edges, pairs_in_task
 from pointshoal.operators.forests import PAIR_SCHEMA, minimum_forest
 from pointshoal.operators.points import distinct_locations
-from pointshoal.operators.spanning_tree import tree_edges
+from pointshoal.operators.spanning_tree import spanning_tree, tree_edges
 from pointshoal.plans.groups import Groups, union_all
-from pointshoal.plans.scratch import materialize_measured
-from pointshoal.plans.sizing import group_rows, pin
-from pointshoal.plans.tasks import Columns, coordinates, per_chunk, values
+from pointshoal.plans.scratch import materialize_step, release
+from pointshoal.plans.sizing import group_rows
 from pointshoal.plans.tiling import Tiling
 
-PROBES = 1000
+MAX_PASSES = 12
 # The coarse level keeps about this many points of every tile.
 COARSE_PER_TILE = 16
 MIN_TILE_ROWS = 4 * COARSE_PER_TILE
@@ -33,43 +32,36 @@ def approximate_spanning_tree(points: DataFrame, coords: Sequence[str], toleranc
 
     Candidate edges are the exact trees within tiles, for tilings in randomly turned axes, so that
     what one tiling separates another keeps together. The tree of a thin sample supplies the long
-    edges between distant groups. Tilings are added until the forest is connected and, at a thousand
-    probe points, its edges are within the tolerance of the exact nearest neighbors.
+    edges between distant groups. Tilings are added until the forest is connected, the last two shortened
+    it by less than the tolerance, and at a thousand probe points its edges are within the tolerance of the
+    exact nearest neighbors. Data that defeats two dozen tilings gets the exact tree.
     """
     spots, copies = distinct_locations(points, coords)
     tile_rows = max(MIN_TILE_ROWS, group_rows(points.sparkSession, len(coords)) // 4)
-    probes = _exact_nearest_of_probes(spots.df, coords)
+    probes = exact_nearest_of_probes(spots.df, spots.df, coords)
     seeds = itertools.count()
     edges, level = [], spots
     while level.rows > tile_rows:
         level = Groups.materialized(level.df.where(quick_draw(next(seeds), "point_id") <= COARSE_PER_TILE / tile_rows))
         edges += [_tile_trees(level, coords, tile_rows, next(seeds)) for _ in range(1 + 2 * (level.rows > tile_rows))]
-    while True:
-        edges += [_tile_trees(spots, coords, tile_rows, next(seeds)) for _ in range(2)]
-        forest, measured = materialize_measured(minimum_forest(union_all(edges)))
-        if measured["rows"] >= spots.rows - 1 and _excess_at_probes(forest, probes) <= tolerance:
+    length = math.inf
+    for _ in range(MAX_PASSES):
+        candidates = union_all([*edges, *(_tile_trees(spots, coords, tile_rows, next(seeds)) for _ in range(2))])
+        total = F.coalesce(F.sum(F.sqrt("sq_dist")), F.lit(0.0))
+        forest, measured = materialize_step(points.sparkSession, partial(minimum_forest, candidates), length=total)
+        release(*edges)
+        settled = spots.rows <= tile_rows or measured["length"] >= (1 - tolerance) * length
+        if settled and measured["rows"] >= spots.rows - 1 and _excess_at_probes(forest, probes) <= tolerance:
             return tree_edges(forest.unionByName(as_edges(copies)))
-        edges = [forest]
+        edges, length = [forest], measured["length"]
+    return spanning_tree(points, coords)
 
 
 def _tile_trees(spots: Groups, coords: Sequence[str], tile_rows: int, seed: int) -> DataFrame:
-    axes = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(coords), len(coords))))[0]
-    tiling = Tiling(spots, coords, tile_rows=tile_rows, seed=seed, axes=axes)
+    tiling = Tiling.turned(spots, coords, tile_rows, seed)
     return as_edges(tiling.per_tile(lambda rows: pairs_in_task(rows, coords), PAIR_SCHEMA))
 
 
-def _exact_nearest_of_probes(spots: DataFrame, coords: Sequence[str]) -> DataFrame:
-    probes = spots.orderBy(quick_draw(-1, "point_id")).limit(PROBES).toArrow()
-    ids, places = values(probes, "point_id"), coordinates(probes, coords)
-
-    def nearest_in_chunk(rows: pa.Table) -> Columns:
-        _, sq_dist = NeighborIndex(coordinates(rows, coords)).nearest(places, (ids, values(rows, "point_id")))
-        return {"probe_id": ids, "exact": sq_dist}
-
-    found = per_chunk(spots, [], nearest_in_chunk, "probe_id long, exact double")
-    return pin(found.groupBy("probe_id").agg(F.min("exact").alias("exact")))
-
-
 def _excess_at_probes(forest: DataFrame, probes: DataFrame) -> float:
     """By what share the probes' shortest edges in the forest are longer than they could be."""
     ends = forest.select(F.explode(F.array("left_id", "right_id")).alias("probe_id"), "sq_dist")

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.kernels.boxes import squared_gaps
 from pointshoal.kernels.forests import find_roots, link_forest
 from pointshoal.kernels.spanning import Edges, bridging_edges, spanning_edges
 from pointshoal.operators.forests import EDGE_ORDER, PAIR_SCHEMA
+from pointshoal.operators.piece_pairs import PAIR, close_pieces
 from pointshoal.operators.points import distinct_locations
 from pointshoal.plans.blocks import unpack_ids, unpack_points
 from pointshoal.plans.groups import Groups, union_all
@@ -24,7 +24,7 @@ from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize, materialize_measured
 from pointshoal.plans.sizing import task_count, task_rows
 from pointshoal.plans.tasks import Columns, coordinates, per_group, values
-from pointshoal.plans.tiling import TILE, WHOLE, Tiling, default_tile_rows
+from pointshoal.plans.tiling import TASK, TILE, WHOLE, Tiling, default_tile_rows
 
 # Points along the rims of tiles cost a task this many times as much as points that fill an area.
 RIM_POINT_COST = 3
@@ -39,6 +39,7 @@ BLOCK_SCHEMA = (
 )
 # Pairs of pieces differ widely in cost, so they are spread over more tasks than there are cores.
 PAIR_TASKS_PER_CORE = 4
+LARGE_PRIME = 1_000_003
 
 
 def candidate_edges(groups: Groups, coords: Sequence[str]) -> DataFrame:
@@ -75,11 +76,15 @@ def _pairs_across_tasks(points: DataFrame, coords: Sequence[str], by: Sequence[s
     found = [copies, blocks.select(*by, F.inline(F.arrays_zip(*EDGE_ORDER)))]
     if tiling.count:
         outlines = blocks.where("outline IS NOT NULL").select(*by, "piece", "outline.*")
-        plan, measured = materialize_measured(per_group(outlines, by, _close_pieces, "piece int, pair int"))
+        pairs = close_pieces(outlines, by, tiling.count * MAX_PIECES)
+        pairs = pairs.withColumn("pair", F.monotonically_increasing_id())
+        plan, measured = materialize_measured(pairs.select(*by, "pair", F.explode(F.array(*PAIR)).alias("piece")))
         tasks = PAIR_TASKS_PER_CORE * task_count(points.sparkSession, measured["rows"] * spots.rows // tiling.count)
         members = lookup(blocks.drop("outline", "sq_dist"), plan, [*by, "piece"])
-        members = members.repartitionById(max(1, min(tasks, measured["rows"] // 2)), "pair")
-        found.append(per_group(members, [*by, "pair"], lambda rows: _bridge(rows, coords), PAIR_SCHEMA).drop("pair"))
+        members = members.withColumn(TASK, (F.col("pair") % LARGE_PRIME).cast("int"))
+        members = members.repartitionById(max(1, min(tasks, measured["rows"] // 2)), TASK)
+        bridges = per_group(members, [TASK, *by, "pair"], lambda rows: _bridge(rows, coords), PAIR_SCHEMA)
+        found.append(bridges.drop(TASK, "pair"))
     return union_all(found)
 
 
@@ -104,27 +109,6 @@ def _tile_pieces(rows: pa.Table, coords: Sequence[str]) -> Columns:
     return {name: [block[name] for block in blocks] for name in blocks[0]}
 
 
-def _close_pieces(outlines: pa.Table) -> Columns:
-    """Number the pairs of pieces that a tree edge could join, with one row for each piece of a pair.
-
-    Any two points are connected through their pieces' own trees and the tree of one hub from each
-    piece. No edge that is longer than every step of that detour can be in the whole tree.
-    """
-    low, high, hubs = (np.stack(values(outlines, name), axis=1) for name in ("low", "high", "hub"))
-    longest = values(outlines, "longest")
-    component = np.arange(len(outlines))
-    pairs = []
-    for left, right, step in zip(*spanning_edges(hubs)[0]):
-        few, many = sorted((np.flatnonzero(component == component[end]) for end in (left, right)), key=len)
-        boxes, detours = (low[:, many], high[:, many]), np.maximum(longest[many], step)
-        for piece in few:
-            close = squared_gaps(low[:, piece], high[:, piece], *boxes) <= np.maximum(detours, longest[piece])
-            pairs += [(piece, other) for other in many[close]]
-        component[few] = component[many[0]]
-    members = np.array(pairs, dtype=np.int64).ravel()
-    return {"piece": values(outlines, "piece")[members], "pair": np.arange(len(members)) // 2}
-
-
 def _bridge(blocks: pa.Table, coords: Sequence[str]) -> Columns:
     """The edges between two pieces in the tree of both."""
     ids, order = np.unique(unpack_ids(blocks), return_index=True)

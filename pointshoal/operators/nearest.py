@@ -19,7 +19,7 @@ from pointshoal.kernels.neighbors import NeighborIndex
 from pointshoal.plans.groups import Groups, first_per_group
 from pointshoal.plans.joins import lookup, salt_hot_keys
 from pointshoal.plans.scratch import materialize
-from pointshoal.plans.sizing import collect_model, collect_small, group_rows, pin, task_count
+from pointshoal.plans.sizing import collect_small, group_rows, pin, task_count
 from pointshoal.plans.tasks import coordinates, to_arrow, values
 from pointshoal.plans.tiling import TASK, TILE, WHOLE, Tiling, deal_out
 
@@ -37,29 +37,25 @@ def nearest_join(
     by: Sequence[str] = (),
     excluding: str | None = None,
     key: Sequence[str] = (),
-    slack: float = 1.0,
     how: str = "inner",
 ) -> DataFrame:
     """Give each point the integer ``carry`` columns of its nearest target, and ``sq_dist``.
 
     Ties go to the lowest carried values. A small model becomes a column expression or a broadcast,
-    and the points are not shuffled; with a large one, both sides meet in tiles. A stream of points
-    needs a small model.
+    and the points are not shuffled; with a large one, both sides meet in tiles.
 
     Args:
         by: only targets of the point's own group count.
         excluding: a column of the points; targets whose first carried value equals it don't count.
         key: columns that tell the points of a group apart. They save a large join one write.
-        slack: above 1, a target up to this many times as far as the nearest may be returned instead.
         how: ``inner`` drops the points that have no target; ``left`` keeps them, with nulls.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A nearest join is 'inner' or 'left', not {how!r}.")
-    search = _Search(tuple(carry), tuple(coords), excluding, slack)
+    search = _Search(tuple(carry), tuple(coords), excluding)
     points, targets = points.drop(*carry, "sq_dist"), targets.select(*by, *carry, *coords)
     groups = Groups(targets, by)
-    collect = collect_model if points.isStreaming else collect_small
-    if not by and (model := collect(targets)) is not None:
+    if not by and (model := collect_small(targets)) is not None:
         matched = _join_small(points, search.in_tie_order(model), search)
     elif by and excluding is None and groups.largest * len(coords) <= MAX_JOINED_COORDINATES:
         matched = _join_wide(points, targets, by, max(1, groups.largest), search)
@@ -77,7 +73,6 @@ class _Search:
     carry: tuple[str, ...]
     coords: tuple[str, ...]
     excluding: str | None
-    slack: float
 
     @property
     def schema(self) -> str:
@@ -102,7 +97,7 @@ class _Search:
         return carried | {"sq_dist": pa.array(sq_dist, mask=found < 0)}
 
     def index(self, targets: pa.Table) -> NeighborIndex:
-        return NeighborIndex(coordinates(targets, self.coords), self.slack)
+        return NeighborIndex(coordinates(targets, self.coords))
 
 
 def _with_match(points: DataFrame, match: Column) -> DataFrame:
@@ -164,7 +159,7 @@ def _pick_nearest(
 def _join_tiles(points: DataFrame, targets: Groups, key: Sequence[str], search: _Search) -> DataFrame:
     """Search each point's own tile, then only the tiles whose box is as near as the best match so far."""
     spark, by, result = points.sparkSession, targets.by, [*points.columns, *search.carry, "sq_dist"]
-    tasks = max(task_count(spark, targets.rows), spark.sparkContext.defaultParallelism)
+    tasks = max(task_count(spark, targets.rows + points.count()), spark.sparkContext.defaultParallelism)
     if by and targets.all_within(group_rows(spark, len(search.coords))):
         return _search_tiles(points, targets.df, by, search, tasks).select(*result)
 
@@ -234,7 +229,7 @@ def _search_tiles(points: DataFrame, targets: DataFrame, on: Sequence[str], sear
         candidates = search.in_tie_order(candidates)
         match = search.match(rows, candidates, search.index(candidates))
         if boxes is not None:
-            sq_radius = match["sq_dist"].fill_null(np.inf).to_numpy() / search.slack**2
+            sq_radius = match["sq_dist"].fill_null(np.inf).to_numpy()
             places = coordinates(rows, search.coords)
             match["_nearby"] = _nearby_tiles(boxes.value, rows[TILE][0].as_py(), places, sq_radius)
         return to_arrow(dict(zip(rows.column_names, rows.columns)) | match, arrow_schema)

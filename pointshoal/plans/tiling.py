@@ -97,6 +97,12 @@ class Tiling:
             sizes = self._halve(groups.df, sizes, tile_rows << (MAX_HALVINGS * remaining), seed + remaining)
         self.count = len(sizes)
 
+    @classmethod
+    def turned(cls, groups: Groups, coords: Sequence[str], tile_rows: int, seed: int) -> Tiling:
+        """A tiling along randomly turned axes, so that what one seed separates another keeps together."""
+        axes = np.linalg.qr(np.random.default_rng(seed).normal(size=(len(coords), len(coords))))[0]
+        return cls(groups, coords, tile_rows=tile_rows, seed=seed, axes=axes)
+
     def place(self, df: DataFrame) -> DataFrame:
         """Add each row's tile number. The rows need the tiling's keys, coordinates and tie column."""
         if not len(self._roots):
