@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import XY
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.points import finite_points
+from pointshoal.plans.groups import first_per_group
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import pin
@@ -16,6 +17,7 @@ from pointshoal.sources.versions import Versions
 
 # The message that a position came from. Nulls sort first, so a message without a time is the oldest.
 VERSION_TYPE = "struct<observed_at: timestamp_ntz, message_id: long>"
+POINT = ["point_id"]
 
 
 def score_files(spark: SparkSession, folder: str, model: DataFrame, output: str, *, strict: bool = True) -> DataFrame:
@@ -29,38 +31,54 @@ def score_files(spark: SparkSession, folder: str, model: DataFrame, output: str,
 
 
 def create_labeled_table(points: DataFrame, model: DataFrame, table: str) -> None:
-    """Store the points with their ``cluster_id`` as version 0 of a table, unless that exists."""
+    """Store the points with their ``cluster_id`` as snapshot 0 of a table, unless that exists."""
     labeled = nearest_join(points.select("point_id", *XY), model, key=["point_id"], how="left").drop("sq_dist")
     first = labeled.withColumns({"version": F.lit(None).cast(VERSION_TYPE), "at_first": F.struct("cluster_id")})
-    Versions(points.sparkSession, table).save(0, first)
+    _parts(points.sparkSession, table)[0].save(0, first)
 
 
-def merge_positions(messages: DataFrame, model: DataFrame, table: str, load_id: int) -> None:
-    """Merge a load of position messages into the labeled table, as its version ``load_id``.
+def merge_positions(messages: DataFrame, model: DataFrame, table: str, load_id: int, compact_every: int = 32) -> None:
+    """Merge a load of position messages into the labeled table, as its change number ``load_id``.
 
-    Every row remembers the message it came from and yields only to a later one. So late messages,
-    copies and repeated loads change nothing, whatever their order.
+    A load writes one row for each point that it names, and doesn't read the table. Every row remembers
+    the message it came from and yields only to a later one. So late messages, copies and repeated loads
+    change nothing, whatever their order. After ``compact_every`` loads, a new snapshot takes them in.
     """
-    versions = Versions(messages.sparkSession, table)
-    if load_id in versions:
+    snapshots, changes = _parts(messages.sparkSession, table)
+    if load_id in changes:
         return
-    last = versions.last_number()
-    if last is None or load_id < last:
+    last = changes.last_number() or snapshots.last_number()
+    if last is None or load_id <= last:
         raise ValueError(f"Load {load_id} must follow the last version of {table}, which is {last}.")
-    usable = finite_points(messages).dropna(subset=["point_id"])
     version = F.struct("observed_at", "message_id").cast(VERSION_TYPE).alias("version")
-    latest = usable.groupBy("point_id").agg(F.max(F.struct(version, *XY)).alias("last")).select("point_id", "last.*")
-    position = F.struct(*XY, "cluster_id", "version")
-    incoming = nearest_join(latest, model, key=["point_id"], how="left").select("point_id", position.alias("new"))
-    stored = versions.latest().select("point_id", position.alias("old"), "at_first")
-    keep = F.isnull("new") | (F.col("old.version") >= F.col("new.version"))
-    winner = F.when(keep, F.col("old")).otherwise(F.col("new"))
-    merged = stored.join(incoming, "point_id", "full").withColumn("now", winner)
-    versions.save(load_id, merged.select("point_id", "now.*", "at_first"))
+    usable = finite_points(messages).dropna(subset=["point_id"]).select("point_id", version, *XY)
+    latest = first_per_group(usable, POINT, ["version"])
+    changes.save(load_id, nearest_join(latest, model, key=POINT, how="left").drop("sq_dist"))
+    if changes.count(after=snapshots.last_number()) >= compact_every:
+        snapshots.save(load_id, _current_rows(snapshots, changes))
 
 
 def read_labeled_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current rows, with their ``outcome`` since version 0: ``kept``, ``updated`` or ``inserted``."""
+    """The current rows, with their ``outcome`` since snapshot 0: ``kept``, ``updated`` or ``inserted``."""
     outcome = F.when(F.isnull("version"), "kept").when(F.isnull("at_first"), "inserted").otherwise("updated")
-    current = Versions(spark, table).latest().withColumn("old_cluster_id", F.col("at_first.cluster_id"))
+    current = _current_rows(*_parts(spark, table)).withColumn("old_cluster_id", F.col("at_first.cluster_id"))
     return current.select("point_id", *XY, "cluster_id", "old_cluster_id", outcome.alias("outcome"))
+
+
+def _parts(spark: SparkSession, table: str) -> tuple[Versions, Versions]:
+    return Versions(spark, f"{table}/snapshots"), Versions(spark, f"{table}/changes")
+
+
+def _current_rows(snapshots: Versions, changes: Versions) -> DataFrame:
+    """The last snapshot under the changes since. While these are few, the other rows are not shuffled."""
+    number = snapshots.last_number()
+    stored, pending = snapshots.latest(up_to=number), changes.all(after=number)
+    if pending is None:
+        return stored
+    untouched, touched = (
+        lookup(stored, pending.select(*POINT), POINT, how, salt=False) for how in ("left_anti", "left_semi")
+    )
+    rivals = touched.unionByName(pending, allowMissingColumns=True).groupBy(*POINT)
+    newest = F.max(F.struct("version", *XY, "cluster_id"))
+    winners = rivals.agg(newest.alias("now"), F.max("at_first").alias("at_first"))
+    return untouched.unionByName(winners.select(*POINT, "now.*", "at_first"))

@@ -55,7 +55,7 @@ def stream_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's size, centroid and squared error, kept up to date as messages arrive."""
     model = pin(read_finite(spark, data_dir, "representatives"))
     output = _replay_feed(spark, data_dir, lambda feed, folder: scoring.start_cluster_report(feed, model, folder))
-    return scoring.read_report(spark, output)
+    return scoring.read_cluster_report(spark, output)
 
 
 STREAM_CLUSTER_REPORT_SQL = f"SELECT * FROM {centroids(assigned(finite('point_feed'), 'representatives'))}"
@@ -65,7 +65,7 @@ def stream_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's cost for every saved center, and how far the day's points lie off center."""
     centers = pin(read_finite(spark, data_dir, "centers"))
     output = _replay_feed(spark, data_dir, lambda feed, folder: scoring.start_daily_cost(feed, centers, folder))
-    return scoring.read_report(spark, output)
+    return scoring.read_daily_cost(spark, output)
 
 
 STREAM_DAILY_COST_SQL = f"""

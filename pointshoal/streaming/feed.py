@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pointshoal.operators.points import finite_points
-from pointshoal.plans.tasks import Columns, inline_rows, per_chunk, values
+from pointshoal.plans.scratch import scratch_scope
+from pointshoal.plans.tasks import inline_rows
 from pointshoal.sources.filesystem import any_match
 from pointshoal.sources.tables import SCHEMAS
 
+# A backlog is worked off in micro-batches of about this much input.
+BYTES_PER_BATCH = 16 << 30
 # The ids of all messages seen are state that keeps growing, so it belongs on disk and not on the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,38 +25,38 @@ STATE_DEFAULTS = {
 }
 
 
-def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
+def read_feed(spark: SparkSession, inbox: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The messages in the Parquet files that appear in a folder."""
-    return spark.readStream.schema(SCHEMAS["point_feed"]).parquet(inbox)
+    return spark.readStream.schema(SCHEMAS["point_feed"]).option("maxBytesPerTrigger", bytes_per_batch).parquet(inbox)
 
 
 def unique_messages(feed: DataFrame) -> DataFrame:
     """The messages with a finite position, each once.
 
-    The queue may deliver a copy at any later time, so no watermark can expire the ids. Copies that
-    lie close together are dropped before the shuffle, which keeps a flood of them from one task.
+    The queue may deliver a copy at any later time, so no watermark can expire the ids.
     """
+    return finite_points(feed).dropDuplicates(["message_id"])
 
-    def first_copies(rows: pa.Table) -> Columns:
-        firsts = rows.take(np.unique(values(rows, "message_id"), return_index=True)[1])
-        return dict(zip(firsts.column_names, firsts.columns))
 
-    usable = finite_points(feed)
-    return per_chunk(usable, [], first_copies, usable.schema.simpleString()).dropDuplicates(["message_id"])
-
-
-def append_to_table(rows: DataFrame, output: str, name: str, every: str | None) -> StreamingQuery:
-    """Start appending a stream, exactly once, to the Parquet table of that name under ``output``."""
-    writer = rows.writeStream.format("parquet").option("path", f"{output}/{name}")
-    return _start(rows.sparkSession, writer, f"{output}/checkpoint/{name}", every)
+def append_to_tables(rows: DataFrame, output: str, every: str | None) -> StreamingQuery:
+    """Start appending each row, exactly once, to the partition of ``<output>/tables`` that its ``table`` names."""
+    writer = rows.writeStream.format("parquet").partitionBy("table").option("path", f"{output}/tables")
+    return _start(rows.sparkSession, writer, f"{output}/checkpoint", every)
 
 
 def for_each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None, mode: str = "append"
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None
 ) -> StreamingQuery:
-    """Start handing each micro-batch and its id to a function, which may see one again after a failure."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
-    return _start(rows.sparkSession, writer, f"{output}/checkpoint", every)
+    """Start handing each micro-batch and its id to a function, which may see one again after a failure.
+
+    The scratch tables of a batch are removed when it ends.
+    """
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(handle_in_scope), f"{output}/checkpoint", every)
 
 
 def read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:

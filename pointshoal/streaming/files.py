@@ -9,20 +9,37 @@ from pyspark.sql.streaming import StreamingQuery
 from pointshoal.functions.draws import quick_draw
 from pointshoal.functions.geometry import XY
 from pointshoal.sources.text import parse_lines, stream_lines, write_lines
-from pointshoal.streaming.feed import append_to_table, read_sink
+from pointshoal.streaming.feed import BYTES_PER_BATCH, append_to_tables, read_sink
 
-POINTS_SCHEMA = "file_name string, x double, y double"
-QUARANTINE_SCHEMA = "file_name string, line_text string, reason string"
+LOADED_SCHEMA = "file_name string, x double, y double, line_text string, reason string, table string"
 
 
-def start_file_ingest(spark: SparkSession, folder: str, output: str, every: str | None = None) -> list[StreamingQuery]:
-    """Append each new file's points to the table ``points`` and its bad lines to ``quarantine``, exactly once."""
-    lines = parse_lines(stream_lines(spark, folder))
-    tables = {
-        "points": lines.where("reason IS NULL").select("file_name", *XY),
-        "quarantine": lines.where("reason IS NOT NULL").select("file_name", "line_text", "reason"),
-    }
-    return [append_to_table(rows, output, name, every) for name, rows in tables.items()]
+def start_file_ingest(
+    spark: SparkSession, folder: str, output: str, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> StreamingQuery:
+    """Append each new file's points to the table ``points`` and its bad lines to ``quarantine``, exactly once.
+
+    The two are partitions of one sink, so a file is parsed once and reaches both in one commit.
+    """
+    valid = F.isnull("reason")
+    lines = parse_lines(stream_lines(spark, folder, bytes_per_batch)).select(
+        "file_name",
+        *(F.when(valid, F.col(name)).alias(name) for name in XY),
+        F.when(~valid, F.col("line_text")).alias("line_text"),
+        "reason",
+        F.when(valid, "points").otherwise("quarantine").alias("table"),
+    )
+    return append_to_tables(lines, output, every)
+
+
+def read_loaded_points(spark: SparkSession, output: str) -> DataFrame:
+    """The points that have been loaded, with their ``file_name``."""
+    return _loaded(spark, output).where("table = 'points'").select("file_name", *XY)
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The bad lines that have been set aside, with their ``file_name`` and ``reason``."""
+    return _loaded(spark, output).where("table = 'quarantine'").select("file_name", "line_text", "reason")
 
 
 def replay_files(lines: DataFrame, folder: str, output: str, deliveries: int = 2) -> None:
@@ -30,14 +47,16 @@ def replay_files(lines: DataFrame, folder: str, output: str, deliveries: int = 2
     delivery = F.ceil(quick_draw(0, "file_name") * deliveries)
     for number in range(1, deliveries + 1):
         write_lines(lines.where(delivery == number), folder, append=True)
-        for query in start_file_ingest(lines.sparkSession, folder, output):
-            query.awaitTermination()
+        start_file_ingest(lines.sparkSession, folder, output).awaitTermination()
 
 
 def ingest_summary(spark: SparkSession, output: str) -> DataFrame:
     """For each loaded file: ``n_points``, ``n_bad`` and the mean of its points."""
-    points = read_sink(spark, f"{output}/points", POINTS_SCHEMA)
-    quarantine = read_sink(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+    points, quarantine = read_loaded_points(spark, output), read_quarantine(spark, output)
     files = points.unionByName(quarantine, allowMissingColumns=True).groupBy("file_name")
     means = (F.avg(name).alias(f"mean_{name}") for name in XY)
     return files.agg(F.count("x").alias("n_points"), F.count("reason").alias("n_bad"), *means)
+
+
+def _loaded(spark: SparkSession, output: str) -> DataFrame:
+    return read_sink(spark, f"{output}/tables", LOADED_SCHEMA)

@@ -63,10 +63,11 @@ def _updated_history(history: DataFrame, centers: DataFrame, log: Versions, batc
     earlier = history.where(F.col("day") < first_day)
     model = collect_model(_last_model(earlier, centers)).sort_by("cluster_id")
     ids, positions, weights = values(model, "cluster_id"), coordinates(model, XY), values(model, "weight")
+    logged = log.all() if max(known_days, default=first_day) > first_day else batch
     rows = []
     for day in sorted(day for day in new_days | known_days if day >= first_day):
         on_day = F.col("day") == day
-        taken = _taken((log.all() if day in known_days - {first_day} else batch).where(on_day), positions)
+        taken = _taken((logged if day > first_day else batch).where(on_day), positions)
         if day == first_day and day in known_days:
             taken += coordinates(collect_model(history.where(on_day)).sort_by("cluster_id"), TAKEN)
         positions = np.where(taken[0] > 0, (weights * positions + taken[1:]) / (weights + taken[0]), positions)

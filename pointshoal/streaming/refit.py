@@ -15,6 +15,7 @@ from pointshoal.operators.representatives import (
     select_representatives,
     shrink_representatives,
 )
+from pointshoal.plans.groups import union_all
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.sizing import pin
 from pointshoal.sources.versions import Versions
@@ -22,6 +23,7 @@ from pointshoal.streaming.feed import for_each_batch, unique_messages
 
 CLUSTER = ["cluster_id"]
 MODEL_COLUMNS = ("cluster_id", "rep_rank", *XY)
+TABLES = ("labels", "waiting", "models")
 
 
 @dataclass(frozen=True)
@@ -32,14 +34,12 @@ class DriftPolicy:
 
     Attributes:
         rise: the factor by which the error must exceed the cluster's baseline.
-        min_points: the recent points that a cluster needs to be judged at all.
-        recent_batches: how many micro-batches count as recent.
+        min_points: a cluster is judged whenever it has gathered this many points, over however many batches.
         stray_factor: points beyond this multiple of the error never become representatives.
     """
 
     rise: float = 1.5
     min_points: int = 20
-    recent_batches: int = 1
     stray_factor: float = 9.0
     n_reps: int = 5
     shrink: float = 0.2
@@ -57,14 +57,16 @@ def start_refitting(
     first = model.select(*MODEL_COLUMNS, F.lit(None).cast("double").alias("baseline"), F.lit(0).alias("model_version"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        labels, models = (Versions(batch.sparkSession, f"{output}/{name}") for name in ("labels", "models"))
+        labels, waiting, models = (Versions(batch.sparkSession, f"{output}/{name}") for name in TABLES)
         current = pin(models.latest(up_to=batch_id - 1) or first)
         labeled = nearest_join(batch, current, [*CLUSTER, "model_version"], key=["message_id"], how="left")
         labels.save_batch(batch_id, labeled.withColumn("batch_id", F.lit(batch_id).cast("long")))
         if batch_id not in models:
-            recent = labels.latest(up_to=batch_id, count=policy.recent_batches)
-            recent = recent.where(F.col("model_version").isin([row.model_version for row in current.head(1)]))
-            models.save(batch_id, _adapt(current, recent, policy).hint("rebalance"))
+            recent = union_all(filter(None, [labels.latest(up_to=batch_id), waiting.latest(up_to=batch_id - 1)]))
+            recent = recent.where("sq_dist IS NOT NULL")
+            errors = pin(_errors(recent, policy.min_points))
+            waiting.save(batch_id, lookup(recent, errors, CLUSTER, "left_anti").hint("rebalance"))
+            models.save(batch_id, _adapt(current, recent, errors, policy).hint("rebalance"))
 
     messages = unique_messages(feed.select("message_id", "point_id", *XY))
     return for_each_batch(messages, update, output, every)
@@ -80,9 +82,12 @@ def read_refit_model(spark: SparkSession, output: str) -> DataFrame | None:
     return Versions(spark, f"{output}/models").latest()
 
 
-def _adapt(model: DataFrame, recent: DataFrame, policy: DriftPolicy) -> DataFrame:
+def _errors(recent: DataFrame, min_points: int) -> DataFrame:
     error = F.percentile_approx("sq_dist", 0.5).alias("error")
-    errors = recent.groupBy(*CLUSTER).agg(error, F.count("sq_dist").alias("n")).where(F.col("n") >= policy.min_points)
+    return recent.groupBy(*CLUSTER).agg(error, F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_points)
+
+
+def _adapt(model: DataFrame, recent: DataFrame, errors: DataFrame, policy: DriftPolicy) -> DataFrame:
     judged = pin(model.join(errors, CLUSTER, "left").withColumn("baseline", F.coalesce("baseline", "error")))
     drifted = judged.where(F.col("error") > policy.rise * F.col("baseline")).select(*CLUSTER, "error")
     judged = judged.select(*model.columns)

@@ -1,61 +1,97 @@
-"""Applying a saved model to a feed: labels, a running cluster report and daily costs."""
+"""Applying a saved model to a feed: labels, a running cluster report and daily costs.
+
+Each micro-batch is labeled like a table, so the model may be of any size.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointshoal.functions.geometry import XY, prefixed
-from pointshoal.operators.metrics import cluster_centroids
+from pointshoal.operators.metrics import cluster_centroids, pool_centroids
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.plans.joins import lookup
+from pointshoal.plans.scratch import materialize
+from pointshoal.plans.sizing import pin
 from pointshoal.sources.versions import Versions
-from pointshoal.streaming.feed import append_to_table, for_each_batch, read_sink, unique_messages
+from pointshoal.streaming.feed import for_each_batch, unique_messages
 
-LABELS_SCHEMA = "message_id long, point_id long, cluster_id long, sq_dist double"
+CENTER = prefixed("center", XY)
+OFFSET = prefixed("offset", XY)
 
 
 def start_labeling(feed: DataFrame, model: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append every message once, with the cluster of the model's nearest row, to the table ``labels``."""
-    labeled = nearest_join(unique_messages(feed.select("message_id", "point_id", *XY)), model)
-    return append_to_table(labeled.drop(*XY), output, "labels", every)
+    messages = feed.select("message_id", "point_id", *XY)
+    return _start_scoring(messages, model, lambda labeled, _: labeled.drop(*XY), output, "labels", every)
 
 
-def read_labels(spark: SparkSession, output: str) -> DataFrame:
-    """The messages that ``start_labeling`` has committed."""
-    return read_sink(spark, f"{output}/labels", LABELS_SCHEMA)
+def read_labels(spark: SparkSession, output: str) -> DataFrame | None:
+    """The messages that ``start_labeling`` has committed; None before the first batch."""
+    return Versions(spark, f"{output}/labels").all()
 
 
 def start_cluster_report(feed: DataFrame, model: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each cluster's size, centroid and squared error up to date."""
-    clusters = cluster_centroids(nearest_join(unique_messages(feed.select("message_id", *XY)), model))
-    return _publish_report(clusters.withColumnsRenamed(prefixed("center", XY)), output, every)
+
+    def updated(labeled: DataFrame, reports: Versions) -> DataFrame:
+        new, earlier = cluster_centroids(labeled), reports.latest()
+        return new if earlier is None else pool_centroids(pin(earlier.unionByName(new)))
+
+    return _start_scoring(feed.select("message_id", *XY), model, updated, output, "clusters", every)
+
+
+def read_cluster_report(spark: SparkSession, output: str) -> DataFrame | None:
+    """The latest report of ``start_cluster_report``; None before the first."""
+    report = Versions(spark, f"{output}/clusters").latest()
+    return None if report is None else report.withColumnsRenamed(CENTER)
 
 
 def start_daily_cost(
     feed: DataFrame, centers: DataFrame, output: str, every: str | None = None, max_delay_hours: int = 24
 ) -> StreamingQuery:
-    """Report, per day observed and center, the ``cost`` and the ``drift`` of the points' mean from the center.
+    """Sum up, per day observed and center, the points' cost and offsets. A batch writes only its own sums.
 
     A message is too late by its own two timestamps, not by a watermark, so the order of reading doesn't matter.
     """
     timely = feed.where(F.col("observed_at") >= F.col("arrived_at") - F.make_dt_interval(hours=F.lit(max_delay_hours)))
-    positions = centers.select("cluster_id", *XY).withColumnsRenamed(prefixed("center", XY))
-    assigned = lookup(nearest_join(unique_messages(timely), centers), positions, ["cluster_id"])
-    offsets = (F.avg(F.col(name) - F.col(center)) for name, center in prefixed("center", XY).items())
-    days = assigned.groupBy(F.col("observed_at").cast("date").alias("day"), "cluster_id")
-    report = days.agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost"), F.hypot(*offsets).alias("drift"))
-    return _publish_report(report, output, every)
+    positions = centers.select("cluster_id", *XY).withColumnsRenamed(CENTER)
+
+    def sums(labeled: DataFrame, _: Versions) -> DataFrame:
+        offsets = (F.sum(F.col(name) - F.col(CENTER[name])).alias(OFFSET[name]) for name in XY)
+        days = lookup(labeled, positions, ["cluster_id"]).groupBy("day", "cluster_id")
+        return days.agg(F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost"), *offsets)
+
+    messages = timely.select("message_id", F.col("observed_at").cast("date").alias("day"), *XY)
+    return _start_scoring(messages, centers, sums, output, "daily_sums", every)
 
 
-def read_report(spark: SparkSession, output: str) -> DataFrame | None:
-    """The latest report of ``start_cluster_report`` or ``start_daily_cost``; None before the first."""
-    return Versions(spark, f"{output}/report").latest()
+def read_daily_cost(spark: SparkSession, output: str) -> DataFrame | None:
+    """Per day and center: ``n``, ``cost`` and the ``drift`` of the points' mean; None before the first batch."""
+    sums = Versions(spark, f"{output}/daily_sums").all()
+    drift = F.hypot(*(F.sum(offset) / F.sum("n") for offset in OFFSET.values()))
+    totals = F.sum("n").alias("n"), F.sum("cost").alias("cost"), drift.alias("drift")
+    return None if sums is None else sums.groupBy("day", "cluster_id").agg(*totals)
 
 
-def _publish_report(report: DataFrame, output: str, every: str | None) -> StreamingQuery:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        Versions(batch.sparkSession, f"{output}/report").save_batch(batch_id, batch.repartition(1))
+def _start_scoring(
+    feed: DataFrame,
+    model: DataFrame,
+    result: Callable[[DataFrame, Versions], DataFrame],
+    output: str,
+    name: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Publish one version per batch, which ``result`` makes of its labeled messages and the earlier versions."""
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        # A repeated batch is computed too, because only that updates the state of the deduplication.
+        messages, versions = materialize(batch), Versions(batch.sparkSession, f"{output}/{name}")
+        if batch_id not in versions:
+            versions.save(batch_id, result(nearest_join(messages, model, key=["message_id"]), versions))
 
-    return for_each_batch(report, publish, output, every, mode="complete")
+    return for_each_batch(unique_messages(feed), score, output, every)

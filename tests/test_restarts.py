@@ -1,6 +1,7 @@
 """Jobs that are stopped, repeated or fed late data end as if nothing had happened."""
 
 import datetime
+import os
 import random
 
 import numpy as np
@@ -77,7 +78,7 @@ def test_cluster_report_after_a_crash(spark, odd_dir, tmp_path, monkeypatch):
         spark, odd_dir, tmp_path, monkeypatch, lambda feed: scoring.start_cluster_report(feed, model, output)
     )
     in_one_batch = cluster_centroids(nearest_join(read_finite(spark, odd_dir, "point_feed").distinct(), model))
-    assert_rows(scoring.read_report(spark, output), in_one_batch)
+    assert_rows(scoring.read_cluster_report(spark, output), in_one_batch)
 
 
 def test_sample_after_a_crash(spark, odd_dir, tmp_path, monkeypatch):
@@ -107,29 +108,78 @@ def test_only_the_drifting_cluster_is_refitted_and_keeps_its_id(spark, tmp_path)
     assert final[final.cluster_id == 9].y.between(8, 16).all() and final.x.max() < 110
 
 
+@pytest.mark.parametrize("batch_size", [5, 19, 200])
+def test_drift_is_noticed_however_small_the_batches(spark, tmp_path, batch_size):
+    rng, inbox, output = random.Random(0), f"{tmp_path}/inbox", str(tmp_path)
+    to_judge = -(-20 // batch_size)
+    for batch, x in enumerate([0] * to_judge + [50] * (to_judge + 1)):
+        messages = [(1000 * batch + n, n, rng.gauss(x, 1), rng.gauss(0, 1), None, DAY) for n in range(batch_size)]
+        frame(spark, messages, SCHEMAS["point_feed"], 1).write.mode("append").parquet(inbox)
+    model = frame(spark, [(7, 0, 0.0, 0.0)], SCHEMAS["representatives"])
+    refit.start_refitting(read_feed(spark, inbox, 1), model, output, refit.DriftPolicy()).awaitTermination()
+    batches = refit.read_refit_labels(spark, output).toPandas().groupby("batch_id")
+    assert batches.model_version.max().tolist() == [0] * 2 * to_judge + [1]
+    assert batches.sq_dist.median().iloc[-1] < 5 < 2000 < batches.sq_dist.median().iloc[-2]
+
+
+def test_the_stored_feed_is_labeled_once_by_a_model_that_gets_refitted(spark, stored_dir):
+    data_dir = os.path.join(os.path.dirname(stored_dir), "sf0.01")
+    labels = streams.stream_refit_on_drift(spark, data_dir).toPandas()
+    ids, at, _ = load(data_dir, "representatives", "cluster_id")
+    assert sorted(labels.message_id) == sorted(set(load(data_dir, "point_feed", "message_id").ids))
+    assert labels.model_version.max() > 0 and set(labels.cluster_id) <= set(ids)
+    early = labels[labels.model_version == 0]
+    assert early.cluster_id.tolist() == ids[brute_force.nearest(early[["x", "y"]].to_numpy(), at)[0]].tolist()
+
+
+def test_a_model_too_large_to_broadcast_labels_a_stream(spark, odd_dir, limits):
+    feed, model = (read_finite(spark, odd_dir, name) for name in ("point_feed", "representatives"))
+    expected = nearest_join(feed.distinct(), model).select("message_id", "point_id", "cluster_id", "sq_dist").collect()
+    limits(task_rows=1000, broadcast_rows=3)
+    assert_rows(streams.stream_assign_to_representatives(spark, odd_dir), expected)
+
+
 def test_arriving_files_are_loaded_once(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
     for arrivals in ({}, {"a b.txt": "1,2\nx,y\n3,4\n"}, {}, {"c.txt": "\n"}):
         for name, content in arrivals.items():
             (inbox / name).write_text(content)
-        for query in files.start_file_ingest(spark, str(inbox), output):
-            query.awaitTermination()
+        files.start_file_ingest(spark, str(inbox), output).awaitTermination()
     assert_rows(files.ingest_summary(spark, output), [("a b.txt", 2, 1, 2.0, 3.0), ("c.txt", 0, 1, None, None)])
 
 
-def test_late_and_repeated_loads_change_nothing(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [2, 32])
+def test_late_and_repeated_loads_change_nothing(spark, tmp_path, compact_every):
     model, table = frame(spark, [(1, 0.0, 0.0), (2, 10.0, 0.0)], SCHEMAS["centers"]), str(tmp_path)
     later = DAY + datetime.timedelta(hours=1)
     newer = [(1, 0, 9.0, 0.0, later, later), (2, 5, 1.0, 0.0, None, later)]
     older = [(3, 0, 2.0, 0.0, DAY, later), (4, 0, 3.0, 0.0, None, later)]
     create_labeled_table(points_frame(spark, [(1, 0), (8, 0)]), model, table)
     for load_id, load_rows in ((1, newer), (2, older), (2, older), (3, newer)):
-        merge_positions(frame(spark, load_rows, SCHEMAS["point_feed"]), model, table, load_id)
+        merge_positions(frame(spark, load_rows, SCHEMAS["point_feed"]), model, table, load_id, compact_every)
         expected = [(0, 9.0, 0.0, 2, 1, "updated"), (1, 8.0, 0.0, 2, 2, "kept"), (5, 1.0, 0.0, 1, None, "inserted")]
         assert_rows(read_labeled_table(spark, table), expected)
 
 
+def test_a_load_writes_only_its_own_rows(spark, tmp_path):
+    model, table = frame(spark, [(1, 0.0, 0.0)], SCHEMAS["centers"]), str(tmp_path)
+    create_labeled_table(points_frame(spark, [(n, 0) for n in range(1000)]), model, table)
+    before = set(tmp_path.rglob("*.parquet"))
+    messages = [(n, n, 0.0, 1.0, DAY, DAY) for n in range(10)]
+    merge_positions(frame(spark, messages, SCHEMAS["point_feed"]), model, table, 1)
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before)).count() == 10
+    assert_rows(read_labeled_table(spark, table).groupBy("outcome").count(), [("kept", 990), ("updated", 10)])
+
+
+def test_versions_are_found_across_shelves(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    for number in (7, 999, 1000, 52_000):
+        versions.save(number, spark.range(number, number + 1, numPartitions=1))
+    assert (versions.last_number(), versions.count(after=7), 1000 in versions) == (52_000, 3, True)
+    assert_rows(versions.latest(up_to=51_999, count=2), [(999,), (1000,)])
+
+
 def test_restarted_queue_keeps_finished_runs(spark, tmp_path):
     requests = frame(spark, [(1, 5, 2, 1.0), (2, 5, 0, 1.0), (3, 5, 2, 1.0)], SCHEMAS["run_requests"])
     before, after = (frame(spark, [("f", n, f"{n},0") for n in range(size)], SCHEMAS["point_lines"]) for size in (3, 4))
