@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointshoal.jobs import clustering, ingest, runs, scoring
 from pointshoal.jobs.refinement import refine_centers
 from pointshoal.operators import linkage
+from pointshoal.operators.density import density_clusters
 from pointshoal.operators.points import finite_points
 from pointshoal.session import get_session
 from pointshoal.sources.models import load_model
@@ -50,6 +51,12 @@ def cost_curve(
     return centers.select("k", "cost").distinct().orderBy("k")
 
 
+def compare(spark: SparkSession, folder: str, output: str, max_k: int = 10, strict: bool = True) -> DataFrame:
+    """Choose k for a folder of point files, run both clustering methods, and label the points by the better one."""
+    report = clustering.run_comparison(spark, folder, output, max_k, strict=strict)
+    return report.where("is_best").orderBy("cluster_id")
+
+
 def validate(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Tell for every point file whether a strict read would pass."""
     return save_table(ingest.validate_files(read_lines(spark, folder, numbered=True)), output).orderBy("passes")
@@ -67,8 +74,7 @@ def load(spark: SparkSession, folder: str, table: str, load_id: int = 0) -> Data
 
 def watch(spark: SparkSession, folder: str, output: str, every: str = "") -> DataFrame:
     """Load the point files that are new since the last call, or keep doing so at an interval."""
-    for query in start_file_ingest(spark, folder, output, every):
-        query.awaitTermination()
+    start_file_ingest(spark, folder, output, every).awaitTermination()
     return ingest_summary(spark, output)
 
 
@@ -95,11 +101,19 @@ def single_linkage(spark: SparkSession, table: str, output: str, k: int = 5) ->
     return save_table(labels, output).groupBy("cluster_id").count().orderBy("cluster_id")
 
 
+def density(spark: SparkSession, table: str, output: str, radius: float = 3.0, min_points: int = 10) -> DataFrame:
+    """Label a Parquet point table by density, with strays as noise, and report the cluster sizes."""
+    labels = density_clusters(finite_points(spark.read.parquet(table)), radius, min_points)
+    return save_table(labels, output).groupBy("cluster_id").count().orderBy("count", ascending=False)
+
+
 COMMANDS = (
     representatives,
     overcluster,
     cost_curve,
+    compare,
     single_linkage,
+    density,
     refine,
     run_queue,
     validate,

@@ -1,8 +1,8 @@
-"""The three end-to-end jobs on a folder of point files."""
+"""The end-to-end jobs on a folder of point files."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,19 @@ from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.overclustering import overcluster_and_merge
 from pointshoal.operators.points import sample_points
 from pointshoal.operators.representative_clustering import RepresentativeSettings, fit_representatives, with_settings
+from pointshoal.plans.groups import union_all
 from pointshoal.plans.scratch import materialize
+from pointshoal.plans.sizing import pin
+from pointshoal.plans.tasks import inline_rows
 from pointshoal.sources.models import save_model
 from pointshoal.sources.tables import save_table
 from pointshoal.sources.text import parse_points, read_lines, read_points
 
+COMPARISON_SCHEMA = (
+    "stage string, k int, cluster_id long, center_x double, center_y double, n long, sse double, total_sse double, "
+    "is_best boolean, chosen_k int, rounds int, sample_size long, n_points long"
+)
+
 
 def sample_lines(lines: DataFrame, fraction: float, seed: int, *, strict: bool = False) -> DataFrame:
     """A sample of the valid lines, drawn by their text, so that file names and line order don't matter.
@@ -48,10 +56,8 @@ def run_representative_clustering(
 
     The files are read twice and never shuffled. Returns the report: centroids and squared errors.
     """
-    settings = RepresentativeSettings(k, n_reps, fraction)
     lines = read_lines(spark, folder)
-    sample = sample_lines(lines, settings.fraction, settings.seed).select(*XY).distinct()
-    model = fit_representatives(with_settings(sample, settings), settings.shrink)
+    model = _representative_model(lines, RepresentativeSettings(k, n_reps, fraction))
     labeled = nearest_join(parse_points(lines, strict=strict).select(*XY), model)
     report = save_table(cluster_report(labeled), f"{output}/report")
     save_model(model, f"{output}/model")
@@ -81,9 +87,67 @@ def run_cost_curve(
 
     The k at which the cost stops falling steeply is a good number of clusters. Returns the centers.
     """
-    sample = materialize(sample_lines(read_lines(spark, folder), fraction, seed=42, strict=strict).select(*XY))
-    scored = score_models(sample, kmeans(sample, ks)).select("k", "cluster_id", *XY, "n", "cost", "n_points")
+    curve = _scored_curve(read_lines(spark, folder), ks, fraction, strict)
+    scored = curve.select("k", "cluster_id", *XY, "n", "cost", "n_points")
     centers = scored.withColumnsRenamed(prefixed("center", XY) | {"n_points": "sample_size"})
     centers = save_table(centers, f"{output}/centers")
     save_table(centers.select("k", "cost").distinct(), f"{output}/costs")
     return centers
+
+
+def run_comparison(
+    spark: SparkSession, folder: str, output: str, max_k: int = 10, fraction: float = 0.01, *, strict: bool = True
+) -> DataFrame:
+    """Choose k at the elbow of the cost curve, cluster with both methods, and keep the one with the lower error.
+
+    Writes its ``model`` and all points with their ``labels``. Returns the written ``report``, with the centers of
+    the stages ``curve``, ``representative``, ``fitted`` and ``merged``. An empty sample gives only an empty report.
+    """
+    if max_k < 4:
+        raise ValueError(f"An elbow needs a curve up to at least k = 4, not {max_k}.")
+    lines = read_lines(spark, folder)
+    points = materialize(parse_points(lines, strict=strict).select(*XY))
+    curve = pin(_scored_curve(lines, range(2, max_k + 1), fraction, strict=False))
+    if curve.isEmpty():
+        return save_table(inline_rows(spark, [], COMPARISON_SCHEMA), f"{output}/report")
+    k = elbow(dict(curve.select("k", "cost").collect()))
+
+    shapes, overclustering = _representative_model(lines, RepresentativeSettings(k)), overcluster_and_merge(points, k)
+    models = {"representative": shapes, "merged": overclustering.centers}
+    by_shape = cluster_report(nearest_join(points, shapes))
+    by_center = pin(overclustering.report(points))
+    rival, merged = by_shape.first(), by_center.where("stage = 'merged'").first()
+    best = "merged" if rival is None or merged.total_sse < rival.total_sse else "representative"
+    save_model(models[best], f"{output}/model")
+    nearest_join(points, models[best]).write.parquet(f"{output}/labels")
+
+    stages = [
+        curve.withColumn("stage", F.lit("curve")).withColumnsRenamed(prefixed("center", XY) | {"cost": "total_sse"}),
+        by_shape.withColumns({"stage": F.lit("representative"), "k": F.lit(k)}),
+        by_center.withColumn("k", F.lit(k)),
+    ]
+    columns = ("stage", "k", "cluster_id", "center_x", "center_y", "n", "sse", "total_sse")
+    overall = {
+        "is_best": F.col("stage") == best,
+        "chosen_k": F.lit(k),
+        "rounds": F.lit(merged.rounds),
+        "sample_size": F.lit(curve.first().n_points).cast("long"),
+        "n_points": F.lit(merged.n_points).cast("long"),
+    }
+    return save_table(union_all(stage.select(*columns) for stage in stages).withColumns(overall), f"{output}/report")
+
+
+def elbow(costs: Mapping[int, float]) -> int:
+    """The inner k whose cost lies farthest below the line between the curve's ends; the lowest among equals."""
+    first, *inner, last = sorted(costs)
+    return min(inner, key=lambda k: costs[k] + k * (costs[first] - costs[last]) / (last - first))
+
+
+def _representative_model(lines: DataFrame, settings: RepresentativeSettings) -> DataFrame:
+    sample = sample_lines(lines, settings.fraction, settings.seed).select(*XY).distinct()
+    return fit_representatives(with_settings(sample, settings), settings.shrink)
+
+
+def _scored_curve(lines: DataFrame, ks: Sequence[int], fraction: float, strict: bool) -> DataFrame:
+    sample = materialize(sample_lines(lines, fraction, seed=42, strict=strict).select(*XY))
+    return score_models(sample, kmeans(sample, ks))

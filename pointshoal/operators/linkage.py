@@ -60,8 +60,15 @@ def single_linkage_by_distance(
     Returns ``point_id``, ``cluster_id``, the lowest id in its cluster, and ``cluster_size``. Going
     through the tree keeps the work linear however many pairs lie within the distance.
     """
+    return connected_points(points, F.sqrt("sq_dist") <= max_step, coords, by)
+
+
+def connected_points(
+    points: DataFrame, is_step: Column, coords: Sequence[str] = XY, by: Sequence[str] = ()
+) -> DataFrame:
+    """The same as ``single_linkage_by_distance``, for any upper bound ``is_step`` on a pair's ``sq_dist``."""
     tree = linked_tree(Groups(points, by), coords)
-    members = _members(tree, lambda links: links.withColumn("_cut", F.sqrt("sq_dist") > max_step))
+    members = _members(tree, lambda links: links.withColumn("_cut", ~is_step))
     return lookup(members, materialize(_clusters(members, by)), [*by, "root_id"]).select(
         *by, "point_id", F.col("first_point_id").alias("cluster_id"), F.col("n").alias("cluster_size")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY, prefixed
-from pointshoal.jobs.clustering import run_cost_curve
+from pointshoal.jobs.clustering import run_comparison, run_cost_curve
 from pointshoal.jobs.refinement import refine_centers
 from pointshoal.operators import kmeans as fitting
 from pointshoal.operators.ensembles import score_models
@@ -29,7 +29,7 @@ def kmeans_parallel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    """25 centers for the whole point table, from random points and iterated until they rest."""
+    """Centers for the whole point table, from 25 random points (coincident ones once) and iterated until they rest."""
     points = read_finite(spark, data_dir, "points")
     scored = score_models(points, fitting.kmeans(points, [25], start="random", seed=42, max_iter=1000))
     return scored.select("cluster_id", *XY, "n", "sse", "cost", "iterations").withColumnsRenamed(CENTER)
@@ -39,7 +39,7 @@ def kmeans_random_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five centers from each of five random starts, with the best attempt marked."""
     attempts = best_of_restarts(read_finite(spark, data_dir, "points"), k=5, attempts=5)
     attempt = (F.col("model") + 1).alias("attempt")
-    report = attempts.select(attempt, "cluster_id", *XY, "n", "cost", "iterations", "is_best", "n_points")
+    report = attempts.select(attempt, "cluster_id", *XY, "n", "cost", "iterations", "is_best", "n_points", "start_ids")
     return report.withColumnsRenamed(CENTER | {"iterations": "rounds"})
 
 
@@ -66,7 +66,7 @@ def kmeans_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k-means cost of a 1% sample of the typed point table for each k from 2 to 10."""
-    sample = materialize(sample_points(read_finite(spark, data_dir, "points"), 0.01).select(*XY))
+    sample = materialize(sample_points(read_finite(spark, data_dir, "points"), 0.01).select("point_id", *XY))
     return score_models(sample, fitting.kmeans(sample, KS)).select("k", "cost").distinct()
 
 
@@ -75,6 +75,11 @@ def cost_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_cost_curve(spark, export_point_files(spark, data_dir), scratch_path(spark, "cost_curve"), strict=False)
 
 
+def choose_k_and_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From point files to labels without a given k: find the elbow, run both methods, and keep the better."""
+    return run_comparison(spark, export_point_files(spark, data_dir), scratch_path(spark, "comparison"), strict=False)
+
+
 def cost_curve_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point set's own cost curve for k from 2 to 10."""
     models = fitting.kmeans_by_group(read_finite(spark, data_dir, "set_points", "set_id"), KS, ["set_id"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshoal.operators import linkage, neighbors, two_stage
+from pointshoal.operators.density import density_clusters
 from pointshoal.operators.spanning_tree import spanning_tree
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize
@@ -44,6 +45,11 @@ def single_linkage_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.single_linkage_by_distance(read_finite(spark, data_dir, "points"), max_step=1.0)
 
 
+def density_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of any shape among the points that have ten within a distance of 3; strays are set aside as noise."""
+    return density_clusters(read_finite(spark, data_dir, "points"), radius=3.0, min_points=10)
+
+
 def two_stage_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster each source on its own, then unite the partial clusters into five."""
     return two_stage.two_stage_linkage(read_finite(spark, data_dir, "points"), "source_id", DEFAULT_K)

@@ -1,9 +1,14 @@
 import numpy as np
 import pytest
 
-from pointshoal.queries import kmeans
+from pointshoal.functions.geometry import XY
+from pointshoal.jobs.clustering import run_comparison
+from pointshoal.operators import kmeans as fitting
+from pointshoal.operators.starts import random_rows
+from pointshoal.queries import files, kmeans
+from pointshoal.sources.tables import read_finite
 from tests import brute_force
-from tests.support import assert_good_centers, assert_rows, load, load_lines
+from tests.support import assert_good_centers, assert_rows, frame, load, load_lines
 
 CENTER = ["center_x", "center_y"]
 
@@ -15,11 +20,14 @@ def test_spread_out_start(spark, data_dir):
     assert model.sse.sum() == pytest.approx(model.cost[0])
 
 
-def test_restarts_come_to_rest_and_the_cheapest_is_best(spark, data_dir):
-    at, result = load(data_dir, "points").at, kmeans.kmeans_random_restarts(spark, data_dir).toPandas()
-    assert sorted(set(result.attempt)) == [1, 2, 3, 4, 5]
-    for _, attempt in result.groupby("attempt"):
-        centers = attempt[CENTER].to_numpy()
+def test_restarts_follow_from_their_drawn_rows_and_the_cheapest_is_best(spark, data_dir):
+    (ids, at, _), result = load(data_dir, "points"), kmeans.kmeans_random_restarts(spark, data_dir).toPandas()
+    assert sorted(set(result.attempt)) == [1, 2, 3, 4, 5] and len(set(map(tuple, result.start_ids))) == 5
+    for _, attempt in result.sort_values("cluster_id").groupby("attempt"):
+        centers, drawn = attempt[CENTER].to_numpy(), attempt.start_ids.iloc[0]
+        start = np.array(list(dict.fromkeys(map(tuple, at[np.searchsorted(ids, drawn)]))))
+        assert len(set(drawn)) == 5
+        assert np.allclose(centers, sorted(brute_force.lloyd(at, start, attempt.rounds.iloc[0]).tolist()))
         assert np.abs(brute_force.lloyd_step(at, centers) - centers).max() < 0.01
     assert set(result[result.is_best].attempt) == {result.sort_values(["cost", "attempt"]).attempt.iloc[0]}
 
@@ -76,15 +84,39 @@ def test_cost_curve_from_files(spark, data_dir):
 
 def test_cost_curve_of_a_table(spark, odd_dir):
     ids, at, _ = load(odd_dir, "points")
-    sample, costs = at[brute_force.drawn(ids, 0.01)], dict(kmeans.cost_curve(spark, odd_dir).collect())
+    drawn = brute_force.drawn(ids, 0.01)
+    sample, costs = at[drawn], dict(kmeans.cost_curve(spark, odd_dir).collect())
     assert sorted(costs) == list(range(2, 11))
-    assert all(cost == pytest.approx(brute_force.good_cost(sample, k), rel=0.5) for k, cost in costs.items())
+    table = frame(spark, zip(ids[drawn].tolist(), *sample.T.tolist()), "point_id long, x double, y double")
+    for k, model in fitting.kmeans(table, range(2, 11)).toPandas().groupby("k"):
+        assert costs[k] == pytest.approx(brute_force.nearest(sample, model[["x", "y"]].to_numpy())[1].sum())
+        assert costs[k] <= 1.5 * brute_force.good_cost(sample, k)
 
 
-def test_random_start_comes_to_rest(spark, odd_dir):
-    at, model = load(odd_dir, "points").at, kmeans.kmeans_random(spark, odd_dir).toPandas()
+def test_random_start_comes_to_rest_and_is_scored_rightly(spark, data_dir):
+    at, model = load(data_dir, "points").at, kmeans.kmeans_random(spark, data_dir).toPandas().sort_values("cluster_id")
+    (drawn,) = random_rows(read_finite(spark, data_dir, "points"), [25], XY, seed=42)
     centers = model[CENTER].to_numpy()
-    assert len(centers) == 25 and np.abs(brute_force.lloyd_step(at, centers) - centers).max() < 0.01
+    n, sse = brute_force.costs(at, centers)
+    assert len(drawn) == 25 and len(centers) == len({(row["x"], row["y"]) for row in drawn.to_pylist()})
+    assert np.abs(brute_force.lloyd_step(at, centers) - centers).max() < 0.01
+    assert model.n.tolist() == n.tolist() and np.allclose(model.sse, sse) and np.allclose(model.cost, sse.sum())
+
+
+def test_comparison_keeps_the_better_method_at_the_elbow(spark, data_dir, tmp_path):
+    (texts, at), folder = load_lines(data_dir), files.export_point_files(spark, data_dir)
+    report = run_comparison(spark, folder, str(tmp_path), strict=False).toPandas().sort_values("cluster_id")
+    sample, totals = at[brute_force.drawn(texts, 0.01)], report.groupby(["stage", "k"]).total_sse.first()
+    k = min(range(3, 10), key=lambda k: totals["curve", k] + k * (totals["curve", 2] - totals["curve", 10]) / 8)
+    assert set(zip(report.chosen_k, report.sample_size, report.n_points)) == {(k, len(sample), len(at))}
+    for (stage, _), model in report[report.stage != "representative"].groupby(["stage", "k"]):
+        n, sse = brute_force.costs(sample if stage == "curve" else at, model[CENTER].to_numpy())
+        assert model.n.tolist() == n.tolist() and np.allclose(model.total_sse, sse.sum())
+
+    best = "merged" if totals["merged", k] < totals.get(("representative", k), np.inf) else "representative"
+    assert (report.is_best == (report.stage == best)).all() and (report.stage == "merged").sum() == k
+    sizes = report[report.is_best & (report.n > 0)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/labels").groupBy("cluster_id").count(), zip(sizes.cluster_id, sizes.n))
 
 
 def test_highest_silhouette_is_chosen(spark, data_dir):
