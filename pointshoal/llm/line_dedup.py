@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.llm.columns import ascii_lower, bind, count_below, document_key, or_empty, private_name
 from pointshoal.llm.sorted_runs import SortedRuns
-from pointshoal.plans.scratch import materialize, materialize_measured, scratch_path
-from pointshoal.plans.sizing import broadcast_rows
+from pointshoal.plans.scratch import materialize, scratch_path
 
 MIN_LENGTH = 10
 WHITE_SPACE = " \t\n\v\f\r"
@@ -69,9 +68,6 @@ def _repeated(lines: DataFrame, seen: SortedRuns, batch_id: int) -> DataFrame:
 def _without(docs: DataFrame, repeated: DataFrame, with_counts: bool = True) -> DataFrame:
     key, dropped = private_name("document"), private_name("dropped")
     lists = repeated.groupBy("document").agg(F.collect_set("line_no")).toDF(key, dropped)
-    lists, measured = materialize_measured(lists, lines=F.sum(F.size(dropped)))
-    if (measured["lines"] or 0) <= broadcast_rows(docs.sparkSession):
-        lists = F.broadcast(lists)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(dropped))
@@ -81,4 +77,5 @@ def _without(docs: DataFrame, repeated: DataFrame, with_counts: bool = True) ->
     if with_counts:
         results["n_lines"] = F.size(_lines()).cast("long")
         results["n_dropped"] = F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")
-    return docs.withColumn(key, document_key()).join(lists, key, "left").withColumns(results).drop(key, dropped)
+    joined = docs.withColumn(key, document_key()).join(lists.hint("merge"), key, "left")
+    return joined.withColumns(results).drop(key, dropped)
