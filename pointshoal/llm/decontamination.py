@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pointshoal.llm.columns import document_key, private_name
 from pointshoal.llm.postings import PositionalIndex, words
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.scratch import materialize
+from pointshoal.plans.scratch import materialize, materialize_step
 
 WINDOW_WORDS = 10
 
@@ -53,8 +53,12 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``contamination`` finds no window, unchanged. Rows that share an id are judged apart."""
     key = private_name("document")
-    report = contamination(PositionalIndex.build(docs), benchmark, window_words, slop)
-    contaminated = materialize(report.where("n_hit > 0").select(F.col("document").alias(key)).distinct())
+
+    def contaminated_keys() -> DataFrame:
+        report = contamination(PositionalIndex.build(docs), benchmark, window_words, slop)
+        return report.where("n_hit > 0").select(F.col("document").alias(key)).distinct()
+
+    contaminated, _ = materialize_step(docs.sparkSession, contaminated_keys)
     return lookup(docs.withColumn(key, document_key()), contaminated, [key], "left_anti", salt=False).drop(key)
 
 

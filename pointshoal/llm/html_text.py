@@ -74,6 +74,6 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
 def _features(blocks: Column, block: Column, place: Column) -> dict[str, Column]:
     features = {name: block[name] for name in ("placement", "link_density", "words", "heading")}
     for side, step in (("previous", -1), ("next", 1)):
-        for name in ("words", "link_density"):
+        for name in ("words", "link_density", "placement"):
             features[f"{side}_{name}"] = F.coalesce(F.get(blocks, place + step)[name], F.lit(0))
     return features

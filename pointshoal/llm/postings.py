@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pointshoal.llm.columns import ascii_lower, document_key, or_empty
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.scratch import materialize, materialize_measured, scratch_path
-from pointshoal.plans.sizing import broadcast_rows
+from pointshoal.plans.scratch import materialize, scratch_path
+from pointshoal.plans.sizing import fits_broadcast
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Terms stay dictionary-encoded only while a row group's dictionary is within this size.
@@ -70,8 +70,8 @@ class PositionalIndex:
         anchors = materialize(self._agreeing_anchors(terms, slop))
         wanted = lookup(anchors, terms.select("probe", "phrase_id", "size", "term", "gap"), ["probe"])
         listed = self._lists(terms.select("term"))
-        docs, counted = materialize_measured(anchors.select("doc").distinct())
-        if counted["rows"] <= broadcast_rows(docs.sparkSession):
+        docs = materialize(anchors.select("doc").distinct())
+        if fits_broadcast(docs):
             listed = listed.join(F.broadcast(docs), "doc", "left_semi")
         found = _intersect(wanted, listed, slop)
         occurrence = ["phrase_id", "doc", "anchor", "size"]

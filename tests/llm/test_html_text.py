@@ -31,6 +31,8 @@ LAYOUTS = {
     "wrapper named like furniture": f"<div class=sidebar-layout><article>{STORY}</article><aside>{OTHER}</aside></div>",
     "unread": f"<title>T</title><script>a='</p>'</script><article><!-- <p>x -->{STORY}<p hidden>{OTHER}</p>"
     f"<style>p{{}}</style><noscript>{OTHER}</noscript><div style='display: none'>x</div></article>",
+    "headline above the body": f"<p>Welcome</p>{MENU}{STORY.replace('</h1>', '</h1><div id=content>')}</div>{OTHER}",
+    "site name above the article": f"<header><h1>The name of the site</h1></header><article>{STORY}</article>",
     "links at the end": f"<article>{STORY}{MENU}</article>",
 }
 
