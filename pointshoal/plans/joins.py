@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.plans.sizing import broadcast_rows, task_rows
+from pointshoal.plans.sizing import broadcast_rows, fits_broadcast, task_rows
 
 SALT = "_salt"
 
@@ -18,7 +18,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     The table is read more than once, so it should be stored, pinned or materialized. Finding the hot
     keys reads the rows once more; where no key can be hot, ``salt=False`` saves that.
     """
-    if table.isLocal() or table.select().offset(broadcast_rows(rows.sparkSession)).isEmpty():
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     if not salt:
         return rows.join(table, list(on), how)

@@ -6,28 +6,31 @@ Writing a result there cuts its lineage, lets several plans read it, and keeps i
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pointshoal.sources.filesystem import create_temporary_folder, remove_own_folder
+from pointshoal.sources.filesystem import TemporaryFolder
 
-_folder_by_application: dict[str, str] = {}
-_path_by_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+class _Stored(NamedTuple):
+    path: str
+    rows: int
+
+
+_folder_by_application: dict[str, TemporaryFolder] = {}
+_stored: WeakKeyDictionary[DataFrame, _Stored] = WeakKeyDictionary()
 _paths_in_scope: ContextVar[list[str]] = ContextVar("paths_in_scope")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in shared storage, which lasts until the application or the enclosing ``scratch_scope`` ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _folder_by_application:
-        _folder_by_application[application] = create_temporary_folder(spark, checkpoint_root(spark), "pointshoal")
-    path = f"{_folder_by_application[application]}/{name}-{uuid.uuid4().hex}"
+    path = _folder(spark).new_path(name)
     _paths_in_scope.get([]).append(path)
     return path
 
@@ -42,7 +45,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _paths_in_scope.reset(token)
         for path in paths:
-            remove_own_folder(spark, path)
+            _folder(spark).take_back(path)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,13 +56,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if context.master.split("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pointshoal-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and return it as read from shared storage."""
-    return _store(df, scratch_path(df.sparkSession, "table"))
+    return materialize_measured(df)[0]
 
 
 def materialize_measured(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -74,18 +76,27 @@ def materialize_step(
     path, observation = scratch_path(spark, "table"), Observation()
     measures = (value.alias(name) for name, value in {"rows": F.count(F.lit(1)), **aggregates}.items())
     with scratch_scope(spark):
-        return _store(step().observe(observation, *measures), path), observation.get
+        result = step().observe(observation, *measures)
+        result.write.parquet(path)
+    table, measured = spark.read.schema(result.schema).parquet(path), observation.get
+    _stored[table] = _Stored(path, measured["rows"])
+    return table, measured
+
+
+def known_rows(table: DataFrame) -> int | None:
+    """The row count of a materialized table; None for any other DataFrame."""
+    return _stored[table].rows if table in _stored else None
 
 
 def release(*tables: DataFrame) -> None:
     """Remove materialized tables that no plan will read again. Any other DataFrame is left alone."""
     for table in tables:
-        if table in _path_by_table:
-            remove_own_folder(table.sparkSession, _path_by_table.pop(table))
+        if table in _stored:
+            _folder(table.sparkSession).take_back(_stored.pop(table).path)
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
-    _path_by_table[table] = path
-    return table
+def _folder(spark: SparkSession) -> TemporaryFolder:
+    application = spark.sparkContext.applicationId
+    if application not in _folder_by_application:
+        _folder_by_application[application] = TemporaryFolder(spark, checkpoint_root(spark), "pointshoal")
+    return _folder_by_application[application]

@@ -7,7 +7,7 @@ import math
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pointshoal.plans.scratch import materialize
+from pointshoal.plans.scratch import known_rows, materialize
 
 TASK_ROWS_SETTING = "spark.pointshoal.taskRows"
 BROADCAST_ROWS_SETTING = "spark.pointshoal.broadcastRows"
@@ -45,9 +45,17 @@ def group_rows(spark: SparkSession, dims: int) -> int:
     return max(2, task_rows(spark) if dims <= 3 else task_rows(spark) // 16)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the limit for broadcasts. An inline or materialized one is not read for that."""
+    limit, rows = broadcast_rows(table.sparkSession), known_rows(table)
+    return rows <= limit if rows is not None else table.isLocal() or table.select().offset(limit).isEmpty()
+
+
 def collect_small(df: DataFrame, limit: int | None = None) -> pa.Table | None:
     """All rows if they are within the limit, by default that for broadcasts; else None."""
     limit = broadcast_rows(df.sparkSession) if limit is None else limit
+    if (known_rows(df) or 0) > limit:
+        return None
     rows = df.limit(limit + 1).toArrow()
     return rows if len(rows) <= limit else None
 

@@ -37,16 +37,25 @@ def create_marker(spark: SparkSession, path: str) -> None:
     files.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder that is removed, with its content, when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    files, location = _locate(spark, folder)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return folder
-
-
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this application made inside one of its temporary folders."""
-    files, location = _locate(spark, folder)
-    files.delete(location, True)
+class TemporaryFolder:
+    """A uniquely named folder that is removed, with its content, when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark, self._folder = spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._handed_out: set[str] = set()
+        files, location = _locate(spark, self._folder)
+        files.mkdirs(location)
+        files.deleteOnExit(location)
+
+    def new_path(self, name: str) -> str:
+        """A path in the folder that nothing else has."""
+        path = f"{self._folder}/{name}-{uuid.uuid4().hex}"
+        self._handed_out.add(path)
+        return path
+
+    def take_back(self, path: str) -> None:
+        """Remove what is at a path from ``new_path``. Any other path is left alone."""
+        if path in self._handed_out:
+            self._handed_out.remove(path)
+            files, location = _locate(self._spark, path)
+            files.delete(location, True)
