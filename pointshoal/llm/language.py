@@ -26,9 +26,9 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of a bounded sample; None if no row has both a label and a letter.
 
     About ``sample_documents`` are drawn, as many of each language, and cut into passages of some 120 characters.
-    At most ``max_passages`` distinct ones are collected, so neither long texts nor copies can swell the sample.
-    Priors come from all rows. ``false_rejections`` is the share of clean passages that the model may reject.
-    The model does not depend on row order or partitioning.
+    The documents give random ones in turn, up to ``max_passages`` distinct passages in all, so neither long texts
+    nor copies can swell the sample. Priors come from all rows. ``false_rejections`` is the share of clean passages
+    that the model may reject. The model does not depend on row order or partitioning.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     counts = collect_model(labelled.groupBy("lang").count())
@@ -38,12 +38,15 @@ def fit_language_model(
     drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(counts)), "lang").where(
         draw * F.col("count") < sample_documents / len(counts)
     )
-    passages = drawn.select(F.explode(F.regexp_extract_all(_letters(), F.lit(PASSAGE), 0)).alias("passage"), "lang")
-    sample = passages.distinct().orderBy(F.xxhash64(F.lit(seed), "passage"), "lang").limit(max_passages).collect()
+    cut = F.regexp_extract_all(_letters(), F.lit(PASSAGE), 0)
+    shuffled = F.sort_array(F.transform(cut, lambda text: F.struct(F.xxhash64(F.lit(seed), text), text.alias("text"))))
+    passages = drawn.select("lang", F.posexplode(shuffled["text"]).alias("turn", "passage"))
+    distinct = passages.groupBy("passage", "lang").agg(F.min("turn").alias("turn"))
+    sample = distinct.orderBy("turn", F.xxhash64("passage"), "lang").limit(max_passages).collect()
     if not sample:
         return None
     documents = dict(zip(*counts.to_pydict().values()))
-    return train([(f" {passage} ", language) for passage, language in sample], documents, false_rejections, seed)
+    return train([(f" {passage} ", language) for passage, language, _ in sample], documents, false_rejections, seed)
 
 
 def identify_languages(docs: DataFrame, model: SubwordModel | None) -> DataFrame:

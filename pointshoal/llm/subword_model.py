@@ -2,7 +2,7 @@
 
 After Joulin et al., "Bag of Tricks for Efficient Text Classification", 2017. Texts arrive as lower-case letters
 with single spaces between and around the words. A last class stands for none of the languages; it is learned
-from shuffled letters and random n-grams, so gibberish and unknown scripts score low for every language.
+from shuffled and foreign letters, so gibberish and unknown scripts score low for every language.
 """
 
 from __future__ import annotations
@@ -22,9 +22,16 @@ CHARS_AT_ONCE = 1 << 14
 EPOCHS = 2
 MIN_STEPS = 5_000
 LEARNING_RATE = 2.0
-NOISE_SHARE = 0.2
+# Keeps a few wrong labels from deciding the calibration.
+LEAST_CHANCE = 1e-4
+NOISE_EVERY = 4
 NOISE_PRIOR = 0.001
+# Code points for private use, which no language has.
+FOREIGN = (0xF0000, 0xFFFFE)
 HELD_OUT_EVERY = 8
+SHORTENED_EVERY = 2
+
+Example = tuple[str, int]
 
 
 @dataclass(frozen=True)
@@ -81,22 +88,23 @@ def train(
     languages = sorted({language for _, language in passages})
     classes = {language: place for place, language in enumerate(languages)}
     labelled = [(passage, classes[language]) for passage, language in passages]
-    fitted, held_out = _split_each_class(labelled)
-    examples = [(subwords(passage), label) for passage, label in fitted]
-    examples += [(_noise(passage, random), len(languages)) for passage, _ in fitted[:: round(1 / NOISE_SHARE)]]
+    labelled += [(_scrambled(passage, random), len(languages)) for passage, _ in passages[::NOISE_EVERY]]
+    examples, held_out = _split_each_class(labelled)
+    examples += _shortened(examples[::SHORTENED_EVERY], random)
     embeddings, weights = _descend(examples, len(languages) + 1, random)
 
     counts = np.array([documents[language] for language in languages])
     priors = np.append(counts / counts.sum(), NOISE_PRIOR)
     model = SubwordModel(languages, embeddings, weights, np.log(priors / np.bincount([label for _, label in examples])))
-    if not held_out:
+    clean = [passage for passage, label in held_out if label < len(languages)]
+    if not clean:
         return model
     model = _calibrate(model, held_out, random)
-    scores = [model.predict(passage)[1] for passage, _ in held_out]
+    scores = [model.predict(passage)[1] for passage in clean]
     return replace(model, min_score=min(0.5, float(np.quantile(scores, false_rejections, method="lower"))))
 
 
-def _split_each_class(labelled: list[tuple[str, int]]) -> tuple[list, list]:
+def _split_each_class(labelled: list[Example]) -> tuple[list, list]:
     parts, seen = ([], []), {}
     for passage, label in labelled:
         seen[label] = seen.get(label, 0) + 1
@@ -104,20 +112,27 @@ def _split_each_class(labelled: list[tuple[str, int]]) -> tuple[list, list]:
     return parts
 
 
-def _noise(passage: str, random: np.random.Generator) -> np.ndarray:
-    shuffled = subwords("".join(random.permutation(list(passage))))
-    unseen = random.integers(1 << BUCKET_BITS, size=len(shuffled))
-    return np.where(random.random(len(shuffled)) < random.random(), shuffled, unseen)
+def _shortened(examples: list[Example], random: np.random.Generator) -> list[Example]:
+    """The first word of each example, or its first few."""
+    return [(f" {' '.join(passage.split()[: random.geometric(0.4)])} ", label) for passage, label in examples]
+
+
+def _scrambled(passage: str, random: np.random.Generator) -> str:
+    """A passage in no language: its letters are shuffled, and a random share of them swapped for foreign ones."""
+    share, letters = random.uniform(-0.5, 1.5), sorted(set(passage) - {" "})
+    foreign = {ord(letter): int(random.integers(*FOREIGN)) for letter in letters if random.random() < share}
+    shuffled = iter(random.permutation(list(passage.replace(" ", ""))))
+    return "".join(" " if letter == " " else next(shuffled) for letter in passage).translate(foreign)
 
 
-def _descend(examples: list, classes: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _descend(examples: list[Example], classes: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the cross entropy, one example at a time, at a rate that falls to zero."""
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
     weights = random.normal(size=(DIMENSIONS, classes)).astype(np.float32)
     bags = []
-    for grams, label in examples:
-        buckets, counts = np.unique(grams, return_counts=True)
-        bags.append((buckets.astype(np.int32), (counts / len(grams)).astype(np.float32), label))
+    for passage, label in examples:
+        buckets, counts = np.unique(subwords(passage), return_counts=True)
+        bags.append((buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32), label))
     steps = max(MIN_STEPS, EPOCHS * len(bags))
     for step, drawn in enumerate(random.permutation(steps) % len(bags)):
         buckets, shares, label = bags[drawn]
@@ -131,16 +146,16 @@ def _descend(examples: list, classes: int, random: np.random.Generator) -> tuple
     return embeddings, weights
 
 
-def _calibrate(model: SubwordModel, held_out: list[tuple[str, int]], random: np.random.Generator) -> SubwordModel:
+def _calibrate(model: SubwordModel, held_out: list[Example], random: np.random.Generator) -> SubwordModel:
     """Temperature scaling by length: choose what makes held-out passages, whole and shortened, most likely."""
-    shortened = [(f" {' '.join(passage.split()[: random.integers(1, 6)])} ", label) for passage, label in held_out]
-    texts, labels = zip(*held_out, *shortened)
+    texts, labels = zip(*held_out, *_shortened(held_out, random))
     logits, lengths = np.array([model.logits(text) for text in texts]), np.array([len(text) for text in texts])
 
     def loss(candidate: SubwordModel) -> float:
-        return -np.log(candidate.probabilities(logits, lengths)[np.arange(len(labels)), labels] + 1e-4).sum()
+        chances = candidate.probabilities(logits, lengths)[np.arange(len(labels)), labels]
+        return -np.log(chances + LEAST_CHANCE) @ np.exp(model.log_priors.take(labels))
 
-    grid = itertools.product(np.geomspace(0.25, 8, 16), np.linspace(0, 1, 6))
+    grid = itertools.product(np.geomspace(0.25, 32, 22), np.linspace(0, 1, 6))
     return min((replace(model, sharpness=sharpness, growth=growth) for sharpness, growth in grid), key=loss)
 
 

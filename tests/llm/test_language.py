@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -49,6 +50,13 @@ def test_unknown_scripts_and_gibberish_are_rejected(spark, model):
     assert drop_unidentified(frame(spark, [*LABELLED, (-1, texts[0], "en")], SCHEMA), model).count() == len(LABELLED)
 
 
+@pytest.mark.parametrize("alphabet", ["абвгдежзиклмн", "αβγδεζηθικλμ", "xqzjkvwyb"])
+def test_rejection_does_not_hang_on_lucky_hashes(spark, model, alphabet):
+    draw = random.Random(0)
+    texts = [" ".join("".join(draw.choices(alphabet, k=draw.randint(2, 9))) for _ in range(10)) for _ in range(100)]
+    assert all(row.rejected for row in identify(spark, model, texts))
+
+
 def test_scores_of_single_words_match_their_accuracy(spark, model):
     truth = [*SYLLABLES] * 200
     found = identify(spark, model, [prose(-n, 1, language) for n, language in enumerate(truth)])
