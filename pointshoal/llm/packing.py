@@ -54,26 +54,28 @@ def pack_pieces(
     packs each pool by bin completion. A pool never takes more sequences than best-fit decreasing would, and takes the
     fewest possible unless its search steps run out. Pooling costs about half a sequence for each pool.
     """
-    pool = private_name("pool")
+    serial, pool = private_name("serial"), private_name("pool")
     rows = pieces.drop("sequence_id", "offset")
     schema = StructType(rows.schema.fields[:]).add("sequence_id", "long").add("offset", "long").toNullable()
     misfit = ~F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     stored, measured = materialize_measured(
-        rows.withColumn(pool, F.monotonically_increasing_id()), misfits=F.count_if(misfit)
+        rows.withColumn(serial, F.monotonically_increasing_id()), misfits=F.count_if(misfit)
     )
     if measured["misfits"]:
         raise ValueError(f"{measured['misfits']} pieces have no length from 1 to {capacity}.")
     pools = max(1, math.ceil(measured["rows"] / pool_pieces))
 
     def pack(table):
-        table = table.sort_by([("length", "descending"), ("doc_id", "descending")])
+        # A task that runs again must place every piece as before, in whatever order its rows arrive.
+        table = table.sort_by([("doc_id", "descending"), (serial, "descending")])
         lengths = table["length"].to_pylist()
         bins = complete_bins(lengths, capacity, BASE_STEPS + steps_per_piece * len(lengths))
         numbers, offsets = _places(lengths, bins)
         sequences = pa.array(numbers * pools + table[pool][0].as_py())
-        return table.drop_columns(pool).append_column("sequence_id", sequences).append_column("offset", [offsets])
+        placed = table.append_column("sequence_id", sequences).append_column("offset", [offsets])
+        return placed.drop_columns([serial, pool])
 
-    dealt = stored.withColumn(pool, F.pmod(F.xxhash64(pool), F.lit(pools))).repartition(min(pools, MAX_TASKS), pool)
+    dealt = stored.withColumn(pool, F.pmod(F.xxhash64(serial), F.lit(pools))).repartition(min(pools, MAX_TASKS), pool)
     return dealt.groupBy(pool).applyInArrow(pack, schema)
 
 

@@ -90,8 +90,8 @@ def test_many_pools_and_assembled_sequences(spark, tokenizer):
     placed = packed.collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
     assert assert_gapless(placed, 64) == len(sequences)
-    own = sorted((row.piece, sequences[row.sequence_id][row.offset :][: row.length]) for row in placed if row.doc_id == 39)
-    assert tokenizer.decode(np.concatenate([ids for _, ids in own]).tolist()) == prose(39, 39)
+    own = [sequences[row.sequence_id][row.offset :][: row.length] for row in sorted(placed) if row.doc_id == 39]
+    assert tokenizer.decode(np.concatenate(own).tolist()) == prose(39, 39)
 
 
 def test_pieces_that_cannot_fit_are_refused(spark):
