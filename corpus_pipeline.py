@@ -3,20 +3,27 @@
 Every stage takes a session, the documents that its predecessor kept, and the data folder. All but the last return
 the columns that they were given. Null and repeated values are treated as the operators of ``pointshoal.llm`` state,
 and no documents give no rows.
+
+As a job: ``spark-submit corpus_pipeline.py <data folder> <new output folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshoal.llm.decontamination import drop_contaminated
 from pointshoal.llm.language import drop_unidentified, fit_language_model
 from pointshoal.llm.line_dedup import dedup_lines
-from pointshoal.llm.packing import cut_into_pieces, pack_pieces
+from pointshoal.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from pointshoal.llm.queries import read_corpus_table
 from pointshoal.llm.simhash import drop_near_duplicates
-from pointshoal.plans.scratch import materialize
+from pointshoal.plans.scratch import materialize_step, release, scratch_scope
+from pointshoal.session import get_session
+from pointshoal.sources.tables import save_table
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +64,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to shared storage and read by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given = docs
+        docs, _ = materialize_step(spark, partial(stage, spark, given, sf_dir))
+        release(given)
     return docs
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Keep every cleaning stage's documents under ``output``, and write and return ``sequences`` with their ids."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        with scratch_scope(spark):
+            docs = save_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+    return save_table(assemble_sequences(pack_pieces(cut_into_pieces(docs))), f"{output}/sequences")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder")
+    arguments = parser.parse_args()
+    print(f"{write_corpus(get_session(), arguments.data, arguments.output).count()} sequences written")
