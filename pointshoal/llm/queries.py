@@ -23,6 +23,9 @@ from pointshoal.plans.scratch import scratch_path
 
 N_SHARDS = 8
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
+WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,6 +73,21 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_DECONTAMINATION_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS row, doc_id, {WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id, {WORDS_SQL} AS words, least(10, len(words)) AS size FROM benchmark),
+windows AS (SELECT item_id, size, words[start : start + size - 1] AS phrase
+            FROM items, unnest(range(1, len(words) - size + 2)) AS starts(start) WHERE size > 0),
+runs AS (SELECT row, start, words[start : start + size - 1] AS phrase
+         FROM docs, (SELECT DISTINCT size FROM windows), unnest(range(1, len(words) - size + 2)) AS starts(start)),
+hits AS (SELECT row, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
+         FROM runs JOIN windows USING (phrase), unnest(range(start, start + size)) AS places(place) GROUP BY row)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, hits.row IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (row)
+"""
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines every document loses to documents with smaller ids, and a digest of what remains."""
     cleaned = dedup_lines(read_corpus_table(spark, data_dir, "documents"))

@@ -70,5 +70,5 @@ def fewest_bins(lengths, capacity):
     best = [(0, capacity)]
     for subset in range(1, 1 << len(lengths)):
         before = ((*best[subset ^ 1 << place], length) for place, length in enumerate(lengths) if subset >> place & 1)
-        best.append(min((bins, load + more) if load + more <= capacity else (bins + 1, more) for bins, load, more in before))
+        best.append(min((n, load + more) if load + more <= capacity else (n + 1, more) for n, load, more in before))
     return best[-1][0]

@@ -55,7 +55,8 @@ def document_rows():
         "x" * 30_000,
     ]
     rows = [(3 * n - 20, *row) for n, row in enumerate(clean + [(text, None) for text in texts])]
-    twins = [rows[0], rows[0], (rows[1][0], prose("twin", 50), "en"), (None, original, None), (None, "no id here", None)]
+    twins = [rows[0], rows[0], (rows[1][0], prose("twin", 50), "en")]
+    twins += [(None, original, None), (None, "no id here", None)]
     return [(*row, None, row[1] and len(row[1]) or 0) for row in rows + twins]
 
 

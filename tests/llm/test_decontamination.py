@@ -1,6 +1,8 @@
 import hashlib
 import random
 
+import duckdb
+
 from pointshoal.llm import queries
 from pointshoal.llm.postings import PositionalIndex
 from tests.llm import brute_force
@@ -25,6 +27,14 @@ def test_hits_equal_those_of_a_full_scan(spark, corpus):
     assert_report(spark, corpus)
 
 
+def test_query_equals_its_sql(spark, stored_dir):
+    database = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        database.read_parquet(f"{stored_dir}/{name}.parquet").create_view(name)
+    expected = database.sql(queries.BENCHMARK_DECONTAMINATION_SQL).fetchall()
+    assert_rows(queries.benchmark_decontamination(spark, stored_dir), expected)
+
+
 def test_hits_without_broadcasts(spark, odd_corpus, limits):
     limits(task_rows=50, broadcast_rows=2)
     assert_report(spark, odd_corpus)

@@ -38,7 +38,8 @@ LAYOUTS = {
 
 
 def extract(spark, pages):
-    return [row.text for row in sorted(extract_main_text(frame(spark, enumerate(pages), "id int, html string")).collect())]
+    numbered = frame(spark, enumerate(pages), "id int, html string")
+    return [row.text for row in sorted(extract_main_text(numbered).collect())]
 
 
 def test_stored_pages_give_their_articles(spark, stored_dir):

@@ -40,7 +40,7 @@ def test_base_phrases_equal_those_of_a_full_scan(spark, corpus):
         ("Licensed under CC BY-NC-SA 4.0.", ["cc-by-nc-sa"]),
         ("https://creativecommons.org/licenses/by-nc-nd/4.0/", ["cc-by-nc-nd"]),
         ("// SPDX-License-Identifier: MIT-0", ["mit-0"]),
-        ("GPLv2 or the Apache License (Version 2.0). All Rights Reserved", ["gpl-2", "apache-2", "all-rights-reserved"]),
+        ("GPLv2 or Apache License (Version 2.0). All Rights Reserved", ["gpl-2", "apache-2", "all-rights-reserved"]),
         ("This is not released under the MIT License.", []),
         ("Tous droits réservés. Er kam mit dem Apache-Hubschrauber.", ["all-rights-reserved"]),
         ("submit licenses to the general public", []),

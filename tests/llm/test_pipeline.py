@@ -1,4 +1,5 @@
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, corpus):
 
     assert all(any(map(str.isalpha, doc["text"])) for doc in identified)
     assert all(doc in identified for doc in raw if doc["lang"] and doc["n_chars"] > 100)
-    texts = zip(identified, brute_force.dedup_lines(identified))
-    assert_rows(tables[2].select("doc_id", "text", "n_chars"), [(doc["doc_id"], text, len(text)) for doc, text in texts])
+    texts = zip((doc["doc_id"] for doc in identified), brute_force.dedup_lines(identified))
+    assert_rows(tables[2].select("doc_id", "text", "n_chars"), [(doc_id, text, len(text)) for doc_id, text in texts])
     assert {doc["doc_id"] for doc in unique} == {first for *_, first in brute_force.near_duplicate_groups(cleaned)}
     items = table_rows(corpus, "benchmark")
     assert_rows(tables[4], [doc.values() for doc in unique if not brute_force.contamination(doc["text"], items)[0]])
@@ -48,6 +49,16 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, corpus):
     assert [row["doc_id"] for row in packed if row["piece"] == 0] == [doc["doc_id"] for doc in clean]
 
 
+def test_written_sequences_hold_the_pieces_that_the_pipeline_reports(spark, odd_corpus, tmp_path):
+    sequences = corpus_pipeline.write_corpus(spark, odd_corpus, str(tmp_path)).collect()
+    pieces = [
+        (doc_id, zlib.crc32(row.ids[4 * start : 4 * stop]))
+        for row in sequences
+        for doc_id, start, stop in zip(row.doc_ids, row.offsets, [*row.offsets[1:], 2048])
+    ]
+    assert_rows(corpus_pipeline.run(spark, odd_corpus).select("doc_id", "ids_crc32"), pieces)
+
+
 def test_no_documents_give_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 

@@ -23,7 +23,9 @@ def test_groups_without_broadcasts_or_single_tasks(spark, odd_corpus, limits):
     assert_groups(spark, odd_corpus)
 
 
-@pytest.mark.parametrize(("distance", "bucket_size", "count"), [(2, 999, 1), (2, 4, 10**11), (3, 4, 1), (1, 1, 1), (0, 9, 1)])
+@pytest.mark.parametrize(
+    ("distance", "bucket_size", "count"), [(2, 999, 1), (2, 4, 10**11), (3, 4, 1), (1, 1, 1), (0, 9, 1)]
+)
 def test_links_connect_exactly_the_close_fingerprints(spark, distance, bucket_size, count):
     draw = random.Random(distance)
     centers = [draw.getrandbits(64) for _ in range(3)]
@@ -43,8 +45,8 @@ def test_keys_grow_with_the_corpus():
 
 
 def test_exactly_one_row_of_each_group_stays(spark, odd_corpus):
-    docs = table_rows(odd_corpus, "documents")
-    kept = [row.asDict() for row in drop_near_duplicates(spark.read.parquet(f"{odd_corpus}/documents.parquet")).collect()]
+    docs, table = table_rows(odd_corpus, "documents"), spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    kept = [row.asDict() for row in drop_near_duplicates(table).collect()]
     groups = brute_force.near_duplicate_groups(docs)
     component = brute_force.components([bits for _, bits, _ in groups], lambda a, b: (a ^ b).bit_count() <= 2)
     firsts = {component[bits]: first for _, bits, first in groups}

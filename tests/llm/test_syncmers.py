@@ -36,7 +36,8 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
 
 def test_likeness_follows_the_shared_share(spark):
     a, b, c = (prose(seed, 400) for seed in "abc")
-    same, moved, half, none = compare(spark, [(a, a.upper()), (f"{a} {b}", f"{b} {a}"), (f"{a} {b}", f"{a} {c}"), (a, b)])
+    pairs = [(a, a.upper()), (f"{a} {b}", f"{b} {a}"), (f"{a} {b}", f"{a} {c}"), (a, b)]
+    same, moved, half, none = compare(spark, pairs)
     assert same.a_fingerprint == same.b_fingerprint and (same.near_b, none.near_b) == (1, 0)
     assert 0.95 < moved.near_b < 1 and 0.28 < half.near_b < 0.38
 

@@ -51,7 +51,7 @@ def test_archives_are_plain_warc_and_only_selected_records_are_read(spark, tmp_p
     data[index.where("page_id = 2").first().offset + 40] ^= 0xFF
     archive.write_bytes(data)
     (tmp_path / "archives" / "orphan.warc.gz").write_bytes(data[:100])
-    assert sorted(row.page_id for row in read_records(index.where("page_id != 2"), str(tmp_path)).collect()) == [0, 1, 3]
+    assert_rows(read_records(index.where("page_id != 2"), str(tmp_path)).select("page_id"), zip([0, 1, 3]))
     with pytest.raises(Exception, match="cannot be decompressed"):
         read_records(index, str(tmp_path)).collect()
 
