@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.llm.columns import ascii_lower, document_key, or_empty
@@ -30,25 +30,21 @@ class PositionalIndex:
     also holds its ``document`` key and ``n_words``; a row without words has one posting, with no term.
     """
 
+    docs: DataFrame
     postings: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> PositionalIndex:
         """Index whole texts in one pass without a shuffle, at a new path or else until the application ends."""
         path = path or scratch_path(docs.sparkSession, "postings")
-        split = docs.select(F.monotonically_increasing_id(), document_key(), _words_as_written("text"))
-        split = split.toDF("doc", "document", "words").withColumn("n_words", F.size("words").cast("long"))
-        placed = split.select("doc", "document", "n_words", F.posexplode_outer("words").alias("position", "word"))
-        first = F.coalesce("position", F.lit(0)) == 0
-        heads = [F.when(first, F.col(name)).alias(name) for name in ("document", "n_words")]
-        postings = placed.select(ascii_lower(F.col("word")).alias("term"), "doc", "position", *heads)
+        postings = _postings(_keyed_texts(docs).withColumn("doc", F.monotonically_increasing_id()))
         postings.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(path)
-        return cls.open(docs.sparkSession, path)
+        return cls.open(docs, path)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
-        """An index that was built earlier."""
-        return cls(spark.read.parquet(path))
+    def open(cls, docs: DataFrame, path: str) -> PositionalIndex:
+        """An index that was built earlier from the same ``docs``."""
+        return cls(docs, docs.sparkSession.read.parquet(path))
 
     def documents(self) -> DataFrame:
         """``doc``, ``document`` and ``n_words`` of every indexed row."""
@@ -69,11 +65,7 @@ class PositionalIndex:
         terms = self._planned_terms(phrases)
         anchors = materialize(self._agreeing_anchors(terms, slop))
         wanted = lookup(anchors, terms.select("probe", "phrase_id", "size", "term", "gap"), ["probe"])
-        listed = self._lists(terms.select("term"))
-        docs = materialize(anchors.select("doc").distinct())
-        if fits_broadcast(docs):
-            listed = listed.join(F.broadcast(docs), "doc", "left_semi")
-        found = _intersect(wanted, listed, slop)
+        found = _intersect(wanted, self._postings_of(materialize(anchors.select("doc").distinct())), slop)
         occurrence = ["phrase_id", "doc", "anchor", "size"]
         if slop:
             nearest = F.min_by("shift", 2 * F.abs("shift") + (F.col("shift") > 0).cast("int"))
@@ -122,12 +114,31 @@ class PositionalIndex:
         agreeing = _intersect(wanted, self._lists(probes.select("second")), slop)
         return agreeing.select("probe", "doc", "anchor").distinct()
 
+    def _postings_of(self, chosen: DataFrame) -> DataFrame:
+        """The postings of some documents. Many are picked from the texts, which shuffle far smaller than postings."""
+        if fits_broadcast(chosen):
+            return self.postings.join(F.broadcast(chosen), "doc", "left_semi")
+        keys = self.documents().join(chosen, "doc").select("doc", "document")
+        return _postings(_keyed_texts(self.docs).dropDuplicates(["document"]).join(keys, "document"))
+
     def _lists(self, terms: DataFrame) -> DataFrame:
         """The postings of the terms in a table of one column."""
         postings = self.postings.select("term", "doc", "position")
         return lookup(postings, materialize(terms.toDF("term").distinct()), ["term"], "left_semi")
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("document"), "text")
+
+
+def _postings(texts: DataFrame) -> DataFrame:
+    split = texts.withColumn("words", _words_as_written("text")).withColumn("n_words", F.size("words").cast("long"))
+    placed = split.select("doc", "document", "n_words", F.posexplode_outer("words").alias("position", "word"))
+    first = F.coalesce("position", F.lit(0)) == 0
+    heads = [F.when(first, F.col(name)).alias(name) for name in ("document", "n_words")]
+    return placed.select(ascii_lower(F.col("word")).alias("term"), "doc", "position", *heads)
+
+
 def _words_as_written(text: str | Column) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 

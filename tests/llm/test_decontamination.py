@@ -53,7 +53,7 @@ def test_phrases_of_frequent_words_in_a_reopened_index(spark, tmp_path):
         for start in range(len(text))
         if text[start : start + len(phrase)] == phrase
     ]
-    assert_rows(search(spark, PositionalIndex.open(spark, f"{tmp_path}/index"), [*phrases, [], None], 0), expected)
+    assert_rows(search(spark, PositionalIndex.open(docs, f"{tmp_path}/index"), [*phrases, [], None], 0), expected)
 
 
 def test_proximity_allows_inserted_and_swapped_words(spark):
