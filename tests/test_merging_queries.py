@@ -2,9 +2,11 @@ from collections import Counter
 
 import numpy as np
 
+from pointshoal.functions.geometry import XY
+from pointshoal.operators.starts import random_rows
 from pointshoal.queries import merging
 from tests import brute_force
-from tests.support import assert_rows, load, load_lines
+from tests.support import assert_rows, load, load_lines, points_frame
 
 
 def as_arrays(centers_by_id):
@@ -15,10 +17,12 @@ def test_job_from_files(spark, data_dir):
     _, at = load_lines(data_dir)
     rows = sorted(merging.overcluster_merge_job(spark, data_dir).collect())
     fitted = np.array([(row.center_x, row.center_y) for row in rows if row.stage == "fitted"])
-    assert len(fitted) == 25 and fitted.tolist() == sorted(fitted.tolist())
+    (drawn,) = random_rows(points_frame(spark, at).drop("point_id"), [25], XY, seed=42)
+    assert len(drawn) == 25 and len(fitted) == len({(row["x"], row["y"]) for row in drawn.to_pylist()})
+    assert fitted.tolist() == sorted(fitted.tolist())
     assert np.abs(brute_force.lloyd_step(at, fitted) - fitted).max() < 0.01
     expected = []
-    stages = {"fitted": dict(enumerate(fitted)), "merged": brute_force.merge(range(25), fitted, 5)[0]}
+    stages = {"fitted": dict(enumerate(fitted)), "merged": brute_force.merge(range(len(fitted)), fitted, 5)[0]}
     for stage, centers in stages.items():
         n, sse = brute_force.costs(at, as_arrays(centers)[1])
         totals = (sse.sum(), rows[0].rounds, len(at))
