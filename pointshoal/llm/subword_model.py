@@ -22,8 +22,8 @@ CHARS_AT_ONCE = 1 << 14
 EPOCHS = 2
 MIN_STEPS = 5_000
 LEARNING_RATE = 2.0
-# Keeps a few wrong labels from deciding the calibration.
-LEAST_CHANCE = 1e-4
+# Quotations and boilerplate carry their document's label. This floor keeps them from deciding the calibration.
+LEAST_CHANCE = 0.01
 NOISE_EVERY = 4
 NOISE_PRIOR = 0.001
 # Code points for private use, which no language has.
