@@ -118,8 +118,9 @@ class PositionalIndex:
         """The postings of some documents. Many are picked from the texts, which shuffle far smaller than postings."""
         if fits_broadcast(chosen):
             return self.postings.join(F.broadcast(chosen), "doc", "left_semi")
-        keys = self.documents().join(chosen, "doc").select("doc", "document")
-        return _postings(_keyed_texts(self.docs).dropDuplicates(["document"]).join(keys, "document"))
+        keys = materialize(self.documents().join(chosen, "doc").select("doc", "document"))
+        texts = _keyed_texts(self.docs).join(keys, "document", "left_semi").dropDuplicates(["document"])
+        return _postings(texts.join(keys, "document"))
 
     def _lists(self, terms: DataFrame) -> DataFrame:
         """The postings of the terms in a table of one column."""
