@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,8 @@ from pointshoal.plans.scratch import materialize
 
 CELL = prefixed("_cell", XY)
 OTHER = prefixed("_other", XY)
+# Neighbors are sought a little farther than the radius, so that rounding cannot hide one.
+MARGIN = 1.001
 
 
 def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataFrame:
@@ -45,24 +46,27 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
 def _thin_spots(spots: DataFrame, radius: float, min_points: int) -> DataFrame:
     """The locations that are not core.
 
-    Grid cells are so small that all points of one are neighbors, so only cells with under ``min_points`` need a
-    count. Hence each location meets a bounded number of others, however dense the data is.
+    All points of a narrow grid cell are neighbors, so only those of cells with under ``min_points`` ask the wide
+    cells around them. Hence each location meets a bounded number of askers, however dense the data is.
     """
-    side = 2.0 ** math.floor(math.log2(radius / 1.5))
-    cell, reach = list(CELL.values()), math.floor(radius / side) + 1
-    placed = spots.withColumns({own: _round_down(F.col(name), side) for name, own in CELL.items()})
-    sparse_cells = placed.groupBy(*cell).agg(F.sum("n").alias("n")).where(F.col("n") < min_points).drop("n")
-    asking = lookup(placed, materialize(sparse_cells), cell, "left_semi")
-
-    steps = itertools.product(range(-reach, reach + 1), repeat=len(XY))
-    around = (F.struct(*((F.col(own) + by * side).alias(own) for own, by in zip(cell, step))) for step in steps)
-    asking = asking.select(*spots.columns, F.array_distinct(F.array(*around)).alias("_around"))
-    visits = materialize(asking.select(*spots.columns, F.inline("_around")))
-    met = lookup(placed.drop("point_id").withColumnsRenamed(OTHER | {"n": "_near"}), visits, cell)
+    narrow, wide = 2.0 ** math.floor(math.log2(radius / 1.5)), 2.0 ** math.ceil(math.log2(radius * MARGIN))
+    cell = list(CELL.values())
+    sparse_cells = _in_cells(spots, narrow).groupBy(*cell).agg(F.sum("n").alias("n")).where(F.col("n") < min_points)
+    asking = lookup(_in_cells(spots, narrow), materialize(sparse_cells.drop("n")), cell, "left_semi")
+    for name, own in CELL.items():
+        reached = (_round_down(F.col(name) + step * radius * MARGIN, wide) for step in (-1, 0, 1))
+        asking = asking.withColumn(own, F.explode(F.array_distinct(F.array(*reached))))
+
+    others = _in_cells(spots, wide).drop("point_id").withColumnsRenamed(OTHER | {"n": "_near"})
+    met = lookup(others, materialize(asking), cell)
     counts = met.where(squared_distance(XY, OTHER.values()) <= radius**2).groupBy(*spots.columns)
     return counts.agg(F.sum("_near").alias("_near")).where(F.col("_near") < min_points).drop("_near")
 
 
+def _in_cells(spots: DataFrame, side: float) -> DataFrame:
+    return spots.withColumns({own: _round_down(F.col(name), side) for name, own in CELL.items()})
+
+
 def _round_down(value: Column, step: float) -> Column:
     """Exact for a power of two. Values too large for ``floor`` are multiples of the step already."""
     return F.when(F.abs(value) < step * 2**53, F.floor(value / step) * step).otherwise(value)

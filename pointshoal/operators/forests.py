@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pointshoal.kernels.forests import find_roots, link_forest
 from pointshoal.plans.groups import Groups, first_per_group, union_all
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.scratch import materialize, materialize_measured, materialize_step, release
+from pointshoal.plans.scratch import materialize, materialize_step, release
 from pointshoal.plans.sizing import task_rows
 from pointshoal.plans.tasks import Columns, per_group, values
 
@@ -39,16 +39,15 @@ def minimum_forest(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     resulting trees become single nodes, which at least halves the nodes.
     """
     limit = EDGES_PER_TASK_ROW * task_rows(edges.sparkSession)
-    edges, measured = materialize_measured(edges.select(*by, *EDGE_COLUMNS))
-    forests = []
+    edges, forests = materialize(edges.select(*by, *EDGE_COLUMNS)), []
     while True:
-        light, heavy = Groups(edges, by, measured["rows"]).split(limit)
+        light, heavy = Groups(edges, by).split(limit)
         finished = [] if light is None else [per_group(light, by, _forest_in_task, EDGE_SCHEMA)]
         if heavy is None:
             return union_all(forests + finished)
         forests += map(materialize, [*finished, _lightest_links(heavy.df, by)])
         previous = edges
-        edges, measured = materialize_step(edges.sparkSession, partial(_edges_between_roots, heavy.df, forests[-1], by))
+        edges, _ = materialize_step(edges.sparkSession, partial(_edges_between_roots, heavy.df, forests[-1], by))
         release(previous)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.scratch import materialize_measured
+from pointshoal.plans.scratch import known_rows, materialize, materialize_measured
 from pointshoal.plans.sizing import pin, task_count
 
 SIZE = "_size"
@@ -39,14 +39,14 @@ class Groups:
     def __init__(self, df: DataFrame, by: Sequence[str] = (), rows: int | None = None):
         self.df = df
         self.by = list(by)
+        rows = known_rows(df) if rows is None else rows
         if rows is not None:
             self.rows = rows
 
     @classmethod
     def materialized(cls, df: DataFrame, by: Sequence[str] = ()) -> Groups:
         """The groups of a table that is too costly to compute more than once."""
-        table, measured = materialize_measured(df)
-        return cls(table, by, measured["rows"])
+        return cls(materialize(df), by)
 
     @cached_property
     def rows(self) -> int:
