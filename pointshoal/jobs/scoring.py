@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import XY
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.points import finite_points
-from pointshoal.plans.groups import first_per_group
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import pin
@@ -51,8 +50,8 @@ def merge_positions(messages: DataFrame, model: DataFrame, table: str, load_id:
     if last is None or load_id <= last:
         raise ValueError(f"Load {load_id} must follow the last version of {table}, which is {last}.")
     version = F.struct("observed_at", "message_id").cast(VERSION_TYPE).alias("version")
-    usable = finite_points(messages).dropna(subset=["point_id"]).select("point_id", version, *XY)
-    latest = first_per_group(usable, POINT, ["version"])
+    usable = finite_points(messages).dropna(subset=POINT)
+    latest = usable.groupBy(*POINT).agg(F.max(F.struct(version, *XY)).alias("last")).select(*POINT, "last.*")
     changes.save(load_id, nearest_join(latest, model, key=POINT, how="left").drop("sq_dist"))
     if changes.count(after=snapshots.last_number()) >= compact_every:
         snapshots.save(load_id, _current_rows(snapshots, changes))
