@@ -46,7 +46,7 @@ def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth:
 
 
 def decide(tree: Tree, features: Mapping[str, Column]) -> Column:
-    """The tree's verdict as nested conditions."""
+    """The tree's prediction as nested conditions."""
     if isinstance(tree, bool):
         return F.lit(tree)
     low = features[tree.feature] <= tree.threshold

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -16,6 +18,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # How a byte-level tokenizer splits a text before merging, and the bytes that its vocabulary spells as themselves.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# No byte-level token reaches across the start of a space that follows a word.
+TOKEN_BOUNDARY = re.compile(r"(?<=\S) ")
+PART_CHARS = 1 << 16
 LONG_RUN = 1_000
 
 
@@ -30,7 +35,7 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``. Executors don't need the file.
 
     A plain byte-level BPE vocabulary is run by ``tiktoken``, which finds the same ids about seven times faster.
-    Texts with very long words or gaps are not, because it is slow on the first and gives up on the second.
+    Parts with very long words or gaps are not, because it is slow on the first and gives up on the second.
     """
 
     def __init__(self, path: str):
@@ -38,8 +43,17 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        if self._ranked is not None and not _has_long_run(text):
-            return self._ranked.encode_to_numpy(text, allowed_special="all")
+        if self._ranked is None:
+            return self._encode_generally(text)
+        parts = (
+            self._encode_generally(part)
+            if _has_long_run(part)
+            else self._ranked.encode_to_numpy(part, allowed_special="all")
+            for part in _independent_parts(text)
+        )
+        return np.concatenate(list(parts))
+
+    def _encode_generally(self, text: str) -> np.ndarray:
         return np.array(self._general.encode(text, add_special_tokens=False).ids, dtype=ID_TYPE)
 
     @cached_property
@@ -72,11 +86,21 @@ def _is_ranked_byte_bpe(definition: dict) -> bool:
         splitter["add_prefix_space"],
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(token[name] for token in definition["added_tokens"] for name in ("lstrip", "rstrip", "single_word")),
+        *(" " in token["content"] for token in definition["added_tokens"]),
     ]
     merged = [model["vocab"].get("".join(merge).replace(" ", "")) for merge in model["merges"]]
     return not any(options) and merged == list(range(256, 256 + len(merged)))
 
 
+def _independent_parts(text: str) -> Iterator[str]:
+    """Cut a long text where that changes no id, which bounds the memory that a tokenizer needs."""
+    start = 0
+    while boundary := TOKEN_BOUNDARY.search(text, start + PART_CHARS):
+        yield text[start : boundary.start()]
+        start = boundary.start()
+    yield text[start:]
+
+
 def _has_long_run(text: str) -> bool:
     stretches = (text[start : start + LONG_RUN] for start in range(0, len(text) - LONG_RUN, LONG_RUN))
     return any(" " not in stretch or stretch.isspace() for stretch in stretches)

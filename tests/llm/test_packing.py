@@ -55,6 +55,12 @@ def test_ids_are_those_of_the_tokenizer(tokenizer, encoder, text):
     assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_cutting_a_text_into_parts_changes_no_id(tokenizer, encoder, monkeypatch):
+    text = "".join(random.Random(0).choices([" ", "  ", "\n", "'s", "'", "a", "é", "1", "<|endoftext|>"], k=20_000))
+    monkeypatch.setattr("pointshoal.llm.tokens.PART_CHARS", 3)
+    assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_huge_gaps_and_other_kinds_of_tokenizers(tokenizer, encoder):
     gap = "a" + " " * 1_100_000 + "b"
     assert encoder.encode(gap).tolist() == tokenizer.encode(gap, add_special_tokens=False).ids
