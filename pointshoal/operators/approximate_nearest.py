@@ -87,8 +87,8 @@ def _improved(found: list[DataFrame], points: DataFrame, tilings: list[Tiling],
 
 def _has_quality(matches: DataFrame, probes: DataFrame, quality: Mapping[float, float]) -> bool:
     probed = matches.join(F.broadcast(probes), F.col("point_id") == F.col("probe_id"))
-    verdicts = (
+    reached = (
         F.count_if(F.col("sq_dist") <= factor**2 * F.col("exact")) >= share * F.count("exact")
         for factor, share in quality.items()
     )
-    return all(probed.agg(*verdicts).first())
+    return all(probed.agg(*reached).first())

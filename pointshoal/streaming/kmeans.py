@@ -32,7 +32,7 @@ def start_kmeans(feed: DataFrame, centers: DataFrame, output: str, every: str |
         log, models = (Versions(batch.sparkSession, f"{output}/{name}") for name in ("messages", "models"))
         log.save_batch(batch_id, batch.sortWithinPartitions("day"))
         if batch_id not in models:
-            models.save(batch_id, _updated_history(_history(models), centers, log, batch_id).coalesce(1))
+            models.save(batch_id, _updated_history(_history(models), centers, log, batch_id).hint("rebalance"))
 
     days = feed.select("message_id", F.col("arrived_at").cast("date").alias("day"), *XY)
     return for_each_batch(unique_messages(days), update, output, every)
