@@ -49,3 +49,12 @@ def squared_distance_sql(left: Iterable[str], right: Iterable[str]) -> str:
 def squared_distance(left: Iterable[str], right: Iterable[str]) -> Column:
     """The squared distance between two points whose coordinates are given as column names."""
     return F.expr(squared_distance_sql(map(quoted, left), map(quoted, right)))
+
+
+def squared_gap(coords: Iterable[str], low: str, high: str) -> Column:
+    """The squared distance from a point to a box whose corners are arrays; no point in the box measures less."""
+    gaps = (
+        f"greatest({quoted(low)}[{axis}] - {name}, {name} - {quoted(high)}[{axis}], 0D)"
+        for axis, name in enumerate(map(quoted, coords))
+    )
+    return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))

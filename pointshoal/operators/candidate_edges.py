@@ -1,7 +1,10 @@
 """A few candidate edges per point that include the minimum spanning tree, in any number of dimensions.
 
-An edge of the whole tree is also an edge of the tree of any subset that holds both its ends. So the
-trees within tiles, and those of the pairs of tiles that lie close enough to matter, contain it.
+An edge of the whole tree is also an edge of the tree of any subset that holds both its ends. So the trees within
+tiles contain it, together with the edges that single points add when they visit another tile.
+
+The ends of a tree edge are not connected by shorter steps. A point therefore visits only what lies within the
+longest step on its way there: its ``reach`` to the hubs of its own piece, or the ``detour`` from hubs to hubs.
 """
 
 from __future__ import annotations
@@ -13,33 +16,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.kernels.forests import find_roots, link_forest
+from pointshoal.functions.geometry import squared_gap
+from pointshoal.kernels.forests import link_forest
+from pointshoal.kernels.neighbors import NeighborIndex
 from pointshoal.kernels.spanning import Edges, bridging_edges, spanning_edges
 from pointshoal.operators.forests import EDGE_ORDER, PAIR_SCHEMA
-from pointshoal.operators.piece_pairs import PAIR, close_pieces
+from pointshoal.operators.piece_pairs import OUTLINE_SCHEMA, PAIR, close_pieces, outline_of
 from pointshoal.operators.points import distinct_locations
-from pointshoal.plans.blocks import unpack_ids, unpack_points
 from pointshoal.plans.groups import Groups, union_all
-from pointshoal.plans.joins import lookup
-from pointshoal.plans.scratch import materialize, materialize_measured
+from pointshoal.plans.joins import lookup, salt_hot_keys
+from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import task_count, task_rows
-from pointshoal.plans.tasks import Columns, coordinates, per_group, values
-from pointshoal.plans.tiling import TASK, TILE, WHOLE, Tiling, default_tile_rows
+from pointshoal.plans.tasks import Columns, coordinates, doubles, per_group, values
+from pointshoal.plans.tiling import TASK, TILE, WHOLE, Tiling, deal_out, default_tile_rows
 
 # Points along the rims of tiles cost a task this many times as much as points that fill an area.
 RIM_POINT_COST = 3
 # A tile's few longest edges count as gaps if they are this many times as long as all the others.
 MAX_PIECES = 5
 WIDE_GAP = 2
-# A piece travels to its pairs as rows of this many points, each with the edge that links it into the piece.
-BLOCK_POINTS = 1024
-BLOCK_SCHEMA = (
-    "piece int, ids binary, points binary, sq_dist array<double>, left_id array<long>, right_id array<long>, "
-    "outline struct<low: array<double>, high: array<double>, hub: array<double>, longest: double>"
-)
-# Pairs of pieces differ widely in cost, so they are spread over more tasks than there are cores.
-PAIR_TASKS_PER_CORE = 4
-LARGE_PRIME = 1_000_003
+MEMBER_SCHEMA = f"piece int, point_id long, {PAIR_SCHEMA}, reach double, outline struct<{OUTLINE_SCHEMA}>"
 
 
 def candidate_edges(groups: Groups, coords: Sequence[str]) -> DataFrame:
@@ -69,51 +65,81 @@ def pair_columns(ids: np.ndarray, edges: Edges) -> dict[str, np.ndarray]:
     return {"sq_dist": edges.sq_dist, "left_id": ids[edges.left], "right_id": ids[edges.right]}
 
 
+def link_columns(ids: np.ndarray, edges: Edges, taken: np.ndarray) -> dict[str, pa.Array]:
+    """For each point the pair that its link stands for, or nulls for a root."""
+    edge = pa.array(taken, mask=taken < 0)
+    return {name: pa.array(column).take(edge) for name, column in pair_columns(ids, edges).items()}
+
+
 def _pairs_across_tasks(points: DataFrame, coords: Sequence[str], by: Sequence[str]) -> DataFrame:
     spots, copies = distinct_locations(points, coords, by)
     tiling = Tiling(spots, coords)
-    blocks = materialize(tiling.per_tile(lambda rows: _tile_pieces(rows, coords), BLOCK_SCHEMA))
-    found = [copies, blocks.select(*by, F.inline(F.arrays_zip(*EDGE_ORDER)))]
+    schema = f"{MEMBER_SCHEMA}, {doubles(coords)}"
+    members = materialize(tiling.per_tile(lambda rows: _tile_pieces(rows, coords), schema))
+    found = [copies, members.where("sq_dist IS NOT NULL").select(*by, *EDGE_ORDER)]
     if tiling.count:
-        outlines = blocks.where("outline IS NOT NULL").select(*by, "piece", "outline.*")
-        pairs = close_pieces(outlines, by, tiling.count * MAX_PIECES)
-        pairs = pairs.withColumn("pair", F.monotonically_increasing_id())
-        plan, measured = materialize_measured(pairs.select(*by, "pair", F.explode(F.array(*PAIR)).alias("piece")))
-        tasks = PAIR_TASKS_PER_CORE * task_count(points.sparkSession, measured["rows"] * spots.rows // tiling.count)
-        members = lookup(blocks.drop("outline", "sq_dist"), plan, [*by, "piece"])
-        members = members.withColumn(TASK, (F.col("pair") % LARGE_PRIME).cast("int"))
-        members = members.repartitionById(max(1, min(tasks, measured["rows"] // 2)), TASK)
-        bridges = per_group(members, [TASK, *by, "pair"], lambda rows: _bridge(rows, coords), PAIR_SCHEMA)
-        found.append(bridges.drop(TASK, "pair"))
+        hosts = members.where(F.col(TILE) != WHOLE)
+        guests = _guests(hosts, coords, by, tiling.count * MAX_PIECES)
+        guests, hosts, keys = salt_hot_keys(guests, hosts.drop("outline", "sq_dist", "reach"), [*by, TILE, "piece"])
+        together = hosts.unionByName(guests, allowMissingColumns=True)
+        dealt = deal_out(together, [key for key in keys if key != "piece"], task_count(points.sparkSession, spots.rows))
+        bridges = per_group(dealt, [TASK, *keys], lambda rows: _bridges(rows, coords), PAIR_SCHEMA)
+        found.append(bridges.select(*by, *EDGE_ORDER))
     return union_all(found)
 
 
 def _tile_pieces(rows: pa.Table, coords: Sequence[str]) -> Columns:
-    """A tile's tree, in blocks. One that spans a wide gap would seem close to all tiles, so it is cut there."""
+    """A tile's points with their links. A tree across a wide gap would seem close to all tiles, so it is cut there.
+
+    The root of a piece carries its outline, with hubs from the half of its points that are most tightly linked.
+    """
     rows = rows.sort_by("point_id")
     ids, points, tile = values(rows, "point_id"), coordinates(rows, coords), rows[TILE][0].as_py()
     edges, _ = spanning_edges(points)
     if tile != WHOLE and len(rows) > MAX_PIECES:
         edges = edges.take(edges.sq_dist <= WIDE_GAP**2 * edges.sq_dist[-MAX_PIECES])
-    parent, taken = link_forest(len(rows), edges.left, edges.right)
-    root, blocks = find_roots(parent), []
-    for piece, hub in enumerate(np.unique(root), start=tile * MAX_PIECES):
-        members = np.flatnonzero(root == hub)
-        box = {"low": points[:, members].min(axis=1), "high": points[:, members].max(axis=1)}
-        outline = box | {"hub": points[:, hub].copy(), "longest": edges.sq_dist[root[edges.left] == hub].max(initial=0)}
-        for start in range(0, len(members), BLOCK_POINTS):
-            own = members[start : start + BLOCK_POINTS]
-            packed = {"piece": piece, "ids": ids[own].astype(np.int64).tobytes(), "points": points[:, own].tobytes()}
-            links = pair_columns(ids, edges.take(taken[own[own != hub]]))
-            blocks.append(packed | links | {"outline": None if start else outline})
-    return {name: [block[name] for block in blocks] for name in blocks[0]}
-
-
-def _bridge(blocks: pa.Table, coords: Sequence[str]) -> Columns:
-    """The edges between two pieces in the tree of both."""
-    ids, order = np.unique(unpack_ids(blocks), return_index=True)
-    piece = values(blocks, "piece")
-    in_second = np.isin(ids, unpack_ids(blocks.filter(piece != piece[0])))
-    own_trees = tuple(ids.searchsorted(np.concatenate(values(blocks, end))) for end in ("left_id", "right_id"))
-    points = unpack_points(blocks, len(coords)).take(order, axis=1)
-    return pair_columns(ids, bridging_edges(points, in_second, own_trees))
+    root, taken = link_forest(len(rows), edges.left, edges.right)
+    reach = np.append(edges.sq_dist, 0.0)[taken]
+    while (root[root] != root).any():
+        root, reach = root[root], np.maximum(reach, reach[root])
+    roots, piece = np.unique(root, return_inverse=True)
+    outlines = [None] * len(rows)
+    for first in roots:
+        own, steps = points[:, root == first], reach[root == first]
+        core = np.sort(steps)[len(steps) // 2]
+        outlines[first] = outline_of(own, own[:, steps <= core], core, steps.max())
+    placed = {"piece": tile * MAX_PIECES + piece, "point_id": ids, "reach": reach, "outline": outlines}
+    return placed | dict(zip(coords, points)) | link_columns(ids, edges, taken)
+
+
+def _guests(members: DataFrame, coords: Sequence[str], by: Sequence[str], span: int) -> DataFrame:
+    """Each point under every other ``piece`` whose box lies within its squared ``radius``."""
+    outlines = materialize(members.where("outline IS NOT NULL").select(*by, "piece", "outline.*"))
+    ways = [
+        F.struct(F.col(home).alias("home"), F.col(host).alias("piece"), F.lit(home == PAIR[0]).alias("outward"))
+        for home, host in (PAIR, PAIR[::-1])
+    ]
+    visits = close_pieces(outlines, by, span).select(*by, "detour", F.inline(F.array(*ways)))
+    visits = materialize(lookup(visits, outlines, [*by, "piece"], salt=False).drop("hubs", "core", "longest"))
+    movers = members.select(*by, F.col("piece").alias("home"), "point_id", *coords, "reach")
+    visiting = lookup(movers, visits, [*by, "home"], salt=False).withColumn("radius", F.greatest("reach", "detour"))
+    # An edge within the detour is found from either end, so only one side sends points for it.
+    needed = F.expr("outward OR reach > detour") & (squared_gap(coords, "low", "high") <= F.col("radius"))
+    tile = F.expr(f"int(piece div {MAX_PIECES})").alias(TILE)
+    return visiting.where(needed).select(*by, tile, "piece", "point_id", *coords, "radius")
+
+
+def _bridges(rows: pa.Table, coords: Sequence[str]) -> Columns:
+    """The edges between a piece and its guests in the tree of both, as far as they are within a guest's radius."""
+    hosts, guests = rows.filter(rows["radius"].is_null()), rows.filter(rows["radius"].is_valid())
+    if len(guests):
+        radius, apart = values(guests, "radius"), (np.arange(len(guests)), np.full(len(hosts), -1))
+        found, sq_dist = NeighborIndex(coordinates(hosts, coords)).nearest(coordinates(guests, coords), apart, radius)
+        guests = guests.filter((found >= 0) & (sq_dist <= radius))
+    if not len(guests):
+        return dict.fromkeys(EDGE_ORDER, [])
+    rows = pa.concat_tables([hosts, guests]).sort_by("point_id")
+    ids, radius = values(rows, "point_id"), rows["radius"].fill_null(-1.0).to_numpy()
+    own_tree = tuple(ids.searchsorted(hosts[end].drop_null().to_numpy()) for end in ("left_id", "right_id"))
+    edges = bridging_edges(coordinates(rows, coords), radius >= 0, own_tree)
+    return pair_columns(ids, edges.take(edges.sq_dist <= np.maximum(radius[edges.left], radius[edges.right])))

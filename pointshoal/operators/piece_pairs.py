@@ -1,8 +1,9 @@
 """The pairs of pieces of a point set that an edge of its spanning tree could join.
 
-A piece is known by its outline: its box from ``low`` to ``high``, one of its points as the ``hub``, and the
-``longest`` squared step that it takes to connect it. Any two points are connected through their pieces and a tree
-of hubs. No edge that is longer than every step of that detour can be in the whole tree.
+A piece is known by its outline: its box from ``low`` to ``high``, a few of its points as ``hubs``, and the longest
+squared step that it takes to connect the hubs (``core``) and all its points (``longest``). Any two points are
+connected through their pieces and a tree of hubs. No edge that is longer than every step of that way can be in the
+whole tree.
 """
 
 from __future__ import annotations
@@ -17,20 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.kernels.boxes import squared_gaps
-from pointshoal.kernels.spanning import spanning_edges
+from pointshoal.kernels.forests import link_forest
+from pointshoal.kernels.spanning import Edges, spanning_edges
 from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import task_rows
 from pointshoal.plans.tasks import Columns, per_group, values
 
-OUTLINE_SCHEMA = "low array<double>, high array<double>, hub array<double>, longest double"
+OUTLINE_SCHEMA = "low array<double>, high array<double>, hubs array<double>, core double, longest double"
 PAIR = ("first_piece", "second_piece")
-PIECE_PAIR_SCHEMA = "first_piece int, second_piece int"
+PIECE_PAIR_SCHEMA = "first_piece int, second_piece int, detour double"
 MIN_DISTRICT_PIECES = 32
+MAX_HUBS = 128
+
+
+def outline_of(points: np.ndarray, inner: np.ndarray, core: float, longest: float) -> dict:
+    """The outline of some points, with hubs from those ``inner`` points that steps up to ``core`` connect."""
+    hubs = inner[:, :: math.ceil(inner.shape[1] / MAX_HUBS)].T.ravel()
+    return {"low": points.min(axis=1), "high": points.max(axis=1), "hubs": hubs, "core": core, "longest": longest}
 
 
 def close_pieces(outlines: DataFrame, by: Sequence[str], span: int) -> DataFrame:
     """The pairs, as ``PAIR``, among stored outlines whose ``piece`` numbers lie within ``span`` of each other.
 
+    A pair's ``detour`` is the longest squared step on a way that connects all hubs of both pieces.
+
     Pieces with consecutive numbers lie together and form a district. A task pairs the pieces of one district or
     of two close ones, and which districts are close is the same question one level up.
     """
@@ -47,25 +58,43 @@ def close_pieces(outlines: DataFrame, by: Sequence[str], span: int) -> DataFrame
 
 
 def _corners(outlines: pa.Table) -> list[np.ndarray]:
-    return [np.stack(values(outlines, name), axis=1) for name in ("low", "high", "hub")]
+    return [np.stack(values(outlines, name), axis=1) for name in ("low", "high")]
+
+
+def _hubs(outlines: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All hubs, and the position of each one's outline."""
+    hubs = [flat.reshape(-1, len(outlines["low"][0])) for flat in values(outlines, "hubs")]
+    return np.vstack(hubs).T.copy(), np.repeat(np.arange(len(hubs)), [len(own) for own in hubs])
+
+
+def _hub_tree(outlines: pa.Table) -> Edges:
+    """A tree of the pieces in rising order. A link weighs the longest step between any hubs of its two ends."""
+    (hubs, owner), core = _hubs(outlines), values(outlines, "core")
+    steps, _ = spanning_edges(hubs)
+    left, right = owner[steps.left], owner[steps.right]
+    links = Edges(left, right, np.max([steps.sq_dist, core[left], core[right]], axis=0))
+    links = links.take(links.sq_dist.argsort())
+    return links.take(np.sort(link_forest(len(outlines), links.left, links.right)[1])[1:])
 
 
 def _merged(outlines: pa.Table) -> Columns:
-    low, high, hubs = _corners(outlines)
-    longest = spanning_edges(hubs)[0].sq_dist.max(initial=values(outlines, "longest").max())
-    return {"low": [low.min(axis=1)], "high": [high.max(axis=1)], "hub": [hubs[:, 0].copy()], "longest": [longest]}
+    outlines = outlines.sort_by("piece")
+    longest = _hub_tree(outlines).sq_dist.max(initial=values(outlines, "longest").max())
+    merged = outline_of(np.hstack(_corners(outlines)), _hubs(outlines)[0], longest, longest)
+    return {name: [value] for name, value in merged.items()}
 
 
 def _pairs_in_task(outlines: pa.Table, apart: str = "piece") -> Columns:
-    """The pairs whose boxes are within their detour, of pieces that differ in the column ``apart``."""
-    (low, high, hubs), longest, side = _corners(outlines), values(outlines, "longest"), values(outlines, apart)
-    component = np.arange(len(outlines))
+    """The pairs whose boxes are within their longest step, of pieces that differ in the column ``apart``."""
+    outlines = outlines.sort_by("piece")
+    (low, high), longest, side = _corners(outlines), values(outlines, "longest"), values(outlines, apart)
+    numbers, component = values(outlines, "piece"), np.arange(len(outlines))
     pairs = []
-    for left, right, step in zip(*spanning_edges(hubs)[0]):
+    for left, right, detour in zip(*_hub_tree(outlines)):
         few, many = sorted((np.flatnonzero(component == component[end]) for end in (left, right)), key=len)
-        boxes, detours = (low[:, many], high[:, many]), np.maximum(longest[many], step)
+        boxes, steps = (low[:, many], high[:, many]), np.maximum(longest[many], detour)
         for piece in few:
-            close = squared_gaps(low[:, piece], high[:, piece], *boxes) <= np.maximum(detours, longest[piece])
-            pairs += [(piece, other) for other in many[close & (side[many] != side[piece])]]
+            close = squared_gaps(low[:, piece], high[:, piece], *boxes) <= np.maximum(steps, longest[piece])
+            pairs += [(numbers[piece], other, detour) for other in numbers[many[close & (side[many] != side[piece])]]]
         component[few] = component[many[0]]
-    return dict(zip(PAIR, values(outlines, "piece")[np.array(pairs, dtype=np.int64).reshape(-1, 2).T]))
+    return {name: [pair[place] for pair in pairs] for place, name in enumerate([*PAIR, "detour"])}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import XY
 from pointshoal.kernels.forests import find_roots, link_forest
 from pointshoal.kernels.spanning import spanning_edges
-from pointshoal.operators.candidate_edges import candidate_edges, pair_columns
+from pointshoal.operators.candidate_edges import candidate_edges, link_columns
 from pointshoal.operators.forests import EDGE_COLUMNS, EDGE_SCHEMA, minimum_forest
 from pointshoal.plans.groups import Groups
 from pointshoal.plans.joins import lookup
@@ -96,10 +96,8 @@ def _link_to_rim(rows: pa.Table, coords: Sequence[str]) -> Columns:
     anchor = find_roots(parent)
     rim_parent, rim_taken = link_forest(len(rows), anchor[edges.left], anchor[edges.right])
     parent[on_rim], taken[on_rim] = rim_parent[on_rim], rim_taken[on_rim]
-    edge = pa.array(taken, mask=taken < 0)
-    pairs = {name: pa.array(column).take(edge) for name, column in pair_columns(ids, edges).items()}
     rim_points = {name: pa.array(column, mask=~on_rim) for name, column in zip(coords, points)}
-    return {"point_id": ids, "parent_id": ids[parent], "on_rim": on_rim} | pairs | rim_points
+    return {"point_id": ids, "parent_id": ids[parent], "on_rim": on_rim} | link_columns(ids, edges, taken) | rim_points
 
 
 def _pair_copies_with_first(within: DataFrame, across: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -34,6 +34,7 @@ SHAPES = {
     "tiles with inner points": np.vstack([RNG.normal(size=(5000, 2)) * 9, RNG.integers(0, 40, size=(3000, 2))]),
     "one line": np.outer(RNG.permutation(600), [1.0, 2.0]),
     "five dimensions": RNG.integers(0, 4, size=(300, 5)) + 20.0 * RNG.integers(0, 3, size=(300, 1)),
+    "clumps and strays in eight dimensions": RNG.standard_t(2, size=(900, 8)) + 30.0 * np.eye(8)[np.arange(900) % 3],
 }
 GROUPS = {1: np.array(odd_places(600, 1)), 2: np.array(odd_places(250, 2)), 3: np.array(odd_places(20, 3))}
 
