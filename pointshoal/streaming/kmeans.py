@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,24 +18,43 @@ from pointshoal.plans.tasks import coordinates, doubles, inline_rows, sum_over_c
 from pointshoal.sources.versions import Versions
 from pointshoal.streaming.feed import for_each_batch, unique_messages
 
-# What a center took on one day: the count and the coordinate sums of its messages.
+# Where a center stood before a day, and the count and the coordinate sums of the messages that it took on that day.
+START = ("start_x", "start_y")
 TAKEN = ("taken", "taken_x", "taken_y")
-HISTORY_SCHEMA = f"day date, cluster_id long, {doubles(XY)}, weight long, {doubles(TAKEN)}"
+MODEL_SCHEMA = (
+    f"batch_id long, first_day date, day date, cluster_id long, {doubles(XY)}, weight long, {doubles(START + TAKEN)}"
+)
+
+
+@dataclass
+class _Day:
+    """The centers and weights with which a day began, and what they have taken on it so far."""
+
+    date: datetime.date | None
+    ids: np.ndarray
+    start: np.ndarray
+    weights: np.ndarray
+    taken: np.ndarray
+
+    def end(self) -> tuple[np.ndarray, np.ndarray]:
+        count, totals = self.taken[0], self.taken[1:]
+        weights = self.weights + count.astype(np.int64)
+        return np.where(count > 0, (self.weights * self.start + totals) / weights, self.start), weights
 
 
 def start_kmeans(feed: DataFrame, centers: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Move each center to the running mean of its starting position and all messages it has taken.
 
-    A day's messages take the centers as they stood before that day, and the job saves the model of
-    every day. It also logs the messages, in order to redo the later days should one turn up for an
-    earlier day. So neither batching nor order changes the outcome.
+    A day's messages take the centers as they stood before that day, and a batch saves the model of each day that
+    it changed. The job also logs the messages, in order to redo the later days should one turn up for an earlier
+    day. So neither batching nor order changes the outcome.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         log, models = (Versions(batch.sparkSession, f"{output}/{name}") for name in ("messages", "models"))
         log.save_batch(batch_id, batch.sortWithinPartitions("day"))
-        if batch_id not in models:
-            models.save(batch_id, _updated_history(_history(models), centers, log, batch_id).hint("rebalance"))
+        if batch_id not in models and (rows := _changed_days(centers, log, models, batch_id)):
+            models.save(batch_id, inline_rows(batch.sparkSession, rows, MODEL_SCHEMA).hint("rebalance"))
 
     days = feed.select("message_id", F.col("arrived_at").cast("date").alias("day"), *XY)
     return for_each_batch(unique_messages(days), update, output, every)
@@ -40,40 +62,56 @@ def start_kmeans(feed: DataFrame, centers: DataFrame, output: str, every: str |
 
 def read_model(spark: SparkSession, centers: DataFrame, output: str) -> DataFrame:
     """The centers and their ``weight`` after the last day so far."""
-    return _last_model(_history(Versions(spark, f"{output}/models")), centers)
+    saved = Versions(spark, f"{output}/models").latest()
+    model = centers.withColumn("weight", F.lit(1).cast("long")) if saved is None else _last_day(saved)
+    return model.select("cluster_id", *XY, "weight")
 
 
-def _history(models: Versions) -> DataFrame:
-    return models.latest() or inline_rows(models.spark, [], HISTORY_SCHEMA)
+def _last_day(saved: DataFrame) -> DataFrame:
+    return saved.where(F.col("day") == saved.agg(F.max("day")).first()[0])
 
 
-def _last_model(history: DataFrame, centers: DataFrame) -> DataFrame:
-    last_day = history.agg(F.max("day")).first()[0]
-    model = history.where(F.col("day") == last_day) if last_day else centers.withColumn("weight", F.lit(1).cast("long"))
-    return model.select("cluster_id", *XY, "weight")
+def _changed_days(centers: DataFrame, log: Versions, models: Versions, batch_id: int) -> list[tuple]:
+    """Go on from the last model that still holds, with the messages logged since. Usually those are just the batch."""
+    first_day = log.latest(up_to=batch_id).agg(F.min("day")).first()[0]
+    if first_day is None or centers.isEmpty():
+        return []
+    base = _last_valid_batch(models, first_day)
+    day, messages, rows = _resume(centers, models.latest(up_to=base)), log.all(after=base), []
+    for (date,) in sorted(messages.select("day").distinct().collect()):
+        if date != day.date:
+            day = _Day(date, day.ids, *day.end(), np.zeros_like(day.taken))
+        day.taken += _taken(messages.where(F.col("day") == date), day.start)
+        positions, weights = day.end()
+        rows += [(batch_id, first_day, date, *row) for row in zip(day.ids, *positions, weights, *day.start, *day.taken)]
+    return rows
 
 
-def _updated_history(history: DataFrame, centers: DataFrame, log: Versions, batch_id: int) -> DataFrame:
-    """Add the batch to its first day, and work out every later day anew."""
-    batch = log.latest(up_to=batch_id)
-    new_days, known_days = ({row.day for row in table.select("day").distinct().collect()} for table in (batch, history))
-    if not new_days or centers.isEmpty():
-        return history
-    first_day = min(new_days)
-    earlier = history.where(F.col("day") < first_day)
-    model = collect_model(_last_model(earlier, centers)).sort_by("cluster_id")
-    ids, positions, weights = values(model, "cluster_id"), coordinates(model, XY), values(model, "weight")
-    logged = log.all() if max(known_days, default=first_day) > first_day else batch
-    rows = []
-    for day in sorted(day for day in new_days | known_days if day >= first_day):
-        on_day = F.col("day") == day
-        taken = _taken((logged if day > first_day else batch).where(on_day), positions)
-        if day == first_day and day in known_days:
-            taken += coordinates(collect_model(history.where(on_day)).sort_by("cluster_id"), TAKEN)
-        positions = np.where(taken[0] > 0, (weights * positions + taken[1:]) / (weights + taken[0]), positions)
-        weights = weights + taken[0].astype(np.int64)
-        rows += [(day, *center) for center in zip(ids, *positions, weights, *taken)]
-    return earlier.unionByName(inline_rows(batch.sparkSession, rows, HISTORY_SCHEMA))
+def _last_valid_batch(models: Versions, first_day: datetime.date) -> int:
+    """The last batch after which no message came for a day before its last; -1 if there is none.
+
+    The search goes back in doubling strides, so it reads at most twice as many models as are overtaken.
+    """
+    batch_id, stride = (models.last_number() or 0) + 1, 1
+    while (saved := models.latest(up_to=batch_id - 1, count=stride)) is not None:
+        spans = saved.groupBy("batch_id", "first_day").agg(F.max("day")).collect()
+        for batch_id, own_first_day, last_day in sorted(spans, reverse=True):
+            if last_day <= first_day:
+                return batch_id
+            first_day = min(first_day, own_first_day)
+        stride *= 2
+    return -1
+
+
+def _resume(centers: DataFrame, saved: DataFrame | None) -> _Day:
+    model = collect_model(centers.select("cluster_id", *XY) if saved is None else _last_day(saved))
+    model = model.sort_by("cluster_id")
+    ids = values(model, "cluster_id")
+    if saved is None:
+        return _Day(None, ids, coordinates(model, XY), np.ones(len(ids), np.int64), np.zeros((len(TAKEN), len(ids))))
+    taken = coordinates(model, TAKEN)
+    weights = values(model, "weight") - taken[0].astype(np.int64)
+    return _Day(model["day"][0].as_py(), ids, coordinates(model, START), weights, taken)
 
 
 def _taken(messages: DataFrame, positions: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from pointshoal.jobs.refinement import refine_centers
 from pointshoal.jobs.scoring import create_labeled_table, merge_positions, read_labeled_table
 from pointshoal.operators.metrics import cluster_centroids
 from pointshoal.operators.nearest import nearest_join
+from pointshoal.plans.tasks import inline_rows
 from pointshoal.queries import streams
 from pointshoal.sources.tables import SCHEMAS, read_finite, read_table
 from pointshoal.sources.versions import Versions
@@ -72,6 +73,22 @@ def test_following_centers_after_a_crash(spark, odd_dir, tmp_path, monkeypatch):
     assert_rows(kmeans.read_model(spark, centers, output), followed_centers(odd_dir))
 
 
+def test_following_centers_redo_only_what_a_late_batch_overtakes(spark, tmp_path):
+    rng, inbox = random.Random(0), f"{tmp_path}/inbox"
+    for batch, day in enumerate([0, 1, 3, 1, 4, 3, 2]):
+        moment = DAY + datetime.timedelta(days=day)
+        messages = [(100 * batch + n, n, rng.gauss(day, 3), rng.gauss(0, 3), None, moment) for n in range(20)]
+        frame(spark, messages, SCHEMAS["point_feed"], 1).write.mode("append").parquet(inbox)
+    centers, models = inline_rows(spark, [(1, -1.0, 0.0), (2, 2.0, 1.0)], SCHEMAS["centers"]), []
+    for name, bytes_per_batch in (("file by file", 1), ("at once", 1 << 30)):
+        output = f"{tmp_path}/{name}"
+        kmeans.start_kmeans(read_feed(spark, inbox, bytes_per_batch), centers, output).awaitTermination()
+        models.append(kmeans.read_model(spark, centers, output))
+    assert_rows(*models)
+    saved = Versions(spark, f"{tmp_path}/file by file/models").all()
+    assert_rows(saved.groupBy("batch_id").agg(F.count_distinct("day")), enumerate([1, 1, 1, 2, 1, 2, 4]))
+
+
 def test_cluster_report_after_a_crash(spark, odd_dir, tmp_path, monkeypatch):
     model, output = read_finite(spark, odd_dir, "representatives"), str(tmp_path)
     run_with_crash_and_disorder(
