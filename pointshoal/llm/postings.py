@@ -54,8 +54,9 @@ class PositionalIndex:
         """All occurrences of phrases, which are rows of a unique ``phrase_id`` and an array of ``words``.
 
         An occurrence is anchored at the phrase's rarest word, and every other word stands within ``slop`` positions
-        of its place. Returns ``phrase_id``, ``doc``, the positions ``first`` and ``last`` of the matched words,
-        and their largest ``displacement``, which is 0 for an exact occurrence.
+        of its place; a word that the phrase repeats must stand there as often. Returns ``phrase_id``, ``doc``, the
+        positions ``first`` and ``last`` of the matched words, and their largest ``displacement``, which is 0 for an
+        exact occurrence.
 
         The lists of each phrase's two rarest terms are intersected first, and the other terms are looked up only
         where these two agree. Lists meet on document and position, so a frequent term makes no hot key.
@@ -68,8 +69,7 @@ class PositionalIndex:
         found = _intersect(wanted, self._postings_of(materialize(anchors.select("doc").distinct())), slop)
         occurrence = ["phrase_id", "doc", "anchor", "size"]
         if slop:
-            nearest = F.min_by("shift", 2 * F.abs("shift") + (F.col("shift") > 0).cast("int"))
-            found = found.groupBy(*occurrence, "gap").agg(nearest.alias("shift"))
+            found = _one_posting_per_word(found, occurrence, slop)
         position = F.col("anchor") + F.col("gap") + F.col("shift")
         matches = found.groupBy(*occurrence).agg(
             F.count(F.lit(1)).alias("found"),
@@ -149,3 +149,21 @@ def _intersect(wanted: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     shifted = wanted.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))) if slop else F.lit(0))
     placed = shifted.withColumn("position", F.col("anchor") + F.col("gap") + F.col("shift"))
     return placed.join(postings, ["doc", "position", "term"], "left_semi")
+
+
+def _one_posting_per_word(found: DataFrame, occurrence: list[str], slop: int) -> DataFrame:
+    """Give as many equal words as possible a posting of their own, in order and with the least displacement."""
+
+    def take(chosen: Column, option: Column) -> Column:
+        last = F.try_element_at(chosen, F.lit(-1))
+        later = (option["gap"] > last["gap"]) & (option["gap"] + option["shift"] > last["gap"] + last["shift"])
+        return F.when(last.isNull() | later, F.array_append(chosen, option)).otherwise(chosen)
+
+    def earliest_within(limit: Column) -> Column:
+        allowed = F.filter("options", lambda option: F.abs(option["shift"]) <= limit)
+        chosen = F.aggregate(allowed, F.array().cast("array<struct<gap: int, shift: int>>"), take)
+        return F.struct(-F.size(chosen), limit, chosen.alias("chosen"))
+
+    options = F.sort_array(F.collect_list(F.struct("gap", "shift"))).alias("options")
+    best = F.array_min(F.transform(F.sequence(F.lit(0), F.lit(slop)), earliest_within))
+    return found.groupBy(*occurrence, "term").agg(options).select(*occurrence, F.inline(best["chosen"]))

@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 import random
 
 import duckdb
@@ -60,3 +61,19 @@ def test_proximity_allows_inserted_and_swapped_words(spark):
     texts = ["rare b c d", "rare b x c d", "x rare c b d", "rare b x x c d", "rare b c", "b c d " * 5]
     index = PositionalIndex.build(frame(spark, enumerate(texts), "doc_id long, text string"))
     assert_rows(search(spark, index, [texts[0].split()], 1), [(0, 0, 0, 3, 0), (0, 1, 0, 4, 1), (0, 2, 1, 4, 1)])
+
+
+def test_proximity_needs_a_repeated_word_as_often_as_the_phrase_has_it(spark):
+    draw, slop = random.Random(0), 2
+    texts = [[*draw.choices("abx", k=3), "rare", *draw.choices("abx", k=draw.randint(0, 5))] for _ in range(30)]
+    phrases = [[draw.choice("ab"), "rare", *draw.choices("ab", k=3)] for _ in range(8)]
+    expected = []
+    for (phrase_id, phrase), (doc_id, text) in itertools.product(enumerate(phrases), enumerate(texts)):
+        start = text.index("rare") - phrase.index("rare")
+        choices = itertools.product(*([n for n, word in enumerate(text) if word == term] for term in phrase))
+        distinct = (places for places in choices if len(set(places)) == len(phrase))
+        shifts = [max(abs(place - n) for n, place in enumerate(places, start)) for places in distinct]
+        if shifts and min(shifts) <= slop:
+            expected.append((phrase_id, doc_id, min(shifts)))
+    index = PositionalIndex.build(frame(spark, enumerate(map(" ".join, texts)), "doc_id long, text string"))
+    assert_rows(search(spark, index, phrases, slop).drop("first", "last"), expected)
