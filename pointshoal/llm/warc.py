@@ -6,6 +6,7 @@ the folder must be on a mounted file system, HDFS, S3 or another store that PyAr
 
 from __future__ import annotations
 
+import io
 import itertools
 import re
 import uuid
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from pointshoal.llm.columns import utf8
 from pointshoal.llm.tasks import map_rows
-from pointshoal.llm.warc_records import Record, capture, decode, encode, encode_info
-from pointshoal.plans.joins import lookup
+from pointshoal.llm.warc_records import Record, capture, encode, encode_info, read_members
+from pointshoal.plans.joins import lookup, salt_hot_keys
 from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import MAX_TASKS
 from pointshoal.sources.filesystem import qualified_uri
@@ -79,6 +80,26 @@ def write_archives(
     return read_index(pages.sparkSession, folder)
 
 
+def index_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the index of a folder whose archives came from a crawler. Tasks stream one file at a time.
+
+    Responses and revisits are indexed, with their payloads as they were captured. A record that was not written here
+    has no ``page_id``, and such a revisit finds its response by the digest. A damaged archive fails the job.
+    """
+    location = _archive_location(spark, folder)
+
+    def scan(rows: Iterator[tuple]) -> Iterator[tuple]:
+        files, root = FileSystem.from_uri(location)
+        for (name,) in rows:
+            with files.open_input_stream(f"{root}/{name}", compression=None, buffer_size=1 << 20) as archive:
+                for offset, length, record in read_members(archive):
+                    yield *record[:-1], name, offset, length
+
+    listed = spark.read.load(f"{folder}/archives", "binaryFile", pathGlobFilter="*.warc.gz")
+    map_rows(listed.select(F.substring_index("path", "/", -1)), scan, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The facts of every record, with the ``file``, ``offset`` and ``length`` at which it lies."""
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
@@ -107,14 +128,18 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_
 
 
 def read_pages(selected: DataFrame, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` for rows of the index. A response is read once, however many revisit it."""
+    """``page_id``, ``url`` and ``html`` for rows of the index; null for a revisit whose response is not archived.
+
+    A response is read once, however many revisit it, and very many revisits of one are spread over several tasks.
+    """
     key = ["original", "payload_digest"]
     # Inside an array, a null id equals a null id.
     wanted = selected.withColumn("original", F.array(F.coalesce("refers_to", "page_id")))
     responses = read_index(selected.sparkSession, folder).where("record_type = 'response'")
     needed = responses.withColumn("original", F.array("page_id")).join(wanted.select(key).distinct(), key, "left_semi")
     payloads = read_records(materialize(needed.dropDuplicates(key)), folder).withColumn("original", F.array("page_id"))
-    joined = wanted.join(payloads.select(*key, "payload").hint("merge"), key)
+    wanted, payloads, key = salt_hot_keys(wanted, payloads.select(*key, "payload"), key)
+    joined = wanted.join(payloads.hint("merge"), key, "left")
     return joined.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
 
@@ -136,10 +161,10 @@ def _fetch(archive: pa.NativeFile, spans: list[Span]) -> Iterator[Record]:
     start = spans[0].offset
     data = memoryview(archive.read_at(spans[-1].offset + spans[-1].length - start, start))
     for span in spans:
-        record = decode(data[span.offset - start :][: span.length])
-        if record.payload_digest != span.payload_digest:
+        records = [record for *_, record in read_members(io.BytesIO(data[span.offset - start :][: span.length]))]
+        if [record.payload_digest for record in records] != [span.payload_digest]:
             raise ValueError(f"{span.file} has another record at {span.offset} than the index says.")
-        yield record
+        yield from records
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 import zlib
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = b"\r\n\r\n"
 GZIP = 31
 COMPRESSION_LEVEL = 1
+READ_BYTES = 32 << 10
+NO_URL = "about:invalid"
+URL_SAFE = string.punctuation.replace("<", "").replace(">", "")
+HEAD_END = re.compile(rb"\r?\n\r?\n")
+SHA1_FIELD = re.compile("sha1:[A-Z2-7]{32}")
 
 
 class Record(NamedTuple):
@@ -23,7 +30,7 @@ class Record(NamedTuple):
     url: str | None
     record_type: str
     refers_to: int | None
-    payload_bytes: int
+    payload_bytes: int | None
     payload_digest: str
     payload: bytes | None
 
@@ -35,7 +42,7 @@ def digest(data: bytes) -> str:
 
 def capture(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> Record:
     """A response, or a revisit if it refers to another page. What a URI cannot hold is percent-encoded."""
-    uri = quote(url, safe=string.punctuation) if url else None
+    uri = quote(url, safe=URL_SAFE) if url else None
     record_type, stored = ("response", payload) if refers_to is None else ("revisit", None)
     return Record(page_id, uri, record_type, refers_to, len(payload), digest(payload), stored)
 
@@ -47,7 +54,7 @@ def encode(record: Record, date: str) -> bytes:
         "WARC-Type": record.record_type,
         "WARC-Record-ID": _record_id(record.page_id, record.payload_digest),
         "WARC-Date": date,
-        "WARC-Target-URI": record.url or "about:invalid",
+        "WARC-Target-URI": record.url or NO_URL,
         "WARC-Payload-Digest": f"sha1:{record.payload_digest}",
         "Page-ID": record.page_id,
         "Content-Type": "application/http; msgtype=response",
@@ -71,25 +78,46 @@ def encode_info(file_name: str, date: str) -> bytes:
     return _member(fields, b"software: pointshoal\r\nformat: WARC File Format 1.1\r\n")
 
 
-def decode(member: bytes | memoryview) -> Record:
-    """The record that ``encode`` was given. Raises ``ValueError`` if it is damaged."""
-    try:
-        header, _, rest = zlib.decompress(member, GZIP).partition(END)
-    except zlib.error as error:
-        raise ValueError(f"A WARC record cannot be decompressed: {error}") from error
+def read_members(archive: BinaryIO) -> Iterator[tuple[int, int, Record]]:
+    """The offset, length and content of each response and revisit in a stream; other kinds of record are passed over.
+
+    Raises ``ValueError`` if a record is damaged, cut off or not compressed on its own.
+    """
+    end, pending = 0, b""
+    while pending := pending or archive.read(READ_BYTES):
+        offset, inflater, parts = end, zlib.decompressobj(GZIP), []
+        while not inflater.eof:
+            if not (data := pending or archive.read(READ_BYTES)):
+                raise ValueError("A WARC record cannot be decompressed: it is cut off.")
+            try:
+                parts.append(inflater.decompress(data))
+            except zlib.error as error:
+                raise ValueError(f"A WARC record cannot be decompressed: {error}") from error
+            pending = inflater.unused_data
+            end += len(data) - len(pending)
+        if record := _parse(b"".join(parts)):
+            yield offset, end - offset, record
+
+
+def _parse(content: bytes) -> Record | None:
+    header, _, rest = content.partition(END)
     fields = _fields(header)
-    head, _, payload = rest[: int(fields["Content-Length"])].partition(END)
-    record = Record(
-        page_id=_number(fields.get("Page-ID")),
-        url=None if fields["WARC-Target-URI"] == "about:invalid" else fields["WARC-Target-URI"],
-        record_type=fields["WARC-Type"],
-        refers_to=_number(fields.get("Refers-To-Page-ID")),
-        payload_bytes=int(_fields(head)["Content-Length"]),
-        payload_digest=fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        payload=payload if fields["WARC-Type"] == "response" else None,
-    )
-    if record.payload is not None and (len(payload), digest(payload)) != (record.payload_bytes, record.payload_digest):
-        raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest.")
+    size, record_type = _number(fields.get("content-length")), fields.get("warc-type")
+    if size is None or len(rest) < size or rest[size:].strip():
+        raise ValueError("A gzip member must hold exactly one WARC record.")
+    if record_type not in ("response", "revisit"):
+        return None
+    head, payload = b"", rest[:size]
+    if fields.get("content-type", "").startswith("application/http"):
+        head, payload = [*HEAD_END.split(payload, maxsplit=1), b""][:2]
+    url, stated = fields.get("warc-target-uri", NO_URL).strip("<>"), fields.get("warc-payload-digest", "")
+    origin = _number(fields.get("page-id")), None if url == NO_URL else url, record_type
+    if record_type == "revisit":
+        refers_to, payload_bytes = fields.get("refers-to-page-id"), _fields(head).get("content-length")
+        return Record(*origin, _number(refers_to), _number(payload_bytes), stated.removeprefix("sha1:"), None)
+    record = Record(*origin, None, len(payload), digest(payload), payload)
+    if SHA1_FIELD.fullmatch(stated) and stated != f"sha1:{record.payload_digest}":
+        raise ValueError(f"The payload of {fields.get('warc-record-id')} does not match its digest.")
     return record
 
 
@@ -105,8 +133,9 @@ def _record_id(*name: object) -> str:
 
 
 def _fields(header: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
+    lines = (line.decode(errors="replace").partition(":") for line in header.splitlines()[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}
 
 
 def _number(field: str | None) -> int | None:
-    return None if field is None else int(field)
+    return int(field) if field and field.removeprefix("-").isdecimal() else None

@@ -1,11 +1,15 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
+import shutil
 
 import pytest
 
 from pointshoal.llm import queries
-from pointshoal.llm.warc import Span, coalesce_spans, read_pages, read_records, write_archives
+from pointshoal.llm.warc import Span, coalesce_spans, index_archives, read_pages, read_records, write_archives
+from pointshoal.llm.warc_records import digest, read_members
 from tests.support import assert_rows, frame, table_rows
 
 SCHEMA = "page_id long, url string, html string"
@@ -30,7 +34,9 @@ def test_records_with_a_salted_join(spark, odd_corpus, limits):
     assert_records(spark, odd_corpus)
 
 
-def test_revisits_get_their_payloads_back(spark, odd_corpus, tmp_path):
+@pytest.mark.parametrize("task_rows", [1, 1000])
+def test_revisits_get_their_payloads_back(spark, odd_corpus, tmp_path, limits, task_rows):
+    limits(task_rows)
     pages, folder = spark.read.parquet(f"{odd_corpus}/pages.parquet"), f"{tmp_path}/crawl é 1"
     index = write_archives(pages, folder, max_file_bytes=2_000)
     assert index.select("file").distinct().count() > 3
@@ -56,6 +62,43 @@ def test_archives_are_plain_warc_and_only_selected_records_are_read(spark, tmp_p
         read_records(index, str(tmp_path)).collect()
 
 
+def test_indexing_the_archives_anew_gives_the_same_index(spark, odd_corpus, tmp_path):
+    index = write_archives(spark.read.parquet(f"{odd_corpus}/pages.parquet"), f"{tmp_path}/first", max_file_bytes=2_000)
+    shutil.copytree(tmp_path / "first" / "archives", tmp_path / "second" / "archives")
+    assert_rows(index_archives(spark, f"{tmp_path}/second"), index)
+
+
+def crawled(kind, name, body, *fields):
+    """A record in the style of another crawler, made up for the test."""
+    block = b"HTTP/1.0 200 OK\nServer: caf\xe9\n\n" + body
+    header = [f"warc-type:{kind}", f"WARC-Target-URI: <http://example.com/{name}>", f"Content-Length: {len(block)}"]
+    lines = ["WARC/1.0", "Content-Type: application/http;msgtype=response", *header, *fields, "", ""]
+    return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_another_crawler_are_indexed_and_read(spark, tmp_path):
+    page = random.Random(0).randbytes(100_000).hex()
+    records = [
+        crawled("request", "a", b""),
+        crawled("response", "a", page.encode()),
+        crawled("revisit", "b", b"", f"WARC-Payload-Digest: sha1:{digest(page.encode())}"),
+        crawled("revisit", "c", b"", f"WARC-Payload-Digest: sha1:{digest(b'elsewhere')}"),
+    ]
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives" / "day 1.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    expected = [(None, f"http://example.com/{name}", html) for name, html in zip("abc", [page, page, None])]
+    assert_rows(read_pages(index_archives(spark, str(tmp_path)), str(tmp_path)), expected)
+
+
+def test_broken_archives_are_refused():
+    record = crawled("response", "a", b"page")
+    forged = crawled("response", "a", b"page", f"WARC-Payload-Digest: sha1:{digest(b'other')}")
+    broken = {"cut off": gzip.compress(record)[:-9], "one": gzip.compress(2 * record), "digest": gzip.compress(forged)}
+    for complaint, archive in broken.items():
+        with pytest.raises(ValueError, match=complaint):
+            list(read_members(io.BytesIO(archive)))
+
+
 def test_near_spans_share_a_read():
     spans = [Span("file", offset, 10, "") for offset in (0, 10, 25, 35, 100)]
     reads = coalesce_spans(spans, max_gap=5, max_read=40)
