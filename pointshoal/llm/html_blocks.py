@@ -27,18 +27,25 @@ CLOSED_BY = {"p": BLOCK_TAGS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt
 # Tags, roles, and words in classes and ids, by which pages mark their content and what surrounds it.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "respond share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer "
+    "gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "trending widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
-STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*")
+STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*|\bcomments-(?:open|closed)")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+COMMENTS_HEADING = re.compile(
+    r"\d+ (?:comments?|repl(?:y|ies)|responses?)|(?:reader|user) comments|comments \(\d+\)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Python refuses to read a number of thousands of digits, and eight are already more than any character has.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 MIN_CONTENT_SHARE = 0.25
+PROSE_WORDS = 20
 
 
 class Placement(IntEnum):
@@ -105,6 +112,7 @@ class _BlockParser(HTMLParser):
         self.blocks: list[_Block] = []
         self.open, self.open_tags = [_Element()], Counter()
         self.pieces, self.linked_chars, self.after_break, self.seen_headline = [], 0, False, False
+        self.seen_prose = False
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS or tag == "br" and self.after_break:
@@ -152,10 +160,19 @@ class _BlockParser(HTMLParser):
         if words := "".join(self.pieces).split():
             text = " ".join(words)
             chars = len(text) - len(words) + 1
+            if self.open[-1].block in HEADING_TAGS - {"h1"} and not self.linked_chars:
+                self._mark_comments(text)
             # Scripts that are written without spaces get a word for every twelve characters.
             self.blocks.append(_Block(text, max(len(words), chars // 12), self.linked_chars / chars, self.open[-1]))
+            self.seen_prose |= len(words) >= PROSE_WORDS and not self.open[-1].furniture
         self.pieces, self.linked_chars = [], 0
 
+    def _mark_comments(self, heading: str) -> None:
+        """After a heading such as "12 comments", the rest of the element around it is furniture."""
+        if self.seen_prose and COMMENTS_HEADING.fullmatch(heading.rstrip(":")):
+            depth = next(depth for depth, element in enumerate(reversed(self.open), 2) if element.tag in HEADING_TAGS)
+            self.open[-depth:] = [element._replace(furniture=True) for element in self.open[-depth:]]
+
     def _unmark_wrappers(self, tag: str) -> None:
         """What encloses the main element or the article's headline is a wrapper, whatever it calls itself."""
         headline = tag == "h1" and not self.seen_headline and (self.open_tags["article"] or self.open_tags["form"])
@@ -168,9 +185,11 @@ class _BlockParser(HTMLParser):
 def _child(parent: _Element, tag: str, attrs: dict) -> _Element:
     names, hidden = frozenset(), False
     if attrs and tag not in ("html", "body"):
-        marks = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop"))
+        # The id of a heading, or of an anchor in it, repeats its words, as in "related-work".
+        marking = ("class", "role", "itemprop", *(["id"] if HEADING_TAGS.isdisjoint((tag, parent.block)) else []))
+        marks = " ".join(attrs.get(name) or "" for name in marking)
         names = {word.lower() for word in NAME_WORD.findall(STATE_CLASS.sub("", marks))}
-        hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
+        hidden = "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or ""))
     page_header = (tag == "header" or "header" in names) and not parent.content and names.isdisjoint(CONTENT_WORDS)
     furniture = page_header or tag in FURNITURE_TAGS or not names.isdisjoint(FURNITURE_WORDS)
     unread = parent.unread or hidden or tag in UNREAD_TAGS

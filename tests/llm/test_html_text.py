@@ -34,6 +34,11 @@ LAYOUTS = {
     "headline above the body": f"<p>Welcome</p>{MENU}{STORY.replace('</h1>', '</h1><div id=content>')}</div>{OTHER}",
     "site name above the article": f"<header><h1>The name of the site</h1></header><article>{STORY}</article>",
     "links at the end": f"<article>{STORY}{MENU}</article>",
+    "comments known only by their heading": f"{MENU}<div>{STORY}<h3><b>2</b> Comments</h3><p>{OTHER}<p>{OTHER}</div>",
+    "comments inside the article": f"<article>{STORY}<div><h2>Leave a reply</h2><div>{OTHER}</div></div></article>",
+    "anchor named like furniture": f"<article>{STORY.replace('<h1>', '<h1 id=social-media>')}</article>",
+    "article open for comments": f"{MENU}<div class='post comments-open'>{STORY}</div><div id=comments>{OTHER}</div>",
+    "invisible": f"<article>{STORY}<p style='Visibility: hidden'>{OTHER}</p></article>",
 }
 
 
