@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointshoal.llm.subword_model import PASSAGE_CHARS, SubwordModel, train
+from pointshoal.llm.subword_model import DIMENSIONS, PASSAGE_CHARS, SubwordModel, train
 from pointshoal.llm.tasks import per_value, share
 from pointshoal.plans.sizing import collect_model
+from pointshoal.plans.tasks import inline_table, values
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
 PASSAGE = rf"\S.{{0,{PASSAGE_CHARS}}}(?= )|\S{{1,{PASSAGE_CHARS}}}"
 DRAWS = 1 << 40
+MODEL_SCHEMA = (
+    "languages array<string>, embeddings array<float>, weights array<float>, log_priors array<double>, "
+    "sharpness double, growth double, min_score double"
+)
 
 
 def fit_language_model(
@@ -49,6 +57,20 @@ def fit_language_model(
     return train([(f" {passage} ", language) for passage, language, _ in sample], documents, false_rejections, seed)
 
 
+def save_language_model(spark: SparkSession, model: SubwordModel, path: str) -> None:
+    """Write a fitted model to a new path as one row of Parquet, so that later crawls need no labels."""
+    row = {name: [value.ravel() if isinstance(value, np.ndarray) else value] for name, value in asdict(model).items()}
+    inline_table(spark, row, MODEL_SCHEMA).write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> SubwordModel:
+    """The model that ``save_language_model`` wrote."""
+    row = spark.read.parquet(path).toArrow()
+    parts = {name: values(row, name)[0] for name in row.column_names}
+    shapes = {"embeddings": (-1, DIMENSIONS), "weights": (DIMENSIONS, -1)}
+    return SubwordModel(**parts | {name: parts[name].reshape(shape) for name, shape in shapes.items()})
+
+
 def identify_languages(docs: DataFrame, model: SubwordModel | None) -> DataFrame:
     """Add ``lang_pred``, its calibrated probability ``score``, and ``rejected``, from each row's whole ``text``.
 

@@ -5,7 +5,13 @@ import numpy as np
 import pytest
 
 from pointshoal.llm import queries, subword_model
-from pointshoal.llm.language import drop_unidentified, fit_language_model, identify_languages
+from pointshoal.llm.language import (
+    drop_unidentified,
+    fit_language_model,
+    identify_languages,
+    load_language_model,
+    save_language_model,
+)
 from tests.llm import corpora
 from tests.llm.corpora import SYLLABLES, prose
 from tests.support import frame, table_rows
@@ -76,6 +82,12 @@ def test_the_model_does_not_depend_on_order_or_partitions(spark, model):
     assert np.array_equal(fit_language_model(frame(spark, LABELLED[::-1], SCHEMA, 7)).weights, model.weights)
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    texts, path = [prose(1, 2, "de"), prose(2, 40, "fr"), "xqzj kvvw yyzx", None], f"{tmp_path}/model"
+    save_language_model(spark, model, path)
+    assert identify(spark, load_language_model(spark, path), texts) == identify(spark, model, texts)
+
+
 def test_a_rare_language_survives_sampling_and_a_flood_of_copies(spark):
     rows = [(n, prose(n if n % 3 else 0, 60), "en") for n in range(1500)] + [(-1, prose(1, 400, "fr"), "fr")]
     sampled = fit_language_model(frame(spark, rows, SCHEMA), sample_documents=100)
