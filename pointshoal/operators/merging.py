@@ -27,7 +27,7 @@ from pointshoal.operators.neighbors import nearest_neighbors
 from pointshoal.plans.groups import SIZE, Groups, union_all
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.numbering import top_rows, with_number_in_group, with_row_number
-from pointshoal.plans.scratch import materialize, materialize_step, release
+from pointshoal.plans.scratch import known_rows, materialize, materialize_step, release
 from pointshoal.plans.sizing import collect_model, pin, task_rows
 from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_chunk, per_group, values
 
@@ -110,7 +110,8 @@ def agglomerate(labeled: DataFrame, k: int, coords: Sequence[str] = XY) -> tuple
     Returns the points with ``old_cluster_id``, their new ``cluster_id`` and its center; the merged
     centers; and the mapping of each absorbed ``from_id`` to its surviving ``to_id``.
     """
-    merged = pin(merge_centers(pin(cluster_centroids(labeled, coords)), k, coords))
+    centroids = pin(cluster_centroids(labeled, coords))
+    merged = pin(merge_centers(centroids, k, coords), known_rows(centroids))
     centers = merged.where("step IS NULL").select("cluster_id", *coords)
     mapping = merged.select(F.col("cluster_id").alias("from_id"), F.col("survivor_id").alias("to_id"))
     targets = centers.withColumnsRenamed(prefixed("center", coords))

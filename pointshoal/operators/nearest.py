@@ -18,7 +18,7 @@ from pointshoal.kernels.boxes import BoxTree, squared_gaps
 from pointshoal.kernels.neighbors import NeighborIndex
 from pointshoal.plans.groups import Groups, first_per_group
 from pointshoal.plans.joins import lookup, salt_hot_keys
-from pointshoal.plans.scratch import materialize
+from pointshoal.plans.scratch import known_rows, materialize
 from pointshoal.plans.sizing import collect_small, group_rows, pin, task_count
 from pointshoal.plans.tasks import coordinates, to_arrow, values
 from pointshoal.plans.tiling import TASK, TILE, WHOLE, Tiling, deal_out
@@ -58,7 +58,7 @@ def nearest_join(
     if not by and (model := collect_small(targets)) is not None:
         matched = _join_small(points, search.in_tie_order(model), search)
     elif by and excluding is None and groups.largest * len(coords) <= MAX_JOINED_COORDINATES:
-        matched = _join_wide(points, targets, by, max(1, groups.largest), search)
+        matched = _join_wide(points, groups, search)
     elif key:
         matched = _join_tiles(points, groups, key, search)
     else:
@@ -129,17 +129,17 @@ def _join_literals(points: DataFrame, model: pa.Table, search: _Search) -> DataF
     return _pick_nearest(points, points.columns, places, carried, search.coords)
 
 
-def _join_wide(points: DataFrame, targets: DataFrame, by: Sequence[str], width: int, search: _Search) -> DataFrame:
+def _join_wide(points: DataFrame, targets: Groups, search: _Search) -> DataFrame:
     """Join each group's few targets to its points as one row, padded with repeats of the last."""
-    fields = [*search.carry, *search.coords]
-    lists = targets.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_targets"))
+    by, width, fields = targets.by, max(1, targets.largest), [*search.carry, *search.coords]
+    lists = targets.df.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_targets"))
     slots = [{name: f"_target_{slot}_{place}" for place, name in enumerate(fields)} for slot in range(width)]
     columns = [
         F.expr(f"_targets[least({slot}, size(_targets) - 1)].{quoted(name)} AS {column}")
         for slot, names in enumerate(slots)
         for name, column in names.items()
     ]
-    joined = lookup(points, pin(lists.select(*by, *columns)), by, "left")
+    joined = lookup(points, pin(lists.select(*by, *columns), known_rows(targets.sizes)), by, "left")
     places = [[names[name] for name in search.coords] for names in slots]
     carried = {name: [names[name] for names in slots] for name in search.carry}
     return _pick_nearest(joined, points.columns, places, carried, search.coords)

@@ -89,7 +89,7 @@ class Groups:
         if self.largest == self.rows:
             return None, self
         census = _Census.of(self.sizes.where(F.col(SIZE) > limit))
-        keys = pin(census.sizes.select(*self.by))
+        keys = pin(census.sizes.select(*self.by), census.groups)
         heavy = Groups(lookup(self.df, keys, self.by, "left_semi"), self.by)
         heavy._census = census
         return self._partitioned(lookup(self.df, keys, self.by, "left_anti")), heavy

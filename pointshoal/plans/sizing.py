@@ -69,9 +69,13 @@ def collect_model(df: DataFrame) -> pa.Table:
     return rows
 
 
-def pin(df: DataFrame) -> DataFrame:
-    """Fix a result that is usually tiny, so that plans can share it: inline if it is, else in shared storage."""
+def pin(df: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    """Fix a result that is usually tiny, so that plans can share it: inline if it is, else in shared storage.
+
+    A large result is computed a second time, unless ``expected_rows`` announces it.
+    """
     if df.isLocal():
         return df
-    rows = collect_small(df, min(INLINE_ROWS, broadcast_rows(df.sparkSession)))
+    limit = min(INLINE_ROWS, broadcast_rows(df.sparkSession))
+    rows = collect_small(df, limit) if (expected_rows or 0) <= limit else None
     return materialize(df) if rows is None else df.sparkSession.createDataFrame(rows, df.schema)
