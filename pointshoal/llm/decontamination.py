@@ -27,7 +27,7 @@ def contamination(
     An item without an id hits words but is not listed.
     """
     windows = materialize(_windows(benchmark, window_words))
-    phrases = materialize(windows.select("words").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
+    phrases = _phrases(windows)
     matches = materialize(index.find(phrases, slop))
 
     hit_words = matches.select("doc", F.explode(F.sequence("first", "last"))).distinct()
@@ -55,8 +55,9 @@ def drop_contaminated(
     key = private_name("document")
 
     def contaminated_keys() -> DataFrame:
-        report = contamination(PositionalIndex.build(docs), benchmark, window_words, slop)
-        return report.where("n_hit > 0").select(F.col("document").alias(key)).distinct()
+        index = PositionalIndex.build(docs)
+        quoting = index.find(_phrases(_windows(benchmark, window_words)), slop).select("doc").distinct()
+        return index.documents().join(quoting, "doc").select(F.col("document").alias(key)).distinct()
 
     contaminated, _ = materialize_step(docs.sparkSession, contaminated_keys)
     return lookup(docs.withColumn(key, document_key()), contaminated, [key], "left_anti", salt=False).drop(key)
@@ -67,3 +68,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - window_words + 1))
     started = items.withColumn("start", F.explode(starts))
     return started.select("item_id", F.slice("words", F.col("start"), window_words).alias("words")).distinct()
+
+
+def _phrases(windows: DataFrame) -> DataFrame:
+    return materialize(windows.select("words").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
