@@ -53,6 +53,20 @@ def test_spanning_tree(spark, limits, shape):
     assert_rows(spanning_tree(points_frame(spark, at, coords), coords), expected)
 
 
+def test_trees_of_groups_whose_tiles_have_too_many_guests_for_a_task(spark, limits, monkeypatch):
+    limits(task_rows=16 * 40, broadcast_rows=50)
+    monkeypatch.setattr("pointshoal.plans.joins.task_rows", lambda spark: 10)
+    at, coords = np.random.default_rng(0).normal(size=(500, 6)).round(1), list("abcdef")
+    groups = {1: range(300), 2: range(300, 490), 3: range(490, 500)}
+    group = F.expr("1 + int(point_id >= 300) + int(point_id >= 490)")
+    expected = [
+        (g, ids[a], ids[b], math.sqrt(sq_dist))
+        for g, ids in groups.items()
+        for sq_dist, a, b in brute_force.spanning_tree(at[ids])
+    ]
+    assert_rows(spanning_tree(points_frame(spark, at, coords).withColumn("g", group), coords, ["g"]), expected)
+
+
 def test_single_linkage_when_not_even_the_rim_fits_a_task(spark, limits):
     limits(task_rows=40, broadcast_rows=20)
     ks = {1: 500, 2: 4, 3: 2}
