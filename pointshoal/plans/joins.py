@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from pointshoal.functions.geometry import quoted
 from pointshoal.plans.sizing import broadcast_rows, fits_broadcast, task_rows
 
 SALT = "_salt"
@@ -23,7 +25,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     if not salt:
         return rows.join(table, list(on), how)
     rows, table, keys = salt_hot_keys(rows, table, on)
-    return rows.join(table, keys, how).drop(SALT)
+    return rows.join(table, keys, how).drop(*keys[len(on) :])
 
 
 def salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
@@ -39,18 +41,32 @@ def salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple
         return rows, table, list(on)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(spark.createDataFrame(hottest)), list(on), "left").select(*side.columns, salt)
+        counted = side.join(F.broadcast(spark.createDataFrame(hottest).toDF(*on, salts_name)), list(on), "left")
+        return counted.select(*map(quoted, side.columns), salt)
 
-    count = F.coalesce("_salts", F.lit(1))
+    salt_name, salts_name = (_unused(name, [*rows.columns, *table.columns]) for name in (SALT, "_salts"))
+    count = F.coalesce(salts_name, F.lit(1))
     # The partition parts equal rows and, unlike a row's position in it, is the same when a task runs again.
-    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    draw = F.xxhash64(F.spark_partition_id(), *(quoted(own.name) for own in rows.schema if _hashable(own.dataType)))
     return (
-        salted(rows, F.pmod(draw, count).cast("int").alias(SALT)),
-        salted(table, F.explode(F.sequence(F.lit(0), count - 1)).alias(SALT)),
-        [*on, SALT],
+        salted(rows, F.pmod(draw, count).cast("int").alias(salt_name)),
+        salted(table, F.explode(F.sequence(F.lit(0), count - 1)).alias(salt_name)),
+        [*on, salt_name],
     )
 
 
 def with_overall(report: DataFrame, **aggregates: Column) -> DataFrame:
     """Add aggregates over a whole pinned report to each of its rows, as scalar subqueries."""
     return report.withColumns({name: report.select(value).scalar() for name, value in aggregates.items()})
+
+
+def _unused(name: str, taken: Sequence[str]) -> str:
+    return _unused(f"{name}_", taken) if name in map(str.lower, taken) else name
+
+
+def _hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_hashable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _hashable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))

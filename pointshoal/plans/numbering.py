@@ -1,4 +1,4 @@
-"""Consecutive row numbers and top rows, without sending a table or a group through one task."""
+"""Consecutive row numbers, running totals and top rows, without sending a table or a group through one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize
+from pointshoal.plans.sizing import task_rows
 from pointshoal.plans.tasks import inline_table, values
 
 # Spark trims a group to its top rows before the shuffle only for limits up to this.
@@ -31,6 +32,17 @@ def with_row_number(df: DataFrame, order: Sequence[str | Column], name: str) ->
     return ordered.join(F.broadcast(shifts), "_range").select(*df.columns, number.alias(name))
 
 
+def with_running_total(df: DataFrame, order: Sequence[str | Column], weight: str, name: str) -> DataFrame:
+    """Add the sum of the integer column ``weight`` over all earlier rows. One sum per task's worth is collected."""
+    stretch = F.expr(f"_number div {task_rows(df.sparkSession)}")
+    numbered = with_row_number(df, order, "_number").withColumn("_stretch", stretch)
+    sums = numbered.groupBy("_stretch").agg(F.sum(weight).alias("sum")).toArrow().sort_by("_stretch")
+    columns = {"_stretch": sums["_stretch"], "_before": values(sums, "sum").cumsum() - values(sums, "sum")}
+    before = F.broadcast(inline_table(df.sparkSession, columns, "_stretch long, _before long"))
+    total = F.col("_before") + F.sum(weight).over(Window.partitionBy("_stretch").orderBy("_number")) - F.col(weight)
+    return numbered.join(before, "_stretch").select(*df.columns, total.alias(name))
+
+
 def with_number_in_group(df: DataFrame, by: Sequence[str], overall: str, name: str) -> DataFrame:
     """Restart at 0 in every group, given an ``overall`` numbering in which each group's rows are adjacent."""
     if not by:

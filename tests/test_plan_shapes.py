@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.plans.groups import Groups
 from pointshoal.plans.joins import SALT, lookup, salt_hot_keys
-from pointshoal.plans.numbering import top_rows
+from pointshoal.plans.numbering import top_rows, with_running_total
 from pointshoal.plans.pairs import cluster_pairs
 from pointshoal.plans.scratch import checkpoint_root, materialize
 from pointshoal.plans.sizing import collect_model, pin
@@ -94,3 +94,19 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(cluster)
+
+
+def test_a_salted_join_takes_columns_of_any_name_and_type(spark, limits):
+    limits(task_rows=500, broadcast_rows=10)
+    odd = {"a.b": F.expr("array(map('k', key))"), "json": F.parse_json(F.lit("[1]"))}
+    rows = skewed(spark).withColumns(odd | {SALT: F.lit(7), "_salts": F.lit(8)})
+    joined = lookup(rows, spark.range(1000).toDF("key"), ["key"])
+    assert sorted(joined.dtypes) == sorted(rows.dtypes)
+    assert joined.where(f"{SALT} = 7 AND _salts = 8").count() == 30_000
+
+
+def test_running_totals_span_many_tasks(spark, limits):
+    limits(task_rows=70)
+    totals = with_running_total(skewed(spark, 500), [F.desc("point_id")], "key", "before")
+    rows = sorted(totals.collect(), reverse=True)
+    assert [row.before for row in rows] == [sum(row.key for row in rows[:place]) for place in range(500)]
