@@ -1,7 +1,9 @@
 """Plain, slow versions of the corpus operators, on lists of rows."""
 
+import hashlib
 import re
 import string
+from collections import defaultdict
 
 import xxhash
 
@@ -72,3 +74,72 @@ def fewest_bins(lengths, capacity):
         before = ((*best[subset ^ 1 << place], length) for place, length in enumerate(lengths) if subset >> place & 1)
         best.append(min((n, load + more) if load + more <= capacity else (n + 1, more) for n, load, more in before))
     return best[-1][0]
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(doc):
+    fields = (doc[name] for name in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def merkle_tree(hashes, fanout):
+    """The last hash, and for each leaf the joined siblings before and after it on every level."""
+    proofs, level = [[] for _ in hashes], 0
+    while len(hashes) > 1:
+        runs = [hashes[start : start + fanout] for start in range(0, len(hashes), fanout)]
+        for position, proof in enumerate(proofs):
+            run, slot = divmod(position // fanout**level, fanout)
+            proof.append(("".join(runs[run][:slot]), "".join(runs[run][slot + 1 :])))
+        hashes, level = [sha256(*run) for run in runs], level + 1
+    return hashes[0] if hashes else None, proofs
+
+
+def manifest(docs, fanout=16):
+    """The root, and each document with its subroot and proof."""
+    sources = sorted({doc["source"] for doc in docs}, key=lambda name: (name is not None, (name or "").encode()))
+    docs = sorted(docs, key=lambda doc: (id_order(doc["doc_id"]), leaf(doc)))
+    members = [[doc for doc in docs if doc["source"] == source] for source in sources]
+    trees = [merkle_tree(list(map(leaf, own)), fanout) for own in members]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return root, [
+        (doc, subroot, proof + above)
+        for own, (subroot, proofs), above in zip(members, trees, upper)
+        for doc, proof in zip(own, proofs)
+    ]
+
+
+def fold(node, proof):
+    for before, after in proof:
+        node = sha256(before, node, after)
+    return node
+
+
+def one_edit_apart(a, b):
+    if a == b or abs(len(a) - len(b)) > 1:
+        return False
+    place = next((n for n, (ours, theirs) in enumerate(zip(a, b)) if ours != theirs), min(len(a), len(b)))
+    return a[place + (len(a) >= len(b)) :] == b[place + (len(b) >= len(a)) :]
+
+
+def variants(counts, dominance=10):
+    """Rows of word, form, root, n, n_near and form_n, from comparing words letter by letter."""
+
+    def ends(word):
+        # One edit leaves either the first three or the last three letters of a word of seven alone.
+        return {("head", word[:3]), ("tail", word[-3:]), *(["short"] if len(word) < 8 else [])}
+
+    alike = defaultdict(set)
+    for word in counts:
+        for end in ends(word):
+            alike[end].add(word)
+    near = {w: {other for end in ends(w) for other in alike[end] if one_edit_apart(w, other)} for w in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= dominance * counts[word]}
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
