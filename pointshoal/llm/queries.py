@@ -18,6 +18,7 @@ from pointshoal.llm.packing import cut_into_pieces, pack_pieces
 from pointshoal.llm.postings import PositionalIndex
 from pointshoal.llm.sharding import assign_shards
 from pointshoal.llm.simhash import near_duplicate_groups
+from pointshoal.llm.token_files import read_token_files, write_token_files
 from pointshoal.llm.warc import read_records, write_archives
 from pointshoal.plans.scratch import scratch_path
 
@@ -143,3 +144,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "warc")
     records = read_records(write_archives(read_corpus_table(spark, data_dir, "pages"), folder), folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all token ids as Simple-8b files in id order, and report each document's place and checksum from them."""
+    folder = scratch_path(spark, "tokens")
+    stored = read_token_files(write_token_files(read_corpus_table(spark, data_dir, "documents"), folder), folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

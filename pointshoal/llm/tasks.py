@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import pickle
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from pointshoal.plans.tasks import to_arrow
+from pointshoal.sources.filesystem import qualified_uri
 
 ROWS_AT_ONCE = 256
 
@@ -51,6 +53,11 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def arrow_location(spark: SparkSession, path: str) -> str:
+    """The URI under which tasks open one of Spark's paths through PyArrow."""
+    return re.sub("^s3[an]:", "s3:", qualified_uri(spark, path))
+
+
 class _WithCode:
     def __init__(self, model: object):
         self.pickled = cloudpickle.dumps(model)

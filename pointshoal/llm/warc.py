@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import io
 import itertools
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -20,12 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshoal.llm.columns import utf8
-from pointshoal.llm.tasks import map_rows
+from pointshoal.llm.tasks import arrow_location, map_rows
 from pointshoal.llm.warc_records import Record, capture, encode, encode_info, read_members
 from pointshoal.plans.joins import lookup, salt_hot_keys
 from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import MAX_TASKS
-from pointshoal.sources.filesystem import qualified_uri
 
 FACTS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 INDEX_SCHEMA = f"{FACTS}, file string, offset long, length long"
@@ -179,4 +177,4 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _archive_location(spark: SparkSession, folder: str) -> str:
-    return re.sub("^s3[an]:", "s3:", qualified_uri(spark, f"{folder}/archives"))
+    return arrow_location(spark, f"{folder}/archives")
