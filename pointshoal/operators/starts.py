@@ -1,7 +1,8 @@
 """Starting centers for k-means. Each way gives the same centers however the table is split.
 
 Every row has its own chance, so a location counts as often as it is repeated. Rows draw by their ``point_id``.
-Those without one are first counted by location, which takes a shuffle.
+Without one, a random start draws ranks instead and then looks for the rows that have them, which shuffles only counts.
+A spread start counts such rows by location.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pointshoal.kernels.arrays import distinct_points, first_at_location, keyed_
 from pointshoal.kernels.centers import sums_at
 from pointshoal.kernels.neighbors import NeighborIndex, scan_nearest
 from pointshoal.plans.blocks import Blocks, cached_blocks, unpack_ids, unpack_points
-from pointshoal.plans.groups import union_all
+from pointshoal.plans.groups import Groups, union_all
+from pointshoal.plans.selection import rows_at_ranks
 from pointshoal.plans.tasks import Columns, coordinates, doubles, per_chunk, sum_over_chunks, values
 
 DRAWING_PASSES = 4
@@ -46,29 +48,21 @@ def digest_start(points: DataFrame, k: int, coords: Sequence[str], seed: int) ->
 
 def random_rows(points: DataFrame, ks: Sequence[int], coords: Sequence[str], seed: int) -> list[pa.Table]:
     """For each k an independent draw of k different rows, or of all if there are fewer, in the order drawn."""
-    if "point_id" in points.columns:
-        urn, key = points.select("point_id", *coords, F.lit(1).alias("count")), ["point_id"]
-    else:
-        urn, key = points.groupBy(*coords).count(), coords
-    clock = (-F.log(quick_draw(seed, "_draw", *key)) / F.col("count")).alias("_clock")
-    draws = (
-        urn.withColumn("_draw", F.lit(draw)).select("*", clock).orderBy("_clock", *key).limit(k)
-        for draw, k in enumerate(ks)
-    )
+    urn = tickets(points.select("point_id", *coords) if "point_id" in points.columns else points)
+    draws = (with_clock(urn, seed, draw).orderBy("_clock", "point_id").limit(k) for draw, k in enumerate(ks))
     drawn = union_all(draws).toArrow().sort_by("_clock")
-    return [
-        _earliest_copies(drawn.filter(values(drawn, "_draw") == draw), k, np.random.default_rng([seed, draw]))
-        for draw, k in enumerate(ks)
-    ]
-
-
-def _earliest_copies(locations: pa.Table, k: int, random: np.random.Generator) -> pa.Table:
-    """A location's clock is the earliest among its rows. Let its other rows ring too, and take the first k of all."""
-    rings = []
-    for place, (clock, count) in enumerate(zip(values(locations, "_clock"), values(locations, "count"))):
-        waits = random.exponential(1 / (count - np.arange(1, min(count, k - place))))
-        rings += [(later, place) for later in clock + np.cumsum([0, *waits])]
-    return locations.take(pa.array([place for _, place in sorted(rings)[:k]], pa.int64()))
+    rows = drawn if "point_id" in points.columns else rows_at_ranks(points.select(*coords), values(drawn, "point_id"))
+    return [rows.filter(values(drawn, "_draw") == draw) for draw in range(len(ks))]
+
+
+def tickets(points: DataFrame) -> DataFrame:
+    """One ``point_id`` for each point: the points themselves if they have ids, and else just the ranks from 0."""
+    return points if "point_id" in points.columns else points.sparkSession.range(Groups(points).rows).toDF("point_id")
+
+
+def with_clock(urn: DataFrame, seed: int, draw: int) -> DataFrame:
+    """Add the ``_clock`` at which each ticket is taken in the numbered ``_draw``."""
+    return urn.withColumn("_draw", F.lit(draw)).withColumn("_clock", -F.log(quick_draw(seed, "_draw", "point_id")))
 
 
 def spread_starts(points: DataFrame, blocks: Blocks, ks: Sequence[int], seed: int) -> list[np.ndarray]:

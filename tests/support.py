@@ -1,9 +1,11 @@
 """Loading tables without Spark, and comparing rows."""
 
+import contextlib
 import importlib
 import inspect
 import math
 import pkgutil
+import uuid
 from typing import NamedTuple
 
 import numpy as np
@@ -75,6 +77,25 @@ def points_frame(spark, places, coords=("x", "y"), partitions=3):
     return frame(spark, [(key, *map(float, place)) for key, place in enumerate(places)], schema, partitions)
 
 
+@contextlib.contextmanager
+def shuffle_meter(spark):
+    """Gives a function that counts the ``Records`` or ``Bytes`` which the jobs of the ``with`` statement shuffled."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def count(unit):
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        known = filter(tracker.getStageInfo, stages)
+        return sum(getattr(store.lastStageAttempt(stage), f"shuffleWrite{unit}")() for stage in known)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def assert_rows(actual, expected, tolerance=1e-7):
     """Compare a DataFrame or tuples with the expected tuples, in any order."""
     actual, expected = (

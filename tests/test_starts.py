@@ -8,8 +8,9 @@ import pytest
 from pointshoal.functions.geometry import XY
 from pointshoal.operators.kmeans import kmeans
 from pointshoal.operators.starts import random_rows
+from pointshoal.plans.selection import rows_at_ranks, with_rank
 from tests import brute_force
-from tests.support import assert_rows, points_frame
+from tests.support import assert_rows, points_frame, shuffle_meter
 
 SCATTERED = np.random.default_rng(0).uniform(-1, 1, (3000, 2))
 SPOTS = np.array([(x, y) for x in (-0.03, 0.03) for y in (-0.03, 0.03)])
@@ -50,3 +51,19 @@ def test_starts_do_not_depend_on_partitions(spark, columns, start):
     places = np.round(SCATTERED, 1)
     tables = (points_frame(spark, places, partitions=count).select(*columns) for count in (1, 7))
     assert_rows(*(kmeans(table, [3, 8], start=start, max_iter=1) for table in tables))
+
+
+@pytest.mark.parametrize("broadcast_rows", [40, 100_000])
+def test_ranks_are_found_without_a_sort_also_on_a_crowded_spot(spark, limits, broadcast_rows):
+    limits(task_rows=250_000, broadcast_rows=broadcast_rows)
+    points = points_frame(spark, np.vstack([SCATTERED.round(2), np.zeros((1500, 2))])).drop("point_id")
+    in_order = [row[1:] for row in sorted(with_rank(points, "rank").select("rank", *XY).collect())]
+    ranks = np.array([4499, 0, 7, 7, 1200, 2300, 3400])
+    assert [tuple(row.values()) for row in rows_at_ranks(points, ranks).to_pylist()] == [in_order[n] for n in ranks]
+
+
+def test_a_draw_without_ids_shuffles_hardly_any_rows(spark):
+    points = spark.range(2_000_000, numPartitions=4).selectExpr("sin(id) AS x", "double(id) AS y")
+    with shuffle_meter(spark) as shuffled:
+        (drawn,) = random_rows(points, [25], XY, seed=1)
+    assert len(set(drawn["y"].to_pylist())) == 25 and 0 < shuffled("Records") < 60_000
