@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pointshoal.functions.geometry import XY, double_sql, quoted, squared_distance_sql
-from pointshoal.kernels.arrays import first_at_location
-from pointshoal.kernels.boxes import BoxTree, squared_gaps
-from pointshoal.kernels.neighbors import NeighborIndex
+from pointshoal.operators.tile_search import Search, best_after_visits, search_tiles
+from pointshoal.plans.directory import NEARBY, TileDirectory
 from pointshoal.plans.groups import Groups, first_per_group
-from pointshoal.plans.joins import lookup, salt_hot_keys
+from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import known_rows, materialize
 from pointshoal.plans.sizing import collect_small, group_rows, pin, task_count
-from pointshoal.plans.tasks import coordinates, to_arrow, values
-from pointshoal.plans.tiling import TASK, TILE, WHOLE, Tiling, deal_out
+from pointshoal.plans.tasks import coordinates, values
+from pointshoal.plans.tiling import TILE, Tiling
 
 # With more target coordinates than these, the generated method is too large for the JVM to compile.
 MAX_LITERAL_COORDINATES = 64
@@ -52,7 +48,7 @@ def nearest_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A nearest join is 'inner' or 'left', not {how!r}.")
-    search = _Search(tuple(carry), tuple(coords), excluding)
+    search = Search(tuple(carry), tuple(coords), excluding)
     points, targets = points.drop(*carry, "sq_dist"), targets.select(*by, *carry, *coords)
     groups = Groups(targets, by)
     if not by and (model := collect_small(targets)) is not None:
@@ -68,44 +64,12 @@ def nearest_join(
     return matched if how == "left" else matched.where("sq_dist IS NOT NULL")
 
 
-@dataclass(frozen=True)
-class _Search:
-    carry: tuple[str, ...]
-    coords: tuple[str, ...]
-    excluding: str | None
-
-    @property
-    def schema(self) -> str:
-        return ", ".join([*(f"{quoted(name)} long" for name in self.carry), "sq_dist double"])
-
-    def in_tie_order(self, targets: pa.Table) -> pa.Table:
-        """Sort the targets so that the first of equally near ones wins, and drop those that never can."""
-        if self.carry:
-            targets = targets.sort_by([(name, "ascending") for name in self.carry])
-        if self.excluding or not len(targets):
-            return targets
-        return targets.take(np.unique(first_at_location(coordinates(targets, self.coords))))
-
-    def match(self, points: pa.Table, targets: pa.Table, index: NeighborIndex) -> dict[str, pa.Array]:
-        """The added columns for some points; null where a point has no target."""
-        found, sq_dist = np.full(len(points), -1), np.zeros(len(points))
-        if len(targets):
-            labels = (values(points, self.excluding), values(targets, self.carry[0])) if self.excluding else None
-            found, sq_dist = index.nearest(coordinates(points, self.coords), labels)
-        rows = pa.array(found, mask=found < 0)
-        carried = {name: targets[name].take(rows).cast(pa.int64()).combine_chunks() for name in self.carry}
-        return carried | {"sq_dist": pa.array(sq_dist, mask=found < 0)}
-
-    def index(self, targets: pa.Table) -> NeighborIndex:
-        return NeighborIndex(coordinates(targets, self.coords))
-
-
 def _with_match(points: DataFrame, match: Column) -> DataFrame:
     """Unpack a struct through a generator, which keeps later filters from evaluating it once more."""
     return points.select("*", F.inline(F.array(match)))
 
 
-def _join_small(points: DataFrame, model: pa.Table, search: _Search) -> DataFrame:
+def _join_small(points: DataFrame, model: pa.Table, search: Search) -> DataFrame:
     if not len(model):
         return _with_match(points, F.lit(None).cast(StructType.fromDDL(search.schema)))
     if search.excluding is None and len(model) * len(search.coords) <= MAX_LITERAL_COORDINATES:
@@ -123,13 +87,13 @@ def _join_small(points: DataFrame, model: pa.Table, search: _Search) -> DataFram
     return _with_match(points, nearest_target(*inputs))
 
 
-def _join_literals(points: DataFrame, model: pa.Table, search: _Search) -> DataFrame:
+def _join_literals(points: DataFrame, model: pa.Table, search: Search) -> DataFrame:
     places = [list(map(double_sql, row)) for row in coordinates(model, search.coords).T]
     carried = {name: [f"{value}L" for value in values(model, name)] for name in search.carry}
     return _pick_nearest(points, points.columns, places, carried, search.coords)
 
 
-def _join_wide(points: DataFrame, targets: Groups, search: _Search) -> DataFrame:
+def _join_wide(points: DataFrame, targets: Groups, search: Search) -> DataFrame:
     """Join each group's few targets to its points as one row, padded with repeats of the last."""
     by, width, fields = targets.by, max(1, targets.largest), [*search.carry, *search.coords]
     lists = targets.df.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("_targets"))
@@ -156,12 +120,12 @@ def _pick_nearest(
     return _with_match(measured, best).selectExpr(*map(quoted, keep), *picked, "sq_dist")
 
 
-def _join_tiles(points: DataFrame, targets: Groups, key: Sequence[str], search: _Search) -> DataFrame:
+def _join_tiles(points: DataFrame, targets: Groups, key: Sequence[str], search: Search) -> DataFrame:
     """Search each point's own tile, then only the tiles whose box is as near as the best match so far."""
     spark, by, result = points.sparkSession, targets.by, [*points.columns, *search.carry, "sq_dist"]
     tasks = max(task_count(spark, targets.rows + points.count()), spark.sparkContext.defaultParallelism)
     if by and targets.all_within(group_rows(spark, len(search.coords))):
-        return _search_tiles(points, targets.df, by, search, tasks).select(*result)
+        return search_tiles(points, targets.df, by, search, tasks).select(*result)
 
     distinct = targets.df
     if search.excluding is None:
@@ -169,72 +133,14 @@ def _join_tiles(points: DataFrame, targets: Groups, key: Sequence[str], search:
         distinct = first_per_group(distinct, location, search.carry) if search.carry else distinct.distinct()
     groups = Groups.materialized(distinct.withColumn("_tie", F.xxhash64(*search.carry, *search.coords)), by)
     tiling = Tiling(groups, search.coords, tie="_tie")
-    if not tiling.count and not by:
-        return _join_small(points, search.in_tie_order(groups.df.toArrow()), search)
-    if not tiling.count:
-        return _search_tiles(points, groups.df, by, search, tasks).select(*result)
+    if not tiling.count and by:
+        return search_tiles(points, groups.df, by, search, tasks).select(*result)
+    if not tiling.count and (model := collect_small(groups.df)) is not None:
+        return _join_small(points, search.in_tie_order(model), search)
 
-    on = [*by, TILE]
     placed = materialize(tiling.place(groups.df).drop("_tie"))
     points = tiling.place(points.withColumn("_tie", F.xxhash64(*key))).drop("_tie")
-    boxes = spark.sparkContext.broadcast(_tile_boxes(placed, by, search.coords))
-    at_home = materialize(_search_tiles(points, placed, on, search, tasks, boxes))
-    unsure = at_home.where(F.size("_nearby") > 0)
-    visits = unsure.withColumn(TILE, F.explode("_nearby")).select(*points.columns)
-    offers = _search_tiles(visits, placed, on, search, tasks).select(*result).unionByName(unsure.select(*result))
-    offers = offers.withColumn("_unmatched", F.isnull("sq_dist"))
-    best = first_per_group(offers, [*by, *key], ["_unmatched", "sq_dist", *search.carry])
-    return at_home.where(F.size("_nearby") == 0).select(*result).unionByName(best.select(*result))
-
-
-def _tile_boxes(targets: DataFrame, by: Sequence[str], coords: Sequence[str]) -> dict[str, np.ndarray]:
-    """The bounding box of every tile in tile order, and where the tiles of each group start."""
-    corners = {"low": F.min, "high": F.max}
-    boxes = targets.groupBy(*by, TILE).agg(*(F.array(*map(f, coords)).alias(side) for side, f in corners.items()))
-    boxes = boxes.where(F.col(TILE) != WHOLE).toArrow().sort_by(TILE)
-    tiles = values(boxes, TILE)
-    firsts = values(boxes.group_by(list(by)).aggregate([(TILE, "min")]), f"{TILE}_min")
-    starts = np.r_[np.searchsorted(tiles, np.sort(firsts)), len(tiles)]
-    return {"tiles": tiles, "starts": starts} | {side: np.stack(values(boxes, side), axis=1) for side in corners}
-
-
-def _nearby_tiles(boxes: dict[str, np.ndarray], tile: int, points: np.ndarray, sq_radius: np.ndarray) -> pa.Array:
-    """For each point of a tile, the list of its group's other tiles that lie within the point's radius."""
-    row, other = np.empty((2, 0), dtype=np.int64)
-    if tile != WHOLE:
-        group = np.searchsorted(boxes["tiles"][boxes["starts"][:-1]], tile, side="right") - 1
-        own = slice(*boxes["starts"][group : group + 2])
-        low, high = boxes["low"][:, own], boxes["high"][:, own]
-        tree = BoxTree(low, high)
-        # Every box holds a target, so the far corner of a nearby one caps the radius where the own tile
-        # did poorly. The gap to a box whose corners are swapped is the distance to its far corner.
-        near = tree.nearby(points)
-        sq_radius = np.minimum(sq_radius, squared_gaps(points, points, high[:, near], low[:, near]))
-        row, box = np.concatenate([(row, other), *tree.within(points, points, sq_radius)], axis=1)
-        other = boxes["tiles"][own][box]
-        row, other = row[other != tile], other[other != tile]
-    offsets = np.r_[0, np.bincount(row, minlength=points.shape[1]).cumsum()]
-    return pa.ListArray.from_arrays(offsets, other[row.argsort()])
-
-
-def _search_tiles(points: DataFrame, targets: DataFrame, on: Sequence[str], search: _Search, tasks: int, boxes=None):
-    """Match points with the targets of their tile. Given ``boxes``, also list the tiles that could do better."""
-    added = search.schema if boxes is None else f"{search.schema}, _nearby array<int>"
-    schema = StructType([*points.schema, *StructType.fromDDL(added)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def search_tile(rows: pa.Table, candidates: pa.Table) -> pa.Table:
-        if not len(rows):
-            return arrow_schema.empty_table()
-        candidates = search.in_tie_order(candidates)
-        match = search.match(rows, candidates, search.index(candidates))
-        if boxes is not None:
-            sq_radius = match["sq_dist"].fill_null(np.inf).to_numpy()
-            places = coordinates(rows, search.coords)
-            match["_nearby"] = _nearby_tiles(boxes.value, rows[TILE][0].as_py(), places, sq_radius)
-        return to_arrow(dict(zip(rows.column_names, rows.columns)) | match, arrow_schema)
-
-    points, targets, keys = salt_hot_keys(points, targets, on)
-    # Renaming gives each side columns of its own; a cogroup confuses them when both come from one table.
-    left, right = (deal_out(side.toDF(*side.columns), keys, tasks).groupBy(TASK, *keys) for side in (points, targets))
-    return left.cogroup(right).applyInArrow(search_tile, schema)
+    directory = TileDirectory(placed, tiling)
+    at_home = materialize(search_tiles(points, placed, [*by, TILE], search, tasks, directory))
+    best = best_after_visits(at_home.where(F.size(NEARBY) > 0), key, placed, directory, search, tasks)
+    return at_home.where(F.size(NEARBY) == 0).select(*result).unionByName(best.select(*result))

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,12 +68,6 @@ class Groups:
         """Whether no group has more rows than the limit."""
         return self.rows <= limit or self.largest <= limit
 
-    def larger_than(self, limit: int) -> pa.Table:
-        """The keys and sizes of the groups over the limit, of which there are fewer than ``rows / limit``."""
-        if self.all_within(limit):
-            return pa.table({SIZE: pa.array([], pa.int64())})
-        return self.sizes.where(F.col(SIZE) > limit).toArrow() if self.by else pa.table({SIZE: [self.rows]})
-
     def by_size(
         self, limit: int, light: Callable[[DataFrame], DataFrame], heavy: Callable[[Groups], DataFrame]
     ) -> DataFrame:

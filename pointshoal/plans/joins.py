@@ -55,6 +55,13 @@ def salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple
     )
 
 
+def with_group_values(rows: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the columns of a pinned table that has at most one row for each group, or one in all without keys."""
+    if by:
+        return lookup(rows, table, by, "left")
+    return rows.withColumns({name: table.select(name).scalar() for name in table.columns})
+
+
 def with_overall(report: DataFrame, **aggregates: Column) -> DataFrame:
     """Add aggregates over a whole pinned report to each of its rows, as scalar subqueries."""
     return report.withColumns({name: report.select(value).scalar() for name, value in aggregates.items()})

@@ -1,35 +1,45 @@
 """Cutting space into boxes that hold about equally many points, whatever the density.
 
-The cuts are medians of a sample. Tasks find them, and only the cuts are collected and broadcast.
-Points on a cut are divided by a tie column, so that even one crowded location is spread out.
+The cuts are medians of a sample, which tasks find in passes from coarse to fine. A pass with few cuts is broadcast,
+and one with many stays a table that is joined. Points on a cut are divided by a tie column, so that even one crowded
+location is spread out.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pointshoal.functions.draws import quick_draw
 from pointshoal.plans.groups import SIZE, Groups
-from pointshoal.plans.sizing import group_rows, task_count
-from pointshoal.plans.tasks import Columns, Step, coordinates, per_group, values
+from pointshoal.plans.joins import lookup, salt_hot_keys
+from pointshoal.plans.numbering import with_running_total
+from pointshoal.plans.scratch import materialize, materialize_measured
+from pointshoal.plans.sizing import broadcast_rows, collect_small, group_rows, task_count
+from pointshoal.plans.tasks import Columns, Step, coordinates, per_group, to_arrow, values
 
 TILE = "_tile"
 TASK = "_task"
+HALVINGS = "_halvings"
 # The tile number of a group that is small enough to stay whole.
 WHOLE = -1
-# Tiles grow beyond the size asked for rather than pass this count, which bounds what is broadcast.
-MAX_TILES = 1 << 21
+# Tiles grow beyond the size asked for rather than pass this count, which keeps their numbers well within an int.
+MAX_TILES = 1 << 26
 # One task halves a tile at most this often; finer tilings take further passes.
 MAX_HALVINGS = 10
 SAMPLE_PER_TILE = 128
 MIN_TILE_ROWS = 1024
+CUTS_SCHEMA = "axis array<int>, position array<double>, tie array<long>"
+
+Meeting = Callable[[pa.Table, pa.Table], Columns]
 
 
 def default_tile_rows(groups: Groups, dims: int) -> int:
@@ -48,25 +58,28 @@ def deal_out(df: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return df.withColumn(TASK, task).repartitionById(tasks, TASK)
 
 
-class Cuts(NamedTuple):
-    """One pass of halving. Old tile ``t`` has a binary heap of cuts, and new tiles, from ``first[t]`` on."""
+def per_meeting(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], step: Meeting, schema: str, tasks: int | None = None
+) -> DataFrame:
+    """Apply ``step`` to the rows of each key together with that key's part of a table, which must fit in a task.
+
+    The rows of a hot key are divided among several tasks, each of which gets the whole part.
+    """
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, table, keys = salt_hot_keys(rows, table, on)
+    # Renaming gives each side columns of its own; a cogroup confuses them when both come from one table.
+    return meet_dealt(*(deal_out(side.toDF(*side.columns), keys, tasks) for side in (rows, table)), keys, step, schema)
+
+
+def meet_dealt(rows: DataFrame, table: DataFrame, keys: Sequence[str], step: Meeting, schema: str) -> DataFrame:
+    """``per_meeting`` for two sides that are already dealt out alike, and so are not shuffled again."""
+    struct = StructType.fromDDL(schema).toNullable()
+    arrow_schema = to_arrow_schema(struct)
 
-    first: np.ndarray
-    halvings: np.ndarray
-    axis: np.ndarray
-    position: np.ndarray
-    tie: np.ndarray
+    def meet(own: pa.Table, part: pa.Table) -> pa.Table:
+        return to_arrow(step(own, part), arrow_schema) if len(own) else arrow_schema.empty_table()
 
-    def refine(self, tile: np.ndarray, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
-        first, halvings = self.first[tile], self.halvings[tile]
-        node, row = np.ones_like(first), np.arange(len(tile))
-        for level in range(halvings.max(initial=0)):
-            active = level < halvings
-            cut = first + node * active
-            value = points[self.axis[cut], row]
-            above = (value > self.position[cut]) | ((value == self.position[cut]) & (ties >= self.tie[cut]))
-            node = np.where(active, 2 * node + above, node)
-        return first + node - (1 << halvings)
+    return rows.groupBy(TASK, *keys).cogroup(table.groupBy(TASK, *keys)).applyInArrow(meet, struct)
 
 
 class Tiling:
@@ -88,14 +101,10 @@ class Tiling:
     ):
         self.groups, self.by, self.coords, self.tie, self.axes = groups, groups.by, list(coords), tie, axes
         tile_rows = max(tile_rows or default_tile_rows(groups, len(coords)), math.ceil(groups.rows / MAX_TILES))
-        heavy = groups.larger_than(tile_rows)
-        self._roots = heavy.drop_columns(SIZE).append_column(TILE, pa.array(np.arange(len(heavy)), pa.int32()))
-        self._passes = []
-        sizes = values(heavy, SIZE).astype(np.float64)
-        needed = math.ceil(math.log2(sizes.max(initial=tile_rows) / tile_rows) / MAX_HALVINGS)
-        for remaining in reversed(range(needed)):
-            sizes = self._halve(groups.df, sizes, tile_rows << (MAX_HALVINGS * remaining), seed + remaining)
-        self.count = len(sizes)
+        self.count, self._halvings, self._roots = _plan_roots(groups, tile_rows)
+        self._passes: list[tuple[int, Broadcast | DataFrame]] = []
+        for remaining in reversed(range(math.ceil(self._halvings / MAX_HALVINGS))):
+            self._add_pass(tile_rows, MAX_HALVINGS * remaining, seed + remaining)
 
     @classmethod
     def turned(cls, groups: Groups, coords: Sequence[str], tile_rows: int, seed: int) -> Tiling:
@@ -105,25 +114,7 @@ class Tiling:
 
     def place(self, df: DataFrame) -> DataFrame:
         """Add each row's tile number. The rows need the tiling's keys, coordinates and tie column."""
-        if not len(self._roots):
-            return df.withColumn(TILE, F.lit(WHOLE))
-        if self.by:
-            roots = F.broadcast(df.sparkSession.createDataFrame(self._roots))
-            df = df.join(roots, self.by, "left").select(*df.columns, F.coalesce(TILE, F.lit(WHOLE)).alias(TILE))
-        else:
-            df = df.withColumn(TILE, F.lit(0))
-        passes, axes = list(self._passes), self.axes
-
-        @F.arrow_udf("int")
-        def find_tile(root: pa.Array, tie: pa.Array, *columns: pa.Array) -> pa.Array:
-            tile = root.to_numpy().copy()
-            rows = np.flatnonzero(tile != WHOLE)
-            points = _along(axes, np.array([column.to_numpy()[rows] for column in columns]))
-            for cuts in passes:
-                tile[rows] = Cuts(*cuts.value).refine(tile[rows], points, tie.to_numpy()[rows])
-            return pa.array(tile)
-
-        return df.withColumn(TILE, find_tile(TILE, self.tie, *self.coords)) if passes else df
+        return self._place(df).drop(HALVINGS)
 
     def per_tile(self, step: Step, schema: str) -> DataFrame:
         """Apply a step to the rows of every tile and every whole group."""
@@ -131,28 +122,86 @@ class Tiling:
         dealt = deal_out(placed, keys, task_count(placed.sparkSession, self.groups.rows))
         return per_group(dealt, [TASK, *keys], step, schema).drop(TASK)
 
-    def _halve(self, df: DataFrame, sizes: np.ndarray, target: int, seed: int) -> np.ndarray:
-        """Add a pass that brings every tile down to ``target`` rows, and return the new tiles' expected sizes."""
-        halvings = np.ceil(np.log2(np.maximum(sizes / target, 1))).astype(np.int64)
-        parts = 1 << halvings
-        first = parts.cumsum() - parts
+    def _place(self, df: DataFrame) -> DataFrame:
+        if self._roots is None:
+            df = df.withColumns({TILE: F.lit(0 if self.count else WHOLE), HALVINGS: F.lit(self._halvings)})
+        else:
+            rooted = lookup(df, self._roots, self.by, "left")
+            df = rooted.select(*df.columns, F.coalesce(TILE, F.lit(WHOLE)).alias(TILE), HALVINGS)
+        for later, cuts in self._passes:
+            df = self._descend(df, later, cuts)
+        return df
+
+    def _descend(self, df: DataFrame, later: int, cuts: Broadcast | DataFrame) -> DataFrame:
         coords, tie, axes = self.coords, self.tie, self.axes
 
+        def finer_tile(rows: pa.Table, heaps: pa.Table) -> pa.Array:
+            part = _part_of_tile(heaps, values(rows, TILE), _along(axes, coordinates(rows, coords)), values(rows, tie))
+            return pa.array(values(rows, TILE) + (part << later), pa.int32())
+
+        def refine(rows: pa.Table, heaps: pa.Table) -> Columns:
+            return dict(zip(rows.column_names, rows.columns)) | {TILE: finer_tile(rows, heaps)}
+
+        @F.arrow_udf("int")
+        def find_tile(*columns: pa.Array) -> pa.Array:
+            return finer_tile(pa.table(list(columns), names=[TILE, tie, *coords]), cuts.value)
+
+        if isinstance(cuts, DataFrame):
+            return per_meeting(df, cuts, [TILE], refine, df.schema.toDDL())
+        return df.withColumn(TILE, find_tile(TILE, tie, *coords))
+
+    def _add_pass(self, tile_rows: int, later: int, seed: int) -> None:
+        """Halve every tile until only ``later`` halvings are left. Till then, it has the number of its first part."""
+        coords, tie, axes, spark = self.coords, self.tie, self.axes, self.groups.df.sparkSession
+
         def find_cuts(rows: pa.Table) -> Columns:
-            tile = rows[TILE][0].as_py()
-            cuts = _median_cuts(_along(axes, coordinates(rows, coords)), values(rows, tie), parts[tile])
-            return cuts | {"slot": first[tile] + np.arange(parts[tile])}
-
-        rate = SAMPLE_PER_TILE / target
-        sample = self.place(df.select(*self.by, tie, *coords).where(quick_draw(seed, tie) <= rate))
-        sample = sample.where(F.col(TILE) != WHOLE)
-        found = per_group(sample, [TILE], find_cuts, "slot long, axis int, position double, tie long").toArrow()
-        heaps = []
-        for name in ("axis", "position", "tie"):
-            heaps.append(np.zeros(parts.sum(), dtype=values(found, name).dtype))
-            heaps[-1][values(found, "slot")] = values(found, name)
-        self._passes.append(df.sparkSession.sparkContext.broadcast((first, halvings, *heaps)))
-        return np.repeat(sizes / parts, parts)
+            parts = 1 << min(rows[HALVINGS][0].as_py() - later, MAX_HALVINGS)
+            cuts = _median_cuts(_along(axes, coordinates(rows, coords)), values(rows, tie), parts)
+            return {name: [heap] for name, heap in cuts.items()}
+
+        rate = SAMPLE_PER_TILE / (tile_rows << later)
+        sample = self._place(self.groups.df.select(*self.by, tie, *coords).where(quick_draw(seed, tie) <= rate))
+        cuts = per_group(sample.where(F.col(HALVINGS) > later), [TILE], find_cuts, CUTS_SCHEMA)
+        if self.count >> later <= broadcast_rows(spark):
+            self._passes.append((later, spark.sparkContext.broadcast(cuts.toArrow().sort_by(TILE))))
+        else:
+            self._passes.append((later, materialize(cuts)))
+
+
+def _plan_roots(groups: Groups, tile_rows: int) -> tuple[int, int, DataFrame | None]:
+    """The number of tiles, the most halvings of any group, and each large group's first tile and halvings."""
+    if groups.all_within(tile_rows):
+        return 0, 0, None
+    most = ((groups.largest - 1) // tile_rows).bit_length()
+    if not groups.by:
+        return 1 << most, most, None
+    halvings = f"length(bin(({SIZE} - 1) div {tile_rows}))"
+    large = groups.sizes.where(F.col(SIZE) > tile_rows)
+    large = large.select(*groups.by, F.expr(halvings).alias(HALVINGS), F.expr(f"1 << {halvings}").alias("_tiles"))
+    if (few := collect_small(large)) is not None:
+        tiles = values(few, "_tiles")
+        roots = few.append_column(TILE, pa.array(tiles.cumsum() - tiles, pa.int32()))
+        return int(tiles.sum()), most, groups.df.sparkSession.createDataFrame(roots)
+    roots = with_running_total(large, groups.by, "_tiles", TILE).withColumn(TILE, F.col(TILE).cast("int"))
+    roots, measured = materialize_measured(roots, tiles=F.sum("_tiles"))
+    return measured["tiles"], most, roots
+
+
+def _part_of_tile(heaps: pa.Table, tile: np.ndarray, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
+    """Follow each point down the heap of its tile's cuts. A tile that has none is not divided."""
+    if not len(heaps):
+        return np.zeros_like(tile)
+    axis, position, tie = (heaps[name].combine_chunks().flatten().to_numpy() for name in ("axis", "position", "tie"))
+    sizes = heaps["axis"].combine_chunks().value_lengths().to_numpy()
+    heap = np.minimum(values(heaps, TILE).searchsorted(tile), len(heaps) - 1)
+    first, parts = (sizes.cumsum() - sizes)[heap], np.where(values(heaps, TILE)[heap] == tile, sizes[heap], 1)
+    node, row = np.ones_like(first), np.arange(len(tile))
+    while (active := node < parts).any():
+        cut = first + node * active
+        value = points[axis[cut], row]
+        above = (value > position[cut]) | ((value == position[cut]) & (ties >= tie[cut]))
+        node = np.where(active, 2 * node + above, node)
+    return node - parts
 
 
 def _along(axes: np.ndarray | None, points: np.ndarray) -> np.ndarray:
