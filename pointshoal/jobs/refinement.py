@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY, prefixed
+from pointshoal.operators.kmeans import MAX_SHARED_K
 from pointshoal.operators.lloyd import lloyd_iterations
+from pointshoal.operators.tiled_lloyd import tiled_iterations
 from pointshoal.plans.blocks import cached_blocks
-from pointshoal.plans.sizing import collect_model
+from pointshoal.plans.sizing import broadcast_rows, collect_small
 from pointshoal.plans.tasks import coordinates, doubles, inline_rows
 from pointshoal.sources.versions import Versions
 
@@ -28,7 +30,7 @@ def refine_centers(
     """Run k-means until ``folder`` holds that many iterations, going on from the last one saved there.
 
     Returns all saved iterations: for each ``round_no`` and center, the count ``n`` and squared error
-    ``sse`` of the points it took, and where it then moved.
+    ``sse`` of the points it took, and where it then moved. A model too large for a task is saved every round.
     """
     spark, names = points.sparkSession, list(prefixed("center", coords).values())
     schema = f"round_no int, cluster_id long, n long, sse double, {doubles(names)}"
@@ -36,8 +38,14 @@ def refine_centers(
     done = history.last_number() or 0
     if done:
         centers = history.latest().where(F.col("round_no") == done).withColumnsRenamed(dict(zip(names, coords)))
-    if done < iterations:
-        model = collect_model(centers).sort_by("cluster_id")
+    model = collect_small(centers, min(MAX_SHARED_K, broadcast_rows(spark)))
+    if done < iterations and model is None:
+        rounds = tiled_iterations(points, centers, coords, iterations - done, tolerance=None)
+        for number, moved in enumerate(rounds, start=done + 1):
+            numbered = moved.select(F.lit(number).alias("round_no"), "*")
+            history.save(number, numbered.withColumnsRenamed(dict(zip(coords, names))))
+    elif done < iterations:
+        model = model.sort_by("cluster_id")
         ids = model["cluster_id"].to_pylist()
         with cached_blocks(points, coords) as blocks:
             steps = lloyd_iterations(blocks, [coordinates(model, coords)], iterations - done, tolerance=None)

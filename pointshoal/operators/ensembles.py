@@ -46,18 +46,20 @@ def score_models(points: DataFrame, models: DataFrame, coords: Sequence[str] = X
     rows = collect_small(models)
     if rows is None:
         scored = union_all(center_costs(points, models.where(F.col("model") == n), coords) for n in _numbers(models))
-    else:
-        rows = rows.sort_by([(key, "ascending") for key in keys])
-        shared = points.sparkSession.sparkContext.broadcast((rows.select(keys), _split_models(rows, coords)))
-
-        def score_chunk(chunk: pa.Table) -> Columns:
-            (ids, parts), places = shared.value, coordinates(chunk, coords)
-            n, sse = np.hstack([np.empty((2, 0)), *(sums_at(places, model)[:2] for _, _, model in parts)])
-            return {key: ids[key] for key in keys} | {"n": n.astype(np.int64), "sse": sse}
-
-        partial = per_chunk(points.select(*coords), [], score_chunk, "model long, cluster_id long, n long, sse double")
-        totals = partial.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
-        scored = models.join(F.broadcast(totals), keys, "left").fillna(0, ["n", "sse"])
+        scored = materialize(scored)
+        totals = scored.groupBy("model").agg(F.sum("n").alias("n_points"), F.sum("sse").alias("cost"))
+        return lookup(scored, pin(totals), ["model"])
+    rows = rows.sort_by([(key, "ascending") for key in keys])
+    shared = points.sparkSession.sparkContext.broadcast((rows.select(keys), _split_models(rows, coords)))
+
+    def score_chunk(chunk: pa.Table) -> Columns:
+        (ids, parts), places = shared.value, coordinates(chunk, coords)
+        n, sse = np.hstack([np.empty((2, 0)), *(sums_at(places, model)[:2] for _, _, model in parts)])
+        return {key: ids[key] for key in keys} | {"n": n.astype(np.int64), "sse": sse}
+
+    partial = per_chunk(points.select(*coords), [], score_chunk, "model long, cluster_id long, n long, sse double")
+    totals = partial.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
+    scored = models.join(F.broadcast(totals), keys, "left").fillna(0, ["n", "sse"])
     model = Window.partitionBy("model")
     return scored.withColumns({"n_points": F.sum("n").over(model), "cost": F.sum("sse").over(model)})
 

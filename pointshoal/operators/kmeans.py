@@ -1,8 +1,9 @@
-"""k-means on a whole table, with any number of models sharing the passes, and k-means for every group."""
+"""k-means on a whole table, with small models sharing their passes and large ones in tiles, and for every group."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,20 @@ from pointshoal.kernels.arrays import distinct_points
 from pointshoal.kernels.centers import moved_centers, sums_at
 from pointshoal.operators.lloyd import lloyd_iterations
 from pointshoal.operators.nearest import nearest_join
+from pointshoal.operators.start_tables import digest_table, random_table, spread_table
 from pointshoal.operators.starts import digest_start, random_rows, spread_starts
+from pointshoal.operators.tiled_lloyd import tiled_iterations
 from pointshoal.plans.blocks import cached_blocks, unpack_points
-from pointshoal.plans.groups import Groups
+from pointshoal.plans.groups import Groups, union_all
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.numbering import top_rows
-from pointshoal.plans.sizing import BROADCAST_ROWS_SETTING, broadcast_rows, pin, task_rows
+from pointshoal.plans.numbering import top_rows, with_row_number
+from pointshoal.plans.scratch import materialize_step
+from pointshoal.plans.sizing import broadcast_rows, pin, task_rows
 from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_chunk, per_group, values
 
 STARTS = ("spread", "random", "digest")
+# Beyond this, comparing every point with every center costs more than dealing the points out to tiles.
+MAX_SHARED_K = 2048
 
 
 def kmeans(
@@ -43,12 +49,27 @@ def kmeans(
     k centers only if there are fewer locations, or starting rows coincide. Returns ``model``, the position
     in ``ks``, ``k``, ``iterations``, ``cluster_id`` and the coordinates. Ids follow the coordinates, but
     after a ``digest`` start its order.
+
+    Models that every task can hold share their passes, and no point is shuffled. Larger ones stay tables from start
+    to end and are fitted one after another, each with one shuffle of the points.
     """
     if isinstance(start, str) and start not in STARTS or max_iter < 1 or min(ks, default=0) < 1:
         raise ValueError(f"k-means needs a start out of {STARTS}, and max_iter and every k of at least 1.")
-    if sum(ks) > broadcast_rows(points.sparkSession):
-        raise ValueError(f"Every task needs all {sum(ks)} centers, which is more than {BROADCAST_ROWS_SETTING} allows.")
+    spark, schema = points.sparkSession, f"model int, k int, iterations int, cluster_id long, {doubles(coords)}"
     ids = "point_id" if start == "spread" and "point_id" in points.columns else None
+
+    def fit_by_tiles() -> DataFrame:
+        models = [inline_rows(spark, [], schema)]
+        for model, first in enumerate(_start_tables(points, ks, coords, start, seed, ids)):
+            if rounds := list(tiled_iterations(points, first, coords, max_iter, tolerance)):
+                centers = rounds[-1].select(*coords, F.col("cluster_id").alias("_id"))
+                if start != "digest":
+                    centers = with_row_number(centers.drop("_id"), coords, "_id")
+                models.append(centers.select(F.lit(model), F.lit(ks[model]), F.lit(len(rounds)), "_id", *coords))
+        return reduce(DataFrame.union, models)
+
+    if max(ks) > MAX_SHARED_K or sum(ks) > broadcast_rows(spark):
+        return materialize_step(spark, fit_by_tiles)[0]
     with cached_blocks(points, coords, ids=ids) as blocks:
         if start == "spread":
             starts = spread_starts(points, blocks, ks, seed)
@@ -64,8 +85,7 @@ def kmeans(
         for model, fit in fits.items()
         for cluster_id, center in enumerate((list if start == "digest" else sorted)(fit.centers.T.tolist()))
     ]
-    schema = f"model int, k int, iterations int, cluster_id long, {doubles(coords)}"
-    return inline_rows(points.sparkSession, rows, schema)
+    return inline_rows(spark, rows, schema)
 
 
 def kmeans_predict(points: DataFrame, centers: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
@@ -110,6 +130,30 @@ def kmeans_by_group(
     )
 
 
+def _start_tables(
+    points: DataFrame,
+    ks: Sequence[int],
+    coords: Sequence[str],
+    start: str | Sequence[pa.Table],
+    seed: int,
+    ids: str | None,
+) -> Iterator[DataFrame]:
+    """Each model's start as a table. Where the shared passes could fit the models too, it is the start they take."""
+    if start == "digest":
+        return (digest_table(points, k, coords, seed) for k in ks)
+    if start == "random":
+        return (random_table(points, k, coords, seed, draw) for draw, k in enumerate(ks))
+    if start == "spread" and max(ks) > MAX_SHARED_K:
+        return (spread_table(points, k, coords, seed) for k in ks)
+    if start == "spread":
+        with cached_blocks(points, coords, ids=ids) as blocks:
+            starts = spread_starts(points, blocks, ks, seed)
+    else:
+        starts = [distinct_points(coordinates(rows, coords)) for rows in start]
+    numbered = ([(cluster_id, *center) for cluster_id, center in enumerate(own.T.tolist())] for own in starts)
+    return (inline_rows(points.sparkSession, rows, f"cluster_id long, {doubles(coords)}") for rows in numbered)
+
+
 def _fit_in_task(points: np.ndarray, centers: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
     sums = sums_at(points, centers)
     for _ in range(iterations):
