@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from pointshoal.kernels.arrays import squared_distances, sums_per_key
+from pointshoal.kernels.arrays import first_at_location, squared_distances, sums_per_key
 from pointshoal.kernels.neighbors import LARGEST, NeighborIndex, rough_squared_distances
 
 
@@ -78,34 +78,43 @@ class Merge(NamedTuple):
     midpoint: np.ndarray
 
 
-def midpoint_merges(centers: np.ndarray) -> Iterator[Merge]:
-    """Replace the two closest centers by their midpoint, under the lower position, until one is left.
+def midpoint_merges(centers: np.ndarray, skip_zero: bool = False) -> Iterator[Merge]:
+    """Replace the two closest centers by their midpoint, under the lower position, until no pair is left.
 
-    A heap holds every center with its nearest. An entry whose partner has since moved or gone is
-    renewed only when it comes to the top, so a merge costs about two passes and no matrix is kept.
+    With ``skip_zero``, centers on one spot are no pair. A heap holds every center, or the first on every spot,
+    with its nearest. An entry whose partner has since moved or gone is renewed only when it comes to the top,
+    so a merge costs about two passes and no matrix is kept.
     """
     centers, alive = centers.copy(), np.arange(centers.shape[1])
     if len(alive) < 2:
         return
-    partner, gap = NeighborIndex(centers).nearest(centers, (alive, alive))
-    heap = sorted((gap[own], *sorted((own, other)), own, 0) for own, other in enumerate(partner.tolist()))
+    spot = first_at_location(centers) if skip_zero else alive
+    partner, gap = NeighborIndex(centers).nearest(centers, (spot, spot))
+    listed = np.flatnonzero((spot == alive) & (partner >= 0)).tolist()
+    heap = sorted((gap[own], *sorted((own, int(partner[own]))), own, 0) for own in listed)
     changed_at = np.zeros(len(alive))
     step = 0
-    while len(alive) > 1:
+
+    def on_spot_of(place: int) -> Sequence[int]:
+        return np.flatnonzero((centers == centers[:, [place]]).all(axis=0)) if skip_zero else [place]
+
+    while heap:
         sq_dist, kept, absorbed, own, noted_at = heapq.heappop(heap)
         if changed_at[own] > noted_at:
             continue
+        renewed = [own]
         if changed_at[kept + absorbed - own] <= noted_at:
-            step, own = step + 1, kept
+            step += 1
             first, second = alive.searchsorted((kept, absorbed))
+            renewed = [kept, *(int(alive[heir]) for end in (first, second) for heir in on_spot_of(end)[1:2])]
             midpoint = centers[:, first] / 2 + centers[:, second] / 2
             yield Merge(kept, absorbed, sq_dist, midpoint)
-            changed_at[kept], changed_at[absorbed] = step if sq_dist > 0 else changed_at[kept], np.inf
+            changed_at[kept], changed_at[absorbed] = step if sq_dist > 0 or skip_zero else changed_at[kept], np.inf
             centers[:, first] = midpoint
             centers[:, second:-1], alive[second:-1] = centers[:, second + 1 :], alive[second + 1 :]
             centers, alive = centers[:, :-1], alive[:-1]
-        place = alive.searchsorted(own)
-        others = np.minimum(squared_distances(centers, centers[:, place]), LARGEST)
-        others[place] = np.inf
-        nearest = others.argmin()
-        heapq.heappush(heap, (others[nearest], *sorted((own, int(alive[nearest]))), own, step))
+        for own, place in zip(renewed, alive.searchsorted(renewed)):
+            others = np.minimum(squared_distances(centers, centers[:, place]), LARGEST)
+            others[on_spot_of(place)] = np.inf
+            if others[nearest := others.argmin()] < np.inf:
+                heapq.heappush(heap, (others[nearest], *sorted((own, int(alive[nearest]))), own, step))

@@ -7,33 +7,35 @@ one. A merge tree is therefore cut by count, never by distance.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pointshoal.functions.geometry import XY, prefixed
 from pointshoal.kernels.arrays import squared_distances
 from pointshoal.kernels.centers import Merge, midpoint_merges
-from pointshoal.kernels.forests import find_roots
 from pointshoal.kernels.neighbors import NeighborIndex, scan_nearest
 from pointshoal.operators.forests import link_to_roots, replace_by_parent
+from pointshoal.operators.merge_rounds import MERGE_SCHEMA, TASK_ROWS_PER_CENTER, MergeRounds, merge_table
 from pointshoal.operators.metrics import cluster_centroids
-from pointshoal.operators.nearest import nearest_join
-from pointshoal.operators.neighbors import nearest_neighbors
 from pointshoal.plans.groups import SIZE, Groups, union_all
-from pointshoal.plans.joins import lookup
-from pointshoal.plans.numbering import top_rows, with_number_in_group, with_row_number
+from pointshoal.plans.joins import lookup, with_group_values
+from pointshoal.plans.numbering import with_number_in_group, with_row_number
 from pointshoal.plans.scratch import known_rows, materialize, materialize_step, release
 from pointshoal.plans.sizing import collect_model, pin, task_rows
-from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_chunk, per_group, values
+from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_chunk, per_group
 
-# Each merge costs a pass over its group, so a task takes fewer centers than it would take points.
-TASK_ROWS_PER_CENTER = 8
-MERGE_SCHEMA = "cluster_id long, step int, kept_id long, distance double, survivor_id long"
+ALL_STEPS = np.iinfo(np.int32).max
+# With more dimensions or smaller tasks than these, a halo of any use would be larger than its tile.
+MAX_REGION_DIMS = 3
+MIN_REGION_CENTERS = 512
+# A round by regions must merge this share of a task's centers, or a batch would have done better.
+MIN_REGION_GAIN = 0.125
 
 
 def index_centers(centers: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] = ()) -> DataFrame:
@@ -43,46 +45,64 @@ def index_centers(centers: DataFrame, coords: Sequence[str] = XY, by: Sequence[s
 
 
 def merge_centers(
-    centers: DataFrame, k: int = 1, coords: Sequence[str] = XY, by: Sequence[str] = (), max_steps: int | None = None
+    centers: DataFrame,
+    k: int = 1,
+    coords: Sequence[str] = XY,
+    by: Sequence[str] = (),
+    max_steps: int | None = None,
+    *,
+    skip_zero: bool = False,
 ) -> DataFrame:
     """Merge each group's centers until at most ``k`` remain, or for ``max_steps`` merges.
 
     Returns one row per center, with the ``survivor_id`` in which it ended. An absorbed center's row
     tells of its merge: the ``step`` from 1, the lower ``kept_id``, the ``distance`` and, as coordinates,
     the midpoint. A survivor has nulls there, and its final position.
+
+    With ``skip_zero``, centers on one spot never merge with each other, and merging ends early if all that remain
+    share a spot. A group too large for a task is merged by regions, side by side. Where that gains little, as when
+    each merge decides the next across the whole group, ever more rounds take a batch in one task instead.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}.")
-    most = np.iinfo(np.int32).max if max_steps is None else max_steps
+    most = ALL_STEPS if max_steps is None else max_steps
     limit = max(2, task_rows(centers.sparkSession) // TASK_ROWS_PER_CENTER)
-    schema = f"{MERGE_SCHEMA}, {doubles(coords)}"
+    rounds, schema = MergeRounds(coords, by, limit, skip_zero), f"{MERGE_SCHEMA}, {doubles(coords)}"
 
     def finish_in_task(rows: pa.Table) -> Columns:
         rows = rows.sort_by("cluster_id")
-        steps = min(max(len(rows) - k, 0), most - rows["_done"][0].as_py())
-        return _merge_table(rows, coords, itertools.islice(midpoint_merges(coordinates(rows, coords)), steps))
+        steps = max(min(len(rows) - k, most - rows["_done"][0].as_py()), 0)
+        return merge_table(rows, coords, itertools.islice(midpoint_merges(coordinates(rows, coords), skip_zero), steps))
 
-    def advance(heavy: Groups, parts: list[DataFrame]) -> DataFrame:
-        """The rows that are settled after one more batch, and with ``_done`` the centers that are not."""
-        rows = heavy.with_sizes().withColumn("_allowed", F.least(F.col(SIZE) - k, most - F.col("_done")))
-        made, remaining = _merge_closest_batch(materialize(rows.where("_allowed > 0")), coords, by, limit)
+    def advance(plan: Callable[[DataFrame], DataFrame], heavy: Groups) -> DataFrame:
+        """The rows that are settled after one more round, and with ``_done`` the centers that are not."""
+        allowed = F.least(F.col(SIZE) - k, most - F.col("_done")).cast("long")
+        rows = heavy.with_sizes().withColumn("_allowed", allowed).drop(SIZE)
         left_over = rows.where("_allowed <= 0").select(*by, "cluster_id", F.expr("cluster_id AS survivor_id"), *coords)
-        settled = union_all([*parts, made.unionByName(left_over, allowMissingColumns=True)])
-        return settled.unionByName(remaining, allowMissingColumns=True)
-
-    state = centers.select(*by, "cluster_id", *coords, F.lit(0).alias("_done"))
-    groups, parts = Groups(state, by), []
+        parts = [left_over, inline_rows(centers.sparkSession, [], f"{MERGE_SCHEMA}, _done int")]
+        if known_rows(active := materialize(rows.where("_allowed > 0"))):
+            made = plan(active)
+            parts += [made, _remaining(active, made, coords, by, exhaustive=plan == rounds.by_closest_batch)]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    groups, parts = Groups(centers.select(*by, "cluster_id", *coords, F.lit(0).alias("_done")), by), []
+    usual = rounds.by_regions if len(coords) <= MAX_REGION_DIMS and limit >= MIN_REGION_CENTERS else None
+    planned, setbacks, state = [] if skip_zero else [rounds.on_shared_spots], 0, groups.df
     while True:
         light, heavy = groups.split(limit)
-        if light is not None:
-            parts.append(per_group(light, by, finish_in_task, schema))
+        finished = [] if light is None else [per_group(light, by, finish_in_task, schema)]
         if heavy is None:
             break
-        previous = state
-        state, measured = materialize_step(centers.sparkSession, partial(advance, heavy, parts), open=F.count("_done"))
+        plan, previous = planned.pop() if planned else usual or rounds.by_closest_batch, state
+        counts = {"open": F.count("_done"), "merged": F.count("step")}
+        state, measured = materialize_step(centers.sparkSession, partial(advance, plan, heavy), **counts)
+        settled = state.where("_done IS NULL").select(*by, *StructType.fromDDL(schema).names)
+        parts.append(materialize(union_all([*finished, settled])))
         release(previous)
-        parts = [state.where("_done IS NULL").drop("_done")]
         groups = Groups(state.where("_done IS NOT NULL").select(*groups.df.columns), by, measured["open"])
+        if plan == usual and measured["merged"] < MIN_REGION_GAIN * limit:
+            planned, setbacks = [rounds.by_closest_batch] * 2**setbacks, setbacks + 1
+    parts += finished
     if len(parts) == 1:
         return parts[0]
     merged = materialize(union_all(parts))
@@ -90,9 +110,11 @@ def merge_centers(
     return replace_by_parent(merged, "survivor_id", materialize(link_to_roots(links, by)), by).select(*merged.columns)
 
 
-def merge_history(centers: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] = ()) -> DataFrame:
+def merge_history(
+    centers: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] = (), *, skip_zero: bool = False
+) -> DataFrame:
     """The whole merge tree of each group, one row per ``step``, from which any number of clusters can be cut."""
-    merges = merge_centers(centers, 1, coords, by).where("step IS NOT NULL")
+    merges = merge_centers(centers, 1, coords, by, skip_zero=skip_zero).where("step IS NOT NULL")
     history = merges.select(*by, "step", "kept_id", F.col("cluster_id").alias("absorbed_id"), "distance", *coords)
     return history.withColumnsRenamed(prefixed("center", coords))
 
@@ -104,20 +126,29 @@ def survivors(merged: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] =
     return clusters.agg(*position, F.count(F.lit(1)).alias("n_merged"))
 
 
-def agglomerate(labeled: DataFrame, k: int, coords: Sequence[str] = XY) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Coarsen a labeling to ``k`` clusters by merging its centroids.
+def agglomerate(
+    labeled: DataFrame,
+    k: int,
+    coords: Sequence[str] = XY,
+    *,
+    centers: DataFrame | None = None,
+    skip_zero: bool = False,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Coarsen a labeling to ``k`` clusters by merging its centroids, or the given ``centers`` as they stand.
 
     Returns the points with ``old_cluster_id``, their new ``cluster_id`` and its center; the merged
-    centers; and the mapping of each absorbed ``from_id`` to its surviving ``to_id``.
+    centers; and the mapping of each absorbed ``from_id`` to its surviving ``to_id``. Given centers take part also
+    if they have no members, and a label that has no center stays as it is, with a null center.
     """
-    centroids = pin(cluster_centroids(labeled, coords))
-    merged = pin(merge_centers(centroids, k, coords), known_rows(centroids))
-    centers = merged.where("step IS NULL").select("cluster_id", *coords)
+    start = pin(cluster_centroids(labeled.dropna(subset=["cluster_id"]), coords) if centers is None else centers)
+    merged = pin(merge_centers(start, k, coords, skip_zero=skip_zero), known_rows(start))
+    left = merged.where("step IS NULL").select("cluster_id", *coords)
     mapping = merged.select(F.col("cluster_id").alias("from_id"), F.col("survivor_id").alias("to_id"))
-    targets = centers.withColumnsRenamed(prefixed("center", coords))
-    outcome = pin(lookup(mapping.toDF("old_cluster_id", "cluster_id"), targets, ["cluster_id"]))
-    relabeled = lookup(labeled.withColumnRenamed("cluster_id", "old_cluster_id"), outcome, ["old_cluster_id"])
-    return relabeled, centers, mapping.where("from_id != to_id")
+    targets = left.withColumnsRenamed(prefixed("center", coords))
+    outcome = pin(lookup(mapping.toDF("old_cluster_id", "cluster_id"), targets, ["cluster_id"]), known_rows(start))
+    relabeled = lookup(labeled.withColumnRenamed("cluster_id", "old_cluster_id"), outcome, ["old_cluster_id"], "left")
+    relabeled = relabeled.withColumn("cluster_id", F.coalesce("cluster_id", "old_cluster_id"))
+    return relabeled, left, mapping.where("from_id != to_id")
 
 
 def merge_level_costs(points: DataFrame, centers: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
@@ -161,51 +192,14 @@ def _level_scores(points: np.ndarray, centers: np.ndarray, merges: list[Merge])
         yield sq_dist.sum(), np.count_nonzero(nearest != carried)
 
 
-def _merge_table(rows: pa.Table, coords: Sequence[str], merges: Iterable[Merge]) -> dict:
-    ids, places = values(rows, "cluster_id"), coordinates(rows, coords)
-    parent, step, sq_dist = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int32), np.zeros(len(ids))
-    for number, merge in enumerate(merges, start=rows["_done"][0].as_py() + 1):
-        parent[merge.absorbed], step[merge.absorbed], sq_dist[merge.absorbed] = merge.kept, number, merge.sq_dist
-        places[:, merge.kept] = places[:, merge.absorbed] = merge.midpoint
-    told = {"step": step, "kept_id": ids[parent], "distance": np.sqrt(sq_dist), "_sq_dist": sq_dist}
-    told = {name: pa.array(column, mask=step == 0) for name, column in told.items()}
-    return {"cluster_id": ids, "survivor_id": ids[find_roots(parent)]} | told | dict(zip(coords, places))
-
-
-def _merge_closest_batch(
-    centers: DataFrame, coords: Sequence[str], by: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """Advance groups that are too large for a task; return the merges made and the centers that remain.
-
-    A task merges the ``limit`` centers that are closest to a neighbor. All other centers are farther
-    from everything, so its merges are the true ones until a midpoint comes nearer to one of those.
-    """
+def _remaining(
+    centers: DataFrame, made: DataFrame, coords: Sequence[str], by: Sequence[str], exhaustive: bool
+) -> DataFrame:
+    """The centers after a round. A group in which an ``exhaustive`` round found no merge has none left."""
     keys = [*by, "cluster_id"]
-    near = nearest_neighbors(centers.withColumn("point_id", F.col("cluster_id")), coords, by)
-    ends = F.least("point_id", "neighbor_id").alias("low"), F.greatest("point_id", "neighbor_id").alias("high")
-    near = near.select(*by, F.col("point_id").alias("cluster_id"), F.struct("sq_dist", *ends).alias("_pair"))
-    batch = materialize(top_rows(materialize(centers.join(near, keys)), by, ["_pair"], limit, "_place"))
-
-    def merge_batch(rows: pa.Table) -> Columns:
-        last_pair = max(tuple(pair.values()) for pair in rows["_pair"].to_pylist())
-        rows = rows.sort_by("cluster_id")
-        ids = values(rows, "cluster_id")
-        merges = itertools.islice(midpoint_merges(coordinates(rows, coords)), rows["_allowed"][0].as_py())
-        in_reach = itertools.takewhile(lambda m: (m.sq_dist, ids[m.kept], ids[m.absorbed]) <= last_pair, merges)
-        return _merge_table(rows, coords, in_reach)
-
-    trial = per_group(batch, by, merge_batch, f"{MERGE_SCHEMA}, {doubles(coords)}, _sq_dist double")
-    outside = materialize(centers.join(batch, keys, "left_anti"))
-    checked = nearest_join(trial.where("step IS NOT NULL"), outside, [], coords=coords, by=by, how="left")
-    steps = Window.partitionBy(*by).orderBy("step")
-    clearance = F.min("sq_dist").over(steps.rowsBetween(Window.unboundedPreceding, -1))
-    checked = checked.withColumn("_doubts", F.count_if(F.col("_sq_dist") >= clearance).over(steps))
-    trusted = checked.where("_doubts = 0").withColumn("survivor_id", F.col("kept_id"))
-    made = materialize(trusted.select(*keys, "step", "kept_id", "distance", "survivor_id", *coords))
-
     midpoints = made.groupBy(*by, "kept_id").agg(F.max_by(F.struct(*coords), "step")).toDF(*keys, "_midpoint")
-    remaining = centers.join(made, keys, "left_anti").join(midpoints, keys, "left").drop("_done")
+    remaining = centers.join(made, keys, "left_anti").join(midpoints, keys, "left")
     remaining = remaining.withColumns({name: F.coalesce(F.col("_midpoint")[name], name) for name in coords})
-    progress = pin(made.groupBy(*by).agg(F.max("step").alias("_done")))
-    remaining = lookup(remaining, progress, by) if by else remaining.withColumn("_done", progress.scalar())
-    return made, remaining.select(*keys, *coords, "_done")
+    remaining = with_group_values(remaining, pin(made.groupBy(*by).agg(F.max("step").alias("_last"))), by)
+    done = F.coalesce("_last", F.lit(ALL_STEPS) if exhaustive else "_done")
+    return remaining.select(*keys, *coords, done.alias("_done"))

@@ -72,4 +72,4 @@ def overcluster_and_merge(
 ) -> Overclustering:
     """Fit ``factor * k`` centers, which makes a poor start matter little, and merge the closest down to ``k``."""
     fitted = kmeans(points, [factor * k], coords, start=start, seed=seed, max_iter=max_iter)
-    return Overclustering(fitted, pin(merge_centers(fitted, k, coords)), coords)
+    return Overclustering(fitted, pin(merge_centers(fitted, k, coords), factor * k), coords)

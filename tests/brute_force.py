@@ -126,11 +126,12 @@ def lloyd(points, centers, max_iter, tolerance=0.0):
     return centers
 
 
-def merge(ids, centers, k):
+def merge(ids, centers, k, skip_zero=False):
     """The surviving centers by id, each id's survivor, and the merges as kept, absorbed, distance and midpoint."""
     alive, survivor, history = dict(zip(ids, centers)), dict(zip(ids, ids)), []
-    while len(alive) > k:
+    while len(alive) > k and not (skip_zero and len(set(map(tuple, alive.values()))) == 1):
         pairs = itertools.combinations(sorted(alive), 2)
+        pairs = ((a, b) for a, b in pairs if not skip_zero or any(alive[a] != alive[b]))
         sq_dist, a, b = min((sum((alive[a] - alive[b]) ** 2), a, b) for a, b in pairs)
         alive[a] = (alive[a] + alive.pop(b)) / 2
         survivor = {key: a if end == b else end for key, end in survivor.items()}
@@ -138,6 +139,28 @@ def merge(ids, centers, k):
     return alive, survivor, history
 
 
+def merge_thousands(ids, centers, k, skip_zero=False):
+    """The same as ``merge``, but keeping each center's distance to its nearest between the steps."""
+    ids, centers = np.array(ids, dtype=np.int64), np.array(centers, dtype=float)
+    ids, centers = np.sort(ids), centers[ids.argsort()]
+    survivor, history = np.arange(len(ids)), []
+
+    def distances_from(own):
+        apart = (centers != centers[own]).any(axis=1) if skip_zero else ids != ids[own]
+        return np.where(apart & (ids[survivor] == ids), sq_dists(centers, centers[[own]])[:, 0], np.inf)
+
+    nearest = np.array([distances_from(own).min() for own in range(len(ids))])
+    while len(ids) - len(history) > k and nearest.min() < np.inf:
+        a = nearest.argmin()
+        b, distance = distances_from(a).argmin(), math.sqrt(nearest[a])
+        affected = np.flatnonzero((nearest < np.inf) & (nearest == np.minimum(distances_from(a), distances_from(b))))
+        centers[a], survivor[survivor == b] = (centers[a] + centers[b]) / 2, a
+        nearest[affected] = [np.inf if own == b else distances_from(own).min() for own in affected]
+        nearest = np.minimum(nearest, distances_from(a))
+        history.append((ids[a], ids[b], distance, *centers[a]))
+    return {ids[own]: centers[own] for own in np.unique(survivor)}, dict(zip(ids, ids[survivor])), history
+
+
 def silhouettes(points, labels, power):
     """Every point's score, from its distances, raised to a power, to all other points."""
     own, scores = numbered(labels), []
