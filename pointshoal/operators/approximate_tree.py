@@ -18,7 +18,6 @@ from pointshoal.operators.points import distinct_locations
 from pointshoal.operators.spanning_tree import spanning_tree, tree_edges
 from pointshoal.plans.groups import Groups, union_all
 from pointshoal.plans.scratch import materialize_step, release
-from pointshoal.plans.sizing import group_rows
 from pointshoal.plans.tiling import Tiling
 
 MAX_PASSES = 12
@@ -27,7 +26,9 @@ COARSE_PER_TILE = 16
 MIN_TILE_ROWS = 4 * COARSE_PER_TILE
 
 
-def approximate_spanning_tree(points: DataFrame, coords: Sequence[str], tolerance: float = 0.02) -> DataFrame:
+def approximate_spanning_tree(
+    points: DataFrame, coords: Sequence[str], tolerance: float = 0.02, tile_rows: int = 4096
+) -> DataFrame:
     """A tree over all points, as ``left_id``, ``right_id`` and true ``distance``, about ``tolerance`` too long at most.
 
     Candidate edges are the exact trees within tiles, for tilings in randomly turned axes, so that
@@ -35,9 +36,12 @@ def approximate_spanning_tree(points: DataFrame, coords: Sequence[str], toleranc
     edges between distant groups. Tilings are added until the forest is connected, the last two shortened
     it by less than the tolerance, and at a thousand probe points its edges are within the tolerance of the
     exact nearest neighbors. Data that defeats two dozen tilings gets the exact tree.
+
+    A task holds a tile of about ``tile_rows`` points. The tree depends on that size, but on no setting of the session.
     """
+    if tile_rows < MIN_TILE_ROWS:
+        raise ValueError(f"Tiles need at least {MIN_TILE_ROWS} rows, not {tile_rows}.")
     spots, copies = distinct_locations(points, coords)
-    tile_rows = max(MIN_TILE_ROWS, group_rows(points.sparkSession, len(coords)) // 4)
     probes = exact_nearest_of_probes(spots.df, spots.df, coords)
     seeds = itertools.count()
     edges, level = [], spots

@@ -1,6 +1,7 @@
 import numpy as np
 
 from pointshoal.operators.approximate_nearest import approximate_nearest_join
+from pointshoal.operators.approximate_tree import approximate_spanning_tree
 from pointshoal.operators.points import vector_coords
 from tests import brute_force
 from tests.support import assert_rows, points_frame
@@ -22,3 +23,12 @@ def test_tilings_reach_the_quality_and_no_limit_changes_the_result(spark, limits
     limits(task_rows=1600, broadcast_rows=50)
     again = approximate_nearest_join(points.repartition(5), targets, ["target_id"], COORDS, tile_targets=128)
     assert_rows(again, found.itertuples(index=False))
+
+
+def test_no_limit_changes_the_approximate_tree(spark, limits):
+    places = np.sin(np.outer(np.random.default_rng(0).normal(size=600), np.arange(1, 17)) / 9)
+    points = points_frame(spark, places + np.random.default_rng(1).normal(size=places.shape) / 30, COORDS)
+    tree = approximate_spanning_tree(points, COORDS, tile_rows=100).collect()
+    limits(task_rows=1600, broadcast_rows=50)
+    assert len(tree) == 599
+    assert_rows(approximate_spanning_tree(points.repartition(5), COORDS, tile_rows=100), tree)
