@@ -4,7 +4,8 @@ An edge of the whole tree is also an edge of the tree of any subset that holds b
 tiles contain it, together with the edges that single points add when they visit another tile.
 
 The ends of a tree edge are not connected by shorter steps. A point therefore visits only what lies within the
-longest step on its way there: its ``reach`` to the hubs of its own piece, or the ``detour`` from hubs to hubs.
+longest step on its way there: its ``reach`` to the hubs of its own piece, or the ``detour`` from hubs to hubs. It finds
+these pieces in a tree of bounding balls, together with its neighbors, and is tested alone only against those few.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import squared_gap
+from pointshoal.kernels.balls import BUNDLE, Balls, meeting_pairs
+from pointshoal.kernels.boxes import compact_leaves
 from pointshoal.kernels.forests import link_forest
 from pointshoal.kernels.neighbors import NeighborIndex
 from pointshoal.kernels.spanning import Edges, bridging_edges, spanning_edges
@@ -28,14 +30,17 @@ from pointshoal.plans.joins import lookup, salt_hot_keys
 from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import task_count, task_rows
 from pointshoal.plans.tasks import Columns, coordinates, doubles, per_group, values
-from pointshoal.plans.tiling import TASK, TILE, WHOLE, Tiling, deal_out, default_tile_rows
+from pointshoal.plans.tiling import TASK, TILE, WHOLE, Tiling, deal_out, default_tile_rows, per_meeting
 
 # Points along the rims of tiles cost a task this many times as much as points that fill an area.
 RIM_POINT_COST = 3
 # A tile's few longest edges count as gaps if they are this many times as long as all the others.
 MAX_PIECES = 5
 WIDE_GAP = 2
-MEMBER_SCHEMA = f"piece int, point_id long, {PAIR_SCHEMA}, reach double, outline struct<{OUTLINE_SCHEMA}>"
+# A task holds the outlines of at most this many pieces that its points may visit.
+SECTION_PIECES = 1 << 16
+OUTLINE_TYPE = f"struct<{OUTLINE_SCHEMA}, middle array<double>, extent double>"
+MEMBER_SCHEMA = f"piece int, point_id long, {PAIR_SCHEMA}, reach double, outline {OUTLINE_TYPE}"
 
 
 def candidate_edges(groups: Groups, coords: Sequence[str]) -> DataFrame:
@@ -79,7 +84,7 @@ def _pairs_across_tasks(points: DataFrame, coords: Sequence[str], by: Sequence[s
     found = [copies, members.where("sq_dist IS NOT NULL").select(*by, *EDGE_ORDER)]
     if tiling.count:
         hosts = members.where(F.col(TILE) != WHOLE)
-        guests = _guests(hosts, coords, by, tiling.count * MAX_PIECES)
+        guests = materialize(_guests(hosts, coords, by, tiling.count * MAX_PIECES))
         guests, hosts, keys = salt_hot_keys(guests, hosts.drop("outline", "sq_dist", "reach"), [*by, TILE, "piece"])
         together = hosts.unionByName(guests, allowMissingColumns=True)
         dealt = deal_out(together, [key for key in keys if key != "piece"], task_count(points.sparkSession, spots.rows))
@@ -107,26 +112,56 @@ def _tile_pieces(rows: pa.Table, coords: Sequence[str]) -> Columns:
     for first in roots:
         own, steps = points[:, root == first], reach[root == first]
         core = np.sort(steps)[len(steps) // 2]
+        ball = Balls.of_points(own, steps).joined(len(steps))
         outlines[first] = outline_of(own, own[:, steps <= core], core, steps.max())
+        outlines[first] |= {"middle": ball.middle[:, 0], "extent": ball.radius[0]}
     placed = {"piece": tile * MAX_PIECES + piece, "point_id": ids, "reach": reach, "outline": outlines}
     return placed | dict(zip(coords, points)) | link_columns(ids, edges, taken)
 
 
 def _guests(members: DataFrame, coords: Sequence[str], by: Sequence[str], span: int) -> DataFrame:
-    """Each point under every other ``piece`` whose box lies within its squared ``radius``."""
+    """Each point under every other ``piece`` whose ball and box lie within its squared ``radius``."""
     outlines = materialize(members.where("outline IS NOT NULL").select(*by, "piece", "outline.*"))
     ways = [
         F.struct(F.col(home).alias("home"), F.col(host).alias("piece"), F.lit(home == PAIR[0]).alias("outward"))
         for home, host in (PAIR, PAIR[::-1])
     ]
     visits = close_pieces(outlines, by, span).select(*by, "detour", F.inline(F.array(*ways)))
-    visits = materialize(lookup(visits, outlines, [*by, "piece"], salt=False).drop("hubs", "core", "longest"))
-    movers = members.select(*by, F.col("piece").alias("home"), "point_id", *coords, "reach")
-    visiting = lookup(movers, visits, [*by, "home"], salt=False).withColumn("radius", F.greatest("reach", "detour"))
     # An edge within the detour is found from either end, so only one side sends points for it.
-    needed = F.expr("outward OR reach > detour") & (squared_gap(coords, "low", "high") <= F.col("radius"))
-    tile = F.expr(f"int(piece div {MAX_PIECES})").alias(TILE)
-    return visiting.where(needed).select(*by, tile, "piece", "point_id", *coords, "radius")
+    homes = materialize(outlines.select(*by, F.col("piece").alias("home"), F.col("longest").alias("farthest")))
+    visits = lookup(visits, homes, [*by, "home"], salt=False).where("outward OR farthest > detour")
+    visits = lookup(visits, outlines, [*by, "piece"], salt=False).drop("hubs")
+    visits = materialize(visits.withColumn("section", F.expr(f"piece div {SECTION_PIECES}")))
+    keys, movers = [*by, "home"], members.select(*by, F.col("piece").alias("home"), "point_id", *coords, "reach")
+    if span > SECTION_PIECES:
+        movers = lookup(movers, materialize(visits.select(*keys, "section").distinct()), keys, salt=False)
+        keys.append("section")
+
+    def send_out(rows: pa.Table, hosts: pa.Table) -> Columns:
+        row, host = _within_reach(rows, hosts, coords)
+        reach, detour = values(rows, "reach")[row], values(hosts, "detour")[host]
+        needed = values(hosts, "outward")[host] | (reach > detour)
+        sent = rows.take(row[needed]).append_column("piece", hosts["piece"].take(host[needed]))
+        return sent.append_column("radius", pa.array(np.maximum(reach, detour)[needed]))
+
+    schema = f"{movers.select(*by, 'point_id', *coords).schema.toDDL()}, piece int, radius double"
+    guests = per_meeting(movers, visits, keys, send_out, schema)
+    return guests.withColumn(TILE, F.expr(f"int(piece div {MAX_PIECES})"))
+
+
+def _within_reach(rows: pa.Table, hosts: pa.Table, coords: Sequence[str]) -> np.ndarray:
+    """The positions of the points and pieces that are within the point's reach or, outward, the pair's detour."""
+    pairs = [np.empty((2, 0), dtype=np.int64)]
+    if len(hosts):
+        points, by_place = coordinates(rows, coords), values(hosts, "piece").argsort()
+        together = compact_leaves(points, BUNDLE).T.ravel()
+        together = together[np.sort(np.unique(together, return_index=True)[1])]
+        middle, low, high = (np.stack(values(hosts, name), axis=1) for name in ("middle", "low", "high"))
+        detour = np.where(values(hosts, "outward"), values(hosts, "detour"), 0.0)
+        pieces = Balls(middle, values(hosts, "extent"), low, high, detour).take(by_place)
+        movers = Balls.of_points(points, values(rows, "reach")).take(together)
+        pairs += [(together[row], by_place[host]) for row, host in meeting_pairs(movers, pieces)]
+    return np.concatenate(pairs, axis=1)
 
 
 def _bridges(rows: pa.Table, coords: Sequence[str]) -> Columns:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from pointshoal.functions.geometry import quoted
 from pointshoal.plans.sizing import broadcast_rows
 
-Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
+Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list] | pa.Table
 Step = Callable[[pa.Table], Columns]
 CHUNK_ROWS = 1 << 15
 

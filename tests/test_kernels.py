@@ -4,6 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pointshoal.kernels.balls import Balls, meeting_pairs
 from pointshoal.kernels.centers import farthest_first, midpoint_merges
 from pointshoal.kernels.neighbors import NeighborIndex
 from pointshoal.kernels.spanning import bridging_edges, spanning_edges
@@ -70,3 +71,24 @@ def test_merging_ends_even_where_distances_overflow():
 @given(point_sets(counts=(1, 2, 9, 40)))
 def test_farthest_first(at):
     assert farthest_first(at.T, 8)[0].tolist() == [row for row, _ in brute_force.farthest_first(at, 8)]
+
+
+def test_a_ball_tree_finds_all_meetings_with_tests_that_grow_with_the_points(monkeypatch):
+    random, tests, may_meet = np.random.default_rng(0), [], Balls.may_meet
+
+    def counted(ours, theirs):
+        tests[-1] += len(ours.radius)
+        return may_meet(ours, theirs)
+
+    monkeypatch.setattr(Balls, "may_meet", counted)
+    for size in (2_000, 20_000):
+        curve = np.repeat(random.normal(size=(16, size // 100)), 100, axis=1).cumsum(axis=1) / 100
+        points = Balls.of_points(curve + random.normal(size=curve.shape) / 20, random.random(size))
+        pieces = points.joined(125)._replace(reach=random.random(size // 125))
+        tests.append(0)
+        found = np.concatenate(list(meeting_pairs(points, pieces)), axis=1)
+        for piece in (0, 7, size // 125 - 1):
+            sq_dist = brute_force.nearest(points.middle.T, points.middle.T[125 * piece :][:125])[1]
+            within = np.flatnonzero(sq_dist <= np.maximum(points.reach, pieces.reach[piece]))
+            assert set(within) <= set(found[0, found[1] == piece])
+    assert tests[1] < 13 * tests[0] and tests[1] < 4 * 20_000

@@ -56,6 +56,7 @@ def test_spanning_tree(spark, limits, shape):
 def test_trees_of_groups_whose_tiles_have_too_many_guests_for_a_task(spark, limits, monkeypatch):
     limits(task_rows=16 * 40, broadcast_rows=50)
     monkeypatch.setattr("pointshoal.plans.joins.task_rows", lambda spark: 10)
+    monkeypatch.setattr("pointshoal.operators.candidate_edges.SECTION_PIECES", 16)
     at, coords = np.random.default_rng(0).normal(size=(500, 6)).round(1), list("abcdef")
     groups = {1: range(300), 2: range(300, 490), 3: range(490, 500)}
     group = F.expr("1 + int(point_id >= 300) + int(point_id >= 490)")
