@@ -1,14 +1,15 @@
-"""The point line format: two finite decimal numbers ``x,y``, perhaps padded and followed by more fields."""
+"""The point line format: finite decimal numbers such as ``x,y``, perhaps padded and followed by more fields."""
 
 from __future__ import annotations
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import is_finite
+from pointshoal.functions.geometry import all_finite, is_finite
 
 # A field may be padded with any character up to the space, which is also what Spark's cast skips.
 PADDING_PATTERN = r"[\x00-\x20]"
@@ -16,14 +17,17 @@ PADDING_PATTERN = r"[\x00-\x20]"
 FOREIGN_LETTERS = "xXfFdD"
 
 
-def leading_text(line: Column) -> Column:
-    """The line up to its second comma."""
-    return F.substring_index(line, ",", 2)
+def leading_text(line: Column, fields: int = 2) -> Column:
+    """The line up to the comma after so many fields."""
+    return F.substring_index(line, ",", fields)
 
 
-def split_fields(head: Column) -> tuple[Column, Column]:
-    """The two fields of a ``leading_text``; the second is null if there is no comma."""
-    return F.substring_index(head, ",", 1), F.when(head.contains(","), F.substring_index(head, ",", -1))
+def split_fields(head: Column, fields: int = 2) -> list[Column]:
+    """The fields of a ``leading_text``, with nulls for those it lacks. Two are found faster without an array."""
+    if fields == 2:
+        return [F.substring_index(head, ",", 1), F.when(head.contains(","), F.substring_index(head, ",", -1))]
+    parts = F.split(head, ",")
+    return [F.get(parts, place) for place in range(fields)]
 
 
 def parse_number(field: Column) -> Column:
@@ -32,17 +36,17 @@ def parse_number(field: Column) -> Column:
     return F.when(~foreign, field.try_cast("double"))
 
 
-def point_text(line: Column) -> Column:
-    """A valid line cut down to its two coordinate fields without their padding."""
-    return F.regexp_replace(leading_text(line), f"{PADDING_PATTERN}+", "")
+def point_text(line: Column, dims: int = 2) -> Column:
+    """A valid line cut down to its coordinate fields without their padding."""
+    return F.regexp_replace(leading_text(line, dims), f"{PADDING_PATTERN}+", "")
 
 
-def line_fault(line: Column, x: Column, y: Column) -> Column:
-    """Why a line with these parsed fields is not a point, or null if it is one."""
+def line_fault(line: Column, parsed: Sequence[str]) -> Column:
+    """Why a line whose fields were parsed into these columns is not a point, or null if it is one."""
+    first_bad = F.coalesce(*(F.when(~is_finite(F.col(name)).eqNullSafe(True), f"bad_{name}") for name in parsed))
     return (
-        F.when(is_finite(x) & is_finite(y), F.lit(None))
+        F.when(all_finite(parsed), F.lit(None))
         .when(line.rlike(rf"\A{PADDING_PATTERN}*+\z"), "blank")
-        .when(~line.contains(","), "too_few_fields")
-        .when(is_finite(x), "bad_y")
-        .otherwise("bad_x")
+        .when(F.size(F.split(line, ",", len(parsed))) < len(parsed), "too_few_fields")
+        .otherwise(first_bad)
     )

@@ -1,4 +1,4 @@
-"""The end-to-end jobs on a folder of point files."""
+"""The end-to-end jobs on a folder of point files, whose lines have ``dims`` coordinates."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import XY, prefixed
+from pointshoal.functions.geometry import prefixed
 from pointshoal.functions.parsing import point_text
 from pointshoal.operators.ensembles import score_models
 from pointshoal.operators.kmeans import kmeans
@@ -19,27 +19,27 @@ from pointshoal.operators.representative_clustering import RepresentativeSetting
 from pointshoal.plans.groups import union_all
 from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import pin
-from pointshoal.plans.tasks import inline_rows
+from pointshoal.plans.tasks import doubles, inline_rows
 from pointshoal.sources.models import save_model
 from pointshoal.sources.tables import save_table
-from pointshoal.sources.text import parse_points, read_lines, read_points
+from pointshoal.sources.text import line_coords, parse_points, read_lines, read_points
 
 COMPARISON_SCHEMA = (
-    "stage string, k int, cluster_id long, center_x double, center_y double, n long, sse double, total_sse double, "
+    "stage string, k int, cluster_id long, {center}, n long, sse double, total_sse double, "
     "is_best boolean, chosen_k int, rounds int, sample_size long, n_points long"
 )
 
 
-def sample_lines(lines: DataFrame, fraction: float, seed: int, *, strict: bool = False) -> DataFrame:
+def sample_lines(lines: DataFrame, fraction: float, seed: int, *, dims: int = 2, strict: bool = False) -> DataFrame:
     """A sample of the valid lines, drawn by their text, so that file names and line order don't matter.
 
     Unless strict mode must see every line, only the drawn ones are parsed.
     """
-    text = point_text(F.col("line_text"))
+    text = point_text(F.col("line_text"), dims)
     if strict:
         # A key that depends on the parsed line keeps the optimizer from sampling before the check.
-        return sample_points(parse_points(lines), fraction, seed, F.when(F.col("x").isNotNull(), text))
-    return parse_points(sample_points(lines, fraction, seed, text), strict=False)
+        return sample_points(parse_points(lines, dims), fraction, seed, F.when(F.isnotnull(line_coords(dims)[0]), text))
+    return parse_points(sample_points(lines, fraction, seed, text), dims, strict=False)
 
 
 def run_representative_clustering(
@@ -50,26 +50,27 @@ def run_representative_clustering(
     k: int = 5,
     fraction: float = 0.002,
     *,
+    dims: int = 2,
     strict: bool = True,
 ) -> DataFrame:
     """Cluster a sample, label every point by its representatives, and write the ``model`` and the ``report``.
 
     The files are read twice and never shuffled. Returns the report: centroids and squared errors.
     """
-    lines = read_lines(spark, folder)
-    model = _representative_model(lines, RepresentativeSettings(k, n_reps, fraction))
-    labeled = nearest_join(parse_points(lines, strict=strict).select(*XY), model)
-    report = save_table(cluster_report(labeled), f"{output}/report")
+    lines, coords = read_lines(spark, folder), line_coords(dims)
+    model = _representative_model(lines, dims, RepresentativeSettings(k, n_reps, fraction))
+    labeled = nearest_join(parse_points(lines, dims, strict=strict).select(*coords), model, coords=coords)
+    report = save_table(cluster_report(labeled, coords), f"{output}/report")
     save_model(model, f"{output}/model")
     return report
 
 
 def run_overcluster_merge(
-    spark: SparkSession, folder: str, output: str, k: int = 5, *, strict: bool = True
+    spark: SparkSession, folder: str, output: str, k: int = 5, *, dims: int = 2, strict: bool = True
 ) -> DataFrame:
     """Fit five times ``k`` centers, merge them down to ``k``, and write the ``model`` and the ``report``."""
-    points = materialize(read_points(spark, folder, strict=strict).select(*XY))
-    result = overcluster_and_merge(points, k)
+    points = materialize(read_points(spark, folder, dims, strict=strict).drop("file_name"))
+    result = overcluster_and_merge(points, k, line_coords(dims))
     save_model(result.centers, f"{output}/model")
     return save_table(result.report(points), f"{output}/report")
 
@@ -81,22 +82,30 @@ def run_cost_curve(
     ks: Sequence[int] = range(2, 11),
     fraction: float = 0.01,
     *,
+    dims: int = 2,
     strict: bool = True,
 ) -> DataFrame:
     """Fit and score k-means for every k on one sample, and write the ``centers`` and the ``costs``.
 
     The k at which the cost stops falling steeply is a good number of clusters. Returns the centers.
     """
-    curve = _scored_curve(read_lines(spark, folder), ks, fraction, strict)
-    scored = curve.select("k", "cluster_id", *XY, "n", "cost", "n_points")
-    centers = scored.withColumnsRenamed(prefixed("center", XY) | {"n_points": "sample_size"})
+    curve, coords = _scored_curve(read_lines(spark, folder), dims, ks, fraction, strict), line_coords(dims)
+    scored = curve.select("k", "cluster_id", *coords, "n", "cost", "n_points")
+    centers = scored.withColumnsRenamed(prefixed("center", coords) | {"n_points": "sample_size"})
     centers = save_table(centers, f"{output}/centers")
     save_table(centers.select("k", "cost").distinct(), f"{output}/costs")
     return centers
 
 
 def run_comparison(
-    spark: SparkSession, folder: str, output: str, max_k: int = 10, fraction: float = 0.01, *, strict: bool = True
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    max_k: int = 10,
+    fraction: float = 0.01,
+    *,
+    dims: int = 2,
+    strict: bool = True,
 ) -> DataFrame:
     """Choose k at the elbow of the cost curve, cluster with both methods, and keep the one with the lower error.
 
@@ -105,28 +114,31 @@ def run_comparison(
     """
     if max_k < 4:
         raise ValueError(f"An elbow needs a curve up to at least k = 4, not {max_k}.")
-    lines = read_lines(spark, folder)
-    points = materialize(parse_points(lines, strict=strict).select(*XY))
-    curve = pin(_scored_curve(lines, range(2, max_k + 1), fraction, strict=False))
+    lines, coords = read_lines(spark, folder), line_coords(dims)
+    center = prefixed("center", coords)
+    points = materialize(parse_points(lines, dims, strict=strict).select(*coords))
+    curve = pin(_scored_curve(lines, dims, range(2, max_k + 1), fraction, strict=False))
     if curve.isEmpty():
-        return save_table(inline_rows(spark, [], COMPARISON_SCHEMA), f"{output}/report")
+        schema = COMPARISON_SCHEMA.format(center=doubles(center.values()))
+        return save_table(inline_rows(spark, [], schema), f"{output}/report")
     k = elbow(dict(curve.select("k", "cost").collect()))
 
-    shapes, overclustering = _representative_model(lines, RepresentativeSettings(k)), overcluster_and_merge(points, k)
+    shapes = _representative_model(lines, dims, RepresentativeSettings(k))
+    overclustering = overcluster_and_merge(points, k, coords)
     models = {"representative": shapes, "merged": overclustering.centers}
-    by_shape = cluster_report(nearest_join(points, shapes))
+    by_shape = cluster_report(nearest_join(points, shapes, coords=coords), coords)
     by_center = pin(overclustering.report(points))
     rival, merged = by_shape.first(), by_center.where("stage = 'merged'").first()
     best = "merged" if rival is None or merged.total_sse < rival.total_sse else "representative"
     save_model(models[best], f"{output}/model")
-    nearest_join(points, models[best]).write.parquet(f"{output}/labels")
+    nearest_join(points, models[best], coords=coords).write.parquet(f"{output}/labels")
 
     stages = [
-        curve.withColumn("stage", F.lit("curve")).withColumnsRenamed(prefixed("center", XY) | {"cost": "total_sse"}),
+        curve.withColumn("stage", F.lit("curve")).withColumnsRenamed(center | {"cost": "total_sse"}),
         by_shape.withColumns({"stage": F.lit("representative"), "k": F.lit(k)}),
         by_center.withColumn("k", F.lit(k)),
     ]
-    columns = ("stage", "k", "cluster_id", "center_x", "center_y", "n", "sse", "total_sse")
+    columns = ("stage", "k", "cluster_id", *center.values(), "n", "sse", "total_sse")
     overall = {
         "is_best": F.col("stage") == best,
         "chosen_k": F.lit(k),
@@ -143,11 +155,12 @@ def elbow(costs: Mapping[int, float]) -> int:
     return min(inner, key=lambda k: costs[k] + k * (costs[first] - costs[last]) / (last - first))
 
 
-def _representative_model(lines: DataFrame, settings: RepresentativeSettings) -> DataFrame:
-    sample = sample_lines(lines, settings.fraction, settings.seed).select(*XY).distinct()
-    return fit_representatives(with_settings(sample, settings), settings.shrink)
+def _representative_model(lines: DataFrame, dims: int, settings: RepresentativeSettings) -> DataFrame:
+    sample = sample_lines(lines, settings.fraction, settings.seed, dims=dims).select(*line_coords(dims)).distinct()
+    return fit_representatives(with_settings(sample, settings), settings.shrink, sample.columns)
 
 
-def _scored_curve(lines: DataFrame, ks: Sequence[int], fraction: float, strict: bool) -> DataFrame:
-    sample = materialize(sample_lines(lines, fraction, seed=42, strict=strict).select(*XY))
-    return score_models(sample, kmeans(sample, ks))
+def _scored_curve(lines: DataFrame, dims: int, ks: Sequence[int], fraction: float, strict: bool) -> DataFrame:
+    coords = line_coords(dims)
+    sample = materialize(sample_lines(lines, fraction, seed=42, dims=dims, strict=strict).select(*coords))
+    return score_models(sample, kmeans(sample, ks, coords), coords)

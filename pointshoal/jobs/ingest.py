@@ -8,20 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.functions.geometry import XY
 from pointshoal.plans.numbering import with_row_number
 from pointshoal.sources.tables import save_table
-from pointshoal.sources.text import parse_lines, parse_points, write_lines
+from pointshoal.sources.text import line_coords, parse_lines, parse_points, write_lines
 from pointshoal.sources.versions import Versions
 
 
-def validate_files(lines: DataFrame) -> DataFrame:
+def validate_files(lines: DataFrame, dims: int = 2) -> DataFrame:
     """For every file: whether a strict read ``passes``, where it would first fail, and the bounds of its points."""
     bad = F.col("reason").isNotNull()
     bounds = [
-        bound(F.when(~bad, F.col(name))).alias(f"{bound.__name__}_{name}") for name in XY for bound in (F.min, F.max)
+        bound(F.when(~bad, F.col(name))).alias(f"{bound.__name__}_{name}")
+        for name in line_coords(dims)
+        for bound in (F.min, F.max)
     ]
-    files = parse_lines(lines).groupBy("file_name")
+    files = parse_lines(lines, dims).groupBy("file_name")
     return files.agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(bad).alias("n_bad"),
@@ -31,21 +32,21 @@ def validate_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_bad_lines(lines: DataFrame, clean_folder: str, quarantine: str) -> DataFrame:
+def split_bad_lines(lines: DataFrame, clean_folder: str, quarantine: str, dims: int = 2) -> DataFrame:
     """Write the valid lines as text files under their old names, and return the quarantine table of the rest."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, dims)
     write_lines(parsed.where("reason IS NULL"), clean_folder)
     return save_table(parsed.where("reason IS NOT NULL").select(*lines.columns, "reason"), quarantine)
 
 
-def load_points(lines: DataFrame, table: str, load_id: int = 0) -> DataFrame:
+def load_points(lines: DataFrame, table: str, load_id: int = 0, dims: int = 2) -> DataFrame:
     """Store the valid lines with ids that count from 0 by file name and line, and return the stored table.
 
     The table keeps one complete version for each ``load_id``; a load that was finished is not repeated.
     """
     versions = Versions(lines.sparkSession, table)
     if load_id not in versions:
-        points = parse_points(lines, strict=False).select("file_name", "line_no", *XY)
+        points = parse_points(lines, dims, strict=False).select("file_name", "line_no", *line_coords(dims))
         numbered = with_row_number(points, ["file_name", "line_no"], "point_id")
         versions.save(load_id, numbered.select("point_id", *points.columns))
     return versions.latest(up_to=load_id)

@@ -11,7 +11,7 @@ from pointshoal.operators.points import finite_points
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import pin
-from pointshoal.sources.text import read_points, write_labeled_lines
+from pointshoal.sources.text import line_coords, read_points, write_labeled_lines
 from pointshoal.sources.versions import Versions
 
 # The message that a position came from. Nulls sort first, so a message without a time is the oldest.
@@ -19,10 +19,13 @@ VERSION_TYPE = "struct<observed_at: timestamp_ntz, message_id: long>"
 POINT = ["point_id"]
 
 
-def score_files(spark: SparkSession, folder: str, model: DataFrame, output: str, *, strict: bool = True) -> DataFrame:
+def score_files(
+    spark: SparkSession, folder: str, model: DataFrame, output: str, *, dims: int = 2, strict: bool = True
+) -> DataFrame:
     """Write a folder's points by cluster, and return each file's ``n``, ``share`` and ``cost`` per cluster."""
-    labeled = materialize(nearest_join(read_points(spark, folder, strict=strict), model))
-    write_labeled_lines(labeled, output)
+    coords = line_coords(dims)
+    labeled = materialize(nearest_join(read_points(spark, folder, dims, strict=strict), model, coords=coords))
+    write_labeled_lines(labeled, output, coords)
     totals = F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("cost")
     mix = materialize(labeled.groupBy("file_name", "cluster_id").agg(*totals))
     sized = lookup(mix, pin(mix.groupBy("file_name").agg(F.sum("n").alias("in_file"))), ["file_name"])

@@ -1,4 +1,4 @@
-"""Folders of headerless ``x,y`` text files.
+"""Folders of headerless text files with one point per line: ``x,y``, or any other number of coordinates.
 
 A folder holds either plain files or, so that many tasks can write a large one, a subfolder
 ``file_name=<name>`` of numbered parts for each. A name that is not short and plain is spelled in
@@ -8,6 +8,7 @@ base 64 there, and runs on in the names of its parts. Files are split by size wh
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from pointshoal.functions.geometry import XY
 from pointshoal.functions.parsing import leading_text, line_fault, parse_number, split_fields
-from pointshoal.operators.points import require
+from pointshoal.operators.points import require, vector_coords
 from pointshoal.plans.numbering import with_number_in_group, with_row_number
 from pointshoal.plans.scratch import materialize
 from pointshoal.sources.filesystem import any_match, names_from_last
@@ -48,25 +49,39 @@ def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int) -> Data
     return _scan(spark, spark.readStream.option("maxBytesPerTrigger", bytes_per_batch), folder)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``x``, ``y`` and the ``reason`` why a line is not a point, which is null for a valid one."""
-    line = F.col("line_text")
-    fields = lines.withColumn("_head", leading_text(line)).withColumns(dict(zip(XY, split_fields(F.col("_head")))))
-    point = F.struct(*(parse_number(F.col(name)).alias(name) for name in XY))
+def line_coords(dims: int) -> tuple[str, ...]:
+    """The names of a line's coordinates: ``x`` and ``y`` in the plane, and else ``v0``, ``v1`` and so on."""
+    if dims < 1:
+        raise ValueError(f"A point needs at least one coordinate, not {dims}.")
+    return XY if dims == 2 else vector_coords(dims)
+
+
+def parse_lines(lines: DataFrame, dims: int = 2, id_column: str | None = None) -> DataFrame:
+    """Add the ``line_coords`` and the ``reason`` why a line is not a point, which is null for a valid one.
+
+    With an ``id_column``, a whole number that gets this name must stand before the coordinates.
+    """
+    line, names = F.col("line_text"), [*filter(None, [id_column]), *line_coords(dims)]
+    fields = lines.withColumn("_head", leading_text(line, len(names)))
+    fields = fields.withColumns(dict(zip(names, split_fields(F.col("_head"), len(names)))))
+    numbers = (F.col(name).try_cast("long") if name == id_column else parse_number(F.col(name)) for name in names)
+    point = F.struct(*(number.alias(name) for number, name in zip(numbers, names)))
     # Filters stay above a generator, so they don't parse the line a second time.
     parsed = fields.select(*lines.columns, F.inline(F.array(point)))
-    return parsed.withColumn("reason", line_fault(line, F.col("x"), F.col("y")))
+    return parsed.withColumn("reason", line_fault(line, names))
 
 
-def parse_points(lines: DataFrame, *, strict: bool = True) -> DataFrame:
-    """The valid lines with their ``x`` and ``y``. A bad line fails the job, or is dropped if not strict."""
+def parse_points(lines: DataFrame, dims: int = 2, *, id_column: str | None = None, strict: bool = True) -> DataFrame:
+    """The valid lines with their coordinates. A bad line fails the job, or is dropped if not strict."""
     complaint = F.format_string("Bad point line (%s) in %s: %s", "reason", "file_name", "line_text")
-    return require(parse_lines(lines), F.isnull("reason"), complaint, strict).drop("reason")
+    return require(parse_lines(lines, dims, id_column), F.isnull("reason"), complaint, strict).drop("reason")
 
 
-def read_points(spark: SparkSession, folder: str, *, strict: bool = True) -> DataFrame:
-    """The points of a folder: ``file_name``, ``x`` and ``y``. A byte order mark may open a plain file."""
-    return parse_points(read_lines(spark, folder), strict=strict).drop("line_text")
+def read_points(
+    spark: SparkSession, folder: str, dims: int = 2, *, id_column: str | None = None, strict: bool = True
+) -> DataFrame:
+    """The points of a folder: ``file_name`` and the ``line_coords``. A byte order mark may open a plain file."""
+    return parse_points(read_lines(spark, folder), dims, id_column=id_column, strict=strict).drop("line_text")
 
 
 def write_lines(lines: DataFrame, folder: str, *, part_lines: int = PART_LINES, append: bool = False) -> None:
@@ -88,12 +103,19 @@ def write_lines(lines: DataFrame, folder: str, *, part_lines: int = PART_LINES,
     text.write.mode("append" if append else "errorifexists").partitionBy("file_name", "part").text(folder)
 
 
-def write_labeled_lines(labeled: DataFrame, folder: str) -> None:
+def write_labeled_lines(labeled: DataFrame, folder: str, coords: Sequence[str] = XY) -> None:
     """Write every point as a line ``x,y,label``, in one folder per cluster. Large clusters get several files."""
-    lines = labeled.select("cluster_id", F.concat_ws(",", "x", "y", "cluster_id"))
+    lines = labeled.select("cluster_id", F.concat_ws(",", *coords, "cluster_id"))
     lines.hint("rebalance", "cluster_id").write.partitionBy("cluster_id").text(folder)
 
 
+def write_vector_lines(vectors: DataFrame, id_column: str, column: str, folder: str) -> None:
+    """Write every row as a line of its id and its array's elements as exact doubles. A null element is left empty."""
+    elements = F.transform(F.col(column).cast("array<double>"), lambda own: F.coalesce(own.cast("string"), F.lit("")))
+    key = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
+    vectors.select(F.concat_ws(",", key, elements)).write.text(folder)
+
+
 def _folder_name(name: Column) -> Column:
     encoded = F.concat(F.lit(ENCODED), F.translate(F.base64(name.cast("binary")), "+/=\r\n", "-_"))
     too_long = F.raise_error(F.format_string("No file can have so long a name: %s", name))

@@ -18,11 +18,11 @@ def drawn(keys, fraction, seed=42):
     return np.array([int(digest(key, seed)[:8], 16) < fraction * 2**32 for key in keys], dtype=bool)
 
 
-def fields(line):
-    """The two trimmed fields of a valid line, else None."""
-    pair = [field.strip("".join(map(chr, range(33)))) for field in line.split(",")[:2]]
-    valid = len(pair) == 2 and all(NUMBER.fullmatch(field) and math.isfinite(float(field)) for field in pair)
-    return pair if valid else None
+def fields(line, dims=2):
+    """The trimmed coordinate fields of a valid line, else None."""
+    own = [field.strip("".join(map(chr, range(33)))) for field in line.split(",")[:dims]]
+    valid = len(own) == dims and all(NUMBER.fullmatch(field) and math.isfinite(float(field)) for field in own)
+    return own if valid else None
 
 
 def sq_dists(points, others):

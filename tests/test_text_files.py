@@ -104,3 +104,18 @@ def test_plain_and_laid_out_folders_give_the_same_report(spark, tmp_path):
     ]
     assert [row.n for row in reports[0].collect()] == [200] * 3
     assert_rows(*reports)
+
+
+@pytest.mark.parametrize("dims", [1, 3, 16])
+def test_any_number_of_coordinates_follows_the_same_grammar(spark, dims):
+    draw, good, bad = random.Random(dims), ["1", " -2.5 ", "5.", ".5e3\r"], ["", "NaN", "1e999", "0x1p3", "5f", '"1"']
+    lines = [",".join(draw.choices(good * 4 * dims + bad, k=dims + draw.randint(-1, 2))) for _ in range(500)]
+    parsed = text.parse_points(frame(spark, [("f", *line) for line in enumerate(lines)], LINES), dims, strict=False)
+    expected = [(n, *map(float, own)) for n, line in enumerate(lines) if (own := brute_force.fields(line, dims))]
+    assert_rows(parsed.select("line_no", *text.line_coords(dims)), expected, tolerance=0)
+
+
+def test_the_first_bad_field_after_an_id_is_named(spark):
+    reasons = {" 7 ,1,2,3,x": None, "7.5,1,2,3": "bad_key", "7,1,,x": "bad_v1", "7,1,2": "too_few_fields", " ": "blank"}
+    lines = frame(spark, [("f", *line) for line in enumerate(reasons)], LINES)
+    assert dict(text.parse_lines(lines, 3, "key").select("line_text", "reason").collect()) == reasons
