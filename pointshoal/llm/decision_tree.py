@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +22,16 @@ class Split(NamedTuple):
 Tree = Split | bool
 
 
-def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Grow a tree by least Gini impurity. Ties go to the first feature and the lowest threshold."""
-    best, least = None, _impurity(labels.sum(), max(1, len(labels))) - 1e-9
-    for name, column in features.items() if max_depth else ():
+def fit_tree(
+    features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, min_leaf: int, kinds: Sequence[str] = ()
+) -> Tree:
+    """Grow a tree by least Gini impurity. Ties go to the first feature and the lowest threshold.
+
+    The features named as ``kinds`` are split first, so that every kind of example learns thresholds of its own.
+    """
+    mixed = {name: features[name] for name in kinds if len(np.unique(features[name])) > 1}
+    best, least = None, np.inf if mixed else _impurity(labels.sum(), max(1, len(labels))) - 1e-9
+    for name, column in (mixed or features).items() if max_depth else ():
         order = np.argsort(column)
         ordered, positives = column[order], np.cumsum(labels[order])
         cuts = np.flatnonzero(np.diff(ordered)) + 1
@@ -39,7 +45,7 @@ def fit_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth:
         return bool(2 * labels.sum() > len(labels))
     low = features[best[0]] <= best[1]
     at_most, above = (
-        fit_tree({name: column[side] for name, column in features.items()}, labels[side], max_depth - 1, min_leaf)
+        fit_tree({name: own[side] for name, own in features.items()}, labels[side], max_depth - 1, min_leaf, kinds)
         for side in (low, ~low)
     )
     return at_most if at_most == above else Split(*best, at_most, above)

@@ -1,14 +1,18 @@
-"""Flattening one HTML page into text blocks."""
+"""Flattening one HTML page into text blocks. Class names and ids describe a block, but never remove any text."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-BLOCK = "struct<text: string, words: int, link_density: double, heading: int, placement: int>"
+BLOCK = (
+    "struct<text: string, words: int, link_density: double, heading: int, placement: int, hint: int, "
+    "namesake_words: int, namesake_link_density: double, namesake_share: double>"
+)
 
 # Elements by how they lay out and show their content.
 BLOCK_TAGS = frozenset(
@@ -26,18 +30,26 @@ CLOSED_BY = {"p": BLOCK_TAGS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt
 
 # Tags, roles, and words in classes and ids, by which pages mark their content and what surrounds it.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus footer "
-    "gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "trending widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie "
+    "cookies copyright disclaimer footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo recommended related share sharing sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar trending".split()
+)
+VAGUE_WORDS = frozenset("alert widget".split())
+COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box buttons container inline inner item left links list posts right section site slot text "
+    "thread top unit wrap wrapper".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+NAMING_ATTRIBUTES = ("class", "role", "itemprop")
 STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|is|tag|category)[-_]\S*|\bcomments-(?:open|closed)")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+COMMENTS = "(?:comments?|kommentare?|commentaires?|comentarios?|comentários?|comment[oi]|reacties?)"
 COMMENTS_HEADING = re.compile(
-    r"\d+ (?:comments?|repl(?:y|ies)|responses?)|(?:reader|user) comments|comments \(\d+\)|leave a (?:comment|reply)",
+    rf"(?:\d+ |reader |user |leser)?{COMMENTS}(?: \(\d+\))?|\d+ (?:repl(?:y|ies)|responses?)|leave a (?:comment|reply)",
     re.IGNORECASE,
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -49,7 +61,7 @@ PROSE_WORDS = 20
 
 
 class Placement(IntEnum):
-    """What the markup says about a block: it is page furniture, or beside or inside what is marked as content."""
+    """Where a block stands: in an element whose tag or role is page furniture, or beside or inside the content."""
 
     FURNITURE = 0
     BESIDE = 1
@@ -57,6 +69,27 @@ class Placement(IntEnum):
     INSIDE = 3
 
 
+class Hint(IntEnum):
+    """What the class names and ids around a block suggest that it is."""
+
+    NONE = 0
+    VAGUE = 1
+    FURNITURE = 2
+    COMMENTS = 3
+
+
+class Block(NamedTuple):
+    """A text block. ``name`` holds the classes and the id that gave it its ``hint``."""
+
+    text: str
+    words: int
+    link_density: float
+    heading: bool
+    placement: Placement
+    hint: Hint
+    name: str
+
+
 class _Element(NamedTuple):
     """An open element, with what it inherits. ``content`` is 2 in an article and 1 under a weaker mark."""
 
@@ -66,9 +99,11 @@ class _Element(NamedTuple):
     link: bool = False
     furniture: bool = False
     content: int = 0
+    hint: Hint = Hint.NONE
+    name: str = ""
 
 
-class _Block(NamedTuple):
+class _Text(NamedTuple):
     text: str
     words: int
     link_density: float
@@ -81,15 +116,55 @@ def text_blocks(html: str) -> list[tuple]:
     parser.feed(LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     parser.close()
     level = _content_level(parser.blocks)
-    return [
-        (text, words, link_density, int(element.block in HEADING_TAGS), _placement(element, level).value)
-        for text, words, link_density, element in parser.blocks
-    ]
-
-
-def _content_level(blocks: list[_Block]) -> int:
+    return with_namesakes(
+        [
+            Block(*counted, element.block in HEADING_TAGS, _placement(element, level), element.hint, element.name)
+            for *counted, element in parser.blocks
+        ]
+    )
+
+
+def with_namesakes(blocks: Sequence[Block]) -> list[tuple]:
+    """A page's blocks as ``BLOCK``, each with what all blocks under its suggestive name have together.
+
+    That is the words of their longest, their link density and their share of the page's prose. These tell an advert
+    from a section, or a wrapper of the whole article, that only happens to be called like one.
+    """
+    members, prose = defaultdict(list), Counter()
+    for block in blocks:
+        if block.placement != Placement.FURNITURE:
+            members[block.name].append(block.words)
+            prose[block.name] += block.words * (1 - block.link_density)
+    comments = {block.name for block in blocks if block.hint == Hint.COMMENTS}
+    total = sum(own for name, own in prose.items() if name not in comments) or 1
+    together = {
+        name: (max(words), 1 - prose[name] / sum(words), prose[name] / total)
+        for name, words in members.items()
+        if name and name not in comments
+    }
+    return [(*block[:3], *map(int, block[3:6]), *together.get(block.name, (0, 0.0, 0.0))) for block in blocks]
+
+
+def name_hint(name: str) -> Hint:
+    """The strongest hint in some classes and a ``#id``. A word among unknown ones, as in "related-work", is vague."""
+    hints = [Hint.NONE]
+    for token in STATE_CLASS.sub("", name).split():
+        words = _name_words(token)
+        plain = not words - FURNITURE_WORDS - VAGUE_WORDS - COMMENT_WORDS - LAYOUT_WORDS
+        if words & COMMENT_WORDS:
+            hints.append(Hint.COMMENTS if plain or not token.startswith("#") else Hint.VAGUE)
+        elif words & FURNITURE_WORDS or words & VAGUE_WORDS:
+            hints.append(Hint.FURNITURE if plain and words & FURNITURE_WORDS else Hint.VAGUE)
+    return max(hints)
+
+
+def _name_words(name: str) -> set[str]:
+    return {word.lower() for word in NAME_WORD.findall(name)}
+
+
+def _content_level(blocks: list[_Text]) -> int:
     """The strongest mark that covers the headline or much of the prose; teasers are marked as articles too."""
-    candidates = [block for block in blocks if not block.element.furniture]
+    candidates = [block for block in blocks if not block.element.furniture and block.element.hint <= Hint.VAGUE]
 
     def prose(level: int) -> float:
         return sum(block.words * (1 - block.link_density) for block in candidates if block.element.content >= level)
@@ -109,10 +184,13 @@ def _placement(element: _Element, level: int) -> Placement:
 class _BlockParser(HTMLParser):
     def __init__(self):
         HTMLParser.__init__(self)
-        self.blocks: list[_Block] = []
+        self.blocks: list[_Text] = []
         self.open, self.open_tags = [_Element()], Counter()
         self.pieces, self.linked_chars, self.after_break, self.seen_headline = [], 0, False, False
         self.seen_prose = False
+        # The least suspicious element with text in this block, and the tag and depth of a heading above comments.
+        self.plainest: _Element | None = None
+        self.comments_under: tuple[str, int] | None = None
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS or tag == "br" and self.after_break:
@@ -137,6 +215,8 @@ class _BlockParser(HTMLParser):
                 self._end_block()
             closed = self.open.pop().tag
             self.open_tags[closed] -= 1
+            if self.comments_under and len(self.open) < self.comments_under[1]:
+                self.comments_under = None
             if closed == tag:
                 break
 
@@ -144,6 +224,8 @@ class _BlockParser(HTMLParser):
         if not self.open[-1].unread:
             self.pieces.append(data)
             self.after_break &= data.isspace()
+            if data.strip() and (self.plainest is None or self.open[-1].hint < self.plainest.hint):
+                self.plainest = self.open[-1]
             if self.open[-1].link:
                 self.linked_chars += len("".join(data.split()))
 
@@ -160,42 +242,59 @@ class _BlockParser(HTMLParser):
         if words := "".join(self.pieces).split():
             text = " ".join(words)
             chars = len(text) - len(words) + 1
-            if self.open[-1].block in HEADING_TAGS - {"h1"} and not self.linked_chars:
-                self._mark_comments(text)
+            element = self.plainest
+            if element.block in HEADING_TAGS:
+                self._follow_headings(element.block, text)
+            if self.comments_under:
+                element = element._replace(hint=Hint.COMMENTS, name="comments")
             # Scripts that are written without spaces get a word for every twelve characters.
-            self.blocks.append(_Block(text, max(len(words), chars // 12), self.linked_chars / chars, self.open[-1]))
-            self.seen_prose |= len(words) >= PROSE_WORDS and not self.open[-1].furniture
-        self.pieces, self.linked_chars = [], 0
-
-    def _mark_comments(self, heading: str) -> None:
-        """After a heading such as "12 comments", the rest of the element around it is furniture."""
-        if self.seen_prose and COMMENTS_HEADING.fullmatch(heading.rstrip(":")):
-            depth = next(depth for depth, element in enumerate(reversed(self.open), 2) if element.tag in HEADING_TAGS)
-            self.open[-depth:] = [element._replace(furniture=True) for element in self.open[-depth:]]
+            self.blocks.append(_Text(text, max(len(words), chars // 12), self.linked_chars / chars, element))
+            self.seen_prose |= len(words) >= PROSE_WORDS and not element.furniture and element.hint <= Hint.VAGUE
+        self.pieces, self.linked_chars, self.plainest = [], 0, None
+
+    def _follow_headings(self, tag: str, heading: str) -> None:
+        """Comments run from a heading such as "12 comments" to one of its rank, or the end of the element around it."""
+        if self.comments_under and tag <= self.comments_under[0]:
+            self.comments_under = None
+        opens_comments = tag != "h1" and not self.linked_chars and COMMENTS_HEADING.fullmatch(heading.rstrip(": "))
+        if opens_comments and self.seen_prose and not self.comments_under:
+            self.comments_under = tag, sum(element.block != tag for element in self.open)
 
     def _unmark_wrappers(self, tag: str) -> None:
         """What encloses the main element or the article's headline is a wrapper, whatever it calls itself."""
         headline = tag == "h1" and not self.seen_headline and (self.open_tags["article"] or self.open_tags["form"])
         if headline or tag == "main" and not self.seen_headline:
             self.seen_headline = bool(headline)
-            if self.open[-1].furniture and not any(self.open_tags[name] for name in FURNITURE_TAGS - {"form"}):
-                self.open = [element._replace(furniture=False) for element in self.open]
+            marked = self.open[-1].furniture or self.open[-1].hint
+            if marked and not any(self.open_tags[name] for name in FURNITURE_TAGS - {"form"}):
+                self.open = [element._replace(furniture=False, hint=Hint.NONE, name="") for element in self.open]
 
 
 def _child(parent: _Element, tag: str, attrs: dict) -> _Element:
-    names, hidden = frozenset(), False
+    name, words, hint, hidden = "", frozenset(), Hint.NONE, False
     if attrs and tag not in ("html", "body"):
-        # The id of a heading, or of an anchor in it, repeats its words, as in "related-work".
-        marking = ("class", "role", "itemprop", *(["id"] if HEADING_TAGS.isdisjoint((tag, parent.block)) else []))
-        marks = " ".join(attrs.get(name) or "" for name in marking)
-        names = {word.lower() for word in NAME_WORD.findall(STATE_CLASS.sub("", marks))}
         hidden = "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or ""))
-    page_header = (tag == "header" or "header" in names) and not parent.content and names.isdisjoint(CONTENT_WORDS)
-    furniture = page_header or tag in FURNITURE_TAGS or not names.isdisjoint(FURNITURE_WORDS)
-    unread = parent.unread or hidden or tag in UNREAD_TAGS
-    if tag not in BLOCK_TAGS:
-        unread |= furniture and parent.block != "pre"
-        link = parent.link or tag == "a" and "href" in attrs
-        return _Element(tag, parent.block, unread, link, parent.furniture, parent.content)
-    content = 2 if tag == "article" else int(tag == "main" or not names.isdisjoint(CONTENT_WORDS))
-    return _Element(tag, tag, unread, parent.link, parent.furniture or furniture, max(parent.content, content))
+        # The id of a heading, or of an anchor in it, repeats its words, and classes in code name its syntax.
+        anchor = attrs.get("id") and HEADING_TAGS.isdisjoint((tag, parent.block)) and f"#{attrs['id']}"
+        if parent.block != "pre" and (name := " ".join(filter(None, [*map(attrs.get, NAMING_ATTRIBUTES), anchor]))):
+            words, hint = _name_words(STATE_CLASS.sub("", name)), name_hint(name)
+    named_content = not words.isdisjoint(CONTENT_WORDS)
+    page_header = not parent.content and not named_content
+    if page_header and "header" in words:
+        hint = max(hint, Hint.FURNITURE)
+    content = 2 if tag == "article" else int(tag == "main" or tag in BLOCK_TAGS and named_content and not hint)
+    if hint < parent.hint:
+        hint, name = parent.hint, parent.name
+    if hint == Hint.NONE or content and hint == Hint.VAGUE:
+        hint, name = Hint.NONE, ""
+    furniture = tag in FURNITURE_TAGS or tag == "header" and page_header or attrs.get("role") in FURNITURE_ROLES
+    return _Element(
+        tag,
+        tag if tag in BLOCK_TAGS else parent.block,
+        parent.unread or hidden or tag in UNREAD_TAGS,
+        parent.link or tag == "a" and "href" in attrs,
+        parent.furniture or furniture and tag in BLOCK_TAGS,
+        max(parent.content, content),
+        hint,
+        name,
+    )

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from pointshoal.llm.columns import bind, or_empty
 from pointshoal.llm.decision_tree import Tree, decide, fit_tree
-from pointshoal.llm.html_blocks import BLOCK, Placement, text_blocks
+from pointshoal.llm.html_blocks import BLOCK, Block, Placement, name_hint, text_blocks, with_namesakes
 from pointshoal.llm.tasks import per_value
 from pointshoal.plans.tasks import inline_rows, values
 
+OWN_FEATURES = "hint placement namesake_share namesake_link_density namesake_words link_density words heading".split()
+
 
 def page_blocks(html: str | Column) -> Column:
     """A page's text blocks, each with its word count, its link density and what the markup says about it."""
@@ -29,16 +31,17 @@ def labelled_pages(spark: SparkSession) -> DataFrame:
     lines = resources.files(__package__).joinpath("labelled_blocks.csv").read_text(encoding="utf-8").splitlines()
     table = csv.DictReader(line for line in lines if not line.startswith("#"))
 
-    def block(row: dict) -> tuple:
-        words, placement = int(row["words"]), Placement[row["placement"].upper()]
-        return row["note"], words, int(row["link_words"]) / words, int(row["heading"]), placement.value
+    def block(row: dict) -> Block:
+        words, placement, name = int(row["words"]), Placement[row["placement"].upper()], row["name"]
+        link_density = int(row["link_words"]) / words
+        return Block(row["note"], words, link_density, row["heading"] == "1", placement, name_hint(name), name)
 
     pages = (list(rows) for _, rows in itertools.groupby(table, lambda row: row["page"]))
-    labelled = [([block(row) for row in rows], [row["main"] == "1" for row in rows]) for rows in pages]
+    labelled = [(with_namesakes(list(map(block, rows))), [row["main"] == "1" for row in rows]) for rows in pages]
     return inline_rows(spark, labelled, f"blocks array<{BLOCK}>, main array<boolean>")
 
 
-def fit_block_tree(labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 7, min_leaf: int = 2) -> Tree:
+def fit_block_tree(labelled: DataFrame, max_blocks: int = 100_000, max_depth: int = 9, min_leaf: int = 2) -> Tree:
     """Learn from pages with their ``page_blocks`` in ``blocks`` and a flag for each in ``main``.
 
     At most ``max_blocks`` are collected, drawn by a hash. Blocks with a null flag serve only as neighbors.
@@ -52,7 +55,7 @@ def fit_block_tree(labelled: DataFrame, max_blocks: int = 100_000, max_depth: in
     sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_blocks).toArrow()
     features = {name: values(sample, name) for name in examples.columns}
     labels = features.pop("main")
-    return fit_tree(features, labels, max_depth, min_leaf)
+    return fit_tree(features, labels, max_depth, min_leaf, kinds=("hint", "placement"))
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
@@ -60,7 +63,8 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
 
     Character references are decoded, and white space in a block, a single line break included, becomes one space.
     A page that is null, empty or all furniture has an empty text. Rows are read one by one, without a shuffle.
-    By default the tree is fitted on ``labelled_pages``.
+    An input column ``text`` is replaced, all others pass through, and an empty table gives no rows. By default the
+    tree is fitted on ``labelled_pages``.
     """
     tree = fit_block_tree(labelled_pages(pages.sparkSession)) if tree is None else tree
 
@@ -72,7 +76,7 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
 
 
 def _features(blocks: Column, block: Column, place: Column) -> dict[str, Column]:
-    features = {name: block[name] for name in ("placement", "link_density", "words", "heading")}
+    features = {name: block[name] for name in OWN_FEATURES}
     for side, step in (("previous", -1), ("next", 1)):
         for name in ("words", "link_density", "placement"):
             features[f"{side}_{name}"] = F.coalesce(F.get(blocks, place + step)[name], F.lit(0))

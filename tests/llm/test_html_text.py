@@ -39,6 +39,18 @@ LAYOUTS = {
     "anchor named like furniture": f"<article>{STORY.replace('<h1>', '<h1 id=social-media>')}</article>",
     "article open for comments": f"{MENU}<div class='post comments-open'>{STORY}</div><div id=comments>{OTHER}</div>",
     "invisible": f"<article>{STORY}<p style='Visibility: hidden'>{OTHER}</p></article>",
+    "wrapper of content and sidebar": f"<div class=content-sidebar-wrap><div class=content>{STORY}</div>"
+    f"<div class=sidebar>{OTHER}</div></div>",
+    "widget around a post": f"<div class='widget Blog'><div class=post>{STORY}</div></div><div class=widget>{OTHER}",
+    "widget that is the post": f"{MENU}<div class='widget Blog'>{STORY}</div><div class='widget Text'>{OTHER}</div>",
+    "article about cookies": f"<article id=chocolate-chip-cookies>{STORY.replace('h1', 'h2')}</article>{MENU}",
+    "article named like an advert": f"{MENU}<div class=sponsored>{STORY.replace('h1', 'h2')}</div>",
+    "page builder": f"<main>{STORY.replace('<p>', '<div class=elementor-widget-container>').replace('/p', '/div')}",
+    "section named like furniture": f"<article>{STORY.replace('<p>Short', '<section id=related-work><p>Short')}",
+    "links named like that section": f"<article>{STORY}<section id=related-work><h2>More</h2>{MENU}</section>",
+    "plain comments heading": f"<article>{STORY}<h3>Comments</h3><p>{OTHER}<h4>Somebody</h4><p>{OTHER}</article>",
+    "comments in German": f"<article>{STORY}<h3>2 Kommentare</h3><p>{OTHER}<p>{OTHER}</article>",
+    "advert in an inline element": f"<article>{STORY}<ins class=adsbygoogle>{OTHER}</ins></article>",
 }
 
 
@@ -68,6 +80,17 @@ def test_layouts_that_the_tree_was_not_fitted_on(spark):
     assert dict(zip(LAYOUTS, extract(spark, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, "\n\n".join(BODY))
 
 
+def test_names_remove_no_words_from_a_sentence_and_comments_end_with_their_section(spark):
+    middles = {
+        "Take <span class=glossary-popup>no more than</span> two tablets.": "Take no more than two tablets.",
+        "It cited <a class=related href=/>Smith v. Jones</a> in its ruling.": "It cited Smith v. Jones in its ruling.",
+        "<pre><span class=comment># a remark in code</span></pre>": "# a remark in code",
+        f"<h2>Comments</h2><p>{OTHER}<h2>Next part</h2>": "Next part",
+    }
+    pages = [f"<article>{STORY}<p>{middle}<p>{OTHER}</article>" for middle in middles]
+    assert extract(spark, pages) == ["\n\n".join([*BODY, text, OTHER]) for text in middles.values()]
+
+
 def test_marked_prose_stays_and_furniture_goes_at_any_length(spark):
     draw, pages, expected = random.Random(0), [], []
     for _ in range(300):
