@@ -27,10 +27,10 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
-def document_key() -> Column:
+def document_key(text_hash: Column | None = None) -> Column:
     """What tells documents apart even if ids are null or repeated. Keys sort by id, with null ids last."""
-    doc_id = F.col("doc_id")
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    doc_id, text_hash = F.col("doc_id"), F.xxhash64("text") if text_hash is None else text_hash
+    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def private_name(purpose: str) -> str:

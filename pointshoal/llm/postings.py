@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from pointshoal.llm.columns import ascii_lower, document_key, or_empty
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.scratch import materialize, scratch_path
-from pointshoal.plans.sizing import fits_broadcast
+from pointshoal.plans.scratch import materialize, materialize_measured, scratch_path
+from pointshoal.plans.sizing import collect_small, fits_broadcast
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Terms stay dictionary-encoded only while a row group's dictionary is within this size.
 DICTIONARY_BYTES = 32 << 20
+# Up to this many terms are also handed to the scan, so that it can skip parts of an index that is sorted by term.
+PUSHED_TERMS = 256
+# So many of a phrase's rarest words narrow its candidates one by one. Any others are then checked together.
+NARROWING_WORDS = 10
 
 
 def words(text: str | Column) -> Column:
@@ -27,28 +31,43 @@ class PositionalIndex:
     """One posting for every word of every document: its ``term``, ``doc`` and ``position`` from 0.
 
     ``doc`` numbers the indexed rows, so that repeated rows and null ids stay apart. The first posting of a row
-    also holds its ``document`` key and ``n_words``; a row without words has one posting, with no term.
+    also holds its ``document`` key and ``n_words``; a row without words has one posting, with no term. ``totals``
+    has these first postings and the counts of all others by term, so that a search reads the postings only once.
     """
 
     docs: DataFrame
     postings: DataFrame
+    totals: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None) -> PositionalIndex:
-        """Index whole texts in one pass without a shuffle, at a new path or else until the application ends."""
-        path = path or scratch_path(docs.sparkSession, "postings")
+    def build(cls, docs: DataFrame, path: str | None = None, by_term: bool = False) -> PositionalIndex:
+        """Index whole texts in one pass, at a new path or else until the application ends. No posting is shuffled.
+
+        Sorting each file ``by_term`` pays for an index that is kept and searched for a few phrases at a time.
+        Columns other than ``doc_id`` and ``text`` are ignored, and an empty table gives an empty index.
+        """
+        spark = docs.sparkSession
+        path = path or scratch_path(spark, "index")
         postings = _postings(_keyed_texts(docs).withColumn("doc", F.monotonically_increasing_id()))
-        postings.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(path)
+        laid_out = postings.sortWithinPartitions("term", "doc", "position") if by_term else postings
+        laid_out.write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(f"{path}/postings")
+
+        first_of = F.when(F.isnull("n_words"), -1).otherwise(F.col("doc")).alias("doc")
+        facts = (F.max(name) for name in ("n_words", "document.doc_id", "document.text_hash"))
+        stored = spark.read.parquet(f"{path}/postings")
+        totals = stored.groupBy("term", first_of).agg(F.count(F.lit(1)), *facts)
+        totals.toDF("term", "doc", "count", "n_words", "doc_id", "text_hash").write.parquet(f"{path}/totals")
         return cls.open(docs, path)
 
     @classmethod
     def open(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """An index that was built earlier from the same ``docs``."""
-        return cls(docs, docs.sparkSession.read.parquet(path))
+        return cls(docs, *(docs.sparkSession.read.parquet(f"{path}/{part}") for part in ("postings", "totals")))
 
     def documents(self) -> DataFrame:
         """``doc``, ``document`` and ``n_words`` of every indexed row."""
-        return self.postings.where(F.col("n_words").isNotNull()).select("doc", "document", "n_words")
+        key = document_key(F.col("text_hash")).alias("document")
+        return self.totals.where(F.isnotnull("n_words")).select("doc", key, "n_words")
 
     def find(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """All occurrences of phrases, which are rows of a unique ``phrase_id`` and an array of ``words``.
@@ -58,15 +77,28 @@ class PositionalIndex:
         positions ``first`` and ``last`` of the matched words, and their largest ``displacement``, which is 0 for an
         exact occurrence.
 
-        The lists of each phrase's two rarest terms are intersected first, and the other terms are looked up only
-        where these two agree. Lists meet on document and position, so a frequent term makes no hot key.
+        Words are intersected from the rarest on, and phrases that begin alike in that order share their candidates.
+        So the candidates shrink with every word, and phrases are attached only to those that are left. Lists meet on
+        document and position, where a frequent term makes no hot key.
         """
         if slop < 0:
             raise ValueError(f"The slop cannot be negative: {slop}.")
-        terms = self._planned_terms(phrases)
-        anchors = materialize(self._agreeing_anchors(terms, slop))
-        wanted = lookup(anchors, terms.select("probe", "phrase_id", "size", "term", "gap"), ["probe"])
-        found = _intersect(wanted, self._postings_of(materialize(anchors.select("doc").distinct())), slop)
+        plans, measured = materialize_measured(self._by_rarity(phrases), longest=F.max(F.size("steps")))
+        longest = measured["longest"] or 1
+        depth = min(max(longest, 2), NARROWING_WORDS)
+        edges = materialize(_trie_edges(plans, depth))
+
+        candidates = self._with_surroundings(self._agreeing_anchors(edges, slop), longest - 1 + slop)
+        for step in range(2, depth):
+            candidates = candidates if fits_broadcast(edges) else materialize(candidates)
+            placed = candidates.withColumn("gap", F.explode("gaps"))
+            offered = F.array_distinct(F.array(*(_term_at(F.lit(shift)) for shift in range(-slop, slop + 1))))
+            candidates = _follow(placed.withColumn("term", F.explode(offered)), edges, step)
+
+        ends = materialize(plans.select(_node(_padded(depth), depth).alias("node"), "phrase_id", "steps"))
+        wanted = lookup(materialize(candidates), ends, ["node"]).withColumn("size", F.size("steps"))
+        wanted = _with_shifts(wanted.select("*", F.inline("steps")), slop)
+        found = wanted.where(_term_at(F.col("shift")) == F.col("term"))
         occurrence = ["phrase_id", "doc", "anchor", "size"]
         if slop:
             found = _one_posting_per_word(found, occurrence, slop)
@@ -79,53 +111,90 @@ class PositionalIndex:
         )
         return matches.where("found = size").select("phrase_id", "doc", "first", "last", "displacement")
 
-    def _planned_terms(self, phrases: DataFrame) -> DataFrame:
-        """Each word of each phrase with its ``gap`` from the rarest, and the ``probe`` made of the two rarest."""
+    def _by_rarity(self, phrases: DataFrame) -> DataFrame:
+        """The ``steps`` of each phrase whose words all occur: every ``term`` with its ``gap`` from the rarest."""
         terms = materialize(phrases.select("phrase_id", F.posexplode("words").alias("offset", "term")))
-        frequencies = materialize(self._lists(terms.select("term")).groupBy("term").count())
-        counted = lookup(terms, frequencies, ["term"], "left").fillna(0, ["count"])
+        counts = _of_terms(self.totals, terms).groupBy("term").agg(F.sum("count").alias("count"))
+        counted = lookup(terms, materialize(counts), ["term"], "left").fillna(0, ["count"])
         ranked = counted.groupBy("phrase_id").agg(
             F.sort_array(F.collect_list(F.struct("count", "offset", "term"))).alias("terms")
         )
         rarest = F.col("terms")[0]
-        second = F.coalesce(F.get("terms", 1), rarest)
-        pair = F.struct(
-            rarest["term"].alias("rarest"),
-            second["term"].alias("second"),
-            (second["offset"] - rarest["offset"]).alias("gap"),
-        )
-        # Overlapping phrases share their probes. Two probes with one hash would only be verified needlessly.
-        probed = ranked.where(rarest["count"] > 0).select(
-            "phrase_id",
-            pair.alias("pair"),
-            F.xxhash64(pair).alias("probe"),
-            F.size("terms").alias("size"),
-            rarest["offset"].alias("origin"),
-            "terms",
-        )
-        planned = probed.select("*", F.inline("terms")).withColumn("gap", F.col("offset") - F.col("origin"))
-        return materialize(planned.select("phrase_id", "pair", "probe", "size", "term", "gap"))
-
-    def _agreeing_anchors(self, terms: DataFrame, slop: int) -> DataFrame:
-        """The places of each probe's rarest term that have its second term at the right distance."""
-        probes = materialize(terms.select("probe", "pair.*").distinct())
-        rarest = self._lists(probes.select("rarest")).toDF("rarest", "doc", "anchor")
-        wanted = lookup(rarest, probes, ["rarest"]).withColumnRenamed("second", "term")
-        agreeing = _intersect(wanted, self._lists(probes.select("second")), slop)
-        return agreeing.select("probe", "doc", "anchor").distinct()
-
-    def _postings_of(self, chosen: DataFrame) -> DataFrame:
-        """The postings of some documents. Many are picked from the texts, which shuffle far smaller than postings."""
-        if fits_broadcast(chosen):
-            return self.postings.join(F.broadcast(chosen), "doc", "left_semi")
-        keys = materialize(self.documents().join(chosen, "doc").select("doc", "document"))
-        texts = _keyed_texts(self.docs).join(keys, "document", "left_semi").dropDuplicates(["document"])
-        return _postings(texts.join(keys, "document"))
-
-    def _lists(self, terms: DataFrame) -> DataFrame:
-        """The postings of the terms in a table of one column."""
-        postings = self.postings.select("term", "doc", "position")
-        return lookup(postings, materialize(terms.toDF("term").distinct()), ["term"], "left_semi")
+
+        def step(word: Column) -> Column:
+            return F.struct((word["offset"] - rarest["offset"]).alias("gap"), word["term"].alias("term"))
+
+        return ranked.where(rarest["count"] > 0).select("phrase_id", F.transform("terms", step).alias("steps"))
+
+    def _agreeing_anchors(self, edges: DataFrame, slop: int) -> DataFrame:
+        """The postings of a rarest term that have a second-rarest one at the right distance, with their ``node``."""
+        lists = materialize(_of_terms(self.postings.select("term", "doc", "position"), edges.where("step < 2")))
+        starts = lists.toDF("term", "doc", "anchor").withColumns({"node": _node(F.array(), 0), "gap": F.lit(0)})
+        wanted = _with_shifts(_follow(starts, edges, 0).withColumn("gap", F.explode("gaps")), slop)
+        offered = wanted.withColumn("position", F.expr("anchor + gap + shift")).join(lists, ["doc", "position"])
+        agreeing = _follow(offered if fits_broadcast(edges) else materialize(offered), edges, 1)
+        return materialize(agreeing.select("doc", "anchor", "node", "gaps").distinct())
+
+    def _with_surroundings(self, candidates: DataFrame, radius: int) -> DataFrame:
+        """Add the stretch of all lists ``around`` each anchor, from position ``origin`` on.
+
+        It is cut from the candidates' texts, which are far smaller than the lists of frequent words.
+        """
+        places = materialize(candidates.select("doc", "anchor").distinct().join(self.documents(), "doc"))
+        chosen = materialize(places.select("document").distinct())
+        texts = lookup(_keyed_texts(self.docs), chosen, ["document"], "left_semi", salt=False)
+        texts = texts.dropDuplicates(["document"])
+        anchors = places.groupBy("document").agg(F.collect_set("anchor").alias("anchors"))
+        split = texts.join(anchors, "document").withColumn("text", _words_as_written("text"))
+        origin = F.greatest(F.col("anchor") - radius, F.lit(0))
+        around = F.slice("text", origin + 1, F.col("anchor") + radius - origin + 1)
+        stretches = split.withColumn("anchor", F.explode("anchors"))
+        stretches = stretches.select("document", "anchor", origin.alias("origin"), around.alias("around"))
+        placed = places.join(stretches, ["document", "anchor"]).select("doc", "anchor", "origin", "around")
+        # Lower-casing any earlier would end the generated code, and copy all words of a text for each of its anchors.
+        return candidates.join(placed, ["doc", "anchor"]).withColumn("around", F.transform("around", ascii_lower))
+
+
+def _of_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    wanted = materialize(terms.select("term").distinct())
+    if (few := collect_small(wanted, PUSHED_TERMS)) is not None:
+        return rows.where(F.col("term").isin(few["term"].to_pylist()))
+    return lookup(rows, wanted, ["term"], "left_semi")
+
+
+def _padded(depth: int) -> Column:
+    """A short phrase repeats its first step, which always holds, so that all phrases end at the same depth."""
+    return F.slice(F.concat("steps", F.array_repeat(F.col("steps")[0], depth)), 1, depth)
+
+
+def _node(steps: Column, taken: int | Column) -> Column:
+    """The name of a sequence of steps. Two that had the same would only keep some candidates needlessly."""
+    return F.xxhash64(F.slice(steps, 1, taken))
+
+
+def _trie_edges(plans: DataFrame, depth: int) -> DataFrame:
+    """From each ``node`` by a ``gap`` and a ``term`` to a ``child``, with the ``gaps`` at which that goes on."""
+    steps, step = F.col("steps"), F.col("step")
+    taken = plans.select(_padded(depth).alias("steps")).select("steps", F.posexplode("steps").alias("step", "taken"))
+    edges = taken.groupBy(
+        "step", _node(steps, step).alias("node"), "taken.gap", "taken.term", _node(steps, step + 1).alias("child")
+    )
+    return edges.agg(F.sort_array(F.collect_set(F.get(steps, step + 1)["gap"])).alias("gaps"))
+
+
+def _follow(offered: DataFrame, edges: DataFrame, step: int) -> DataFrame:
+    """Move candidates along the edges that their ``term`` at ``gap`` allows. A row matches at most one."""
+    edge = ["node", "gap", "term"]
+    onward = edges if fits_broadcast(edges) else edges.where(F.col("step") == step)
+    return lookup(offered.drop("gaps"), onward, edge).drop(*edge, "step").withColumnRenamed("child", "node")
+
+
+def _with_shifts(wanted: DataFrame, slop: int) -> DataFrame:
+    return wanted.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))) if slop else F.lit(0))
+
+
+def _term_at(shift: Column) -> Column:
+    return F.get("around", F.col("anchor") + F.col("gap") + shift - F.col("origin"))
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -144,13 +213,6 @@ def _words_as_written(text: str | Column) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
-def _intersect(wanted: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """The wanted terms that stand at ``anchor + gap + shift`` for some ``shift`` within the slop."""
-    shifted = wanted.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))) if slop else F.lit(0))
-    placed = shifted.withColumn("position", F.col("anchor") + F.col("gap") + F.col("shift"))
-    return placed.join(postings, ["doc", "position", "term"], "left_semi")
-
-
 def _one_posting_per_word(found: DataFrame, occurrence: list[str], slop: int) -> DataFrame:
     """Give as many equal words as possible a posting of their own, in order and with the least displacement."""
 

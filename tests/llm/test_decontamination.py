@@ -7,7 +7,7 @@ import duckdb
 from pointshoal.llm import queries
 from pointshoal.llm.postings import PositionalIndex
 from tests.llm import brute_force
-from tests.support import assert_rows, frame, table_rows
+from tests.support import assert_rows, frame, shuffle_meter, table_rows
 
 
 def assert_report(spark, corpus):
@@ -36,8 +36,9 @@ def test_query_equals_its_sql(spark, stored_dir):
     assert_rows(queries.benchmark_decontamination(spark, stored_dir), expected)
 
 
-def test_hits_without_broadcasts(spark, odd_corpus, limits):
+def test_hits_without_broadcasts(spark, odd_corpus, limits, monkeypatch):
     limits(task_rows=50, broadcast_rows=2)
+    monkeypatch.setattr("pointshoal.llm.postings.PUSHED_TERMS", 2)
     assert_report(spark, odd_corpus)
 
 
@@ -46,7 +47,7 @@ def test_phrases_of_frequent_words_in_a_reopened_index(spark, tmp_path):
     texts = [draw.choices("abc", k=draw.randint(0, 40)) for _ in range(30)]
     phrases = [draw.choices("abc", k=draw.randint(1, 6)) for _ in range(25)] + [["a", "absent"]]
     docs = frame(spark, enumerate(map(" ".join, texts)), "doc_id long, text string")
-    PositionalIndex.build(docs, f"{tmp_path}/index")
+    PositionalIndex.build(docs, f"{tmp_path}/index", by_term=True)
     expected = [
         (phrase_id, doc_id, start, start + len(phrase) - 1, 0)
         for phrase_id, phrase in enumerate(phrases)
@@ -77,3 +78,17 @@ def test_proximity_needs_a_repeated_word_as_often_as_the_phrase_has_it(spark):
             expected.append((phrase_id, doc_id, min(shifts)))
     index = PositionalIndex.build(frame(spark, enumerate(map(" ".join, texts)), "doc_id long, text string"))
     assert_rows(search(spark, index, phrases, slop).drop("first", "last"), expected)
+
+
+def test_candidates_among_digits_do_not_grow_with_the_benchmark(spark, limits):
+    # Without broadcasts every candidate is shuffled, and so gets counted.
+    limits(task_rows=250_000, broadcast_rows=2)
+    draw, n_words, n_phrases = random.Random(0), 5_000, 3_000
+    text = draw.choices("0123456789", k=n_words)
+    phrases = [draw.choices("0123456789", k=10) for _ in range(n_phrases)] + [text[70:80], text[900:925]]
+    phrases.append([*text[900:924], str(9 - int(text[924]))])
+    index = PositionalIndex.build(frame(spark, [(1, " ".join(text))], "doc_id long, text string"))
+    with shuffle_meter(spark) as shuffled:
+        assert_rows(search(spark, index, phrases, 0), [(n_phrases, 1, 70, 79, 0), (n_phrases + 1, 1, 900, 924, 0)])
+    # Each phrase's first two digits agree at every hundredth word, and there all ten would have to be looked up.
+    assert shuffled("Records") < 10 * n_phrases * n_words / 100 / 3
