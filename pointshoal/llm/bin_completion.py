@@ -8,13 +8,21 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
 Bin = tuple[int, ...]
 
 
-def complete_bins(lengths: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
+class Packing(NamedTuple):
+    """Bins, and the fewest that the search could not rule out. Where the two agree, the packing is proved optimal."""
+
+    bins: list[Bin]
+    bound: int
+
+
+def complete_bins(lengths: Sequence[int], capacity: int, max_steps: int) -> Packing:
     """Pack lengths from 1 to ``capacity`` into bins: into the fewest, unless ``max_steps`` end the search first.
 
     The search fills one bin at a time around the longest piece that is left. Best-fit decreasing gives the first
@@ -31,7 +39,7 @@ def complete_bins(lengths: Sequence[int], capacity: int, max_steps: int) -> list
         chosen = next(bins, None)
         if stock.steps_left <= 0:
             rest = Counter(lengths) - Counter(chain.from_iterable(branch))
-            return min(best, branch + best_fit(list(rest.elements()), capacity), key=len)
+            return Packing(min(best, branch + best_fit(list(rest.elements()), capacity), key=len), fewest)
         if chosen is None:
             choices.pop()
             continue
@@ -43,7 +51,7 @@ def complete_bins(lengths: Sequence[int], capacity: int, max_steps: int) -> list
                 choices.append((stock.bins_around_longest(spare), wasted))
             else:
                 best = list(branch)
-    return best
+    return Packing(best, len(best))
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:

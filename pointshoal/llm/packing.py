@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pointshoal.functions.geometry import quoted
 from pointshoal.llm.bin_completion import complete_bins
-from pointshoal.llm.columns import or_empty, private_name
+from pointshoal.llm.columns import or_empty
 from pointshoal.llm.tasks import map_rows, share
 from pointshoal.llm.tokens import ID_TYPE, Encoder, default_tokenizer_path
 from pointshoal.plans.scratch import materialize_measured
 from pointshoal.plans.sizing import MAX_TASKS
+from pointshoal.plans.tasks import Columns, per_group
 
 CAPACITY = 2048
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+PLACE_SCHEMA = "sequence_id long, offset long, pool long, pool_bound long, pool_optimal boolean"
 BASE_STEPS = 20_000
 
 
@@ -31,6 +34,7 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit numbers).
     A null or empty text is one piece that holds the end id. Repeated rows and null ids are cut like any others.
+    Other columns are ignored, and an empty table has no pieces.
     """
     encoder = share(docs.sparkSession, Encoder(tokenizer_path or default_tokenizer_path()))
 
@@ -53,30 +57,34 @@ def pack_pieces(
     Pieces are dealt into pools of about ``pool_pieces`` by their row number, so that copies spread evenly, and a task
     packs each pool by bin completion. A pool never takes more sequences than best-fit decreasing would, and takes the
     fewest possible unless its search steps run out. Pooling costs about half a sequence for each pool.
+
+    Each piece also tells its ``pool``, the ``pool_bound`` of sequences that this needs at least, and whether the search
+    proved it ``pool_optimal``. Input columns of these five names are replaced, and all others pass through.
     """
-    serial, pool = private_name("serial"), private_name("pool")
-    rows = pieces.drop("sequence_id", "offset")
-    schema = StructType(rows.schema.fields[:]).add("sequence_id", "long").add("offset", "long").toNullable()
+    added = StructType.fromDDL(PLACE_SCHEMA).names
+    kept = pieces.drop(*added).columns
+    carried = [f"column{place}" for place in range(len(kept))]
+    rows = pieces.select(*map(quoted, kept), "doc_id", "length", F.monotonically_increasing_id())
     misfit = ~F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    stored, measured = materialize_measured(
-        rows.withColumn(serial, F.monotonically_increasing_id()), misfits=F.count_if(misfit)
-    )
+    stored, measured = materialize_measured(rows.toDF(*carried, "id", "length", "serial"), misfits=F.count_if(misfit))
     if measured["misfits"]:
         raise ValueError(f"{measured['misfits']} pieces have no length from 1 to {capacity}.")
     pools = max(1, math.ceil(measured["rows"] / pool_pieces))
 
-    def pack(table):
+    def pack(table: pa.Table) -> Columns:
         # A task that runs again must place every piece as before, in whatever order its rows arrive.
-        table = table.sort_by([("doc_id", "descending"), (serial, "descending")])
+        table = table.sort_by([("id", "descending"), ("serial", "descending")])
         lengths = table["length"].to_pylist()
-        bins = complete_bins(lengths, capacity, BASE_STEPS + steps_per_piece * len(lengths))
+        bins, bound = complete_bins(lengths, capacity, BASE_STEPS + steps_per_piece * len(lengths))
         numbers, offsets = _places(lengths, bins)
-        sequences = pa.array(numbers * pools + table[pool][0].as_py())
-        placed = table.append_column("sequence_id", sequences).append_column("offset", [offsets])
-        return placed.drop_columns([serial, pool])
-
-    dealt = stored.withColumn(pool, F.pmod(F.xxhash64(serial), F.lit(pools))).repartition(min(pools, MAX_TASKS), pool)
-    return dealt.groupBy(pool).applyInArrow(pack, schema)
+        proof = (np.full(len(table), value) for value in (bound, len(bins) == bound))
+        places = (numbers * pools + table["dealt"][0].as_py(), offsets, table["dealt"], *proof)
+        return {name: table[name] for name in carried} | dict(zip(added, places))
+
+    dealt = stored.withColumn("dealt", F.pmod(F.xxhash64("serial"), F.lit(pools)))
+    schema = f"{stored.select(*carried).schema.toDDL()}, {PLACE_SCHEMA}"
+    packed = per_group(dealt.repartition(min(pools, MAX_TASKS), "dealt"), ["dealt"], pack, schema)
+    return packed.drop("dealt").toDF(*kept, *added)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -74,9 +74,9 @@ def test_bin_completion_is_optimal_where_best_fit_is_not():
     for _ in range(1500):
         capacity = draw.randint(10, 60)
         lengths = [draw.randint(draw.choice([1, capacity // 5]), capacity * 3 // 5) for _ in range(draw.randint(0, 9))]
-        bins = complete_bins(lengths, capacity, max_steps=10**6)
+        bins, bound = complete_bins(lengths, capacity, max_steps=10**6)
         assert sorted(sum(bins, ())) == sorted(lengths) and all(sum(content) <= capacity for content in bins)
-        assert lower_bound(lengths, capacity) <= len(bins) == brute_force.fewest_bins(lengths, capacity)
+        assert lower_bound(lengths, capacity) <= len(bins) == bound == brute_force.fewest_bins(lengths, capacity)
         improved += len(bins) < len(best_fit(lengths, capacity))
     assert improved >= 10
 
@@ -84,7 +84,8 @@ def test_bin_completion_is_optimal_where_best_fit_is_not():
 @pytest.mark.parametrize("max_steps", [0, 50, 5_000])
 def test_a_search_that_is_cut_short_keeps_all_pieces_and_its_incumbent(max_steps):
     lengths = random.Random(1).choices(range(400, 900), k=600)
-    bins = complete_bins(lengths, 2048, max_steps)
+    bins, bound = complete_bins(lengths, 2048, max_steps)
+    assert bound == lower_bound(lengths, 2048) and (bound < len(bins) or max_steps > 1_000)
     assert sorted(sum(bins, ())) == sorted(lengths) and max(map(sum, bins)) <= 2048
     assert len(bins) <= len(best_fit(lengths, 2048)) - (max_steps > 1_000)
 
@@ -103,3 +104,11 @@ def test_many_pools_and_assembled_sequences(spark, tokenizer):
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(frame(spark, [(1, 9), (2, None), (3, 8)], "doc_id long, length long"), capacity=8)
+
+
+@pytest.mark.parametrize(("lengths", "optimal"), [([1024] * 40, True), (range(400, 900), False)])
+def test_each_pool_tells_its_bound_and_whether_the_search_reached_it(spark, monkeypatch, lengths, optimal):
+    monkeypatch.setattr("pointshoal.llm.packing.BASE_STEPS", 0)
+    packed = pack_pieces(frame(spark, enumerate(lengths), "doc_id long, length long"), steps_per_piece=0).collect()
+    bound = lower_bound(lengths, 2048)
+    assert {row[-3:] for row in packed} == {(0, bound, optimal)} and (assert_gapless(packed, 2048) == bound) == optimal
