@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import quoted
 from pointshoal.llm.columns import count_below, long_array
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.numbering import with_row_number
-from pointshoal.plans.scratch import materialize
+from pointshoal.plans.numbering import with_row_number, with_running_total
+from pointshoal.plans.scratch import known_rows, materialize
+
+# Small groups move in bundles of about this share of a shard, which bounds the counts that are collected.
+BUNDLES_PER_SHARD = 256
 
 
 @dataclass(frozen=True)
@@ -53,9 +57,11 @@ def assign_shards(
     clockwise to the first with room. A shard is full at ``1 + slack`` times the mean row count, so without slack
     counts are at most one apart. Adding a shard moves little more than that shard's share of the rows.
 
-    Rows that share their key are admitted first, and so stay together unless such rows alone overfill a shard. Then
-    they are split in the order of ``tie_break``, however large their group. Null is a key like any other, and
-    repeated rows each get a slot. Only one count per virtual node is collected.
+    Rows that share their key are admitted first, the largest groups before the others, and go on together to the first
+    shard with room for them all. Only if no shard has that room are they split, in the order of ``tie_break``, however
+    large their group. Null is a key like any other, and repeated rows each get a slot. Input columns named ``shard``
+    or ``slot`` are replaced, all others pass through, and an empty table gives no rows. What is collected grows with
+    the shards, not with the rows.
     """
     if n_shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("Sharding needs at least one shard and one virtual node, and no negative slack.")
@@ -63,14 +69,19 @@ def assign_shards(
     content = F.struct(*(quoted(name) for name in rows.drop("shard", "slot").columns))
     hashed = rows.select(content, F.xxhash64(key), tie_break, F.monotonically_increasing_id())
     hashed = materialize(hashed.toDF("row", "position", "tie", "serial"))
-    shared = materialize(hashed.groupBy("position").count().where("count > 1"))
-    queue = lookup(hashed, shared, ["position"], "left").withColumns(
-        {"alone": F.col("count").isNull(), "node": count_below(ring.positions, F.col("position"))}
-    )
-    queue = with_row_number(queue, ["alone", "position", "tie", "serial"], "turn")
-
-    arcs = [(node, count) for _, node, count in sorted(queue.groupBy("alone", "node").count().collect())]
-    stretches = fill_ring(ring, arcs, capacities(sum(count for _, count in arcs), n_shards, slack))
+    limits = capacities(known_rows(hashed), n_shards, slack)
+    bundle_rows, before = max(1, limits[0] // BUNDLES_PER_SHARD), F.col("before")
+    groups = with_running_total(hashed.groupBy("position").count().where("count > 1"), ["position"], "count", "before")
+    # A large group is a bundle of its own, under an odd number.
+    bundle = F.when(F.col("count") >= bundle_rows, 2 * before + 1).otherwise(2 * (before - before % bundle_rows))
+    queue = lookup(hashed, materialize(groups.select("position", bundle.alias("bundle"))), ["position"], "left")
+    queue = queue.withColumn("node", count_below(ring.positions, F.col("position")))
+    queue = with_row_number(queue, ["bundle", "position", "tie", "serial"], "turn")
+
+    arcs = queue.groupBy("bundle", "node").agg(F.min("turn").alias("turn"), F.count(F.lit(1)).alias("rows")).collect()
+    arcs.sort(key=lambda arc: arc.turn)
+    together = {place for place, arc in enumerate(arcs) if arc.bundle is not None}
+    stretches = fill_ring(ring, [(arc.node, arc.rows) for arc in arcs], limits, together)
     placed = queue.withColumn("stretch", count_below([own.first_turn for own in stretches], F.col("turn") + 1) - 1)
     shard = long_array([own.shard for own in stretches])[F.col("stretch")]
     shift = long_array([own.first_slot - own.first_turn for own in stretches])[F.col("stretch")]
@@ -89,26 +100,42 @@ def capacities(n_rows: int, n_shards: int, slack: float) -> list[int]:
     return [each + (shard < left_over) for shard in range(n_shards)]
 
 
-def fill_ring(ring: Ring, arcs: Sequence[tuple[int, int]], limits: Sequence[int]) -> list[Stretch]:
-    """Place a queue of ``(virtual node, row count)``: first all that fits at home, then the overflow clockwise."""
+def fill_ring(
+    ring: Ring, arcs: Sequence[tuple[int, int]], limits: Sequence[int], together: Collection[int] = ()
+) -> list[Stretch]:
+    """Place a queue of ``(virtual node, row count)``, of which the entries at the places ``together`` go first.
+
+    These stay whole where any shard has room, and the rest of them follow clockwise. Then comes all else that fits at
+    home, and last its overflow.
+    """
     loads, stretches = [0] * len(limits), []
 
+    def room(node: int) -> int:
+        shard = ring.shards[node % len(ring.shards)]
+        return limits[shard] - loads[shard]
+
     def admit(node: int, turn: int, end: int) -> int:
         shard = ring.shards[node % len(ring.shards)]
-        taken = min(end - turn, limits[shard] - loads[shard])
-        if taken:
+        if taken := min(end - turn, room(node)):
             stretches.append(Stretch(turn, shard, loads[shard]))
             loads[shard] += taken
         return turn + taken
 
-    waiting, start = [], 0
-    for node, count in arcs:
-        waiting.append((node, admit(node, start, start + count), start + count))
-        start += count
-    for node, turn, end in waiting:
-        while turn < end:
-            node += 1
-            turn = admit(node, turn, end)
+    def overflow(waiting: list[tuple[int, int, int]]) -> None:
+        for node, turn, end in waiting:
+            while (turn := admit(node, turn, end)) < end:
+                node += 1
+
+    ends = itertools.accumulate(count for _, count in arcs)
+    queue, too_large = [(node, end - count, end) for (node, count), end in zip(arcs, ends)], []
+    for node, turn, end in (queue[place] for place in sorted(together, key=lambda place: (-arcs[place][1], place))):
+        if any(limit - load >= end - turn for limit, load in zip(limits, loads)):
+            admit(next(later for later in itertools.count(node) if room(later) >= end - turn), turn, end)
+        else:
+            too_large.append((node, turn, end))
+    overflow(too_large)
+    alone = (entry for place, entry in enumerate(queue) if place not in together)
+    overflow([(node, admit(node, turn, end), end) for node, turn, end in alone])
     return sorted(stretches)
 
 

@@ -1,12 +1,12 @@
 import bisect
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from pointshoal.llm import queries
-from pointshoal.llm.sharding import Ring, Stretch, assign_shards, fill_ring, write_shards
+from pointshoal.llm.sharding import Ring, Stretch, assign_shards, capacities, fill_ring, write_shards
 from tests.support import assert_rows, table_rows
 
 
@@ -60,3 +60,40 @@ def test_small_groups_stay_together_and_are_written_by_shard(spark, tmp_path):
     rows = spark.read.parquet(f"{tmp_path}/shards").collect()
     assert loads(rows, 4) == [500] * 4
     assert set(Counter(key for key, _ in {(row.key, row.shard) for row in rows}).values()) == {1}
+
+
+def row_by_row(ring, rows, limits):
+    """The shard and slot of each id, for rows of ring position and id."""
+    members, places, filled = defaultdict(list), {}, [0] * len(limits)
+    for position, doc_id in sorted(rows):
+        members[position].append(doc_id)
+
+    def place(position, doc_ids, nodes=None):
+        home = bisect.bisect_left(ring.positions, position)
+        for shard in (ring.shards[home:] + ring.shards[:home])[:nodes]:
+            if doc_ids[0] not in places and filled[shard] + len(doc_ids) <= limits[shard]:
+                places.update({doc_id: (shard, slot) for slot, doc_id in enumerate(doc_ids, filled[shard])})
+                filled[shard] += len(doc_ids)
+
+    groups = sorted((entry for entry in members.items() if len(entry[1]) > 1), key=lambda entry: -len(entry[1]))
+    for position, doc_ids in groups + [(position, [doc_id]) for position, doc_ids in groups for doc_id in doc_ids]:
+        place(position, doc_ids)
+    for nodes in (1, None):
+        for position, doc_ids in members.items():
+            place(position, doc_ids, nodes)
+    return [(doc_id, *own) for doc_id, own in places.items()]
+
+
+def test_places_equal_those_of_a_row_by_row_ring_and_groups_that_fit_stay_whole(spark):
+    key = "CASE WHEN doc_id < 240 THEN doc_id % 4 WHEN doc_id < 490 THEN NULL ELSE doc_id - int(doc_id % 9 = 0) END"
+    keyed = numbered(spark, 803).withColumn("key", F.expr(key)).withColumn("at", F.xxhash64("key"))
+    rows = assign_shards(keyed, "key", 8, 16).collect()
+    expected = row_by_row(Ring.of(8, 16), [(row.at, row.doc_id) for row in rows], capacities(803, 8, 0))
+    assert_rows([(row.doc_id, row.shard, row.slot) for row in rows], expected)
+    assert {key for key, n in Counter(key for key, _ in {(r.key, r.shard) for r in rows}).items() if n > 1} == {None}
+
+
+def test_bundles_keep_thousands_of_small_groups_whole(spark):
+    keyed = numbered(spark, 40_000).withColumn("key", F.expr("if(doc_id < 38000, doc_id div 3, doc_id)"))
+    rows = assign_shards(keyed, "key", 4, 2).collect()
+    assert loads(rows, 4) == [10_000] * 4 and len({(row.key, row.shard) for row in rows}) == len({r.key for r in rows})
