@@ -19,7 +19,15 @@ NO_LICENSE = "none"
 TOP_PRIORITY = 100
 # Lower-cases A to Z and turns every other ASCII character that is no digit into a space.
 TO_WORDS = bytes(byte if byte > 0x7F or bytes([byte]).isalnum() else 0x20 for byte in range(256)).lower()
-DETECTION = "struct<label: string, pattern: string, priority: int, start: long, stop: long, suppressed: boolean>"
+# The no-break space, angle quotes, and the spaces, dashes and curly quotes of typography.
+TYPOGRAPHY = re.compile(rb"\xc2[\xa0\xab\xbb]|\xe2\x80[\x80-\xaf]")
+SPDX_TAG = [b"spdx", b"license", b"identifier"]
+SPDX_OPERATORS = (b"or", b"and")
+SPDX_NAME_WORDS = 5
+DETECTION = (
+    "struct<label: string, pattern: string, priority: int, whole_words: boolean, start: long, stop: long, "
+    "suppressed: boolean>"
+)
 
 
 class Rule(NamedTuple):
@@ -70,17 +78,21 @@ class Scanner:
 
     def scan(self, text: bytes) -> tuple[int, list[tuple]]:
         """The number of words of a text, and all its detections in text order."""
-        words = text.translate(TO_WORDS).split()
-        ranks = {rank for keyword in self.keywords.intersection(words) for rank in self.ranks_by_keyword[keyword]}
-        spaced = b" ".join([b"", *words, b""]) if ranks else b""
+        written = text.translate(TO_WORDS)
+        words = written.split()
+        terms, origin = words, range(len(words))
+        if b"spdx" in written or (b"\xc2" in written or b"\xe2" in written) and TYPOGRAPHY.search(written):
+            read = list(read_terms(words))
+            terms, origin = [term for term, _ in read], [place for _, place in read]
+        ranks = {rank for keyword in self.keywords.intersection(terms) for rank in self.ranks_by_keyword[keyword]}
+        spaced = b" ".join([b"", *terms, b""]) if ranks else b""
         matches = sorted(match for rank in ranks for match in self._matches(rank, spaced))
-        winners = _without_overlaps(_outermost(matches), len(words))
-        rules = (self.rules[match.rank] for match in matches)
-        return len(words), [
-            (rule.label, rule.pattern, rule.priority, match.start, match.stop, match not in winners)
-            for match, rule in zip(matches, rules)
-            if rule.label != NO_LICENSE
-        ]
+        winners, detections = _without_overlaps(_outermost(matches), len(terms)), []
+        for match in matches:
+            rule, start, stop = self.rules[match.rank], origin[match.start], origin[match.stop - 1] + 1
+            whole_words = words[start:stop] == terms[match.start : match.stop]
+            detections.append((rule.label, rule.pattern, rule.priority, whole_words, start, stop, match not in winners))
+        return len(words), [detection for detection in detections if detection[0] != NO_LICENSE]
 
     def _matches(self, rank: int, spaced: bytes) -> Iterator[_Match]:
         word, searched = -1, 0
@@ -90,14 +102,33 @@ class Scanner:
             yield _Match(word, word + found[0].count(b" "), rank)
 
 
+def read_terms(words: Sequence[bytes]) -> Iterator[tuple[bytes, int]]:
+    """What the rules see, each with the place of its word.
+
+    Words are parted at typographic punctuation, and in an SPDX expression every further name gets a tag of its own.
+    """
+    tagged_until = -1
+    for place, word in enumerate(words):
+        if word in SPDX_OPERATORS and place <= tagged_until and words[place + 1 : place + 2] != [b"later"]:
+            terms = SPDX_TAG
+        else:
+            terms = [word] if word.isascii() else filter(None, TYPOGRAPHY.split(word))
+        if terms is SPDX_TAG or word == SPDX_TAG[-1] and words[place - 2 : place + 1] == SPDX_TAG:
+            tagged_until = place + SPDX_NAME_WORDS + 1
+        yield from ((term, place) for term in terms)
+
+
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Add ``n_words``, ``detections``, ``licenses`` and ``score`` from each row's whole ``text``, without a shuffle.
 
     Words are runs of ASCII letters, digits and non-ASCII characters. A detection has its rule's ``label``, ``pattern``
-    and ``priority`` and covers the words from ``start`` to before ``stop``. It is ``suppressed`` if it lies inside
-    another, like "general public license" in "lesser general public license", or overlaps one of an earlier rule.
+    and ``priority`` and covers the words from ``start`` to before ``stop``; unless these are ``whole_words``, it was
+    found through ``read_terms``. It is ``suppressed`` if it lies inside another, like "general public license" in
+    "lesser general public license", or overlaps one of an earlier rule.
+
     ``licenses`` are the sorted labels of the others, and ``score`` is their top priority on a scale from 0 to 1.
-    A null or empty text has no words and scores 0.
+    A null or empty text has no words and scores 0. Input columns of these four names are replaced, all others pass
+    through, and an empty table gives no rows.
     """
     scanner = share(docs.sparkSession, Scanner(default_rules() if rules is None else rules))
     returns = f"struct<n_words: long, detections: array<{DETECTION}>>"

@@ -126,7 +126,7 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document names. Three base phrases are also counted, and reported even if suppressed."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
-    base = F.filter("detections", lambda detection: detection["pattern"].isin(*BASE_PHRASES))
+    base = F.filter("detections", lambda found: found["pattern"].isin(*BASE_PHRASES) & found["whole_words"])
     return scanned.select(
         "doc_id",
         "n_words",

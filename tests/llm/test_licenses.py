@@ -5,8 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pointshoal.llm import queries
-from pointshoal.llm.licenses import Scanner, default_rules, parse_rules
-from tests.llm import brute_force
+from pointshoal.llm.licenses import Scanner, default_rules, parse_rules, read_terms
+from tests.llm import brute_force, corpora
 from tests.support import assert_rows, table_rows
 
 BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -17,6 +17,38 @@ def standing(text, scanner=SCANNER):
     return [label for label, *_, suppressed in scanner.scan(text.encode())[1] if not suppressed]
 
 
+def by_all_rules(text):
+    """The standing labels when every rule is tried at every word, and all detections are compared in pairs."""
+    terms = [term.decode() for term, _ in read_terms([word.encode() for word in brute_force.words(text)])]
+    spaced, found = f" {' '.join(terms)} ", []
+    for rank, rule in enumerate(SCANNER.rules):
+        for match in re.finditer(f" (?=({rule.pattern}) )", spaced, re.ASCII):
+            start = spaced.count(" ", 0, match.start())
+            found.append((rank, start, start + match[1].count(" ") + 1))
+
+    def inside(a, b):
+        return b[1] <= a[1] and a[2] <= b[2] and (a[1:] != b[1:] or b < a)
+
+    winners = []
+    for own in sorted(a for a in found if not any(inside(a, b) for b in found)):
+        winners += [own] * all(own[2] <= other[1] or other[2] <= own[1] for other in winners)
+    labels = (SCANNER.rules[rank].label for rank, *_ in sorted(winners, key=lambda own: own[1]))
+    return [label for label in labels if label != "none"]
+
+
+@settings(max_examples=100, deadline=None, derandomize=True)
+@given(st.data())
+def test_notices_that_run_into_each_other_equal_a_scan_of_all_rules(data):
+    rules = data.draw(st.lists(st.sampled_from(SCANNER.rules), max_size=5))
+    text = " ".join(data.draw(st.from_regex(re.sub(r"\\S\+", "x", rule.pattern), fullmatch=True)) for rule in rules)
+    assert standing(text) == by_all_rules(text)
+
+
+def test_typographic_notices_are_labeled_but_are_no_base_phrases(spark, tmp_path):
+    folder = corpora.write(tmp_path, documents=[(1, "“under the MIT license” \N{EM DASH} cc by nc")])
+    assert_rows([queries.license_scan(spark, folder).first()[:-1]], [(1, 8, 1, 5, 5, "cc-by-nc", "cc-by-nc,mit")])
+
+
 def test_base_phrases_equal_those_of_a_full_scan(spark, corpus):
     expected = []
     for doc in table_rows(corpus, "documents"):
@@ -24,7 +56,7 @@ def test_base_phrases_equal_those_of_a_full_scan(spark, corpus):
         places = [(at, phrase) for phrase in BASE for at in range(len(words)) if words[at] == phrase.split()[0]]
         places = [(at, phrase) for at, phrase in places if words[at : at + len(phrase.split())] == phrase.split()]
         starts, base = [at for at, _ in places], {BASE[phrase] for _, phrase in places}
-        labels = (",".join(sorted(own)) for own in (base, base.union(standing(doc["text"] or ""))))
+        labels = (",".join(sorted(own)) for own in (base, base.union(by_all_rules(doc["text"]))))
         ends = min(starts, default=None), max(starts, default=None)
         expected.append((doc["doc_id"], len(words), len(places), *ends, *labels))
     rows = queries.license_scan(spark, corpus).collect()
@@ -43,6 +75,9 @@ def test_base_phrases_equal_those_of_a_full_scan(spark, corpus):
         ("GPLv2 or Apache License (Version 2.0). All Rights Reserved", ["gpl-2", "apache-2", "all-rights-reserved"]),
         ("This is not released under the MIT License.", []),
         ("Tous droits réservés. Er kam mit dem Apache-Hubschrauber.", ["all-rights-reserved"]),
+        ("License: Apache-2.0. Licensed under Apache 2.0", ["apache-2", "apache-2"]),
+        ("SPDX-License-Identifier: (MIT OR GPL-2.0-or-later) AND Apache-2.0", ["mit", "gpl-2", "apache-2"]),
+        ("under the “MIT License”, CC BY\N{EN DASH}SA and GPL\N{NO-BREAK SPACE}v3", ["mit", "cc-by-sa", "gpl-3"]),
         ("submit licenses to the general public", []),
     ],
 )
@@ -53,7 +88,7 @@ def test_notices(text, labels):
 def test_containment_beats_priority_and_priority_settles_overlaps():
     scanner = Scanner(parse_rules("[9]\ninner b b\nlate d c d\n[1]\nouter a a b c\necho x x x"))
     assert [standing(text, scanner) for text in ("a b", "a b c", "a b c d")] == [["inner"], ["outer"], ["late"]]
-    assert [row[3:] for row in scanner.scan(b"y x, x; x")[1]] == [(1, 3, False), (2, 4, True)]
+    assert [row[-3:] for row in scanner.scan(b"y x, x; x")[1]] == [(1, 3, False), (2, 4, True)]
 
 
 @settings(max_examples=1_000, deadline=None, derandomize=True)
