@@ -52,7 +52,7 @@ def encode(record: Record, date: str) -> bytes:
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {record.payload_bytes}"
     fields = {
         "WARC-Type": record.record_type,
-        "WARC-Record-ID": _record_id(record.page_id, record.payload_digest),
+        "WARC-Record-ID": _record_id(record.page_id, record.payload_digest, date),
         "WARC-Date": date,
         "WARC-Target-URI": record.url or NO_URL,
         "WARC-Payload-Digest": f"sha1:{record.payload_digest}",
@@ -61,7 +61,7 @@ def encode(record: Record, date: str) -> bytes:
     }
     if record.refers_to is not None:
         fields["WARC-Profile"] = IDENTICAL_PAYLOAD
-        fields["WARC-Refers-To"] = _record_id(record.refers_to, record.payload_digest)
+        fields["WARC-Refers-To"] = _record_id(record.refers_to, record.payload_digest, date)
         fields["Refers-To-Page-ID"] = record.refers_to
     return _member(fields, head.encode() + END + (record.payload or b""))
 

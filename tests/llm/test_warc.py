@@ -3,13 +3,14 @@ import gzip
 import hashlib
 import io
 import random
+import re
 import shutil
 
 import pytest
 
 from pointshoal.llm import queries
 from pointshoal.llm.warc import Span, coalesce_spans, index_archives, read_pages, read_records, write_archives
-from pointshoal.llm.warc_records import digest, read_members
+from pointshoal.llm.warc_records import capture, digest, encode, read_members
 from tests.support import assert_rows, frame, table_rows
 
 SCHEMA = "page_id long, url string, html string"
@@ -103,3 +104,12 @@ def test_near_spans_share_a_read():
     spans = [Span("file", offset, 10, "") for offset in (0, 10, 25, 35, 100)]
     reads = coalesce_spans(spans, max_gap=5, max_read=40)
     assert [[span.offset for span in read] for read in reads] == [[0, 10, 25], [35], [100]]
+
+
+def test_an_unchanged_page_gets_a_new_record_id_in_every_crawl():
+    def field(name, refers_to, page_id, date):
+        record = encode(capture(page_id, None, b"same", refers_to), date)
+        return re.search(f"{name}: (.*)\r", gzip.decompress(record).decode())[1]
+
+    first, second = (field("WARC-Record-ID", None, 2, f"2026-0{month}-01T00:00:00Z") for month in (1, 2))
+    assert first != second == field("WARC-Refers-To", 2, 1, "2026-02-01T00:00:00Z")
