@@ -6,7 +6,8 @@ the smallest ``doc_id``. That document keeps all its lines with the key, and all
 by 128-bit hashes.
 
 A null or empty text is one empty line and stays as it is. Rows with equal ids count as one document, and so do
-all rows without an id, which come last. A document that loses every line stays, with an empty text.
+all rows without an id, which come last. A document that loses every line stays, with an empty text. Input columns
+named like an added one are replaced, all others pass through, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -32,11 +33,14 @@ def dedup_batch(docs: DataFrame, seen: SortedRuns, batch_id: int, min_length: in
     return _without(docs, _repeated(materialize(_hashed_lines(docs, min_length)), seen, batch_id))
 
 
-def dedup_lines(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int = 4, with_counts: bool = True) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_length: int = MIN_LENGTH, batches: int = 4, with_counts: bool = True, drop_stubs: bool = False
+) -> DataFrame:
     """Clean a whole table like ``dedup_batch``, in ``batches`` of rising ids; their number doesn't affect the result.
 
     Each batch shuffles only its own line hashes, and the texts are read twice however many batches there are.
-    Without ``with_counts``, only ``text`` changes and no column is added.
+    Without ``with_counts``, only ``text`` changes and no column is added. With ``drop_stubs``, a document goes if it
+    lost lines and has only short ones left, as a copy of an earlier document does.
     """
     shares = [place / batches for place in range(1, batches)]
     bounds = sorted(set(docs.select(F.percentile_approx("doc_id", [*shares, 1.0])).first()[0] or []))[:-1]
@@ -44,7 +48,7 @@ def dedup_lines(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int = 4,
     lines = materialize(_hashed_lines(docs, min_length).withColumn("batch", batch))
     seen = SortedRuns(docs.sparkSession, scratch_path(docs.sparkSession, "lines"))
     repeated = [_repeated(lines.where(F.col("batch") == number), seen, number) for number in range(len(bounds) + 1)]
-    return _without(docs, reduce(DataFrame.union, repeated), with_counts)
+    return _without(docs, reduce(DataFrame.union, repeated), with_counts, min_length if drop_stubs else None)
 
 
 def _lines() -> Column:
@@ -65,7 +69,9 @@ def _repeated(lines: DataFrame, seen: SortedRuns, batch_id: int) -> DataFrame:
     return lines.join(new, owned, "left_anti").select("document", "line_no")
 
 
-def _without(docs: DataFrame, repeated: DataFrame, with_counts: bool = True) -> DataFrame:
+def _without(
+    docs: DataFrame, repeated: DataFrame, with_counts: bool = True, stub_below: int | None = None
+) -> DataFrame:
     key, dropped = private_name("document"), private_name("dropped")
     lists = repeated.groupBy("document").agg(F.collect_set("line_no")).toDF(key, dropped)
 
@@ -78,4 +84,7 @@ def _without(docs: DataFrame, repeated: DataFrame, with_counts: bool = True) ->
         results["n_lines"] = F.size(_lines()).cast("long")
         results["n_dropped"] = F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")
     joined = docs.withColumn(key, document_key()).join(lists.hint("merge"), key, "left")
+    if stub_below is not None:
+        keyed = F.filter(_lines(), lambda line: F.length(F.btrim(line, F.lit(WHITE_SPACE))) >= stub_below)
+        joined = joined.where(F.isnull(dropped) | (F.array_size(dropped) < F.size(keyed)))
     return joined.withColumns(results).drop(key, dropped)

@@ -28,7 +28,8 @@ class SortedRuns:
     All runs have the same buckets, by default one per shuffle partition, so a batch is merge-joined to them without
     shuffling any history. Once a level has ``fanout`` runs, they are compacted into one of the next level, which
     keeps the number of runs logarithmic. A batch counts only when its list of runs is published, so a stopped
-    writer leaves no trace in the set. Nothing is ever deleted. There must be only one writer at a time.
+    writer leaves no trace in the set. Nothing is deleted here, but ``superseded`` names what can be. There must be only
+    one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fanout: int = 2, buckets: int | None = None):
@@ -43,6 +44,11 @@ class SortedRuns:
         manifest = self._manifests.latest() if batch_id is None else self._manifests.latest(batch_id)
         return [] if manifest is None else [Run(*row[1:]) for row in sorted(manifest.collect())]
 
+    def superseded(self, batch_id: int) -> list[str]:
+        """The folders that a batch's compaction replaced. They may go once no earlier batch will be replayed."""
+        current = self.runs(batch_id)
+        return [self._path(run) for run in self.runs(batch_id - 1) if run not in current]
+
     def unseen(self, rows: DataFrame, runs: list[Run] | None = None) -> DataFrame:
         """The rows whose ``hash`` is in none of the runs, by default the current ones."""
         for run in self.runs() if runs is None else runs:

@@ -39,6 +39,8 @@ def test_batches_are_cleaned_against_compacted_runs_and_can_be_replayed(spark, t
         assert_rows(cleaned.select("doc_id", "text"), expected[own])
 
     assert [(run.level, run.buckets) for run in seen.runs()] == [(2, 3), (1, 3), (0, 3)]
+    replaced = {path.rpartition("/")[2] for batch_id in range(7) for path in seen.superseded(batch_id)}
+    assert {path.name for path in (folder / "runs").iterdir()} - replaced == {run.name for run in seen.runs()}
     files = [file for run in seen.runs() for file in (folder / "runs" / run.name).glob("*.parquet")]
     stored = [pq.read_table(file)["hash"].to_pylist() for file in files]
     assert all(hashes == sorted(hashes) for hashes in stored)
