@@ -32,8 +32,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that a document with a smaller id has. Every document stays, and ``n_chars`` follows its text."""
-    return dedup_lines(docs, with_counts=False).withColumn("n_chars", F.length("text").cast("long"))
+    """Remove lines that a document with a smaller id has, and the copies of which only short lines remain.
+
+    No later stage could link such a stub to its original. If there is an ``n_chars``, it follows the text.
+    """
+    cleaned = dedup_lines(docs, with_counts=False, drop_stubs=True)
+    lengths = {own.name: F.length("text").cast(own.dataType) for own in docs.schema if own.name == "n_chars"}
+    return cleaned.withColumns(lengths)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
