@@ -76,7 +76,8 @@ def identify_languages(docs: DataFrame, model: SubwordModel | None) -> DataFrame
 
     A rejected text keeps its most likely language. A null text or one without a letter is ``und``, scores 0 and is
     rejected. Without a model all texts are ``und`` with score 0, and those with a letter are not rejected. Ties go
-    to the first language in alphabetical order. Rows are judged one by one, without a shuffle.
+    to the first language in alphabetical order. Rows are judged one by one, without a shuffle. Input columns of these
+    three names are replaced, all others pass through, and an empty table gives no rows.
     """
     prediction = _prediction(docs.sparkSession, model)
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score", "rejected")})

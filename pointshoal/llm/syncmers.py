@@ -26,7 +26,8 @@ def anchors(text: str | Column, k: int = K_WORDS, s: int = S_WORDS) -> Column:
     """A whole text's syncmers in order, each a bigint: its word position from 0 above 32 bits of its hash.
 
     Case and the amount of white space don't matter. In a text that is too short to have a syncmer, every word is an
-    anchor. A null or blank text has none.
+    anchor, so it can be alike only to another such text, and not to a longer one that contains it. A null or blank
+    text has none.
     """
     if not 1 <= s < k - 1:
         raise ValueError(f"Syncmers need 1 <= s < k - 1, not k = {k} and s = {s}.")
@@ -71,7 +72,8 @@ def compare_texts(df: DataFrame, text: str, others: Sequence[str], k: int = K_WO
     """Fingerprint text columns and compare the first with the others, row by row and without a shuffle.
 
     Adds ``<column>_fingerprint`` for each column, and ``near_<column>`` for each of the ``others``. Null texts are
-    empty, and equal texts have equal fingerprints and a likeness of 1.
+    empty, and equal texts have equal fingerprints and a likeness of 1. Input columns of the added names are replaced,
+    all others pass through, and an empty table gives no rows.
     """
     held = {name: private_name("anchors") for name in (text, *others)}
     df = df.withColumns({column: anchors(name, k, s) for name, column in held.items()})

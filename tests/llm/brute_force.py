@@ -76,6 +76,41 @@ def fewest_bins(lengths, capacity):
     return best[-1][0]
 
 
+def chained_hash(*parts):
+    """Spark's ``xxhash64`` of strings and bigints."""
+    value = 42
+    for part in parts:
+        data = part.encode() if isinstance(part, str) else part.to_bytes(8, "little", signed=True)
+        value = xxhash.xxh64_intdigest(data, value)
+    return value - (value >> 63 << 64)
+
+
+def closed_syncmers(words, k, s):
+    for start in range(len(words) - k + 1):
+        inner = [chained_hash(*words[start + offset : start + offset + s]) for offset in range(k - s + 1)]
+        if min(inner) in (inner[0], inner[-1]):
+            yield start
+
+
+def anchors(text):
+    """The position and the 32-bit hash of each anchor, for five words and inner runs of two."""
+    own = re.findall(r"\S+", text.lower(), re.ASCII)
+    found = {at: [chained_hash(*own[at + n : at + n + 2]) for n in (0, 2, 3)] for at in closed_syncmers(own, 5, 2)}
+    return [(at, chained_hash(*parts) >> 32 & 0xFFFFFFFF) for at, parts in (found or dict(enumerate(zip(own)))).items()]
+
+
+def fingerprint(text):
+    return " ".join(f"{at << 32 | bits:x}" for at, bits in anchors(text))
+
+
+def likeness(*texts):
+    ours, theirs = (
+        {bits for _, bits in own} | {(a, b, there - here) for (here, a), (there, b) in zip(own, own[1:])}
+        for own in map(anchors, texts)
+    )
+    return len(ours & theirs) / len(ours | theirs) if ours or theirs else 1.0
+
+
 def sha256(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
 

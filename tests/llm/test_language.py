@@ -97,3 +97,18 @@ def test_a_rare_language_survives_sampling_and_a_flood_of_copies(spark):
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     assert fit_language_model(frame(spark, [(1, "words", None), (2, "123", "en")], SCHEMA)) is None
     assert [row[-3:] for row in identify(spark, None, ["words", "123"])] == [("und", 0, False), ("und", 0, True)]
+
+
+def test_scores_equal_a_plain_reading_of_the_model(spark, model):
+    texts = [prose(n, size, language) for n, size in enumerate([1, 2, 9, 3_000]) for language in SYLLABLES]
+    for text, row in zip(texts, identify(spark, model, [f"1. {text.replace(' ', ', ')}!" for text in texts])):
+        letters, buckets = f" {text} ", []
+        for start in range(len(letters)):
+            value = 0
+            for letter in letters[start : start + subword_model.LONGEST_GRAM]:
+                value = (value + ord(letter)) * int(subword_model.MULTIPLIER) % 2**32
+                buckets.append(value >> 32 - subword_model.BUCKET_BITS)
+        scale = model.sharpness * min(len(letters) / subword_model.PASSAGE_CHARS, 1) ** model.growth
+        odds = np.exp(model.embeddings[buckets].mean(axis=0, dtype=float) @ model.weights * scale + model.log_priors)
+        best = odds[:-1].argmax()
+        assert (row.lang_pred, row.score) == (model.languages[best], pytest.approx(odds[best] / odds.sum(), abs=1e-4))

@@ -9,18 +9,19 @@ from pointshoal.llm import queries
 from pointshoal.llm.html_text import extract_main_text
 from pointshoal.llm.language import identify_languages
 from pointshoal.llm.licenses import scan_licenses
+from pointshoal.llm.packing import pack_pieces
 from pointshoal.llm.sharding import assign_shards
 from pointshoal.llm.syncmers import compare_texts
 from pointshoal.llm.warc import write_archives
 from pointshoal.plans.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.corpora import CLASHING_NAMES
-from tests.support import assert_rows, table_rows
+from tests.llm.corpora import CLASHING_NAMES, prose
+from tests.support import assert_rows, frame, table_rows
 
 
 def with_clashing_columns(spark, corpus, name):
     table = queries.read_corpus_table(spark, corpus, name)
-    return table.withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
+    return table.withColumns({name: F.lit("mine") for name in CLASHING_NAMES} | {"tags": F.expr("map('a', 1)")})
 
 
 def plan_of(df):
@@ -40,12 +41,16 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, corpus):
 
     assert all(any(map(str.isalpha, doc["text"])) for doc in identified)
     assert all(doc in identified for doc in raw if doc["lang"] and doc["n_chars"] > 100)
-    texts = zip((doc["doc_id"] for doc in identified), brute_force.dedup_lines(identified))
+    texts = [
+        (doc["doc_id"], text)
+        for doc, text in zip(identified, brute_force.dedup_lines(identified))
+        if text == doc["text"] or any(len(line.strip(" \t\v\f\r")) >= 10 for line in text.split("\n"))
+    ]
     assert_rows(tables[2].select("doc_id", "text", "n_chars"), [(doc_id, text, len(text)) for doc_id, text in texts])
     assert {doc["doc_id"] for doc in unique} == {first for *_, first in brute_force.near_duplicate_groups(cleaned)}
     items = table_rows(corpus, "benchmark")
     assert_rows(tables[4], [doc.values() for doc in unique if not brute_force.contamination(doc["text"], items)[0]])
-    assert len(clean) < len(unique) < len(cleaned)
+    assert len(clean) < len(unique) < len(cleaned) < len(identified)
     assert [row["doc_id"] for row in packed if row["piece"] == 0] == [doc["doc_id"] for doc in clean]
 
 
@@ -59,6 +64,14 @@ def test_written_sequences_hold_the_pieces_that_the_pipeline_reports(spark, odd_
     assert_rows(corpus_pipeline.run(spark, odd_corpus).select("doc_id", "ids_crc32"), pieces)
 
 
+def test_stubs_of_copies_go_and_short_clean_documents_stay(spark):
+    original = f"Title\n{prose(1, 80)}\n\n* * *\n{prose(2, 80)}"
+    texts = [original, original, f"Other\n{prose(2, 80).upper()}", "Title", None, f"{original}\n{prose(3, 5)}"]
+    docs = frame(spark, enumerate(texts), "doc_id long, text string")
+    expected = [(0, original), (3, "Title"), (4, None), (5, f"Title\n\n* * *\n{prose(3, 5)}")]
+    assert_rows(corpus_pipeline.remove_repeated_lines(spark, docs, ""), expected)
+
+
 def test_no_documents_give_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
@@ -81,6 +94,16 @@ def test_own_results_are_replaced_and_other_columns_pass_through(spark, odd_corp
     assert_rows([row[: len(rows.columns)] for row in twice.collect()], rows)
 
 
+@pytest.mark.parametrize("broadcast_rows", [1, 100_000], ids=["large plans", "small plans"])
+@pytest.mark.parametrize("operator", [lambda rows: assign_shards(rows, "lang", 3), pack_pieces])
+def test_dotted_map_and_same_named_columns_pass_through_shuffles(spark, odd_corpus, limits, operator, broadcast_rows):
+    limits(task_rows=5, broadcast_rows=broadcast_rows)
+    rows = with_clashing_columns(spark, odd_corpus, "documents").withColumn("length", F.lit(700))
+    twice = operator(operator(rows))
+    assert len(set(twice.columns)) == len(twice.columns) and twice.dtypes[: len(rows.columns)] == rows.dtypes
+    assert_rows([row[: len(rows.columns)] for row in twice.collect()], rows)
+
+
 def test_archives_ignore_other_columns(spark, odd_corpus, tmp_path):
     pages = with_clashing_columns(spark, odd_corpus, "pages")
     assert write_archives(pages, str(tmp_path)).count() == pages.count()

@@ -1,23 +1,9 @@
 import pytest
-import xxhash
 
 from pointshoal.llm.syncmers import aligned_passages, anchors, compare_texts
+from tests.llm import brute_force
 from tests.llm.corpora import prose
-from tests.support import frame
-
-
-def inner_hash(words):
-    value = 42
-    for word in words:
-        value = xxhash.xxh64_intdigest(word.encode(), value)
-    return value - (value >> 63 << 64)
-
-
-def closed_syncmers(words, k, s):
-    for start in range(len(words) - k + 1):
-        inner = [inner_hash(words[start + offset :][:s]) for offset in range(k - s + 1)]
-        if min(inner) in (inner[0], inner[-1]):
-            yield start
+from tests.support import assert_rows, frame
 
 
 def compare(spark, pairs):
@@ -30,7 +16,7 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
     texts = [prose(n, n) for n in (*range(15), 2_000)] + ["la " * 30]
     for text, found in frame(spark, zip(texts), "text string").select("text", anchors("text", k, s)).collect():
         words, positions = text.split(), [anchor >> 32 for anchor in found]
-        assert positions == (list(closed_syncmers(words, k, s)) or list(range(len(words))))
+        assert positions == (list(brute_force.closed_syncmers(words, k, s)) or list(range(len(words))))
         assert all(later - earlier <= k - s for earlier, later in zip(positions, positions[1:]))
 
 
@@ -51,6 +37,15 @@ def test_null_short_unspaced_and_very_long_texts(spark):
     assert 0 < short.near_b < 1 and 0.4 < unspaced.near_b < 0.6 and extended.near_b > 0.999
 
 
+def test_fingerprints_and_likeness_equal_plain_ones_and_a_text_without_syncmers_matches_no_longer_one(spark):
+    long = prose(0, 80)
+    pairs = [(" ".join(long.split()[:size]), other) for size in (0, 3, 5, 6, 40) for other in (long, prose(0, 4))]
+    rows = compare(spark, pairs)
+    expected = [(*map(brute_force.fingerprint, pair), brute_force.likeness(*pair)) for pair in pairs]
+    assert_rows([(row.a_fingerprint, row.b_fingerprint, row.near_b) for row in rows], expected)
+    assert rows[2].near_b == 0 < rows[3].near_b
+
+
 def test_a_passage_is_located_whatever_surrounds_it(spark):
     passage = prose("passage", 60)
     pair = (1, f"{prose(1, 100)} {passage} {prose(2, 50)}", f"{prose(3, 7)} {passage}")
