@@ -9,15 +9,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointshoal.jobs import clustering, ingest, runs, scoring
+from pointshoal.jobs import clustering, ingest, reduction, runs, scoring
 from pointshoal.jobs.refinement import refine_centers
 from pointshoal.operators import linkage
 from pointshoal.operators.density import density_clusters
+from pointshoal.operators.kmeans import kmeans
+from pointshoal.operators.maps import cluster_map
+from pointshoal.operators.metrics import center_costs
 from pointshoal.operators.points import finite_points
 from pointshoal.session import get_session
 from pointshoal.sources.models import load_model
 from pointshoal.sources.tables import save_table
-from pointshoal.sources.text import read_lines
+from pointshoal.sources.text import line_coords, read_lines
 from pointshoal.streaming.files import ingest_summary, start_file_ingest
 
 SHOWN_ROWS = 60
@@ -30,46 +33,65 @@ def representatives(
     n_reps: int = 5,
     k: int = 5,
     fraction: float = 0.002,
+    dims: int = 2,
     strict: bool = True,
 ) -> DataFrame:
     """Cluster a folder of point files by representatives, and report centroids and squared error."""
-    report = clustering.run_representative_clustering(spark, folder, output, n_reps, k, fraction, strict=strict)
+    report = clustering.run_representative_clustering(
+        spark, folder, output, n_reps, k, fraction, dims=dims, strict=strict
+    )
     return report.orderBy("cluster_id")
 
 
-def overcluster(spark: SparkSession, folder: str, output: str, k: int = 5, strict: bool = True) -> DataFrame:
+def overcluster(
+    spark: SparkSession, folder: str, output: str, k: int = 5, dims: int = 2, strict: bool = True
+) -> DataFrame:
     """Fit five times k centers to a folder of point files, and merge them down to k."""
-    report = clustering.run_overcluster_merge(spark, folder, output, k, strict=strict)
+    report = clustering.run_overcluster_merge(spark, folder, output, k, dims=dims, strict=strict)
     return report.where("stage = 'merged'").orderBy("cluster_id")
 
 
 def cost_curve(
-    spark: SparkSession, folder: str, output: str, max_k: int = 10, fraction: float = 0.01, strict: bool = True
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    max_k: int = 10,
+    fraction: float = 0.01,
+    dims: int = 2,
+    strict: bool = True,
 ) -> DataFrame:
     """Report the k-means cost of a sample of point files for each k from 2 on."""
-    centers = clustering.run_cost_curve(spark, folder, output, range(2, max_k + 1), fraction, strict=strict)
+    centers = clustering.run_cost_curve(spark, folder, output, range(2, max_k + 1), fraction, dims=dims, strict=strict)
     return centers.select("k", "cost").distinct().orderBy("k")
 
 
-def compare(spark: SparkSession, folder: str, output: str, max_k: int = 10, strict: bool = True) -> DataFrame:
+def compare(
+    spark: SparkSession, folder: str, output: str, max_k: int = 10, dims: int = 2, strict: bool = True
+) -> DataFrame:
     """Choose k for a folder of point files, run both clustering methods, and label the points by the better one."""
-    report = clustering.run_comparison(spark, folder, output, max_k, strict=strict)
+    report = clustering.run_comparison(spark, folder, output, max_k, dims=dims, strict=strict)
     return report.where("is_best").orderBy("cluster_id")
 
 
-def validate(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def project(spark: SparkSession, folder: str, output: str, dims: int = 16, strict: bool = True) -> DataFrame:
+    """Turn files of an id and many coordinates into point files, along the two main axes."""
+    return reduction.run_projection(spark, folder, output, dims, strict=strict)
+
+
+def validate(spark: SparkSession, folder: str, output: str, dims: int = 2) -> DataFrame:
     """Tell for every point file whether a strict read would pass."""
-    return save_table(ingest.validate_files(read_lines(spark, folder, numbered=True)), output).orderBy("passes")
+    return save_table(ingest.validate_files(read_lines(spark, folder, numbered=True), dims), output).orderBy("passes")
 
 
-def quarantine(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def quarantine(spark: SparkSession, folder: str, output: str, dims: int = 2) -> DataFrame:
     """Split point files into clean files and a table of bad lines."""
-    return ingest.split_bad_lines(read_lines(spark, folder, numbered=True), f"{output}/files", f"{output}/quarantine")
+    lines = read_lines(spark, folder, numbered=True)
+    return ingest.split_bad_lines(lines, f"{output}/files", f"{output}/quarantine", dims)
 
 
-def load(spark: SparkSession, folder: str, table: str, load_id: int = 0) -> DataFrame:
+def load(spark: SparkSession, folder: str, table: str, load_id: int = 0, dims: int = 2) -> DataFrame:
     """Load point files into a typed table with consecutive point ids."""
-    return ingest.load_points(read_lines(spark, folder, numbered=True), table, load_id)
+    return ingest.load_points(read_lines(spark, folder, numbered=True), table, load_id, dims)
 
 
 def watch(spark: SparkSession, folder: str, output: str, every: str = "") -> DataFrame:
@@ -78,9 +100,10 @@ def watch(spark: SparkSession, folder: str, output: str, every: str = "") -> Dat
     return ingest_summary(spark, output)
 
 
-def score(spark: SparkSession, folder: str, model: str, output: str, strict: bool = True) -> DataFrame:
+def score(spark: SparkSession, folder: str, model: str, output: str, dims: int = 2, strict: bool = True) -> DataFrame:
     """Label point files with a saved model, and write them by cluster."""
-    return scoring.score_files(spark, folder, load_model(spark, model), output, strict=strict)
+    saved = load_model(spark, model, line_coords(dims))
+    return scoring.score_files(spark, folder, saved, output, dims=dims, strict=strict)
 
 
 def run_queue(spark: SparkSession, requests: str, folder: str, output: str) -> DataFrame:
@@ -95,6 +118,27 @@ def refine(spark: SparkSession, table: str, model: str, output: str, iterations:
     return history.where(history.round_no == iterations)
 
 
+def codebook(spark: SparkSession, table: str, output: str, k: int = 65_536, iterations: int = 10) -> DataFrame:
+    """Fit very many k-means centers to a Parquet point table, and save them with their sizes and errors."""
+    points = finite_points(spark.read.parquet(table))
+    return save_table(center_costs(points, kmeans(points, [k], max_iter=iterations).drop("model", "k")), output)
+
+
+def merge_model(
+    spark: SparkSession, model: str, table: str, output: str, k: int = 5, skip_zero: bool = True
+) -> DataFrame:
+    """Merge a saved model down to k centers, and carry along the labels of a Parquet point table."""
+    labeled = finite_points(spark.read.parquet(table))
+    labels = reduction.run_model_merge(load_model(spark, model), labeled, k, output, skip_zero=skip_zero)
+    return labels.groupBy("cluster_id", "center_x", "center_y", "total_sse").count().orderBy("cluster_id")
+
+
+def draw_map(spark: SparkSession, table: str, output: str, max_zoom: int = 10) -> DataFrame:
+    """Sum up a labeled Parquet point table in a zoomable grid, with each cell's size, leading cluster and purity."""
+    cells = cluster_map(finite_points(spark.read.parquet(table)), max_zoom)
+    return save_table(cells, output).orderBy("zoom", "cell_x", "cell_y")
+
+
 def single_linkage(spark: SparkSession, table: str, output: str, k: int = 5) -> DataFrame:
     """Label a Parquet point table by exact single linkage, and report the cluster sizes."""
     labels = linkage.single_linkage(finite_points(spark.read.parquet(table)), k)
@@ -114,8 +158,12 @@ COMMANDS = (
     compare,
     single_linkage,
     density,
+    codebook,
     refine,
+    merge_model,
+    draw_map,
     run_queue,
+    project,
     validate,
     quarantine,
     load,

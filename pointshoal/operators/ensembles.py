@@ -15,8 +15,9 @@ from pointshoal.kernels.neighbors import NeighborIndex
 from pointshoal.operators.metrics import center_costs
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.plans.groups import union_all
+from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize
-from pointshoal.plans.sizing import collect_small
+from pointshoal.plans.sizing import collect_small, pin
 from pointshoal.plans.tasks import Columns, coordinates, per_chunk, values
 
 LABELS_TYPE = "array<struct<model: long, cluster_id: long>>"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pointshoal.functions.geometry import XY, prefixed
-from pointshoal.operators import agreement, metrics, silhouette
+from pointshoal.operators import agreement, maps, metrics, silhouette
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.summaries import weighted_summary
 from pointshoal.plans.numbering import with_row_number
@@ -151,3 +151,25 @@ def approx_weighted_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 5,000 weighted points on which k-means costs are almost those of the whole table."""
     summary = materialize(weighted_summary(read_finite(spark, data_dir, "points"), 5000))
     return with_row_number(summary, XY, "summary_id").select("summary_id", *XY, "weight")
+
+
+def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labeled points in grids of up to 1,024 cells a side, with each cell's size, leading cluster and purity."""
+    return maps.cluster_map(read_finite(spark, data_dir, "labeled_points"))
+
+
+CLUSTER_MAP_SQL = f"""
+WITH frame AS (
+    SELECT min(x) AS min_x, min(y) AS min_y, coalesce(nullif(greatest(max(x) - min(x), max(y) - min(y)), 0), 1) AS side
+    FROM {finite("labeled_points")}
+), counts AS (
+    SELECT zoom::INT AS zoom, min_x, min_y, side / 2 ** zoom AS cell_size, cluster_id AS label,
+           least(floor((x - min_x) / cell_size), 2 ** zoom - 1)::INT AS cell_x,
+           least(floor((y - min_y) / cell_size), 2 ** zoom - 1)::INT AS cell_y, count(*) AS members
+    FROM {finite("labeled_points")}, frame, range(11) AS zooms(zoom) GROUP BY ALL
+)
+SELECT zoom, cell_x, cell_y, sum(members)::BIGINT AS n, count(label) AS n_clusters,
+       first(label ORDER BY members DESC, label) FILTER (label IS NOT NULL) AS cluster_id,
+       max(members) FILTER (label IS NOT NULL) / sum(members) AS purity, min_x, min_y, cell_size
+FROM counts GROUP BY ALL
+"""

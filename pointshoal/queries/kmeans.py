@@ -18,6 +18,7 @@ from pointshoal.sources.models import load_model, save_model
 from pointshoal.sources.tables import read_finite
 
 KS = range(2, 11)
+POINTS_PER_CODE = 16
 CENTER = prefixed("center", XY)
 
 
@@ -43,6 +44,13 @@ def kmeans_random_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnsRenamed(CENTER | {"iterations": "rounds"})
 
 
+def kmeans_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress the point table to one weighted center for every 16 points: a model that grows with the table."""
+    points = read_finite(spark, data_dir, "points")
+    model = fitting.kmeans(points, [points.count() // POINTS_PER_CODE + 1], start="digest", seed=42, max_iter=3)
+    return score_models(points, model).select("cluster_id", *XY, "n", "sse", "cost").withColumnsRenamed(CENTER)
+
+
 def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model of 25 centers, and label every point with the model as loaded back."""
     points, path = read_finite(spark, data_dir, "points").select("point_id", *XY), scratch_path(spark, "kmeans_model")

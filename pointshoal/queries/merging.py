@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY, prefixed
 from pointshoal.jobs.clustering import run_overcluster_merge
+from pointshoal.jobs.reduction import run_model_merge
 from pointshoal.operators import merging, neighbors, relabeling
 from pointshoal.operators.metrics import center_costs
 from pointshoal.operators.overclustering import overcluster_and_merge
@@ -99,6 +100,19 @@ def agglomerate(spark: SparkSession, data_dir: str) -> DataFrame:
     return relabeled.select("point_id", "old_cluster_id", "cluster_id", "center_x", "center_y")
 
 
+def merge_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the saved centers down to five, skipping pairs on one spot, and carry the labeled points along."""
+    centers, labeled = (read_finite(spark, data_dir, name) for name in ("centers", "labeled_points"))
+    labels = run_model_merge(centers, labeled, 5, scratch_path(spark, "merged_model"))
+    carried = ("old_cluster_id", "cluster_id", "center_x", "center_y")
+    return labels.select("point_id", *carried, "nearest_id", "sq_dist", "total_sse")
+
+
+def median_linkage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole midpoint merge tree of the point table, in which every point starts as a center of its own."""
+    return merging.merge_history(read_finite(spark, data_dir, "points").withColumnRenamed("point_id", "cluster_id"))
+
+
 def agglomerate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every set's saved centers down to five, and score the set's points against them."""
     merged = merging.merge_centers(read_finite(spark, data_dir, "set_centers"), 5, by=SET)

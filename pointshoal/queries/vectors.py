@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointshoal.jobs.reduction import run_projection
 from pointshoal.operators import points as preparation
 from pointshoal.operators.approximate_nearest import approximate_nearest_join
 from pointshoal.operators.approximate_tree import approximate_spanning_tree
@@ -15,7 +16,9 @@ from pointshoal.operators.metrics import cluster_centroids, vector_cluster_repor
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.overclustering import overcluster_and_merge
 from pointshoal.operators.representative_clustering import RepresentativeSettings, representative_clustering
+from pointshoal.plans.scratch import scratch_path
 from pointshoal.sources.tables import read_table
+from pointshoal.sources.text import write_vector_lines
 
 DIMS = 16
 EMBEDDING_DIMS = 64
@@ -67,6 +70,13 @@ FROM entries GROUP BY label, dim
 """
 
 
+def project_vector_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From text files of the vectors to point files along their two main axes; bad lines are dropped."""
+    folder = scratch_path(spark, "vector_files")
+    write_vector_lines(read_table(spark, data_dir, "feature_vectors"), "vector_id", "features", folder)
+    return run_projection(spark, folder, scratch_path(spark, "projection"), DIMS, strict=False)
+
+
 def vector_single_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact single linkage of all vectors into five clusters."""
     return _per_vector(single_linkage(_read_vectors(spark, data_dir), 5, COORDS), "cluster_id")

@@ -48,3 +48,21 @@ def test_loading_and_table_jobs(spark, run, tmp_path):
     assert sorted(row[1] for row in run("single-linkage @points @linked --k 2")) == ["2", "48"]
     assert run("refine @points @centers @refined --iterations 2")[0][:3] == ["2", "1", "50"]
     assert run("run-queue @requests @in @runs")[0][:2] == ["1", "done"]
+
+
+def test_files_of_many_coordinates_are_clustered_directly_or_after_a_projection(run, tmp_path):
+    (tmp_path / "wide").mkdir()
+    (tmp_path / "wide" / "a.txt").write_text("".join(f"{n},{n % 2 * 900},{n % 3},{n % 5}\n" for n in range(40)))
+    assert [row[1] for row in run("representatives @wide @shapes --dims 4 --k 2 --fraction 1")] == ["20", "20"]
+    assert [row[2] for row in run("score @wide @shapes/model @scored --dims 4")] == ["20", "20"]
+    assert sorted(row[3] for row in run("overcluster @wide @centers --dims 4 --k 2")) == ["0.0", "900.0"]
+    assert len(run("project @wide @flat --dims 3")) == 40
+    assert [row[1] for row in run("representatives @flat/points @plane --k 2 --fraction 1")] == ["20", "20"]
+
+
+def test_fit_merge_and_map_a_model(spark, run, tmp_path):
+    labeled = points_frame(spark, odd_places(50)).selectExpr("*", "point_id % 9 AS cluster_id")
+    labeled.write.parquet(str(tmp_path / "points"))
+    assert len(run("codebook @points @model --k 9 --iterations 2")) == 9
+    assert sum(int(row[-1]) for row in run("merge-model @model @points @merged --k 3")) == 50
+    assert run("draw-map @merged/labels @map --max-zoom 2")[0][:5] == ["0", "0", "0", "50", "3"]

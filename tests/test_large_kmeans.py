@@ -8,9 +8,10 @@ from pointshoal.jobs.refinement import refine_centers
 from pointshoal.operators import tiled_lloyd
 from pointshoal.operators.kmeans import kmeans
 from pointshoal.operators.start_tables import spread_table
+from pointshoal.queries.kmeans import kmeans_codebook
 from tests import brute_force
 from tests.odd_tables import odd_places
-from tests.support import assert_rows, points_frame, shuffle_meter
+from tests.support import assert_rows, load, points_frame, shuffle_meter
 
 RNG = np.random.default_rng(5)
 # Eighths add up exactly in any order, so that ties stay ties.
@@ -70,3 +71,10 @@ def test_a_tiled_spread_start_finds_remote_groups_whatever_the_layout(spark, mon
     centers = np.array([(row.x, row.y) for row in first])
     assert sorted(first) == sorted(again) and len(np.unique(centers, axis=0)) == 100
     assert brute_force.nearest(at, centers)[1].sum() < 2.5 * brute_force.good_cost(at, 100, trials=1)
+
+
+def test_codebook(spark, data_dir):
+    ids, at, _ = load(data_dir, "points")
+    centers = brute_force.lloyd(at, brute_force.digest_start(ids, at, len(at) // 16 + 1), 3, 1e-4)
+    n, sse = brute_force.costs(at, centers)
+    assert_rows(kmeans_codebook(spark, data_dir), [(*row, sse.sum()) for row in zip(range(len(n)), *centers.T, n, sse)])

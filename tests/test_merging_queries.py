@@ -78,3 +78,20 @@ def test_level_costs(spark, data_dir):
         disagree = (as_arrays(alive)[0][found] != [survivor[label] for label in start]).sum()
         expected.append((level, history[-1][2] if history else None, sq_dist.sum(), disagree))
     assert_rows(merging.merge_level_costs(spark, data_dir), expected)
+
+
+def test_saved_model_job(spark, data_dir):
+    labeled, (ids, centers, _) = load(data_dir, "labeled_points"), load(data_dir, "centers", "cluster_id")
+    alive, survivor, _ = brute_force.merge(ids, centers, 5, skip_zero=True)
+    found, sq_dist = brute_force.nearest(labeled.at, as_arrays(alive)[1])
+    expected = [
+        (key, old, survivor.get(old, old), *alive.get(survivor.get(old), (None, None)), *nearest, sq_dist.sum())
+        for key, old, *nearest in zip(labeled.ids, labeled.column("cluster_id"), as_arrays(alive)[0][found], sq_dist)
+    ]
+    assert_rows(merging.merge_saved_model_job(spark, data_dir), expected)
+
+
+def test_median_linkage_of_all_points(spark, data_dir):
+    ids, at, _ = load(data_dir, "points")
+    expected = [(step, *merge) for step, merge in enumerate(brute_force.merge_thousands(ids, at, 1)[2], start=1)]
+    assert_rows(merging.median_linkage_history(spark, data_dir), expected)
