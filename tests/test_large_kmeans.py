@@ -32,9 +32,8 @@ def test_a_model_beyond_the_limit_equals_the_shared_one(spark, limits, start, id
     assert_rows(fitted, expected)
 
 
-def test_rounds_in_five_dimensions_cut_new_tiles_when_one_is_crowded_and_stop_at_rest(spark, limits, monkeypatch):
+def test_rounds_in_five_dimensions_stop_at_rest(spark, limits):
     limits(task_rows=16 * 20, broadcast_rows=10)
-    monkeypatch.setattr(tiled_lloyd._Layout, "is_crowded", lambda *_: True)
     expected, coords = RNG.normal(size=(20, 5)) * 50, list("abcde")
     at = expected[RNG.integers(18, size=300)] + RNG.normal(size=(300, 5))
     points, start, count = points_frame(spark, at, coords), as_centers(spark, expected, coords), 0
@@ -73,6 +72,19 @@ def test_a_tiled_spread_start_finds_remote_groups_whatever_the_layout(spark, mon
     assert brute_force.nearest(at, centers)[1].sum() < 2.5 * brute_force.good_cost(at, 100, trials=1)
 
 
+def test_tiles_that_centers_crowd_into_are_cut_anew_after_a_tiled_spread_start(spark, monkeypatch):
+    layouts, make_layout = [], tiled_lloyd._Layout
+    monkeypatch.setattr("pointshoal.operators.kmeans.MAX_SHARED_K", 10)
+    monkeypatch.setattr(tiled_lloyd, "TILE_SLACK", 1)
+    monkeypatch.setattr(tiled_lloyd, "group_rows", lambda *_: 8)
+    monkeypatch.setattr(tiled_lloyd, "_Layout", lambda *given: layouts.append(make_layout(*given)) or layouts[-1])
+    points = points_frame(spark, PLACES)
+    start = np.array([row[1:] for row in sorted(spread_table(points, 64, XY, 1).collect())])
+    expected = sorted(map(tuple, brute_force.lloyd(PLACES, start, 2)))
+    assert_rows(kmeans(points, [64], max_iter=2).select(*XY), expected)
+    assert len(layouts) == 2
+
+
 def test_codebook(spark, data_dir):
     ids, at, _ = load(data_dir, "points")
     centers = brute_force.lloyd(at, brute_force.digest_start(ids, at, len(at) // 16 + 1), 3, 1e-4)

@@ -118,7 +118,7 @@ def test_strict_validation_fails_on_a_bad_value(spark, bad):
         lambda points: sample_points(points, 0),
         lambda points: single_linkage(points, 0),
         lambda points: kmeans(points, [0]),
-        lambda points: kmeans(points, [10**6]),
+        lambda points: kmeans(points, [2], max_iter=0),
         lambda points: kmeans(points, [2], start="best"),
         lambda points: merging.merge_centers(points, 0),
         lambda points: representatives.scattered_points(points, 0),
@@ -129,3 +129,7 @@ def test_strict_validation_fails_on_a_bad_value(spark, bad):
 def test_senseless_arguments_are_refused(spark, call):
     with pytest.raises(ValueError):
         call(points_frame(spark, BOX))
+
+
+def test_a_million_centers_for_a_few_points_are_those_points(spark):
+    assert_rows(kmeans(points_frame(spark, BOX), [10**6]).select("x", "y"), {tuple(map(float, place)) for place in BOX})
