@@ -30,7 +30,12 @@ def plan_of(df):
 
 @pytest.mark.parametrize("corpus", ["stored_dir", "odd_corpus"], indirect=True)
 def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, corpus):
-    tables = [with_clashing_columns(spark, corpus, "documents")]
+    docs = with_clashing_columns(spark, corpus, "documents")
+    # Two copies that are spaced differently share no line, so only their words can link them.
+    spaced = F.array(*(F.replace("text", F.lit(" "), F.lit(" " * width)) for width in (2, 3)))
+    copies = docs.where("lang = 'en' AND n_chars > 500").orderBy("doc_id").limit(1).select("*", F.posexplode(spaced))
+    copies = copies.withColumns({"doc_id": F.col("pos") + 10**9, "text": F.col("col")}).drop("pos", "col")
+    tables = [docs.union(copies)]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], corpus)))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
