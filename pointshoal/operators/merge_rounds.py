@@ -35,8 +35,9 @@ TASK_ROWS_PER_CENTER = 8
 # A tile takes this share of a task's centers, and its halo reaches as far as this share of the smallest tile's length.
 TILE_SHARE = 0.25
 HALO_SHARE = 0.25
-# A halo that would overfill a task loses some of this many rings.
-HALO_RINGS = 16
+# A halo that would overfill a task loses outer rings, each of which reaches this much farther than the next.
+HALO_RINGS = 128
+RING_RATIO = 1.125
 # Tiles must agree on the inner part of a halo. The outer part absorbs the errors that come from not seeing farther.
 CHECKED_SHARE = 0.6
 ROUNDING_ALLOWANCE = 0.999
@@ -140,14 +141,15 @@ class MergeRounds:
         listed = per_chunk(homes, by, look_around, f"{homes.drop(*by).schema.toDDL()}, {NEARBY} array<int>")
         guests = lookup(directory.visits(listed, "_sq_halo"), boxes, keys, salt=False)
         guests = guests.select(*homes.columns, F.sqrt(squared_gap(coords, "low", "high")).alias("_gap"))
-        ring = F.coalesce(F.ceil(HALO_RINGS * F.col("_gap") / F.col("_halo")), F.lit(0))
+        ring = F.greatest(HALO_RINGS + F.ceil(F.log(RING_RATIO, F.col("_gap") / F.col("_halo"))), F.lit(0))
         members = materialize(homes.unionByName(guests, allowMissingColumns=True).withColumn("_ring", ring))
 
         load = F.sum("count").over(Window.partitionBy(*keys).orderBy("_ring"))
         loads = members.groupBy(*keys, "_ring").count().withColumn("_load", load)
         fitting = F.min(F.when(F.col("_load") > self.limit, F.col("_ring") - 1).otherwise(HALO_RINGS)).alias("_rings")
         kept = with_group_values(members, pin(loads.groupBy(*by).agg(fitting)), by).where("_ring <= _rings")
-        return kept.withColumn("_checked", F.col("_halo") * F.col("_rings") * (CHECKED_SHARE / HALO_RINGS))
+        halo_left = F.col("_halo") * RING_RATIO ** (F.col("_rings") - HALO_RINGS)
+        return kept.withColumn("_checked", CHECKED_SHARE * halo_left)
 
     def _with_first_on_spot(self, centers: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The centers and their distinct locations, both with the lowest id there as ``point_id``."""

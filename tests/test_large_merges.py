@@ -18,6 +18,7 @@ SHAPES = {
     "even": RNG.random((5000, 2)),
     "whole numbers": RNG.permutation(np.unique(RNG.integers(0, 150, size=(5000, 2)), axis=0)) * 1.0,
     "clumps": np.vstack([RNG.normal(size=(2000, 2)) * 9, RNG.normal(size=(2000, 2)) + 5, [[1e6, 1e6]]]),
+    "heavy tails": np.random.default_rng(3).standard_cauchy((3500, 2)),
     "one chain of ties": np.outer(np.arange(3001), [1.0, 0.0]),
 }
 
@@ -42,7 +43,7 @@ def test_one_round_by_regions_makes_the_next_merges_and_stops_at_a_conflict(spar
         expected = [(shape, b, step, a, *rest) for step, (a, b, *rest) in enumerate(history, 1)]
         assert_rows([row for row in made if row.g == shape], expected)
     # In the chain, each merge decides the next, so a tile cannot know where its own pairs begin.
-    assert min(counts["even"], counts["whole numbers"]) > 600 and counts["clumps"] > 100, counts
+    assert min(counts["even"], counts["whole numbers"]) > 600 and min(counts["clumps"], counts["heavy tails"]) > 100
     assert counts["one chain of ties"] == 0
 
 
