@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pointshoal.functions.geometry import XY
 from pointshoal.kernels.centers import sums_at
-from pointshoal.plans.sizing import collect_model
+from pointshoal.operators.nearest import nearest_join
+from pointshoal.plans.groups import union_all
+from pointshoal.plans.scratch import materialize_step
+from pointshoal.plans.sizing import broadcast_rows, collect_small
 from pointshoal.plans.tasks import coordinates, doubles, inline_rows, sum_over_chunks, values
 from pointshoal.sources.versions import Versions
 from pointshoal.streaming.feed import for_each_batch, unique_messages
@@ -21,9 +26,7 @@ from pointshoal.streaming.feed import for_each_batch, unique_messages
 # Where a center stood before a day, and the count and the coordinate sums of the messages that it took on that day.
 START = ("start_x", "start_y")
 TAKEN = ("taken", "taken_x", "taken_y")
-MODEL_SCHEMA = (
-    f"batch_id long, first_day date, day date, cluster_id long, {doubles(XY)}, weight long, {doubles(START + TAKEN)}"
-)
+DAY_SCHEMA = f"day date, cluster_id long, {doubles(XY)}, weight long, {doubles(START + TAKEN)}"
 
 
 @dataclass
@@ -47,14 +50,15 @@ def start_kmeans(feed: DataFrame, centers: DataFrame, output: str, every: str |
 
     A day's messages take the centers as they stood before that day, and a batch saves the model of each day that
     it changed. The job also logs the messages, in order to redo the later days should one turn up for an earlier
-    day. So neither batching nor order changes the outcome.
+    day. So neither batching nor order changes the outcome. The model may have any size: where its rows for all
+    changed days are too many to collect, it stays a table.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         log, models = (Versions(batch.sparkSession, f"{output}/{name}") for name in ("messages", "models"))
         log.save_batch(batch_id, batch.sortWithinPartitions("day"))
-        if batch_id not in models and (rows := _changed_days(centers, log, models, batch_id)):
-            models.save(batch_id, inline_rows(batch.sparkSession, rows, MODEL_SCHEMA).hint("rebalance"))
+        if batch_id not in models and (changed := _changed_days(centers, log, models, batch_id)) is not None:
+            models.save(batch_id, changed.hint("rebalance"))
 
     days = feed.select("message_id", F.col("arrived_at").cast("date").alias("day"), *XY)
     return for_each_batch(unique_messages(days), update, output, every)
@@ -71,20 +75,18 @@ def _last_day(saved: DataFrame) -> DataFrame:
     return saved.where(F.col("day") == saved.agg(F.max("day")).first()[0])
 
 
-def _changed_days(centers: DataFrame, log: Versions, models: Versions, batch_id: int) -> list[tuple]:
+def _changed_days(centers: DataFrame, log: Versions, models: Versions, batch_id: int) -> DataFrame | None:
     """Go on from the last model that still holds, with the messages logged since. Usually those are just the batch."""
     first_day = log.latest(up_to=batch_id).agg(F.min("day")).first()[0]
     if first_day is None or centers.isEmpty():
-        return []
+        return None
     base = _last_valid_batch(models, first_day)
-    day, messages, rows = _resume(centers, models.latest(up_to=base)), log.all(after=base), []
-    for (date,) in sorted(messages.select("day").distinct().collect()):
-        if date != day.date:
-            day = _Day(date, day.ids, *day.end(), np.zeros_like(day.taken))
-        day.taken += _taken(messages.where(F.col("day") == date), day.start)
-        positions, weights = day.end()
-        rows += [(batch_id, first_day, date, *row) for row in zip(day.ids, *positions, weights, *day.start, *day.taken)]
-    return rows
+    saved, messages = models.latest(up_to=base), log.all(after=base)
+    model = _begin_day(centers.withColumn("weight", F.lit(1)), None) if saved is None else _last_day(saved)
+    dates = sorted(date for (date,) in messages.select("day").distinct().collect())
+    rows = collect_small(model, broadcast_rows(messages.sparkSession) // len(dates))
+    days = _follow_in_tables(model, messages, dates) if rows is None else _follow_in_memory(rows, messages, dates)
+    return days.select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(first_day).alias("first_day"), "*")
 
 
 def _last_valid_batch(models: Versions, first_day: datetime.date) -> int:
@@ -103,15 +105,52 @@ def _last_valid_batch(models: Versions, first_day: datetime.date) -> int:
     return -1
 
 
-def _resume(centers: DataFrame, saved: DataFrame | None) -> _Day:
-    model = collect_model(centers.select("cluster_id", *XY) if saved is None else _last_day(saved))
+def _begin_day(model: DataFrame, date: datetime.date | None) -> DataFrame:
+    """The rows of ``DAY_SCHEMA`` for a day on which the centers have taken nothing yet."""
+    return model.select(
+        F.lit(date).cast("date").alias("day"),
+        F.col("cluster_id").cast("long"),
+        *XY,
+        F.col("weight").cast("long"),
+        *(F.col(name).alias(start) for name, start in zip(XY, START)),
+        *(F.lit(0.0).alias(name) for name in TAKEN),
+    )
+
+
+def _follow_in_tables(model: DataFrame, messages: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
+    """Each day is one nearest-neighbor join, whose sums per center are added to the stored model."""
+    resumed, days = model.select("day").first()[0], []
+    for date in dates:
+        begun = model.drop("batch_id", "first_day") if date == resumed else _begin_day(model, date)
+        model, _ = materialize_step(messages.sparkSession, partial(_take, begun, messages.where(F.col("day") == date)))
+        days.append(model)
+    return union_all(days)
+
+
+def _take(model: DataFrame, messages: DataFrame) -> DataFrame:
+    labeled = nearest_join(messages.select(*XY), model.select("cluster_id", *START).toDF("cluster_id", *XY))
+    sums = labeled.groupBy("cluster_id").agg(F.array(F.count(F.lit(1)), *map(F.sum, XY)).alias("_sums"))
+    more = [F.coalesce(F.col("_sums")[place], F.lit(0.0)) for place in range(len(TAKEN))]
+    grown = {name: F.col(name) + added for name, added in zip(TAKEN, more)}
+    model = model.join(sums, "cluster_id", "left").withColumns(grown | {"weight": more[0].cast("long") + model.weight})
+    totals = (F.expr("weight - taken") * F.col(start) + F.col(taken) for start, taken in zip(START, TAKEN[1:]))
+    moved = (F.when(F.col("taken") > 0, total / F.col("weight")) for total in totals)
+    return model.withColumns({name: F.coalesce(place, name) for name, place in zip(XY, moved)}).drop("_sums")
+
+
+def _follow_in_memory(model: pa.Table, messages: DataFrame, dates: Sequence[datetime.date]) -> DataFrame:
+    """Each day is one pass over its messages, without a shuffle."""
     model = model.sort_by("cluster_id")
-    ids = values(model, "cluster_id")
-    if saved is None:
-        return _Day(None, ids, coordinates(model, XY), np.ones(len(ids), np.int64), np.zeros((len(TAKEN), len(ids))))
-    taken = coordinates(model, TAKEN)
+    taken, rows = coordinates(model, TAKEN), []
     weights = values(model, "weight") - taken[0].astype(np.int64)
-    return _Day(model["day"][0].as_py(), ids, coordinates(model, START), weights, taken)
+    day = _Day(model["day"][0].as_py(), values(model, "cluster_id"), coordinates(model, START), weights, taken)
+    for date in dates:
+        if date != day.date:
+            day = _Day(date, day.ids, *day.end(), np.zeros_like(day.taken))
+        day.taken += _taken(messages.where(F.col("day") == date), day.start)
+        positions, weights = day.end()
+        rows += [(date, *row) for row in zip(day.ids, *positions, weights, *day.start, *day.taken)]
+    return inline_rows(messages.sparkSession, rows, DAY_SCHEMA)
 
 
 def _taken(messages: DataFrame, positions: np.ndarray) -> np.ndarray:

@@ -73,7 +73,15 @@ def test_following_centers_after_a_crash(spark, odd_dir, tmp_path, monkeypatch):
     assert_rows(kmeans.read_model(spark, centers, output), followed_centers(odd_dir))
 
 
-def test_following_centers_redo_only_what_a_late_batch_overtakes(spark, tmp_path):
+def test_following_more_centers_than_can_be_collected_after_a_crash(spark, odd_dir, tmp_path, monkeypatch, limits):
+    limits(task_rows=250_000, broadcast_rows=3)
+    test_following_centers_after_a_crash(spark, odd_dir, tmp_path, monkeypatch)
+
+
+# With a limit of three rows, a batch for one day is followed in memory and a batch for several in tables.
+@pytest.mark.parametrize("broadcast_rows", [100_000, 3])
+def test_following_centers_redo_only_what_a_late_batch_overtakes(spark, tmp_path, limits, broadcast_rows):
+    limits(task_rows=250_000, broadcast_rows=broadcast_rows)
     rng, inbox = random.Random(0), f"{tmp_path}/inbox"
     for batch, day in enumerate([0, 1, 3, 1, 4, 3, 2]):
         moment = DAY + datetime.timedelta(days=day)
