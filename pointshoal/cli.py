@@ -15,6 +15,8 @@ from pointshoal.operators import linkage
 from pointshoal.operators.density import density_clusters
 from pointshoal.operators.kmeans import kmeans
 from pointshoal.operators.maps import cluster_map
+from pointshoal.operators.merge_levels import score_tree
+from pointshoal.operators.merge_tree import merge_tree
 from pointshoal.operators.metrics import center_costs
 from pointshoal.operators.points import finite_points
 from pointshoal.session import get_session
@@ -133,6 +135,13 @@ def merge_model(
     return labels.groupBy("cluster_id", "center_x", "center_y", "total_sse").count().orderBy("cluster_id")
 
 
+def merge_levels(spark: SparkSession, model: str, table: str, output: str) -> DataFrame:
+    """Save a model's whole merge tree, and a Parquet point table's cost at every level, to see where to cut."""
+    tree = save_table(merge_tree(load_model(spark, model)), f"{output}/tree")
+    levels = score_tree(finite_points(spark.read.parquet(table)), tree)
+    return save_table(levels, f"{output}/levels").orderBy("n_centers")
+
+
 def draw_map(spark: SparkSession, table: str, output: str, max_zoom: int = 10) -> DataFrame:
     """Sum up a labeled Parquet point table in a zoomable grid, with each cell's size, leading cluster and purity."""
     cells = cluster_map(finite_points(spark.read.parquet(table)), max_zoom)
@@ -161,6 +170,7 @@ COMMANDS = (
     codebook,
     refine,
     merge_model,
+    merge_levels,
     draw_map,
     run_queue,
     project,

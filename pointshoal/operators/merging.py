@@ -7,7 +7,7 @@ one. A merge tree is therefore cut by count, never by distance.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointshoal.functions.geometry import XY, prefixed
-from pointshoal.kernels.arrays import squared_distances
-from pointshoal.kernels.centers import Merge, midpoint_merges
-from pointshoal.kernels.neighbors import NeighborIndex, scan_nearest
+from pointshoal.kernels.centers import midpoint_merges
 from pointshoal.operators.forests import link_to_roots, replace_by_parent
 from pointshoal.operators.merge_rounds import MERGE_SCHEMA, TASK_ROWS_PER_CENTER, MergeRounds, merge_table
 from pointshoal.operators.metrics import cluster_centroids
@@ -27,8 +25,8 @@ from pointshoal.plans.groups import SIZE, Groups, union_all
 from pointshoal.plans.joins import lookup, with_group_values
 from pointshoal.plans.numbering import with_number_in_group, with_row_number
 from pointshoal.plans.scratch import known_rows, materialize, materialize_step, release
-from pointshoal.plans.sizing import collect_model, pin, task_rows
-from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_chunk, per_group
+from pointshoal.plans.sizing import pin, task_rows
+from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_group
 
 ALL_STEPS = np.iinfo(np.int32).max
 # With more dimensions or smaller tasks than these, a halo of any use would be larger than its tile.
@@ -151,47 +149,6 @@ def agglomerate(
     return relabeled, left, mapping.where("from_id != to_id")
 
 
-def merge_level_costs(points: DataFrame, centers: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
-    """Score every level of a model's merge tree, ``n_centers`` down to 1, in one pass over the points.
-
-    ``cost`` sums the squared distances to the level's nearest center, and ``n_disagree`` counts the
-    points whose label, carried through the merges, is another center.
-    """
-    start = coordinates(collect_model(centers).sort_by("cluster_id"), coords)
-    merges = list(midpoint_merges(start))
-    distances = [None, *(float(np.sqrt(merge.sq_dist)) for merge in merges)]
-    levels = [(count, distance, 0.0, 0) for count, distance in zip(range(start.shape[1], 0, -1), distances)]
-    schema = "n_centers int, merge_distance double, cost double, n_disagree long"
-
-    def score_chunk(rows: pa.Table) -> Columns:
-        costs, disagreements = zip(*_level_scores(coordinates(rows, coords), start.copy(), merges))
-        counts = np.arange(len(costs), 0, -1)
-        return {"n_centers": counts, "merge_distance": distances, "cost": costs, "n_disagree": disagreements}
-
-    scores = inline_rows(points.sparkSession, levels, schema)
-    if levels:
-        scores = scores.union(per_chunk(points.select(*coords), [], score_chunk, schema))
-    totals = (F.sum(name).alias(name) for name in ("cost", "n_disagree"))
-    return scores.groupBy("n_centers", "merge_distance").agg(*totals)
-
-
-def _level_scores(points: np.ndarray, centers: np.ndarray, merges: list[Merge]) -> Iterable[tuple[float, int]]:
-    """A merge sends only the points of its two centers searching; the rest just compare with the midpoint."""
-    nearest, sq_dist = NeighborIndex(centers).nearest(points)
-    carried, alive = nearest.copy(), np.arange(centers.shape[1])
-    yield sq_dist.sum(), 0
-    for kept, absorbed, _, midpoint in merges:
-        centers[:, kept], alive = midpoint, alive[alive != absorbed]
-        carried[carried == absorbed] = kept
-        orphans = np.flatnonzero((nearest == kept) | (nearest == absorbed))
-        to_midpoint = squared_distances(points, midpoint)
-        closer = (to_midpoint < sq_dist) | ((to_midpoint == sq_dist) & (kept < nearest))
-        nearest[closer], sq_dist[closer] = kept, to_midpoint[closer]
-        found, sq_dist[orphans] = scan_nearest(points.take(orphans, axis=1), centers[:, alive])
-        nearest[orphans] = alive[found]
-        yield sq_dist.sum(), np.count_nonzero(nearest != carried)
-
-
 def _remaining(
     centers: DataFrame, made: DataFrame, coords: Sequence[str], by: Sequence[str], exhaustive: bool
 ) -> DataFrame:

@@ -33,12 +33,13 @@ def with_row_number(df: DataFrame, order: Sequence[str | Column], name: str) ->
 
 
 def with_running_total(df: DataFrame, order: Sequence[str | Column], weight: str, name: str) -> DataFrame:
-    """Add the sum of the integer column ``weight`` over all earlier rows. One sum per task's worth is collected."""
+    """Add the sum of the numeric column ``weight`` over all earlier rows. One sum per task's worth is collected."""
     stretch = F.expr(f"_number div {task_rows(df.sparkSession)}")
     numbered = with_row_number(df, order, "_number").withColumn("_stretch", stretch)
     sums = numbered.groupBy("_stretch").agg(F.sum(weight).alias("sum")).toArrow().sort_by("_stretch")
     columns = {"_stretch": sums["_stretch"], "_before": values(sums, "sum").cumsum() - values(sums, "sum")}
-    before = F.broadcast(inline_table(df.sparkSession, columns, "_stretch long, _before long"))
+    kind = df.select(F.sum(weight)).dtypes[0][1]
+    before = F.broadcast(inline_table(df.sparkSession, columns, f"_stretch long, _before {kind}"))
     total = F.col("_before") + F.sum(weight).over(Window.partitionBy("_stretch").orderBy("_number")) - F.col(weight)
     return numbered.join(before, "_stretch").select(*df.columns, total.alias(name))
 

@@ -44,10 +44,15 @@ def kmeans_random_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnsRenamed(CENTER | {"iterations": "rounds"})
 
 
+def fit_codebook(points: DataFrame) -> DataFrame:
+    """One center for every 16 points, after three rounds of k-means from a repeatable start."""
+    return fitting.kmeans(points, [points.count() // POINTS_PER_CODE + 1], start="digest", seed=42, max_iter=3)
+
+
 def kmeans_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress the point table to one weighted center for every 16 points: a model that grows with the table."""
     points = read_finite(spark, data_dir, "points")
-    model = fitting.kmeans(points, [points.count() // POINTS_PER_CODE + 1], start="digest", seed=42, max_iter=3)
+    model = fit_codebook(points)
     return score_models(points, model).select("cluster_id", *XY, "n", "sse", "cost").withColumnsRenamed(CENTER)
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import XY, prefixed
 from pointshoal.jobs.clustering import run_overcluster_merge
 from pointshoal.jobs.reduction import run_model_merge
-from pointshoal.operators import merging, neighbors, relabeling
+from pointshoal.operators import merge_levels, merging, neighbors, relabeling
 from pointshoal.operators.metrics import center_costs
 from pointshoal.operators.overclustering import overcluster_and_merge
 from pointshoal.plans.scratch import materialize, scratch_path
 from pointshoal.queries.files import export_point_files
+from pointshoal.queries.kmeans import fit_codebook
 from pointshoal.queries.sql_fragments import SQ_DIST, finite
 from pointshoal.sources.models import save_model
 from pointshoal.sources.tables import read_finite, read_table, save_table
@@ -123,7 +124,13 @@ def agglomerate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_level_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where to stop merging the saved centers: the cost and the label disagreements at every level."""
-    return merging.merge_level_costs(read_finite(spark, data_dir, "points"), read_finite(spark, data_dir, "centers"))
+    return merge_levels.merge_level_costs(*(read_finite(spark, data_dir, name) for name in ("points", "centers")))
+
+
+def codebook_level_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How small a codebook can get: the cost at every size, from one center for every 16 points down to one in all."""
+    points = read_finite(spark, data_dir, "points")
+    return merge_levels.merge_level_costs(points, fit_codebook(points))
 
 
 def relabel(spark: SparkSession, data_dir: str) -> DataFrame:
