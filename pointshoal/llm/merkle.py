@@ -12,7 +12,7 @@ used, and no text is shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from pointshoal.plans.groups import union_all
 from pointshoal.plans.joins import lookup, salt_hot_keys
 from pointshoal.plans.numbering import with_row_number
 from pointshoal.plans.scratch import materialize, materialize_measured, scratch_path, scratch_scope
+from pointshoal.plans.sizing import collect_small
 from pointshoal.plans.tasks import inline_rows
 from pointshoal.sources.tables import save_table
 
@@ -29,6 +30,8 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FANOUT = 16
 PROOF_TYPE = "array<struct<before: string, after: string>>"
 SUMMARY_SCHEMA = "root string, fields array<string>, fanout int, row_levels int, source_levels int"
+# Up to this many trees are named to the scan, so that it can skip the others.
+PUSHED_TREES = 256
 
 
 def leaf_hash(fields: Sequence[str] = FIELDS) -> Column:
@@ -69,11 +72,15 @@ class Manifest:
         """
         if fanout < 2:
             raise ValueError(f"A tree needs a fanout of at least 2, not {fanout}.")
-        spark = docs.sparkSession
+        return cls._of_leaves(docs.select("source", "doc_id", leaf_hash(fields).alias("hash")), path, fields, fanout)
+
+    @classmethod
+    def _of_leaves(cls, rows: DataFrame, path: str | None, fields: Sequence[str], fanout: int) -> Manifest:
+        spark = rows.sparkSession
         path = path or scratch_path(spark, "manifest")
         with scratch_scope(spark):
             # Inside a struct, a null equals a null. The serial number spreads the copies of a row over tasks.
-            hashed = docs.select(F.struct("source"), "doc_id", leaf_hash(fields), F.monotonically_increasing_id())
+            hashed = rows.select(F.struct("source"), "doc_id", "hash", F.monotonically_increasing_id())
             hashed = materialize(hashed.toDF("key", "doc_id", "hash", "serial"))
             numbered = with_row_number(hashed, ["key", F.asc_nulls_last("doc_id"), "hash", "serial"], "number")
             sources = numbered.groupBy("key").agg(F.min("number").alias("tree"), F.count(F.lit(1)).alias("width"))
@@ -107,12 +114,45 @@ class Manifest:
         """Every ``source`` with its ``n_rows`` and ``subroot``. Two versions of a data set differ where these do."""
         return self.source_levels[0].select("source", "n_rows", F.col("hash").alias("subroot"))
 
-    def proofs(self) -> DataFrame:
-        """``doc_id``, ``source``, ``leaf``, ``subroot`` and ``proof`` of every recorded row.
+    def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
+        """``doc_id``, ``source``, ``leaf``, ``subroot`` and ``proof`` of every row, or of those with a ``wanted`` id.
 
         A proof has, for each level up to the root, the joined hashes ``before`` and ``after`` the node in its run.
+        For wanted rows, only the runs on their paths are shuffled. A null ``doc_id`` there asks for the rows without
+        an id, and one that is unknown or repeated adds no row.
+        """
+        if wanted is None:
+            return self._with_proofs(self.row_levels[0])
+        keys, levels = _id_keys(wanted), []
+        path = _by_id(self.row_levels[0], keys, "left_semi").select("tree", F.col("index").alias("run"))
+        for level in self.row_levels:
+            path = materialize(path.withColumn("run", F.expr(f"run div {self.fanout}")).distinct())
+            runs = level.withColumn("run", F.expr(f"index div {self.fanout}"))
+            levels.append(lookup(runs, path, ["tree", "run"], "left_semi", salt=False).drop("run"))
+        return _by_id(materialize(replace(self, row_levels=levels).proofs()), keys, "left_semi")
+
+    def updated(self, docs: DataFrame, removed: DataFrame | None = None, path: str | None = None) -> Manifest:
+        """The manifest of the next version, in which ``docs`` replace all rows with their ids, or are new.
+
+        Rows with a ``doc_id`` of ``removed`` go, unless ``docs`` bring them back; null counts as an id. The result is
+        that of ``build`` on the whole version, but all other rows keep their stored hashes and need no texts.
+        """
+        fresh = materialize(docs.select("source", "doc_id", leaf_hash(self.fields).alias("hash")))
+        gone = fresh if removed is None else fresh.select("doc_id").union(removed.select("doc_id"))
+        kept = _by_id(self.row_levels[0].select(*fresh.columns), _id_keys(gone), "left_anti")
+        return self._of_leaves(kept.union(fresh), path, self.fields, self.fanout)
+
+    def changes_to(self, newer: Manifest) -> DataFrame:
+        """``doc_id``, ``source`` and ``leaf`` of the rows of which a newer version has ``gained`` more or fewer copies.
+
+        An edited row shows as its old leaf with -1 and its new one with 1. Only the sources whose subroots differ are
+        compared, and neither version's texts are needed.
         """
-        return self._with_proofs(self.row_levels[0])
+        if (self.fields, self.fanout) != (newer.fields, newer.fanout):
+            raise ValueError("Manifests can be compared only if they have the same fields and fanout.")
+        sides = (own._apart_from(other, sign) for own, other, sign in ((self, newer, -1), (newer, self, 1)))
+        rows = union_all(sides).groupBy("doc_id", "source", F.col("hash").alias("leaf"))
+        return rows.agg(F.sum("sign").alias("gained")).where("gained != 0")
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """The ``proofs``, each with the ``folded_root`` of the row that ``docs`` has in its place, and ``verified``.
@@ -133,6 +173,14 @@ class Manifest:
         found = docs.select("doc_id", "source", leaf_hash(self.fields).alias("leaf")).distinct()
         return found.join(self.row_levels[0].select(F.col("hash").alias("leaf")).distinct(), "leaf", "left_anti")
 
+    def _apart_from(self, other: Manifest, sign: int) -> DataFrame:
+        differing = self.source_levels[0].join(other.source_levels[0].select("hash"), "hash", "left_anti")
+        trees = materialize(differing.selectExpr("subtree AS tree"))
+        leaves = self.row_levels[0].withColumn("sign", F.lit(sign))
+        if (few := collect_small(trees, PUSHED_TREES)) is not None:
+            return leaves.where(F.col("tree").isin(few["tree"].to_pylist()))
+        return lookup(leaves, trees, ["tree"], "left_semi")
+
     def _with_proofs(self, leaves: DataFrame, *carried: str) -> DataFrame:
         at_root = self.source_levels[-1].select("tree", F.array().cast(PROOF_TYPE).alias("proof"))
         subroots = _hand_down(self.source_levels, at_root, self.fanout).selectExpr("subtree AS tree", "proof")
@@ -144,6 +192,14 @@ def _hash_of(*parts: str | Column) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def _id_keys(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select(F.struct("doc_id").alias("key")).distinct())
+
+
+def _by_id(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return lookup(rows.withColumn("key", F.struct("doc_id")), keys, ["key"], how).select(*rows.columns)
+
+
 def _left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     rows, table, keys = salt_hot_keys(rows, table, [key])
     return rows.join(table.hint("merge"), keys, "left").drop(*keys[1:])

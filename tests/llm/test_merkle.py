@@ -59,6 +59,34 @@ def test_changed_missing_and_added_rows_are_found(spark):
     assert not re.search("Python|Arrow|SinglePartition", checked._jdf.queryExecution().executedPlan().toString())
 
 
+@pytest.mark.parametrize("broadcast_rows", [100_000, 1])
+def test_next_version_its_changes_and_single_proofs(spark, limits, monkeypatch, broadcast_rows):
+    limits(task_rows=20, broadcast_rows=broadcast_rows)
+    monkeypatch.setattr("pointshoal.llm.merkle.PUSHED_TREES", min(broadcast_rows, 256))
+    old = documents({"hot": 50, None: 4, "same": 9, "ends": 1}) + [(None, "hot", None, None, None)] * 45
+    fresh = [(*old[0][:4], "edited"), (old[1][0], None, *old[1][2:]), old[2], *[(3000, "new", "en", 0, "")] * 2]
+    removed = [old[63][0], old[2][0], None, 4000]
+    new = [row for row in old if row[0] not in [*removed, *(own[0] for own in fresh)]] + fresh
+
+    first = Manifest.build(frame(spark, old, SCHEMA), fanout=5)
+    second = first.updated(frame(spark, fresh, SCHEMA), frame(spark, zip(removed), "doc_id long"))
+    assert second.root == brute_force.manifest([dict(zip(FIELDS, row)) for row in new], 5)[0]
+
+    gained = {row: new.count(row) - old.count(row) for row in old + new}
+    expected = [(*row[:2], brute_force.leaf(dict(zip(FIELDS, row))), n) for row, n in gained.items() if n]
+    assert_rows(first.changes_to(second), expected)
+    assert first.changes_to(first).isEmpty()
+
+    wanted = [old[7][0], old[7][0], old[52][0], old[63][0], None, 4000]
+    expected = [
+        (doc["doc_id"], subroot, str(proof))
+        for doc, subroot, proof in brute_force.manifest([dict(zip(FIELDS, row)) for row in old], 5)[1]
+        if doc["doc_id"] in wanted
+    ]
+    proved = first.proofs(frame(spark, zip(wanted), "doc_id int")).collect()
+    assert_rows([(row.doc_id, row.subroot, str(list(map(tuple, row.proof)))) for row in proved], expected)
+
+
 def test_a_tree_must_branch(spark):
     with pytest.raises(ValueError, match="fanout"):
         Manifest.build(frame(spark, [], SCHEMA), fanout=1)
