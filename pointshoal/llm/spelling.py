@@ -10,14 +10,20 @@ so no key is hot. Neighbors are counted from the totals of their pairs, and neve
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointshoal.llm.columns import ascii_lower, or_empty
+from pointshoal.functions.geometry import quoted
+from pointshoal.llm.columns import ascii_lower, or_empty, private_name
+from pointshoal.llm.tasks import per_value
 from pointshoal.llm.tries import BLOCK_WORDS, shared_paths
-from pointshoal.plans.joins import lookup
+from pointshoal.plans.joins import lookup, salt_hot_keys
 from pointshoal.plans.numbering import with_row_number
 from pointshoal.plans.scratch import materialize, materialize_measured, materialize_step
+from pointshoal.plans.sizing import fits_broadcast
 
 LETTERS = r"A-Za-zÀ-ÿ"
 MIN_LENGTH = 7
@@ -26,6 +32,8 @@ DOMINANCE = 10
 PAIR = ["prefix", "suffix"]
 # The kinds of cuts. Skipping any of several equal letters in a row leaves the same word, so only the first counts.
 SPLIT, SKIP, REPEATED_SKIP = range(3)
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
 
 def letter_runs(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str = LETTERS) -> DataFrame:
@@ -79,6 +87,46 @@ def group_variants(counts: DataFrame, dominance: float = DOMINANCE, block_words:
     )
 
 
+def respell(docs: DataFrame, variants: DataFrame, letters: str = LETTERS) -> DataFrame:
+    """The documents with every run of letters that is a ``word`` of the variants replaced by its ``root``.
+
+    A root is written in capitals, or with a first one, if the run was. All else stays: null and empty texts, repeated
+    rows and other columns. Of several roots for a word the first in code-point order counts, and a null one is ignored.
+    Every text meets only its own variants, so no task needs the vocabulary, and the copies of a text are salted.
+    """
+    key, fixes = private_name("text_hash"), private_name("fixes")
+    roots = variants.where("root != word").groupBy("word").agg(F.min("root").alias("root"))
+    roots, measured = materialize_measured(roots, shortest=F.min(F.length("word")))
+    # Two texts with one hash would only be offered variants that they don't have.
+    runs = letter_runs(docs.select(F.xxhash64("text").alias("doc_id"), "text"), measured["shortest"] or 1, letters)
+    found = materialize(lookup(runs, roots, ["word"]).distinct())
+    lists = found.groupBy(F.col("doc_id").alias(key)).agg(F.collect_list(F.array("word", "root")).alias(fixes))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    if fits_broadcast(found):
+        lists, on = F.broadcast(lists), [key]
+    else:
+        keyed, lists, on = salt_hot_keys(keyed, lists, [key])
+    run = re.compile(f"[{letters}]+")
+
+    def rewrite(row: dict | None) -> str | None:
+        if row is None:
+            return None
+        own = dict(row[fixes])
+        return run.sub(lambda match: _in_case_of(match[0], own.get(match[0].translate(LOWER))), row["text"])
+
+    affected = F.isnotnull(fixes) & F.isnotnull("text")
+    text = per_value(rewrite, F.when(affected, F.struct(F.make_valid_utf8("text").alias("text"), fixes)), "string")
+    return keyed.join(lists, on, "left").withColumn("text", F.coalesce(text, "text")).select(*map(quoted, docs.columns))
+
+
+def _in_case_of(run: str, root: str | None) -> str:
+    if root is None:
+        return run
+    if run == run.translate(UPPER) != run.translate(LOWER):
+        return root.translate(UPPER)
+    return root[:1].translate(UPPER) + root[1:] if run[0] in string.ascii_uppercase else root
+
+
 def _cuts(words: DataFrame, block_words: int) -> DataFrame:
     """The ``PAIR`` and ``kind`` of every cut whose prefix and suffix other words may have too."""
     forward = shared_paths(words, F.col("word"), block_words).toDF("word_id", "prefixes")

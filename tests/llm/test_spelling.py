@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pointshoal.llm.queries import read_corpus_table
-from pointshoal.llm.spelling import group_variants, spelling_variants
+from pointshoal.llm.spelling import group_variants, respell, spelling_variants
 from pointshoal.llm.tries import shared_paths
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_NAMES
@@ -58,6 +58,37 @@ def test_a_long_chain_very_long_words_and_odd_rows(spark):
     assert_rows(group_variants(frame(spark, rows, COUNTS)), brute_force.variants(counts))
 
 
+@pytest.mark.parametrize("broadcast_rows", [100_000, 1])
+def test_respelling_changes_whole_runs_and_nothing_else(spark, limits, broadcast_rows):
+    limits(task_rows=5, broadcast_rows=broadcast_rows)
+    roots = [("clustr", "cluster"), ("clustr", "clutter"), ("cluster", "cluster"), ("caé", "café"), ("odd", None)]
+    texts = {
+        "Clustr, CLUSTR_clustr9\n reclustr clustré caé odd": "Cluster, CLUSTER_cluster9\n reclustr clustré café odd",
+        "a clustr " * 50_000: "a cluster " * 50_000,
+        "a clean cluster": "a clean cluster",
+        "": "",
+        None: None,
+    }
+    rows = [*((n, *pair) for n, pair in enumerate(texts.items())), *[(None, "clustr", "cluster")] * 40]
+    extra = dict.fromkeys([*CLASHING_NAMES, "word", "root", "a.b"], F.create_map(F.lit(1), F.lit(2)))
+    docs = frame(spark, rows, "doc_id long, text string, wanted string").withColumns(extra)
+    result = respell(docs, frame(spark, roots, "word string, root string"))
+    assert result.dtypes == docs.dtypes
+    assert_rows(result.select("doc_id", "text"), [(doc_id, wanted) for doc_id, _, wanted in rows])
+
+
+def test_respelling_a_corpus_by_its_own_variants(spark, corpus):
+    docs = read_corpus_table(spark, corpus, "documents")
+    variants = spelling_variants(docs)
+    roots = dict(variants.select("word", "root").collect())
+
+    def runs(text):
+        return re.split("([a-z\xc0-\xff]+)", (text or "").translate(brute_force.LOWER))
+
+    expected = ["".join(roots.get(run, run) for run in runs(doc["text"])) for doc in table_rows(corpus, "documents")]
+    assert sorted("".join(runs(row.text)) for row in respell(docs, variants).collect()) == sorted(expected)
+
+
 def test_forms_must_be_more_frequent(spark):
     with pytest.raises(ValueError, match="dominance"):
         group_variants(frame(spark, [], COUNTS), dominance=1)
