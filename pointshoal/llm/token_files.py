@@ -36,6 +36,7 @@ FOOTER_BYTES = struct.calcsize(FOOTER)
 ENTRY = np.dtype([("doc_id", "<i8"), ("stop", "<i8"), ("crc32", "<u4"), ("has_id", "<u4")])
 FILE_FACTS = "file string, n_docs long, n_tokens long, n_bytes long, first_doc_id long, last_doc_id long"
 DOCUMENT_SCHEMA = "doc_id long, start long, n_tokens long, ids binary"
+SEQUENCE_SCHEMA = "sequence_id long, n_tokens long, ids binary"
 BLOCK_IDS = 2048
 # Four of the ids below this fit in a word.
 ESCAPE_FROM = (1 << 15) - 1
@@ -118,6 +119,47 @@ def read_token_files(selected: DataFrame, folder: str) -> DataFrame:
     return map_rows(selected.select("file", "start").repartitionByRange(tasks, "start"), read, DOCUMENT_SCHEMA)
 
 
+def read_sequences(spark: SparkSession, folder: str, length: int = 2048) -> DataFrame:
+    """All ids of a folder in their order, cut into training sequences of ``length``; only the last may be shorter.
+
+    Returns ``sequence_id`` from 0, ``n_tokens`` and ``ids``, and no rows for an empty index. A task takes the sequences
+    that begin in its file and completes the last from the first blocks of the next files, so no id is shuffled.
+    Checksums belong to documents, and only ``read_token_files`` tests them.
+    """
+    if length < 1:
+        raise ValueError(f"A sequence needs at least one id, not {length}.")
+    location, stride = arrow_location(spark, f"{folder}/files"), max(1, CHUNK_IDS // length) * length
+
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        files, root = FileSystem.from_uri(location)
+
+        def completed(ids: np.ndarray, next_files: list[str]) -> np.ndarray:
+            for name in next_files:
+                with files.open_input_file(f"{root}/{name}") as source:
+                    file = TokenFile(source)
+                    ids = np.append(ids, file.ids(0, min(length - len(ids), file.n_ids)))
+            return ids
+
+        for name, start, next_files in rows:
+            with files.open_input_file(f"{root}/{name}") as source:
+                file = TokenFile(source)
+                for first in range(-start % length, file.n_ids, stride):
+                    chunk = file.ids(first, min(first + stride, file.n_ids))
+                    for place in range(0, len(chunk), length):
+                        ids = chunk[place : place + length]
+                        ids = ids if len(ids) == length else completed(ids, next_files or [])
+                        yield (start + first + place) // length, len(ids), ids.tobytes()
+
+    index = read_token_index(spark, folder)
+    begun_within = index.where(f"start % {length} > 0").groupBy(F.expr(f"start div {length}").alias("last"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "file")))["file"]
+    owners = index.withColumn("last", F.expr(f"(start + n_tokens - 1) div {length}")).where(f"last * {length} >= start")
+    owners = owners.join(begun_within.agg(in_order.alias("next_files")), "last", "left")
+    tasks = min(max(1, index.count()), MAX_TASKS)
+    ordered = owners.select("file", "start", "next_files").repartitionByRange(tasks, "start")
+    return map_rows(ordered, read, SEQUENCE_SCHEMA)
+
+
 def write_file(sink: pa.NativeFile, documents: Iterable[Document], block_ids: int, escape_from: int) -> tuple:
     """Write at least one document, and return the ``FILE_FACTS`` after the name."""
     entries, offsets, waiting = [], [np.zeros(1, dtype=np.int64)], []

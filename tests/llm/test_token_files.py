@@ -11,7 +11,14 @@ from tokenizers import Tokenizer
 
 from pointshoal.llm import queries
 from pointshoal.llm.simple8b import BITS, COUNTS, decode_blocks, encode_blocks
-from pointshoal.llm.token_files import TokenFile, read_token_files, read_token_index, write_file, write_token_files
+from pointshoal.llm.token_files import (
+    TokenFile,
+    read_sequences,
+    read_token_files,
+    read_token_index,
+    write_file,
+    write_token_files,
+)
 from pointshoal.llm.tokens import default_tokenizer_path
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_NAMES, prose
@@ -107,3 +114,16 @@ def test_many_files_of_which_only_the_indexed_and_selected_are_read(spark, token
     assert_rows([(row.doc_id, tokenizer.decode(np.frombuffer(row.ids, "<u4").tolist())) for row in everything], rows)
     some = read_token_files(index.where("150 BETWEEN first_doc_id AND last_doc_id"), str(tmp_path)).collect()
     assert 150 in (row.doc_id for row in some) and len(some) < 40 and all(row in everything for row in some)
+
+
+@pytest.mark.parametrize("n_docs", [0, 60])
+def test_sequences_run_on_across_documents_and_files(spark, tokenizer, tmp_path, monkeypatch, n_docs):
+    monkeypatch.setattr("pointshoal.llm.token_files.CHUNK_IDS", 40)
+    texts = [prose(n, n * n % 47) if n % 9 else None for n in range(n_docs)]
+    docs = frame(spark, enumerate(texts), "doc_id long, text string")
+    write_token_files(docs, str(tmp_path), file_ids=50, block_ids=16)
+    ids = [own for text in texts for own in (*tokenizer.encode(text or "", add_special_tokens=False).ids, 0)]
+    for length in (1, 17, 400, 10**6):
+        parts = [np.array(ids[start : start + length], "<u4") for start in range(0, len(ids), length)]
+        expected = [(n, len(part), part.tobytes()) for n, part in enumerate(parts)]
+        assert_rows(read_sequences(spark, str(tmp_path), length), expected)
