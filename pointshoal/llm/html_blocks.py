@@ -31,12 +31,15 @@ CLOSED_BY = {"p": BLOCK_TAGS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt
 # Tags, roles, and words in classes and ids, by which pages mark their content and what surrounds it.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent cookie "
-    "cookies copyright disclaimer footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar trending".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+NOTICE_WORDS = frozenset(
+    "consent cookie cookies copyright disclaimer gdpr login modal newsletter notice popup signup subscribe".split()
 )
+PAGE_PART_WORDS = frozenset(
+    "aside banner breadcrumb breadcrumbs footer masthead menu nav navbar navigation pager pagination recommended "
+    "related share sharing sidebar social toolbar topbar trending".split()
+)
+FURNITURE_WORDS = ADVERT_WORDS | NOTICE_WORDS | PAGE_PART_WORDS
 VAGUE_WORDS = frozenset("alert widget".split())
 COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
 LAYOUT_WORDS = frozenset(
@@ -58,6 +61,9 @@ LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 MIN_CONTENT_SHARE = 0.25
 PROSE_WORDS = 20
+PROSE_LINK_DENSITY = 0.5
+# An element remembers this many of the marked ones around it; an article is looked for under fewer.
+MAX_MARKS = 4
 
 
 class Placement(IntEnum):
@@ -91,7 +97,10 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with what it inherits. ``content`` is 2 in an article and 1 under a weaker mark."""
+    """An open element, with what it inherits. ``content`` is 2 in an article and 1 under a weaker mark.
+
+    ``marks`` are the serial numbers of the elements around it, and its own, that look like furniture or comments.
+    """
 
     tag: str = ""
     block: str = ""
@@ -101,6 +110,8 @@ class _Element(NamedTuple):
     content: int = 0
     hint: Hint = Hint.NONE
     name: str = ""
+    serial: int = 0
+    marks: tuple[int, ...] = ()
 
 
 class _Text(NamedTuple):
@@ -112,9 +123,10 @@ class _Text(NamedTuple):
 
 def text_blocks(html: str) -> list[tuple]:
     """The visible text between block boundaries in page order, as ``BLOCK``. Broken markup is read leniently."""
-    parser = _BlockParser()
-    parser.feed(LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
-    parser.close()
+    html = LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff"))
+    parser = _parsed(html, ())
+    if wrappers := _wrappers(parser.blocks, parser.certain):
+        parser = _parsed(html, wrappers)
     level = _content_level(parser.blocks)
     return with_namesakes(
         [
@@ -151,6 +163,7 @@ def name_hint(name: str) -> Hint:
     for token in STATE_CLASS.sub("", name).split():
         words = _name_words(token)
         plain = not words - FURNITURE_WORDS - VAGUE_WORDS - COMMENT_WORDS - LAYOUT_WORDS
+        plain |= len(words) == 2 and words <= ADVERT_WORDS | CONTENT_WORDS
         if words & COMMENT_WORDS:
             hints.append(Hint.COMMENTS if plain or not token.startswith("#") else Hint.VAGUE)
         elif words & FURNITURE_WORDS or words & VAGUE_WORDS:
@@ -162,6 +175,36 @@ def _name_words(name: str) -> set[str]:
     return {word.lower() for word in NAME_WORD.findall(name)}
 
 
+def _parsed(html: str, wrappers: tuple[int, ...]) -> _BlockParser:
+    parser = _BlockParser(wrappers)
+    parser.feed(html)
+    parser.close()
+    return parser
+
+
+def _wrappers(blocks: list[_Text], certain: set[int]) -> tuple[int, ...]:
+    """The marked elements around the article, on a page that shows no sign of one outside such elements.
+
+    They hold a heading with prose after it, and either a headline, marked content or furniture of their own.
+    """
+    prose, headed, articles, framing = Counter(), set(), [], set()
+    for text, words, link_density, element in blocks:
+        marks, heading = element.marks, element.block in HEADING_TAGS
+        framing.add(marks[:-1])
+        if link_density >= PROSE_LINK_DENSITY:
+            continue
+        if not marks and (heading or element.content or words >= PROSE_WORDS):
+            return ()
+        prose[marks] += words
+        if element.content or element.block == "h1":
+            framing.add(marks)
+        if heading and not COMMENTS_HEADING.fullmatch(text.rstrip(": ")):
+            headed.add(marks)
+        elif marks in headed and words >= PROSE_WORDS and len(marks) < MAX_MARKS and certain.isdisjoint(marks):
+            articles.append(marks)
+    return max((marks for marks in articles if marks in framing), key=prose.get, default=())
+
+
 def _content_level(blocks: list[_Text]) -> int:
     """The strongest mark that covers the headline or much of the prose; teasers are marked as articles too."""
     candidates = [block for block in blocks if not block.element.furniture and block.element.hint <= Hint.VAGUE]
@@ -182,8 +225,10 @@ def _placement(element: _Element, level: int) -> Placement:
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: tuple[int, ...]):
         HTMLParser.__init__(self)
+        # The serial numbers of the elements whose marks are ignored, and of those that cannot be wrappers.
+        self.wrappers, self.certain, self.serial = wrappers, set(), 0
         self.blocks: list[_Text] = []
         self.open, self.open_tags = [_Element()], Counter()
         self.pieces, self.linked_chars, self.after_break, self.seen_headline = [], 0, False, False
@@ -204,7 +249,11 @@ class _BlockParser(HTMLParser):
             self.after_break = True
         if tag not in VOID_TAGS:
             self._unmark_wrappers(tag)
-            self.open.append(_child(self.open[-1], tag, dict(attrs)))
+            self.serial += 1
+            element, certain = _child(self.open[-1], tag, dict(attrs), self.serial, self.serial in self.wrappers)
+            if certain:
+                self.certain.add(self.serial)
+            self.open.append(element)
             self.open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -213,11 +262,14 @@ class _BlockParser(HTMLParser):
         while self.open_tags[tag]:
             if self.open[-1].tag in BLOCK_TAGS:
                 self._end_block()
-            closed = self.open.pop().tag
-            self.open_tags[closed] -= 1
+            closed = self.open.pop()
+            self.open_tags[closed.tag] -= 1
             if self.comments_under and len(self.open) < self.comments_under[1]:
                 self.comments_under = None
-            if closed == tag:
+            if closed.tag == tag:
+                # Only a form, or furniture whose end tag was forgotten, can enclose the rest of the page.
+                if tag in FURNITURE_TAGS and tag != "form" or tag == "header":
+                    self.certain.add(closed.serial)
                 break
 
     def handle_data(self, data):
@@ -262,15 +314,17 @@ class _BlockParser(HTMLParser):
 
     def _unmark_wrappers(self, tag: str) -> None:
         """What encloses the main element or the article's headline is a wrapper, whatever it calls itself."""
-        headline = tag == "h1" and not self.seen_headline and (self.open_tags["article"] or self.open_tags["form"])
+        around = self.open_tags
+        headline = tag == "h1" and not self.seen_headline and (around["article"] or around["form"] > around["header"])
         if headline or tag == "main" and not self.seen_headline:
             self.seen_headline = bool(headline)
             marked = self.open[-1].furniture or self.open[-1].hint
             if marked and not any(self.open_tags[name] for name in FURNITURE_TAGS - {"form"}):
-                self.open = [element._replace(furniture=False, hint=Hint.NONE, name="") for element in self.open]
+                self.open = [own._replace(furniture=False, hint=Hint.NONE, name="", marks=()) for own in self.open]
 
 
-def _child(parent: _Element, tag: str, attrs: dict) -> _Element:
+def _child(parent: _Element, tag: str, attrs: dict, serial: int, wrapper: bool) -> tuple[_Element, bool]:
+    """An element, and whether its role or name is so plainly that of furniture that no wrapper would have it."""
     name, words, hint, hidden = "", frozenset(), Hint.NONE, False
     if attrs and tag not in ("html", "body"):
         hidden = "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style") or ""))
@@ -282,19 +336,28 @@ def _child(parent: _Element, tag: str, attrs: dict) -> _Element:
     page_header = not parent.content and not named_content
     if page_header and "header" in words:
         hint = max(hint, Hint.FURNITURE)
+    role = attrs.get("role") in FURNITURE_ROLES
+    furniture = tag in BLOCK_TAGS and (tag in FURNITURE_TAGS or tag == "header" and page_header or role)
+    if wrapper:
+        furniture, hint = False, Hint.NONE
+    marked = furniture or hint > Hint.VAGUE
+    certain = marked and (role or len(words) == 1 and not furniture or not words.isdisjoint(NOTICE_WORDS))
+    certain |= marked and not named_content and not words.isdisjoint(ADVERT_WORDS)
     content = 2 if tag == "article" else int(tag == "main" or tag in BLOCK_TAGS and named_content and not hint)
     if hint < parent.hint:
         hint, name = parent.hint, parent.name
     if hint == Hint.NONE or content and hint == Hint.VAGUE:
         hint, name = Hint.NONE, ""
-    furniture = tag in FURNITURE_TAGS or tag == "header" and page_header or attrs.get("role") in FURNITURE_ROLES
-    return _Element(
+    element = _Element(
         tag,
         tag if tag in BLOCK_TAGS else parent.block,
         parent.unread or hidden or tag in UNREAD_TAGS,
         parent.link or tag == "a" and "href" in attrs,
-        parent.furniture or furniture and tag in BLOCK_TAGS,
+        parent.furniture or furniture,
         max(parent.content, content),
         hint,
         name,
+        serial,
+        (*parent.marks, serial)[:MAX_MARKS] if marked else parent.marks,
     )
+    return element, certain
