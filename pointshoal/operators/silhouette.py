@@ -7,6 +7,7 @@ its cluster and ``b`` the smallest mean distance to another cluster's. It is 0 w
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +21,11 @@ from pointshoal.operators.ensembles import with_labels
 from pointshoal.operators.metrics import cluster_centroids, squared_errors
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.summaries import weighted_summary
+from pointshoal.plans.groups import union_all
 from pointshoal.plans.joins import with_overall
 from pointshoal.plans.pairs import cluster_pairs
-from pointshoal.plans.scratch import materialize
-from pointshoal.plans.sizing import collect_model, pin
+from pointshoal.plans.scratch import materialize, materialize_step
+from pointshoal.plans.sizing import collect_model, fits_broadcast, pin
 from pointshoal.plans.tasks import Columns, coordinates, per_chunk, values
 
 
@@ -47,8 +49,12 @@ def silhouette_by_cluster(labeled: DataFrame, coords: Sequence[str] = XY) -> Dat
 def model_silhouettes(points: DataFrame, models: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
     """Add to k-means models each center's point count ``n`` and the model's exact mean ``silhouette``.
 
-    One pass measures the clusters of all models, and a second scores every point against them.
+    One pass measures the clusters of all models, and a second scores every point against them. Models that are too
+    large to broadcast together are rated one after another, by joins.
     """
+    if not fits_broadcast(models):
+        each = (models.where(F.col("model") == number) for (number,) in models.select("model").distinct().collect())
+        return union_all(materialize_step(points.sparkSession, partial(_rated, points, own, coords))[0] for own in each)
     keys = ["model", "cluster_id"]
     labeled = with_labels(points.select(*coords), models, coords).select(*coords, F.inline("labels"))
     clusters = cluster_centroids(labeled, coords, keys).withColumnsRenamed(prefixed("_mean", coords))
@@ -61,9 +67,9 @@ def model_silhouettes(points: DataFrame, models: DataFrame, coords: Sequence[str
         totals = [_summed_scores(coordinates(chunk, coords), part, coords) for part in parts]
         return {"model": numbers, "total": totals, "count": np.full(len(numbers), len(chunk))}
 
-    partial = per_chunk(points.select(*coords), [], score_chunk, "model long, total double, count long")
+    sums = per_chunk(points.select(*coords), [], score_chunk, "model long, total double, count long")
     mean_score = (F.sum("total") / F.sum("count")).alias("silhouette")
-    scores = partial.groupBy("model").agg(mean_score, F.sum("count").alias("n_points"))
+    scores = sums.groupBy("model").agg(mean_score, F.sum("count").alias("n_points"))
     return measured.join(F.broadcast(scores), "model").select(*models.columns, "n", "silhouette", "n_points")
 
 
@@ -89,6 +95,14 @@ def approximate_silhouette(labeled: DataFrame, coords: Sequence[str] = XY, detai
     return cells.groupBy("cluster_id").agg(F.sum("weight").alias("n"), silhouette.alias("silhouette"))
 
 
+def _rated(points: DataFrame, model: DataFrame, coords: Sequence[str]) -> DataFrame:
+    clusters = silhouette_by_cluster(materialize(nearest_join(points.select(*coords), model, coords=coords)), coords)
+    silhouette, n_points = clusters.agg(F.max("overall"), F.sum("n")).first()
+    sized = model.join(clusters.select("cluster_id", "n"), "cluster_id", "left").fillna(0, ["n"])
+    totals = F.lit(silhouette).cast("double").alias("silhouette"), F.lit(n_points).cast("long").alias("n_points")
+    return sized.select(*model.columns, "n", *totals).where("n_points > 0")
+
+
 def _score(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
 

@@ -7,11 +7,12 @@ from pointshoal.functions.geometry import XY
 from pointshoal.jobs.refinement import refine_centers
 from pointshoal.operators import tiled_lloyd
 from pointshoal.operators.kmeans import kmeans
+from pointshoal.operators.silhouette import model_silhouettes
 from pointshoal.operators.start_tables import spread_table
 from pointshoal.queries.kmeans import kmeans_codebook
 from tests import brute_force
 from tests.odd_tables import odd_places
-from tests.support import assert_rows, load, points_frame, shuffle_meter
+from tests.support import assert_rows, frame, load, points_frame, shuffle_meter
 
 RNG = np.random.default_rng(5)
 # Eighths add up exactly in any order, so that ties stay ties.
@@ -90,3 +91,16 @@ def test_codebook(spark, data_dir):
     centers = brute_force.lloyd(at, brute_force.digest_start(ids, at, len(at) // 16 + 1), 3, 1e-4)
     n, sse = brute_force.costs(at, centers)
     assert_rows(kmeans_codebook(spark, data_dir), [(*row, sse.sum()) for row in zip(range(len(n)), *centers.T, n, sse)])
+
+
+def test_silhouettes_of_models_that_are_too_large_to_broadcast(spark, limits):
+    limits(task_rows=250_000, broadcast_rows=8)
+    rows, expected = [], []
+    for model, centers in enumerate([PLACES[600:603], np.vstack([PLACES[700:720], [[1e12, 0.0]]])]):
+        labels, _ = brute_force.nearest(PLACES, centers)
+        score = brute_force.silhouettes(PLACES, labels, power=2).mean()
+        for cluster_id, center in enumerate(centers.tolist()):
+            rows.append((model, cluster_id, *center))
+            expected.append((*rows[-1], (labels == cluster_id).sum(), score, len(PLACES)))
+    models = frame(spark, rows, "model int, cluster_id long, x double, y double")
+    assert_rows(model_silhouettes(points_frame(spark, PLACES), models), expected)
