@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointshoal.jobs import clustering, ingest, reduction, runs, scoring
 from pointshoal.jobs.refinement import refine_centers
 from pointshoal.operators import linkage
+from pointshoal.operators.dendrogram import linkage_history
 from pointshoal.operators.density import density_clusters
 from pointshoal.operators.kmeans import kmeans
 from pointshoal.operators.maps import cluster_map
@@ -154,6 +155,18 @@ def single_linkage(spark: SparkSession, table: str, output: str, k: int = 5) ->
     return save_table(labels, output).groupBy("cluster_id").count().orderBy("cluster_id")
 
 
+def dendrogram(spark: SparkSession, table: str, output: str) -> DataFrame:
+    """Save all single-linkage merges of a Parquet point table with their cluster sizes, and report the last."""
+    history = linkage_history(finite_points(spark.read.parquet(table)))
+    return save_table(history, output).orderBy("step", ascending=False)
+
+
+def cut(spark: SparkSession, table: str, history: str, output: str, k: int = 5, min_size: int = 1) -> DataFrame:
+    """Label a Parquet point table from its saved dendrogram, with no cluster under a size, and report the sizes."""
+    labels = linkage.cut_history(finite_points(spark.read.parquet(table)), spark.read.parquet(history), k, min_size)
+    return save_table(labels, output).groupBy("cluster_id").count().orderBy("cluster_id")
+
+
 def density(spark: SparkSession, table: str, output: str, radius: float = 3.0, min_points: int = 10) -> DataFrame:
     """Label a Parquet point table by density, with strays as noise, and report the cluster sizes."""
     labels = density_clusters(finite_points(spark.read.parquet(table)), radius, min_points)
@@ -166,6 +179,8 @@ COMMANDS = (
     cost_curve,
     compare,
     single_linkage,
+    dendrogram,
+    cut,
     density,
     codebook,
     refine,

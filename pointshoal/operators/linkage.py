@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
 from pointshoal.kernels.spanning import linkage_labels
-from pointshoal.operators.forests import EDGE_ORDER, LINK_SCHEMA, follow_links, link_to_roots, replace_by_parent
+from pointshoal.operators.candidate_edges import as_edges
+from pointshoal.operators.dendrogram import history_levels, linkage_history
+from pointshoal.operators.forests import (
+    EDGE_ORDER,
+    LINK_SCHEMA,
+    follow_links,
+    link_to_roots,
+    minimum_forest,
+    replace_by_parent,
+)
 from pointshoal.operators.spanning_tree import LinkedTree, linked_tree
 from pointshoal.plans.groups import Groups
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.numbering import top_rows
 from pointshoal.plans.scratch import materialize
-from pointshoal.plans.sizing import collect_model, pin, task_count
+from pointshoal.plans.sizing import broadcast_rows, collect_model, pin, task_count
 from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_group, values
 from pointshoal.plans.tiling import TASK, TILE, deal_out, default_tile_rows
 
@@ -77,8 +86,11 @@ def connected_points(
 def single_linkage_levels(points: DataFrame, max_k: int, coords: Sequence[str] = XY) -> DataFrame:
     """For each ``k`` from 2 to ``max_k``: every cluster's ``first_point_id`` and size ``n``, and their ``gap``.
 
-    The tree is cut once, into ``max_k`` clusters; putting the cut links back gives the coarser levels.
+    The tree is cut once, into ``max_k`` clusters; putting the cut links back gives the coarser levels. A result
+    that could be too large to collect is read from the whole ``linkage_history`` instead.
     """
+    if max_k * (max_k + 1) // 2 > broadcast_rows(points.sparkSession):
+        return history_levels(linkage_history(points, coords), max_k)
     tree = linked_tree(Groups(points), coords)
     cuts = pin(_longest_links(tree, max_k - 1))
     links = collect_model(cuts).sort_by([("_rank", "descending")]).to_pylist()
@@ -100,7 +112,26 @@ def cut_tree(tree: LinkedTree, k: int | DataFrame) -> DataFrame:
     cuts = _longest_links(tree, most - 1)
     if not isinstance(k, int) and by:
         cuts = lookup(cuts, k, by).where("_rank < k - 1")
-    members = _members(tree, _marking(pin(cuts), by))
+    return _numbered(_members(tree, _marking(pin(cuts), by)), by, most)
+
+
+def cut_history(points: DataFrame, history: DataFrame, k: int, min_size: int = 1) -> DataFrame:
+    """Label points as ``single_linkage`` does, from their stored ``linkage_history``, but let no strays be a cluster.
+
+    Only the last ``k - 1`` merges of two clusters with ``min_size`` points each are undone. Smaller groups stay with
+    the point to which they link, however far that is. There are fewer than ``k`` clusters if there are fewer such
+    merges, and a cluster has under ``min_size`` points only if it is the whole table.
+    """
+    if min(k, min_size) < 1:
+        raise ValueError(f"k and the least size must be at least 1, not {k} and {min_size}.")
+    splits = history.where(F.least("kept_size", "absorbed_size") >= min_size).select("step")
+    undone = pin(top_rows(splits, [], [F.desc("step")], k - 1, "_rank"))
+    pairs = lookup(history, undone, ["step"], "left_anti", salt=False).withColumn("sq_dist", F.col("distance") ** 2)
+    tree = LinkedTree.of(points, minimum_forest(as_edges(pairs)))
+    return _numbered(_members(tree, lambda links: links.withColumn("_cut", F.lit(False))), [], k)
+
+
+def _numbered(members: DataFrame, by: Sequence[str], most: int) -> DataFrame:
     numbered = pin(top_rows(_clusters(members, by), by, ["first_point_id"], most, "cluster_id"))
     return lookup(members, numbered, [*by, "root_id"]).select(*by, "point_id", "first_point_id", "cluster_id")
 

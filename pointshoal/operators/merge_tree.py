@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
 from pointshoal.operators.merging import merge_centers
+from pointshoal.plans.doubling import DOWNWARD, UPWARD, fold_along, jump_tables
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.numbering import with_number_in_group, with_running_total
 from pointshoal.plans.scratch import known_rows, materialize, materialize_step
 
-UPWARD, DOWNWARD = ("below", "above"), ("above", "below")
-
 
 def merge_tree(centers: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
     """Every cluster that exists while n centers are merged down to one: 2n - 1 stored rows, or none without centers.
@@ -32,13 +31,13 @@ def merge_tree(centers: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
 def _clusters(centers: DataFrame, coords: Sequence[str]) -> DataFrame:
     centers = materialize(centers.select(F.col("cluster_id").cast("long"), *coords, F.expr("1L AS n_leaves")))
     merges = materialize(merge_centers(centers, 1, coords).where("step IS NOT NULL"))
-    jumps = _jumps(merges.select("cluster_id", "kept_id").toDF(*UPWARD))
+    jumps = jump_tables(merges.select("cluster_id", "kept_id").toDF(*UPWARD))
 
-    sizes = _sum_along(centers.select("cluster_id", "n_leaves"), jumps, *UPWARD).toDF("cluster_id", "_absorbed")
+    sizes = fold_along(centers.selectExpr("cluster_id", "n_leaves AS _absorbed"), jumps, UPWARD, _absorbed=F.sum)
     counted = with_running_total(merges.join(sizes, "cluster_id"), ["kept_id", "step"], "_absorbed", "_overall")
     counted = with_number_in_group(materialize(counted), ["kept_id"], "_overall", "_earlier")
     merges = materialize(counted.withColumn("_kept", F.col("_earlier") + 1))
-    places = _sum_along(merges.select("cluster_id", "_kept"), jumps, *DOWNWARD).toDF("cluster_id", "first_leaf")
+    places = fold_along(merges.selectExpr("cluster_id", "_kept AS first_leaf"), jumps, DOWNWARD, first_leaf=F.sum)
 
     made = merges.withColumns({"cluster_id": F.col("kept_id"), "n_leaves": F.expr("_kept + _absorbed")})
     made = made.select(*centers.columns, F.col("step").alias("born"), "distance")
@@ -47,20 +46,3 @@ def _clusters(centers: DataFrame, coords: Sequence[str]) -> DataFrame:
     clusters = clusters.join(ends.toDF("cluster_id", "n_leaves", "died", "gap"), ["cluster_id", "n_leaves"], "left")
     clusters = clusters.fillna({"born": 0, "died": known_rows(centers), "first_leaf": 0})
     return clusters.select("cluster_id", *coords, "born", "died", "distance", "gap", "first_leaf", "n_leaves")
-
-
-def _jumps(links: DataFrame) -> list[DataFrame]:
-    """For 1, 2, 4 and so on links, the ids that have an id so far above them."""
-    jumps, jump = [], materialize(links)
-    while known_rows(jump):
-        jumps.append(jump)
-        jump = materialize(lookup(jump.toDF("below", "via"), jump.toDF("via", "above"), ["via"]).select(*UPWARD))
-    return jumps
-
-
-def _sum_along(amounts: DataFrame, jumps: Sequence[DataFrame], source: str, target: str) -> DataFrame:
-    """Add each id's amount to all ids above it, or to all below it."""
-    for jump in jumps:
-        sent = lookup(jump, amounts.toDF(source, "amount"), [source]).select(target, "amount")
-        amounts = materialize(sent.union(amounts).groupBy(target).agg(F.sum("amount").alias("amount")))
-    return amounts

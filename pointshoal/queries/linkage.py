@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointshoal.operators import linkage, neighbors, two_stage
+from pointshoal.operators.dendrogram import linkage_history
 from pointshoal.operators.density import density_clusters
 from pointshoal.operators.spanning_tree import spanning_tree
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.scratch import materialize
+from pointshoal.plans.scratch import known_rows, materialize
 from pointshoal.queries.sql_fragments import SQ_DIST, finite
 from pointshoal.sources.tables import read_finite
 
@@ -40,6 +43,18 @@ def single_linkage_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.single_linkage_levels(read_finite(spark, data_dir, "points"), max_k=10)
 
 
+def single_linkage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The point table's whole dendrogram: the two clusters that each step joins, their sizes and closest members."""
+    return linkage_history(read_finite(spark, data_dir, "points"))
+
+
+def single_linkage_min_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five single-linkage clusters of at least 1% of the points each, so that strays cannot use them up."""
+    points = read_finite(spark, data_dir, "points")
+    history = linkage_history(points)
+    return linkage.cut_history(points, history, DEFAULT_K, min_size=math.ceil((known_rows(history) + 1) / 100))
+
+
 def single_linkage_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters that steps of at most 1 connect, for when their number is unknown."""
     return linkage.single_linkage_by_distance(read_finite(spark, data_dir, "points"), max_step=1.0)

@@ -66,3 +66,10 @@ def test_fit_merge_and_map_a_model(spark, run, tmp_path):
     assert len(run("codebook @points @model --k 9 --iterations 2")) == 9
     assert sum(int(row[-1]) for row in run("merge-model @model @points @merged --k 3")) == 50
     assert run("draw-map @merged/labels @map --max-zoom 2")[0][:5] == ["0", "0", "0", "50", "3"]
+
+
+def test_a_saved_dendrogram_is_cut_with_and_without_a_least_size(spark, run, tmp_path):
+    points_frame(spark, [(x, 0) for x in (0, 1, 2, 10, 11, 12, 500)]).write.parquet(str(tmp_path / "points"))
+    assert run("dendrogram @points @history")[0] == ["6", "0", "6", "6", "1", "5", "6", "488.0"]
+    assert run("cut @points @history @plain --k 2") == [["0", "6"], ["1", "1"]]
+    assert run("cut @points @history @sizable --k 2 --min-size 2") == [["0", "3"], ["1", "4"]]

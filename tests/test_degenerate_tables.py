@@ -39,7 +39,7 @@ NO_ROWS_FOR_ONE_POINT = """
     approx_vector_nearest_labeled approx_vector_spanning_tree closest_pair cluster_gaps cluster_outliers cost_curve
     cost_curve_job merge_closest_history pairwise_distances quarantine_bad_lines representative_clustering_job
     representative_clustering_labels sample_points single_linkage_levels spanning_tree_edges
-    vector_representative_clustering choose_k_and_compare_job median_linkage_history
+    vector_representative_clustering choose_k_and_compare_job median_linkage_history single_linkage_history
 """.split()
 
 
