@@ -14,7 +14,7 @@ from pointshoal.operators.overclustering import overcluster_and_merge
 from pointshoal.plans.scratch import materialize, scratch_path
 from pointshoal.queries.files import export_point_files
 from pointshoal.queries.kmeans import fit_codebook
-from pointshoal.queries.sql_fragments import SQ_DIST, finite
+from pointshoal.queries.sql_fragments import SQ_DIST, assigned, finite, merged_centers
 from pointshoal.sources.models import save_model
 from pointshoal.sources.tables import read_finite, read_table, save_table
 
@@ -101,6 +101,15 @@ def agglomerate(spark: SparkSession, data_dir: str) -> DataFrame:
     return relabeled.select("point_id", "old_cluster_id", "cluster_id", "center_x", "center_y")
 
 
+AGGLOMERATE_SQL = f"""
+WITH labeled AS {finite("labeled_points", "cluster_id")},
+means AS (SELECT cluster_id, avg(x) AS x, avg(y) AS y FROM labeled GROUP BY cluster_id),
+carried AS (SELECT *, unnest(members) AS old_cluster_id FROM {merged_centers("means", 5)})
+SELECT point_id, old_cluster_id, c.cluster_id, c.x AS center_x, c.y AS center_y
+FROM labeled p JOIN carried c ON p.cluster_id = old_cluster_id
+"""
+
+
 def merge_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the saved centers down to five, skipping pairs on one spot, and carry the labeled points along."""
     centers, labeled = (read_finite(spark, data_dir, name) for name in ("centers", "labeled_points"))
@@ -109,6 +118,16 @@ def merge_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("point_id", *carried, "nearest_id", "sq_dist", "total_sse")
 
 
+MERGE_SAVED_MODEL_JOB_SQL = f"""
+WITH merged AS MATERIALIZED {merged_centers(finite("centers"), 5, skip_zero=True)},
+labeled AS (SELECT point_id, cluster_id AS old_cluster_id, x, y FROM {finite("labeled_points")}),
+carried AS (SELECT *, unnest(members) AS old_cluster_id FROM merged)
+SELECT point_id, old_cluster_id, coalesce(c.cluster_id, old_cluster_id) AS cluster_id, c.x AS center_x, c.y AS center_y,
+       scored.cluster_id AS nearest_id, sq_dist, sum(sq_dist) OVER () AS total_sse
+FROM {assigned("labeled", "merged")} scored LEFT JOIN carried c USING (old_cluster_id)
+"""
+
+
 def median_linkage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole midpoint merge tree of the point table, in which every point starts as a center of its own."""
     return merging.merge_history(read_finite(spark, data_dir, "points").withColumnRenamed("point_id", "cluster_id"))

@@ -39,3 +39,23 @@ def centroids(labeled: str) -> str:
            count(*) * (var_pop(x) + var_pop(y)) AS sse
     FROM {labeled} GROUP BY cluster_id
 )"""
+
+
+def merged_centers(centers: str, k: int, *, skip_zero: bool = False) -> str:
+    """The centers left by merging the closest two down to ``k``, each with the ids of its ``members``."""
+    return f"""(
+    WITH RECURSIVE levels AS (
+        SELECT count(*) OVER () AS n, cluster_id, x, y, [cluster_id] AS members FROM {centers}
+        UNION ALL
+        SELECT n - 1, if(cluster_id = best.absorbed_id, best.kept_id, cluster_id),
+               avg(x), avg(y), flatten(list(members))
+        FROM levels JOIN (
+            SELECT n, min({{'sq_dist': {SQ_DIST}, 'kept_id': p.cluster_id, 'absorbed_id': m.cluster_id}}) AS best
+            FROM levels p JOIN levels m USING (n)
+            WHERE n > {k} AND p.cluster_id < m.cluster_id AND ({SQ_DIST} > 0 OR NOT {skip_zero})
+            GROUP BY n
+        ) USING (n)
+        GROUP BY 1, 2
+    )
+    SELECT cluster_id, x, y, members FROM levels QUALIFY n = min(n) OVER ()
+)"""
