@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointshoal.functions.geometry import prefixed
 from pointshoal.jobs import clustering, ingest, reduction, runs, scoring
 from pointshoal.jobs.refinement import refine_centers
 from pointshoal.operators import linkage
@@ -22,7 +23,7 @@ from pointshoal.operators.metrics import center_costs
 from pointshoal.operators.points import finite_points
 from pointshoal.session import get_session
 from pointshoal.sources.models import load_model
-from pointshoal.sources.tables import save_table
+from pointshoal.sources.tables import read_point_table, save_table
 from pointshoal.sources.text import line_coords, read_lines
 from pointshoal.streaming.files import ingest_summary, start_file_ingest
 
@@ -97,10 +98,10 @@ def load(spark: SparkSession, folder: str, table: str, load_id: int = 0, dims: i
     return ingest.load_points(read_lines(spark, folder, numbered=True), table, load_id, dims)
 
 
-def watch(spark: SparkSession, folder: str, output: str, every: str = "") -> DataFrame:
+def watch(spark: SparkSession, folder: str, output: str, every: str = "", dims: int = 2) -> DataFrame:
     """Load the point files that are new since the last call, or keep doing so at an interval."""
-    start_file_ingest(spark, folder, output, every).awaitTermination()
-    return ingest_summary(spark, output)
+    start_file_ingest(spark, folder, output, every, dims=dims).awaitTermination()
+    return ingest_summary(spark, output, dims)
 
 
 def score(spark: SparkSession, folder: str, model: str, output: str, dims: int = 2, strict: bool = True) -> DataFrame:
@@ -117,29 +118,32 @@ def run_queue(spark: SparkSession, requests: str, folder: str, output: str) -> D
 
 def refine(spark: SparkSession, table: str, model: str, output: str, iterations: int = 20) -> DataFrame:
     """Improve saved centers on a Parquet point table, resuming where an earlier call stopped."""
-    history = refine_centers(finite_points(spark.read.parquet(table)), load_model(spark, model), output, iterations)
+    points, coords = read_point_table(spark, table)
+    history = refine_centers(points, load_model(spark, model, coords), output, iterations, coords=coords)
     return history.where(history.round_no == iterations)
 
 
 def codebook(spark: SparkSession, table: str, output: str, k: int = 65_536, iterations: int = 10) -> DataFrame:
     """Fit very many k-means centers to a Parquet point table, and save them with their sizes and errors."""
-    points = finite_points(spark.read.parquet(table))
-    return save_table(center_costs(points, kmeans(points, [k], max_iter=iterations).drop("model", "k")), output)
+    points, coords = read_point_table(spark, table)
+    centers = kmeans(points, [k], coords, max_iter=iterations).drop("model", "k")
+    return save_table(center_costs(points, centers, coords=coords), output)
 
 
 def merge_model(
     spark: SparkSession, model: str, table: str, output: str, k: int = 5, skip_zero: bool = True
 ) -> DataFrame:
     """Merge a saved model down to k centers, and carry along the labels of a Parquet point table."""
-    labeled = finite_points(spark.read.parquet(table))
-    labels = reduction.run_model_merge(load_model(spark, model), labeled, k, output, skip_zero=skip_zero)
-    return labels.groupBy("cluster_id", "center_x", "center_y", "total_sse").count().orderBy("cluster_id")
+    points, coords = read_point_table(spark, table)
+    labels = reduction.run_model_merge(load_model(spark, model, coords), points, k, output, coords, skip_zero=skip_zero)
+    return labels.groupBy("cluster_id", *prefixed("center", coords).values(), "total_sse").count().orderBy("cluster_id")
 
 
 def merge_levels(spark: SparkSession, model: str, table: str, output: str) -> DataFrame:
     """Save a model's whole merge tree, and a Parquet point table's cost at every level, to see where to cut."""
-    tree = save_table(merge_tree(load_model(spark, model)), f"{output}/tree")
-    levels = score_tree(finite_points(spark.read.parquet(table)), tree)
+    points, coords = read_point_table(spark, table)
+    tree = save_table(merge_tree(load_model(spark, model, coords), coords), f"{output}/tree")
+    levels = score_tree(points, tree, coords=coords)
     return save_table(levels, f"{output}/levels").orderBy("n_centers")
 
 
@@ -151,19 +155,21 @@ def draw_map(spark: SparkSession, table: str, output: str, max_zoom: int = 10) -
 
 def single_linkage(spark: SparkSession, table: str, output: str, k: int = 5) -> DataFrame:
     """Label a Parquet point table by exact single linkage, and report the cluster sizes."""
-    labels = linkage.single_linkage(finite_points(spark.read.parquet(table)), k)
+    points, coords = read_point_table(spark, table)
+    labels = linkage.single_linkage(points, k, coords)
     return save_table(labels, output).groupBy("cluster_id").count().orderBy("cluster_id")
 
 
 def dendrogram(spark: SparkSession, table: str, output: str) -> DataFrame:
     """Save all single-linkage merges of a Parquet point table with their cluster sizes, and report the last."""
-    history = linkage_history(finite_points(spark.read.parquet(table)))
+    history = linkage_history(*read_point_table(spark, table))
     return save_table(history, output).orderBy("step", ascending=False)
 
 
 def cut(spark: SparkSession, table: str, history: str, output: str, k: int = 5, min_size: int = 1) -> DataFrame:
     """Label a Parquet point table from its saved dendrogram, with no cluster under a size, and report the sizes."""
-    labels = linkage.cut_history(finite_points(spark.read.parquet(table)), spark.read.parquet(history), k, min_size)
+    points, _ = read_point_table(spark, table)
+    labels = linkage.cut_history(points, spark.read.parquet(history), k, min_size)
     return save_table(labels, output).groupBy("cluster_id").count().orderBy("cluster_id")
 
 

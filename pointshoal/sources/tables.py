@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pointshoal.operators.points import finite_points
+from pointshoal.functions.geometry import XY
+from pointshoal.operators.points import finite_points, vector_coords
 
 SCHEMAS = {
     "point_lines": "file_name string, line_no long, line_text string",
@@ -35,6 +38,16 @@ def read_finite(spark: SparkSession, data_dir: str, name: str, *required: str) -
     return rows.dropna(subset=required) if required else rows
 
 
+def read_point_table(spark: SparkSession, path: str) -> tuple[DataFrame, tuple[str, ...]]:
+    """A Parquet table's finite points, and the names of their coordinates: ``x`` and ``y``, or else ``v0`` onward."""
+    rows = spark.read.parquet(path)
+    names = set(rows.columns)
+    numbered = tuple(itertools.takewhile(lambda name: name in names, vector_coords(len(names))))
+    if not (coords := XY if names.issuperset(XY) else numbered):
+        raise ValueError(f"The table at {path} holds no points: it has neither x and y nor v0.")
+    return finite_points(rows, coords), coords
+
+
 def save_table(result: DataFrame, path: str) -> DataFrame:
     """Write a result to a path that must be new, and return it as read from there."""
     result.write.parquet(path)

@@ -7,24 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointshoal.functions.draws import quick_draw
-from pointshoal.functions.geometry import XY
-from pointshoal.sources.text import parse_lines, stream_lines, write_lines
+from pointshoal.plans.tasks import doubles
+from pointshoal.sources.text import line_coords, parse_lines, stream_lines, write_lines
 from pointshoal.streaming.feed import BYTES_PER_BATCH, append_to_tables, read_sink
 
-LOADED_SCHEMA = "file_name string, x double, y double, line_text string, reason string, table string"
+LOADED_SCHEMA = "file_name string, {coords}, line_text string, reason string, table string"
 
 
 def start_file_ingest(
-    spark: SparkSession, folder: str, output: str, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    every: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    *,
+    dims: int = 2,
 ) -> StreamingQuery:
     """Append each new file's points to the table ``points`` and its bad lines to ``quarantine``, exactly once.
 
-    The two are partitions of one sink, so a file is parsed once and reaches both in one commit.
+    The two are partitions of one sink, so a file is parsed once and reaches both in one commit. Every start and every
+    reader of an output must be given the same ``dims``.
     """
     valid = F.isnull("reason")
-    lines = parse_lines(stream_lines(spark, folder, bytes_per_batch)).select(
+    lines = parse_lines(stream_lines(spark, folder, bytes_per_batch), dims).select(
         "file_name",
-        *(F.when(valid, F.col(name)).alias(name) for name in XY),
+        *(F.when(valid, F.col(name)).alias(name) for name in line_coords(dims)),
         F.when(~valid, F.col("line_text")).alias("line_text"),
         "reason",
         F.when(valid, "points").otherwise("quarantine").alias("table"),
@@ -32,9 +39,9 @@ def start_file_ingest(
     return append_to_tables(lines, output, every)
 
 
-def read_loaded_points(spark: SparkSession, output: str) -> DataFrame:
+def read_loaded_points(spark: SparkSession, output: str, dims: int = 2) -> DataFrame:
     """The points that have been loaded, with their ``file_name``."""
-    return _loaded(spark, output).where("table = 'points'").select("file_name", *XY)
+    return _loaded(spark, output, dims).where("table = 'points'").select("file_name", *line_coords(dims))
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
@@ -50,13 +57,13 @@ def replay_files(lines: DataFrame, folder: str, output: str, deliveries: int = 2
         start_file_ingest(lines.sparkSession, folder, output).awaitTermination()
 
 
-def ingest_summary(spark: SparkSession, output: str) -> DataFrame:
+def ingest_summary(spark: SparkSession, output: str, dims: int = 2) -> DataFrame:
     """For each loaded file: ``n_points``, ``n_bad`` and the mean of its points."""
-    points, quarantine = read_loaded_points(spark, output), read_quarantine(spark, output)
+    points, quarantine = read_loaded_points(spark, output, dims), read_quarantine(spark, output)
     files = points.unionByName(quarantine, allowMissingColumns=True).groupBy("file_name")
-    means = (F.avg(name).alias(f"mean_{name}") for name in XY)
-    return files.agg(F.count("x").alias("n_points"), F.count("reason").alias("n_bad"), *means)
+    means = (F.avg(name).alias(f"mean_{name}") for name in line_coords(dims))
+    return files.agg(F.count_if(F.isnull("reason")).alias("n_points"), F.count("reason").alias("n_bad"), *means)
 
 
-def _loaded(spark: SparkSession, output: str) -> DataFrame:
-    return read_sink(spark, f"{output}/tables", LOADED_SCHEMA)
+def _loaded(spark: SparkSession, output: str, dims: int = 2) -> DataFrame:
+    return read_sink(spark, f"{output}/tables", LOADED_SCHEMA.format(coords=doubles(line_coords(dims))))

@@ -68,6 +68,28 @@ def test_fit_merge_and_map_a_model(spark, run, tmp_path):
     assert run("draw-map @merged/labels @map --max-zoom 2")[0][:5] == ["0", "0", "0", "50", "3"]
 
 
+def test_a_watched_folder_of_many_coordinates_loads_each_file_once(run, tmp_path):
+    (tmp_path / "wide").mkdir()
+    (tmp_path / "wide" / "a.txt").write_text("1,2,3\n3,4,5,more\n1,2\n")
+    first = ["a.txt", "2", "1", "2.0", "3.0", "4.0"]
+    assert run("watch @wide @watched --dims 3") == [first]
+    (tmp_path / "wide" / "b.txt").write_text("7,8,9\n7,8,nan\n")
+    assert sorted(run("watch @wide @watched --dims 3")) == [first, ["b.txt", "1", "1", "7.0", "8.0", "9.0"]]
+
+
+def test_table_jobs_use_all_coordinates_that_a_table_has(spark, run, tmp_path):
+    places = [(n % 3, n % 5, 900 * (n < 8)) for n in range(20)] + [(0, 0, float("nan"))]
+    labeled = points_frame(spark, places, ("v0", "v1", "v2")).selectExpr("*", "point_id % 4 AS cluster_id")
+    labeled.write.parquet(str(tmp_path / "points"))
+    assert run("single-linkage @points @linked --k 2") == [["0", "8"], ["1", "12"]]
+    assert len(run("codebook @points @model --k 4 --iterations 2")) == 4
+    assert sum(int(row[2]) for row in run("refine @points @model @refined --iterations 1")) == 20
+    assert sorted(row[3] for row in run("merge-model @model @points @merged --k 2")) == ["0.0", "900.0"]
+    assert len(run("merge-levels @model @points @levels")) == 4
+    with pytest.raises(ValueError, match="holds no points"):
+        run("single-linkage @linked @again")
+
+
 def test_a_saved_dendrogram_is_cut_with_and_without_a_least_size(spark, run, tmp_path):
     points_frame(spark, [(x, 0) for x in (0, 1, 2, 10, 11, 12, 500)]).write.parquet(str(tmp_path / "points"))
     assert run("dendrogram @points @history")[0] == ["6", "0", "6", "6", "1", "5", "6", "488.0"]
