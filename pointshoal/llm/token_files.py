@@ -24,9 +24,9 @@ from pointshoal.llm.columns import or_empty
 from pointshoal.llm.simple8b import WORD_TYPE, decode_blocks, encode_blocks
 from pointshoal.llm.tasks import arrow_location, map_rows, share
 from pointshoal.llm.tokens import ID_TYPE, Encoder, default_tokenizer_path
-from pointshoal.plans.numbering import with_running_total
-from pointshoal.plans.scratch import materialize, scratch_scope
-from pointshoal.plans.sizing import MAX_TASKS
+from pointshoal.plans.scratch import known_rows, materialize, scratch_scope
+from pointshoal.plans.sizing import MAX_TASKS, task_rows
+from pointshoal.plans.tasks import inline_table, values
 
 MAGIC = b"TOKS8B01"
 # The counts of words, ids and documents, the ids in a block, the lowest escaped id, and the magic bytes.
@@ -74,13 +74,15 @@ def write_token_files(
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         files, root = FileSystem.from_uri(location)
         documents = ((doc_id, np.append(encoder.value.encode(text), np.uint32(end_id))) for doc_id, text in rows)
-        for serial, first in enumerate(documents):
+        start = 0
+        for first in documents:
             name = f"{uuid.uuid4().hex}.s8b"
             files.create_dir(root)
             own = _one_file_of(itertools.chain([first], documents), file_ids)
             with files.open_output_stream(f"{root}/{name}", compression=None) as sink:
-                facts = write_file(sink, own, block_ids, escape_from)
-            yield name, *facts, TaskContext.get().partitionId(), serial
+                n_docs, n_tokens, *facts = write_file(sink, own, block_ids, escape_from)
+            yield name, n_docs, n_tokens, *facts, start, TaskContext.get().partitionId()
+            start += n_tokens
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")), F.spark_partition_id())
     texts = texts.toDF("doc_id", "text", "origin").withColumn("text_hash", F.xxhash64("text"))
@@ -88,9 +90,8 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     with scratch_scope(spark):
-        written = materialize(map_rows(ordered, write, f"{FILE_FACTS}, task int, serial int"))
-        index = with_running_total(written, ["task", "serial"], "n_tokens", "start")
-        index.drop("task", "serial").write.parquet(f"{folder}/index")
+        written = materialize(map_rows(ordered, write, f"{FILE_FACTS}, start long, task int"))
+        _index_of(written).write.parquet(f"{folder}/index")
     return read_token_index(spark, folder)
 
 
@@ -225,6 +226,16 @@ class TokenFile:
         return np.frombuffer(self._source.read_at(count * kind.itemsize, word * WORD_TYPE.itemsize), kind)
 
 
+def _index_of(written: DataFrame) -> DataFrame:
+    """Shift each file's ``start`` within its task by the ids of all earlier tasks. One sum per task is collected."""
+    spark = written.sparkSession
+    totals = written.groupBy("task").agg(F.sum("n_tokens").alias("n_tokens")).toArrow().sort_by("task")
+    sizes = values(totals, "n_tokens")
+    shifts = inline_table(spark, {"task": totals["task"], "shift": sizes.cumsum() - sizes}, "task int, shift long")
+    index = written.join(F.broadcast(shifts), "task").withColumn("start", F.col("start") + F.col("shift"))
+    return index.drop("task", "shift").coalesce(known_rows(written) // task_rows(spark) + 1)
+
+
 def _one_file_of(documents: Iterator[Document], file_ids: int) -> Iterator[Document]:
     for doc_id, ids in itertools.islice(documents, MAX_FILE_DOCS):
         yield doc_id, ids
