@@ -12,6 +12,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from pointshoal.llm.columns import or_empty
 from pointshoal.llm.simple8b import WORD_TYPE, decode_blocks, encode_blocks
 from pointshoal.llm.tasks import arrow_location, map_rows, share
 from pointshoal.llm.tokens import ID_TYPE, Encoder, default_tokenizer_path
+from pointshoal.plans.joins import lookup
+from pointshoal.plans.numbering import with_row_number, with_running_total
 from pointshoal.plans.scratch import known_rows, materialize, scratch_scope
 from pointshoal.plans.sizing import MAX_TASKS, task_rows
 from pointshoal.plans.tasks import inline_table, values
@@ -120,6 +123,28 @@ def read_token_files(selected: DataFrame, folder: str) -> DataFrame:
     return map_rows(selected.select("file", "start").repartitionByRange(tasks, "start"), read, DOCUMENT_SCHEMA)
 
 
+def read_documents(wanted: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``read_token_files`` that have a wanted ``doc_id``. Only the blocks that hold them are decoded.
+
+    A null id asks for the documents without one, and an id that is unknown or repeated adds no row. Other columns are
+    ignored. The wanted ids are sorted among the files' first and last ones, so none is held against every file.
+    """
+    location = arrow_location(wanted.sparkSession, f"{folder}/files")
+
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        files, root = FileSystem.from_uri(location)
+        for (name, file_start), requests in itertools.groupby(rows, lambda row: row[:2]):
+            with files.open_input_file(f"{root}/{name}") as source:
+                file = TokenFile(source)
+                for *_, doc_id in requests:
+                    for start, ids in file.find(doc_id):
+                        yield doc_id, file_start + start, len(ids), ids.tobytes()
+
+    requests = materialize(_requests(wanted, read_token_index(wanted.sparkSession, folder)))
+    ordered = requests.repartitionByRange("start", "doc_id").sortWithinPartitions("start", "doc_id")
+    return map_rows(ordered, read, DOCUMENT_SCHEMA)
+
+
 def read_sequences(spark: SparkSession, folder: str, length: int = 2048) -> DataFrame:
     """All ids of a folder in their order, cut into training sequences of ``length``; only the last may be shorter.
 
@@ -216,16 +241,44 @@ class TokenFile:
         for doc_id, stop, crc32, has_id in self._entries.tolist():
             if stop > chunk_start + len(chunk):
                 chunk_start, chunk = start, self.ids(start, min(max(stop, start + CHUNK_IDS), self.n_ids))
-            ids = chunk[start - chunk_start : stop - chunk_start]
-            if zlib.crc32(ids) != crc32:
-                raise ValueError(f"The token file is damaged between its ids {start} and {stop}.")
-            yield doc_id if has_id else None, ids
+            yield doc_id if has_id else None, _checked(chunk[start - chunk_start : stop - chunk_start], start, crc32)
+            start = stop
+
+    def find(self, doc_id: int | None) -> Iterator[tuple[int, np.ndarray]]:
+        """The start within the file and the checked token ids of each document with this id, by binary search."""
+        first, last = len(self._doc_ids), len(self._entries)
+        if doc_id is not None:
+            first, last = (self._doc_ids.searchsorted(doc_id, side) for side in ("left", "right"))
+        start = int(self._entries["stop"][first - 1]) if first else 0
+        for _, stop, crc32, _ in self._entries[first:last].tolist():
+            yield start, _checked(self.ids(start, stop), start, crc32)
             start = stop
 
+    @cached_property
+    def _doc_ids(self) -> np.ndarray:
+        return self._entries["doc_id"][self._entries["has_id"] > 0]
+
     def _read(self, kind: np.dtype, word: int, count: int) -> np.ndarray:
         return np.frombuffer(self._source.read_at(count * kind.itemsize, word * WORD_TYPE.itemsize), kind)
 
 
+def _checked(ids: np.ndarray, start: int, crc32: int) -> np.ndarray:
+    if zlib.crc32(ids) != crc32:
+        raise ValueError(f"The token file is damaged between its ids {start} and {start + len(ids)}.")
+    return ids
+
+
+def _requests(wanted: DataFrame, index: DataFrame) -> DataFrame:
+    """Each wanted ``doc_id`` with every ``file`` that has begun and not yet ended there, and that file's ``start``."""
+    bounds = index.selectExpr("stack(2, first_doc_id, 1L, 0L, last_doc_id, 0L, 1L) AS (doc_id, begins, ends)")
+    marks = materialize(bounds.union(wanted.selectExpr("bigint(doc_id)", "0L AS begins", "0L AS ends").distinct()))
+    order = [F.asc_nulls_last("doc_id"), F.desc("begins"), "ends"]
+    counted = with_running_total(with_running_total(marks, order, "begins", "begun"), order, "ends", "ended")
+    within = counted.where("begins + ends = 0 AND ended < begun")
+    numbers = materialize(within.selectExpr("doc_id", "explode(sequence(ended, begun - 1)) AS number"))
+    return lookup(numbers, with_row_number(index, ["start"], "number"), ["number"]).select("file", "start", "doc_id")
+
+
 def _index_of(written: DataFrame) -> DataFrame:
     """Shift each file's ``start`` within its task by the ids of all earlier tasks. One sum per task is collected."""
     spark = written.sparkSession

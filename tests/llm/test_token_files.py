@@ -13,6 +13,7 @@ from pointshoal.llm import queries
 from pointshoal.llm.simple8b import BITS, COUNTS, decode_blocks, encode_blocks
 from pointshoal.llm.token_files import (
     TokenFile,
+    read_documents,
     read_sequences,
     read_token_files,
     read_token_index,
@@ -116,6 +117,28 @@ def test_many_files_of_which_only_the_indexed_and_selected_are_read(spark, token
     assert 150 in (row.doc_id for row in some) and len(some) < 40 and all(row in everything for row in some)
 
 
+def test_one_document_is_found_without_reading_the_blocks_of_others():
+    # The first document is corrupted on purpose for this test.
+    ids = np.arange(64, dtype=np.uint32)
+    data = in_memory([(-5, ids), (0, ids[:3]), (0, ids[:4]), (None, ids[:2])])
+    file = TokenFile(pa.BufferReader(bytes([data[0] ^ 4]) + data[1:]))
+    found = {key: [(start, own.tolist()) for start, own in file.find(key)] for key in (0, None, 9)}
+    assert found == {0: [(64, [0, 1, 2]), (67, [0, 1, 2, 3])], None: [(71, [0, 1])], 9: []}
+    with pytest.raises(ValueError, match="damaged"):
+        list(file.find(-5))
+
+
+@pytest.mark.parametrize("copies", [0, 40])
+def test_wanted_documents_equal_a_filtered_full_read(spark, tmp_path, copies):
+    keys = [*range(0, 4 * copies, 2), *[7, None, 2**63 - 1] * copies]
+    docs = frame(spark, [(key, prose(n, n % 12)) for n, key in enumerate(keys)], "doc_id long, text string")
+    everything = read_token_files(write_token_files(docs, str(tmp_path), file_ids=60), str(tmp_path)).collect()
+    wanted = [None, -1, 0, 7, 7, 9, 30, 158, 2**63 - 2, 2**63 - 1]
+    asked = frame(spark, [(key, "mine") for key in wanted], "doc_id long, start string")
+    assert_rows(read_documents(asked, str(tmp_path)), [row for row in everything if row.doc_id in wanted])
+    assert read_documents(asked.limit(0), str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize("n_docs", [0, 60])
 def test_sequences_run_on_across_documents_and_files(spark, tokenizer, tmp_path, monkeypatch, n_docs):
     monkeypatch.setattr("pointshoal.llm.token_files.CHUNK_IDS", 40)
