@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from pointshoal.kernels.arrays import squared_distances
@@ -14,6 +16,11 @@ STEP_LENGTH = 1e200
 ROUNDING_SHARE, ROUNDING_LENGTH = 1e-9, 1e-150
 # Offers are thinned out whenever this many more have been found.
 WAITING_OFFERS = 1 << 20
+# About this many points share one search for the centers around them, and so many such bundles form a block.
+BUNDLE_POINTS = 128
+BLOCK_BUNDLES = 16
+# A block with more centers around it than this many per point is searched point by point.
+CROWDED_BLOCK = 2
 
 
 def lowest_spans(
@@ -74,6 +81,52 @@ class Timeline:
             point, since, reach, slack = (each[since < self._births[-1]] for each in (point, since, reach, slack))
         return np.hstack(found)
 
+    def nearest_by_block(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the positions of points that lie together, with the spans of ``nearest`` for just these points.
+
+        Only the middle of each bundle searches. A member's nearest center is at most the bundle's width farther from
+        the middle than the middle's own, which leaves a block few centers to compare.
+        """
+        bundles, owner = compact_leaves(points, BUNDLE_POINTS), np.empty(points.shape[1], dtype=np.int64)
+        owner[bundles], members = np.arange(bundles.shape[1]) // BLOCK_BUNDLES, points.take(bundles, axis=1)
+        middle = members.min(axis=1) / 2 + members.max(axis=1) / 2
+        bundle, center, start, stop = self.nearest(middle)
+        with np.errstate(over="ignore"):
+            width = 2 * np.sqrt(squared_distances(members, middle[:, None]).max(axis=0))
+            reach = np.sqrt(squared_distances(middle[:, bundle], self.places[:, center])) + width[bundle]
+            sq_radius = (reach * (1 + ROUNDING_SHARE) + ROUNDING_LENGTH) ** 2
+        low, high = (np.vstack([middle[:, bundle], time]) for time in (start * STEP_LENGTH, start + np.inf))
+        for block in np.unique(owner):
+            rows, own = np.flatnonzero(owner == block), np.flatnonzero(bundle // BLOCK_BUNDLES == block)
+            around = np.zeros(len(self.born), dtype=bool)
+            with np.errstate(over="ignore"):
+                for span, slot in self._tree.within(low[:, own], high[:, own], sq_radius[own]):
+                    met = self._order[slot]
+                    around[met[self.born[met] < stop[own[span]]]] = True
+                at, around = points.take(rows, axis=1), np.flatnonzero(around)
+                spans = self.nearest(at) if len(around) > CROWDED_BLOCK * len(rows) else self._sweep(at, around)
+            yield rows, spans
+
+    def _sweep(self, points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+        """Go through the steps of a few centers. A point looks again only if its own dies or a rival is born."""
+        places, born, died = self.places.take(centers, axis=1), self.born[centers], self.died[centers]
+        steps, found = np.unique(np.r_[born, died]).tolist(), []
+        best, until = np.full(points.shape[1], np.inf), np.full(points.shape[1], steps[0])
+        for step in steps:
+            looking = until <= step
+            for rival in (born == step).nonzero()[0] if found else ():
+                looking |= squared_distances(points, places[:, rival]) <= best
+            if len(rows := looking.nonzero()[0]) and len(alive := ((born <= step) & (died > step)).nonzero()[0]):
+                table = squared_distances(points.take(rows, axis=1), places.take(alive, axis=1)[:, :, None])
+                nearest = alive[table.argmin(axis=0)]
+                best[rows], until[rows] = table.min(axis=0), died[nearest]
+                found.append((rows, nearest, step))
+        following, spans = np.full(points.shape[1], steps[-1]), []
+        for rows, nearest, step in reversed(found):
+            spans.append((rows, centers[nearest], np.full(len(rows), step), np.minimum(following[rows], died[nearest])))
+            following[rows] = step
+        return np.array([np.concatenate(parts) for parts in zip(*spans)])
+
     def _within(self, points: np.ndarray, since: np.ndarray, sq_radius: np.ndarray) -> np.ndarray:
         def lowest(offers: list) -> np.ndarray:
             point, center, start, stop = np.hstack(offers)

@@ -7,7 +7,7 @@ the levels: the work follows the number of points, not points times levels.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 from pointshoal.functions.geometry import XY
 from pointshoal.kernels.arrays import lowest_per_key, squared_distances
 from pointshoal.kernels.centers import Merge, midpoint_merges
-from pointshoal.kernels.neighbors import TREE_MAX_DIMS, NeighborIndex, scan_nearest
+from pointshoal.kernels.neighbors import EPSILON, TREE_MAX_DIMS, NeighborIndex, scan_nearest
 from pointshoal.kernels.timelines import Timeline, lowest_spans
 from pointshoal.operators.merge_tree import merge_tree
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.plans.directory import NEARBY, TileDirectory
 from pointshoal.plans.groups import Groups, union_all
+from pointshoal.plans.joins import lookup
 from pointshoal.plans.numbering import with_running_total
-from pointshoal.plans.scratch import known_rows, materialize, materialize_step
-from pointshoal.plans.sizing import broadcast_rows, collect_small, task_count
+from pointshoal.plans.scratch import known_rows, materialize, materialize_step, release
+from pointshoal.plans.sizing import broadcast_rows, collect_small, pin, task_count, task_rows
 from pointshoal.plans.tasks import Columns, coordinates, inline_rows, per_chunk, per_group, values
-from pointshoal.plans.tiling import TILE, Tiling, per_meeting
+from pointshoal.plans.tiling import TILE, WHOLE, Tiling, deal_out, default_tile_rows, meet_dealt, per_meeting
 
 LEVEL_SCHEMA = "n_centers int, merge_distance double, cost double, n_disagree long"
 CHANGE_SCHEMA = "step int, cost double, n_disagree long"
@@ -38,6 +39,13 @@ SCORES = ("cost", "n_disagree")
 REPLAYED_CENTERS = 2048
 # Tiles are cut anew when one has only this share of its clusters left, before its points must search far around it.
 LEFT_SHARE = 1 / 64
+# From this many points per center on, the clusters are sent to the points, which are then shuffled only once.
+POINTS_PER_CENTER = 4
+# A cluster is sent this many times as far as the longest merge up to its end.
+MERGES_IN_REACH = 3
+# The longest merge is noted this many times while the number of centers halves.
+ERAS_PER_HALVING = 16
+ROUNDING_ALLOWANCE = 1e-9
 
 
 def merge_level_costs(points: DataFrame, centers: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
@@ -54,24 +62,28 @@ def merge_level_costs(points: DataFrame, centers: DataFrame, coords: Sequence[st
 def score_tree(points: DataFrame, tree: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
     """``merge_level_costs`` for a stored ``merge_tree``.
 
-    While too many clusters are left to broadcast, the points meet them in tiles, for a long stretch of steps at a time.
+    Where points far outnumber centers, each tile of points gets the clusters around it and scores all levels at once.
+    Any other points meet the clusters in tiles, a long stretch of steps at a time, until the rest can be broadcast.
     """
     spark = points.sparkSession
     count, first_apart = tree.agg(F.max("died"), F.min(F.when(F.col("distance") > 0, F.col("born")))).first()
     if count is None:
         return inline_rows(spark, [], LEVEL_SCHEMA)
     # The merges on shared spots come first, and change no score.
-    opening = step = (first_apart or count) - 1
+    opening = (first_apart or count) - 1
     spots = tree.where(f"born <= {opening} AND died > {opening}")
     labeled = nearest_join(points.select(*coords), spots, ["cluster_id", "first_leaf"], coords=coords)
-    points = materialize(labeled.select(*coords, "first_leaf", F.monotonically_increasing_id().alias("_tie")))
-
-    changes = []
-    while (top := collect_small(_from_step(tree, step))) is None:
-        part, measured = materialize_step(spark, partial(_in_tiles, points, tree, step, coords), stop=F.max("step"))
-        changes, step = [*changes, part], measured["stop"]
-    shared = spark.sparkContext.broadcast(top)
-    changes.append(per_chunk(points, [], lambda rows: _changes(_spans(rows, shared.value, coords)), CHANGE_SCHEMA))
+    points = materialize(labeled.drop("cluster_id").withColumn("_tie", F.monotonically_increasing_id()))
+
+    changes, rest = [], Groups(points.drop("sq_dist"), rows=known_rows(points))
+    if rest.rows >= POINTS_PER_CENTER * count:
+        score = partial(_at_once, points, tree, opening, count, coords)
+        scored, measured = materialize_step(spark, score, left=F.count("_tie"))
+        changes.append(scored.where("step IS NOT NULL").select("step", *SCORES))
+        rest = Groups(scored.where("step IS NULL").select(*rest.df.columns), rows=measured["left"])
+        release(points)
+    if rest.rows or not changes:
+        changes += _in_stretches(rest, tree, opening, coords)
 
     by_step = union_all(changes).groupBy(F.when(F.col("step") > opening, F.col("step")).otherwise(0).alias("born"))
     levels = tree.where("born > 0 OR first_leaf = 0").select("born", "distance")
@@ -86,9 +98,72 @@ def _from_step(tree: DataFrame, step: int) -> DataFrame:
     return tree.where(F.col("died") > step).withColumn("born", F.greatest("born", F.lit(step)))
 
 
-def _in_tiles(points: DataFrame, tree: DataFrame, start: int, coords: Sequence[str]) -> DataFrame:
+def _at_once(points: DataFrame, tree: DataFrame, start: int, count: int, coords: Sequence[str]) -> DataFrame:
+    """The changes of all steps from ``start`` on and, without a ``step``, the points that are left unscored.
+
+    A tile's box holds each point's ball up to its first center, and the tile gets all clusters that reach this box. So
+    a point has seen its true nearest cluster whenever one was within the reach of that step from its ball. A point
+    for which that once fails is left, as are those of a tile with more clusters than a task takes.
+    """
+    spark, groups = points.sparkSession, Groups(points)
+    eras, reaches = _reaches(tree, count)
+    tile_rows = min(default_tile_rows(groups, len(coords)), groups.rows - 1)
+    tiling = Tiling(groups, coords, tie="_tie", tile_rows=tile_rows)
+    placed = materialize(tiling.place(points))
+    radius = F.sqrt("sq_dist") * (1 + ROUNDING_ALLOWANCE)
+    corners = placed.withColumn("_side", F.explode(F.array(F.lit(-1), F.lit(1)))).withColumns(
+        {name: F.col(name) + F.col("_side") * (radius + F.abs(name) * (4 * EPSILON)) for name in coords}
+    )
+    directory = TileDirectory(corners, tiling)
+    nearby = directory.finder()
+
+    def reach_at(step: np.ndarray) -> np.ndarray:
+        return reaches[eras.searchsorted(step, side="right") - 1]
+
+    def look_around(rows: pa.Table) -> Columns:
+        sq_radius = (reach_at(values(rows, "died") - 1) * (1 + ROUNDING_ALLOWANCE)) ** 2
+        return dict(zip(rows.column_names, rows.columns)) | {"_sq_radius": sq_radius, NEARBY: nearby(rows, sq_radius)}
+
+    def score_tile(rows: pa.Table, own: pa.Table) -> Columns:
+        parts = []
+        for block, spans in _spans_by_block(rows, own, coords):
+            row, since = values(spans, "row"), values(spans, "start")
+            seen = np.sqrt(values(spans, "cost")) <= np.sqrt(values(block, "sq_dist"))[row] + reach_at(since)
+            sure = np.bincount(row, (values(spans, "stop") - since) * seen, len(block)) == count - start
+            parts += [block.filter(~sure), pa.table(_changes(spans if sure.all() else spans.filter(sure[row])))]
+        return pa.concat_tables(parts, promote_options="default").combine_chunks()
+
+    clusters = _from_step(tree, start).drop("distance").withColumn(TILE, F.lit(WHOLE))
+    listed = per_chunk(clusters, [], look_around, f"{clusters.schema.toDDL()}, _sq_radius double, {NEARBY} array<int>")
+    sent = directory.visits(listed, "_sq_radius").drop("_sq_radius")
+    crowded = pin(sent.groupBy(TILE).count().where(F.col("count") > task_rows(spark)).select(TILE))
+    sent = lookup(sent, crowded, [TILE], "left_anti", salt=False)
+    sides = (deal_out(side, [TILE], task_count(spark, groups.rows)) for side in (placed, sent))
+    return meet_dealt(*sides, [TILE], score_tile, f"{points.drop('sq_dist').schema.toDDL()}, {CHANGE_SCHEMA}")
+
+
+def _reaches(tree: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first steps of a few hundred eras, and for each how far its clusters are sent. The reach never falls."""
+    era = F.floor(F.log2(count - F.col("born")) * ERAS_PER_HALVING)
+    longest = tree.groupBy(era).agg(F.min("born").alias("born"), F.max(F.zeroifnull("distance")).alias("distance"))
+    longest = longest.toArrow().sort_by("born")
+    return values(longest, "born"), MERGES_IN_REACH * np.maximum.accumulate(values(longest, "distance"))
+
+
+def _in_stretches(points: Groups, tree: DataFrame, step: int, coords: Sequence[str]) -> list[DataFrame]:
+    """The changes from ``step`` on, for points that may lie anywhere."""
+    spark, changes = tree.sparkSession, []
+    while (top := collect_small(_from_step(tree, step))) is None:
+        part, measured = materialize_step(spark, partial(_in_tiles, points, tree, step, coords), stop=F.max("step"))
+        changes, step = [*changes, part], measured["stop"]
+    shared = spark.sparkContext.broadcast(top)
+    last = per_chunk(points.df, [], lambda rows: _changes(_spans(rows, shared.value, coords)), CHANGE_SCHEMA)
+    return [*changes, last]
+
+
+def _in_tiles(points: Groups, tree: DataFrame, start: int, coords: Sequence[str]) -> DataFrame:
     """The changes from ``start`` up to the last step that they name, at which all scores are taken back."""
-    spark = points.sparkSession
+    spark = tree.sparkSession
     clusters = Groups.materialized(_from_step(tree, start).withColumn("_tie", F.xxhash64("cluster_id", "died")))
     tiling = Tiling(clusters, coords, tie="_tie")
     placed = materialize(tiling.place(clusters.df))
@@ -96,7 +171,7 @@ def _in_tiles(points: DataFrame, tree: DataFrame, start: int, coords: Sequence[s
     stop = placed.groupBy(TILE).agg(thinned).agg(F.min("step")).first()[0]
     placed = placed.where(F.col("born") < stop).withColumn("died", F.least("died", F.lit(stop)))
     directory = TileDirectory(placed, tiling)
-    nearby, tasks = directory.finder(), task_count(spark, clusters.rows + known_rows(points))
+    nearby, tasks = directory.finder(), task_count(spark, clusters.rows + points.rows)
 
     def search_home(rows: pa.Table, own: pa.Table) -> Columns:
         """The changes of the points that no other tile can serve better, and the other points."""
@@ -109,7 +184,7 @@ def _in_tiles(points: DataFrame, tree: DataFrame, start: int, coords: Sequence[s
         passed_on = rows.append_column("_sq_radius", [sq_radius]).append_column(NEARBY, tiles).filter(unsure)
         return pa.concat_tables([passed_on, pa.table(_changes(spans.filter(~unsure[row])))], promote_options="default")
 
-    homes = tiling.place(points)
+    homes = tiling.place(points.df)
     schema = f"{homes.schema.toDDL()}, _sq_radius double, {NEARBY} array<int>, {CHANGE_SCHEMA}"
     at_home = materialize(per_meeting(homes, placed, [TILE], search_home, schema, tasks))
     unsure = at_home.where("step IS NULL").drop("step", *SCORES)
@@ -124,10 +199,30 @@ def _in_tiles(points: DataFrame, tree: DataFrame, start: int, coords: Sequence[s
 def _spans(points: pa.Table, clusters: pa.Table, coords: Sequence[str]) -> pa.Table:
     """For which steps each ``row`` of the points has which of the clusters as its nearest, and how it scores then."""
     clusters = clusters.sort_by("cluster_id")
-    at, places, found = coordinates(points, coords), coordinates(clusters, coords), np.empty((4, 0), dtype=np.int64)
+    found = np.empty((4, 0), dtype=np.int64)
     if len(clusters):
-        lives = values(clusters, "born"), values(clusters, "died")
-        found = Timeline(places, *lives, clusters["gap"].fill_null(0.0).to_numpy()).nearest(at)
+        found = _timeline(clusters, coords).nearest(coordinates(points, coords))
+    return _scored(points, clusters, found, coords)
+
+
+def _spans_by_block(points: pa.Table, clusters: pa.Table, coords: Sequence[str]) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """A few thousand of the points at a time, with their ``_spans``."""
+    if not len(clusters):
+        yield points, _spans(points, clusters, coords)
+        return
+    points, clusters = points.combine_chunks(), clusters.sort_by("cluster_id").combine_chunks()
+    for rows, found in _timeline(clusters, coords).nearest_by_block(coordinates(points, coords)):
+        block = points.take(rows)
+        yield block, _scored(block, clusters, found, coords)
+
+
+def _timeline(clusters: pa.Table, coords: Sequence[str]) -> Timeline:
+    lives = values(clusters, "born"), values(clusters, "died")
+    return Timeline(coordinates(clusters, coords), *lives, clusters["gap"].fill_null(0.0).to_numpy())
+
+
+def _scored(points: pa.Table, clusters: pa.Table, found: np.ndarray, coords: Sequence[str]) -> pa.Table:
+    at, places = coordinates(points, coords), coordinates(clusters, coords)
     row, cluster, start, stop = found
     leaf = values(points, "first_leaf")[row] - values(clusters, "first_leaf")[cluster]
     return pa.table(
@@ -137,7 +232,7 @@ def _spans(points: pa.Table, clusters: pa.Table, coords: Sequence[str]) -> pa.Ta
             "cluster_id": values(clusters, "cluster_id")[cluster],
             "start": start,
             "stop": stop,
-            "cost": squared_distances(at[:, row], places[:, cluster]),
+            "cost": squared_distances(at.take(row, axis=1), places.take(cluster, axis=1)),
             "n_disagree": ((leaf < 0) | (leaf >= values(clusters, "n_leaves")[cluster])).astype(np.int64),
         }
     )
@@ -150,7 +245,8 @@ def _best_offers(offers: pa.Table) -> Columns:
 
 def _changes(spans: pa.Table) -> dict[str, np.ndarray]:
     """A span adds its scores at its start, and takes them back at its stop."""
-    steps, step = np.unique(np.r_[values(spans, "start"), values(spans, "stop")], return_inverse=True)
+    ends = pa.array(np.r_[values(spans, "start"), values(spans, "stop")]).dictionary_encode()
+    steps, step = ends.dictionary.to_numpy(), ends.indices.to_numpy()
     cost, n_disagree = (np.bincount(step, np.r_[values(spans, name), -values(spans, name)]) for name in SCORES)
     return {"step": steps, "cost": cost.astype(np.float64), "n_disagree": n_disagree.astype(np.int64)}
 

@@ -104,3 +104,31 @@ def test_nearest_over_time_with_ties_and_steps_without_a_center(centers):
         if len(alive := np.flatnonzero((born <= step) & (step < born + life))):
             expected += [(n, step, alive[own]) for n, own in enumerate(brute_force.nearest(points, at[alive])[0])]
     assert sorted((n, step, own) for n, own, start, stop in spans for step in range(start, stop)) == sorted(expected)
+
+
+def test_blocks_of_points_find_the_spans_of_single_points():
+    def by_step(spans):
+        return sorted((n, step, own) for n, own, start, stop in spans for step in range(start, stop))
+
+    draw = np.random.default_rng(2)
+    born, points = draw.choice([0, 1, 2, 3, 4, 12, 13], 400), draw.integers(-10, 90, size=(2, 5000)) / 2
+    timeline = Timeline(draw.integers(0, 40, size=(2, 400)) * 1.0, born, born + draw.integers(1, 5, 400), np.ones(400))
+    blocks = [(rows[n], *rest) for rows, spans in timeline.nearest_by_block(points) for n, *rest in spans.T]
+    assert by_step(blocks) == by_step(timeline.nearest(points).T)
+
+
+@pytest.mark.parametrize(
+    ("task_rows", "reach", "leaves_some"),
+    [(1000, None, False), (250, None, True), (1000, 0.6, True)],
+    ids=["all at once", "crowded tiles", "short reach"],
+)
+def test_many_points_are_scored_in_one_pass_or_passed_on(spark, limits, monkeypatch, task_rows, reach, leaves_some):
+    at, left, in_stretches = MODELS["a dense clump and ties"], [], merge_levels._in_stretches
+    points = np.vstack([POINTS, np.random.default_rng(3).integers(-40, 40, size=(1500, 2)) / 4])
+    schema = "cluster_id long, x double, y double, born int, died int, distance double, gap double"
+    tree = frame(spark, plain_tree(at), f"{schema}, first_leaf long, n_leaves long")
+    limits(task_rows=task_rows)
+    monkeypatch.setattr(merge_levels, "MERGES_IN_REACH", reach or merge_levels.MERGES_IN_REACH)
+    monkeypatch.setattr(merge_levels, "_in_stretches", lambda *given: left.append(given[0]) or in_stretches(*given))
+    assert_rows(merge_levels.score_tree(points_frame(spark, points), tree), plain_levels(points, at), 1e-12)
+    assert bool(left) == leaves_some and all(rest.rows < len(points) for rest in left)
