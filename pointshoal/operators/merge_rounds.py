@@ -12,29 +12,34 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import squared_gap
-from pointshoal.kernels.centers import Merge, midpoint_merges
+from pointshoal.kernels.cascades import merge_stages, ordered_merges
+from pointshoal.kernels.centers import Merge
 from pointshoal.kernels.forests import find_roots
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.operators.neighbors import nearest_neighbors
 from pointshoal.plans.directory import NEARBY, TileDirectory
-from pointshoal.plans.groups import Groups
+from pointshoal.plans.groups import SIZE, Groups
 from pointshoal.plans.joins import lookup, with_group_values
 from pointshoal.plans.numbering import top_rows, with_number_in_group, with_row_number
-from pointshoal.plans.scratch import known_rows, materialize
+from pointshoal.plans.scratch import materialize
 from pointshoal.plans.sizing import pin, task_count
 from pointshoal.plans.tasks import Columns, coordinates, doubles, per_chunk, per_group, values
 from pointshoal.plans.tiling import TASK, TILE, Tiling, deal_out
 
 MERGE_SCHEMA = "cluster_id long, step int, kept_id long, distance double, survivor_id long"
-# Each merge costs a pass over its group, so a task takes fewer centers than it would take points.
+# A merge may cost a pass over its group, so a task that works alone takes fewer centers than it would take points.
 TASK_ROWS_PER_CENTER = 8
 # A tile takes this share of a task's centers, and its halo reaches as far as this share of the smallest tile's length.
 TILE_SHARE = 0.25
 HALO_SHARE = 0.25
+# Tiles grow until a task holds as many centers as it would hold points, while every group keeps this many of them.
+MIN_TILES = 16
+# Around large tiles, a halo is only about this many centers deep.
+HALO_DEPTH = 40
 # A halo that would overfill a task loses outer rings, each of which reaches this much farther than the next.
 HALO_RINGS = 128
 RING_RATIO = 1.125
@@ -43,6 +48,7 @@ CHECKED_SHARE = 0.6
 ROUNDING_ALLOWANCE = 0.999
 MAX_HALO = 1e150
 # When a center is absorbed: in the cascade that a pair sets off, after so many other merges of it, and by which center.
+# The pair is mostly the merge's own, so its ids are stored as their XOR with these, which takes no room.
 FATE = ("_sq_dist", "_low", "_high", "_link", "kept_id")
 
 
@@ -60,7 +66,7 @@ def merge_table(rows: pa.Table, coords: Sequence[str], merges: Iterable[Merge])
 
 @dataclass(frozen=True)
 class MergeRounds:
-    """The three kinds of rounds. No task holds more than ``limit`` centers."""
+    """The three kinds of rounds. A batch has up to ``limit`` centers, a region as many as a task has points."""
 
     coords: Sequence[str]
     by: Sequence[str]
@@ -69,9 +75,11 @@ class MergeRounds:
 
     def on_shared_spots(self, centers: DataFrame) -> DataFrame:
         """All merges at distance 0, however crowded a spot is: its lowest id absorbs the others in rising order."""
-        pairs = self._with_first_on_spot(centers)[0].where("cluster_id != point_id")
-        merges = pairs.withColumns({"kept_id": F.col("point_id"), "distance": F.lit(0.0)})
-        return self._in_order(merges, ["kept_id", "cluster_id"])
+        location = [*self.by, *self.coords]
+        spots = centers.groupBy(*location).agg(F.min("cluster_id").alias("kept_id"), F.count(F.lit(1)).alias("_n"))
+        merges = lookup(centers, materialize(spots.where("_n > 1").drop("_n")), location)
+        merges = materialize(merges.where("cluster_id != kept_id"))
+        return self._in_order(merges, ["kept_id", "cluster_id"], F.lit(0.0))
 
     def by_regions(self, centers: DataFrame) -> DataFrame:
         """Merge all tiles side by side, each with a halo of the centers around it, and keep what precedes any conflict.
@@ -82,16 +90,21 @@ class MergeRounds:
         any two clusters that came near each other were merged in one task, and the history is the true one.
         """
         by, coords, skip_zero, keys = self.by, self.coords, self.skip_zero, [*self.by, TILE]
-        tasks = task_count(centers.sparkSession, known_rows(centers) * TASK_ROWS_PER_CENTER)
-        regions = deal_out(self._regions(centers), keys, tasks)
-        schema = "cluster_id long, _done int, _allowed long, _home boolean, _horizon double, _sq_dist double, _low long"
-        schema += f", _high long, _link int, kept_id long, distance double, {doubles(coords)}"
+        groups = Groups(centers, by)
+        tasks = task_count(centers.sparkSession, 2 * groups.rows)
+        regions = deal_out(self._regions(groups), keys, tasks)
+        schema = "cluster_id long, _done int, _allowed long, _home boolean, _shared boolean, _horizon double"
+        schema += f", _sq_dist double, _low long, _high long, _link int, kept_id long, _own double, {doubles(coords)}"
         fates = per_group(regions, [TASK, *keys], lambda rows: _merge_region(rows, coords, skip_zero), schema)
-        fates, fate = materialize(fates), F.struct(*FATE)
-        doubt = F.least(F.min("_horizon"), F.when(F.min(fate) != F.max(fate), F.min("_sq_dist")))
-        doubts = fates.groupBy(*by, "cluster_id").agg(doubt.alias("_doubt"))
-        first_doubt = pin(doubts.groupBy(*by).agg(F.min("_doubt").alias("_doubt")))
-        return self._in_order(with_group_values(fates.where("_home"), first_doubt, by).where("_sq_dist < _doubt"), FATE)
+        fates = materialize(fates.drop(TASK, TILE))
+        differs = F.struct(*map(F.min, FATE)) != F.struct(*map(F.max, FATE))
+        conflicts = fates.where("_shared").groupBy(*by, "cluster_id").agg(F.when(differs, F.min("_sq_dist")))
+        doubts = fates.select(*by, "_horizon").union(conflicts.drop("cluster_id"))
+        first_doubt = pin(doubts.groupBy(*by).agg(F.min("_horizon").alias("_doubt")))
+        sure = with_group_values(fates.where("_home"), first_doubt, by).where("_sq_dist < _doubt")
+        sure = sure.select(*by, "cluster_id", "_done", "_allowed", *FATE, "_own", *coords)
+        order = ["_sq_dist", F.expr("_low ^ kept_id"), F.expr("_high ^ cluster_id"), "_link"]
+        return self._in_order(sure, order, F.sqrt(F.coalesce("_own", "_sq_dist")))
 
     def by_closest_batch(self, centers: DataFrame) -> DataFrame:
         """Merge in one task the centers that are closest to a neighbor, which makes a merge wherever one is possible.
@@ -112,7 +125,7 @@ class MergeRounds:
             last_pair = max(tuple(pair.values()) for pair in rows["_pair"].to_pylist())
             rows = rows.sort_by("cluster_id")
             ids, allowed = values(rows, "cluster_id"), rows["_allowed"][0].as_py()
-            merges = itertools.islice(midpoint_merges(coordinates(rows, coords), skip_zero), allowed)
+            merges = itertools.islice(ordered_merges(coordinates(rows, coords), skip_zero), allowed)
             in_reach = itertools.takewhile(lambda m: (m.sq_dist, ids[m.kept], ids[m.absorbed]) <= last_pair, merges)
             return merge_table(rows, coords, in_reach)
 
@@ -124,32 +137,41 @@ class MergeRounds:
         checked = checked.withColumn("_doubts", F.count_if(F.col("_sq_dist") >= clearance).over(steps))
         return self._as_merges(checked.where("_doubts = 0"))
 
-    def _regions(self, centers: DataFrame) -> DataFrame:
-        """The centers of each tile and its halo, with their ``_gap`` to it and how far they are ``_checked``."""
-        by, coords, keys = self.by, self.coords, [*self.by, TILE]
-        tiling = Tiling(Groups(centers, by), coords, tie="cluster_id", tile_rows=int(self.limit * TILE_SHARE))
+    def _regions(self, groups: Groups) -> DataFrame:
+        """The centers of each tile and its halo, with their ``_gap`` to it and how far they are ``_checked``.
+
+        A center is ``_shared`` if it may be in more than one region.
+        """
+        by, coords, keys, centers = self.by, self.coords, [*self.by, TILE], groups.df
+        smallest = groups.sizes.agg(F.min(SIZE)).first()[0] if by else groups.rows
+        room = min(max(self.limit, smallest / (MIN_TILES * TILE_SHARE)), self.limit * TASK_ROWS_PER_CENTER)
+        halo_share = min(HALO_SHARE, HALO_DEPTH / (room * TILE_SHARE) ** (1 / len(coords)))
+        tiling = Tiling(groups, coords, tie="cluster_id", tile_rows=int(room * TILE_SHARE))
         placed = materialize(tiling.place(centers))
         directory = TileDirectory(placed, tiling)
         boxes, nearby = pin(directory.boxes, tiling.count), directory.finder()
         length = F.array_max(F.zip_with("high", "low", lambda high, low: high - low))
-        halos = boxes.groupBy(*by).agg(F.least(F.min(length) * HALO_SHARE, F.lit(MAX_HALO)).alias("_halo"))
+        halos = boxes.groupBy(*by).agg(F.least(F.min(length) * halo_share, F.lit(MAX_HALO)).alias("_halo"))
         homes = with_group_values(placed, pin(halos), by).where("_halo > 0").withColumn("_sq_halo", F.col("_halo") ** 2)
 
         def look_around(rows: pa.Table) -> Columns:
             return dict(zip(rows.column_names, rows.columns)) | {NEARBY: nearby(rows, values(rows, "_sq_halo"))}
 
-        listed = per_chunk(homes, by, look_around, f"{homes.drop(*by).schema.toDDL()}, {NEARBY} array<int>")
+        schema = f"{homes.drop(*by).schema.toDDL()}, {NEARBY} array<int>"
+        listed = materialize(per_chunk(homes, by, look_around, schema))
         guests = lookup(directory.visits(listed, "_sq_halo"), boxes, keys, salt=False)
         guests = guests.select(*homes.columns, F.sqrt(squared_gap(coords, "low", "high")).alias("_gap"))
         ring = F.greatest(HALO_RINGS + F.ceil(F.log(RING_RATIO, F.col("_gap") / F.col("_halo"))), F.lit(0))
-        members = materialize(homes.unionByName(guests, allowMissingColumns=True).withColumn("_ring", ring))
+        members = listed.withColumn("_shared", F.size(NEARBY) > 0).drop(NEARBY)
+        members = members.unionByName(guests.withColumn("_shared", F.lit(True)), allowMissingColumns=True)
+        members = members.withColumn("_ring", ring)
 
         load = F.sum("count").over(Window.partitionBy(*keys).orderBy("_ring"))
         loads = members.groupBy(*keys, "_ring").count().withColumn("_load", load)
-        fitting = F.min(F.when(F.col("_load") > self.limit, F.col("_ring") - 1).otherwise(HALO_RINGS)).alias("_rings")
+        fitting = F.min(F.when(F.col("_load") > room, F.col("_ring") - 1).otherwise(HALO_RINGS)).alias("_rings")
         kept = with_group_values(members, pin(loads.groupBy(*by).agg(fitting)), by).where("_ring <= _rings")
         halo_left = F.col("_halo") * RING_RATIO ** (F.col("_rings") - HALO_RINGS)
-        return kept.withColumn("_checked", CHECKED_SHARE * halo_left)
+        return kept.withColumn("_checked", CHECKED_SHARE * halo_left).drop("_halo", "_sq_halo", "_ring", "_rings")
 
     def _with_first_on_spot(self, centers: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The centers and their distinct locations, both with the lowest id there as ``point_id``."""
@@ -157,39 +179,54 @@ class MergeRounds:
         spots = materialize(centers.groupBy(*location).agg(F.min("cluster_id").alias("point_id")))
         return lookup(centers, spots, location), spots
 
-    def _in_order(self, merges: DataFrame, order: Sequence[str]) -> DataFrame:
+    def _in_order(self, merges: DataFrame, order: Sequence[str | Column], distance: Column) -> DataFrame:
         numbered = with_row_number(merges, [*self.by, *order], "_overall")
         numbered = with_number_in_group(numbered, self.by, "_overall", "_place").where("_place < _allowed")
-        return self._as_merges(numbered.withColumn("step", F.expr("int(_done + _place + 1)")))
+        return self._as_merges(numbered.withColumns({"step": F.expr("int(_done + _place + 1)"), "distance": distance}))
 
     def _as_merges(self, rows: DataFrame) -> DataFrame:
         survivor = F.col("kept_id").alias("survivor_id")
-        return materialize(rows.select(*self.by, "cluster_id", "step", "kept_id", "distance", survivor, *self.coords))
+        return rows.select(*self.by, "cluster_id", "step", "kept_id", "distance", survivor, *self.coords)
 
 
 def _merge_region(rows: pa.Table, coords: Sequence[str], skip_zero: bool) -> Columns:
     """The ``FATE`` of each checked center, and of those that a checked one absorbs, up to the squared ``_horizon``.
 
     Below the horizon, two of the widest clusters and a merge between them still fit in the checked part of the halo.
+    A merge that follows another in its cascade has its ``_own`` squared distance.
     """
     rows = rows.sort_by("cluster_id")
     ids, places, checked_gap = values(rows, "cluster_id"), coordinates(rows, coords), rows["_checked"][0].as_py()
     low, high, parent = places.copy(), places.copy(), np.arange(len(ids))
-    fates = [(np.inf, 0, 0, 0, own, 0.0) for own in ids]
-    cascade, link = (-1.0, 0, 0), 0
+    lead, own = np.full(len(ids), np.inf), np.zeros(len(ids))
+    first, second, link = np.zeros((3, len(ids)), dtype=np.int64)
     room = horizon = checked_gap * ROUNDING_ALLOWANCE
-    for kept, absorbed, sq_dist, midpoint in midpoint_merges(places, skip_zero):
-        pair = (sq_dist, ids[kept], ids[absorbed])
-        cascade, link = (pair, 0) if pair > cascade else (cascade, link + 1)
-        low[:, kept], high[:, kept] = low[:, [kept, absorbed]].min(axis=1), high[:, [kept, absorbed]].max(axis=1)
-        narrowed = min(horizon, room - 2 * np.linalg.norm(high[:, kept] - low[:, kept]))
-        if np.sqrt(cascade[0]) >= narrowed:
-            horizon = min(horizon, np.sqrt(cascade[0]) * ROUNDING_ALLOWANCE)
+    for merges in merge_stages(places, skip_zero):
+        horizons = np.minimum.accumulate(np.r_[horizon, room - 2 * _widths(merges, low, high)])
+        reached = np.sqrt(merges["lead"])
+        merges = merges[reached < horizons[1:]]
+        horizon, gone = horizons[len(merges)], merges["absorbed"]
+        parent[gone], places[:, gone], own[gone] = merges["kept"], merges["midpoint"].T, merges["sq_dist"]
+        lead[gone], link[gone] = merges["lead"], merges["link"]
+        first[gone], second[gone] = ids[merges["low"]] ^ ids[merges["kept"]], ids[merges["high"]] ^ ids[gone]
+        if len(merges) < len(reached):
+            horizon = min(horizon, reached[len(merges)] * ROUNDING_ALLOWANCE)
             break
-        horizon, parent[absorbed], places[:, absorbed] = narrowed, kept, midpoint
-        fates[absorbed] = (*cascade, link, ids[kept], np.sqrt(sq_dist))
     checked = rows["_gap"].fill_null(0.0).to_numpy() <= checked_gap
-    columns = dict(zip([*FATE, "distance"], map(np.array, zip(*fates)))) | dict(zip(coords, places))
-    columns |= {name: values(rows, name) for name in ("cluster_id", "_done", "_allowed")}
-    columns |= {"_home": np.array(rows["_gap"].is_null()), "_horizon": np.full(len(ids), horizon**2)}
-    return {name: column[checked | checked[parent]] for name, column in columns.items()}
+    columns = dict(zip(FATE, (lead, first, second, link, ids[parent])))
+    columns |= {name: pa.array(axis, mask=np.array(rows["_gap"].is_valid())) for name, axis in zip(coords, places)}
+    columns |= {name: rows[name] for name in ("cluster_id", "_done", "_allowed", "_shared")}
+    columns |= {"_home": rows["_gap"].is_null(), "_horizon": np.full(len(ids), horizon**2)}
+    fates = pa.table(columns | {"_own": pa.array(own, mask=link == 0)}).filter(checked | checked[parent])
+    return dict(zip(fates.column_names, fates.columns))
+
+
+def _widths(merges: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Widen the clusters' boxes by one stage of merges, and return the diagonal of the box that each merge makes."""
+    widths, by_turn = np.empty(len(merges)), merges["turn"].argsort()
+    for turn in np.split(by_turn, np.bincount(merges["turn"]).cumsum()[:-1]):
+        kept, absorbed = merges["kept"][turn], merges["absorbed"][turn]
+        low[:, kept] = lowest = np.minimum(low[:, kept], low[:, absorbed])
+        high[:, kept] = highest = np.maximum(high[:, kept], high[:, absorbed])
+        widths[turn] = np.linalg.norm(highest - lowest, axis=0)
+    return widths

@@ -7,17 +7,16 @@ one. A merge tree is therefore cut by count, never by distance.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pointshoal.functions.geometry import XY, prefixed
-from pointshoal.kernels.centers import midpoint_merges
+from pointshoal.kernels.cascades import ordered_merges
 from pointshoal.operators.forests import link_to_roots, replace_by_parent
 from pointshoal.operators.merge_rounds import MERGE_SCHEMA, TASK_ROWS_PER_CENTER, MergeRounds, merge_table
 from pointshoal.operators.metrics import cluster_centroids
@@ -26,7 +25,7 @@ from pointshoal.plans.joins import lookup, with_group_values
 from pointshoal.plans.numbering import with_number_in_group, with_row_number
 from pointshoal.plans.scratch import known_rows, materialize, materialize_step, release
 from pointshoal.plans.sizing import pin, task_rows
-from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_group
+from pointshoal.plans.tasks import Columns, coordinates, doubles, per_group
 
 ALL_STEPS = np.iinfo(np.int32).max
 # With more dimensions or smaller tasks than these, a halo of any use would be larger than its tile.
@@ -34,6 +33,7 @@ MAX_REGION_DIMS = 3
 MIN_REGION_CENTERS = 512
 # A round by regions must merge this share of a task's centers, or a batch would have done better.
 MIN_REGION_GAIN = 0.125
+UNMERGED = ("int(NULL) AS step", "bigint(NULL) AS kept_id", "double(NULL) AS distance", "cluster_id AS survivor_id")
 
 
 def index_centers(centers: DataFrame, coords: Sequence[str] = XY, by: Sequence[str] = ()) -> DataFrame:
@@ -70,40 +70,40 @@ def merge_centers(
     def finish_in_task(rows: pa.Table) -> Columns:
         rows = rows.sort_by("cluster_id")
         steps = max(min(len(rows) - k, most - rows["_done"][0].as_py()), 0)
-        return merge_table(rows, coords, itertools.islice(midpoint_merges(coordinates(rows, coords), skip_zero), steps))
-
-    def advance(plan: Callable[[DataFrame], DataFrame], heavy: Groups) -> DataFrame:
-        """The rows that are settled after one more round, and with ``_done`` the centers that are not."""
-        allowed = F.least(F.col(SIZE) - k, most - F.col("_done")).cast("long")
-        rows = heavy.with_sizes().withColumn("_allowed", allowed).drop(SIZE)
-        left_over = rows.where("_allowed <= 0").select(*by, "cluster_id", F.expr("cluster_id AS survivor_id"), *coords)
-        parts = [left_over, inline_rows(centers.sparkSession, [], f"{MERGE_SCHEMA}, _done int")]
-        if known_rows(active := materialize(rows.where("_allowed > 0"))):
-            made = plan(active)
-            parts += [made, _remaining(active, made, coords, by, exhaustive=plan == rounds.by_closest_batch)]
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return merge_table(rows, coords, itertools.islice(ordered_merges(coordinates(rows, coords), skip_zero), steps))
 
     groups, parts = Groups(centers.select(*by, "cluster_id", *coords, F.lit(0).alias("_done")), by), []
     usual = rounds.by_regions if len(coords) <= MAX_REGION_DIMS and limit >= MIN_REGION_CENTERS else None
-    planned, setbacks, state = [] if skip_zero else [rounds.on_shared_spots], 0, groups.df
+    planned, setbacks = [] if skip_zero else [rounds.on_shared_spots], 0
+    if groups.all_within(limit):
+        return per_group(groups.split(limit)[0], by, finish_in_task, schema)
+    groups = Groups.materialized(groups.df.withColumn("cluster_id", F.col("cluster_id").cast("long")), by)
     while True:
         light, heavy = groups.split(limit)
-        finished = [] if light is None else [per_group(light, by, finish_in_task, schema)]
+        if light is not None:
+            parts.append(materialize(per_group(light, by, finish_in_task, schema)))
         if heavy is None:
             break
-        plan, previous = planned.pop() if planned else usual or rounds.by_closest_batch, state
-        counts = {"open": F.count("_done"), "merged": F.count("step")}
-        state, measured = materialize_step(centers.sparkSession, partial(advance, plan, heavy), **counts)
-        settled = state.where("_done IS NULL").select(*by, *StructType.fromDDL(schema).names)
-        parts.append(materialize(union_all([*finished, settled])))
+        allowed = F.least(F.col(SIZE) - k, most - F.col("_done")).cast("long")
+        rows = heavy.with_sizes().withColumn("_allowed", allowed).drop(SIZE)
+        active, left_over = rows.where("_allowed > 0"), rows.where("_allowed <= 0")
+        if not left_over.isEmpty():
+            parts.append(materialize(left_over.select(*by, "cluster_id", *map(F.expr, UNMERGED), *coords)))
+            if known_rows(parts[-1]) == heavy.rows:
+                break
+        plan, previous = planned.pop() if planned else usual or rounds.by_closest_batch, groups.df
+        made, _ = materialize_step(centers.sparkSession, partial(plan, active))
+        parts.append(made)
+        remaining = partial(_remaining, active, made, coords, by, exhaustive=plan == rounds.by_closest_batch)
+        groups = Groups(materialize_step(centers.sparkSession, remaining)[0], by)
         release(previous)
-        groups = Groups(state.where("_done IS NOT NULL").select(*groups.df.columns), by, measured["open"])
-        if plan == usual and measured["merged"] < MIN_REGION_GAIN * limit:
+        if plan == usual and known_rows(made) < MIN_REGION_GAIN * limit:
             planned, setbacks = [rounds.by_closest_batch] * 2**setbacks, setbacks + 1
-    parts += finished
-    if len(parts) == 1:
-        return parts[0]
-    merged = materialize(union_all(parts))
+    merged = union_all(parts)
+    if k == 1 and max_steps is None and not skip_zero:
+        # All centers of a group end in the one that is left, so no links need to be followed.
+        last = pin(merged.where("step IS NULL").select(*by, "survivor_id"))
+        return with_group_values(merged.drop("survivor_id"), last, by).select(*merged.columns)
     links = merged.select(*by, F.col("cluster_id").alias("point_id"), F.col("survivor_id").alias("parent_id"))
     return replace_by_parent(merged, "survivor_id", materialize(link_to_roots(links, by)), by).select(*merged.columns)
 
@@ -154,9 +154,10 @@ def _remaining(
 ) -> DataFrame:
     """The centers after a round. A group in which an ``exhaustive`` round found no merge has none left."""
     keys = [*by, "cluster_id"]
-    midpoints = made.groupBy(*by, "kept_id").agg(F.max_by(F.struct(*coords), "step")).toDF(*keys, "_midpoint")
-    remaining = centers.join(made, keys, "left_anti").join(midpoints, keys, "left")
-    remaining = remaining.withColumns({name: F.coalesce(F.col("_midpoint")[name], name) for name in coords})
+    moved = prefixed("_moved", coords)
+    midpoints = made.groupBy(*by, "kept_id").agg(*(F.max_by(name, "step") for name in coords))
+    remaining = centers.join(made, keys, "left_anti").join(midpoints.toDF(*keys, *moved.values()), keys, "left")
+    remaining = remaining.withColumns({name: F.coalesce(own, name) for name, own in moved.items()})
     remaining = with_group_values(remaining, pin(made.groupBy(*by).agg(F.max("step").alias("_last"))), by)
     done = F.coalesce("_last", F.lit(ALL_STEPS) if exhaustive else "_done")
     return remaining.select(*keys, *coords, done.alias("_done"))

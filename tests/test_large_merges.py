@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pointshoal.functions.geometry import XY
+from pointshoal.kernels import arrays, cascades
 from pointshoal.kernels.centers import midpoint_merges
 from pointshoal.operators.merge_rounds import TASK_ROWS_PER_CENTER, MergeRounds
 from pointshoal.operators.merging import merge_centers
@@ -76,3 +77,43 @@ def test_merges_on_shared_spots(places, skip_zero):
     merges = [(m.kept, m.absorbed, np.sqrt(m.sq_dist), *m.midpoint) for m in midpoint_merges(at.T, skip_zero)]
     for plain in (brute_force.merge, brute_force.merge_thousands):
         assert merges == plain(range(len(at)), at, 1, skip_zero)[2]
+
+
+STAGED = {shape: at[-900:] for shape, at in SHAPES.items()} | {
+    "a full grid with copies": np.random.default_rng(4).integers(0, 30, size=(900, 2)) * 1.0,
+    "tenths in space": np.random.default_rng(5).integers(0, 11, size=(700, 3)) * 0.1,
+    "the last digit": 2.0**52 + np.random.default_rng(6).integers(0, 60, size=(700, 2)),
+    "a crowded spot": np.vstack([SHAPES["even"][:600], np.full((200, 2), 0.5)]),
+}
+
+
+@pytest.mark.parametrize("skip_zero", [False, True])
+@pytest.mark.parametrize("shape", STAGED)
+def test_stages_equal_merging_one_pair_at_a_time(shape, skip_zero):
+    staged, plain = (
+        [(m.kept, m.absorbed, m.sq_dist, *m.midpoint) for m in merge(STAGED[shape].T, skip_zero)]
+        for merge in (cascades.ordered_merges, midpoint_merges)
+    )
+    assert staged == plain
+
+
+def test_a_merge_takes_no_pass_over_all_centers(monkeypatch):
+    sizes = []
+
+    def counted(a, b):
+        sizes.append((sq_dist := arrays.squared_distances(a, b)).size)
+        return sq_dist
+
+    for module in ("cascades", "centers"):
+        monkeypatch.setattr(f"pointshoal.kernels.{module}.squared_distances", counted)
+    merges = list(cascades.ordered_merges(np.random.default_rng(7).normal(size=(2, 20_000))))
+    assert len(merges) == 19_999 and sum(sizes) < 200 * len(merges)
+
+
+def test_tiles_that_grow_with_their_group(spark):
+    at = np.random.default_rng(8).random((40_000, 2))
+    centers = materialize(centers_frame(spark, {"": at}).selectExpr("*", "0 AS _done", "99999L AS _allowed"))
+    made = MergeRounds(XY, ["g"], limit=1300, skip_zero=False).by_regions(centers).drop("survivor_id").collect()
+    merges = zip(range(1, len(made) + 1), cascades.ordered_merges(at.T))
+    assert_rows(made, [("", m.absorbed, step, m.kept, np.sqrt(m.sq_dist), *m.midpoint) for step, m in merges])
+    assert len(made) > len(at) / 2
