@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 
 from pointshoal.kernels.arrays import lowest_per_key
@@ -51,3 +53,18 @@ def link_forest(size: int, left: np.ndarray, right: np.ndarray, anchored: np.nda
         live, left, right = live[useful], left[useful], right[useful]
         root, node, other, edge = join_lightest(root, left, right, anchored)
         parent[node], taken[node] = other, live[edge]
+
+
+def join_in_order(parent: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Take the links of the nodes in ``order``, each of which joins the cluster under its node to the one above.
+
+    Returns for each link the top of the upper cluster, and the lowest node and the size of the lower and the upper one.
+    """
+    up, first, size, joins = list(range(len(parent))), list(range(len(parent))), [1] * len(parent), array("q")
+    for node, top in zip(order.tolist(), parent[order].tolist()):
+        while (above := up[top]) != top:
+            up[top] = up[above]
+            top = up[above]
+        joins.extend((top, first[node], size[node], first[top], size[top]))
+        up[node], first[top], size[top] = top, min(first[top], first[node]), size[top] + size[node]
+    return np.array(joins, dtype=np.int64).reshape(-1, 5).T

@@ -3,24 +3,36 @@
 No step waits for the one before it. The links of a spanning tree form a rooted forest, in which a cluster is known by
 its topmost point. A link joins the cluster under its own point to that under the nearest point above whose link comes
 later. These points are found for all links at once by doubling, and so are the sizes and the lowest ids under them.
+
+Doubling takes many passes, so in the plane every tile first settles the merges that its rim has no part in. These are
+all but a few percent. Each cluster that then joins the rim enters the forest as one weighted leaf.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
-from pointshoal.operators.forests import EDGE_COLUMNS, EDGE_ORDER
-from pointshoal.operators.spanning_tree import linked_tree
+from pointshoal.kernels.forests import join_in_order
+from pointshoal.operators.forests import EDGE_COLUMNS, EDGE_ORDER, EDGE_SCHEMA
+from pointshoal.operators.spanning_tree import LinkedTree, linked_tree
 from pointshoal.plans.doubling import UPWARD, climb, fold_along, jump_tables
 from pointshoal.plans.groups import Groups
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.numbering import with_row_number
-from pointshoal.plans.scratch import materialize, materialize_step
+from pointshoal.plans.scratch import known_rows, materialize, materialize_step
 from pointshoal.plans.sizing import task_count, task_rows
+from pointshoal.plans.tasks import Columns, per_group, values
+from pointshoal.plans.tiling import TASK, TILE, WHOLE, deal_out
+
+SIDES = ("kept_id", "absorbed_id", "kept_size", "absorbed_size")
+ALONE = ("1L AS n", "point_id AS first")
 
 
 def linkage_history(points: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
@@ -30,27 +42,12 @@ def linkage_history(points: DataFrame, coords: Sequence[str] = XY) -> DataFrame:
     ``absorbed_id``, of ``kept_size`` and ``absorbed_size`` points. ``left_id`` and ``right_id`` are their closest
     members, at ``distance``. Equal distances go by these two ids.
     """
-    return materialize_step(points.sparkSession, lambda: history_of(linked_tree(Groups(points), coords).links()))[0]
+    return materialize_step(points.sparkSession, lambda: _history_of_tree(linked_tree(Groups(points), coords)))[0]
 
 
 def history_of(links: DataFrame) -> DataFrame:
     """The ``linkage_history`` of a forest of links. The rounds grow with the logarithm of its depth."""
-    spark = links.sparkSession
-    steps = with_row_number(links.select(*EDGE_COLUMNS), EDGE_ORDER, "step").withColumn("step", F.col("step") + 1)
-    merges, _ = materialize_step(spark, lambda: _between_tops(steps))
-    joining, _ = materialize_step(spark, lambda: _with_lower_clusters(merges))
-    sides = _with_both_clusters(joining).join(steps, "step")
-    kept, absorbed = F.least("lower", "upper"), F.greatest("lower", "upper")
-    return sides.select(
-        "step",
-        kept["first"].alias("kept_id"),
-        absorbed["first"].alias("absorbed_id"),
-        kept["n"].alias("kept_size"),
-        absorbed["n"].alias("absorbed_size"),
-        "left_id",
-        "right_id",
-        F.sqrt("sq_dist").alias("distance"),
-    )
+    return _as_history(_merges_by_doubling(links.selectExpr(*EDGE_COLUMNS, *ALONE, "false AS leaf")))
 
 
 def history_levels(history: DataFrame, max_k: int) -> DataFrame:
@@ -72,17 +69,69 @@ def history_levels(history: DataFrame, max_k: int) -> DataFrame:
     return lookup(levels, last, ["k"], salt=False).selectExpr("int(k) AS k", "first_point_id", "n", "distance AS gap")
 
 
+def _history_of_tree(tree: LinkedTree) -> DataFrame:
+    if not tree.tiled_points:
+        return history_of(tree.links())
+    spark = tree.within.sparkSession
+    tiles = deal_out(tree.within, [TILE], task_count(spark, tree.tiled_points))
+    schema = ", ".join([EDGE_SCHEMA, *(f"{name} long" for name in ("n", "first", *SIDES))])
+    merges = materialize(per_group(tiles, [TASK, TILE], _merges_in_tile, schema).drop(TASK, TILE))
+    found, leaves = merges.where("n IS NULL").select(*EDGE_ORDER, *SIDES), merges.where("n IS NOT NULL")
+    if known_rows(tree.across):
+        links = tree.across.selectExpr(*EDGE_COLUMNS, *ALONE, "false AS leaf")
+        links = links.union(leaves.selectExpr(*EDGE_COLUMNS, "n", "first", "true AS leaf"))
+        found = found.union(materialize_step(spark, lambda: _merges_by_doubling(links).select(*found.columns))[0])
+    numbered = with_row_number(found, EDGE_ORDER, "step").withColumn("step", F.col("step") + 1)
+    names = {"kept_id": F.coalesce("kept_id", "left_id"), "absorbed_id": F.coalesce("absorbed_id", "right_id")}
+    return _as_history(numbered.withColumns(names))
+
+
+def _as_history(merges: DataFrame) -> DataFrame:
+    return merges.select("step", *SIDES, "left_id", "right_id", F.sqrt("sq_dist").alias("distance"))
+
+
+def _merges_in_tile(rows: pa.Table) -> Columns:
+    """Each link's ``SIDES`` or, if it joins a cluster to the rim, that cluster as a leaf under the point on the rim.
+
+    To keep the rows short, a side has no id where that is the id of the pair's end in the same place.
+    """
+    rows = rows.sort_by("point_id")
+    ids, linked = values(rows, "point_id"), len(rows) - rows["sq_dist"].null_count
+    order = pc.sort_indices(rows, [(name, "ascending") for name in EDGE_ORDER]).to_numpy()[:linked].astype(np.int64)
+    parent, pairs = ids.searchsorted(values(rows, "parent_id")), rows.select(EDGE_ORDER).take(order)
+    top, lower, n_lower, upper, n_upper = join_in_order(parent, order)
+    to_rim = (parent[top] == top) & (rows[TILE][0].as_py() != WHOLE)
+    leaves = {"point_id": ids[order], "parent_id": ids[top], "n": n_lower, "first": ids[lower]}
+    names = ids[np.sort([lower, upper], axis=0)]
+    sizes = np.where(lower < upper, [n_lower, n_upper], [n_upper, n_lower])
+    left_out = [*(to_rim | (names == [values(pairs, "left_id"), values(pairs, "right_id")])), to_rim, to_rim]
+    columns = {name: pa.array(column, mask=mask) for name, column, mask in zip(SIDES, [*names, *sizes], left_out)}
+    columns |= {name: pa.array(column, mask=~to_rim) for name, column in leaves.items()}
+    return columns | dict(zip(EDGE_ORDER, pairs.columns))
+
+
+def _merges_by_doubling(links: DataFrame) -> DataFrame:
+    """Each link's ``step`` and ``SIDES``. A link from a ``leaf`` may bring ``n`` points, the lowest ``first``."""
+    spark = links.sparkSession
+    steps = with_row_number(links, EDGE_ORDER, "step").withColumn("step", F.col("step") + 1)
+    merges, _ = materialize_step(spark, lambda: _between_tops(steps))
+    own = steps.selectExpr("point_id AS below", "n", "first")
+    joining, _ = materialize_step(spark, lambda: _with_lower_clusters(merges, own))
+    kept, absorbed = F.least("lower", "upper"), F.greatest("lower", "upper")
+    sides = dict(zip(SIDES, (kept["first"], absorbed["first"], kept["n"], absorbed["n"])))
+    return _with_both_clusters(joining).withColumns(sides).join(steps.select("step", *EDGE_ORDER), "step")
+
+
 def _between_tops(steps: DataFrame) -> DataFrame:
     """Each ``step`` with the topmost points of the two clusters that it joins, ``below`` and ``above``."""
-    jumps = jump_tables(steps.select("point_id", "parent_id", "step").toDF(*UPWARD, "latest"))
+    jumps = jump_tables(steps.where("NOT leaf").select("point_id", "parent_id", "step").toDF(*UPWARD, "latest"))
     parents = steps.select("step", "point_id", F.col("parent_id").alias("below"))
     return climb(parents, jumps, F.col("latest") < F.col("step")).toDF("step", *UPWARD)
 
 
-def _with_lower_clusters(merges: DataFrame) -> DataFrame:
+def _with_lower_clusters(merges: DataFrame, own: DataFrame) -> DataFrame:
     """Add the size ``n`` and the ``first`` id of the cluster below, which is whole by the time that it is merged."""
-    alone = merges.selectExpr("below", "1L AS n", "below AS first")
-    return merges.join(fold_along(alone, jump_tables(merges.select(*UPWARD)), UPWARD, n=F.sum, first=F.min), "below")
+    return merges.join(fold_along(own, jump_tables(merges.select(*UPWARD)), UPWARD, n=F.sum, first=F.min), "below")
 
 
 def _with_both_clusters(merges: DataFrame) -> DataFrame:

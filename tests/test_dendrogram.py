@@ -5,6 +5,8 @@ import math
 import numpy as np
 import pytest
 
+from pointshoal.kernels.spanning import linkage_labels, spanning_edges
+from pointshoal.operators import dendrogram
 from pointshoal.operators.dendrogram import history_levels, history_of, linkage_history
 from pointshoal.operators.forests import EDGE_SCHEMA
 from pointshoal.operators.linkage import cut_history, single_linkage_levels
@@ -101,3 +103,16 @@ def test_levels_of_a_saved_history(spark, limits, max_k):
 def test_more_levels_than_can_be_collected(spark):
     at = CLUMPS[2]
     assert_rows(single_linkage_levels(points_frame(spark, at), max_k=200_000), plain_levels(at, 200_000))
+
+
+def history_of_many(at):
+    edges, _ = spanning_edges(at.T)
+    return one_by_one(range(len(at)), zip(edges.sq_dist, edges.left, edges.right))
+
+
+def test_most_merges_are_settled_within_tiles(spark, limits, monkeypatch):
+    limits(task_rows=5000)
+    at, seen, jump_tables = np.random.default_rng(2).random((20_000, 2)).round(3), [], dendrogram.jump_tables
+    monkeypatch.setattr(dendrogram, "jump_tables", lambda links: seen.append(links.count()) or jump_tables(links))
+    assert_rows(linkage_history(points_frame(spark, at)), history_of_many(at))
+    assert max(seen) < len(at) / 2
