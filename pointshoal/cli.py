@@ -168,8 +168,8 @@ def dendrogram(spark: SparkSession, table: str, output: str) -> DataFrame:
 
 def cut(spark: SparkSession, table: str, history: str, output: str, k: int = 5, min_size: int = 1) -> DataFrame:
     """Label a Parquet point table from its saved dendrogram, with no cluster under a size, and report the sizes."""
-    points, _ = read_point_table(spark, table)
-    labels = linkage.cut_history(points, spark.read.parquet(history), k, min_size)
+    points, coords = read_point_table(spark, table)
+    labels = linkage.cut_history(points, spark.read.parquet(history), k, min_size, coords)
     return save_table(labels, output).groupBy("cluster_id").count().orderBy("cluster_id")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointshoal.functions.geometry import XY
+from pointshoal.kernels.forests import find_roots, link_forest
 from pointshoal.kernels.spanning import linkage_labels
 from pointshoal.operators.candidate_edges import as_edges
 from pointshoal.operators.dendrogram import history_levels, linkage_history
@@ -25,10 +26,10 @@ from pointshoal.operators.spanning_tree import LinkedTree, linked_tree
 from pointshoal.plans.groups import Groups
 from pointshoal.plans.joins import lookup
 from pointshoal.plans.numbering import top_rows
-from pointshoal.plans.scratch import materialize
+from pointshoal.plans.scratch import known_rows, materialize
 from pointshoal.plans.sizing import broadcast_rows, collect_model, pin, task_count
 from pointshoal.plans.tasks import Columns, coordinates, doubles, inline_rows, per_group, values
-from pointshoal.plans.tiling import TASK, TILE, deal_out, default_tile_rows
+from pointshoal.plans.tiling import TASK, TILE, Tiling, deal_out, default_tile_rows
 
 
 def single_linkage(
@@ -115,22 +116,56 @@ def cut_tree(tree: LinkedTree, k: int | DataFrame) -> DataFrame:
     return _numbered(_members(tree, _marking(pin(cuts), by)), by, most)
 
 
-def cut_history(points: DataFrame, history: DataFrame, k: int, min_size: int = 1) -> DataFrame:
+def cut_history(
+    points: DataFrame, history: DataFrame, k: int, min_size: int = 1, coords: Sequence[str] = XY
+) -> DataFrame:
     """Label points as ``single_linkage`` does, from their stored ``linkage_history``, but let no strays be a cluster.
 
     Only the last ``k - 1`` merges of two clusters with ``min_size`` points each are undone. Smaller groups stay with
     the point to which they link, however far that is. There are fewer than ``k`` clusters if there are fewer such
     merges, and a cluster has under ``min_size`` points only if it is the whole table.
+
+    The labels don't depend on ``coords``. Points that have these columns are connected tile by tile, which costs less.
     """
     if min(k, min_size) < 1:
         raise ValueError(f"k and the least size must be at least 1, not {k} and {min_size}.")
     splits = history.where(F.least("kept_size", "absorbed_size") >= min_size).select("step")
     undone = pin(top_rows(splits, [], [F.desc("step")], k - 1, "_rank"))
     pairs = lookup(history, undone, ["step"], "left_anti", salt=False).withColumn("sq_dist", F.col("distance") ** 2)
-    tree = LinkedTree.of(points, minimum_forest(as_edges(pairs)))
+    if set(coords) <= set(points.columns):
+        tree = _connected_by_tile(points, Groups(pairs, rows=known_rows(history)), coords)
+    else:
+        tree = LinkedTree.of(points, minimum_forest(as_edges(pairs)))
     return _numbered(_members(tree, lambda links: links.withColumn("_cut", F.lit(False))), [], k)
 
 
+def _connected_by_tile(points: DataFrame, pairs: Groups, coords: Sequence[str]) -> LinkedTree:
+    """Links that connect what the pairs do. Close points mostly share a tile, so few pairs are left between tiles."""
+    groups = Groups(points.select("point_id", *coords))
+    tasks = task_count(points.sparkSession, max(groups.rows, pairs.rows))
+    homes = materialize(Tiling(groups, coords).place(groups.df).select("point_id", TILE))
+    sent = pairs.df.select("left_id", "right_id").join(homes.toDF("left_id", TILE), "left_id", "left")
+    # A pair may name points that are not given. It still connects others, in whichever task.
+    sent = sent.withColumn(TILE, F.coalesce(TILE, F.pmod(F.hash("left_id"), F.lit(tasks))))
+
+    def connect(rows: pa.Table) -> Columns:
+        """The root of each of the tile's points and, as a ``guest``, of each other point that its pairs name."""
+        own, left, right = (rows[name].drop_null().to_numpy() for name in ("point_id", "left_id", "right_id"))
+        ids, node = np.unique(np.r_[own, left, right], return_inverse=True)
+        root = find_roots(link_forest(len(ids), *node[len(own) :].reshape(2, -1))[0])
+        node = np.r_[node[: len(own)], np.setdiff1d(np.arange(len(ids)), node[: len(own)])]
+        order = np.lexsort((node, root[node]))
+        return {"point_id": ids[node[order]], "parent_id": ids[root[node[order]]], "guest": order >= len(own)}
+
+    tiles = deal_out(homes.unionByName(sent, allowMissingColumns=True), [TILE], tasks)
+    found = materialize(per_group(tiles, [TASK, TILE], connect, f"{LINK_SCHEMA}, guest boolean").drop(TASK, TILE))
+    within, guests = (found.where(F.col("guest") == guest).drop("guest") for guest in (False, True))
+    bridges = replace_by_parent(guests, "point_id", within, [], salt=False).where("point_id != parent_id")
+    bridges = bridges.select(F.lit(0.0), F.least(*bridges.columns), F.greatest(*bridges.columns)).toDF(*EDGE_ORDER)
+    within = within.withColumn("point_id", F.col("point_id").cast(points.schema["point_id"].dataType))
+    return LinkedTree(within, materialize(minimum_forest(as_edges(bridges.distinct()))), ())
+
+
 def _numbered(members: DataFrame, by: Sequence[str], most: int) -> DataFrame:
     numbered = pin(top_rows(_clusters(members, by), by, ["first_point_id"], most, "cluster_id"))
     return lookup(members, numbered, [*by, "root_id"]).select(*by, "point_id", "first_point_id", "cluster_id")

@@ -8,7 +8,7 @@ import pytest
 from pointshoal.kernels.spanning import linkage_labels, spanning_edges
 from pointshoal.operators import dendrogram
 from pointshoal.operators.dendrogram import history_levels, history_of, linkage_history
-from pointshoal.operators.forests import EDGE_SCHEMA
+from pointshoal.operators.forests import EDGE_SCHEMA, minimum_forest
 from pointshoal.operators.linkage import cut_history, single_linkage_levels
 from pointshoal.queries import linkage
 from tests import brute_force
@@ -116,3 +116,28 @@ def test_most_merges_are_settled_within_tiles(spark, limits, monkeypatch):
     monkeypatch.setattr(dendrogram, "jump_tables", lambda links: seen.append(links.count()) or jump_tables(links))
     assert_rows(linkage_history(points_frame(spark, at)), history_of_many(at))
     assert max(seen) < len(at) / 2
+
+
+def test_a_cut_connects_most_points_within_tiles(spark, limits, monkeypatch):
+    limits(task_rows=1500)
+    at, seen = np.random.default_rng(3).random((6000, 2)).round(2), []
+
+    def counted(edges):
+        seen.append(edges.count())
+        return minimum_forest(edges)
+
+    monkeypatch.setattr("pointshoal.operators.linkage.minimum_forest", counted)
+    labels = cut_history(points_frame(spark, at), frame(spark, history_of_many(at), HISTORY_SCHEMA), 40)
+    first = linkage_labels(at.T, 40)
+    assert_rows(labels, zip(range(len(at)), first, brute_force.numbered(first)))
+    assert max(seen) < len(at) / 10
+
+
+@pytest.mark.parametrize("columns", [("point_id", "x", "y"), ("point_id",)])
+def test_a_cut_labels_part_of_the_points_with_or_without_coordinates(spark, limits, columns):
+    limits(task_rows=10)
+    points = points_frame(spark, CLUMPS_AND_STRAYS).where("point_id % 2 = 1").select(*columns)
+    ids, cluster = np.arange(1, len(CLUMPS_AND_STRAYS), 2), plain_cut(CLUMPS_AND_STRAYS, 3, 10)[1::2]
+    first = np.array([ids[cluster == own].min() for own in cluster])
+    labels = cut_history(points, saved_history(spark, CLUMPS_AND_STRAYS), 3, 10)
+    assert_rows(labels, zip(ids, first, brute_force.numbered(first)))
