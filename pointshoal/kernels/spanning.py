@@ -29,6 +29,8 @@ CROWDED_LEAVES = 40
 # The squared radius in which neighbors are sought, in units of the area per point.
 SQUARED_SPACINGS = 10
 LEAF_PAIR_CHUNK = 512
+# Candidate edges are measured, and added to the forest, this many at a time.
+EDGE_CHUNK = 1 << 18
 ROUNDING_ALLOWANCE = 1e-9
 MATRIX_COORDINATES = 900
 
@@ -47,10 +49,14 @@ class Edges(NamedTuple):
 def sorted_edges(points: np.ndarray, pairs: list[Pairs]) -> Edges:
     """Measure the pairs of positions and return each once, in edge order."""
     size = points.shape[1]
-    codes = np.sort(np.concatenate([np.minimum(a, b) * size + np.maximum(a, b) for a, b in pairs]))
-    left, right = np.divmod(codes[np.diff(codes, prepend=-1) > 0], size)
-    edges = Edges(left, right, squared_distances(points.take(left, axis=1), points.take(right, axis=1)))
-    return edges.take(edges.sq_dist.argsort(kind="stable"))
+    codes = np.sort(np.concatenate([np.minimum(a, b) * np.int64(size) + np.maximum(a, b) for a, b in pairs]))
+    codes = codes[np.diff(codes, prepend=-1) > 0]
+    sq_dist = np.empty(len(codes))
+    for start in range(0, len(codes), EDGE_CHUNK):
+        left, right = np.divmod(codes[start : start + EDGE_CHUNK], size)
+        sq_dist[start : start + EDGE_CHUNK] = squared_distances(points.take(left, axis=1), points.take(right, axis=1))
+    order = sq_dist.argsort(kind="stable")
+    return Edges(*np.divmod(codes[order], size), sq_dist[order])
 
 
 def spanning_edges(points: np.ndarray) -> tuple[Edges, np.ndarray]:
@@ -60,7 +66,7 @@ def spanning_edges(points: np.ndarray) -> tuple[Edges, np.ndarray]:
     first = first_at_location(points)
     position = np.arange(len(first))
     pairs = [(first[first != position], position[first != position])]
-    exposed = position[first == position]
+    exposed = position[first == position].astype(np.int32)
     covered = np.zeros(len(first), dtype=np.uint32)
     covered_inside = np.zeros_like(covered)
     while len(points) == 2 and len(exposed) >= SHIELDING_MIN_POINTS:
@@ -79,8 +85,9 @@ def spanning_edges(points: np.ndarray) -> tuple[Edges, np.ndarray]:
 
     tree = _grow_tree(rest, search, [], np.zeros(len(exposed)))
     edges = sorted_edges(points, [*pairs, (exposed[tree.left], exposed[tree.right])])
+    pairs.clear()
     if len(edges.left) >= len(first):
-        edges = edges.take(np.sort(link_forest(len(first), edges.left, edges.right)[1])[1:])
+        edges = _minimum_forest(len(first), edges)
     return edges, (covered_inside != ALL_SECTORS) & (first == position)
 
 
@@ -112,6 +119,17 @@ def linkage_labels(points: np.ndarray, k: int) -> np.ndarray:
     return lowest_per_key(root, np.arange(size), size, size)[root]
 
 
+def _minimum_forest(size: int, edges: Edges) -> Edges:
+    """Of edges in order, those that join two components. Each chunk sees the lighter ones' components as nodes."""
+    root, chosen = np.arange(size), []
+    for start in range(0, len(edges.left), EDGE_CHUNK):
+        chunk = edges.take(slice(start, start + EDGE_CHUNK))
+        parent, taken = link_forest(size, root[chunk.left], root[chunk.right])
+        chosen.append(start + np.sort(taken[taken >= 0]))
+        root = find_roots(parent)[root]
+    return edges.take(np.concatenate(chosen))
+
+
 def _tree_from_matrix(points: np.ndarray) -> Edges:
     """Boruvka's algorithm on all distances, which for a few hundred points is faster than any search."""
     table = np.minimum(squared_distances(points[:, :, None], points[:, None, :]), LARGEST)
@@ -174,7 +192,7 @@ def _shielding_neighbors(points: np.ndarray):
     clearance = np.minimum(points - low.min(axis=1)[:, None], high.max(axis=1)[:, None] - points).min(axis=0) ** 2
     occupied = np.zeros((2, points.shape[1] * SECTORS), dtype=bool)
     nearest_in_octant = np.full(8 * points.shape[1], np.inf)
-    pairs = [np.empty((2, 0), dtype=np.int64)]
+    pairs = [np.empty((2, 0), dtype=np.int32)]
     for here, there in _neighboring_leaves(tree, low, high, sq_radius):
         sq_dist = squared_distances(members.take(here, axis=2)[:, :, None], members.take(there, axis=2)[:, None])
         near = np.flatnonzero((sq_dist > 0) & (sq_dist <= sq_radius[here]))
@@ -186,7 +204,7 @@ def _shielding_neighbors(points: np.ndarray):
         octant = slot // (SECTORS // 8)
         np.minimum.at(nearest_in_octant, octant, sq_dist)
         unshielded = np.flatnonzero(sq_dist == nearest_in_octant[octant])
-        pairs.append((a[unshielded], b[unshielded]))
+        pairs.append(np.array([a[unshielded], b[unshielded]], dtype=np.int32))
     masks = np.packbits(occupied, axis=1, bitorder="little").view("<u4")
     for _ in range(SHIELDED_SECTORS):
         masks = masks | masks << 1 | masks >> 1 | masks << (SECTORS - 1) | masks >> (SECTORS - 1)

@@ -1,8 +1,12 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from pointshoal.kernels import spanning
 from pointshoal.operators.density import density_clusters
 from pointshoal.queries import linkage
+from tests import brute_force
 from tests.support import assert_rows, load, points_frame
 
 
@@ -33,3 +37,21 @@ def test_ties_copies_and_remote_points(spark, limits, radius, min_points, broadc
     at = np.vstack([grid, [(5, 5)] * 300, [(1e300, y) for y in range(4)], [(2.0**54, 0)] * 2])
     expected = by_all_pairs(np.arange(len(at)), at, radius, min_points)
     assert_rows(density_clusters(points_frame(spark, at), radius, min_points), expected)
+
+
+def test_the_tree_of_a_full_tile_takes_little_memory():
+    points = np.random.default_rng(1).random((2, 250_000))
+    tracemalloc.start()
+    try:
+        edges, _ = spanning.spanning_edges(points)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(edges.left) == 249_999 and peak < 120e6
+
+
+def test_a_tree_built_in_chunks_of_edges_is_the_minimum_tree(monkeypatch):
+    monkeypatch.setattr(spanning, "EDGE_CHUNK", 100)
+    at = np.random.default_rng(2).integers(0, 50, (800, 2)) * 1.0
+    edges, _ = spanning.spanning_edges(at.T)
+    assert list(zip(edges.sq_dist, edges.left, edges.right)) == list(map(tuple, brute_force.spanning_tree(at)))
