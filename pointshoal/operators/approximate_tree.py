@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from pointshoal.functions.draws import quick_draw
 from pointshoal.operators.approximate_nearest import exact_nearest_of_probes
 from pointshoal.operators.candidate_edges import as_edges, pairs_in_task
-from pointshoal.operators.forests import PAIR_SCHEMA, minimum_forest
+from pointshoal.operators.forests import EDGE_ORDER, PAIR_SCHEMA, minimum_forest
 from pointshoal.operators.points import distinct_locations
 from pointshoal.operators.spanning_tree import spanning_tree, tree_edges
 from pointshoal.plans.groups import Groups, union_all
-from pointshoal.plans.scratch import materialize_step, release
+from pointshoal.plans.scratch import known_rows, materialize, materialize_step, release
 from pointshoal.plans.tiling import Tiling
 
 MAX_PASSES = 12
@@ -47,28 +46,46 @@ def approximate_spanning_tree(
     edges, level = [], spots
     while level.rows > tile_rows:
         level = Groups.materialized(level.df.where(quick_draw(next(seeds), "point_id") <= COARSE_PER_TILE / tile_rows))
-        edges += [_tile_trees(level, coords, tile_rows, next(seeds)) for _ in range(1 + 2 * (level.rows > tile_rows))]
-    length = math.inf
+        trees = (_tile_trees(level, coords, tile_rows, next(seeds)) for _ in range(1 + 2 * (level.rows > tile_rows)))
+        edges.append(materialize(union_all(trees)))
+    before = math.inf
     for _ in range(MAX_PASSES):
-        candidates = union_all([*edges, *(_tile_trees(spots, coords, tile_rows, next(seeds)) for _ in range(2))])
-        total = F.coalesce(F.sum(F.sqrt("sq_dist")), F.lit(0.0))
-        forest, measured = materialize_step(points.sparkSession, partial(minimum_forest, candidates), length=total)
-        release(*edges)
-        settled = spots.rows <= tile_rows or measured["length"] >= (1 - tolerance) * length
-        if settled and measured["rows"] >= spots.rows - 1 and _excess_at_probes(forest, probes) <= tolerance:
-            return tree_edges(forest.unionByName(as_edges(copies)))
-        edges, length = [forest], measured["length"]
+        newest = materialize(union_all(_tile_trees(spots, coords, tile_rows, next(seeds)) for _ in range(2)))
+        # A point's shortest edge is always in the forest, so the probes can ask for more before any forest is built.
+        if _excess_at_probes(union_all([*edges, newest]), probes) > tolerance:
+            edges, before = [*edges, newest], None
+            continue
+        if before is None:
+            forest, before = _reduced_to_forest(edges)
+            edges = [forest]
+        forest, length = _reduced_to_forest([*edges, newest])
+        settled = spots.rows <= tile_rows or length >= (1 - tolerance) * before
+        if settled and known_rows(forest) >= spots.rows - 1:
+            return tree_edges(forest.unionByName(copies))
+        edges, before = [forest], length
     return spanning_tree(points, coords)
 
 
 def _tile_trees(spots: Groups, coords: Sequence[str], tile_rows: int, seed: int) -> DataFrame:
     tiling = Tiling.turned(spots, coords, tile_rows, seed)
-    return as_edges(tiling.per_tile(lambda rows: pairs_in_task(rows, coords), PAIR_SCHEMA))
+    return tiling.per_tile(lambda rows: pairs_in_task(rows, coords), PAIR_SCHEMA).select(*EDGE_ORDER)
 
 
-def _excess_at_probes(forest: DataFrame, probes: DataFrame) -> float:
-    """By what share the probes' shortest edges in the forest are longer than they could be."""
-    ends = forest.select(F.explode(F.array("left_id", "right_id")).alias("probe_id"), "sq_dist")
+def _reduced_to_forest(edges: list[DataFrame]) -> tuple[DataFrame, float]:
+    """Replace stored pairs by their minimum forest, and tell its length. Most pairs are found by several tilings."""
+
+    def forest_of_pairs() -> DataFrame:
+        return minimum_forest(as_edges(union_all(edges).distinct())).select(*EDGE_ORDER)
+
+    total = F.coalesce(F.sum(F.sqrt("sq_dist")), F.lit(0.0))
+    forest, measured = materialize_step(edges[0].sparkSession, forest_of_pairs, length=total)
+    release(*edges)
+    return forest, measured["length"]
+
+
+def _excess_at_probes(edges: DataFrame, probes: DataFrame) -> float:
+    """By what share the probes' shortest edges are longer than they could be."""
+    ends = edges.select(F.explode(F.array("left_id", "right_id")).alias("probe_id"), "sq_dist")
     shortest = ends.join(F.broadcast(probes), "probe_id").groupBy(*probes.columns).agg(F.min("sq_dist").alias("found"))
     measurable = shortest.where(F.col("exact") < float("inf"))
     found, exact = measurable.agg(F.sum(F.sqrt("found")), F.sum(F.sqrt("exact"))).first()
