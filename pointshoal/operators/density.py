density_clustering: search only the nearby core for border points

Symptom: Clustering 1.8 million points read 46.7 million rows in 46 scans, 26 times its input.
Evidence: The whole core was counted, tiled and shuffled to place 5,604 thin locations, the members were written twice more, and all points were grouped again only to look for crowded locations; 30 exchanges moved 387 MB.
Fix: The nearest join gets only the core locations in the grid cells around thin ones, members stay a plan while their sizes can be broadcast, and row counts and crowding come from tables that are already written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1301 -> 952 s, shuffle 3.90 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 5.08 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5432 -> 4122 s, shuffle 27.19 -> 19.84 GB, spill 0.00 -> 0.00 GB, read 49.14 -> 33.38 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 1236 -> 934 s, shuffle 3.90 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 5.08 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -11,7 +11,8 @@ from pointshoal.functions.geometry import XY, prefixed, squared_distance
 from pointshoal.operators.linkage import connected_points
 from pointshoal.operators.nearest import nearest_join
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.scratch import materialize
+from pointshoal.plans.scratch import materialize, materialize_measured
+from pointshoal.plans.sizing import fits_broadcast, task_rows
 
 CELL = prefixed("_cell", XY)
 OTHER = prefixed("_other", XY)
@@ -28,18 +29,19 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     """
     if not 0 < radius < math.inf or min_points < 1:
         raise ValueError(f"Need a finite radius above 0 and at least 1 point, not {radius} and {min_points}.")
-    spots = materialize(points.groupBy(*XY).agg(F.min("point_id").alias("point_id"), F.count(F.lit(1)).alias("n")))
+    locations = points.groupBy(*XY).agg(F.min("point_id").alias("point_id"), F.count(F.lit(1)).alias("n"))
+    spots, measured = materialize_measured(locations, crowded=F.count_if(F.col("n") > task_rows(points.sparkSession)))
     thin = materialize(_thin_spots(spots, radius, min_points))
-    core = materialize(lookup(spots, thin.select("point_id"), ["point_id"], "left_anti", salt=False))
-    chains = connected_points(core.drop("n"), F.col("sq_dist") <= radius**2).select("point_id", "cluster_id")
+    core = materialize(lookup(spots, thin, ["point_id"], "left_anti", salt=False))
+    chains = connected_points(core, F.col("sq_dist") <= radius**2).select("point_id", "cluster_id")
     core = materialize(core.join(chains, "point_id"))
 
-    anchors = core.withColumnRenamed("point_id", "_core_id")
-    border = nearest_join(thin, anchors, ["_core_id", "cluster_id"], key=["point_id"])
-    border = border.where(F.col("sq_dist") <= radius**2).select(*core.columns, F.lit("border").alias("role"))
-    members = materialize(core.withColumn("role", F.lit("core")).union(border).drop("point_id"))
+    border = materialize(_border_spots(thin, core, radius))
+    members = core.withColumn("role", F.lit("core")).union(border.withColumn("role", F.lit("border"))).drop("point_id")
     sizes = materialize(members.groupBy("cluster_id").agg(F.sum("n").alias("cluster_size")))
-    labeled = lookup(points, materialize(lookup(members, sizes, ["cluster_id"])), XY, "left")
+    members = lookup(members, sizes, ["cluster_id"])
+    members = members if fits_broadcast(sizes) else materialize(members)
+    labeled = lookup(points, members, XY, "left", salt=measured["crowded"] > 0)
     return labeled.select("point_id", F.coalesce("role", F.lit("noise")).alias("role"), "cluster_id", "cluster_size")
 
 
@@ -49,20 +51,41 @@ def _thin_spots(spots: DataFrame, radius: float, min_points: int) -> DataFrame:
     All points of a narrow grid cell are neighbors, so only those of cells with under ``min_points`` ask the wide
     cells around them. Hence each location meets a bounded number of askers, however dense the data is.
     """
-    narrow, wide = 2.0 ** math.floor(math.log2(radius / 1.5)), 2.0 ** math.ceil(math.log2(radius * MARGIN))
-    cell = list(CELL.values())
+    narrow, cell = 2.0 ** math.floor(math.log2(radius / 1.5)), list(CELL.values())
     sparse_cells = _in_cells(spots, narrow).groupBy(*cell).agg(F.sum("n").alias("n")).where(F.col("n") < min_points)
     asking = lookup(_in_cells(spots, narrow), materialize(sparse_cells.drop("n")), cell, "left_semi")
-    for name, own in CELL.items():
-        reached = (_round_down(F.col(name) + step * radius * MARGIN, wide) for step in (-1, 0, 1))
-        asking = asking.withColumn(own, F.explode(F.array_distinct(F.array(*reached))))
 
-    others = _in_cells(spots, wide).drop("point_id").withColumnsRenamed(OTHER | {"n": "_near"})
-    met = lookup(others, materialize(asking), cell)
+    others = _in_cells(spots, _wide_side(radius)).drop("point_id").withColumnsRenamed(OTHER | {"n": "_near"})
+    met = lookup(others, materialize(_in_cells_around(asking, radius)), cell)
     counts = met.where(squared_distance(XY, OTHER.values()) <= radius**2).groupBy(*spots.columns)
     return counts.agg(F.sum("_near").alias("_near")).where(F.col("_near") < min_points).drop("_near")
 
 
+def _border_spots(thin: DataFrame, core: DataFrame, radius: float) -> DataFrame:
+    """The thin locations that have a core neighbor, with the cluster of the nearest.
+
+    Such a neighbor lies in one of the wide cells around them, so the rest of the core stays out of the search.
+    """
+    cell = list(CELL.values())
+    reached = materialize(_in_cells_around(thin, radius).select(*cell).distinct())
+    nearby = lookup(_in_cells(core, _wide_side(radius)), reached, cell, "left_semi")
+    anchors = materialize(nearby.select(F.col("point_id").alias("_core_id"), "cluster_id", *XY))
+    matched = nearest_join(thin, anchors, ["_core_id", "cluster_id"], key=["point_id"])
+    return matched.where(F.col("sq_dist") <= radius**2).select(*core.columns)
+
+
+def _wide_side(radius: float) -> float:
+    return 2.0 ** math.ceil(math.log2(radius * MARGIN))
+
+
+def _in_cells_around(spots: DataFrame, radius: float) -> DataFrame:
+    """Each location once under every wide cell that could hold a neighbor of it."""
+    for name, own in CELL.items():
+        reached = (_round_down(F.col(name) + step * radius * MARGIN, _wide_side(radius)) for step in (-1, 0, 1))
+        spots = spots.withColumn(own, F.explode(F.array_distinct(F.array(*reached))))
+    return spots
+
+
 def _in_cells(spots: DataFrame, side: float) -> DataFrame:
     return spots.withColumns({own: _round_down(F.col(name), side) for name, own in CELL.items()})
 

@@ -80,18 +80,25 @@ def points_frame(spark, places, coords=("x", "y"), partitions=3):
 @contextlib.contextmanager
 def shuffle_meter(spark):
     """Gives a function that counts the ``Records`` or ``Bytes`` which the jobs of the ``with`` statement shuffled."""
+    with stage_meter(spark) as total:
+        yield lambda unit: total(f"shuffleWrite{unit}")
+
+
+@contextlib.contextmanager
+def stage_meter(spark):
+    """Gives a function that adds up a metric, such as ``inputRecords``, over the stages of the ``with`` statement."""
     context, group = spark.sparkContext, uuid.uuid4().hex
 
-    def count(unit):
+    def total(metric):
         context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
         known = filter(tracker.getStageInfo, stages)
-        return sum(getattr(store.lastStageAttempt(stage), f"shuffleWrite{unit}")() for stage in known)
+        return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in known)
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield count
+        yield total
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
 

@@ -5,9 +5,11 @@ import pytest
 
 from pointshoal.kernels import spanning
 from pointshoal.operators.density import density_clusters
+from pointshoal.operators.points import finite_points
+from pointshoal.plans.scratch import materialize
 from pointshoal.queries import linkage
 from tests import brute_force
-from tests.support import assert_rows, load, points_frame
+from tests.support import assert_rows, frame, load, points_frame, stage_meter
 
 
 def by_all_pairs(ids, at, radius, min_points):
@@ -39,6 +41,31 @@ def test_ties_copies_and_remote_points(spark, limits, radius, min_points, broadc
     assert_rows(density_clusters(points_frame(spark, at), radius, min_points), expected)
 
 
+def test_a_large_core_is_not_read_again_and_again(spark, limits):
+    limits(task_rows=20_000, broadcast_rows=2_000)
+    block, fringe, strays = np.mgrid[:200, :200].reshape(2, -1).T / 2, [(-3, 50), (102.5, 7)], [(-20, 0), (500, 500)]
+    points = materialize(points_frame(spark, np.vstack([block, fringe, strays])))
+    with stage_meter(spark) as total:
+        counts = density_clusters(points, 3, 10).groupBy("role", "cluster_id", "cluster_size").count().collect()
+    assert_rows(counts, [("core", 0, 40_002, 40_000), ("border", 0, 40_002, 2), ("noise", None, None, 2)])
+    assert total("inputRecords") < 19 * len(block)
+
+
+def test_repeated_rows_count_each_time_on_a_crowded_spot_among_many_clusters(spark, limits):
+    limits(task_rows=20, broadcast_rows=2)
+    rows = [(0, 0.0, 0.0)] * 50 + [(1, 1.0, 0.0), (2, 2.0, 0.0), (3, None, 0.0), (4, 9.0, 9.0)]
+    rows += [(5, 20.0, 0.0), (6, 30.0, 0.0)] * 3
+    points = finite_points(frame(spark, rows, "point_id long, x double, y double"))
+    expected = [(0, "core", 0, 52)] * 50 + [(1, "core", 0, 52), (2, "border", 0, 52), (4, "noise", None, None)]
+    assert_rows(density_clusters(points, 1, 3), expected + [(5, "core", 5, 3), (6, "core", 6, 3)] * 3)
+
+
+@pytest.mark.parametrize("places", [[], [(0, 0), (1, 0)]], ids=["no points", "no core"])
+def test_without_a_core_all_is_noise(spark, places):
+    expected = [(key, "noise", None, None) for key in range(len(places))]
+    assert_rows(density_clusters(points_frame(spark, places), 3, 10), expected)
+
+
 def test_the_tree_of_a_full_tile_takes_little_memory():
     points = np.random.default_rng(1).random((2, 250_000))
     tracemalloc.start()
