benchmark_decontamination: split words with a cheaper character class

Symptom: Finding benchmark quotes in 0.10 GB of documents took 851 CPU seconds a GB, over half of it in the stage that splits texts and writes the postings.
Evidence: The word pattern named its separators as four ranges, which Java tries one by one on every character; that stage took 44 s of JVM CPU for 26.7 million postings.
Fix: The pattern lists the same separators singly, so Java finds each character with one table lookup. The words, the index and the plan stay the same.
Effect: at 0.6 GB of input CPU 934 -> 686 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 428 -> 428 MB; at 6 GB of input CPU 5705 -> 4171 s, shuffle 2.21 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 22.77 -> 22.77 GB, longest task 93 -> 53 s, peak JVM execution memory of a task 394 -> 394 MB; with hot keys, at 0.6 GB of input CPU 467 -> 474 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 424 -> 424 MB.

@@ -12,7 +12,9 @@ from pointshoal.plans.joins import lookup
 from pointshoal.plans.scratch import materialize, materialize_measured, scratch_path
 from pointshoal.plans.sizing import collect_small, fits_broadcast
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks up a class's listed characters in one table, but tries each of its ranges in turn on every character.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 # Terms stay dictionary-encoded only while a row group's dictionary is within this size.
 DICTIONARY_BYTES = 32 << 20
 # Up to this many terms are also handed to the scan, so that it can skip parts of an index that is sorted by term.

@@ -5,7 +5,7 @@ import random
 import duckdb
 
 from pointshoal.llm import queries
-from pointshoal.llm.postings import PositionalIndex
+from pointshoal.llm.postings import PositionalIndex, words
 from tests.llm import brute_force
 from tests.support import assert_rows, frame, shuffle_meter, table_rows
 
@@ -42,6 +42,27 @@ def test_hits_without_broadcasts(spark, odd_corpus, limits, monkeypatch):
     assert_report(spark, odd_corpus)
 
 
+def test_words_are_split_without_character_ranges(spark):
+    split = spark.range(1).selectExpr("string(id) AS text").select(words("text").alias("words"))
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    separators = plan.partition("[^")[2].partition("]")[0]
+    assert separators and "-" not in separators
+
+
+def test_postings_of_every_separator_and_of_odd_rows(spark):
+    # These texts are made up for the test, control characters included.
+    characters = map(chr, [*range(0x180), 0x2028, 0x212A, 0x3000, 0xFFFF, 0x1F600, 0x10FFFF])
+    texts = [None, "", " -_\n", " ".join(f"A{character}9" for character in characters)]
+    rows = [*enumerate(texts), (None, "No id"), (7, "Said twice"), (7, "Said twice"), (7, "Another text")]
+    index = PositionalIndex.build(frame(spark, rows, "doc_id long, text string"))
+    expected = []
+    for doc_id, text in rows:
+        terms = brute_force.words(text)
+        expected += [(doc_id, len(terms), *posting) for posting in enumerate(terms)] or [(doc_id, 0, None, None)]
+    postings = index.postings.select("doc", "position", "term").join(index.documents(), "doc")
+    assert_rows(postings.select("document.doc_id", "n_words", "position", "term"), expected)
+
+
 def test_phrases_of_frequent_words_in_a_reopened_index(spark, tmp_path):
     draw = random.Random(0)
     texts = [draw.choices("abc", k=draw.randint(0, 40)) for _ in range(30)]
