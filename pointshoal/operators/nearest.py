@@ -14,7 +14,7 @@ from pointshoal.operators.tile_search import Search, best_after_visits, search_t
 from pointshoal.plans.directory import NEARBY, TileDirectory
 from pointshoal.plans.groups import Groups, first_per_group
 from pointshoal.plans.joins import lookup
-from pointshoal.plans.scratch import known_rows, materialize
+from pointshoal.plans.scratch import known_rows, materialize, materialize_measured
 from pointshoal.plans.sizing import collect_small, group_rows, pin, task_count
 from pointshoal.plans.tasks import coordinates, values
 from pointshoal.plans.tiling import TILE, Tiling
@@ -123,9 +123,8 @@ def _pick_nearest(
 def _join_tiles(points: DataFrame, targets: Groups, key: Sequence[str], search: Search) -> DataFrame:
     """Search each point's own tile, then only the tiles whose box is as near as the best match so far."""
     spark, by, result = points.sparkSession, targets.by, [*points.columns, *search.carry, "sq_dist"]
-    tasks = max(task_count(spark, targets.rows + points.count()), spark.sparkContext.defaultParallelism)
     if by and targets.all_within(group_rows(spark, len(search.coords))):
-        return search_tiles(points, targets.df, by, search, tasks).select(*result)
+        return search_tiles(points, targets.df, by, search, _search_tasks(points, targets)).select(*result)
 
     distinct = targets.df
     if search.excluding is None:
@@ -134,13 +133,29 @@ def _join_tiles(points: DataFrame, targets: Groups, key: Sequence[str], search:
     groups = Groups.materialized(distinct.withColumn("_tie", F.xxhash64(*search.carry, *search.coords)), by)
     tiling = Tiling(groups, search.coords, tie="_tie")
     if not tiling.count and by:
-        return search_tiles(points, groups.df, by, search, tasks).select(*result)
+        return search_tiles(points, groups.df, by, search, _search_tasks(points, groups)).select(*result)
     if not tiling.count and (model := collect_small(groups.df)) is not None:
         return _join_small(points, search.in_tie_order(model), search)
 
+    tasks = _search_tasks(points, groups)
     placed = materialize(tiling.place(groups.df).drop("_tie"))
     points = tiling.place(points.withColumn("_tie", F.xxhash64(*key))).drop("_tie")
     directory = TileDirectory(placed, tiling)
-    at_home = materialize(search_tiles(points, placed, [*by, TILE], search, tasks, directory))
-    best = best_after_visits(at_home.where(F.size(NEARBY) > 0), key, placed, directory, search, tasks)
-    return at_home.where(F.size(NEARBY) == 0).select(*result).unionByName(best.select(*result))
+    searched = search_tiles(points, placed, [*by, TILE], search, tasks, directory)
+    is_unsure = F.size(NEARBY) > 0
+    at_home, measured = materialize_measured(searched, unsure=F.count_if(is_unsure))
+    if not measured["unsure"]:
+        return at_home.select(*result)
+
+    unsure = at_home.where(is_unsure)
+    # The visits read these points three times, so a table of their own pays while they are a small share of all.
+    if measured["unsure"] <= measured["rows"] / 4:
+        unsure = materialize(unsure)
+    best = best_after_visits(unsure, key, placed, directory, search, tasks)
+    return at_home.where(~is_unsure).select(*result).unionByName(best.select(*result))
+
+
+def _search_tasks(points: DataFrame, targets: Groups) -> int:
+    """Partitions for the rows of both sides. A materialized side is not read to count them."""
+    spark = points.sparkSession
+    return max(task_count(spark, targets.rows + Groups(points).rows), spark.sparkContext.defaultParallelism)

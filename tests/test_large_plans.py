@@ -26,7 +26,7 @@ from pointshoal.operators.summaries import weighted_summary
 from pointshoal.plans.blocks import Blocks, cached_blocks
 from tests import brute_force
 from tests.odd_tables import odd_places
-from tests.support import assert_rows, frame, points_frame
+from tests.support import assert_rows, frame, points_frame, stage_meter
 
 RNG = np.random.default_rng(7)
 SHAPES = {
@@ -85,6 +85,27 @@ def test_nearest_join_of_two_large_tables(spark, limits, key):
     assert_rows(result, zip(itertools.count(), *at.T, *brute_force.nearest(at, targets)))
 
 
+def test_visits_to_other_tiles_do_not_read_all_points_again(spark, limits):
+    limits(task_rows=200, broadcast_rows=100)
+    draw = np.random.default_rng(0)
+    at, targets = draw.random((6_000, 2)), draw.random((800, 2))
+    model = points_frame(spark, targets).withColumnRenamed("point_id", "cluster_id")
+    with stage_meter(spark) as total:
+        result = nearest_join(points_frame(spark, at), model, key=["point_id"])
+        assert_rows(result, zip(itertools.count(), *at.T, *brute_force.nearest(at, targets)))
+    assert total("inputRecords") < 3.5 * len(at)
+
+
+@pytest.mark.parametrize("ids", [[], [None, None, 1, 1, 2]])
+def test_points_settled_in_their_own_tile_keep_null_and_repeated_ids(spark, limits, ids):
+    limits(task_rows=30, broadcast_rows=10)
+    targets = np.random.default_rng(0).random((100, 2))
+    model = points_frame(spark, targets).withColumnRenamed("point_id", "cluster_id")
+    rows = [(point_id, *targets[7].tolist()) for point_id in ids]
+    result = nearest_join(frame(spark, rows, "point_id long, x double, y double"), model.union(model), key=["point_id"])
+    assert_rows(result, [(*row, 7, 0.0) for row in rows])
+
+
 def test_nearest_neighbors_in_large_and_small_groups(spark, limits):
     limits(task_rows=50, broadcast_rows=10)
     expected = [(4, 0, None, None)]
